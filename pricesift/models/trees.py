@@ -6,18 +6,14 @@ bundles, and only the one aggregation runs over the training set.
 """
 
 import math
+from abc import abstractmethod
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +91,8 @@ class _Ensemble(Model):
     spark_type: ClassVar[type[Transformer]]
     ensemble: Transformer
 
-    def _output(self) -> Column:
-        return vector_to_array(F.col("probability"))[1].alias("proba")
+    @abstractmethod
+    def _output(self) -> Column: ...
 
     def _score(self, rows: DataFrame) -> DataFrame:
         scored = self.ensemble.transform(rows.select("*", _as_vector(_inputs(self.features))))
@@ -121,22 +117,27 @@ class BoostedClassifier(_Ensemble):
         """Fit the trees to ``balanced_bundles``, which several fits may share."""
         return cls(features, asdict(settings), _fit(GBTClassifier, bundles, **settings.spark_params()))
 
+    def _output(self) -> Column:
+        return vector_to_array(F.col("probability"))[1].alias("proba")
+
 
 class ForestClassifier(_Ensemble):
-    """A random forest that gives the probability of a candidate being the user's price."""
+    """A random forest that gives the probability of a candidate being the user's price.
+
+    Its trees regress the 0/1 label. That picks the same splits as Gini impurity, and also works with a single label.
+    """
 
     kind = "random_forest"
-    spark_type = RandomForestClassificationModel
+    spark_type = RandomForestRegressionModel
 
     @classmethod
     def fit(cls, bundles: DataFrame, trees: int, max_depth: int, features: FeatureSet = LAYOUT) -> "ForestClassifier":
         """Fit the forest to ``balanced_bundles``."""
-        forest = _fit(RandomForestClassifier, bundles, numTrees=trees, maxDepth=max_depth)
+        forest = _fit(RandomForestRegressor, bundles, numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt")
         return cls(features, {"trees": trees, "max_depth": max_depth}, forest)
 
     def _output(self) -> Column:
-        # A forest that never saw a match knows only one class.
-        return F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1)).alias("proba")
+        return F.col("prediction").alias("proba")
 
 
 class BoostedRegressor(_Ensemble):

@@ -24,9 +24,10 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
 def read_training_set(spark: SparkSession, location: str) -> DataFrame:
     """The training rows at ``location``. A set that was just built from pages is given its ``row_id`` here."""
     rows = read_parquet(spark, location)
+    columns = list(TABLES["training_rows"])
     if "row_id" not in rows.columns and {"raw_data_id", "cand_ord"} <= set(rows.columns):
-        rows = with_row_ids(rows)
-    return require_columns(rows, TABLES["training_rows"], f"The training set at {location}")
+        rows, columns = with_row_ids(rows), [*columns, "cand_ord"]
+    return require_columns(rows, columns, f"The training set at {location}")
 
 
 def read_regression_rows(spark: SparkSession, location: str) -> DataFrame:
