@@ -1,7 +1,5 @@
 """Jobs that build training sets and prepare them for learning."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +7,15 @@ from pricesift.jobs.outcome import Outcome, counting, finish
 from pricesift.operators import labelling, sampling
 from pricesift.operators.features import BASIC_FEATURES, with_basic_features
 from pricesift.operators.ordering import top_per_group
-from pricesift.operators.page_versions import EXPORT_LINE, keep_newest
+from pricesift.operators.page_versions import EXPORT_LINE
 from pricesift.operators.sampling import LABEL, TRAIN
 from pricesift.operators.shops import shop_encoding, with_shop_index
 from pricesift.session import run_concurrently, spread
 from pricesift.sources import page_exports
 from pricesift.sources.batch_table import BatchTable
 from pricesift.sources.ledger import publishing
-from pricesift.sources.tables import TABLES, read_parquet, write_csv, write_parquet
+from pricesift.sources.table_kinds import TRAINING_LISTS
+from pricesift.sources.tables import TABLES, read_table, write_csv, write_parquet
 from pricesift.sources.text_lines import batch_ids, by_batch
 from pricesift.sources.training_sets import read_training_set
 
@@ -34,8 +33,8 @@ def _write_both_copies(rows: DataFrame, folder: str) -> DataFrame:
 
 def build_training_set(spark: SparkSession, pages: str, shops: str, output: str) -> Outcome:
     """Turn captured pages into the labelled training set, with one row per price candidate."""
-    source = read_parquet(spark, pages, ("id", *labelling.PAGE_COLUMNS))
-    directory = read_parquet(spark, shops, TABLES["shops"])
+    source = read_table(spark, pages, ("id", *labelling.PAGE_COLUMNS))
+    directory = read_table(spark, shops, TABLES["shops"])
     rows, written = counting(labelling.training_set(spread(source, "id"), directory))
     with publishing(spark, output) as folder:
         stored, pages_read = run_concurrently(spark, lambda: write_parquet(rows, folder), source.count)
@@ -45,7 +44,7 @@ def build_training_set(spark: SparkSession, pages: str, shops: str, output: str)
 def build_training_set_from_exports(spark: SparkSession, exports: str, shops: str, output: str) -> Outcome:
     """Build the labelled training set from JSON Lines exports, as Parquet and CSV, and quarantine bad lines."""
     parsed = _read_exports(spark, exports)
-    directory = read_parquet(spark, shops, TABLES["shops"])
+    directory = read_table(spark, shops, TABLES["shops"])
     rows, written = counting(labelling.training_set(page_exports.accepted_pages(parsed), directory, EXPORT_LINE))
     bad_lines, rejected = counting(page_exports.rejected_lines(parsed))
     with publishing(spark, output) as folder:
@@ -70,15 +69,14 @@ def refresh_training_set(spark: SparkSession, exports: str, shops: str, output:
     The table holds one list of rows per page version, so a version without rows erases the page's earlier ones.
     """
     lines = page_exports.read_export_lines(spark, exports)
-    directory = read_parquet(spark, shops, TABLES["shops"])
+    directory = read_table(spark, shops, TABLES["shops"])
     pages = page_exports.accepted_pages(page_exports.parse_export_lines(lines))
     last_in_export = top_per_group(pages, ["export_id", "id"], [F.desc("line_no")], 1)
     versions = labelling.training_lists(last_in_export, directory, ["export_id"])
 
-    table = BatchTable(spark, output, versions.schema, partial(keep_newest, key="raw_data_id", version=["export_id"]))
+    table = BatchTable(spark, output, TRAINING_LISTS, versions.schema)
     applied = table.apply(by_batch(versions, "export_id", batch_ids(lines, "export_id")))
-    rows = table.read().select("*", F.inline("rows")).select(*labelling.TRAINING_SET_COLUMNS, "export_id")
-    return finish("Refreshed the training set", rows, exports_applied=applied)
+    return finish("Refreshed the training set", table.read(), exports_applied=applied)
 
 
 def oversample(spark: SparkSession, training_set: str, output: str, seed: int = sampling.SEED) -> Outcome:
@@ -108,5 +106,5 @@ def encode_shops(spark: SparkSession, training_set: str, shops: str, output: str
     """Number the shop domains of a training set, and save the numbering for later scoring."""
     rows = read_training_set(spark, training_set)
     with publishing(spark, output) as folder:
-        encoding = write_parquet(shop_encoding(rows, read_parquet(spark, shops, TABLES["shops"])), folder)
+        encoding = write_parquet(shop_encoding(rows, read_table(spark, shops, TABLES["shops"])), folder)
     return finish("Encoded the shops", with_shop_index(rows, encoding), folder=folder)

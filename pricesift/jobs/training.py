@@ -27,7 +27,7 @@ from pricesift.operators.sampling import HOLD_OUT_WITH_VALIDATION, TEST, TRAIN,
 from pricesift.operators.shops import shop_encoding, with_shop_index
 from pricesift.session import materialize, run_concurrently, small_table, spread
 from pricesift.sources import training_log
-from pricesift.sources.tables import TABLES, read_parquet, write_csv, write_parquet
+from pricesift.sources.tables import TABLES, read_table, write_csv, write_parquet
 from pricesift.sources.training_sets import read_regression_rows, read_training_set
 
 BASIC_NETWORK = NetworkSettings(hidden=(128, 64, 32))
@@ -119,7 +119,7 @@ def train_shop_network(
     split, encoding = run_concurrently(
         spark,
         lambda: split_pages(source, HOLD_OUT_WITH_VALIDATION),
-        lambda: materialize(shop_encoding(source, read_parquet(spark, shops, TABLES["shops"]))),
+        lambda: materialize(shop_encoding(source, read_table(spark, shops, TABLES["shops"]))),
     )
     rows = with_shop_index(spread(split, "row_id"), encoding)
     network, curve = Network.fit(rows, FILLED_PRICE, settings)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricesift.functions.evaluation import once
 from pricesift.functions.numbers import flag
 from pricesift.functions.prices import parse_price, price_match
+from pricesift.functions.times import utc_date
 from pricesift.operators.candidates import HTML, model_inputs, parsed_candidates, source_of, with_candidate_lists
 from pricesift.operators.features import PRICE_FEATURES, with_price_text_features
 from pricesift.operators.shops import domain_or_empty, with_shop, with_shop_id
@@ -27,6 +28,8 @@ TRAINING_SET_COLUMNS = (
     "has_currency",
     "price_user",
 )
+_DAY_AND_DOMAIN = ("capture_date", "domain")
+_PAGE_COUNTS = ("page_count", "priced_pages", "covered_pages")
 
 
 def with_user_price(pages: DataFrame) -> DataFrame:
@@ -82,6 +85,12 @@ def training_lists(pages: DataFrame, shops: DataFrame, keep: Sequence[str] = ())
     return listed.withColumn("rows", F.transform("candidates", labelled)).drop("candidates")
 
 
+def unpack_training_lists(lists: DataFrame) -> DataFrame:
+    """The training set that ``training_lists`` hold, followed by the page columns that were kept."""
+    kept = [name for name in lists.columns if name not in (*TRAINING_SET_COLUMNS, "rows")]
+    return lists.select("*", F.inline("rows")).select(*TRAINING_SET_COLUMNS, *kept)
+
+
 def regression_dataset(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per numeric candidate of each priced page: its text features, and the user's price as ``target``."""
     context = priced_pages(pages).select(*keep, F.col("price_user_clean").alias("target"), "content_html", "xhrs")
@@ -108,6 +117,17 @@ def coverage(pages: DataFrame, *group: Column) -> DataFrame:
     )
 
 
+def daily_coverage(pages: DataFrame) -> DataFrame:
+    """The page counts of ``coverage`` per day of capture in UTC and domain."""
+    counts = coverage(pages, utc_date("created_at").alias("capture_date"), domain_or_empty())
+    return counts.select(*_DAY_AND_DOMAIN, *_PAGE_COUNTS)
+
+
+def total_daily_coverage(counts: DataFrame) -> DataFrame:
+    """The ``daily_coverage`` of several sets of pages, added up."""
+    return counts.groupBy(*_DAY_AND_DOMAIN).agg(*(F.sum(name).alias(name) for name in _PAGE_COUNTS))
+
+
 def coverage_by_shop(pages: DataFrame, shops: DataFrame) -> DataFrame:
     """``coverage`` per domain, with its ``shop_id`` and the covered share of its priced pages."""
     counts = coverage(pages, domain_or_empty())

@@ -30,6 +30,11 @@ def newest_pages(versions: DataFrame) -> DataFrame:
     return keep_newest(versions, "id", EXPORT_LINE, first_export_id=F.min("first_export_id"))
 
 
+def newest_training_lists(versions: DataFrame) -> DataFrame:
+    """Each page's list of training rows from the newest export that brought the page."""
+    return keep_newest(versions, "raw_data_id", ["export_id"])
+
+
 def last_predictions_of_run(records: DataFrame) -> DataFrame:
     """The last record of each page within one run, with a ``runs_seen`` of 1."""
     return keep_newest(records, "raw_data_id", RUN_LINE).withColumn("runs_seen", F.lit(1).cast("bigint"))

@@ -44,6 +44,26 @@ def shortlists(
     )
 
 
+def leaders(scored: DataFrame) -> DataFrame:
+    """The scored rows that are among the top three of their model and page."""
+    return rank_candidates(scored, MODEL_AND_PAGE, PUBLISHED_CANDIDATES).drop("place")
+
+
+def merge_leaders(collected: DataFrame) -> DataFrame:
+    """The overall ``leaders`` among those of several batches, which may repeat each other."""
+    return leaders(collected.distinct())
+
+
+def current_leaders(scored: DataFrame) -> DataFrame:
+    """One row per model and page: the ids of its top three rows, and the value and score of the first."""
+    return shortlists(scored, MODEL_AND_PAGE, PUBLISHED_CANDIDATES).selectExpr(
+        *MODEL_AND_PAGE,
+        "shortlist.row_id AS top_row_ids",
+        "shortlist[0].value_clean AS predicted_price",
+        "shortlist[0].proba AS best_proba",
+    )
+
+
 def best_candidates(rows: DataFrame, eligible: Column, tie: str = "row_id") -> DataFrame:
     """One row per page: its number of ``eligible`` candidates and the winner's ``tie``, value and ``proba``.
 

@@ -151,6 +151,13 @@ def top_results_per_log(results: DataFrame, places: int) -> DataFrame:
     return top_per_group(results, ["log_id"], [F.desc(SCORE), "line_no"], places)
 
 
+def best_per_search(tallies: DataFrame) -> DataFrame:
+    """Per log and model: the sum of ``results``, and the ``best_line_no``, accuracy and parameters of the best one."""
+    searches = tallies.groupBy("log_id", "model_name")
+    totals = searches.agg(F.sum("results").alias("results"), best_result("best_line_no", "params"))
+    return totals.select("log_id", "model_name", "results", "best.best_line_no", f"best.{SCORE}", "best.params")
+
+
 def leaderboard(blocks: DataFrame, places: int) -> DataFrame:
     """The models with the best single results, each with that result's parameters and its number of results."""
     per_model = blocks.groupBy("model_name").agg(best_result(*LINE, "params"), F.count("*").alias("results"))

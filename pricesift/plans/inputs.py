@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricesift.sources.tables import TABLES, read_pages, read_parquet
+from pricesift.sources.tables import TABLES, read_pages, read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,7 +12,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name``, checked for its declared columns."""
-    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
+    return read_table(spark, table_path(data_dir, name), TABLES[name])
 
 
 def pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

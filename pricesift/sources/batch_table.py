@@ -5,36 +5,38 @@ parts by key. To keep that cheap, parts of similar age are merged into one as th
 logarithmic number of times in all.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pricesift.errors import InputError
 from pricesift.session import map_concurrently
 from pricesift.sources.ledger import Ledger, new_version
+from pricesift.sources.table_kinds import KINDS, TableKind
 
 PARTS_PER_GENERATION = 16
 
 
 class BatchTable:
-    """The table at ``location``.
-
-    ``merge`` reduces rows of the table's schema to one per key, and must not care how they are ordered or grouped
-    into parts. Without it, batches are simply appended.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
+    """The table at ``location``, whose batches have the given ``schema``."""
+
+    def __init__(self, spark: SparkSession, location: str, kind: TableKind, schema: StructType):
         self._spark = spark
         self._location = location
+        self._kind = kind
         self._schema = schema
-        self._merge = merge
         self._ledger = Ledger(spark, location)
+        if self._ledger.state and self._ledger.state.get("kind") != kind.name:
+            raise InputError(f"{location} already holds the output of another job.")
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "BatchTable | None":
+        """The table at ``location`` as its ledger describes it, or None if that is no batch table."""
+        state = Ledger(spark, location).state
+        if "kind" not in state:
+            return None
+        return cls(spark, location, KINDS[state["kind"]], StructType.fromJson(state["schema"]))
 
     @property
     def applied(self) -> list[str]:
@@ -47,7 +49,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._merged([part for generation in self._generations for part in generation])
+        return self._kind.view(self._merged([part for generation in self._generations for part in generation]))
 
     def apply(self, batches: Mapping[str, DataFrame]) -> list[str]:
         """Apply those ``batches`` that the table does not hold yet, and return their ids.
@@ -75,7 +77,7 @@ class BatchTable:
 
     def _merged(self, parts: list[str]) -> DataFrame:
         folders = [f"{self._location}/{part}" for part in parts]
-        return self._merge(self._spark.read.schema(self._schema).parquet(*folders))
+        return self._kind.merge(self._spark.read.schema(self._schema).parquet(*folders))
 
     def _commit(self, part: str, applied: list[str]) -> None:
         generations = [*map(list, self._generations), []]
@@ -85,4 +87,9 @@ class BatchTable:
                 break
             part = self._write(self._merged(generation))
             generation.clear()
-        self._ledger.commit(applied=applied, generations=generations if generations[-1] else generations[:-1])
+        self._ledger.commit(
+            kind=self._kind.name,
+            applied=applied,
+            generations=generations if generations[-1] else generations[:-1],
+            schema=self._schema.jsonValue(),
+        )

@@ -20,6 +20,10 @@ class Folder:
         """Whether the entry ``name``, or else the location itself, exists."""
         return self._system.exists(self._path(name))
 
+    def create(self) -> None:
+        """Make the folder exist."""
+        self._system.mkdirs(self._path())
+
     def names(self) -> list[str]:
         """The names of the folder's visible entries in order; none if it does not exist."""
         entries = self._system.listStatus(self._path()) if self.exists() else []

@@ -19,6 +19,7 @@ from pricesift.errors import InputError
 from pricesift.sources.files import Folder
 
 STAMP_PATTERN = r"\d{8}-\d{6}"
+_LEDGER = "_ledger"
 
 
 def new_stamp() -> str:
@@ -37,7 +38,7 @@ class Ledger:
     """The committed state of one output location. One job at a time may write to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._entries = Folder(spark, f"{location}/_ledger")
+        self._entries = Folder(spark, f"{location}/{_LEDGER}")
         names = self._entries.names()
         self._number = int(names[-1].removesuffix(".json")) if names else 0
         self.state: dict[str, Any] = json.loads(self._entries.read_text(names[-1])) if names else {}
@@ -55,16 +56,26 @@ def publishing(spark: SparkSession, location: str, stamp: str | None = None) ->
     """Yield a new folder to write into, and make it the current version of ``location`` if the block succeeds."""
     stamp = stamp or new_stamp()
     version = new_version(stamp)
+    # Even an empty ledger tells readers not to take the folder's files as they are.
+    Folder(spark, f"{location}/{_LEDGER}").create()
     yield f"{location}/{version}"
     ledger = Ledger(spark, location)
     ledger.commit(current=version, stamped=ledger.state.get("stamped", {}) | {stamp: version})
 
 
-def current_version(spark: SparkSession, location: str) -> str:
-    """The folder that was last published at ``location``, or ``location`` itself if it is a plain file or folder."""
+def has_ledger(spark: SparkSession, location: str) -> bool:
+    """Whether ``location``, which must exist, is the output of a job and not a plain file or folder."""
     folder = Folder(spark, location)
     if not folder.exists():
         raise InputError(f"Nothing exists at {location}.")
-    if not folder.exists("_ledger"):
-        return folder.location
-    return f"{folder.location}/{Ledger(spark, location).state['current']}"
+    return folder.exists(_LEDGER)
+
+
+def current_version(spark: SparkSession, location: str) -> str:
+    """The folder that was last published at ``location``, or ``location`` itself if it has no versions."""
+    if not has_ledger(spark, location):
+        return location
+    state = Ledger(spark, location).state
+    if not state:
+        raise InputError(f"No job has finished writing to {location}.")
+    return f"{location}/{state['current']}" if "current" in state else location

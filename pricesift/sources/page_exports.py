@@ -41,6 +41,14 @@ def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     return read_stamped_lines(spark, location, "export_id")
 
 
+def _nested_responses() -> Column:
+    """The text of a line's nested ``xhrs``. A parsed object will not do, as it loses the order of its keys."""
+    text = F.from_json("line", "xhrs string")["xhrs"]
+    # Spark copies a number beyond the range of doubles as the string "Infinity", which would be no candidate.
+    restored = F.regexp_replace(text, '"(?<sign>-?)Infinity"', "${sign}1e999")
+    return F.when(F.col("line").contains("Infinity"), text).otherwise(restored)
+
+
 def _page_fields(page: str) -> dict[str, Column]:
     def option(entry: Column) -> Column:
         named_value = F.struct(*(as_text(member(entry, name)).alias(name) for name in ("name", "value")))
@@ -48,11 +56,9 @@ def _page_fields(page: str) -> dict[str, Column]:
 
     values = {name: member(page, name) for name in TABLES["raw_data"]}
     xhrs, price, element = values["xhrs"], values["price_user"], values["price_element"]
-    # A parsed object has its keys sorted, but candidates count in document order: take its text from the line.
-    nested_xhrs = F.from_json("line", "xhrs string")["xhrs"]
     special = {
         "id": as_integer(values["id"]),
-        "xhrs": F.coalesce(as_text(xhrs), F.when(is_container(xhrs), nested_xhrs)),
+        "xhrs": F.coalesce(as_text(xhrs), F.when(is_container(xhrs), _nested_responses())),
         "price_user": F.when(is_number(price), price.cast("string")).otherwise(as_text(price)),
         "created_at": from_epoch_millis(as_integer(values["created_at"])),
         "product_options": F.transform(as_list(values["product_options"]), option),

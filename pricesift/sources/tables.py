@@ -1,14 +1,16 @@
 """The input tables with their declared columns, and Parquet and CSV access."""
 
 from collections.abc import Iterable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricesift.errors import InputError
 from pricesift.session import spread
+from pricesift.sources.batch_table import BatchTable
 from pricesift.sources.files import Folder
-from pricesift.sources.ledger import current_version
+from pricesift.sources.ledger import current_version, has_ledger
 
 TABLES = {
     "raw_data": {
@@ -65,6 +67,7 @@ TABLES = {
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
@@ -86,20 +89,22 @@ def require_columns(rows: DataFrame, names: Iterable[str], description: str) ->
     return rows.selectExpr(*names)
 
 
-def read_parquet(spark: SparkSession, location: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """A Parquet file, folder or published output, checked for ``columns`` and cut down to them.
-
-    An output with a CSV copy or a quarantine keeps its table in the subfolder ``parquet``.
-    """
-    folder = current_version(spark, location)
-    has_side_outputs = Folder(spark, folder).exists("parquet")
-    rows = spark.read.parquet(f"{folder}/parquet" if has_side_outputs else folder)
+def read_table(spark: SparkSession, location: str, columns: Iterable[str] | None = None) -> DataFrame:
+    """A Parquet file or folder, or the table at any job's output location, checked for ``columns`` and cut to them."""
+    if not has_ledger(spark, location):
+        rows = spark.read.parquet(location)
+    elif batch_table := BatchTable.open(spark, location):
+        rows = batch_table.read()
+    else:
+        # An output that also has a CSV copy, a quarantine or a report keeps its table in a subfolder.
+        folder = current_version(spark, location)
+        rows = spark.read.parquet(f"{folder}/parquet" if Folder(spark, folder).exists("parquet") else folder)
     return rows if columns is None else require_columns(rows, columns, f"The table at {location}")
 
 
 def read_pages(spark: SparkSession, location: str, *columns: str) -> DataFrame:
     """The ``id`` and the given ``columns``, or all, of a page table, spread for per-page work."""
-    return spread(read_parquet(spark, location, ("id", *columns) if columns else TABLES["raw_data"]), "id")
+    return spread(read_table(spark, location, ("id", *columns) if columns else TABLES["raw_data"]), "id")
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
@@ -115,4 +120,5 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, schema: StructType | str, *folders: str) -> DataFrame:
     """What ``write_csv`` wrote."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, mode="FAILFAST").csv(list(folders))
+    # Spark reads as null both an empty field and any text equal to nullValue, so that must be a text no file holds.
+    return spark.read.schema(schema).options(**_CSV_OPTIONS, mode="FAILFAST", nullValue=uuid4().hex).csv(list(folders))

@@ -7,7 +7,7 @@ from pricesift.operators.features import PRICE_FEATURES, with_price_features
 from pricesift.operators.ordering import with_position
 from pricesift.operators.page_versions import EXPORT_LINE
 from pricesift.session import materialize
-from pricesift.sources.tables import TABLES, read_parquet, require_columns
+from pricesift.sources.tables import TABLES, read_table, require_columns
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
 
 def read_training_set(spark: SparkSession, location: str) -> DataFrame:
     """The training rows at ``location``. A set that was just built from pages is given its ``row_id`` here."""
-    rows = read_parquet(spark, location)
+    rows = read_table(spark, location)
     columns = list(TABLES["training_rows"])
     if "row_id" not in rows.columns and {"raw_data_id", "cand_ord"} <= set(rows.columns):
         rows, columns = with_row_ids(rows), [*columns, "cand_ord"]
@@ -32,7 +32,7 @@ def read_training_set(spark: SparkSession, location: str) -> DataFrame:
 
 def read_regression_rows(spark: SparkSession, location: str) -> DataFrame:
     """``row_id``, the price features and ``target`` of a regression dataset, or of a training set's user prices."""
-    rows = read_parquet(spark, location)
+    rows = read_table(spark, location)
     if "target" in rows.columns:
         order = [*EXPORT_LINE, "cand_ord"]
         dataset = require_columns(rows, [*order, *PRICE_FEATURES, "target"], f"The dataset at {location}")

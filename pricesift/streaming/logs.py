@@ -1,21 +1,16 @@
 """The stream of console lines from running parameter searches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.jobs.outcome import Outcome, finish
-from pricesift.operators.tuning_analysis import SCORE, best_result
+from pricesift.operators.tuning_analysis import best_per_search
 from pricesift.operators.tuning_logs import LINE, assemble_blocks, block_pieces
+from pricesift.sources.table_kinds import BEST_RESULTS
 from pricesift.sources.tables import TABLES
 from pricesift.streaming.runner import Pace, maintain, read_stream
 
 
-def _best_per_search(results: DataFrame) -> DataFrame:
-    searches = results.groupBy("log_id", "model_name")
-    totals = searches.agg(F.sum("results").alias("results"), best_result("best_line_no", "params"))
-    return totals.select("log_id", "model_name", "results", "best.best_line_no", f"best.{SCORE}", "best.params")
-
-
 def stream_tuning_best(spark: SparkSession, lines: str, output: str, pace: Pace = Pace()) -> Outcome:
     """Keep each search's best result so far while its log lines arrive in any order, and more than once.
 
@@ -25,5 +20,5 @@ def stream_tuning_best(spark: SparkSession, lines: str, output: str, pace: Pace
     pieces = block_pieces(read_stream(spark, lines, TABLES["tuning_log_lines"], pace))
     blocks = assemble_blocks(pieces.dropDuplicates([*LINE, "offset"]))
     completed = blocks.withColumnRenamed("line_no", "best_line_no").withColumn("results", F.lit(1))
-    state = maintain(completed, output, pace, summarise=_best_per_search, merge=_best_per_search)
-    return finish("Streamed tuning results", state, output=output)
+    table = maintain(completed, output, BEST_RESULTS, pace, best_per_search)
+    return finish("Streamed tuning results", table, output=output)

@@ -1,16 +1,14 @@
 """Streams of captured pages. A page is handled whole within its batch, so none of them needs Spark's state store."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pricesift.functions.times import utc_date
 from pricesift.jobs.outcome import Outcome, finish
 from pricesift.models.scoring import PageScorer
 from pricesift.operators import labelling
 from pricesift.operators.ranking import best_candidates
-from pricesift.operators.shops import domain_or_empty
 from pricesift.session import spread
-from pricesift.sources.tables import TABLES, read_parquet
+from pricesift.sources.table_kinds import APPENDED, DAILY_COVERAGE
+from pricesift.sources.tables import TABLES, read_table
 from pricesift.streaming.runner import Pace, maintain, read_stream
 
 
@@ -20,9 +18,12 @@ def _arriving_pages(spark: SparkSession, folder: str, pace: Pace, *columns: str)
 
 def stream_training_rows(spark: SparkSession, pages: str, shops: str, output: str, pace: Pace = Pace()) -> Outcome:
     """Append the labelled candidates of arriving pages to a stored training set."""
-    directory = read_parquet(spark, shops, TABLES["shops"])
-    arriving = _arriving_pages(spark, pages, pace, *labelling.PAGE_COLUMNS)
-    rows = maintain(arriving, output, pace, lambda batch: labelling.training_set(spread(batch, "id"), directory))
+    directory = read_table(spark, shops, TABLES["shops"])
+
+    def label(batch: DataFrame) -> DataFrame:
+        return labelling.training_set(spread(batch, "id"), directory)
+
+    rows = maintain(_arriving_pages(spark, pages, pace, *labelling.PAGE_COLUMNS), output, APPENDED, pace, label)
     return finish("Streamed training rows", rows, output=output)
 
 
@@ -36,7 +37,7 @@ def stream_predictions(spark: SparkSession, pages: str, model: str, output: str,
             "raw_data_id", "int(candidates)", "cand_ord", "value_clean AS predicted_price", "proba AS score"
         )
 
-    rows = maintain(_arriving_pages(spark, pages, pace, "url", "content_html", "xhrs"), output, pace, predict)
+    rows = maintain(_arriving_pages(spark, pages, pace, "url", "content_html", "xhrs"), output, APPENDED, pace, predict)
     return finish("Streamed predictions", rows, model=scorer.folder, output=output)
 
 
@@ -45,14 +46,6 @@ def stream_coverage(spark: SparkSession, pages: str, output: str, pace: Pace = P
 
     Each batch adds its own counts, so a late page counts for its day without any watermark.
     """
-    group, counts = ("capture_date", "domain"), ("page_count", "priced_pages", "covered_pages")
-
-    def count(batch: DataFrame) -> DataFrame:
-        day = utc_date("created_at").alias("capture_date")
-        return labelling.coverage(spread(batch, "id"), day, domain_or_empty()).select(*group, *counts)
-
-    def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*group).agg(*(F.sum(name).alias(name) for name in counts))
-
     dated = _arriving_pages(spark, pages, pace, *labelling.PAGE_COLUMNS, "created_at").dropna(subset="created_at")
-    return finish("Streamed coverage", maintain(dated, output, pace, count, add_up), output=output)
+    totals = maintain(dated, output, DAILY_COVERAGE, pace, lambda batch: labelling.daily_coverage(spread(batch, "id")))
+    return finish("Streamed coverage", totals, output=output)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricesift.session import work_folder
 from pricesift.sources.batch_table import BatchTable
 from pricesift.sources.ledger import current_version
+from pricesift.sources.table_kinds import TableKind
 from pricesift.sources.tables import as_ddl
 
 
@@ -28,26 +29,22 @@ def read_stream(spark: SparkSession, folder: str, columns: Mapping[str, str], pa
 
 
 def maintain(
-    stream: DataFrame,
-    output: str,
-    pace: Pace,
-    summarise: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    stream: DataFrame, output: str, kind: TableKind, pace: Pace, summarise: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Apply ``summarise`` of each batch to the table at ``output``, and return the table once the stream has ended.
 
-    The stream's checkpoint lies beside the table. After a stop, Spark repeats the unfinished batch under the same id,
+    The stream's checkpoint lies within the table's folder. After a stop, Spark repeats the unfinished batch under the same id,
     and the table skips it if it was committed.
     """
     spark = stream.sparkSession
     # Planning an empty batch yields the table's schema, and reveals missing columns before the stream starts.
     schema = summarise(spark.createDataFrame([], stream.schema)).schema
-    table = BatchTable(spark, f"{output}/table", schema, merge)
+    table = BatchTable(spark, output, kind, schema)
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda batch, batch_id: table.apply_micro_batch(summarise(batch), batch_id))
         .outputMode("update")
-        .option("checkpointLocation", f"{output}/checkpoint")
+        .option("checkpointLocation", f"{output}/_checkpoint")
         .trigger(**trigger)
         .start()
     )

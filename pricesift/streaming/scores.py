@@ -1,10 +1,11 @@
 """The stream of candidate scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pricesift.jobs.outcome import Outcome, finish
-from pricesift.operators.ranking import MODEL_AND_PAGE, PUBLISHED_CANDIDATES, attach_scores, rank_candidates, shortlists
-from pricesift.sources.tables import TABLES, read_parquet
+from pricesift.operators.ranking import attach_scores, leaders
+from pricesift.sources.table_kinds import LEADING_CANDIDATES
+from pricesift.sources.tables import TABLES, read_table
 from pricesift.streaming.runner import Pace, maintain, read_stream
 
 
@@ -15,22 +16,7 @@ def stream_top_candidates(
 
     The top three of all scores are among the top three of some batch, so nothing else has to be remembered.
     """
-    rows = read_parquet(spark, training_set, ("row_id", "raw_data_id", "value_clean"))
-
-    def leaders(scored: DataFrame) -> DataFrame:
-        return rank_candidates(scored, MODEL_AND_PAGE, PUBLISHED_CANDIDATES).drop("place")
-
-    state = maintain(
-        read_stream(spark, scores, TABLES["candidate_scores"], pace),
-        output,
-        pace,
-        summarise=lambda batch: leaders(attach_scores(rows, batch)),
-        merge=lambda stored: leaders(stored.distinct()),
-    )
-    current = shortlists(state, MODEL_AND_PAGE, PUBLISHED_CANDIDATES).selectExpr(
-        *MODEL_AND_PAGE,
-        "shortlist.row_id AS top_row_ids",
-        "shortlist[0].value_clean AS predicted_price",
-        "shortlist[0].proba AS best_proba",
-    )
-    return finish("Streamed top candidates", current, output=output)
+    rows = read_table(spark, training_set, ("row_id", "raw_data_id", "value_clean"))
+    arriving = read_stream(spark, scores, TABLES["candidate_scores"], pace)
+    table = maintain(arriving, output, LEADING_CANDIDATES, pace, lambda batch: leaders(attach_scores(rows, batch)))
+    return finish("Streamed top candidates", table, output=output)
