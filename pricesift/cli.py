@@ -40,6 +40,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     search.compare_families,
     search.train_from_pages,
     prediction.predict_pages,
+    prediction.review_pages,
     prediction.evaluate_predictions,
     prediction.report_predictions,
     prediction.load_predictions,

@@ -1,7 +1,12 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over how often and where Spark evaluates an expression."""
 
+from collections.abc import Callable
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 
 def once(value: Column) -> Column:
@@ -11,3 +16,15 @@ def once(value: Column) -> Column:
     parsing behind a parsed column. It pushes nothing below the generator that makes the column.
     """
     return F.explode(F.array(value))
+
+
+def on_arrow_batches(result: pa.DataType) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
+    """Turn a function of Arrow arrays into a function of columns that runs it in the Python workers.
+
+    Unlike a UDF that is made on import, it does not stay tied to the first session that uses it.
+    """
+
+    def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
+        return wraps(function)(lambda *columns: F.arrow_udf(function, from_arrow_type(result))(*columns))
+
+    return decorate

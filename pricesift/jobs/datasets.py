@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesift.jobs.incremental import apply_new_batches
 from pricesift.jobs.outcome import Outcome, counting, finish
 from pricesift.operators import labelling, sampling
 from pricesift.operators.features import BASIC_FEATURES, with_basic_features
@@ -12,16 +13,14 @@ from pricesift.operators.sampling import LABEL, TRAIN
 from pricesift.operators.shops import shop_encoding, with_shop_index
 from pricesift.session import run_concurrently, spread
 from pricesift.sources import page_exports
-from pricesift.sources.batch_table import BatchTable
 from pricesift.sources.ledger import publishing
 from pricesift.sources.table_kinds import TRAINING_LISTS
 from pricesift.sources.tables import TABLES, read_table, write_csv, write_parquet
-from pricesift.sources.text_lines import batch_ids, by_batch
 from pricesift.sources.training_sets import read_training_set
 
 
 def _read_exports(spark: SparkSession, exports: str) -> DataFrame:
-    return page_exports.parse_export_lines(spread(page_exports.read_export_lines(spark, exports), *EXPORT_LINE))
+    return spread(page_exports.open_exports(spark, exports).read(), *EXPORT_LINE)
 
 
 def _write_both_copies(rows: DataFrame, folder: str) -> DataFrame:
@@ -43,10 +42,10 @@ def build_training_set(spark: SparkSession, pages: str, shops: str, output: str)
 
 def build_training_set_from_exports(spark: SparkSession, exports: str, shops: str, output: str) -> Outcome:
     """Build the labelled training set from JSON Lines exports, as Parquet and CSV, and quarantine bad lines."""
-    parsed = _read_exports(spark, exports)
+    lines = _read_exports(spark, exports)
     directory = read_table(spark, shops, TABLES["shops"])
-    rows, written = counting(labelling.training_set(page_exports.accepted_pages(parsed), directory, EXPORT_LINE))
-    bad_lines, rejected = counting(page_exports.rejected_lines(parsed))
+    rows, written = counting(labelling.training_set(page_exports.accepted_pages(lines), directory, EXPORT_LINE))
+    bad_lines, rejected = counting(page_exports.rejected_lines(lines))
     with publishing(spark, output) as folder:
         stored, _ = run_concurrently(
             spark, lambda: _write_both_copies(rows, folder), lambda: write_parquet(bad_lines, f"{folder}/quarantine")
@@ -68,15 +67,16 @@ def refresh_training_set(spark: SparkSession, exports: str, shops: str, output:
 
     The table holds one list of rows per page version, so a version without rows erases the page's earlier ones.
     """
-    lines = page_exports.read_export_lines(spark, exports)
     directory = read_table(spark, shops, TABLES["shops"])
-    pages = page_exports.accepted_pages(page_exports.parse_export_lines(lines))
-    last_in_export = top_per_group(pages, ["export_id", "id"], [F.desc("line_no")], 1)
-    versions = labelling.training_lists(last_in_export, directory, ["export_id"])
 
-    table = BatchTable(spark, output, TRAINING_LISTS, versions.schema)
-    applied = table.apply(by_batch(versions, "export_id", batch_ids(lines, "export_id")))
-    return finish("Refreshed the training set", table.read(), exports_applied=applied)
+    def versions(lines: DataFrame) -> DataFrame:
+        pages = page_exports.accepted_pages(lines)
+        last_in_export = top_per_group(pages, ["id", "export_id"], [F.desc("line_no")], 1)
+        return labelling.training_lists(last_in_export, directory, ["export_id"])
+
+    source = page_exports.open_exports(spark, exports)
+    rows, applied = apply_new_batches(spark, source, output, TRAINING_LISTS, versions)
+    return finish("Refreshed the training set", rows, exports_applied=applied)
 
 
 def oversample(spark: SparkSession, training_set: str, output: str, seed: int = sampling.SEED) -> Outcome:

@@ -31,8 +31,10 @@ from pricesift.sources.tables import TABLES, read_table, write_csv, write_parque
 from pricesift.sources.training_sets import read_regression_rows, read_training_set
 
 BASIC_NETWORK = NetworkSettings(hidden=(128, 64, 32))
-EXTENDED_NETWORK = NetworkSettings(hidden=(512, 256, 128, 64, 32), learning_rate=0.001)
-SHOP_NETWORK = NetworkSettings(hidden=(128, 64), shop_dimensions=16, max_passes=100, patience=5, tolerance=0.0)
+EXTENDED_NETWORK = NetworkSettings(hidden=(512, 256, 128, 64, 32), batch_size=512)
+SHOP_NETWORK = NetworkSettings(
+    hidden=(128, 64), shop_dimensions=16, max_passes=100, patience=5, tolerance=0.0, learning_rate=0.01
+)
 REGRESSOR = Boosting(row_share=1.0)
 EXAMPLE_ROWS = 5
 PLOTTED_ROWS = 1000

@@ -36,13 +36,13 @@ _OUTCOME = "shard int, rows bigint, state binary, losses array<double>"
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Shape and schedule. A pass improves if it lowers the best loss so far by more than the share ``tolerance``."""
+    """Shape and schedule. Training ends when ``patience`` passes have not lowered the loss by the share ``tolerance``."""
 
     hidden: tuple[int, ...]
     shop_dimensions: int = 0
     max_passes: int = 1000
-    patience: int = 3
-    tolerance: float = 0.02
+    patience: int = 2
+    tolerance: float = 0.04
     learning_rate: float = 0.003
     batch_size: int = 256
 
@@ -216,8 +216,8 @@ class Network(Model):
     def fit(cls, rows: DataFrame, features: FeatureSet, settings: NetworkSettings) -> tuple["Network", list[Pass]]:
         """Learn from the ``train`` rows of a split, with both labels given the same total weight.
 
-        Training watches the loss of the ``validation`` rows, or of the train rows if there are none, and ends after
-        ``patience`` passes without improvement. Returns the network of the best pass and the learning curve.
+        Training watches the loss of the ``validation`` rows, or of the train rows if there are none.
+        Returns the network of the pass with the lowest loss, and the learning curve.
         """
         rows = rows.where(F.col("split") != TEST).withColumn("held_out", (F.col("split") == VALIDATION).cast("int"))
         network, counts = cls._untrained(rows, features, settings)
@@ -241,14 +241,16 @@ class Network(Model):
         steps_per_pass = math.ceil(fitted_rows / shard_count / settings.batch_size)
         state, _ = _run_pass(shards, shard_count, work)
 
-        losses, best_pass, best_loss = [], 0, math.inf
-        while len(losses) < min(settings.max_passes, best_pass + settings.patience):
+        losses, best_pass, best_loss, last_progress, loss_to_beat = [], 0, math.inf, 0, math.inf
+        while len(losses) < min(settings.max_passes, last_progress + settings.patience):
             # The job that measures a pass already trains the next one, which halves the number of scans.
             work = replace(work, state=state, steps_done=work.steps_done + steps_per_pass)
             state, sums = _run_pass(shards, shard_count, work)
             train_loss, validation_loss = map(_balanced_mean, sums, counts)
             losses.append((train_loss, validation_loss))
             watched = train_loss if validation_loss is None else validation_loss
-            if watched < best_loss * (1 - settings.tolerance):
+            if watched < best_loss:
                 best_pass, best_loss, network.weights = len(losses), watched, work.state[0]
+            if watched < loss_to_beat:
+                last_progress, loss_to_beat = len(losses), watched * (1 - settings.tolerance)
         return network, [Pass(number, *pair, number == best_pass) for number, pair in enumerate(losses, 1)]

@@ -1,23 +1,23 @@
 """From pages to price candidates.
 
-Walking a page's markup and JSON is the one step that runs in Python, over Arrow batches. It shuffles nothing, and
-only the two source texts cross into the worker: the page's other columns stay in the JVM and pass through.
+Walking a page's markup and JSON runs in Python, over Arrow batches. It shuffles nothing, and only the two source
+texts cross into the worker: the page's other columns stay in the JVM and pass through.
 """
 
 from collections.abc import Callable
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from pricesift.functions.evaluation import once
+from pricesift.functions.evaluation import on_arrow_batches, once
 from pricesift.functions.numbers import flag
 from pricesift.functions.prices import parse_price
 from pricesift.functions.signals import has_euro_or_dollar
 from pricesift.functions.text import or_empty, text_length
-from pricesift.operators.markup import digit_texts, rewrite_with_parents
-from pricesift.operators.responses import price_leaves
+from pricesift.operators.markup import Place, close_elements, digit_texts
+from pricesift.operators.responses import price_leaves, strict_decoder
 
 HTML = "html"
 XHRS = "xhrs"
@@ -27,7 +27,7 @@ _CANDIDATES = pa.list_(
     pa.struct({"value_raw": _TEXT, "tag": _TEXT, "css_class": _TEXT, "depth": _INT, "json_path": _TEXT})
 )
 _PARENT = pa.struct({"value_raw": _TEXT, "tag": _TEXT, "start": _INT, "end": _INT})
-_REWRITTEN_PAGE = pa.struct({"markup": pa.binary(), "parents": pa.list_(_PARENT)})
+_CLOSED_PAGE = pa.struct({"markup": pa.binary(), "parents": pa.list_(_PARENT)})
 
 
 def _texts(column: pa.Array) -> list[str]:
@@ -35,21 +35,26 @@ def _texts(column: pa.Array) -> list[str]:
     return [value.decode(errors="replace") if value else "" for value in column.cast(pa.large_binary()).to_pylist()]
 
 
-@F.arrow_udf(from_arrow_type(_CANDIDATES))
+@on_arrow_batches(_CANDIDATES)
 def find_candidates(content_html: pa.Array, xhrs: pa.Array) -> pa.Array:
     """Each page's list of candidates: those of its markup, then those of its JSON responses."""
-    pages = []
+    root, decoder = Place(), strict_decoder()
+    found, page_ends = [], [0]
     for markup, responses in zip(_texts(content_html), _texts(xhrs)):
-        found = [(*node, None) for node in digit_texts(markup)]
+        if markup:
+            found += [(text, at.tag, at.css_class, at.depth, None) for text, at in digit_texts(markup, root)]
         if responses:
-            found += [(text, None, None, None, path) for text, path in price_leaves(responses)]
-        pages.append(found)
-    return pa.array(pages, _CANDIDATES)
+            found += [(text, None, None, None, path) for text, path in price_leaves(responses, decoder)]
+        page_ends.append(len(found))
+    fields = list(_CANDIDATES.value_type)
+    columns = [pa.array(list(map(itemgetter(index), found)), field.type) for index, field in enumerate(fields)]
+    return pa.ListArray.from_arrays(page_ends, pa.StructArray.from_arrays(columns, fields=fields))
 
 
-@F.arrow_udf(from_arrow_type(_REWRITTEN_PAGE))
-def _rewrite_pages(content_html: pa.Array) -> pa.Array:
-    return pa.array([rewrite_with_parents(markup) for markup in _texts(content_html)], _REWRITTEN_PAGE)
+@on_arrow_batches(_CLOSED_PAGE)
+def _close_pages(content_html: pa.Array) -> pa.Array:
+    root = Place()
+    return pa.array([close_elements(markup, root) for markup in _texts(content_html)], _CLOSED_PAGE)
 
 
 def source_of(candidate: Column) -> Column:
@@ -91,10 +96,11 @@ def parsed_candidates(pages: DataFrame) -> DataFrame:
     return parsed.where(F.col("value_clean").isNotNull()).withColumns(model_inputs())
 
 
-def with_candidate_lists(pages: DataFrame) -> DataFrame:
+def with_candidate_lists(pages: DataFrame, **alongside: Column) -> DataFrame:
     """Pages with a ``candidates`` list of those that spell a number, each with ``cand_ord`` and ``value_clean``.
 
     For questions about a page as a whole, this saves the shuffle that would bring exploded candidates together again.
+    The columns ``alongside`` are added too, sharing the pages' one trip to the Python worker if they need it.
     """
 
     def parsed(candidate: Column, index: Column) -> Column:
@@ -102,14 +108,15 @@ def with_candidate_lists(pages: DataFrame) -> DataFrame:
 
     candidates = F.transform(find_candidates("content_html", "xhrs"), parsed)
     numbers = F.filter(candidates, lambda candidate: candidate["value_clean"].isNotNull())
-    return pages.withColumn("candidates", once(numbers)).drop("content_html", "xhrs")
+    added = F.struct(numbers.alias("candidates"), *(column.alias(name) for name, column in alongside.items()))
+    return pages.withColumn("_added", once(added)).select("*", "_added.*").drop("_added", "content_html", "xhrs")
 
 
 def candidate_markup(pages: DataFrame) -> DataFrame:
-    """One row per markup candidate, with ``outer_html``: its enclosing element, written out well-formed."""
+    """One row per markup candidate, with ``outer_html``: its enclosing element, written out with all its end tags."""
     kept = [name for name in pages.columns if name != "content_html"]
-    rewritten = pages.withColumn("_page", once(_rewrite_pages("content_html")))
-    found = rewritten.select(*kept, "_page.markup", F.posexplode("_page.parents").alias("_index", "_parent"))
+    closed = pages.withColumn("_page", once(_close_pages("content_html")))
+    found = closed.select(*kept, "_page.markup", F.posexplode("_page.parents").alias("_index", "_parent"))
     start, end = F.col("_parent.start"), F.col("_parent.end")
     return found.select(
         *kept,

@@ -5,73 +5,35 @@ up to its nearest open match, or nothing. Doctypes, CDATA and an unfinished last
 """
 
 import re
-from collections import defaultdict
 from html import escape, unescape
 from itertools import accumulate
 
 DOCUMENT = "[document]"
-# The elements that have no content in HTML, current and obsolete.
+# The elements that have no content in HTML, current and obsolete, and those whose content is not markup.
 VOID_ELEMENTS = frozenset(
     "area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split()
 )
+CODE_ELEMENTS = ("script", "style")
 
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_ATTRIBUTES = rf"(?:[^>=/]++|/(?!>)|=\s*+{_VALUE})*+"
-_NAME = r"[a-zA-Z][^\s/>]*+"
-# A token is a run of text together with the piece of markup that ends it.
+_ASSIGNMENT = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)"""
+_ATTRIBUTES = rf"(?:[^>=/]+|/(?!>)|{_ASSIGNMENT})*+"
+_CODE = "|".join(rf"{name}(?=[\s/>]){_ATTRIBUTES}>(?:[^<]+|<(?!/{name}[\s/>]))*+[^>]*" for name in CODE_ELEMENTS)
+# One piece of markup: a tag, a whole script or style element, or a comment. The page may end inside it.
 _TOKEN = re.compile(
-    rf"""(?P<text>[^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+)
-    (?: </(?P<end>{_NAME})[^>]*+>
-      | <(?P<code>(?i:script|style))(?=[\s/>])(?P<code_attributes>{_ATTRIBUTES})>
-            (?P<code_text>.*?)(?:</(?i:(?P=code))(?=[\s/>])[^>]*+>?|\Z)
-      | <(?P<start>{_NAME})(?P<attributes>{_ATTRIBUTES})(?P<self_closed>/?)>
-      | <!--(?P<comment>.*?)(?:-->|\Z)
-      | <!\[CDATA\[.*?(?:\]\]>|\Z)
-      | <[!?/][^>]*+>
-      | .*+
-    )""",
+    rf"""(<(?: /[^>]*
+             | (?=[sS])(?i:{_CODE})
+             | [a-zA-Z][^>=]*(?:{_ASSIGNMENT}[^>=]*)*
+             | !--.*?(?:--(?=>)|\Z)
+             | !\[CDATA\[.*?(?:\]\](?=>)|\Z)
+             | [!?][^>]*
+           )>?)""",
     re.VERBOSE | re.DOTALL | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(/?)>", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""", re.ASCII)
+_CODE_ENDS = {name: re.compile(rf"</{name}[\s/>]", re.ASCII | re.IGNORECASE) for name in CODE_ELEMENTS}
 _DIGIT = re.compile(r"\d")
-
-# An element is its name, the text of its attributes and the index of the token that opens it.
-_Element = tuple[str, str, int]
-_ROOT: _Element = (DOCUMENT, "", -1)
-
-
-def _walk(tokens: list[tuple[str, ...]]) -> tuple[list[tuple[str, _Element, int]], list[tuple[_Element, int]]]:
-    """The (text, parent, depth) of every node with a digit, and every element with the token that closes it."""
-    nodes, closed = [], []
-    ancestors = [_ROOT]
-    open_count = defaultdict(int)
-    has_digit = _DIGIT.search
-    for index, token in enumerate(tokens):
-        text, end, code, code_attributes, code_text, start, attributes, self_closed, comment = token
-        if text:
-            if "&" in text:
-                text = _decode(text)
-            if has_digit(text):
-                nodes.append((text, ancestors[-1], len(ancestors)))
-        if start:
-            name = start.lower()
-            if not self_closed and name not in VOID_ELEMENTS:
-                ancestors.append((name, attributes, index))
-                open_count[name] += 1
-        elif end:
-            name = end.lower()
-            while open_count[name]:
-                element = ancestors.pop()
-                open_count[element[0]] -= 1
-                closed.append((element, index))
-                if element[0] == name:
-                    break
-        elif has_digit(code_text):
-            nodes.append((code_text, (code.lower(), code_attributes, index), len(ancestors) + 1))
-        elif has_digit(comment):
-            nodes.append((comment, ancestors[-1], len(ancestors)))
-    closed.extend((element, len(tokens) - 1) for element in reversed(ancestors[1:]))
-    return nodes, closed
+_DIGIT_OR_ENTITY = re.compile(r"[\d&]")
 
 
 def _decode(text: str) -> str:
@@ -79,60 +41,124 @@ def _decode(text: str) -> str:
         return unescape(text)
     except ValueError:
         # A character number with thousands of digits, which Python refuses to read.
-        return unescape(re.sub(r"&#[0-9]{1000,};?", "\ufffd", text))
-
-
-def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(text)}
+        return unescape(re.sub(r"&#[0-9]{1000,};?", "�", text))
 
 
 def _classes(attributes: str) -> str:
-    return " ".join(_decode(_attributes(attributes).get("class", "")).split()) if attributes else ""
-
-
-def digit_texts(markup: str) -> list[tuple[str, str, str, int]]:
-    """The (text, parent's tag, parent's classes, depth) of each text, comment or script with a digit, in order."""
-    nodes, _ = _walk(_TOKEN.findall(markup))
-    return [(text.strip(), tag, _classes(attributes), depth) for text, (tag, attributes, _), depth in nodes]
-
-
-def _start_tag(name: str, attributes: str, empty: bool = False) -> str:
-    written = "".join(f' {key}="{escape(_decode(value))}"' for key, value in _attributes(attributes).items())
-    return f"<{name}{written}{'/' if empty else ''}>"
-
+    values = [value for name, value in _ATTRIBUTE.findall(attributes) if name.lower() == "class"]
+    quoted = values and values[-1].startswith(("'", '"'))
+    return " ".join(_decode(values[-1][1:-1] if quoted else values[-1]).split()) if values else ""
+
+
+class _Meanings(dict):
+    """Maps a token to the tag that it ends, the (tag, classes) that it opens, and its own text if it has any."""
+
+    def __missing__(self, token: str) -> tuple[str | None, tuple[str, str] | None, str | None]:
+        ends = opens = text = None
+        if token.startswith("<!--"):
+            text = token[4:].removesuffix("-->")
+        elif tag := _TAG.match(token):
+            is_end, name, attributes, is_empty = tag.groups()
+            name = name.lower()
+            if is_end:
+                ends = name
+            elif not is_empty and name not in VOID_ELEMENTS:
+                opens = name, _classes(attributes)
+                if name in CODE_ELEMENTS:
+                    text = _CODE_ENDS[name].split(token[tag.end() :], 1)[0]
+        self[token] = meaning = ends, opens, text
+        return meaning
+
+
+class Place(dict):
+    """A path of open elements. It maps a token to the place after it, and to the (text, place) hidden in it, if any.
+
+    Pages of the same shop take the same steps, so pages that share a root work out each step only once.
+    """
 
-def rewrite_with_parents(markup: str) -> tuple[bytes, list[tuple[str, str, int, int]]]:
-    """The page as well-formed UTF-8 markup, and (text, tag, first byte, end byte) of each digit text's parent.
+    __slots__ = ("_meanings", "css_class", "depth", "parent", "tag")
+
+    def __init__(self, parent: "Place | None" = None, tag: str = DOCUMENT, css_class: str = ""):
+        self.parent, self.tag, self.css_class = parent, tag, css_class
+        self.depth = 1 if parent is None else parent.depth + 1
+        self._meanings = _Meanings() if parent is None else parent._meanings
+
+    def __missing__(self, token: str) -> tuple["Place", tuple[str, "Place"] | None]:
+        ends, opens, text = self._meanings[token]
+        reached = self._after_end_tag(token, ends) if ends else self
+        if opens:
+            # Elements that differ only in other attributes, such as links, lead to the same place.
+            reached = self[opens] if opens in self else self.setdefault(opens, Place(self, *opens))
+        if text is None:
+            step = reached, None
+        else:
+            step = self, (text.strip(), reached) if _DIGIT.search(text) else None
+        self[token] = step
+        return step
+
+    def _after_end_tag(self, token: str, name: str) -> "Place":
+        place = self
+        # An ancestor that met this tag before knows the answer, which keeps stray tags in deep markup cheap.
+        while place.parent is not None and place.tag != name and token not in place:
+            place = place.parent
+        if place.tag == name:
+            return place.parent
+        known, _ = place.get(token, (place, None))
+        return self if known is place else known
+
+
+def _steps(markup: str) -> zip:
+    """Each run of text with the token that ends it."""
+    parts = iter([*_TOKEN.split(markup), ""])
+    return zip(parts, parts)
+
+
+def digit_texts(markup: str, root: Place) -> list[tuple[str, Place]]:
+    """The trimmed text and the place of each text node, comment and script that holds a digit, in order."""
+    found, place = [], root
+    for text, token in _steps(markup):
+        if text and _DIGIT_OR_ENTITY.search(text) and ("&" not in text or _DIGIT.search(text := _decode(text))):
+            found.append((text.strip(), place))
+        place, hidden = place[token]
+        if hidden:
+            found.append(hidden)
+    return found
+
+
+def close_elements(markup: str, root: Place) -> tuple[bytes, list[tuple[str, str, int, int]]]:
+    """The page as UTF-8 with all elements closed, and each digit text with its parent's tag, first and end byte.
 
     Parents overlap, so their markup can be many times the size of the page. Their positions in one copy are not.
     """
-    tokens = _TOKEN.findall(markup)
-    nodes, closed = _walk(tokens)
-    closing = defaultdict(list)
-    for element, index in closed:
-        closing[index].append(element)
-
-    pieces, first_piece, end_piece = [], {-1: 0}, {}
-    for index, token in enumerate(tokens):
-        text, _, code, code_attributes, code_text, start, attributes, self_closed, comment = token
-        pieces.append(escape(_decode(text), quote=False))
-        first_piece[index] = len(pieces)
-        if start:
-            pieces.append(_start_tag(start.lower(), attributes, bool(self_closed) or start.lower() in VOID_ELEMENTS))
-        elif code:
-            pieces.append(f"{_start_tag(code.lower(), code_attributes)}{code_text}</{code.lower()}>")
-            end_piece[index] = len(pieces)
-        elif comment:
-            pieces.append(f"<!--{comment}-->")
-        for name, _, opened_at in closing[index]:
-            pieces.append(f"</{name}>")
-            end_piece[opened_at] = len(pieces)
-    end_piece[-1] = len(pieces)
-
-    encoded = [piece.encode() for piece in pieces]
+    pieces, found, place = [], [], root
+    # The first and the end piece of each open element. The end is filled in when the element closes.
+    spans = [[0, -1]]
+
+    def close_up_to(ancestor: Place) -> None:
+        inner = place
+        while inner is not ancestor:
+            pieces.append(f"</{inner.tag}>")
+            spans.pop()[1] = len(pieces)
+            inner = inner.parent
+
+    for text, token in _steps(markup):
+        if text:
+            pieces.append(escape(text := _decode(text), quote=False))
+            if _DIGIT.search(text):
+                found.append((text.strip(), place.tag, spans[-1]))
+        after, hidden = place[token]
+        if hidden:
+            own_span = spans[-1] if hidden[1] is place else [len(pieces), len(pieces) + 1]
+            found.append((hidden[0], hidden[1].tag, own_span))
+        if token.startswith("</"):
+            close_up_to(after)
+        else:
+            if after is not place:
+                spans.append([len(pieces), -1])
+            pieces.append(token)
+        place = after
+    close_up_to(root)
+
+    encoded = list(map(str.encode, pieces))
     offsets = [0, *accumulate(map(len, encoded))]
-    parents = [
-        (text.strip(), tag, offsets[first_piece[index]], offsets[end_piece[index]])
-        for text, (tag, _, index), _ in nodes
-    ]
-    return b"".join(encoded), parents
+    return b"".join(encoded), [(text, tag, offsets[first], offsets[end]) for text, tag, (first, end) in found]

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricesift.functions.evaluation import on_arrow_batches
 from pricesift.functions.numbers import flag
 from pricesift.functions.text import or_empty, text_length
 from pricesift.operators.candidates import model_inputs, with_candidate_lists
@@ -25,30 +28,51 @@ OPTION_PREFIX = "option_"
 
 # The length features stop growing at this value. The counts always cover the whole text.
 LENGTH_LIMIT = 1_000_000
-CURRENCY_TOKEN = r"[A-Za-z]{3}|[€$]"
-PRICE_PATTERN = r"\p{Nd}{1,3}(?:[.,]\p{Nd}{3})*+(?:[.,]\p{Nd}{2})?"
+PRICE_PATTERN = r"\p{Nd}{1,3}(?:[.,]\p{Nd}{3})*(?:[.,]\p{Nd}{2})?"
+# Turns every ASCII letter into "a" and every other byte into a space.
+_LETTER_MASK = bytes(ord("a" if bytes([byte]).isalpha() else " ") for byte in range(256))
 
 
-def _count(text: Column | str, pattern: str) -> Column:
-    return F.regexp_count(or_empty(text), F.lit(pattern))
+# A page has hundreds of matches. Arrow's kernels count them in an eighth of the time of Spark's ``regexp_count``,
+# which builds a string for each.
+@on_arrow_batches(pa.int32())
+def _count_price_patterns(texts: pa.Array) -> pa.Array:
+    return pc.count_substring_regex(texts.fill_null(""), PRICE_PATTERN).cast(pa.int32())
 
 
-def with_page_features(pages: DataFrame) -> DataFrame:
-    """Add the ``PAGE_FEATURES``: sizes, currency and price patterns, mentions of 'price' in JSON, language, device."""
+@on_arrow_batches(pa.int32())
+def _count_currency_tokens(texts: pa.Array) -> pa.Array:
+    """The non-overlapping occurrences of €, $ and three ASCII letters."""
+    filled = texts.fill_null("")
+    codes = [text.translate(_LETTER_MASK).count(b"aaa") for text in filled.cast(pa.large_binary()).to_pylist()]
+    return pc.add(pc.count_substring_regex(filled, "[€$]"), pa.array(codes, pa.int32())).cast(pa.int32())
+
+
+def _pattern_counts() -> dict[str, Column]:
+    return {
+        "num_currency_tokens": _count_currency_tokens("content_html"),
+        "num_price_patterns": _count_price_patterns("content_html"),
+        "dom_price_patterns": _count_price_patterns("snapshot_dom"),
+    }
+
+
+def _with_other_features(pages: DataFrame) -> DataFrame:
     features = {
         "html_len": F.least(text_length("content_html"), F.lit(LENGTH_LIMIT)),
-        "num_currency_tokens": _count("content_html", CURRENCY_TOKEN),
-        "num_price_patterns": _count("content_html", PRICE_PATTERN),
         "dom_len": F.least(text_length("snapshot_dom"), F.lit(LENGTH_LIMIT)),
-        "dom_price_patterns": _count("snapshot_dom", PRICE_PATTERN),
         # Written out again, the JSON has no overridden keys and no escaped letters left.
-        "xhrs_price_keys": _count(F.to_json("_responses"), '(?i)price[^"]*'),
+        "xhrs_price_keys": F.regexp_count(or_empty(F.to_json("_responses")), F.lit('(?i)price[^"]*')),
         "lang_de": flag(F.col("user_language").startswith("de")),
         "ua_mobile": flag(F.col("user_agent").rlike("(?i)mobile")),
     }
     return with_parsed_json(pages, "xhrs", "_responses").withColumns(features).drop("_responses")
 
 
+def with_page_features(pages: DataFrame) -> DataFrame:
+    """Add the ``PAGE_FEATURES``: sizes, currency and price patterns, mentions of 'price' in JSON, language, device."""
+    return _with_other_features(pages).withColumns(_pattern_counts())
+
+
 def _options() -> Column:
     """A page's product options as a map from lower-case name to value, where the last entry of a name wins."""
     last_first = F.reverse(F.array_compact(F.coalesce("product_options", F.array())))
@@ -85,9 +109,8 @@ def flatten_samples(pages: DataFrame) -> DataFrame:
         "price_contains_eur": or_empty("price_element.text").contains("€"),
         "option_values": F.transform_keys(_options(), lambda name, _: F.concat(F.lit(OPTION_PREFIX), name)),
     }
-    context = ["id", *PAGE_FEATURES, *details]
-    described = with_page_features(pages).withColumns(details).select(*context, "content_html", "xhrs")
-    exploded = with_candidate_lists(described).select(*context, F.inline_outer("candidates"))
+    described = with_candidate_lists(_with_other_features(pages), **_pattern_counts()).withColumns(details)
+    exploded = described.select("id", *PAGE_FEATURES, *details, F.inline_outer("candidates"))
     is_candidate = F.col("cand_ord").isNotNull()
     return with_price_text_features(exploded.withColumns(model_inputs())).select(
         F.col("id").alias("raw_data_id"),

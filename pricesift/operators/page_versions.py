@@ -12,37 +12,42 @@ EXPORT_LINE = ("export_id", "line_no")
 RUN_LINE = ("run_id", "line_no")
 
 
-def keep_newest(rows: DataFrame, key: str, version: Sequence[str], **totals: Column) -> DataFrame:
-    """The row with the greatest ``version`` of each ``key``, where ``totals`` replace their columns by aggregates.
+def keep_newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str], **totals: Column) -> DataFrame:
+    """The row with the greatest ``version`` for each value of ``keys``; ``totals`` replace columns by aggregates.
 
     Each task reduces its own rows before the shuffle, so a key with very many versions does no harm.
     """
-    payload = [name for name in rows.columns if name != key and name not in totals]
-    newest = rows.groupBy(key).agg(
+    payload = [name for name in rows.columns if name not in (*keys, *totals)]
+    newest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*payload), F.struct(*version)).alias("_newest"),
         *(total.alias(name) for name, total in totals.items()),
     )
     return newest.selectExpr(*(f"_newest.{name}" if name in payload else name for name in rows.columns))
 
 
+def last_pages_per_export(pages: DataFrame) -> DataFrame:
+    """The last version of each page within each export, which counts as the page's ``first_export_id``."""
+    return keep_newest(pages, ["id", "export_id"], ["line_no"]).withColumn("first_export_id", F.col("export_id"))
+
+
 def newest_pages(versions: DataFrame) -> DataFrame:
     """The newest exported version of each page, with the ``first_export_id`` that brought the page."""
-    return keep_newest(versions, "id", EXPORT_LINE, first_export_id=F.min("first_export_id"))
+    return keep_newest(versions, ["id"], EXPORT_LINE, first_export_id=F.min("first_export_id"))
 
 
 def newest_training_lists(versions: DataFrame) -> DataFrame:
     """Each page's list of training rows from the newest export that brought the page."""
-    return keep_newest(versions, "raw_data_id", ["export_id"])
+    return keep_newest(versions, ["raw_data_id"], ["export_id"])
 
 
-def last_predictions_of_run(records: DataFrame) -> DataFrame:
-    """The last record of each page within one run, with a ``runs_seen`` of 1."""
-    return keep_newest(records, "raw_data_id", RUN_LINE).withColumn("runs_seen", F.lit(1).cast("bigint"))
+def last_predictions_per_run(records: DataFrame) -> DataFrame:
+    """The last record of each page within each run, with a ``runs_seen`` of 1."""
+    return keep_newest(records, ["raw_data_id", "run_id"], ["line_no"]).withColumn("runs_seen", F.lit(1).cast("bigint"))
 
 
 def newest_predictions(predictions: DataFrame) -> DataFrame:
     """The newest of each page's predictions from different runs, with their ``runs_seen`` added up."""
-    return keep_newest(predictions, "raw_data_id", RUN_LINE, runs_seen=F.sum("runs_seen"))
+    return keep_newest(predictions, ["raw_data_id"], RUN_LINE, runs_seen=F.sum("runs_seen"))
 
 
 def first_pages_with_url(pages: DataFrame, term: str) -> DataFrame:

@@ -23,15 +23,16 @@ def label_counts(rows: DataFrame) -> dict[int, int]:
 
 def class_balance(rows: DataFrame) -> DataFrame:
     """Rows, distinct pages and share of rows per label, beside the number of all pages."""
-    per_label = rows.groupBy(LABEL).agg(
-        F.count("*").alias("row_count"), F.count_distinct("raw_data_id").alias("page_count")
+    per_page = rows.groupBy("raw_data_id").agg(F.count("*").alias("rows"), F.sum(LABEL).alias("matches"))
+    labels = (
+        F.struct(F.lit(label).alias(LABEL), F.sum(own).alias("row_count"), F.count_if(own > 0).alias("page_count"))
+        for label, own in enumerate([F.col("rows") - F.col("matches"), F.col("matches")])
     )
-    totals = rows.agg(F.struct(F.count("*").alias("rows"), F.count_distinct("raw_data_id").alias("pages")))
-    return per_label.withColumn("total", totals.scalar()).select(
-        *per_label.columns,
-        (F.col("row_count") / F.col("total.rows")).alias("row_share"),
-        F.col("total.pages").alias("total_pages"),
+    totals = per_page.agg(
+        F.array(*labels).alias("labels"), F.sum("rows").alias("total_rows"), F.count("*").alias("total_pages")
     )
+    occurring = totals.select(F.inline("labels"), "total_rows", "total_pages").where(F.col("page_count") > 0)
+    return occurring.selectExpr(LABEL, "row_count", "page_count", "row_count / total_rows AS row_share", "total_pages")
 
 
 def _interpolate(ranked: RankedValues, share: float) -> float:

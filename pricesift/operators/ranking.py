@@ -29,7 +29,8 @@ def counted_proba() -> Column:
 def rank_candidates(scored: DataFrame, page: Sequence[str], places: int, tie: str = "row_id") -> DataFrame:
     """The best candidates with a finite value of each ``page``, with their ``place``; the lower ``tie`` wins ties."""
     usable = scored.where(is_finite("value_clean")).withColumn("proba", counted_proba())
-    return top_per_group(usable, page, [F.desc("proba"), tie], places)
+    # Spark sorts fastest when the first key tells most rows apart, as the page does and the model does not.
+    return top_per_group(usable, page[::-1], [F.desc("proba"), tie], places)
 
 
 def shortlists(

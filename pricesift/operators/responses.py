@@ -10,29 +10,41 @@ _PRICE_STRING = re.compile(r"\d{1,4}([.,]\d{3})*[.,]\d{2}")
 class _Integer(str):
     """The digits of a JSON integer, kept as text because there may be any number of them."""
 
+    __slots__ = ()
+
 
 def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def price_leaves(responses: str) -> list[tuple[str, str]]:
+def strict_decoder() -> json.JSONDecoder:
+    """The decoder for ``price_leaves``. Making one costs as much as a page, so pages should share it."""
+    return json.JSONDecoder(parse_int=_Integer, parse_constant=_reject)
+
+
+def price_leaves(responses: str, decoder: json.JSONDecoder) -> list[tuple[str, str]]:
     """The (text, path) of each number, boolean and price string in document order; none for invalid JSON."""
     try:
-        root = json.loads(responses, parse_int=_Integer, parse_constant=_reject)
+        root = decoder.decode(responses)
     except (ValueError, RecursionError):
         return []
 
     leaves = []
-    waiting = [("", root)]
-    while waiting:
-        path, value = waiting.pop()
-        kind = type(value)
-        if kind is dict:
-            waiting += [(f"{path}.{key}", child) for key, child in reversed(value.items())]
-        elif kind is list:
-            waiting += [(f"{path}[{place}]", value[place]) for place in reversed(range(len(value)))]
-        elif value is not None and (kind is not str or _PRICE_STRING.fullmatch(value)):
-            # A key may spell half of a surrogate pair, which no UTF-8 column can hold.
-            printable_path = path.removeprefix(".").encode(errors="replace").decode()
-            leaves.append(("0" if value == "-0" else str(value), printable_path))
-    return leaves
+    # Per open container: what stands before and after a member's key in its path, and the members still to visit.
+    containers = [("", "", iter([("", root)]))]
+    while containers:
+        before, after, members = containers[-1]
+        for key, value in members:
+            kind = type(value)
+            if kind is dict:
+                containers.append((f"{before}{key}{after}.", "", iter(value.items())))
+                break
+            if kind is list:
+                containers.append((f"{before}{key}{after}[", "]", enumerate(value)))
+                break
+            if value is not None and (kind is not str or _PRICE_STRING.fullmatch(value)):
+                leaves.append(("0" if value == "-0" else str(value), f"{before}{key}{after}".removeprefix(".")))
+        else:
+            containers.pop()
+    # An escaped key may spell half of a surrogate pair, which no UTF-8 column can hold.
+    return [(text, path.encode(errors="replace").decode()) for text, path in leaves] if "\\u" in responses else leaves

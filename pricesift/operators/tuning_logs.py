@@ -22,8 +22,13 @@ _NUMBER = rf"[+-]?{_DECIMAL}(?:[eE]{_WHOLE})?"
 _QUOTED = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
 _WHOLES = rf"\s*+(?:{_WHOLE}(?:\s*+,\s*+{_WHOLE})*+\s*+,?\s*+)?"
 _BRACKETED = rf"(?:\({_WHOLES}\)|\[{_WHOLES}\])"
-_PAIR = rf"({_QUOTED})\s*+:\s*+({_QUOTED}|{_NUMBER}|None|True|False|{_BRACKETED})"
-_PLAIN_PARAMS = rf"^\{{\s*+(?:{_PAIR}(?:\s*+,\s*+{_PAIR})*+)?\s*+\}}\z"
+_VALUE = rf"(?:{_QUOTED}|{_NUMBER}|None|True|False|{_BRACKETED})"
+
+
+def _groups(text: str, pattern: str, count: int) -> Column:
+    """The groups of a ``pattern`` that covers all of ``text``, from a single match; just ``text`` if it does not."""
+    # Neither a progress bar nor the parameters of a result can hold a line feed.
+    return once(F.split(F.regexp_replace(text, pattern, "\n".join(f"${n + 1}" for n in range(count))), "\n"))
 
 
 def elapsed_minutes(text: Column) -> Column:
@@ -36,10 +41,8 @@ def progress_updates(lines: DataFrame) -> DataFrame:
     """One row per progress bar that was printed; a line may hold several."""
     bar_lines = lines.where(F.col("line").contains("Tuning ")).select(*LINE, "line").distinct()
     bars = bar_lines.select(*LINE, F.posexplode(F.regexp_extract_all("line", F.lit(PROGRESS), 0)).alias("index", "bar"))
-    # No group can hold a line feed, so one replacement hands over all seven.
-    groups = F.split(F.regexp_replace("bar", PROGRESS, "\n".join(f"${number}" for number in range(1, 8))), "\n")
     model, percent, step, steps, elapsed, remaining, speed = (F.get("groups", index) for index in range(7))
-    return bars.withColumn("groups", once(groups)).select(
+    return bars.withColumn("groups", _groups("bar", PROGRESS, 7)).select(
         *LINE,
         (F.col("index") + 1).alias("match_no"),
         model.alias("model_name"),
@@ -58,10 +61,9 @@ def block_pieces(lines: DataFrame) -> DataFrame:
     ``offset`` is 0 for a header, whose text is in ``header``, and 1 to 3 for the ``metric`` lines.
     """
     line = F.col("line")
-    metric_offsets = (
-        F.when(line.rlike(rf"^{label}{_DECIMAL}\z"), offset) for offset, label in enumerate(METRIC_LABELS.values(), 1)
-    )
-    offset = F.coalesce(*metric_offsets, F.when(line.rlike(RESULT_HEADER), 0))
+    offset = F.when(line.contains("✅") & line.rlike(RESULT_HEADER), 0)
+    for number, label in enumerate(METRIC_LABELS.values(), 1):
+        offset = offset.when(line.startswith(label) & line.rlike(rf"^{label}{_DECIMAL}\z"), number)
     is_header = F.col("offset") == 0
     return (
         lines.withColumn("offset", once(offset))
@@ -85,12 +87,8 @@ def assemble_blocks(pieces: DataFrame) -> DataFrame:
         F.max(F.when(F.col("offset") == offset, F.col("metric"))).alias(name) for offset, name in enumerate(METRICS, 1)
     )
     complete = pieces.groupBy(*LINE).agg(F.max("header").alias("header"), *metrics).dropna()
-    return complete.select(
-        *LINE,
-        F.regexp_extract("header", RESULT_HEADER, 1).alias("model_name"),
-        F.regexp_extract("header", RESULT_HEADER, 2).alias("params"),
-        *METRICS,
-    )
+    parsed = complete.withColumn("groups", _groups("header", f"^(?s:.*?){RESULT_HEADER}", 2))
+    return parsed.selectExpr(*LINE, "groups[0] AS model_name", "groups[1] AS params", *METRICS)
 
 
 def result_blocks(lines: DataFrame) -> DataFrame:
@@ -98,53 +96,47 @@ def result_blocks(lines: DataFrame) -> DataFrame:
     return assemble_blocks(block_pieces(lines))
 
 
-def _printed(key: str) -> Column:
-    """A parameter's value as it was printed; the last one if the key is repeated, null if it is missing."""
-    place = F.array_position("keys", f"'{key}'")
-    return F.get("values", place.cast("int") - 1)
-
+def _as_text(value: Column) -> Column:
+    return or_empty(first_match(value, r"""(?s)^['"](.*).\z""", 1))
 
-def _text_param(key: str) -> Column:
-    return or_empty(first_match(_printed(key), r"""(?s)^['"](.*).\z""", 1)).alias(key)
 
+def _as_number(value: Column) -> Column:
+    return F.when(value.rlike(r"^[-+.\d]"), value.cast("double")).otherwise(0.0)
 
-def _number_param(key: str) -> Column:
-    return F.zeroifnull(first_match(_printed(key), rf"^{_NUMBER}\z").cast("double")).alias(key)
 
+def _as_whole_number(value: Column) -> Column:
+    return F.zeroifnull(first_match(value, rf"^{_WHOLE}\z").try_cast("bigint"))
 
-def _whole_param(key: str) -> Column:
-    return F.zeroifnull(first_match(_printed(key), rf"^{_WHOLE}\z").try_cast("bigint")).alias(key)
 
-
-def _sizes_param(key: str) -> Column:
+def _as_sizes(value: Column) -> Column:
     """Bracketed numbers, spaced as Python prints them: ``(96, 48)``, ``(48,)`` or ``[48]``."""
-    compact = F.regexp_replace(first_match(_printed(key), rf"^{_BRACKETED}\z"), r"\s+|,\s*(?=[)\]])", "")
+    compact = F.regexp_replace(F.when(value.rlike(r"^[(\[]"), value), r"\s+|,\s*(?=[)\]])", "")
     spaced = F.replace(compact, F.lit(","), F.lit(", "))
-    return or_empty(F.regexp_replace(spaced, rf"^\(({_WHOLE})\)", "($1,)")).alias(key)
+    return or_empty(F.regexp_replace(spaced, rf"^\(({_WHOLE})\)", "($1,)"))
+
+
+# The network settings that become columns, and how each is read from its printed value.
+SETTINGS = {
+    "activation": _as_text,
+    "alpha": _as_number,
+    "hidden_layer_sizes": _as_sizes,
+    "learning_rate_init": _as_number,
+    "max_iter": _as_whole_number,
+    "solver": _as_text,
+}
 
 
 def typed_results(blocks: DataFrame) -> DataFrame:
-    """The results whose parameters are all plain values, with the network settings as typed columns.
+    """The results whose parameters are all plain values, with the network ``SETTINGS`` as typed columns.
 
-    A setting that is missing, or has a value of another kind, is '' or 0.
+    A setting that is missing, or has a value of another kind, is '' or 0. A repeated one keeps its last value.
     """
-    pair = F.lit(_PAIR)
-    keys = F.transform(F.regexp_extract_all("params", pair, 1), lambda key: F.translate(key, '"', "'"))
-    last_first = F.struct(
-        F.reverse(keys).alias("keys"), F.reverse(F.regexp_extract_all("params", pair, 2)).alias("values")
-    )
-    plain = blocks.where(F.col("params").rlike(_PLAIN_PARAMS)).select("*", F.inline(F.array(last_first)))
-    return plain.select(
-        *LINE,
-        "model_name",
-        *METRICS,
-        _text_param("activation"),
-        _number_param("alpha"),
-        _sizes_param("hidden_layer_sizes"),
-        _number_param("learning_rate_init"),
-        _whole_param("max_iter"),
-        _text_param("solver"),
-    )
+    captured = (rf"""(?:'{key}'|"{key}")\s*+:\s*+({_VALUE})""" for key in SETTINGS)
+    pair = "|".join([*captured, rf"{_QUOTED}\s*+:\s*+{_VALUE}"])
+    plain_params = rf"^\{{\s*+(?:(?:{pair})\s*+(?:,\s*+(?!\}})|(?=\}})))*+\}}\z"
+    plain = blocks.withColumn("values", _groups("params", plain_params, len(SETTINGS))).where(F.size("values") > 1)
+    settings = (read(F.get("values", index)).alias(key) for index, (key, read) in enumerate(SETTINGS.items()))
+    return plain.select(*LINE, "model_name", *METRICS, *settings)
 
 
 def model_results(lines: DataFrame, model_name: str) -> DataFrame:

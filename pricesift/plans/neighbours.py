@@ -10,6 +10,7 @@ from pricesift.operators.candidates import parsed_candidates
 from pricesift.operators.features import BASIC_FEATURES, drop_invalid
 from pricesift.operators.neighbours import nearest_other_rows
 from pricesift.operators.ranking import PAGE, PRICE_DECIMALS, rank_candidates
+from pricesift.operators.review import review
 from pricesift.operators.sampling import LABEL
 from pricesift.plans.inputs import candidate_pages, table, table_path
 from pricesift.session import work_folder
@@ -46,6 +47,13 @@ def knn_top_candidates(spark: SparkSession, data_dir: str, places: int = 5) -> D
     return ranked.select(*PAGE, "place", "cand_ord", "value_clean", "proba", *details)
 
 
+def review_page_candidates(spark: SparkSession, data_dir: str, term: str = "ali", places: int = 5) -> DataFrame:
+    """For every page whose url contains ``term``: its best candidates by the vote, with their markup and verdict."""
+    model = NeighbourVote.fit(table(spark, data_dir, "training_rows"))
+    matching = table(spark, data_dir, "raw_data").where(F.col("url").contains(term))
+    return review(matching, lambda pages: model.score(parsed_candidates(pages)), places)
+
+
 def train_knn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the neighbour classifier, and list every row with its side and, if held out, its vote."""
     rows = training.train_knn(spark, table_path(data_dir, "training_rows"), work_folder(spark, "models")).rows

@@ -10,7 +10,7 @@ from pricesift.operators.profiling import approximate_page_counts
 from pricesift.operators.shops import domain_or_empty, with_shop
 from pricesift.plans.inputs import pages, table, table_path
 from pricesift.session import work_folder
-from pricesift.sources.page_exports import accepted_pages, parse_export_lines
+from pricesift.sources.page_exports import accepted_pages
 
 _SIZES = ("length(content_html) AS html_len", "array_size(product_options) AS option_count")
 
@@ -63,4 +63,4 @@ def merge_page_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_page_by_url(spark: SparkSession, data_dir: str, term: str = "ali") -> DataFrame:
     """Each export's first page whose url contains ``term``, with its candidates' numbers."""
-    return first_pages_with_url(accepted_pages(parse_export_lines(table(spark, data_dir, "export_lines"))), term)
+    return first_pages_with_url(accepted_pages(table(spark, data_dir, "export_lines")), term)

@@ -11,8 +11,13 @@ from pricesift.plans.inputs import table
 CHAMPION = "best"
 
 
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Scores compress so well that Spark would take millions of them for a table small enough to broadcast.
+    return table(spark, data_dir, "candidate_scores").hint("merge")
+
+
 def _scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.attach_scores(table(spark, data_dir, "training_rows"), table(spark, data_dir, "candidate_scores"))
+    return ranking.attach_scores(table(spark, data_dir, "training_rows"), _scores(spark, data_dir))
 
 
 def ranked_candidates(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
@@ -23,7 +28,7 @@ def ranked_candidates(spark: SparkSession, data_dir: str, places: int = 5) -> Da
 
 def best_candidate(spark: SparkSession, data_dir: str, model_name: str = CHAMPION) -> DataFrame:
     """One price for every page of the training set, by one model's scores; null if it scored none of its rows."""
-    scores = table(spark, data_dir, "candidate_scores").where(F.col("model_name") == model_name)
+    scores = _scores(spark, data_dir).where(F.col("model_name") == model_name)
     rows = ranking.attach_scores(table(spark, data_dir, "training_rows"), scores, "left")
     winners = ranking.best_candidates(rows, F.col("model_name").isNotNull() & is_finite("value_clean"))
     price = round_exactly(F.col("value_clean"), ranking.PRICE_DECIMALS).alias("predicted_price")
@@ -48,5 +53,4 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_challenger(spark: SparkSession, data_dir: str, champion: str = CHAMPION) -> DataFrame:
     """Whether each other model would replace the champion, by F1 on the rows that both scored."""
-    rows, scores = table(spark, data_dir, "training_rows"), table(spark, data_dir, "candidate_scores")
-    return metrics.challenge(rows, scores, champion)
+    return metrics.challenge(table(spark, data_dir, "training_rows"), _scores(spark, data_dir), champion)

@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 8
+# Spark does not cut files into smaller splits than this, unless spark.sql.files.openCostInBytes says otherwise.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def build_session(app_name: str = "pricesift", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -64,10 +66,11 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of ``scan`` ahead of expensive per-row work.
 
-    Only an input with fewer splits than half the cores is shuffled, so a large table is read in place.
+    Only an input too small to be split for half of the cores is shuffled, so a large table is read in place.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    stored_bytes = scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    return scan.repartition(cores, *keys) if 2 * stored_bytes < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def map_concurrently(

@@ -8,6 +8,7 @@ overwritten or deleted: subfolders that the newest entry does not name can be ex
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -20,6 +21,7 @@ from pricesift.sources.files import Folder
 
 STAMP_PATTERN = r"\d{8}-\d{6}"
 _LEDGER = "_ledger"
+_ENTRY = "%010d.json"
 
 
 def new_stamp() -> str:
@@ -39,14 +41,20 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, location: str):
         self._entries = Folder(spark, f"{location}/{_LEDGER}")
-        names = self._entries.names()
-        self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self.state: dict[str, Any] = json.loads(self._entries.read_text(names[-1])) if names else {}
+        # Entries are numbered without gaps, so probing finds the newest without listing a long history.
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        self._number = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._has(number)) - 1
+        self.state: dict[str, Any] = json.loads(self._entries.read_text(_ENTRY % self._number)) if self._number else {}
+
+    def _has(self, number: int) -> bool:
+        return self._entries.exists(_ENTRY % number)
 
     def commit(self, **changes: Any) -> None:
         """Make ``changes`` part of the state, all at once."""
         state = self.state | changes
-        self._entries.write_text(f"{self._number + 1:010d}.json", json.dumps(state, indent=1))
+        self._entries.write_text(_ENTRY % (self._number + 1), json.dumps(state, indent=1))
         self._number += 1
         self.state = state
 

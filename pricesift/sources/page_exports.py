@@ -3,13 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesift.functions.json_values import as_integer, as_list, as_price, as_text, is_container, is_number, member
+from pricesift.functions.json_values import (
+    as_integer,
+    as_list,
+    as_number,
+    as_price,
+    as_text,
+    is_container,
+    is_number,
+    is_object,
+    member,
+)
+from pricesift.functions.numbers import plain_decimal
 from pricesift.functions.text import WHITE_SPACE
 from pricesift.functions.times import from_epoch_millis
 from pricesift.operators.json_text import with_parsed_json
 from pricesift.operators.page_versions import EXPORT_LINE
 from pricesift.sources.tables import TABLES, as_ddl
-from pricesift.sources.text_lines import read_stamped_lines
+from pricesift.sources.text_lines import StampedLines
 
 ACCEPTED = "ok"
 # An exported page is a page with its parsed user price, and with its time in epoch milliseconds.
@@ -36,9 +47,9 @@ def write_export(pages: DataFrame, folder: str) -> DataFrame:
     return stored.withColumn("created_at", F.timestamp_millis("created_at"))
 
 
-def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The (export_id, line_no, line) of the exports at ``location``."""
-    return read_stamped_lines(spark, location, "export_id")
+def open_exports(spark: SparkSession, location: str) -> StampedLines:
+    """The exports at ``location``, told apart by ``export_id``."""
+    return StampedLines(spark, location, "export_id")
 
 
 def _nested_responses() -> Column:
@@ -49,52 +60,46 @@ def _nested_responses() -> Column:
     return F.when(F.col("line").contains("Infinity"), text).otherwise(restored)
 
 
-def _page_fields(page: str) -> dict[str, Column]:
-    def option(entry: Column) -> Column:
-        named_value = F.struct(*(as_text(member(entry, name)).alias(name) for name in ("name", "value")))
-        return F.when(is_container(entry), named_value)
-
-    values = {name: member(page, name) for name in TABLES["raw_data"]}
-    xhrs, price, element = values["xhrs"], values["price_user"], values["price_element"]
-    special = {
-        "id": as_integer(values["id"]),
-        "xhrs": F.coalesce(as_text(xhrs), F.when(is_container(xhrs), _nested_responses())),
-        "price_user": F.when(is_number(price), price.cast("string")).otherwise(as_text(price)),
-        "created_at": from_epoch_millis(as_integer(values["created_at"])),
-        "product_options": F.transform(as_list(values["product_options"]), option),
-        "price_element": F.when(is_container(element), F.struct(as_text(member(element, "text")).alias("text"))),
-    }
-    return {
-        **{name: special[name] if name in special else as_text(value) for name, value in values.items()},
-        "price_user_clean": as_price(price),
-        "xhrs_form": F.when(as_text(xhrs).isNotNull(), "text").when(is_container(xhrs), "nested"),
-    }
-
-
-def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its ``status``, and the accepted ones with the columns of a page.
-
-    The status is ``blank``, ``bad_json`` unless the line is one JSON object, ``bad_id`` unless that has an integer
-    id, or ``ok``. A missing or wrongly typed field is null. ``price_user_clean`` is the user's price as a number, and
-    ``xhrs_form`` says whether the responses came ``nested`` or as ``text``.
-    """
-    line = F.col("line")
-    status = (
-        F.when(line.rlike(rf"^{WHITE_SPACE}*+\z"), "blank")
-        .when(F.isnull("_page") | ~line.rlike(r"^\s*\{"), "bad_json")
-        .when(as_integer(member("_page", "id")).isNull(), "bad_id")
-        .otherwise(ACCEPTED)
-    )
-    judged = with_parsed_json(lines, "line", "_page").withColumn("status", status)
-    accepted_only = judged.withColumn("_page", F.when(F.col("status") == ACCEPTED, F.col("_page")))
-    return accepted_only.withColumns(_page_fields("_page")).drop("_page")
+def _texts(value: Column, *names: str) -> Column:
+    """A JSON object as a struct of some of its string members."""
+    return F.when(is_object(value), F.struct(*(as_text(member(value, name)).alias(name) for name in names)))
+
+
+# How the fields of a page are read, unless they are plain text.
+_READERS = {
+    "id": as_integer,
+    "xhrs": lambda value: F.when(is_container(value), _nested_responses()).otherwise(as_text(value)),
+    "price_user": lambda value: F.when(is_number(value), plain_decimal(as_number(value))).otherwise(as_text(value)),
+    "created_at": lambda value: from_epoch_millis(as_integer(value)),
+    "product_options": lambda value: F.transform(as_list(value), lambda entry: _texts(entry, "name", "value")),
+    "price_element": lambda value: _texts(value, "text"),
+}
+
 
+def _with_members(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """The lines with their JSON members in ``_page``, and whether a line is a page."""
+    return with_parsed_json(lines, "line", "_page", TABLES["raw_data"]), as_integer(F.col("_page.id")).isNotNull()
 
-def accepted_pages(parsed: DataFrame) -> DataFrame:
-    """The pages among parsed export lines."""
-    return parsed.where(F.col("status") == ACCEPTED).drop("line", "status")
+
+def accepted_pages(lines: DataFrame) -> DataFrame:
+    """The page of each line that is one JSON object with an integer id. A missing or wrongly typed field is null.
+
+    ``price_user_clean`` is the user's price as a number, and ``xhrs_form`` says whether the responses came
+    ``nested`` or as ``text``.
+    """
+    parsed, is_page = _with_members(lines)
+    xhrs = F.col("_page.xhrs")
+    return parsed.where(is_page).select(
+        *EXPORT_LINE,
+        *(_READERS.get(name, as_text)(F.col(f"_page.{name}")).alias(name) for name in TABLES["raw_data"]),
+        as_price(F.col("_page.price_user")).alias("price_user_clean"),
+        F.when(is_container(xhrs), "nested").when(as_text(xhrs).isNotNull(), "text").alias("xhrs_form"),
+    )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed export lines that are no page, with their text and the reason."""
-    return parsed.where(F.col("status") != ACCEPTED).select(*EXPORT_LINE, "status", "line")
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are no page, with their ``status``: ``blank``, ``bad_json`` or ``bad_id``."""
+    parsed, is_page = _with_members(lines)
+    is_blank = F.col("line").rlike(rf"^{WHITE_SPACE}*+\z")
+    status = F.when(is_blank, "blank").when(F.isnull("_page"), "bad_json").otherwise("bad_id")
+    return parsed.where(~is_page).select(*EXPORT_LINE, status.alias("status"), "line")

@@ -14,9 +14,8 @@ from pricesift.plans import candidates, pages, predictions, tuning
 from pricesift.session import small_table
 from pricesift.sources import training_log
 from pricesift.sources.tables import TABLES, read_table
-from pricesift.sources.text_lines import read_log_lines, read_stamped_lines
+from pricesift.sources.text_lines import StampedLines, read_log_lines
 from tests import brute_force
-from tests.brute_force import pick
 from tests.helpers import assert_same_rows, dicts, numbered_lines, stored, write_table
 
 
@@ -117,11 +116,16 @@ def test_lines_are_numbered_across_splits_and_line_endings(spark, tmp_path, conf
 
 def test_files_belong_to_the_stamp_in_their_name(spark, tmp_path):
     (tmp_path / "run_latest.jsonl").write_text("b\n")
-    assert read_stamped_lines(spark, str(tmp_path), "run_id").collect() == [("", 1, "b")]
+    assert StampedLines(spark, str(tmp_path), "run_id").read().collect() == [("", 1, "b")]
     (tmp_path / "run_20240101-000000.jsonl").write_text("a\n")
     (tmp_path / "run_20240202-000000.jsonl").write_text("b\n")
-    found = read_stamped_lines(spark, str(tmp_path), "run_id").collect()
-    assert sorted(found) == [("20240101-000000", 1, "a"), ("20240202-000000", 1, "b")]
+    runs = StampedLines(spark, str(tmp_path), "run_id")
+    assert sorted(runs.read().collect()) == [("20240101-000000", 1, "a"), ("20240202-000000", 1, "b")]
+
+    # Reading the newest run must not touch this file, which is made up to be unreadable.
+    (tmp_path / "run_20230101-000000.jsonl.gz").write_text("not compressed")
+    runs = StampedLines(spark, str(tmp_path), "run_id")
+    assert runs.read(runs.ids()[-1:]).collect() == [("20240202-000000", 1, "b")]
 
 
 def test_missing_logs_are_a_clear_error(spark, tmp_path):

@@ -1,11 +1,14 @@
 """The per-page helpers of candidate extraction."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricesift.operators.markup import digit_texts, rewrite_with_parents
-from pricesift.operators.responses import price_leaves
+from pricesift.operators import markup as markup_reader
+from pricesift.operators.markup import Place, close_elements
+from pricesift.operators.responses import price_leaves, strict_decoder
 from tests import brute_force
 
 # Made-up pieces that combine into sloppy markup.
@@ -18,6 +21,12 @@ PIECES = st.sampled_from(
     ]
 )
 PAGES = st.lists(PIECES, max_size=30).map("".join)
+# All pages share one root, as those of a batch do, so that no page can disturb the next unnoticed.
+ROOT = Place()
+
+
+def digit_texts(markup: str) -> list[tuple]:
+    return [(text, at.tag, at.css_class, at.depth) for text, at in markup_reader.digit_texts(markup, ROOT)]
 
 
 @settings(max_examples=500, database=None, deadline=None)
@@ -29,10 +38,10 @@ def test_markup_agrees_with_the_standard_parser(markup):
 @settings(max_examples=300, database=None, deadline=None)
 @given(PAGES)
 def test_each_rewritten_parent_holds_its_candidate(markup):
-    rewritten, parents = rewrite_with_parents(markup)
+    rewritten, parents = close_elements(markup, ROOT)
     for text, tag, start, end in parents:
         element = rewritten[start:end].decode()
-        assert tag == "[document]" or (element.startswith(f"<{tag}") and element.endswith(f"</{tag}>"))
+        assert tag == "[document]" or re.fullmatch(f"(?is)<{tag}.*</{tag}>", element)
         assert any(text in found and parent == tag for found, parent, _, _ in brute_force.html_texts(element))
 
 
@@ -59,11 +68,12 @@ def test_odd_markup(markup, expected):
 
 def test_deep_markup_with_stray_end_tags_is_read_whole():
     assert digit_texts("<div>" * 100_000 + "</p>" * 100_000 + "7") == [("7", "div", "", 100_001)]
+    assert digit_texts("<li></p>" * 100_000 + "7") == [("7", "li", "", 100_001)]
 
 
-def test_a_parent_is_written_out_well_formed():
-    rewritten, [(_, _, start, end)] = rewrite_with_parents("<ul><LI CLASS='a'>€ 5 &lt; <b>x<br></ul>")
-    assert rewritten[start:end].decode() == '<li class="a">€ 5 &lt; <b>x<br/></b></li>'
+def test_a_parent_is_written_out_with_its_missing_end_tags():
+    rewritten, [(_, _, start, end)] = close_elements("<ul><li class='a'>&euro; 5 &lt; </p><b>x<br></ul>", ROOT)
+    assert rewritten[start:end].decode() == "<li class='a'>€ 5 &lt; <b>x<br></b></li>"
 
 
 @pytest.mark.parametrize(
@@ -85,4 +95,4 @@ def test_a_parent_is_written_out_well_formed():
     ids=lambda value: str(value)[:40],
 )
 def test_odd_responses(responses, expected):
-    assert price_leaves(responses) == expected
+    assert price_leaves(responses, strict_decoder()) == expected
