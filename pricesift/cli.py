@@ -10,6 +10,7 @@ from dataclasses import asdict, is_dataclass, replace
 from pricesift.errors import InputError
 from pricesift.jobs import datasets, logs, pages, prediction, search, training
 from pricesift.jobs.outcome import Outcome, logger
+from pricesift.plans.catalogue import run_query
 from pricesift.session import build_session
 from pricesift.streaming.logs import stream_tuning_best
 from pricesift.streaming.pages import stream_coverage, stream_predictions, stream_training_rows
@@ -36,6 +37,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     training.train_boosted_classifier,
     training.train_and_promote,
     search.tune_boosted_trees,
+    search.tune_networks,
     search.cross_validate,
     search.compare_families,
     search.train_from_pages,
@@ -52,6 +54,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     stream_coverage,
     stream_top_candidates,
     stream_tuning_best,
+    run_query,
 )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricesift.functions.text import first_match
 
-_ISO_DATE_AND_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ISO_DATE_AND_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 # The first and last millisecond of the years 1 to 9999.
 _EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -28,7 +28,8 @@ def iso_text(instant: Column | str) -> Column:
 
 def parse_iso(text: Column) -> Column:
     """The instant of an ISO date and time, in UTC unless it names an offset; null for any other text."""
-    with_offset = F.regexp_replace(text, rf"^{_ISO_DATE_AND_TIME}\z", "$0Z")
+    with_seconds = F.regexp_replace(text, r"T\d\d:\d\d(?![:.\d])", "$0:00")
+    with_offset = F.regexp_replace(with_seconds, rf"^{_ISO_DATE_AND_TIME}\z", "$0Z")
     return first_match(with_offset, rf"^{_ISO_DATE_AND_TIME}{_ISO_OFFSET}\z").try_cast("timestamp")
 
 

@@ -3,10 +3,9 @@
 A tree fit is a long chain of small Spark jobs, which leaves room on the cluster for many fits at once.
 """
 
-import json
-from collections.abc import Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, astuple, fields
 from itertools import product
+from operator import attrgetter
 from statistics import fmean
 from threading import Lock
 from typing import Any
@@ -18,95 +17,99 @@ from pricesift.jobs.datasets import build_training_set
 from pricesift.jobs.outcome import Outcome, finish, logger
 from pricesift.jobs.training import held_out_pages, scored
 from pricesift.models.assessment import assess, assess_rows
-from pricesift.models.base import LAYOUT
+from pricesift.models.base import LAYOUT, Model
+from pricesift.models.grids import NetworkGrid, TreeGrid
 from pricesift.models.network import Network, NetworkSettings
 from pricesift.models.store import BEST, LATEST, ModelStore, load_model
 from pricesift.models.trees import BoostedClassifier, Boosting, ForestClassifier, balanced_bundles
 from pricesift.operators import sampling
 from pricesift.operators.sampling import TEST, TRAIN, VALIDATION, part
 from pricesift.operators.tuning_logs import format_result
-from pricesift.session import map_concurrently, run_concurrently, small_table
+from pricesift.session import CONCURRENT_JOBS, map_concurrently, run_concurrently, small_table
 from pricesift.sources.files import Folder
-from pricesift.sources.ledger import Ledger, current_version
+from pricesift.sources.ledger import Ledger, current_version, new_version
 from pricesift.sources.training_sets import fingerprint, read_training_set
 
 _RESULT = ("test_pages", "top3_accuracy", "accuracy", "f1_score")
 _RESULT_SCHEMA = "test_pages bigint, top3_accuracy double, accuracy double, f1_score double"
-_SETTINGS_SCHEMA = "feature_share double, learning_rate double, max_depth int, trees int, row_share double"
+_TREE_SETTINGS = "feature_share double, learning_rate double, max_depth int, trees int, row_share double"
+_NETWORK_SETTINGS = "hidden array<int>, activation string, solver string, alpha double, learning_rate double"
 
 
-@dataclass(frozen=True)
-class Grid:
-    """The values to try for each setting of ``Boosting``."""
-
-    feature_share: Sequence[float] = (0.8, 1.0)
-    learning_rate: Sequence[float] = (0.001, 0.01, 0.1)
-    max_depth: Sequence[int] = (5, 7, 10, 12, 15)
-    trees: Sequence[int] = (100, 250, 500, 1000)
-    row_share: Sequence[float] = (0.4, 0.6, 0.8)
-
-    def points(self) -> list[Boosting]:
-        """All combinations, lowest settings first."""
-        return sorted({Boosting(*values) for values in product(*astuple(self))})
-
-
-def _search(
-    rows: DataFrame, judged_on: str, points: list[Boosting], models: str, origin: dict[str, str]
-) -> dict[Boosting, dict[str, Any]]:
+def _try_grid(
+    rows: DataFrame, judged_on: str, grid: TreeGrid | NetworkGrid, models: str, origin: dict[str, str]
+) -> dict[Any, dict[str, Any]]:
     """The metrics and saved version of each point. Points finished earlier on the same rows are not fitted again."""
     spark = rows.sparkSession
     store = ModelStore(spark, models)
     search_folder = f"{models}/searches/{origin['fingerprint']}-{judged_on}"
     finished, committing = Ledger(spark, search_folder), Lock()
-    keys = {settings: json.dumps([float(value) for value in astuple(settings)]) for settings in points}
-    pending = [settings for settings in points if keys[settings] not in finished.state]
-    bundles = balanced_bundles(part(rows, TRAIN)) if pending else None
+    pending = [settings for settings in grid.points() if repr(settings) not in finished.state]
+    fit = grid.fitter(rows) if pending else None
 
-    def try_out(settings: Boosting) -> None:
-        model = BoostedClassifier.fit(bundles, settings)
+    def try_out(settings: Any) -> None:
+        model = fit(settings)
         metrics = assess(scored(model, part(rows, judged_on)), "exact")
         version = store.save(model, metrics=metrics, training_set=origin)
-        log_entry = format_result(model.kind, model.params, metrics)
-        logger.info("Finished a grid point\n%s", log_entry)
-        Folder(spark, f"{search_folder}/log").write_text(f"{version}.log", log_entry + "\n")
         with committing:
-            finished.commit(**{keys[settings]: metrics | {"version": version}})
+            logger.info("Finished a grid point\n%s", format_result(*grid.logged_as(settings), metrics))
+            finished.commit(**{repr(settings): metrics | {"version": version}})
 
     list(map_concurrently(spark, try_out, pending))
-    return {settings: finished.state[keys[settings]] for settings in points}
+    return {settings: finished.state[repr(settings)] for settings in grid.points()}
 
 
-def tune_boosted_trees(
-    spark: SparkSession, training_set: str, models: str, grid: Grid = Grid(), validate: bool = False
+def _tune(
+    spark: SparkSession, training_set: str, models: str, grid: TreeGrid | NetworkGrid, validate: bool, columns: str
 ) -> Outcome:
-    """Search a grid of boosted-tree settings for the best top-3 accuracy on held-out pages, and save the winner.
-
-    With validate, the winner is chosen on a tenth of the train pages, so that the test pages stay unseen.
-    A restart on the same training set keeps the grid points that were finished.
-    """
+    """Search ``grid``, and list each point with its settings named in the schema ``columns`` and its metrics."""
     source = read_training_set(spark, training_set)
     shares = sampling.HOLD_OUT_WITH_VALIDATION if validate else sampling.HOLD_OUT
     rows, content = run_concurrently(
         spark, lambda: sampling.split_pages(LAYOUT.derive(source), shares), lambda: fingerprint(source)
     )
     origin = {"location": current_version(spark, training_set), "fingerprint": content}
-    results = _search(rows, VALIDATION if validate else TEST, grid.points(), models, origin)
+    results = _try_grid(rows, VALIDATION if validate else TEST, grid, models, origin)
 
+    log_name = f"{new_version()}.log"
+    log = "".join(format_result(*grid.logged_as(each), metrics) + "\n" for each, metrics in results.items())
+    Folder(spark, f"{models}/tuning_logs").write_text(log_name, log)
     best = max(results, key=lambda settings: results[settings]["top3_accuracy"])
     store = ModelStore(spark, models)
     store.point(results[best]["version"], LATEST, BEST)
-    table = [(*astuple(each), *map(metrics.get, _RESULT), each == best) for each, metrics in results.items()]
+
+    listed = attrgetter(*(field.name for field in fields(grid)))
+    table = [(*listed(each), *map(metrics.get, _RESULT), each == best) for each, metrics in results.items()]
     return finish(
         "Searched the grid",
-        small_table(spark, table, f"{_SETTINGS_SCHEMA}, {_RESULT_SCHEMA}, is_best boolean"),
+        small_table(spark, table, f"{columns}, {_RESULT_SCHEMA}, is_best boolean"),
         model=store.resolve(BEST),
         params=asdict(best),
         top3_accuracy=results[best]["top3_accuracy"],
         training_set=origin,
+        log=f"{models}/tuning_logs/{log_name}",
     )
 
 
-def train_from_pages(spark: SparkSession, pages: str, shops: str, output: str, grid: Grid = Grid()) -> Outcome:
+def tune_boosted_trees(
+    spark: SparkSession, training_set: str, models: str, grid: TreeGrid = TreeGrid(), validate: bool = False
+) -> Outcome:
+    """Search a grid of boosted-tree settings for the best top-3 accuracy on held-out pages, and save the winner.
+
+    With validate, the winner is chosen on a tenth of the train pages, so that the test pages stay unseen.
+    A restart on the same training set keeps the grid points that were finished.
+    """
+    return _tune(spark, training_set, models, grid, validate, _TREE_SETTINGS)
+
+
+def tune_networks(
+    spark: SparkSession, training_set: str, models: str, grid: NetworkGrid = NetworkGrid(), validate: bool = False
+) -> Outcome:
+    """Search a grid of network settings like the one for trees, and write the log that the log analysis compares."""
+    return _tune(spark, training_set, models, grid, validate, _NETWORK_SETTINGS)
+
+
+def train_from_pages(spark: SparkSession, pages: str, shops: str, output: str, grid: TreeGrid = TreeGrid()) -> Outcome:
     """Run all of training: build the training set from captured pages, search the grid on it, save the best model.
 
     A run that stopped after building its training set is resumed with that set. A finished run is not.
@@ -127,27 +130,35 @@ def train_from_pages(spark: SparkSession, pages: str, shops: str, output: str, g
     return finish("Trained from pages", scored(model, rows), **counts, **tuned)
 
 
-def cross_validate(spark: SparkSession, training_set: str, models: str, grid: Grid = Grid(), folds: int = 3) -> Outcome:
+def cross_validate(
+    spark: SparkSession, training_set: str, models: str, grid: TreeGrid = TreeGrid(), folds: int = 3
+) -> Outcome:
     """Choose boosted-tree settings by their mean F1 over stratified folds, and refit the winner on all rows."""
     rows = sampling.assign_folds(LAYOUT.derive(read_training_set(spark, training_set)), folds)
-    fold = F.col("fold")
-    others = list(map_concurrently(spark, lambda left_out: balanced_bundles(rows.where(fold != left_out)), range(folds)))
+    fold, points = F.col("fold"), grid.points()
+    # Leaving out the fold after the last one leaves all rows, which is what the refit needs.
+    refit = folds
+    bundles = list(map_concurrently(spark, lambda left: balanced_bundles(rows.where(fold != left)), range(folds + 1)))
 
-    def try_out(trial: tuple[Boosting, int]) -> dict[str, float]:
+    def try_out(trial: tuple[Boosting, int]) -> dict[str, float] | Model:
         settings, left_out = trial
-        return assess_rows(scored(BoostedClassifier.fit(others[left_out], settings), rows.where(fold == left_out)))
+        model = BoostedClassifier.fit(bundles[left_out], settings)
+        return model if left_out == refit else assess_rows(scored(model, rows.where(fold == left_out)))
 
-    trials = list(product(grid.points(), range(folds)))
+    # If all refits can run beside the trials, making them right away saves waiting for the winner's afterwards.
+    has_room = len(points) * (folds + 1) <= CONCURRENT_JOBS
+    trials = list(product(points, range(folds + 1 if has_room else folds)))
     results = dict(zip(trials, map_concurrently(spark, try_out, trials), strict=True))
-    means = {each: fmean(results[each, number]["f1_score"] for number in range(folds)) for each in grid.points()}
+    means = {each: fmean(results[each, number]["f1_score"] for number in range(folds)) for each in points}
     best = max(means, key=means.get)
-    winner = BoostedClassifier.fit(balanced_bundles(rows), best)
+    winner = results[best, refit] if has_room else try_out((best, refit))
 
     table = [
         (*astuple(each), number, metrics["test_rows"], metrics["f1_score"], means[each], each == best)
         for (each, number), metrics in results.items()
+        if number != refit
     ]
-    schema = f"{_SETTINGS_SCHEMA}, fold int, fold_rows bigint, f1_score double, mean_f1 double, is_best boolean"
+    schema = f"{_TREE_SETTINGS}, fold int, fold_rows bigint, f1_score double, mean_f1 double, is_best boolean"
     return finish(
         "Cross-validated the grid",
         small_table(spark, table, schema),
@@ -183,4 +194,6 @@ def compare_families(
     results = dict(zip(fits, map_concurrently(spark, try_out, fits), strict=True))
     ranking = sorted(results, key=lambda family: (-results[family]["top3_accuracy"], family))
     table = [(family, place, *map(results[family].get, _RESULT)) for place, family in enumerate(ranking, 1)]
-    return finish("Compared families", small_table(spark, table, f"family string, place int, {_RESULT_SCHEMA}"), **results)
+    return finish(
+        "Compared families", small_table(spark, table, f"family string, place int, {_RESULT_SCHEMA}"), **results
+    )

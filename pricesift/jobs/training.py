@@ -63,7 +63,7 @@ def train_knn(spark: SparkSession, training_set: str, models: str) -> Outcome:
 
 def train_regressor(spark: SparkSession, dataset: str, models: str, settings: Boosting = REGRESSOR) -> Outcome:
     """Train boosted trees that predict the confirmed price, on a regression dataset or a training set."""
-    rows = split_rows(read_regression_rows(spark, dataset).where(is_finite("target")))
+    rows = split_rows(read_regression_rows(spark, dataset))
     folder = ModelStore(spark, models).publish(BoostedRegressor.fit(part(rows, TRAIN), settings, PRICE))
     predicted = materialize(scored(load_model(spark, folder), rows).select("row_id", "target", "split", "predicted"))
 
@@ -80,14 +80,15 @@ def train_regressor(spark: SparkSession, dataset: str, models: str, settings: Bo
 def _train_network(
     spark: SparkSession, training_set: str, models: str, features: FeatureSet, settings: NetworkSettings
 ) -> Outcome:
-    rows = held_out_pages(spark, training_set, features)
+    unprepared = held_out_pages(spark, training_set, UNSCALED)
+    rows = features.derive(unprepared)
     (network, curve), labels, contradictory_pages = run_concurrently(
         spark,
         lambda: Network.fit(rows, features, settings),
         lambda: label_counts(rows),
         inconsistent_page_prices(part(rows, TEST)).count,
     )
-    metrics = assess(scored(network, part(rows, TEST)), "close")
+    metrics = assess(network.score_candidates(spread(part(unprepared, TEST), "row_id")), "close")
     return finish(
         f"Trained the {features.name} network",
         scored(network, rows),

@@ -1,8 +1,8 @@
 """Neural match classifiers, trained data-parallel.
 
-The rows are shuffled once into shards. In each pass every task runs mini-batch Adam over its shard, starting from
-the same weights, and the resulting weights are averaged. A pass is thus one Spark job whose tasks can be retried
-independently. Spark ML's own perceptron offers no class weights, shop vectors or validation loss.
+The rows are shuffled once into shards. In each pass every task runs mini-batch descent over its shard, starting
+from the same weights, and the resulting weights are averaged. A pass is thus one Spark job whose tasks can be retried
+on their own. Spark ML's own perceptron offers no class weights, shop vectors or validation loss.
 """
 
 import math
@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
 from pricesift.models.base import FeatureSet, Model
-from pricesift.models.perceptron import Architecture, adam_step
+from pricesift.models.perceptron import ACTIVATIONS, SOLVERS, Architecture
 from pricesift.operators.metrics import PROBA_LIMITS
 from pricesift.operators.sampling import LABEL, SEED, TEST, VALIDATION, draw
-from pricesift.session import materialize
+from pricesift.session import materialize, task_count
 
-# Shards are as small as it takes to use all cores, within these numbers of rows.
-SHARD_SIZES = (4_000, 2_000_000)
+SHARD_SIZES = (4_000, 500_000)
 # Shard results are averaged in groups of this many, so no task and not the driver ever holds more.
 AVERAGED_AT_ONCE = 16
 # Bounds the weights that travel to each task at 16 MB. Beyond this many shops, several share a vector.
@@ -34,17 +33,32 @@ _ROWS_PER_FORWARD = 2048
 _OUTCOME = "shard int, rows bigint, state binary, losses array<double>"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class NetworkSettings:
-    """Shape and schedule. Training ends when ``patience`` passes have not lowered the loss by the share ``tolerance``."""
+    """Shape and schedule of a network. ``alpha`` penalises the squares of the layers' weights.
+
+    Training ends once ``patience`` passes have failed to lower the loss by more than the share ``tolerance``.
+    """
 
     hidden: tuple[int, ...]
-    shop_dimensions: int = 0
+    activation: str = "tanh"
+    solver: str = "adam"
+    alpha: float = 0.0
+    learning_rate: float = 0.003
+    batch_size: int = 256
     max_passes: int = 1000
     patience: int = 2
     tolerance: float = 0.04
-    learning_rate: float = 0.003
-    batch_size: int = 256
+    shop_dimensions: int = 0
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "hidden", tuple(self.hidden))
+        if self.activation not in ACTIVATIONS or self.solver not in SOLVERS:
+            raise InputError(f"Choose an activation of {sorted(ACTIVATIONS)} and a solver of {sorted(SOLVERS)}.")
+
+    def architecture(self, features: FeatureSet, shops: int) -> Architecture:
+        """The layers for ``features`` and this many shop vectors."""
+        return Architecture(len(features.columns), self.hidden, self.activation, shops, self.shop_dimensions)
 
 
 class Pass(NamedTuple):
@@ -107,8 +121,9 @@ class _ShardPass:
             for start in range(0, len(order), self.settings.batch_size):
                 rows = order[start : start + self.settings.batch_size]
                 step += 1
-                for positions, gradient in self.architecture.gradients(state[0], *(each[rows] for each in columns)):
-                    adam_step(state, positions, gradient, step, self.settings.learning_rate)
+                examples = (column[rows] for column in columns)
+                for positions, gradient in self.architecture.gradients(state[0], *examples, self.settings.alpha):
+                    SOLVERS[self.settings.solver](state, positions, gradient, step, self.settings.learning_rate)
             fitted += len(order)
         yield _outcome(shard, fitted, state, losses)
 
@@ -189,11 +204,13 @@ class Network(Model):
     @classmethod
     def load_state(cls, spark: SparkSession, folder: str, features: FeatureSet, params: dict[str, Any]) -> "Network":
         state = spark.read.parquet(folder).first()
-        shape = Architecture(len(features.columns), tuple(params["hidden"]), state.shops, params["shop_dimensions"])
+        shape = NetworkSettings(**params).architecture(features, state.shops)
         return cls(features, params, shape, state.centres, state.spreads, np.frombuffer(state.weights, np.float32))
 
     @classmethod
-    def _untrained(cls, rows: DataFrame, features: FeatureSet, settings: NetworkSettings) -> tuple["Network", np.ndarray]:
+    def _untrained(
+        cls, rows: DataFrame, features: FeatureSet, settings: NetworkSettings
+    ) -> tuple["Network", np.ndarray]:
         """A network scaled to the rows that will be fitted, and the row counts by side and label."""
         fitted = [F.when(F.col("held_out") == 0, value) for value in _compressed(features)]
         cell = 2 * F.col("held_out") + F.col(LABEL)
@@ -205,8 +222,7 @@ class Network(Model):
         ).first()
         if not any(counts[:2]):
             raise InputError("There are no rows to train on.")
-        slots = min(shop_count, SHOP_VECTOR_LIMIT) + 1
-        shape = Architecture(len(features.columns), settings.hidden, slots, settings.shop_dimensions)
+        shape = settings.architecture(features, min(shop_count, SHOP_VECTOR_LIMIT) + 1)
         # A floor under the spread keeps constant and very rare features from being blown up.
         spreads = [max(spread, 0.25) for spread in spreads]
         weights = shape.initial_weights(np.random.default_rng(SEED))
@@ -223,9 +239,7 @@ class Network(Model):
         network, counts = cls._untrained(rows, features, settings)
         fitted_rows = int(counts[0].sum())
 
-        smallest, largest = SHARD_SIZES
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        shard_count = max(1, min(cores, fitted_rows // smallest), math.ceil(fitted_rows / largest))
+        shard_count = task_count(fitted_rows, SHARD_SIZES)
         examples = rows.select(
             network._inputs().alias("inputs"),
             _shop_slot(network.architecture).alias("shop"),

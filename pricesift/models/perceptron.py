@@ -1,4 +1,4 @@
-"""The NumPy step of network training: one mini-batch forward, backward and through Adam."""
+"""The NumPy step of network training: what a task does with one mini-batch of its shard."""
 
 from dataclasses import dataclass
 from itertools import pairwise
@@ -11,17 +11,30 @@ _VARIANCE_DECAY = 0.999
 _VARIANCE_FLOOR = 1e-14
 
 
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
+# Each activation, and its slope in terms of its own output.
+ACTIVATIONS = {
+    "tanh": (np.tanh, lambda output: 1 - np.square(output)),
+    "relu": (lambda values: np.maximum(values, 0), lambda output: output > 0),
+    "logistic": (_logistic, lambda output: output * (1 - output)),
+}
+
+
 @dataclass(frozen=True)
 class Architecture:
-    """A tanh network with one logistic output, whose inputs are the features followed by the vector of a shop.
+    """A dense network with one logistic output, whose inputs are the features followed by the vector of a shop.
 
     All weights lie in one flat array, so that those of many tasks can be averaged in one step.
     """
 
     inputs: int
     hidden: tuple[int, ...]
-    shops: int = 1
-    shop_dimensions: int = 0
+    activation: str
+    shops: int
+    shop_dimensions: int
 
     @property
     def _shapes(self) -> list[tuple[int, int]]:
@@ -44,41 +57,59 @@ class Architecture:
     def _activations(self, weights: np.ndarray, inputs: np.ndarray, shops: np.ndarray) -> list[np.ndarray]:
         (*hidden, output), vectors = self.unpack(weights)
         activations = [np.hstack([inputs, vectors[shops]])]
+        activate, _ = ACTIVATIONS[self.activation]
         for layer in hidden:
-            activations.append(np.tanh(activations[-1] @ layer[:-1] + layer[-1]))
-        logits = activations[-1] @ output[:-1] + output[-1]
-        return [*activations, (1 + np.tanh(logits / 2)) / 2]
+            activations.append(activate(activations[-1] @ layer[:-1] + layer[-1]))
+        return [*activations, _logistic(activations[-1] @ output[:-1] + output[-1])]
 
     def probabilities(self, weights: np.ndarray, inputs: np.ndarray, shops: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row."""
         return self._activations(weights, inputs, shops)[-1][:, 0]
 
     def gradients(
-        self, weights: np.ndarray, inputs: np.ndarray, shops: np.ndarray, labels: np.ndarray, importance: np.ndarray
+        self,
+        weights: np.ndarray,
+        inputs: np.ndarray,
+        shops: np.ndarray,
+        labels: np.ndarray,
+        importance: np.ndarray,
+        alpha: float = 0.0,
     ) -> list[tuple[slice | np.ndarray, np.ndarray]]:
-        """The gradient of the weighted mean log loss, as (positions, values) for the layers and the shops present."""
+        """The gradient of the mean penalised log loss, as (positions, values) for the layers and the shops present."""
         layers, vectors = self.unpack(weights)
         *activations, output = self._activations(weights, inputs, shops)
         error = (output - labels[:, None]) * importance[:, None] / len(labels)
+        _, slope = ACTIVATIONS[self.activation]
         pieces = []
         for depth in reversed(range(len(layers))):
             pieces[:0] = [(activations[depth].T @ error).ravel(), error.sum(axis=0)]
             error = error @ layers[depth][:-1].T
             if depth:
-                error *= 1 - np.square(activations[depth])
+                error *= slope(activations[depth])
 
         present, row_shop = np.unique(shops, return_inverse=True)
         per_shop = np.zeros((len(present), self.shop_dimensions), weights.dtype)
         np.add.at(per_shop, row_shop, error[:, self.inputs :])
         first_vector = weights.size - vectors.size
         positions = first_vector + np.add.outer(present * self.shop_dimensions, np.arange(self.shop_dimensions))
-        return [(slice(first_vector), np.concatenate(pieces)), (positions.ravel(), per_shop.ravel())]
+        per_layer = np.concatenate(pieces) + alpha / len(labels) * weights[:first_vector]
+        return [(slice(first_vector), per_layer), (positions.ravel(), per_shop.ravel())]
 
 
-def adam_step(state: np.ndarray, positions: slice | np.ndarray, gradient: np.ndarray, step: int, rate: float) -> None:
+def _adam(state: np.ndarray, positions: slice | np.ndarray, gradient: np.ndarray, step: int, rate: float) -> None:
     """Update the rows of ``state``, which are weights, momentum and variance, after Kingma and Ba (2015)."""
     weights, momentum, variance = state
     momentum[positions] += (1 - _MOMENTUM_DECAY) * (gradient - momentum[positions])
     variance[positions] += (1 - _VARIANCE_DECAY) * (np.square(gradient) + _VARIANCE_FLOOR - variance[positions])
     unbiased_rate = rate * (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM_DECAY**step)
     weights[positions] -= unbiased_rate * momentum[positions] / np.sqrt(variance[positions])
+
+
+def _sgd(state: np.ndarray, positions: slice | np.ndarray, gradient: np.ndarray, step: int, rate: float) -> None:
+    """Gradient descent with momentum."""
+    weights, momentum, _ = state
+    momentum[positions] = _MOMENTUM_DECAY * momentum[positions] + gradient
+    weights[positions] -= rate * momentum[positions]
+
+
+SOLVERS = {"adam": _adam, "sgd": _sgd}

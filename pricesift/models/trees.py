@@ -5,7 +5,6 @@ into weighted bundles first. The features take few distinct values, so all those
 bundles, and only the one aggregation runs over the training set.
 """
 
-import math
 from abc import abstractmethod
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
@@ -21,14 +20,14 @@ from pricesift.errors import InputError
 from pricesift.functions.numbers import magnitude_bin
 from pricesift.models.base import LAYOUT, PRICE, FeatureSet, Model
 from pricesift.operators.sampling import LABEL, SEED, draw
-from pricesift.session import materialize
+from pricesift.session import materialize, task_count
 
 SPLIT_POINTS = 128
 # Equal rows are dealt at random into this many bundles, so that sampling bundles is close to sampling rows.
-BUNDLES_PER_VECTOR = 16
-BUNDLES_PER_TASK = 50_000
-# Trees only compare values, so they lose next to nothing by seeing a number as its 4% step on a logarithmic scale.
-VALUE_BINS_PER_DOUBLING = 16
+BUNDLES_PER_VECTOR = 8
+BUNDLES_PER_TASK = (3_000, 200_000)
+# Trees only compare values, so they lose next to nothing by seeing a number as its 9% step on a logarithmic scale.
+VALUE_BINS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True, order=True)
@@ -68,8 +67,10 @@ def _for_fitting(bundles: DataFrame, count: int, features: FeatureSet, label: st
     if not count:
         raise InputError("There are no rows to train on.")
     keys = [name for name in (*features.columns, LABEL, "bundle") if name in bundles.columns]
-    ordered = bundles.repartition(math.ceil(count / BUNDLES_PER_TASK), *keys).sortWithinPartitions(*keys)
-    return materialize(ordered.select(_as_vector(features.columns), F.col(label).alias("label"), weight.alias("weight")))
+    ordered = bundles.repartition(task_count(count, BUNDLES_PER_TASK), *keys).sortWithinPartitions(*keys)
+    return materialize(
+        ordered.select(_as_vector(features.columns), F.col(label).alias("label"), weight.alias("weight"))
+    )
 
 
 def balanced_bundles(rows: DataFrame, features: FeatureSet = LAYOUT) -> DataFrame:

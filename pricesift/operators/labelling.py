@@ -47,7 +47,8 @@ def priced_pages(pages: DataFrame) -> DataFrame:
 def _without_unpriced_texts(pages: DataFrame) -> DataFrame:
     """All pages, but those without a user price emptied, so that they yield no candidates and cost no parsing."""
     is_priced = F.col("price_user_clean").isNotNull()
-    return with_user_price(pages).withColumns({text: F.when(is_priced, F.col(text)) for text in ("content_html", "xhrs")})
+    texts = {name: F.when(is_priced, F.col(name)) for name in ("content_html", "xhrs")}
+    return with_user_price(pages).withColumns(texts)
 
 
 def _labelling_context(pages: DataFrame, shops: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -70,7 +71,7 @@ def training_set(pages: DataFrame, shops: DataFrame, keep: Sequence[str] = ()) -
 
 
 def training_lists(pages: DataFrame, shops: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``training_set`` with one row per page, priced or not, and its candidates in a possibly empty list ``rows``."""
+    """The ``training_set`` with one row per page, priced or not, and the page's candidates in the list ``rows``."""
 
     def labelled(candidate: Column) -> Column:
         return F.struct(

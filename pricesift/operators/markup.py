@@ -41,7 +41,7 @@ def _decode(text: str) -> str:
         return unescape(text)
     except ValueError:
         # A character number with thousands of digits, which Python refuses to read.
-        return unescape(re.sub(r"&#[0-9]{1000,};?", "�", text))
+        return unescape(re.sub(r"&#[0-9]{1000,};?", "\ufffd", text))
 
 
 def _classes(attributes: str) -> str:
@@ -143,7 +143,7 @@ def close_elements(markup: str, root: Place) -> tuple[bytes, list[tuple[str, str
 
     for text, token in _steps(markup):
         if text:
-            pieces.append(escape(text := _decode(text), quote=False))
+            pieces.append(escape(text := _decode(text), quote=False) if "&" in text or "<" in text else text)
             if _DIGIT.search(text):
                 found.append((text.strip(), place.tag, spans[-1]))
         after, hidden = place[token]

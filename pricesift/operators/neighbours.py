@@ -24,14 +24,14 @@ from pricesift.operators.features import BASIC_FEATURES
 from pricesift.operators.ordering import top_per_group
 from pricesift.operators.sampling import LABEL
 from pricesift.operators.skew import join_hot_keys
-from pricesift.session import materialize
+from pricesift.session import materialize, task_count
 
 NEIGHBOURS = 3
-# Cells are as small as it takes to use all cores, within these numbers of reference points.
+# The fewest and the most reference points that a cell aims for, and likewise the queries of a task.
 CELL_SIZES = (8_000, 250_000)
-QUERIES_PER_TASK = 500_000
+QUERIES_PER_TASK = (8_000, 250_000)
 SAMPLE_PER_CELL = 256
-# At most this many vectors of each side reach the driver, and travel on with the routing tasks: 32 MB.
+# No more than about this many vectors of each side reach the driver. Those of the points, 32 MB, go to every task.
 SAMPLE_LIMIT = 1_000_000
 
 _MATCHES = "array<struct<squared_distance: double, row_id: bigint, label: int>>"
@@ -85,10 +85,7 @@ def _plan_routes(vectors: DataFrame, k: int, exact: bool) -> _Router:
     """Choose the cells from a sample of the points, and each cell's number of tasks from a sample of the queries."""
     is_query = F.isnull("row_id")
     point_count, query_count = vectors.agg(F.count("row_id"), F.count_if(is_query)).first()
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    smallest, largest = CELL_SIZES
-    cell_count = max(1, min(cores, point_count // smallest), math.ceil(point_count / largest))
-
+    cell_count = task_count(point_count, CELL_SIZES)
     sample_size = min(SAMPLE_PER_CELL * cell_count, SAMPLE_LIMIT)
     share = F.when(is_query, sample_size / max(query_count, 1)).otherwise(sample_size / max(point_count, 1))
     sample = vectors.where(F.col("ticket") / 2.0**63 <= share).toArrow().sort_by("ticket")
@@ -99,8 +96,8 @@ def _plan_routes(vectors: DataFrame, k: int, exact: bool) -> _Router:
     router = _Router(cells, Boxes(_vectors(points)), k, exact, np.ones(len(cells.leaves), np.int64))
     _, searched = router.cells_to_search(_vectors(queries))
     load = np.bincount(searched, minlength=len(cells.leaves)) * (query_count / max(len(queries), 1))
-    queries_per_task = min(QUERIES_PER_TASK, max(2 * smallest, 2 * query_count / cores))
-    router.tasks_per_cell += (load // queries_per_task).astype(np.int64)
+    fair_load = max(query_count, 1) / task_count(query_count, QUERIES_PER_TASK)
+    router.tasks_per_cell += (load // (2 * fair_load)).astype(np.int64)
     return router
 
 
@@ -129,23 +126,24 @@ def with_neighbours(queries: DataFrame, reference: DataFrame, k: int = NEIGHBOUR
 
     Both sides need valid ``BASIC_FEATURES``, which are compared unscaled; the lower ``row_id`` wins ties. Unless
     ``exact``, a query searches only its own cell, and may miss neighbours just across the border. ``queries`` is
-    read more than once, so materialize it if it is expensive.
+    read twice, so materialize it if it is expensive.
     """
-    distinct_queries = queries.select(*BASIC_FEATURES).distinct()
+    distinct_queries = queries.groupBy(*BASIC_FEATURES).count()
     both_sides = reference_points(reference, k).unionByName(distinct_queries, allowMissingColumns=True)
     ticket = F.shiftrightunsigned(F.xxhash64(*BASIC_FEATURES, "row_id"), 1)
     vectors = materialize(both_sides.withColumn("ticket", ticket))
 
     router = _plan_routes(vectors, k, exact)
     routed = vectors.mapInArrow(router.route, f"{vectors.schema.toDDL()}, task int")
+    vector_schema = queries.select(*BASIC_FEATURES).schema.toDDL()
     answers = (
         routed.repartitionById(int(router.tasks_per_cell.sum()), "task")
         .groupBy("task")
-        .applyInArrow(lambda cell: _search_cell(cell, k), f"{distinct_queries.schema.toDDL()}, matches {_MATCHES}")
+        .applyInArrow(lambda cell: _search_cell(cell, k), f"{vector_schema}, matches {_MATCHES}")
     )
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, k)
     merged = answers.groupBy(*BASIC_FEATURES).agg(nearest.alias("neighbours"))
-    return join_hot_keys(merged, queries, BASIC_FEATURES, "inner")
+    return join_hot_keys(merged, queries, BASIC_FEATURES, "inner", sizes=vectors.select(*BASIC_FEATURES, "count"))
 
 
 def nearest_other_rows(rows: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:

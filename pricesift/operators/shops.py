@@ -19,7 +19,7 @@ def domain_or_empty() -> Column:
 
 def with_shop_id(rows: DataFrame, shops: DataFrame) -> DataFrame:
     """Add the ``shop_id`` of each row's ``domain``: the lowest if it was entered twice, null if it is unknown."""
-    directory = shops.groupBy("domain").agg(F.min("id").alias("shop_id"))
+    directory = shops.where(F.col("domain") != "").groupBy("domain").agg(F.min("id").alias("shop_id"))
     return rows.join(directory, "domain", "left")
 
 

@@ -6,26 +6,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LANE = 500_000
+from pricesift.session import small_table
+
+ROWS_PER_LANE = 100_000
+LANES_PER_PARTITION = 16
 # The heaviest keys are split; a key beyond them holds less than a ten-thousandth of the rows and joins as usual.
 SPLIT_KEYS = 10_000
 
 
-def join_hot_keys(few: DataFrame, many: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_hot_keys(
+    few: DataFrame, many: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """The rows of ``few.join(many, keys, how)``, where one key may hold a large share of ``many``.
 
     The rows of a key above ``ROWS_PER_LANE`` are dealt into lanes, and its partners in ``few`` are repeated for
     each lane. Spark's own skew handling cannot split the optional side of an outer join, and does not look at
-    how many rows a key produces. ``how`` is ``inner``, ``left`` or ``right``.
+    how many rows a key produces. ``how`` is ``inner``, ``left`` or ``right``. Pass ``sizes``, the keys of ``many``
+    with their ``count``, if they are at hand.
     """
     keys = list(keys)
-    sizes = many.groupBy(*keys).count()
+    sizes = many.groupBy(*keys).count() if sizes is None else sizes
     hot = sizes.where(F.col("count") > ROWS_PER_LANE).orderBy(F.desc("count")).take(SPLIT_KEYS)
     if not hot:
         return few.join(many, keys, how)
 
-    lane_counts = [(*key, math.ceil(size / ROWS_PER_LANE)) for *key, size in hot]
-    lanes = F.broadcast(many.sparkSession.createDataFrame(lane_counts, sizes.schema).toDF(*keys, "_lanes"))
+    spark = many.sparkSession
+    most_lanes = LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lane_counts = [(*key, min(math.ceil(size / ROWS_PER_LANE), most_lanes)) for *key, size in hot]
+    lanes = F.broadcast(small_table(spark, lane_counts, sizes.schema.toDDL()).toDF(*keys, "_lanes"))
     lane_count = F.coalesce("_lanes", F.lit(1))
     # The partition separates rows that are equal throughout. Unlike a random number, it is the same on a retry.
     lane = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), lane_count)

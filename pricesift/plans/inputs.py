@@ -1,7 +1,9 @@
-"""The tables of a data folder."""
+"""What the queries start from: the tables of a data folder, and a model trained on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricesift.jobs.training import train_boosted_classifier
+from pricesift.session import work_folder
 from pricesift.sources.tables import TABLES, read_pages, read_table
 
 
@@ -23,3 +25,9 @@ def pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def candidate_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The captured pages as extraction takes them: ``raw_data_id``, both source texts, and the given ``columns``."""
     return pages(spark, data_dir, "content_html", "xhrs", *columns).withColumnRenamed("id", "raw_data_id")
+
+
+def trained_classifier(spark: SparkSession, data_dir: str) -> str:
+    """Train the boosted classifier on the stored training set, and return where it was saved."""
+    models = work_folder(spark, "models")
+    return train_boosted_classifier(spark, table_path(data_dir, "training_rows"), models).report["model"]

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricesift.jobs import search, training
 from pricesift.jobs.outcome import Outcome
+from pricesift.models.grids import NetworkGrid, TreeGrid
 from pricesift.models.trees import Boosting
 from pricesift.operators.sampling import LABEL, TRAIN, VALIDATION
 from pricesift.plans.inputs import table_path
 from pricesift.session import small_table, work_folder
 
-QUICK_GRID = search.Grid(feature_share=[1.0], learning_rate=[0.01, 0.1], max_depth=[5, 7], trees=[100], row_share=[0.6])
-RATE_GRID = search.Grid(feature_share=[0.6], learning_rate=[0.001, 0.1], max_depth=[3], trees=[100], row_share=[0.6])
+QUICK_GRID = TreeGrid(feature_share=[1.0], learning_rate=[0.01, 0.1], max_depth=[5, 7], trees=[100], row_share=[0.6])
+RATE_GRID = TreeGrid(feature_share=[0.6], learning_rate=[0.001, 0.1], max_depth=[3], trees=[100], row_share=[0.6])
+SOLVER_GRID = NetworkGrid(hidden=[(64,), (128, 64)], activation=["tanh"], alpha=[0.001], learning_rate=[0.001])
 
 _SCORED_ROW = ("row_id", "raw_data_id", LABEL, "split", "proba")
 
@@ -56,19 +58,24 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, curve, "pass_no int, train_loss double, validation_loss double, is_best boolean")
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, grid: search.Grid = QUICK_GRID) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, data_dir: str, grid: TreeGrid = QUICK_GRID) -> DataFrame:
     """The held-out metrics of each point of a grid of boosted-tree settings, with the winner marked."""
     return search.tune_boosted_trees(spark, *_set_and_store(spark, data_dir), grid).rows
 
 
-def train_from_raw_pages(spark: SparkSession, data_dir: str, grid: search.Grid = QUICK_GRID) -> DataFrame:
+def tune_networks(spark: SparkSession, data_dir: str, grid: NetworkGrid = SOLVER_GRID) -> DataFrame:
+    """The held-out metrics of each point of a grid of network settings, with the winner marked."""
+    return search.tune_networks(spark, *_set_and_store(spark, data_dir), grid).rows
+
+
+def train_from_raw_pages(spark: SparkSession, data_dir: str, grid: TreeGrid = QUICK_GRID) -> DataFrame:
     """The training set of the captured pages, scored by the best model of a search on it."""
     inputs = table_path(data_dir, "raw_data"), table_path(data_dir, "shops")
     rows = search.train_from_pages(spark, *inputs, work_folder(spark, "training"), grid).rows
     return rows.select("raw_data_id", "cand_ord", "value_clean", LABEL, "split", "proba")
 
 
-def cross_validated_search(spark: SparkSession, data_dir: str, grid: search.Grid = RATE_GRID) -> DataFrame:
+def cross_validated_search(spark: SparkSession, data_dir: str, grid: TreeGrid = RATE_GRID) -> DataFrame:
     """The F1 of each learning rate on each of three folds, with the rate that was refitted marked."""
     trials = search.cross_validate(spark, *_set_and_store(spark, data_dir), grid).rows
     return trials.select("learning_rate", "fold", "fold_rows", "f1_score", "mean_f1", "is_best")
@@ -79,7 +86,7 @@ def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.compare_families(spark, *_set_and_store(spark, data_dir)).rows
 
 
-def train_and_promote_model(spark: SparkSession, data_dir: str, grid: search.Grid = RATE_GRID) -> DataFrame:
+def train_and_promote_model(spark: SparkSession, data_dir: str, grid: TreeGrid = RATE_GRID) -> DataFrame:
     """One training run per point of ``grid`` on the same store, each with its metrics and whether it was promoted."""
     locations = _set_and_store(spark, data_dir)
     figures = ("accuracy", "f1_score", "top1_accuracy", "top3_accuracy", "raw_data_count", "incumbent_f1", "promoted")

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricesift.plans.inputs import table_path
-from pricesift.plans.predictions import trained_classifier
+from pricesift.plans.inputs import table_path, trained_classifier
 from pricesift.session import work_folder
 from pricesift.streaming import logs, pages, scores
 from pricesift.streaming.runner import replay

@@ -1,5 +1,6 @@
 """Session set-up, the cluster's shared scratch folder, and ways to keep the cluster busy."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -26,6 +27,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 8
+_TASKS_FOR_SMALL_INPUTS = 8
 # Spark does not cut files into smaller splits than this, unless spark.sql.files.openCostInBytes says otherwise.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -63,6 +65,15 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 
 
+def task_count(rows: int, rows_per_task: tuple[int, int]) -> int:
+    """The number of tasks for ``rows``, given the fewest rows that are worth a task and the most that one may get.
+
+    It does not depend on the cluster, so neither do the results that depend on it.
+    """
+    fewest, most = rows_per_task
+    return max(1, min(_TASKS_FOR_SMALL_INPUTS, rows // fewest), math.ceil(rows / most))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of ``scan`` ahead of expensive per-row work.
 

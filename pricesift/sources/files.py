@@ -49,12 +49,16 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all. An existing file is never replaced."""
         draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._path(draft), False)
+        self.set_text(draft, text)
+        self.rename(draft, name)
+
+    def set_text(self, name: str, text: str) -> None:
+        """Make ``text`` the content of a small UTF-8 file, in place."""
+        stream = self._system.create(self._path(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""

@@ -1,7 +1,7 @@
 """Outputs that change atomically.
 
 A job writes into a new subfolder of its output location and then commits a small ledger entry that points to it.
-Readers follow the newest entry, so a job that stops halfway leaves the previous result in place. Nothing is ever
+Readers follow the newest entry, so a job that stops halfway leaves the previous result in place. No data is ever
 overwritten or deleted: subfolders that the newest entry does not name can be expired by the storage's own rules.
 """
 

@@ -1,45 +1,53 @@
-"""Stored training sets as the training jobs read them."""
+"""Stored training sets as the training jobs read them, whichever job or tool wrote them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesift.operators.features import PRICE_FEATURES, with_price_features
+from pricesift.operators.features import PRICE_FEATURES, drop_invalid, with_price_features
 from pricesift.operators.ordering import with_position
 from pricesift.operators.page_versions import EXPORT_LINE
 from pricesift.session import materialize
 from pricesift.sources.tables import TABLES, read_table, require_columns
 
+_CANDIDATE = ["raw_data_id", "cand_ord"]
+
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Add a unique ``row_id`` that rises with ``raw_data_id`` and, within a page, with ``cand_ord``."""
-    if "line_no" not in rows.columns:
+    """``rows`` with a unique ``row_id``: their own, else one that follows page and candidate, else the stored order."""
+    if "row_id" in rows.columns:
+        return rows
+    if "cand_ord" not in rows.columns:
+        return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+    order = [name for name in (*_CANDIDATE, *EXPORT_LINE) if name in rows.columns]
+    if order == _CANDIDATE:
         low, high, widest = rows.agg(F.min("raw_data_id"), F.max("raw_data_id"), F.max("cand_ord")).first()
         if low is not None and (high - low + 1) * widest < 2**63:
             return rows.withColumn("row_id", (F.col("raw_data_id") - low) * widest + F.col("cand_ord"))
     # Page ids that fill all 64 bits, or pages that come on several export lines, leave no way around a sort.
-    order = [name for name in ("raw_data_id", "cand_ord", *EXPORT_LINE) if name in rows.columns]
     return materialize(with_position(rows, order, "row_id"))
 
 
+def _as_training_set(rows: DataFrame, location: str) -> DataFrame:
+    declared = TABLES["training_rows"] | ({"cand_ord": "int"} if "cand_ord" in rows.columns else {})
+    rows = require_columns(with_row_ids(rows), declared, f"The training set at {location}")
+    mistyped = [name for name, kind in rows.dtypes if kind != declared[name]]
+    return rows.withColumns({name: F.col(name).try_cast(declared[name]) for name in mistyped})
+
+
 def read_training_set(spark: SparkSession, location: str) -> DataFrame:
-    """The training rows at ``location``. A set that was just built from pages is given its ``row_id`` here."""
-    rows = read_table(spark, location)
-    columns = list(TABLES["training_rows"])
-    if "row_id" not in rows.columns and {"raw_data_id", "cand_ord"} <= set(rows.columns):
-        rows, columns = with_row_ids(rows), [*columns, "cand_ord"]
-    return require_columns(rows, columns, f"The training set at {location}")
+    """The training rows at ``location`` with their declared types. A value that cannot be converted becomes null."""
+    return _as_training_set(read_table(spark, location), location)
 
 
 def read_regression_rows(spark: SparkSession, location: str) -> DataFrame:
-    """``row_id``, the price features and ``target`` of a regression dataset, or of a training set's user prices."""
+    """The valid rows of a regression dataset with ``row_id``; for a training set, the user's price is the target."""
     rows = read_table(spark, location)
-    if "target" in rows.columns:
-        order = [*EXPORT_LINE, "cand_ord"]
-        dataset = require_columns(rows, [*order, *PRICE_FEATURES, "target"], f"The dataset at {location}")
-        rows = materialize(with_position(dataset, order, "row_id"))
-    else:
-        rows = with_price_features(read_training_set(spark, location)).withColumnRenamed("price_user", "target")
-    return rows.select("row_id", *PRICE_FEATURES, "target")
+    if "target" not in rows.columns:
+        rows = with_price_features(_as_training_set(rows, location)).withColumnRenamed("price_user", "target")
+    numbers = [*PRICE_FEATURES, "target"]
+    return drop_invalid(
+        require_columns(with_row_ids(rows), ["row_id", *numbers], f"The dataset at {location}"), numbers
+    )
 
 
 def fingerprint(rows: DataFrame) -> str:

@@ -33,8 +33,8 @@ def maintain(
 ) -> DataFrame:
     """Apply ``summarise`` of each batch to the table at ``output``, and return the table once the stream has ended.
 
-    The stream's checkpoint lies within the table's folder. After a stop, Spark repeats the unfinished batch under the same id,
-    and the table skips it if it was committed.
+    The stream's checkpoint lies within the table's folder. After a stop, Spark repeats the unfinished batch under the
+    same id, and the table skips it if it was committed.
     """
     spark = stream.sparkSession
     # Planning an empty batch yields the table's schema, and reveals missing columns before the stream starts.

@@ -43,7 +43,9 @@ def labelled(captured, shops):
 
 
 def test_markup_candidates(spark, data, found):
-    expected = [pick(each, *KEY, "value_raw", "tag", "css_class", "depth") for each in found if each["source"] == "html"]
+    expected = [
+        pick(each, *KEY, "value_raw", "tag", "css_class", "depth") for each in found if each["source"] == "html"
+    ]
     assert_same_rows(candidates.html_candidates(spark, data).withColumnRenamed("html_ord", "cand_ord"), expected)
 
 
@@ -69,7 +71,9 @@ def test_page_candidates(spark, data, captured, found):
 
 
 def test_inference_candidates(spark, data, numeric):
-    expected = [pick(each, *KEY, "source", "value_clean", "depth", "tag", "css_len", "has_currency") for each in numeric]
+    expected = [
+        pick(each, *KEY, "source", "value_clean", "depth", "tag", "css_len", "has_currency") for each in numeric
+    ]
     assert_same_rows(candidates.inference_candidates(spark, data), expected)
 
 
@@ -190,7 +194,9 @@ def test_streamed_daily_coverage(spark, data, captured, labelled):
 def test_page_features_cover_whole_texts_and_decoded_json(spark, tmp_path):
     long_page = " " * 1_000_000 + "EUR 1" + ".000" * 100_000 + ",50 ٣"
     responses = r'{"price": "PRICE", "price": "a \"price\" price", "n": [{"listPrice": 1}]}'
-    write_table(tmp_path, "raw_data", [{"id": 1, "content_html": long_page, "xhrs": responses}, {"id": 2, "xhrs": '"price" x'}])
+    write_table(
+        tmp_path, "raw_data", [{"id": 1, "content_html": long_page, "xhrs": responses}, {"id": 2, "xhrs": '"price" x'}]
+    )
     columns = ("id", "html_len", "num_currency_tokens", "num_price_patterns", "xhrs_price_keys")
     found = pages.page_features(spark, str(tmp_path)).select(*columns).collect()
     assert sorted(found) == [(1, 1_000_000, 1, 2, 4), (2, 0, 0, 0, 0)]

@@ -38,6 +38,12 @@ def test_from_pages_to_an_evaluated_run(run, small_data, tmp_path):
     assert 0.5 < evaluation["accuracy_at_1"] <= evaluation["recall_at_3"] <= evaluation["recall_at_5"]
 
 
+def test_a_query_runs_by_name(run, small_data, tmp_path):
+    assert run(
+        "run-query", "--name", "class_balance", "--data-dir", small_data, "--output", tmp_path
+    )["rows_written"] == 2
+
+
 def test_a_search_without_a_match_fails_naming_the_term(run, small_data, capsys):
     with pytest.raises(SystemExit) as stop:
         run("find-page", "--exports", table_path(small_data, "export_lines"), "--term", "no-such-shop")

@@ -23,7 +23,13 @@ CHANCE = random.Random(5)
 @pytest.mark.parametrize(
     ("kind", "values"),
     [
-        ("double", [CHANCE.choice([0.0, 19.99, CHANCE.uniform(-1, 1) * 10 ** CHANCE.randrange(-300, 308)]) for _ in range(3000)]),
+        (
+            "double",
+            [
+                CHANCE.choice([0.0, 19.99, CHANCE.uniform(-1, 1) * 10 ** CHANCE.randrange(-300, 308)])
+                for _ in range(3000)
+            ],
+        ),
         ("double", [1 + 2.0 ** -CHANCE.randrange(8, 53) * CHANCE.randrange(3) for _ in range(3000)]),
         ("bigint", [2**63 - 1 - CHANCE.randrange(10 ** CHANCE.randrange(1, 17)) for _ in range(3000)] + [-(2**63)]),
     ],
@@ -34,14 +40,23 @@ def test_values_at_ranks_agree_with_sorting(spark, kind, values):
     found = values_at_ranks(rows, lambda group, sizes: [0, 1, sizes[group] // 3, sizes[group] - 1])
     for group in (0, 1):
         ordered = sorted(values[group::2])
-        assert found[group] == (len(ordered), {rank: ordered[rank] for rank in (0, 1, len(ordered) // 3, len(ordered) - 1)})
+        assert found[group] == (
+            len(ordered), {rank: ordered[rank] for rank in (0, 1, len(ordered) // 3, len(ordered) - 1)}
+        )
 
 
 def test_grouped_median(spark):
     chance = random.Random(6)
-    groups = [[chance.choice([0.0, 0.5, 0.5 + chance.random() / 1e6, chance.random()]) for _ in range(size)] for size in [*range(1, 40), 2000]]
-    rows = small_table(spark, [(key, value) for key, values in enumerate(groups) for value in values], "key int, x double")
-    assert dict(grouped_median(rows, ["key"], "x", "median").collect()) == dict(enumerate(map(statistics.median, groups)))
+    groups = [
+        [chance.choice([0.0, 0.5, 0.5 + chance.random() / 1e6, chance.random()]) for _ in range(size)]
+        for size in [*range(1, 40), 2000]
+    ]
+    rows = small_table(
+        spark, [(key, value) for key, values in enumerate(groups) for value in values], "key int, x double"
+    )
+    assert dict(
+        grouped_median(rows, ["key"], "x", "median").collect()
+    ) == dict(enumerate(map(statistics.median, groups)))
 
 
 def test_positions_and_running_maxima_carry_across_ranges(spark):

@@ -29,7 +29,7 @@ def test_price_texts_of_many_locales(spark):
         "2.149,50 €": 2149.5,
         "$1,399.00": 1399.0,
         "CHF 1'299.95": 1299.95,
-        "1 299,95\xa0€": 1299.95,
+        "1\u202f299,95\xa0€": 1299.95,
         "2,149": 2.149,
         "8.": 8.0,
         ".75": 0.75,
@@ -139,6 +139,7 @@ def test_times_are_read_and_written_in_utc(spark):
         "2025-03-09T02:30:00.000120": instant,
         "2025-03-09T02:30:00.00012Z": instant,
         "2025-03-09T04:30:00.000120+02:00": instant,
+        "2025-03-09T02:30": instant.replace(microsecond=0),
     }
     check(spark, times.parse_iso, "string", cases | dict.fromkeys(["", "2025-03-09", "2025-13-01T00:00:00", "now"]))
     check(spark, times.iso_text, "timestamp", {instant: "2025-03-09T02:30:00.00012", None: None})

@@ -36,7 +36,9 @@ def test_only_one_whole_object_with_an_integer_id_is_a_page(spark, tmp_path):
             *('{"id": 1', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1}]', '{"id": 1}, 2', '{"id": 1,}', "{'id': 1}"),
             *('[{"id": 1}]', "null", "7", '{"id": 01}', '{"id": 1, "x": NaN}', '{"id": 1, "x": "\t"}'),
         ],
-        "bad_id": ["{}", '{"id": null}', '{"id": "1"}', '{"id": 1.0}', '{"id": true}', '{"ID": 1}', f'{{"id": {2**63}}}'],
+        "bad_id": [
+            "{}", '{"id": null}', '{"id": "1"}', '{"id": 1.0}', '{"id": true}', '{"ID": 1}', f'{{"id": {2**63}}}'
+        ],
         "ok": [' {"id": -1}\r', f'{{"id": {2**63 - 1}}}', '{"id": "x", "id": 1}', '{"\\u0069d": 1}'],
     }
     expected = {line: status for status, lines in cases.items() for line in lines}
@@ -46,10 +48,11 @@ def test_only_one_whole_object_with_an_integer_id_is_a_page(spark, tmp_path):
 
 def test_wrongly_typed_page_fields_are_null(spark, tmp_path):
     lines = [
-        '{"id": 1, "url": 5, "price_user": true, "created_at": "1", "content_html": [], "product_options": {}, "xhrs": 1}',
+        '{"id": 1, "url": 5, "price_user": true, "created_at": "1", "content_html": [],'
+        ' "product_options": {}, "xhrs": 1}',
         '{"id": 2, "price_user": 1e999, "created_at": 9223372036854775807, "product_options": "[1]", "xhrs": null}',
-        '{"id": 3, "url": "a", "url": "\\u20ac\\/", "price_user": 1e-7, "created_at": 1500, "content_html": "\\ud83d\\ude9a",'
-        ' "product_options": [null, 1, {"name": 2}], "xhrs": [], "other": {"a": 1, "a": 2}}',
+        '{"id": 3, "url": "a", "url": "\\u20ac\\/", "price_user": 1e-7, "created_at": 1500, "other": {"a": 1, "a": 2},'
+        ' "content_html": "\\ud83d\\ude9a", "product_options": [null, 1, {"name": 2}], "xhrs": []}',
         '{"id": 4, "price_user": "1e5", "xhrs": "{}"}',
     ]
     fields = ("url", "price_user_clean", "created_at", "html_len", "option_count", "xhrs_form")
@@ -80,7 +83,9 @@ def test_nested_and_quoted_responses_give_the_same_candidates(spark, tmp_path):
         (
             "top_candidates",
             {"[]": [], "[[1, 0.5]]": [{"value": 1.0, "proba": 0.5}]}
-            | dict.fromkeys(["null", "{}", "[1, 2]", "[[1]]", "[[1, 2, 3]]", '[[1, "2"]]', "[[1, null]]", "[[1, 2], null]"]),
+            | dict.fromkeys(
+                ["null", "{}", "[1, 2]", "[[1]]", "[[1, 2, 3]]", '[[1, "2"]]', "[[1, null]]", "[[1, 2], null]"]
+            ),
         ),
     ],
 )
@@ -137,8 +142,15 @@ def test_missing_logs_are_a_clear_error(spark, tmp_path):
 
 def test_any_text_and_number_survives_the_csv_log(spark, tmp_path):
     chance = random.Random(8)
-    symbols = ['"', '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "ö", "🚚", "a", "﻿", "\x00"]
-    texts = ["", " ", '""', "null", "params", *("".join(chance.choices(symbols, k=chance.randrange(1, 6))) for _ in range(2000))]
+    symbols = ['"', '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "ö", "🚚", "a", "\ufeff", "\x00"]
+    texts = [
+        "",
+        " ",
+        '""',
+        "null",
+        "params",
+        *("".join(chance.choices(symbols, k=chance.randrange(1, 6))) for _ in range(2000)),
+    ]
     figures = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324]
     start = datetime(2025, 2, 28, 23, 0, 0, 1, UTC)
     runs = [
@@ -161,4 +173,6 @@ def test_the_log_adds_only_new_entries_and_keeps_its_files(spark, tmp_path):
     assert append(1, 5) == append() == first
     assert first.items() < append(3, 5, 6).items()
     assert all(content.startswith(b"entry_no,logged_at,") for content in first.values())
-    assert sorted(row.entry_no for row in training_log.TrainingLog(spark, str(tmp_path)).read().collect()) == [1, 3, 5, 6]
+    assert sorted(
+        row.entry_no for row in training_log.TrainingLog(spark, str(tmp_path)).read().collect()
+    ) == [1, 3, 5, 6]

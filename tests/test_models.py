@@ -3,7 +3,6 @@
 import math
 from collections import defaultdict
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,13 +12,16 @@ from pricesift.errors import InputError
 from pricesift.jobs import datasets, logs, prediction, search, training
 from pricesift.models import network as network_module
 from pricesift.models.base import BASIC, LAYOUT
+from pricesift.models.grids import NetworkGrid, TreeGrid
 from pricesift.models.network import Network, NetworkSettings
-from pricesift.models.perceptron import Architecture
+from pricesift.models.perceptron import ACTIVATIONS, Architecture
 from pricesift.models.scoring import PageScorer
 from pricesift.models.store import BEST, LATEST, ModelStore, describe_model, load_model
 from pricesift.models.trees import BoostedClassifier, Boosting, balanced_bundles
+from pricesift.operators.tuning_logs import model_results
 from pricesift.plans import learning
 from pricesift.plans.inputs import candidate_pages, table, table_path
+from pricesift.sources.text_lines import read_log_lines
 from pricesift.sources.training_log import TrainingLog
 from pricesift.streaming.pages import stream_predictions
 from pricesift.streaming.runner import replay
@@ -29,7 +31,7 @@ from tests.helpers import assert_same_rows, dicts, roc_area, stored, write_table
 
 # Tests of a job's bookkeeping need no good model.
 FEW_TREES = Boosting(max_depth=3, trees=4)
-SMALL_GRID = search.Grid(feature_share=[1.0], learning_rate=[0.1], max_depth=[1, 4], trees=[3], row_share=[0.6])
+SMALL_GRID = TreeGrid(feature_share=[1.0], learning_rate=[0.1], max_depth=[1, 4], trees=[3], row_share=[0.6])
 
 
 def held_out(rows: list[dict]) -> list[dict]:
@@ -84,24 +86,36 @@ def test_published_and_streamed_predictions_follow_the_scores(spark, data, boost
     expected = [
         {"raw_data_id": page["id"], "url": page["url"], "fingerprint": page["fingerprint"], "price_user": price}
         | {"predicted_price": top[0]["value_clean"], "score": round(top[0]["proba"], 3)}
-        | {"top_candidates": [{"value": round(each["value_clean"], 2), "proba": round(each["proba"], 3)} for each in top]}
+        | {
+            "top_candidates": [
+                {"value": round(each["value_clean"], 2), "proba": round(each["proba"], 3)} for each in top
+            ]
+        }
         | {"created_at": page["created_at"], "is_hit": any(abs(each["value_clean"] - price) < 0.01 for each in top)}
         for page in stored(data, "raw_data")
         if (price := brute_force.price(page["price_user"])) is not None and (top := ranked.get(page["id"], [])[:3])
     ]
     prediction.predict_pages(spark, pages, model, f"{tmp_path}/runs", "20250101-000000", places=5)
-    assert_same_rows(prediction.predict_pages(spark, pages, model, f"{tmp_path}/runs", "20250102-000000").rows, expected)
+    assert_same_rows(
+        prediction.predict_pages(spark, pages, model, f"{tmp_path}/runs", "20250102-000000").rows, expected
+    )
 
     hit_share = np.mean([row["is_hit"] for row in expected])
     evaluation = prediction.evaluate_predictions(spark, f"{tmp_path}/runs").report
     assert hit_share >= 0.6
     assert pick(evaluation, "run_id", "records") == {"run_id": "20250102-000000", "records": len(expected)}
     assert evaluation["recall_at_3"] == pytest.approx(hit_share, abs=0.01)
-    assert prediction.load_predictions(spark, f"{tmp_path}/runs", f"{tmp_path}/all").report["accepted"] == 2 * len(expected)
+    assert prediction.load_predictions(
+        spark, f"{tmp_path}/runs", f"{tmp_path}/all"
+    ).report["accepted"] == 2 * len(expected)
 
     arriving, pace = replay(spark, pages)
-    winners = [(page, len(own), *pick(own[0], "cand_ord", "value_clean", "proba").values()) for page, own in ranked.items()]
-    assert sorted(stream_predictions(spark, arriving, model, f"{tmp_path}/stream", pace).rows.collect()) == sorted(winners)
+    winners = [
+        (page, len(own), *pick(own[0], "cand_ord", "value_clean", "proba").values()) for page, own in ranked.items()
+    ]
+    assert sorted(
+        stream_predictions(spark, arriving, model, f"{tmp_path}/stream", pace).rows.collect()
+    ) == sorted(winners)
 
 
 def test_missing_models_features_and_rows_are_clear_errors(spark, data, boosted, tmp_path):
@@ -114,18 +128,22 @@ def test_missing_models_features_and_rows_are_clear_errors(spark, data, boosted,
             job(spark, write_table(tmp_path, "training_rows", []), f"{tmp_path}/models")
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize("activation", ACTIVATIONS)
+def test_gradients_match_finite_differences(activation):
     random = np.random.default_rng(0)
-    shape = Architecture(inputs=3, hidden=(5, 4), shops=4, shop_dimensions=2)
+    shape = Architecture(inputs=3, hidden=(5, 4), activation=activation, shops=4, shop_dimensions=2)
     weights = random.normal(size=shape.initial_weights(random).size)
-    inputs, shops, labels, importance = random.normal(size=(6, 3)), np.array([1, 1, 3] * 2), np.arange(6) % 2, random.random(6)
+    inputs, shops, labels, importance = random.normal(size=(6, 3)), np.array(
+        [1, 1, 3] * 2
+    ), np.arange(6) % 2, random.random(6)
 
     def loss(at: np.ndarray) -> float:
         proba = shape.probabilities(at, inputs, shops)
-        return np.mean(-importance * np.log(np.where(labels, proba, 1 - proba)))
+        penalty = sum(np.square(layer).sum() for layer in shape.unpack(at)[0]) * 0.3 / 2
+        return (penalty - np.sum(importance * np.log(np.where(labels, proba, 1 - proba)))) / len(labels)
 
     gradient = np.zeros_like(weights)
-    for positions, values in shape.gradients(weights, inputs, shops, labels, importance):
+    for positions, values in shape.gradients(weights, inputs, shops, labels, importance, alpha=0.3):
         gradient[positions] = values
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
     assert gradient == pytest.approx(slopes, abs=1e-7)
@@ -175,6 +193,7 @@ def test_early_stopping_keeps_the_best_pass(spark, small_data, tmp_path):
     ]
     assert np.mean(losses) == pytest.approx(best.validation_loss, rel=1e-4)
     assert best.validation_loss < 0.69
+    assert load_model(spark, report["model"]).shop_vectors.shape == (result.first().shop_count, 16)
 
     run = prediction.predict_pages(spark, table_path(small_data, "raw_data"), f"{tmp_path}/models", f"{tmp_path}/runs")
     assert np.mean([row.is_hit for row in run.rows.collect()]) >= 0.6
@@ -183,7 +202,9 @@ def test_early_stopping_keeps_the_best_pass(spark, small_data, tmp_path):
 def test_the_regressor_beats_the_mean_on_either_kind_of_input(spark, small_data, tmp_path):
     datasets.build_regression_dataset(spark, table_path(small_data, "export_lines"), f"{tmp_path}/dataset")
     for source in (table_path(small_data, "training_rows"), f"{tmp_path}/dataset"):
-        result, report = training.train_regressor(spark, source, f"{tmp_path}/models", replace(FEW_TREES, row_share=1.0))
+        result, report = training.train_regressor(
+            spark, source, f"{tmp_path}/models", replace(FEW_TREES, row_share=1.0)
+        )
         rows = result.toPandas()
         squared_errors, train = (rows.predicted - rows.target) ** 2, rows.split == "train"
         assert (~train).sum() == math.ceil(len(rows) / 5)
@@ -204,10 +225,14 @@ def test_only_a_strictly_better_model_is_promoted(spark, training_set, tmp_path)
     assert len(describe_model(spark, equal["model"])["input_example"]) == 5
 
     log = TrainingLog(spark, f"{tmp_path}/training_log").read().orderBy("entry_no")
-    assert log.select("f1_score", "model_path").collect() == [(round(each["f1_score"], 3), each["model"]) for each in runs]
+    assert log.select("f1_score", "model_path").collect() == [
+        (round(each["f1_score"], 3), each["model"]) for each in runs
+    ]
 
     store.point("lost", BEST)
-    assert pick(run(Boosting(max_depth=0, trees=1)), "incumbent_f1", "promoted") == {"incumbent_f1": None, "promoted": True}
+    assert pick(
+        run(Boosting(max_depth=0, trees=1)), "incumbent_f1", "promoted"
+    ) == {"incumbent_f1": None, "promoted": True}
 
 
 def test_a_stopped_search_keeps_its_training_set_and_finished_points(spark, data, tmp_path, monkeypatch):
@@ -230,23 +255,42 @@ def test_a_stopped_search_keeps_its_training_set_and_finished_points(spark, data
     rows = dicts(result)
     check_classifier(rows)
     pages = ranked_pages(held_out(rows), "cand_ord").values()
-    assert report["top3_accuracy"] == np.mean([any(row["value_clean"] == row["price_user"] for row in own[:3]) for own in pages])
+    assert report["top3_accuracy"] == np.mean(
+        [any(row["value_clean"] == row["price_user"] for row in own[:3]) for own in pages]
+    )
 
-    (log,) = Path(tmp_path).glob("models/searches/*/log")
-    summary = logs.analyze_tuning_logs(spark, str(log), f"{tmp_path}/analysis", "boosted_trees")
+    summary = logs.analyze_tuning_logs(spark, report["log"], f"{tmp_path}/analysis", "boosted_trees")
     assert summary.report["results"] == 2
-    assert max(row.max_value for row in summary.rows.where("metric = 'top3_accuracy'").collect()) == round(report["top3_accuracy"], 3)
+    assert max(
+        row.max_value for row in summary.rows.where("metric = 'top3_accuracy'").collect()
+    ) == round(report["top3_accuracy"], 3)
 
 
 def test_a_search_prefers_lower_settings_on_ties_and_can_spare_the_test_pages(spark, training_set, tmp_path):
     # The rate does not affect the first tree, so both points tie.
     grid = replace(SMALL_GRID, learning_rate=[0.1, 0.01], max_depth=[3], trees=[1])
     points = search.tune_boosted_trees(spark, training_set, str(tmp_path), grid, validate=True).rows
-    assert sorted(points.select("learning_rate", "test_pages", "is_best").collect()) == [(0.01, 80, True), (0.1, 80, False)]
+    assert sorted(
+        points.select("learning_rate", "test_pages", "is_best").collect()
+    ) == [(0.01, 80, True), (0.1, 80, False)]
     assert describe_model(spark, str(tmp_path))["training_set"]["location"] == training_set
 
 
-def test_cross_validation_refits_the_best_mean(spark, data, training_set, tmp_path):
+def test_the_log_of_a_network_search_can_be_analysed(spark, training_set, tmp_path):
+    grid = NetworkGrid(hidden=[[16, 8]], activation=["relu"], alpha=[0.001], learning_rate=[0.01])
+    points, report = search.tune_networks(spark, training_set, str(tmp_path), grid)
+    logged = model_results(read_log_lines(spark, report["log"]), "mlp")
+    expected = {(row.solver, "(16, 8)", 0.01, round(row.top3_accuracy, 3)) for row in points.collect()}
+    assert set(
+        logged.select("solver", "hidden_layer_sizes", "learning_rate_init", "top3_accuracy").collect()
+    ) == expected
+    assert len(expected) == 2 and report["top3_accuracy"] >= 0.6
+    assert load_model(spark, str(tmp_path)).params["solver"] == points.where("is_best").first().solver
+
+
+@pytest.mark.parametrize("room", [6, 8])
+def test_cross_validation_refits_the_best_mean(spark, data, training_set, tmp_path, monkeypatch, room):
+    monkeypatch.setattr(search, "CONCURRENT_JOBS", room)
     trials = search.cross_validate(spark, training_set, str(tmp_path), SMALL_GRID).rows.toPandas()
     by_depth = trials.groupby("max_depth")
     assert set(by_depth.fold_rows.sum()) == {LAYOUT.derive(table(spark, data, "training_rows")).count()}

@@ -10,10 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from pricesift.jobs.prediction import review_pages
+from pricesift.models.neighbour_vote import NeighbourVote
+from pricesift.models.store import ModelStore
 from pricesift.operators import neighbours as join
 from pricesift.operators import skew
 from pricesift.operators.boxes import Boxes
 from pricesift.plans import neighbours
+from pricesift.plans.inputs import table
 from tests import brute_force
 from tests.brute_force import pick
 from tests.helpers import assert_same_rows, dicts, stored, write_table
@@ -29,9 +33,13 @@ def odd_rows(count: int, seed: int) -> list[dict]:
         if chance.random() < 1 / 3:
             return 19.99, 8, 5, 1
         value = chance.choice([float(chance.randrange(40)), round(chance.lognormvariate(4, 3), 2)])
-        return value, chance.randrange(-1, 12), chance.choice([0, 0, 0, 5, 11, chance.randrange(1500)]), chance.randrange(2)
+        return value, chance.randrange(-1, 12), chance.choice(
+            [0, 0, 0, 5, 11, chance.randrange(1500)]
+        ), chance.randrange(2)
 
-    vectors = [vector() for _ in range(count)] + [(value, 3, 0, 0) for value in [*EXTREMES, -0.0, math.nan, math.inf, None]]
+    vectors = [vector() for _ in range(count)] + [
+        (value, 3, 0, 0) for value in [*EXTREMES, -0.0, math.nan, math.inf, None]
+    ]
     ids = chance.sample(range(-(2**62), 2**62, 2**40), len(vectors))
     return [
         {"row_id": row_id, "raw_data_id": 1, "source": "html", "match_with_user": chance.randrange(2)}
@@ -43,7 +51,13 @@ def odd_rows(count: int, seed: int) -> list[dict]:
 def all_neighbours(rows: list[dict]) -> list[dict]:
     valid = list(filter(brute_force.has_valid_features, rows))
     return [
-        {"row_id": row["row_id"], "place": place, "neighbour_id": other, "distance": math.sqrt(squared), "neighbour_label": label}
+        {
+            "row_id": row["row_id"],
+            "place": place,
+            "neighbour_id": other,
+            "distance": math.sqrt(squared),
+            "neighbour_label": label,
+        }
         for row, nearest in zip(valid, brute_force.nearest(valid, valid, 3))
         for place, (squared, other, label) in enumerate(nearest, 1)
     ]
@@ -57,7 +71,7 @@ def votes(queries: list[dict], reference: list[dict]) -> list[float]:
 def many_small_cells(monkeypatch, as_on_a_cluster):
     monkeypatch.setattr(join, "CELL_SIZES", (20, 100))
     monkeypatch.setattr(join, "SAMPLE_PER_CELL", 8)
-    monkeypatch.setattr(join, "QUERIES_PER_TASK", 80)
+    monkeypatch.setattr(join, "QUERIES_PER_TASK", (20, 40))
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 50)
 
 
@@ -69,7 +83,9 @@ def points(most: int):
 @given(points(60), points(10), st.booleans())
 def test_boxes_find_the_nearest_points_and_break_ties_by_index(reference, queries, fill_space):
     found = Boxes(reference, leaf_size=2, fill_space=fill_space).nearest(queries, 3)
-    rows = [dict(zip(brute_force.FEATURES, point), row_id=index, match_with_user=0) for index, point in enumerate(reference)]
+    rows = [
+        dict(zip(brute_force.FEATURES, point), row_id=index, match_with_user=0) for index, point in enumerate(reference)
+    ]
     expected = brute_force.nearest([dict(zip(brute_force.FEATURES, query)) for query in queries], rows, 3)
     assert [[(match.real, match.imag, 0) for match in matches[: len(reference)]] for matches in found] == expected
 
@@ -110,7 +126,9 @@ def test_votes_on_pages(spark, small_data, many_small_cells):
     captured = stored(small_data, "raw_data")
     reference = list(filter(brute_force.has_valid_features, stored(small_data, "training_rows")))
     numeric = [each for page in captured for each in brute_force.numeric_candidates(page)]
-    scored = [each | {"proba": proba, "tag": each["tag"] or None} for each, proba in zip(numeric, votes(numeric, reference))]
+    scored = [
+        each | {"proba": proba, "tag": each["tag"] or None} for each, proba in zip(numeric, votes(numeric, reference))
+    ]
     ranked = {
         page: sorted(own, key=lambda each: -each["proba"])
         for page, own in groupby(scored, key=lambda each: each["raw_data_id"])
@@ -149,3 +167,20 @@ def test_held_out_rows_are_judged_by_train_rows_only(spark, small_data):
     assert {(result[row["row_id"]]["proba"], result[row["row_id"]]["predicted"]) for row in train} == {(None, None)}
     for row, proba in zip(test, votes(test, train)):
         assert pick(result[row["row_id"]], "proba", "predicted") == {"proba": proba, "predicted": int(proba > 0.5)}
+
+
+def test_a_review_shows_the_ranking_with_markup_and_verdict(spark, tmp_path):
+    known = {"depth": 2, "css_len": 0, "has_currency": 0}
+    examples = [{"row_id": n, "value_clean": 50.0 * (n % 2), "match_with_user": n % 2, **known} for n in range(6)]
+    page = {"url": "https://ali.test", "price_user": "49,00", "content_html": "<i>1</i><b>49", "xhrs": '{"a": [2]}'}
+    write_table(tmp_path, "training_rows", examples)
+    pages = write_table(tmp_path, "raw_data", [page | {"id": 1}, page | {"id": 2, "url": "https://other.test"}])
+    expected = [
+        (1, "https://ali.test", 1, 49.0, 1.0, True, "49", "<b>49</b>", None),
+        (1, "https://ali.test", 2, 1.0, 0.0, False, "1", "<i>1</i>", None),
+        (1, "https://ali.test", 3, 2.0, 0.0, False, "2", None, "a[0]"),
+    ]
+    assert sorted(neighbours.review_page_candidates(spark, str(tmp_path)).collect()) == expected
+
+    model = ModelStore(spark, f"{tmp_path}/models").publish(NeighbourVote.fit(table(spark, tmp_path, "training_rows")))
+    assert sorted(review_pages(spark, pages, model, "ali").rows.collect()) == expected

@@ -1,26 +1,21 @@
 """Queries on small hand-made tables with ties, gaps and invalid values, and on empty ones."""
 
-import inspect
 import math
 import random
 from datetime import UTC, datetime
 
 import pytest
 
+from pricesift.operators.shops import shop_encoding, with_shop_one_hot
 from pricesift.operators.tuning_logs import format_result
-from pricesift.plans import candidates, neighbours, pages, predictions, scores, streams, trackers, training_data, tuning
+from pricesift.plans import catalogue, learning, pages, predictions, scores, streams, trackers, training_data, tuning
 from pricesift.plans.statements import statement
 from pricesift.sources.tables import TABLES
 from tests.helpers import assert_same_rows, dicts, numbered_lines, run_sql, write_table
 
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 2.675, 19.99, 20.0, 20.005, -5.0, 5e-05, 3e9]
-NEED_TRAINING_ROWS = ("trained_classifier", "predict_all_pages", "stream_page_predictions")
-QUERIES = [
-    query
-    for module in (candidates, neighbours, pages, predictions, scores, streams, trackers, training_data, tuning)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_") and name not in NEED_TRAINING_ROWS
-]
+TRAIN_FIRST = (predictions.predict_all_pages, streams.stream_page_predictions, *vars(learning).values())
+QUERIES = [query for query in catalogue.QUERIES.values() if query not in TRAIN_FIRST]
 
 
 def result_lines(top3: float = 0.5, model: str = "mlp", **params) -> list[str]:
@@ -66,7 +61,11 @@ def odd_data(spark, tmp_path_factory) -> str:
     write_table(folder, "trackers", table(40, "id", target_price=ODD_NUMBERS))
     write_table(folder, "tracker_urls", table(60, tracker_id=range(45), url=[None, "", "a", "A"]))
     write_table(folder, "price_history", table(150, tracker_id=range(5, 45), price=ODD_NUMBERS, checked_at=instants))
-    write_table(folder, "training_runs", table(60, "entry_no", logged_at=instants[1:], f1_score=ODD_NUMBERS, model_path="abcdefg"))
+    write_table(
+        folder,
+        "training_runs",
+        table(60, "entry_no", logged_at=instants[1:], f1_score=ODD_NUMBERS, model_path="abcdefg"),
+    )
     return write_logs(folder, logs)
 
 
@@ -107,7 +106,17 @@ def test_empty_tables_give_empty_results(spark, no_data, query):
 
 
 def test_without_a_champion_every_challenger_is_promoted(spark, odd_data):
-    assert {row[1:] for row in scores.champion_challenger(spark, odd_data, "absent").collect()} == {(0, None, None, 0, True)}
+    assert {
+        row[1:] for row in scores.champion_challenger(spark, odd_data, "absent").collect()
+    } == {(0, None, None, 0, True)}
+
+
+def test_one_hot_shops_are_all_zeros_when_unseen(spark, odd_data):
+    rows, shops = (spark.read.parquet(f"{odd_data}/{name}.parquet") for name in ("training_rows", "shops"))
+    encoding = shop_encoding(rows.where("shop_id IS DISTINCT FROM 3"), shops)
+    size = encoding.first().shop_count
+    for row in with_shop_one_hot(rows.select("shop_id").distinct(), encoding).collect():
+        assert list(row.shop_one_hot) == [row.shop_id != 3 and index == row.shop_index for index in range(size)]
 
 
 def test_only_four_consecutive_well_formed_lines_are_a_result(spark, tmp_path):
@@ -128,7 +137,9 @@ def test_only_four_consecutive_well_formed_lines_are_a_result(spark, tmp_path):
 
 
 def test_parameters_are_typed_or_defaulted(spark, tmp_path):
-    default = {"activation": "", "alpha": 0, "hidden_layer_sizes": "", "learning_rate_init": 0, "max_iter": 0, "solver": ""}
+    default = {
+        "activation": "", "alpha": 0, "hidden_layer_sizes": "", "learning_rate_init": 0, "max_iter": 0, "solver": ""
+    }
     cases = {
         "{}": {},
         "{ 'alpha' :1E-5 ,'max_iter':7,'solver':\"it's\" }": {"alpha": 1e-5, "max_iter": 7, "solver": "it's"},
@@ -164,7 +175,9 @@ def test_estimated_quartiles_are_within_a_percent(spark, data):
     assert len(estimates) == 6
     for row in estimates:
         usable = f"isfinite({row['feature']}) AND match_with_user = {row['match_with_user']}"
-        values = [each["x"] for each in run_sql(data, f"SELECT {row['feature']} AS x FROM training_rows WHERE {usable}")]
+        values = [
+            each["x"] for each in run_sql(data, f"SELECT {row['feature']} AS x FROM training_rows WHERE {usable}")
+        ]
         assert (row["finite_count"], row["min_value"], row["max_value"]) == (len(values), min(values), max(values))
         for share, estimate in ((0.25, row["p25"]), (0.5, row["p50"]), (0.75, row["p75"])):
             assert estimate in values

@@ -17,7 +17,17 @@ PIECES = st.sampled_from(
         *("<div>", "</div>", "<DIV class=' a  b '>", '<p class="x&amp;y" id=1>', "</P >", "<li class=c/d>", "</li>"),
         *("<span title='1 > 0' CLASS=big>", "</span>", "<br>", "</br>", '<img alt="2">', "<i class='icon'/>", "</b>"),
         *("<script>if (a<2) b = '</div>&amp;'</script>", "<STYLE class=s>p>b{top:0}</style>", "<script src=x />"),
-        *("<!-- 4 &amp; -->", "<!-- note -->", "<!DOCTYPE html>", "19,99&nbsp;&euro;", " text ", "&#53;", "٣", "²", "\n"),
+        *(
+            "<!-- 4 &amp; -->",
+            "<!-- note -->",
+            "<!DOCTYPE html>",
+            "19,99&nbsp;&euro;",
+            " text ",
+            "&#53;",
+            "٣",
+            "²",
+            "\n",
+        ),
     ]
 )
 PAGES = st.lists(PIECES, max_size=30).map("".join)
@@ -58,7 +68,7 @@ def test_each_rewritten_parent_holds_its_candidate(markup):
         ("<b>1<script>cut = 2", [("1", "b", "", 2), ("cut = 2", "script", "", 3)]),
         ("<b>1<!-- 2", [("1", "b", "", 2), ("2", "b", "", 2)]),
         ('<!DOCTYPE 4.01><?xml 1?><![CDATA[ > 2 ]]><b>3<i class="4', [("3", "b", "", 2)]),
-        ("<b>&#" + "1" * 5000 + ";2", [("�2", "b", "", 2)]),
+        ("<b>&#" + "1" * 5000 + ";2", [("\ufffd2", "b", "", 2)]),
     ],
     ids=lambda value: str(value)[:40],
 )

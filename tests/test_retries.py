@@ -1,0 +1,49 @@
+"""Results stay the same when tasks fail and run again, and scratch data goes where every executor sees it."""
+
+from types import SimpleNamespace
+
+import pytest
+from pyspark import TaskContext
+
+from pricesift.errors import InputError
+from pricesift.operators import sampling, skew
+from pricesift.operators.features import drop_invalid
+from pricesift.operators.neighbours import nearest_other_rows
+from pricesift.operators.ordering import with_position
+from pricesift.plans.inputs import table
+from pricesift.session import shared_folder
+from tests.helpers import assert_same_rows
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        sampling.split_pages,
+        sampling.oversample,
+        nearest_other_rows,
+        lambda rows: with_position(rows, ["depth", "row_id"], "position"),
+    ],
+)
+def test_first_attempts_may_fail(spark, small_data, as_on_a_cluster, monkeypatch, operator):
+    def fail_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failed on purpose")
+
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 20)
+    rows = drop_invalid(table(spark, small_data, "training_rows"))
+    unreliable = rows.repartition(3, "row_id").mapInArrow(fail_after_the_last_row, rows.schema)
+    assert_same_rows(operator(unreliable), operator(rows))
+
+
+def cluster_session(settings: dict[str, str], chosen: list[str]) -> SimpleNamespace:
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_a_cluster_uses_the_folder_that_it_names_and_no_local_one():
+    chosen = []
+    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///scratch"}, chosen)) == "hdfs:///scratch"
+    with pytest.raises(InputError, match="spark.checkpoint.dir"):
+        shared_folder(cluster_session({}, chosen))
+    assert chosen == ["hdfs:///scratch"]

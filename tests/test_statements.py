@@ -2,18 +2,16 @@
 
 import pytest
 
-from pricesift.plans import pages, predictions, scores, streams, trackers, training_data, tuning
+from pricesift.plans.catalogue import QUERIES
 from pricesift.plans.statements import stated_queries, statement
 from tests.helpers import assert_same_rows, run_sql
 
-MODULES = (pages, predictions, scores, streams, trackers, training_data, tuning)
 # Two engines add the terms of a mean in different orders.
 SUM_TOLERANCE = 1e-10
 
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_agrees_with_its_statement(spark, data, name):
-    (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
     expected = run_sql(data, statement(name))
     assert expected
-    assert_same_rows(query(spark, data), expected, SUM_TOLERANCE)
+    assert_same_rows(QUERIES[name](spark, data), expected, SUM_TOLERANCE)

@@ -117,7 +117,9 @@ def test_both_copies_and_the_quarantine_are_complete(spark, data, tmp_path):
     assert_same_rows(read_csv(spark, rows.schema, f"{report['folder']}/csv"), rows)
     assert_same_rows(
         spark.read.parquet(f"{report['folder']}/quarantine").drop("line"),
-        run_sql(data, f"SELECT export_id, line_no, status FROM ({statement('load_page_exports')}) WHERE status <> 'ok'"),
+        run_sql(
+            data, f"SELECT export_id, line_no, status FROM ({statement('load_page_exports')}) WHERE status <> 'ok'"
+        ),
     )
 
 
@@ -138,6 +140,7 @@ def test_the_report_lists_every_row_in_order_and_escapes_urls(spark, tmp_path, m
     texts = [file.read_text() for file in sorted(Path(report["first_page"]).parent.glob("*.html"))]
     assert [unescape(url) for text in texts for url in re.findall("<td>(https.*?)</td>", text)] == urls
     assert [re.findall(r'href="page-(\d)', text) for text in texts] == [["2"], ["1", "3"], ["2"]]
+    assert (tmp_path / "reports" / re.search('url=(.*)"', (tmp_path / "reports/latest.html").read_text())[1]).exists()
     for text in texts:
         assert text.startswith("<!DOCTYPE html>") and text.endswith("</html>\n")
         assert "20250102-030405, 25 rows" in text and '<li class="match">0.00 (0.001)</li>' in text
@@ -150,7 +153,9 @@ def test_a_run_without_records_or_lists_is_still_evaluated(spark, tmp_path, capl
     assert prediction.evaluate_predictions(spark, runs).rows.collect() == [("a", 1, 1, 2.0, 0.0, None, None)]
     assert "Recall is skipped" in caplog.text
 
-    runs = write_table(tmp_path, "prediction_lines", numbered_lines("run_id", {"a": [record], "b": [""]}), "two.parquet")
+    runs = write_table(
+        tmp_path, "prediction_lines", numbered_lines("run_id", {"a": [record], "b": [""]}), "two.parquet"
+    )
     assert prediction.evaluate_predictions(spark, runs).rows.collect() == [("b", 0, 0, None, None, None, None)]
     report = prediction.report_predictions(spark, runs, f"{tmp_path}/reports").report
     assert "0 rows in total" in Path(report["first_page"]).read_text()
@@ -165,6 +170,8 @@ def test_log_analysis_writes_four_exports(spark, data, tmp_path):
 
     top = f"""SELECT log_id::VARCHAR AS log_id, line_no::VARCHAR AS line FROM ({statement("_network_results")})
               QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY top3_accuracy DESC, line_no) <= 20"""
-    assert_same_rows([{"log_id": row["log_id"], "line": row["line_no"]} for row in export("top_results")], run_sql(data, top))
+    assert_same_rows(
+        [{"log_id": row["log_id"], "line": row["line_no"]} for row in export("top_results")], run_sql(data, top)
+    )
     assert len(export("results")) == report["results"] == sum(int(row["results"]) for row in export("summary")) / 3
     assert len(export("progress")) == report["progress_updates"] > 0

@@ -48,7 +48,9 @@ def run_with_stops(spark, tmp_path, monkeypatch):
 
 
 def test_training_rows(spark, small_data, run_with_stops):
-    found = run_with_stops(stream_training_rows, "raw_data", stored(small_data, "raw_data"), table_path(small_data, "shops"))
+    found = run_with_stops(
+        stream_training_rows, "raw_data", stored(small_data, "raw_data"), table_path(small_data, "shops")
+    )
     assert_same_rows(found, candidates.build_training_set(spark, small_data))
 
 
