@@ -27,6 +27,7 @@ from pricesift.operators.sampling import HOLD_OUT_WITH_VALIDATION, TEST, TRAIN,
 from pricesift.operators.shops import shop_encoding, with_shop_index
 from pricesift.session import materialize, run_concurrently, small_table, spread
 from pricesift.sources import training_log
+from pricesift.sources.ledger import new_version
 from pricesift.sources.tables import TABLES, read_table, write_csv, write_parquet
 from pricesift.sources.training_sets import read_regression_rows, read_training_set
 
@@ -119,20 +120,21 @@ def train_shop_network(
 ) -> Outcome:
     """Train a neural classifier that also learns a vector per shop, until its validation loss stops falling."""
     source = FILLED_PRICE.derive(read_training_set(spark, training_set))
+    directory = read_table(spark, shops, TABLES["shops"])
+    store, version = ModelStore(spark, models), new_version()
+    folder = store.folder(version)
     split, encoding = run_concurrently(
         spark,
         lambda: split_pages(source, HOLD_OUT_WITH_VALIDATION),
-        lambda: materialize(shop_encoding(source, read_table(spark, shops, TABLES["shops"]))),
+        lambda: write_parquet(shop_encoding(source, directory), f"{folder}/{SHOP_ENCODING}"),
     )
     rows = with_shop_index(spread(split, "row_id"), encoding)
     network, curve = Network.fit(rows, FILLED_PRICE, settings)
     metrics = assess_rows(network.score(part(rows, TEST)))
 
-    store = ModelStore(spark, models)
-    version = store.save(network, metrics=metrics, learning_curve=[each._asdict() for each in curve])
-    write_parquet(encoding, f"{store.folder(version)}/{SHOP_ENCODING}")
+    network.save(spark, folder, metrics=metrics, learning_curve=[each._asdict() for each in curve])
     store.point(version, LATEST)
-    return finish("Trained the shop network", network.score(rows), model=store.folder(version), **metrics, curve=curve)
+    return finish("Trained the shop network", network.score(rows), model=folder, **metrics, curve=curve)
 
 
 def train_boosted_classifier(

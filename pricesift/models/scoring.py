@@ -7,6 +7,7 @@ from pricesift.functions.text import url_domain
 from pricesift.models.store import SHOP_ENCODING, find_model, load_model
 from pricesift.models.trees import BoostedRegressor
 from pricesift.operators.candidates import parsed_candidates
+from pricesift.operators.skew import look_up
 from pricesift.sources.files import Folder
 
 
@@ -25,7 +26,7 @@ class PageScorer:
     def score_rows(self, rows: DataFrame, shop_key: str = "shop_id") -> DataFrame:
         """Add ``proba`` to training rows or parsed candidates, whose shop is named by ``shop_id`` or ``domain``."""
         if self._encoding is not None:
-            rows = rows.join(self._encoding.select(shop_key, "shop_index").distinct(), shop_key, "left")
+            rows = look_up(rows, self._encoding.select(shop_key, "shop_index").distinct(), [shop_key])
         return self._model.score_candidates(rows)
 
     def score(self, pages: DataFrame) -> DataFrame:

@@ -131,6 +131,5 @@ def total_daily_coverage(counts: DataFrame) -> DataFrame:
 
 def coverage_by_shop(pages: DataFrame, shops: DataFrame) -> DataFrame:
     """``coverage`` per domain, with its ``shop_id`` and the covered share of its priced pages."""
-    counts = coverage(pages, domain_or_empty())
-    share = F.try_divide("covered_pages", "priced_pages").alias("coverage")
-    return with_shop_id(counts, shops).select("domain", "shop_id", *counts.columns[1:], share)
+    counts = with_shop_id(coverage(pages, domain_or_empty()), shops)
+    return counts.withColumn("coverage", F.try_divide("covered_pages", "priced_pages"))

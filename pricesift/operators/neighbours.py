@@ -34,7 +34,7 @@ SAMPLE_PER_CELL = 256
 # No more than about this many vectors of each side reach the driver. Those of the points, 32 MB, go to every task.
 SAMPLE_LIMIT = 1_000_000
 
-_MATCHES = "array<struct<squared_distance: double, row_id: bigint, label: int>>"
+_NEIGHBOURS_TYPE = "array<struct<squared_distance: double, row_id: bigint, label: int>>"
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -48,22 +48,16 @@ class _Router:
     cells: Boxes
     sample: Boxes
     k: int
-    exact: bool
+    stays_home: bool
     tasks_per_cell: np.ndarray
 
     def cells_to_search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query's position and a cell that has to be searched for it."""
-        homes = self.cells.homes(queries)
-        surely_has_k_points = np.array([len(members) >= self.k for members in self.cells.leaves])
-        stays_home = surely_has_k_points[homes] & (not self.exact)
-        rows, cells = [np.flatnonzero(stays_home)], [homes[stays_home]]
-
-        travelling = np.flatnonzero(~stays_home)
-        reach = self.sample.nearest(queries[travelling], self.k)[:, -1]
-        for cell, near in self.cells.within_reach(queries[travelling], reach):
-            rows.append(travelling[near])
-            cells.append(np.full(len(near), cell))
-        return np.concatenate(rows), np.concatenate(cells)
+        if self.stays_home or not len(queries):
+            return np.arange(len(queries)), self.cells.homes(queries)
+        reach = self.sample.nearest(queries, self.k)[:, -1]
+        cells, rows = zip(*self.cells.within_reach(queries, reach))
+        return np.concatenate(rows), np.repeat(cells, [len(near) for near in rows])
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add ``task``. A point goes to every task of its cell, a query to one task of each cell to search."""
@@ -93,7 +87,8 @@ def _plan_routes(vectors: DataFrame, k: int, exact: bool) -> _Router:
 
     # Halving leaves between half and all of the leaf size in a leaf, so it is set above the average to aim for.
     cells = Boxes(_vectors(points), math.ceil(1.5 * len(points) / cell_count), fill_space=True)
-    router = _Router(cells, Boxes(_vectors(points)), k, exact, np.ones(len(cells.leaves), np.int64))
+    stays_home = len(cells.leaves) == 1 or (not exact and min(map(len, cells.leaves)) >= k)
+    router = _Router(cells, Boxes(_vectors(points)), k, stays_home, np.ones(len(cells.leaves), np.int64))
     _, searched = router.cells_to_search(_vectors(queries))
     load = np.bincount(searched, minlength=len(cells.leaves)) * (query_count / max(len(queries), 1))
     fair_load = max(query_count, 1) / task_count(query_count, QUERIES_PER_TASK)
@@ -102,7 +97,7 @@ def _plan_routes(vectors: DataFrame, k: int, exact: bool) -> _Router:
 
 
 def _search_cell(cell: pa.Table, k: int) -> pa.Table:
-    """The queries among a task's rows, each with its nearest ``matches`` among the task's points."""
+    """The queries among a task's rows, each with its ``neighbours`` among the task's points."""
     queries = cell.filter(cell["row_id"].is_null()).select(BASIC_FEATURES)
     points = cell.filter(cell["row_id"].is_valid()).sort_by("row_id")
     found = min(k, len(points))
@@ -113,7 +108,7 @@ def _search_cell(cell: pa.Table, k: int) -> pa.Table:
         ["squared_distance", "row_id", "label"],
     )
     offsets = pa.array(np.arange(len(queries) + 1) * found, pa.int32())
-    return queries.append_column("matches", pa.ListArray.from_arrays(offsets, entries))
+    return queries.append_column("neighbours", pa.ListArray.from_arrays(offsets, entries))
 
 
 def reference_points(rows: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -139,11 +134,12 @@ def with_neighbours(queries: DataFrame, reference: DataFrame, k: int = NEIGHBOUR
     answers = (
         routed.repartitionById(int(router.tasks_per_cell.sum()), "task")
         .groupBy("task")
-        .applyInArrow(lambda cell: _search_cell(cell, k), f"{vector_schema}, matches {_MATCHES}")
+        .applyInArrow(lambda cell: _search_cell(cell, k), f"{vector_schema}, neighbours {_NEIGHBOURS_TYPE}")
     )
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, k)
-    merged = answers.groupBy(*BASIC_FEATURES).agg(nearest.alias("neighbours"))
-    return join_hot_keys(merged, queries, BASIC_FEATURES, "inner", sizes=vectors.select(*BASIC_FEATURES, "count"))
+    if not router.stays_home:
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
+        answers = answers.groupBy(*BASIC_FEATURES).agg(nearest.alias("neighbours"))
+    return join_hot_keys(answers, queries, BASIC_FEATURES, "inner", sizes=vectors.select(*BASIC_FEATURES, "count"))
 
 
 def nearest_other_rows(rows: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:

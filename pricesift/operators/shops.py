@@ -1,8 +1,4 @@
-"""From urls to shops, and from shops to the numbers that models know them by.
-
-No join here forces a broadcast. Spark broadcasts the shop side while its measured size is below
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits the partitions of hot domains.
-"""
+"""From urls to shops, and from shops to the numbers that models know them by."""
 
 from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame
@@ -10,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pricesift.functions.text import or_empty, url_domain
 from pricesift.operators.ordering import with_position
+from pricesift.operators.skew import look_up
 
 
 def domain_or_empty() -> Column:
@@ -17,15 +14,20 @@ def domain_or_empty() -> Column:
     return or_empty(url_domain("url")).alias("domain")
 
 
-def with_shop_id(rows: DataFrame, shops: DataFrame) -> DataFrame:
-    """Add the ``shop_id`` of each row's ``domain``: the lowest if it was entered twice, null if it is unknown."""
-    directory = shops.where(F.col("domain") != "").groupBy("domain").agg(F.min("id").alias("shop_id"))
-    return rows.join(directory, "domain", "left")
+def shop_directory(shops: DataFrame) -> DataFrame:
+    """Each known ``domain`` with its ``shop_id``, the lowest if it was entered twice."""
+    return shops.where(F.col("domain") != "").groupBy("domain").agg(F.min("id").alias("shop_id"))
 
 
 def with_shop(rows: DataFrame, shops: DataFrame) -> DataFrame:
-    """Add the ``domain`` of each row's ``url`` and its ``shop_id``."""
-    return with_shop_id(rows.withColumn("domain", url_domain("url")), shops)
+    """Add the ``domain`` of each row's ``url``, and its ``shop_id`` or null."""
+    return look_up(rows.withColumn("domain", url_domain("url")), shop_directory(shops), ["domain"])
+
+
+def with_shop_id(per_domain: DataFrame, shops: DataFrame) -> DataFrame:
+    """Figures with one row per ``domain``, with the ``shop_id`` or null as their second column."""
+    figures = per_domain.drop("domain").columns
+    return per_domain.join(shop_directory(shops), "domain", "left").select("domain", "shop_id", *figures)
 
 
 def shop_encoding(rows: DataFrame, shops: DataFrame) -> DataFrame:
@@ -45,9 +47,9 @@ def shop_encoding(rows: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def with_shop_index(rows: DataFrame, encoding: DataFrame) -> DataFrame:
-    """Add the columns of a ``shop_encoding``; they are null for a shop that it has not seen."""
-    encoded = encoding.withColumnRenamed("shop_id", "_shop_id")
-    return rows.join(encoded, F.col("shop_id").eqNullSafe(F.col("_shop_id")), "left").drop("_shop_id")
+    """Add the columns of a stored ``shop_encoding``; they are null for a shop that it has not seen."""
+    key = {"_has_shop": F.isnotnull("shop_id"), "_shop": F.zeroifnull("shop_id")}
+    return look_up(rows.withColumns(key), encoding.withColumns(key).drop("shop_id"), list(key)).drop(*key)
 
 
 def with_shop_one_hot(rows: DataFrame, encoding: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join that spreads its hot keys over many tasks."""
+"""Joins that no hot key can pile up in one task."""
 
 import math
 from collections.abc import Sequence
@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricesift.session import small_table
+from pricesift.session import small_table, stored_bytes
 
+MOST_BROADCAST_BYTES = 10 * 2**20
 ROWS_PER_LANE = 100_000
 LANES_PER_PARTITION = 16
 # The heaviest keys are split; a key beyond them holds less than a ten-thousandth of the rows and joins as usual.
@@ -35,11 +36,26 @@ def join_hot_keys(
     lane_counts = [(*key, min(math.ceil(size / ROWS_PER_LANE), most_lanes)) for *key, size in hot]
     lanes = F.broadcast(small_table(spark, lane_counts, sizes.schema.toDDL()).toDF(*keys, "_lanes"))
     lane_count = F.coalesce("_lanes", F.lit(1))
+    repeated = few.join(lanes, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
+
+    # Null has no partners, but a right join keeps its rows, so it needs lanes like any other key.
+    hot_keys = [f"_hot_{key}" for key in keys]
+    same_key = [F.col(key).eqNullSafe(F.col(hot_key)) for key, hot_key in zip(keys, hot_keys)]
+    sized = many.join(lanes.toDF(*hot_keys, "_lanes"), same_key, "left")
     # The partition separates rows that are equal throughout. Unlike a random number, it is the same on a retry.
     lane = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), lane_count)
-    dealt = many.join(lanes, keys, "left").withColumn("_lane", lane).drop("_lanes")
-    repeated = few.join(lanes, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
+    dealt = sized.withColumn("_lane", lane).drop("_lanes", *hot_keys)
 
     joined = repeated.join(dealt.withColumn("_paired", F.lit(True)), [*keys, "_lane"], how)
     is_empty_lane = F.col("_lanes").isNotNull() & F.col("_paired").isNull()
     return joined.where(~is_empty_lane).drop("_lanes", "_lane", "_paired")
+
+
+def look_up(rows: DataFrame, directory: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``directory``, which has one row per key of a stored table; null for an unknown key.
+
+    The directory is broadcast while that table is small, so that ``rows`` stay where they are.
+    """
+    if stored_bytes(directory) <= MOST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(directory), list(keys), "left")
+    return join_hot_keys(directory, rows, keys, "right")

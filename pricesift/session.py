@@ -74,14 +74,19 @@ def task_count(rows: int, rows_per_task: tuple[int, int]) -> int:
     return max(1, min(_TASKS_FOR_SMALL_INPUTS, rows // fewest), math.ceil(rows / most))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of all files behind ``rows``, known without running anything. An unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of ``scan`` ahead of expensive per-row work.
 
     Only an input too small to be split for half of the cores is shuffled, so a large table is read in place.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
-    return scan.repartition(cores, *keys) if 2 * stored_bytes < cores * _SMALLEST_SPLIT_BYTES else scan
+    return scan.repartition(cores, *keys) if 2 * stored_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def map_concurrently(

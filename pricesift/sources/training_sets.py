@@ -13,7 +13,7 @@ _CANDIDATE = ["raw_data_id", "cand_ord"]
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
-    """``rows`` with a unique ``row_id``: their own, else one that follows page and candidate, else the stored order."""
+    """``rows`` with a unique ``row_id``: their own, else one that follows page and candidate, else the order read."""
     if "row_id" in rows.columns:
         return rows
     if "cand_ord" not in rows.columns:

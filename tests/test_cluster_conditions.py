@@ -1,14 +1,17 @@
-"""Results stay the same when tasks fail and run again, and scratch data goes where every executor sees it."""
+"""What a cluster adds to local mode: failing tasks, workers without the package, and a shared scratch folder."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 
 from pricesift.errors import InputError
-from pricesift.operators import sampling, skew
+from pricesift.models import network
+from pricesift.operators import neighbours, sampling, skew
+from pricesift.operators.candidates import find_candidates
 from pricesift.operators.features import drop_invalid
-from pricesift.operators.neighbours import nearest_other_rows
 from pricesift.operators.ordering import with_position
 from pricesift.plans.inputs import table
 from pricesift.session import shared_folder
@@ -20,7 +23,7 @@ from tests.helpers import assert_same_rows
     [
         sampling.split_pages,
         sampling.oversample,
-        nearest_other_rows,
+        neighbours.nearest_other_rows,
         lambda rows: with_position(rows, ["depth", "row_id"], "position"),
     ],
 )
@@ -36,6 +39,17 @@ def test_first_attempts_may_fail(spark, small_data, as_on_a_cluster, monkeypatch
     assert_same_rows(operator(unreliable), operator(rows))
 
 
+def test_workers_need_no_copy_of_the_package(tmp_path):
+    shipped = cloudpickle.dumps([find_candidates.__wrapped__, network._ShardPass, neighbours._Router])
+    worker = """
+import pickle, sys, pyarrow
+sys.modules["pricesift"] = None
+find_candidates, *_ = pickle.load(sys.stdin.buffer)
+assert len(find_candidates(pyarrow.array(["<b>5</b>"]), pyarrow.array(["7"])).flatten()) == 2
+"""
+    subprocess.run([sys.executable, "-c", worker], input=shipped, cwd=tmp_path, check=True)
+
+
 def cluster_session(settings: dict[str, str], chosen: list[str]) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     return SimpleNamespace(sparkContext=context, conf=settings)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricesift.operators import skew
 from pricesift.operators.ordering import with_earlier_max, with_position
 from pricesift.operators.quantiles import grouped_median, values_at_ranks
-from pricesift.plans import scores, trackers, training_data, tuning
+from pricesift.plans import pages, scores, trackers, training_data, tuning
 from pricesift.plans.statements import statement
 from pricesift.session import small_table
 from tests.helpers import assert_same_rows, final_plan, run_sql
@@ -80,16 +80,18 @@ def test_a_join_with_hot_keys_equals_the_plain_join(spark, monkeypatch, how):
     assert_same_rows(skew.join_hot_keys(few, many, ["key"], how), few.join(many, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, monkeypatch):
+@pytest.mark.parametrize(("key", "how"), [(1, "left"), (None, "right")])
+def test_a_hot_key_is_spread_over_tasks(spark, monkeypatch, key, how):
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 100)
-    many = spark.range(10_000).withColumn("key", F.lit(1))
-    joined = skew.join_hot_keys(small_table(spark, [(1,), (2,)], "key int"), many, ["key"], "left")
+    many = spark.range(10_000).withColumn("key", F.lit(key).cast("int"))
+    joined = skew.join_hot_keys(small_table(spark, [(1,), (2,)], "key int"), many, ["key"], how)
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 3000
 
 
 @pytest.mark.parametrize(
     "query",
     [
+        pages.page_shop_lookup,
         scores.champion_challenger,
         trackers.tracker_price_history,
         training_data.encode_shops,
@@ -98,7 +100,8 @@ def test_a_hot_key_is_spread_over_tasks(spark, monkeypatch):
     ],
 )
 def test_results_hold_without_broadcasts_and_in_many_partitions(spark, data, monkeypatch, query):
-    monkeypatch.setattr(skew, "ROWS_PER_LANE", 100)
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 10)
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 0)
     assert_same_rows(query(spark, data), run_sql(data, statement(query.__name__)), 1e-10)
 
 
