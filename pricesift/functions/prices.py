@@ -24,9 +24,10 @@ def parse_price(text: Column | str) -> Column:
     kind groups digits: ``2.149,50 €`` and ``$2,149.50`` give 2149.5, ``2,149`` gives 2.149, ``2.480.000`` null.
     """
     kept = F.regexp_replace(text, r"[^\p{Nd},.-]+", "")
-    decimal_comma = kept.rlike(r",[^,.]*+\z")
-    plain = F.when(decimal_comma, F.translate(kept, ",.", ".")).otherwise(F.replace(kept, F.lit(",")))
-    number = first_match(F.translate(plain, _FOREIGN_DIGITS, _ASCII_DIGITS), r"^-?(?:\d++\.?\d*+|\.\d++)\z")
+    # The last separator becomes "D" if it is the only one of its kind. If it is not, only the "D" is left.
+    marked = F.regexp_replace(kept, r"^(?:(?:([^,]*+),|([^.]*+)\.)([^,.]*+)\z|[^,.]*+.+)", "$1$2D$3")
+    plain = F.translate(marked, _FOREIGN_DIGITS + "D,.", _ASCII_DIGITS + ".")
+    number = first_match(plain, r"^-?(?:\d++\.?\d*+|\.\d++)\z")
     return finite(number.cast("double"))
 
 

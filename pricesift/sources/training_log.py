@@ -1,8 +1,9 @@
 """The append-only CSV log of training runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pricesift.session import map_concurrently
 from pricesift.sources.ledger import Ledger, new_version
 from pricesift.sources.tables import TABLES, as_ddl, read_csv, require_columns, write_csv
 
@@ -35,16 +36,27 @@ class TrainingLog:
         """All entries."""
         return self._read(list(self._parts))
 
-    def append(self, entries: DataFrame) -> None:
-        """Add those ``entries`` whose ``entry_no`` is not logged yet, so that a batch may be handed in again."""
+    def append(self, entries: DataFrame, batch: Column | None = None) -> list:
+        """Add those ``entries`` whose unique ``entry_no`` is not logged yet, so that they may be handed in again.
+
+        Each value of ``batch`` is committed on its own, in ascending order. Returns those values.
+        """
         entries = require_columns(entries, COLUMNS, "The batch of training runs")
-        first, last = entries.agg(F.min("entry_no"), F.max("entry_no")).first()
-        if first is None:
-            return
-        if overlapping := [part for part, (low, high) in self._parts.items() if low <= last and first <= high]:
-            entries = entries.join(self._read(overlapping), "entry_no", "left_anti")
-            if entries.isEmpty():
-                return
-        part = new_version()
-        write_csv(entries, f"{self._location}/{part}")
-        self._ledger.commit(parts=self._parts | {part: [first, last]})
+        batch = F.lit("") if batch is None else batch
+        batches = sorted(entries.groupBy(batch).agg(F.min("entry_no"), F.max("entry_no")).collect())
+        logged = self._parts
+
+        def write(batch_and_range: Row) -> dict[str, list[int]]:
+            value, first, last = batch_and_range
+            new = entries.where(batch == value)
+            if overlapping := [part for part, (low, high) in logged.items() if low <= last and first <= high]:
+                new = new.join(self._read(overlapping), "entry_no", "left_anti")
+                if new.isEmpty():
+                    return {}
+            part = new_version()
+            write_csv(new, f"{self._location}/{part}")
+            return {part: [first, last]}
+
+        for written in filter(None, map_concurrently(self._spark, write, batches)):
+            self._ledger.commit(parts=self._parts | written)
+        return [value for value, _, _ in batches]

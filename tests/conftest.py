@@ -1,11 +1,13 @@
 """The shared session and sample data."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from pricesift.session import build_session
+from tests.helpers import dicts
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,29 @@ def data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="module")
+def started_queries():
+    with ThreadPoolExecutor(6) as pool:
+        yield pool, {}
+
+
+@pytest.fixture
+def result_on(request, spark, started_queries):
+    """A function that gives the rows of the test's ``query`` parameter on a data folder.
+
+    Small queries mostly wait, so the first case of a test starts the queries of all its selected cases.
+    """
+    pool, started = started_queries
+
+    def rows(data_dir: str) -> list[dict]:
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(lambda query: dicts(query(spark, data_dir)), case.callspec.params["query"])
+        return started[request.node].result()
+
+    return rows
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""

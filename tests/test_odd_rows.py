@@ -96,13 +96,13 @@ def no_data(spark, tmp_path_factory) -> str:
         tuning.tuning_top_results,
     ],
 )
-def test_odd_rows_agree_with_the_statement(spark, odd_data, query):
-    assert_same_rows(query(spark, odd_data), run_sql(odd_data, statement(query.__name__)), 1e-10)
+def test_odd_rows_agree_with_the_statement(result_on, odd_data, query):
+    assert_same_rows(result_on(odd_data), run_sql(odd_data, statement(query.__name__)), 1e-10)
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables_give_empty_results(spark, no_data, query):
-    assert len(query(spark, no_data).collect()) == (4 if query is training_data.feature_profile else 0)
+def test_empty_tables_give_empty_results(result_on, no_data, query):
+    assert len(result_on(no_data)) == (4 if query is training_data.feature_profile else 0)
 
 
 def test_without_a_champion_every_challenger_is_promoted(spark, odd_data):

@@ -10,8 +10,8 @@ from tests.helpers import assert_same_rows, run_sql
 SUM_TOLERANCE = 1e-10
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_agrees_with_its_statement(spark, data, name):
-    expected = run_sql(data, statement(name))
+@pytest.mark.parametrize("query", [QUERIES[name] for name in stated_queries()])
+def test_query_agrees_with_its_statement(result_on, data, query):
+    expected = run_sql(data, statement(query.__name__))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data), expected, SUM_TOLERANCE)
+    assert_same_rows(result_on(data), expected, SUM_TOLERANCE)
