@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pricesift.models.base import UNSCALED, FeatureSet, Model
-from pricesift.operators.neighbours import NEIGHBOURS, reference_points, with_vote
+from pricesift.operators.neighbours import NEIGHBOURS, eligible_points, with_vote
 from pricesift.session import materialize
 
 
@@ -15,7 +15,7 @@ class NeighbourVote(Model):
     """Scores a candidate by the share of matches among its nearest training rows."""
 
     kind = "neighbour_vote"
-    reference: DataFrame
+    training: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, k: int = NEIGHBOURS) -> "NeighbourVote":
@@ -23,10 +23,10 @@ class NeighbourVote(Model):
         return cls(UNSCALED, {"k": k}, UNSCALED.derive(rows))
 
     def _score(self, rows: DataFrame) -> DataFrame:
-        return with_vote(materialize(rows), self.reference, self.params["k"])
+        return with_vote(materialize(rows), self.training, self.params["k"])
 
     def _save_state(self, spark: SparkSession, folder: str) -> None:
-        reference_points(self.reference, self.params["k"]).write.parquet(folder)
+        eligible_points(self.training, self.params["k"]).write.parquet(folder)
 
     @classmethod
     def load_state(cls, spark: SparkSession, folder: str, features: FeatureSet, params: dict[str, Any]) -> Model:

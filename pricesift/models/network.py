@@ -24,7 +24,7 @@ from pricesift.operators.sampling import LABEL, SEED, TEST, VALIDATION, draw
 from pricesift.session import materialize, task_count
 
 SHARD_SIZES = (4_000, 500_000)
-# Shard results are averaged in groups of this many, so no task and not the driver ever holds more.
+# Shard results are averaged in groups of this many, so no process ever holds more.
 AVERAGED_AT_ONCE = 16
 # Bounds the weights that travel to each task at 16 MB. Beyond this many shops, several share a vector.
 SHOP_VECTOR_LIMIT = 250_000

@@ -1,8 +1,8 @@
 """A nearest-neighbour join in which both sides may be of any size.
 
-1. Equal feature vectors are collapsed. A query vector is answered once, and of equal reference rows only the k
+1. Equal feature vectors are collapsed. A query vector is answered once, and of equal training rows only the k
    with the lowest ``row_id`` can ever be chosen. No vector is hot after that.
-2. A sample of bounded size cuts the feature space into cells with similar numbers of reference points.
+2. A sample of bounded size cuts the feature space into cells with similar numbers of training points.
 3. A query's k-th nearest sampled point limits how far its true neighbours can be. The query goes to each cell
    within that reach, which is mostly its own alone. A cell with too many queries is served by several tasks.
 4. Each task searches its cell, and the answers of a query's cells are merged.
@@ -27,11 +27,11 @@ from pricesift.operators.skew import join_hot_keys
 from pricesift.session import materialize, task_count
 
 NEIGHBOURS = 3
-# The fewest and the most reference points that a cell aims for, and likewise the queries of a task.
+# The fewest and the most training points that a cell aims for, and likewise the queries of a task.
 CELL_SIZES = (8_000, 250_000)
 QUERIES_PER_TASK = (8_000, 250_000)
 SAMPLE_PER_CELL = 256
-# No more than about this many vectors of each side reach the driver. Those of the points, 32 MB, go to every task.
+# No more than about this many vectors of each side are collected. Those of the points, 32 MB, go to every task.
 SAMPLE_LIMIT = 1_000_000
 
 _NEIGHBOURS_TYPE = "array<struct<squared_distance: double, row_id: bigint, label: int>>"
@@ -43,7 +43,7 @@ def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 @dataclass
 class _Router:
-    """Sends reference points and queries to the tasks that serve their cells."""
+    """Sends training points and queries to the tasks that serve their cells."""
 
     cells: Boxes
     sample: Boxes
@@ -111,20 +111,20 @@ def _search_cell(cell: pa.Table, k: int) -> pa.Table:
     return queries.append_column("neighbours", pa.ListArray.from_arrays(offsets, entries))
 
 
-def reference_points(rows: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+def eligible_points(rows: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The valid ``rows`` that can be among any query's ``k`` nearest: the first ``k`` of each feature vector."""
     return top_per_group(rows, BASIC_FEATURES, ["row_id"], k).select(*BASIC_FEATURES, "row_id", LABEL)
 
 
-def with_neighbours(queries: DataFrame, reference: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:
-    """Add ``neighbours``: the ``k`` nearest reference rows as (squared_distance, row_id, label), nearest first.
+def with_neighbours(queries: DataFrame, training: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:
+    """Add ``neighbours``: the ``k`` nearest training rows as (squared_distance, row_id, label), nearest first.
 
     Both sides need valid ``BASIC_FEATURES``, which are compared unscaled; the lower ``row_id`` wins ties. Unless
     ``exact``, a query searches only its own cell, and may miss neighbours just across the border. ``queries`` is
     read twice, so materialize it if it is expensive.
     """
     distinct_queries = queries.groupBy(*BASIC_FEATURES).count()
-    both_sides = reference_points(reference, k).unionByName(distinct_queries, allowMissingColumns=True)
+    both_sides = eligible_points(training, k).unionByName(distinct_queries, allowMissingColumns=True)
     ticket = F.shiftrightunsigned(F.xxhash64(*BASIC_FEATURES, "row_id"), 1)
     vectors = materialize(both_sides.withColumn("ticket", ticket))
 
@@ -155,8 +155,8 @@ def nearest_other_rows(rows: DataFrame, k: int = NEIGHBOURS, exact: bool = True)
     )
 
 
-def with_vote(queries: DataFrame, reference: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Add ``proba``: the share of matches among each query's ``k`` nearest reference rows, null if there are none."""
+def with_vote(queries: DataFrame, training: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """Add ``proba``: the share of matches among each query's ``k`` nearest training rows, null if there are none."""
     labels = F.col("neighbours.label")
     share = F.try_divide(F.size(F.array_remove(labels, 0)), F.size(labels))
-    return with_neighbours(queries, reference, k).withColumn("proba", share).drop("neighbours")
+    return with_neighbours(queries, training, k).withColumn("proba", share).drop("neighbours")

@@ -20,7 +20,7 @@ def _into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _earlier_ranges(ranged: DataFrame, summary: Column, combine: Callable) -> Column:
-    """The combined ``summary`` of all ranges before a row's own. One value per range passes through the driver."""
+    """The combined ``summary`` of all ranges before a row's own. One value per range is collected."""
     summaries = ranged.groupBy(_RANGE).agg(summary.alias("summary"))
     by_range = dict(summaries.collect())
 

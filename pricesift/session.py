@@ -60,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows of figures as a DataFrame. Going through Arrow spares every use of it a round of Python workers."""
+    """A few rows of figures as a DataFrame. Made through Arrow, it needs no Python workers to be read."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 

@@ -151,17 +151,17 @@ def has_valid_features(row: dict) -> bool:
     return all(row[name] is not None and math.isfinite(row[name]) for name in FEATURES)
 
 
-def nearest(queries: list[dict], reference: list[dict], k: int) -> list[list[tuple[float, int, int]]]:
+def nearest(queries: list[dict], training: list[dict], k: int) -> list[list[tuple[float, int, int]]]:
     """Each query's (squared distance, row_id, label) of the nearest rows other than itself."""
-    reference = sorted(reference, key=lambda row: row["row_id"])
-    axes = np.array([[row[name] for row in reference] for name in FEATURES], float)
+    training = sorted(training, key=lambda row: row["row_id"])
+    axes = np.array([[row[name] for row in training] for name in FEATURES], float)
     answers = []
     for query in queries:
         with np.errstate(over="ignore"):
             squares = [(query[name] - axis) ** 2 for name, axis in zip(FEATURES, axes)]
             distances = squares[0] + squares[1] + squares[2] + squares[3]
-        limit = np.partition(distances, k)[k] if len(reference) > k else math.inf
+        limit = np.partition(distances, k)[k] if len(training) > k else math.inf
         near = sorted(np.flatnonzero(distances <= limit), key=distances.__getitem__)[: k + 1]
-        rows = [(float(distances[at]), reference[at]["row_id"], reference[at]["match_with_user"]) for at in near]
+        rows = [(float(distances[at]), training[at]["row_id"], training[at]["match_with_user"]) for at in near]
         answers.append([row for row in rows if row[1] != query.get("row_id")][:k])
     return answers

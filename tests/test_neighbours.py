@@ -63,8 +63,8 @@ def all_neighbours(rows: list[dict]) -> list[dict]:
     ]
 
 
-def votes(queries: list[dict], reference: list[dict]) -> list[float]:
-    return [sum(label for *_, label in near) / len(near) for near in brute_force.nearest(queries, reference, 3)]
+def votes(queries: list[dict], training: list[dict]) -> list[float]:
+    return [sum(label for *_, label in near) / len(near) for near in brute_force.nearest(queries, training, 3)]
 
 
 @pytest.fixture
@@ -81,13 +81,13 @@ def points(most: int):
 
 @settings(max_examples=200, database=None, deadline=None)
 @given(points(60), points(10), st.booleans())
-def test_boxes_find_the_nearest_points_and_break_ties_by_index(reference, queries, fill_space):
-    found = Boxes(reference, leaf_size=2, fill_space=fill_space).nearest(queries, 3)
+def test_boxes_find_the_nearest_points_and_break_ties_by_index(training, queries, fill_space):
+    found = Boxes(training, leaf_size=2, fill_space=fill_space).nearest(queries, 3)
     rows = [
-        dict(zip(brute_force.FEATURES, point), row_id=index, match_with_user=0) for index, point in enumerate(reference)
+        dict(zip(brute_force.FEATURES, point), row_id=index, match_with_user=0) for index, point in enumerate(training)
     ]
     expected = brute_force.nearest([dict(zip(brute_force.FEATURES, query)) for query in queries], rows, 3)
-    assert [[(match.real, match.imag, 0) for match in matches[: len(reference)]] for matches in found] == expected
+    assert [[(match.real, match.imag, 0) for match in matches[: len(training)]] for matches in found] == expected
 
 
 def test_sample_rows(spark, data):
@@ -124,10 +124,10 @@ def test_approximate_search_is_complete_repeatable_and_mostly_right(spark, tmp_p
 
 def test_votes_on_pages(spark, small_data, many_small_cells):
     captured = stored(small_data, "raw_data")
-    reference = list(filter(brute_force.has_valid_features, stored(small_data, "training_rows")))
+    training = list(filter(brute_force.has_valid_features, stored(small_data, "training_rows")))
     numeric = [each for page in captured for each in brute_force.numeric_candidates(page)]
     scored = [
-        each | {"proba": proba, "tag": each["tag"] or None} for each, proba in zip(numeric, votes(numeric, reference))
+        each | {"proba": proba, "tag": each["tag"] or None} for each, proba in zip(numeric, votes(numeric, training))
     ]
     ranked = {
         page: sorted(own, key=lambda each: -each["proba"])
