@@ -1,4 +1,4 @@
-"""Everything that starts from page markup, against a brute-force version on the sample pages."""
+"""Everything that starts from page markup, against a brute-force version on sample and on odd pages."""
 
 from collections import Counter, defaultdict
 
@@ -8,10 +8,16 @@ from pricesift.plans import candidates, pages, streams
 from tests import brute_force
 from tests.brute_force import pick
 from tests.helpers import assert_same_rows, dicts, final_plan, stored, write_table
+from tests.odd_pages import write_odd_pages
 
 KEY = ("raw_data_id", "cand_ord")
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data(request, spark, data, tmp_path_factory):
+    return data if request.param == "sample" else write_odd_pages(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(scope="module")
 def captured(data):
     return stored(data, "raw_data")

@@ -1,5 +1,6 @@
 """Queries on small hand-made tables with ties, gaps and invalid values, and on empty ones."""
 
+import json
 import math
 import random
 from datetime import UTC, datetime
@@ -54,7 +55,17 @@ def odd_data(spark, tmp_path_factory) -> str:
     lonely = [{"row_id": -1, "model_name": "lonely", "proba": 1.0}]
     settings = table(150, solver=["adam", "sgd", 3], learning_rate_init=[0, 0.1, 2e-07], top3=[0, 0.1, 0.2, 0.3])
     logs = {log: [line for each in settings[log::30] for line in result_lines(**each)] for log in range(30)}
+    records = table(
+        240,
+        raw_data_id=[None, *range(60)],
+        url=[None, "", "http://a", "http://B/" + "🚚" * 120],
+        price_user=[None, 0, -999, 2.67, "19,99 €", "n/a"],
+        predicted_price=[None, 0, 2.675, 19.99, 20, "20"],
+        top_candidates=[None, [], [[0, 1]], [[-0.001, 0.0005], [1, 0], [20, 0], [2.675, 0], [19.99, 0]]],
+    )
+    runs = {run_id: [json.dumps(record) for record in records[start::3]] for start, run_id in enumerate("abc")}
 
+    write_table(folder, "prediction_lines", numbered_lines("run_id", runs))
     write_table(folder, "training_rows", rows)
     write_table(folder, "candidate_scores", chance.choices(given, k=2500) + lonely)
     write_table(folder, "shops", table(7, "id", domain=[None, "", "a", "B", "🚚", "ｚ"]))
@@ -81,6 +92,12 @@ def no_data(spark, tmp_path_factory) -> str:
     "query",
     [
         *(query for query in QUERIES if query.__module__ in (scores.__name__, trackers.__name__)),
+        predictions.accuracy_by_shop,
+        predictions.evaluate_latest_predictions,
+        predictions.prediction_report,
+        predictions.prediction_run_changes,
+        predictions.prediction_run_errors,
+        predictions.upsert_current_predictions,
         streams.stream_top_candidates,
         training_data.basic_features,
         training_data.extended_features,

@@ -2,6 +2,9 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +13,7 @@ from pricesift.plans import candidates, streams
 from pricesift.plans.inputs import table_path
 from pricesift.plans.statements import statement
 from pricesift.sources.batch_table import BatchTable
+from pricesift.sources.tables import read_table
 from pricesift.streaming.logs import stream_tuning_best
 from pricesift.streaming.pages import stream_coverage, stream_training_rows
 from pricesift.streaming.runner import Pace
@@ -68,3 +72,30 @@ def test_top_candidates_with_every_score_repeated(small_data, run_with_stops):
 def test_tuning_results_with_every_line_repeated(small_data, run_with_stops):
     found = run_with_stops(stream_tuning_best, "tuning_log_lines", stored(small_data, "tuning_log_lines") * 2)
     assert_same_rows(found, run_sql(small_data, statement("stream_tuning_best")))
+
+
+def wait_until(condition, seconds: float = 60) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_a_running_stream_takes_up_new_files(spark, tmp_path):
+    def deliver(page_id: int) -> None:
+        page = {"id": page_id, "created_at": datetime(2025, 1, 1, tzinfo=UTC)}
+        os.link(write_table(tmp_path, "raw_data", [page], f"{page_id}.parquet"), tmp_path / "in" / f"{page_id}.parquet")
+
+    (tmp_path / "in").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_coverage, spark, f"{tmp_path}/in", f"{tmp_path}/out", Pace(every_seconds=1))
+        wait_until(lambda: spark.streams.active)
+        (query,) = spark.streams.active
+        try:
+            for pages in (1, 2):
+                deliver(pages)
+                wait_until(lambda count=pages: sum(batch.numInputRows for batch in query.recentProgress) >= count)
+                assert read_table(spark, f"{tmp_path}/out").first().page_count == pages
+        finally:
+            query.stop()
+        assert job.result().rows.first().page_count == 2
