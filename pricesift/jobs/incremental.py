@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesift.errors import InputError
 from pricesift.sources.batch_table import BatchTable
 from pricesift.sources.table_kinds import TableKind
 from pricesift.sources.text_lines import StampedLines
@@ -17,8 +18,11 @@ def apply_new_batches(
 
     ``prepare`` turns lines into rows of the table, and keeps their batch column and the batches apart.
     """
+    batch_ids = source.ids()
+    if batch_ids == [""] and not source.is_table:
+        raise InputError("Files need a YYYYMMDD-HHMMSS stamp in their path, so that new ones can be told from old.")
     existing = BatchTable.open(spark, output)
-    pending = sorted(set(source.ids()) - set(existing.applied if existing else []))
+    pending = sorted(set(batch_ids) - set(existing.applied if existing else []))
     rows = prepare(source.read(pending))
     table = BatchTable(spark, output, kind, rows.schema)
     table.apply({batch_id: rows.where(F.col(source.batch_column) == batch_id) for batch_id in pending})

@@ -16,7 +16,7 @@ from pricesift.functions.numbers import flag
 from pricesift.functions.prices import parse_price
 from pricesift.functions.signals import has_euro_or_dollar
 from pricesift.functions.text import or_empty, text_length
-from pricesift.operators.markup import Place, close_elements, digit_texts
+from pricesift.operators.markup import close_elements, digit_texts, with_roots
 from pricesift.operators.responses import price_leaves, strict_decoder
 
 HTML = "html"
@@ -38,9 +38,9 @@ def _texts(column: pa.Array) -> list[str]:
 @on_arrow_batches(_CANDIDATES)
 def find_candidates(content_html: pa.Array, xhrs: pa.Array) -> pa.Array:
     """Each page's list of candidates: those of its markup, then those of its JSON responses."""
-    root, decoder = Place(), strict_decoder()
+    decoder = strict_decoder()
     found, page_ends = [], [0]
-    for markup, responses in zip(_texts(content_html), _texts(xhrs)):
+    for (markup, root), responses in zip(with_roots(_texts(content_html)), _texts(xhrs)):
         if markup:
             found += [(text, at.tag, at.css_class, at.depth, None) for text, at in digit_texts(markup, root)]
         if responses:
@@ -53,8 +53,7 @@ def find_candidates(content_html: pa.Array, xhrs: pa.Array) -> pa.Array:
 
 @on_arrow_batches(_CLOSED_PAGE)
 def _close_pages(content_html: pa.Array) -> pa.Array:
-    root = Place()
-    return pa.array([close_elements(markup, root) for markup in _texts(content_html)], _CLOSED_PAGE)
+    return pa.array([close_elements(markup, root) for markup, root in with_roots(_texts(content_html))], _CLOSED_PAGE)
 
 
 def source_of(candidate: Column) -> Column:

@@ -5,6 +5,7 @@ up to its nearest open match, or nothing. Doctypes, CDATA and an unfinished last
 """
 
 import re
+from collections.abc import Iterable, Iterator
 from html import escape, unescape
 from itertools import accumulate
 
@@ -14,6 +15,7 @@ VOID_ELEMENTS = frozenset(
     "area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split()
 )
 CODE_ELEMENTS = ("script", "style")
+CHARACTERS_PER_ROOT = 8_000_000
 
 _ASSIGNMENT = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)"""
 _ATTRIBUTES = rf"(?:[^>=/]+|/(?!>)|{_ASSIGNMENT})*+"
@@ -107,7 +109,17 @@ class Place(dict):
         return self if known is place else known
 
 
-def _steps(markup: str) -> zip:
+def with_roots(pages: Iterable[str]) -> Iterator[tuple[str, Place]]:
+    """Each page's markup with a root to share. A new one every few megabytes limits what is remembered."""
+    root, characters = Place(), 0
+    for markup in pages:
+        if characters > CHARACTERS_PER_ROOT:
+            root, characters = Place(), 0
+        characters += len(markup)
+        yield markup, root
+
+
+def _steps(markup: str) -> Iterator[tuple[str, str]]:
     """Each run of text with the token that ends it."""
     parts = iter([*_TOKEN.split(markup), ""])
     return zip(parts, parts)

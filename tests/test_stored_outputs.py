@@ -95,6 +95,21 @@ def test_batches_may_come_late_and_again(spark, small_data, tmp_path, job, table
     assert_same_rows(read_table(spark, f"{tmp_path}/out"), rows)
 
 
+def test_export_files_are_merged_as_they_appear_and_need_a_stamp(spark, tmp_path):
+    def merge_with(name: str, url: str) -> list:
+        (tmp_path / "in" / name).write_text(json.dumps({"id": 1, "url": url}) + "\n{\n")
+        return pages.merge_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out").rows.select("url").collect()
+
+    (tmp_path / "in").mkdir()
+    with pytest.raises(InputError, match="stamp"):
+        merge_with("pages.jsonl", "a")
+    assert merge_with("pages_20240101-000000.jsonl", "b") == [("b",)]
+    assert merge_with("pages_20240202-000000.jsonl", "c") == [("c",)]
+    assert read_table(
+        spark, f"{tmp_path}/out/quarantine"
+    ).select("line_no", "status").collect() == [(2, "bad_json")] * 2
+
+
 def test_a_refresh_relabels_erases_and_keeps_pages(spark, tmp_path):
     def page(number: int, price: str) -> str:
         return json.dumps({"id": number, "price_user": price, "content_html": "<b>5</b><i>7</i>"})
