@@ -1,14 +1,25 @@
 """Each corpus operator, with its production settings, over the whole of its table in a data folder."""
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesift.llm import bpe
+from pricesift.llm.extraction import extract_main_text
 from pricesift.llm.language import fit_language_model, identify_languages
+from pricesift.llm.lm_scoring import score_documents
 from pricesift.llm.packing import bucket_batches, with_word_tokens
+from pricesift.llm.prefix_forest import nearest_by_inner_product
 from pricesift.llm.quality import judge_quality
 from pricesift.llm.secret_scan import GENERIC_RULES, find_secrets
 from pricesift.llm.simhash import near_duplicate_groups
-from pricesift.session import spread
+from pricesift.llm.warc import read_archives, resolve_revisits, write_archives
+from pricesift.session import spread, work_folder
+
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +27,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id")
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the one of ``folds`` parts that models do not learn from. Without an id it is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
@@ -38,6 +53,53 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 
+def forest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty embeddings with the largest inner product, for each one whose id is divisible by twenty."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_by_inner_product(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a model that has not seen the held-out seventh."""
+    return score_documents(documents(spark, data_dir), _held_out(7))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page."""
+    return extract_main_text(_pages(spark, data_dir))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    ranks = bpe.read_ranks(VOCABULARY, tokenizer_dir)
+    decoder = bpe.Decoder(ranks)
+
+    # Spark runs this in the encoder's own Python worker, so the ids never travel to the JVM and back.
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            columns = {
+                "n_tokens": lists.value_lengths().cast(pa.int64()),
+                "ids_sha256": [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists],
+                "decoded_sha256": [sha256(raw).hexdigest() for raw in decoder.decode(lists).to_pylist()],
+            }
+            yield pa.record_batch(columns).to_struct_array()
+
+    return documents(spark, data_dir).select("doc_id", F.inline(F.array(digests(bpe.encode("text", ranks)))))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as it is read back from archives: its type, and the size and digest of its full payload."""
+    folder = work_folder(spark, "archives")
+    write_archives(_pages(spark, data_dir), folder)
+    measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
+    records = read_archives(spark, folder).withColumns(measures)
+    measured = records.select("page_id", *measures, "record_type", "record_id", "refers_to", "segments", "problem")
+    return resolve_revisits(measured, list(measures)).select(
+        "page_id", *measures, "record_type", F.col("original_page_id").alias("refers_to"), "segments", "problem"
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's numbers of generic secrets, a digest of their spans, and the spans of all kinds as text."""
 

@@ -1,5 +1,6 @@
-"""Running a function of one text over a table, a bounded number of bytes at a time."""
+"""Running a function of one text or row over a table, a bounded number of bytes at a time."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from pricesift.session import work_folder
@@ -53,6 +54,23 @@ def append_per_text(rows: DataFrame, name: str, schema: str, read: Callable[[byt
     return rows.drop(*result.names).select("*", F.inline(F.array(F.arrow_udf(read_texts, result)(utf8(name)))))
 
 
+def map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    """Let ``convert`` turn a stream of rows into rows of ``schema``, which leave Python as their bytes pile up."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for row in convert(entry.as_py() for batch in batches for entry in batch.to_struct_array()):
+            pending.append(row)
+            size += sum(map(sys.getsizeof, row.values()))
+            if size > BLOCK_SIZE:
+                yield pa.RecordBatch.from_pylist(pending, fields)
+                pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, fields)
+
+    return rows.mapInArrow(convert_batches, schema)
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` as Parquet in the shared folder: unlike a checkpoint, it has a size and is read by column."""
     folder = work_folder(rows.sparkSession, label)
