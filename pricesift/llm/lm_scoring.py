@@ -28,7 +28,8 @@ _LONGEST_COMMON_WORD = 48
 _TEXT_BYTES_AT_ONCE = 2**22
 # Each symbol counts as seen this many more times, spread over the states by their size.
 _SMOOTHING = 2.0
-_FIRST_STAY = 0.95
+# The chance, before training, of a move to any state at random.
+_FIRST_JUMP = 0.05
 _ENCODED = "symbols binary, log_counts double, n_common bigint, rare array<string>"
 
 
@@ -40,11 +41,11 @@ class MarkovTraining:
     Scoring never does.
     """
 
-    states: int = 8
-    iterations: int = 6
+    states: int = 12
+    iterations: int = 5
     state_words: int = 2**14
     common_words: int = 2**18
-    span: int = 4096
+    span: int = 1024
     seed: int = 42
 
     def __post_init__(self):
@@ -104,8 +105,9 @@ def _lexicon(counts: DataFrame, settings: MarkovTraining) -> _Lexicon:
     by_class = np.zeros((ENDING_CLASSES, 2), np.int64)
     for ending, *figures in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         by_class[ending] = figures
-    # The 1 is for the words that training has not seen.
-    class_masses = 1 + by_class.sum(axis=1) - np.bincount(symbols[: len(own)], own, ENDING_CLASSES)
+    # Unseen words count once in each class that training has met, and once for all other classes together.
+    unseen = np.where(by_class.any(axis=1), 1, 1 / ENDING_CLASSES)
+    class_masses = unseen + by_class.sum(axis=1) - np.bincount(symbols[: len(own)], own, ENDING_CLASSES)
     symbols[: len(own)] = ENDING_CLASSES + np.arange(len(own))
     masses = np.append(class_masses, own)
     return _Lexicon(common["word"].combine_chunks(), frequency, symbols, masses, *by_class.sum(axis=0).tolist())
@@ -166,12 +168,17 @@ def _estimate(counts: Markov, masses: np.ndarray) -> Markov:
     return Markov(start / start.sum(), transition / transition.sum(axis=1)[:, None], emission / emission.sum(axis=0))
 
 
+def _first_guess(masses: np.ndarray, settings: MarkovTraining) -> Markov:
+    """Half of the states tend to stay, and pick up languages and styles. The others move on, and pick up word order."""
+    random, states, quick = np.random.default_rng(settings.seed), settings.states, settings.states // 2
+    tastes, moves = random.gamma(1.0, 100.0, (len(masses), states)), np.eye(states)
+    moves[:quick, :quick] = random.dirichlet(np.full(quick, 0.3), quick) * (1 - np.eye(quick)) + 0.02
+    moves = (1 - _FIRST_JUMP) * moves / moves.sum(axis=1, keepdims=True) + _FIRST_JUMP / states
+    return _estimate(Markov(np.ones(states), 1000 * moves, tastes), masses)
+
+
 def _train(training: DataFrame, masses: np.ndarray, settings: MarkovTraining) -> Markov:
-    """States start out slow to change, with random tastes, and so pick up languages and styles within a few passes."""
-    states = settings.states
-    tastes = np.random.default_rng(settings.seed).gamma(1.0, 100.0, (len(masses), states))
-    moves = 1000 * (_FIRST_STAY * np.eye(states) + (1 - _FIRST_STAY) / states)
-    model = _estimate(Markov(np.ones(states), moves, tastes), masses)
+    model = _first_guess(masses, settings)
     for _ in range(settings.iterations):
         model = _estimate(_expected_counts(training, model, settings.span), masses)
     return model
@@ -215,7 +222,7 @@ def score_documents(docs: DataFrame, held_out: Column, settings: MarkovTraining
     model = _train(encoded.where("NOT held_out").select("symbols"), lexicon.masses, settings)
 
     # With each emission divided by its symbol's mass, a word's own factor is count + 1, as in the base score.
-    per_count = model._replace(emission=model.emission / lexicon.masses[:, None])
+    per_count = model._replace(emission=model.emission / np.maximum(lexicon.masses, 1)[:, None])
     schema = f"{encoded.drop('rare', 'symbols').schema.toDDL()}, n_tokens bigint, log_chain double"
     scored = encoded.drop("rare").mapInArrow(partial(_score, per_count), schema)
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0))
