@@ -1,12 +1,12 @@
 """Byte-level BPE as column functions: encoding, decoding, and editing a text that is already encoded."""
 
 import os
+from array import array
 from base64 import b64decode
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Whatever surrounds it, a space after a visible character starts a piece.
 _NEXT_CUT = regex.compile(r"(?<=\S) ")
 _PREVIOUS_CUT = regex.compile(r"(?r)(?<=\S) ")
-_REMEMBERED_BYTES = 2**26
-_BYTES_PER_ENTRY = 150
-_TEXT_BYTES_AT_ONCE = 2**20
+_TEXT_BYTES_AT_ONCE = 2**24
 
 
 def read_ranks(file_name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -41,31 +39,47 @@ def read_ranks(file_name: str, folder: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before every space beside a visible ASCII character. No piece reaches across such a cut."""
+    joined, ends = b"".join(texts.to_pylist()), np.append(0, pc.binary_length(texts).to_numpy().cumsum())
+    codes = np.frombuffer(joined, np.uint8)
+    is_visible, is_cut = (codes > 0x20) & (codes < 0x7F), np.zeros(len(codes) + 1, bool)
+    is_cut[1:-2] = (codes[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:])
+    is_cut[ends] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+    return pa.ListArray.from_arrays(cuts.searchsorted(ends), words)
+
+
 class Encoder:
-    """Encodes texts within one task, and remembers a bounded number of their pieces."""
+    """Encodes texts within one task."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks, self._table, self._split = ranks, PrefixTable(ranks), regex.compile(SPLIT_PATTERN).findall
-        self._known, self._known_bytes = {}, 0
-
-    def _learn(self, piece: str) -> None:
-        raw = piece.encode()
-        if raw in self._ranks:
-            ids = [self._ranks[raw]]
-        else:
-            self._table.rewrite(raw)
-            ids = self._table.ids()
-        self._known[piece] = pack(f"{len(ids)}i", *ids)
-        self._known_bytes += _BYTES_PER_ENTRY + len(raw) + 4 * len(ids)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. New pieces go through the table in sorted order, and so share their prefixes."""
-        pieces = [self._split(text, concurrent=False) for text in texts]
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        for piece in sorted(set().union(*pieces).difference(self._known)):
-            self._learn(piece)
-        return [np.frombuffer(b"".join(map(self._known.get, own)), np.int32) for own in pieces]
+
+    def ids(self, text: str) -> list[int]:
+        """The ids of one text. A piece that is a token stands for itself, and any other goes through the table."""
+        ids = []
+        for piece in map(str.encode, self._split(text, concurrent=False)):
+            if piece in self._ranks:
+                ids.append(self._ranks[piece])
+            else:
+                self._table.rewrite(piece)
+                ids += self._table.ids()
+        return ids
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of many texts. Each distinct word is encoded once, in sorted order, so most of its table stands."""
+        words = _words(texts)
+        coded = words.values.dictionary_encode()
+        order = pc.sort_indices(coded.dictionary)
+        ids, ends = array("i"), array("i", [0])
+        for word in coded.dictionary.take(order).to_pylist():
+            ids.fromlist(self.ids(word.decode(errors="replace")))
+            ends.append(len(ids))
+        in_order = pa.ListArray.from_arrays(np.array(ends), np.array(ids))
+        by_word = in_order.take(pc.sort_indices(order)).take(coded.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
 
 class Decoder:
@@ -92,8 +106,7 @@ def encode(text: str, ranks: Mapping[bytes, int]) -> Column:
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks)
         for block in blocks(batches, _TEXT_BYTES_AT_ONCE):
-            texts = [raw.decode(errors="replace") for raw in block.to_pylist()]
-            yield pa.array(encoder.encode(texts), pa.list_(pa.int32()))
+            yield from blocks([encoder.encode(block)])
 
     return F.arrow_udf(encode_texts, "array<int>")(utf8(text))
 
@@ -116,8 +129,7 @@ def _edited(encoder: Encoder, tokens: list[bytes], ids: list[int], where: slice,
     left, right = before.start() if before else 0, after.start() if after else len(text)
     offsets = [0, *accumulate(map(len, tokens))]
     first, last = (bisect_left(offsets, len(text[:cut].encode())) for cut in (left, right))
-    [middle] = encoder.encode([text[left:start] + replacement + text[end:right]])
-    return ids[:first] + middle.tolist() + ids[last:]
+    return ids[:first] + encoder.ids(text[left:start] + replacement + text[end:right]) + ids[last:]
 
 
 def edit(ids: Column, start: Column, end: Column, replacement: Column, ranks: Mapping[bytes, int]) -> Column:

@@ -8,7 +8,6 @@ The table of these tokens holds the encodings of all prefixes, and stays right w
 import math
 from collections.abc import Callable, Mapping
 from itertools import pairwise
-from os.path import commonprefix
 
 _REMEMBERED = 2**18
 _SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
@@ -85,8 +84,10 @@ class PrefixTable:
 
     def rewrite(self, text: bytes) -> None:
         """Make this the table of ``text``, keeping the entries before the first byte that differs."""
-        self.text = commonprefix((self.text, text))
-        kept = len(self.text)
+        shorter = min(len(self.text), len(text))
+        difference = int.from_bytes(self.text[:shorter]) ^ int.from_bytes(text[:shorter])
+        kept = shorter - (difference.bit_length() + 7) // 8
+        self.text = text[:kept]
         del self._last_tokens[kept + 1 :], self._stems[kept + 1 :]
         self.append(text[kept:])
 

@@ -4,6 +4,7 @@ import random
 from hashlib import sha256
 from struct import pack
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
-from pricesift.llm import bpe, queries
+from pricesift.llm import bpe, prefix_bpe, queries
 from pricesift.llm.prefix_bpe import PrefixTable
 from pricesift.session import small_table
 from tests.helpers import final_plan, stored
@@ -43,7 +44,8 @@ def encoder(ranks) -> bpe.Encoder:
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"], max_codepoint=0x7FF)) | st.sampled_from(PIECES)))
 def test_any_text(encoder, expected_ids, parts):
-    assert encoder.encode(["".join(parts)])[0].tolist() == expected_ids("".join(parts))
+    texts = ["".join(parts), *parts]
+    assert encoder.encode(pa.array(texts, pa.binary())).to_pylist() == list(map(expected_ids, texts))
 
 
 @settings(max_examples=200, deadline=None)
@@ -59,7 +61,7 @@ def test_any_order_of_ranks_through_rewrites_and_appends(tokens, texts):
 
 
 def test_odd_rows_round_trip(spark, ranks, expected_ids, monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 1000)
+    monkeypatch.setattr(prefix_bpe, "_REMEMBERED", 1000)
     monkeypatch.setattr(bpe, "_TEXT_BYTES_AT_ONCE", 100)
     docs = [*ODD_DOCS, (20, "a" * 20_001), (21, " " * 5000 + "x"), (22, "".join(PIECES)), (23, "\0")]
     encoded = with_clashes(docs_of(spark, docs), "ids").withColumn("ids", bpe.encode("text", ranks))
