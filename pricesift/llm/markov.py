@@ -71,20 +71,26 @@ def log10_likelihoods(model: Markov, sequences: Sequences) -> np.ndarray:
 
 def add_expected_counts(counts: Markov, model: Markov, sequences: Sequences) -> None:
     """The expectation step of Baum-Welch: add how often each start, transition and emission is expected to occur."""
+    states = len(model.start)
+    # One buffer serves all groups. Its rows are first the forward pass's beliefs and then the posteriors.
+    room = _TOKENS_AT_ONCE + sequences.lengths.max()
+    posteriors, emitted = np.empty((room, states)), np.empty(room, np.intp)
+    moves, emissions = np.zeros((states, states)), np.zeros(model.emission.size)
     for group in sequences.groups():
-        steps = list(_forward(model, sequences, group))
-        ahead, moves = np.empty((0, len(model.start))), np.zeros_like(model.transition)
-        for symbols, belief, chance in reversed(steps):
-            going_on, future = len(ahead), ahead @ model.transition.T
-            moves += belief[:going_on].T @ ahead
-            belief[:going_on] *= future
-            ahead = model.emission.take(symbols, axis=0)
+        steps, filled = [], 0
+        for symbols, belief, chance in _forward(model, sequences, group):
+            rows = slice(filled, filled := filled + len(symbols))
+            emitted[rows], posteriors[rows] = symbols, belief
+            steps.append((rows, chance))
+        ahead = np.empty((0, states))
+        for rows, chance in reversed(steps):
+            going_on, future = posteriors[rows][: len(ahead)], ahead @ model.transition.T
+            moves += going_on.T @ ahead
+            going_on *= future
+            ahead = model.emission.take(emitted[rows], axis=0)
             ahead /= chance[:, None]
-            ahead[:going_on] *= future
-        symbols, beliefs, _ = zip(*steps)
-        counts.start[:] += beliefs[0].sum(axis=0)
-        counts.transition[:] += moves * model.transition
-        emitted = np.concatenate(symbols, dtype=np.intp)
-        by_state = np.concatenate([belief.T for belief in beliefs], axis=1, out=np.empty((len(moves), len(emitted))))
-        for state, weights in enumerate(by_state):
-            counts.emission[:, state] += np.bincount(emitted, weights, len(model.emission))
+            ahead[: len(future)] *= future
+            np.add.at(emissions, (emitted[rows, None] * states + np.arange(states)).ravel(), posteriors[rows].ravel())
+        counts.start[:] += posteriors[: len(group)].sum(axis=0)
+    counts.transition[:] += moves * model.transition
+    counts.emission[:] += emissions.reshape(-1, states)
