@@ -11,7 +11,7 @@ from pricesift.operators.ordering import top_per_group
 from pricesift.operators.page_versions import EXPORT_LINE
 from pricesift.operators.sampling import LABEL, TRAIN
 from pricesift.operators.shops import shop_encoding, with_shop_index
-from pricesift.session import run_concurrently, spread
+from pricesift.session import materialize, run_concurrently, spread
 from pricesift.sources import page_exports
 from pricesift.sources.ledger import publishing
 from pricesift.sources.table_kinds import TRAINING_LISTS
@@ -42,10 +42,13 @@ def build_training_set(spark: SparkSession, pages: str, shops: str, output: str)
 
 def build_training_set_from_exports(spark: SparkSession, exports: str, shops: str, output: str) -> Outcome:
     """Build the labelled training set from JSON Lines exports, as Parquet and CSV, and quarantine bad lines."""
-    lines = _read_exports(spark, exports)
+    lines = page_exports.parse_lines(_read_exports(spark, exports))
     directory = read_table(spark, shops, TABLES["shops"])
-    rows, written = counting(labelling.training_set(page_exports.accepted_pages(lines), directory, EXPORT_LINE))
-    bad_lines, rejected = counting(page_exports.rejected_lines(lines))
+    # One small row per line, without the page's texts, serves both outputs.
+    lists = materialize(labelling.training_lists(lines, directory, page_exports.QUARANTINED))
+    unpacked = labelling.unpack_training_lists(lists)
+    rows, written = counting(unpacked.select(*EXPORT_LINE, *labelling.TRAINING_SET_COLUMNS))
+    bad_lines, rejected = counting(lists.where(F.isnull("raw_data_id")).select(*page_exports.QUARANTINED))
     with publishing(spark, output) as folder:
         stored, _ = run_concurrently(
             spark, lambda: _write_both_copies(rows, folder), lambda: write_parquet(bad_lines, f"{folder}/quarantine")

@@ -1,29 +1,44 @@
 """The common course of the jobs that keep a table current as exports or prediction runs arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
 from pricesift.sources.batch_table import BatchTable
-from pricesift.sources.table_kinds import TableKind
+from pricesift.sources.table_kinds import APPENDED, TableKind
 from pricesift.sources.text_lines import StampedLines
 
+_REJECTED = "<rejected lines>"
+
 
 def apply_new_batches(
-    spark: SparkSession, source: StampedLines, output: str, kind: TableKind, prepare: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    source: StampedLines,
+    output: str,
+    kind: TableKind,
+    prepare: Callable[[DataFrame], DataFrame],
+    quarantined: Sequence[str] = (),
 ) -> tuple[DataFrame, list[str]]:
     """Apply the batches of ``source`` that the table at ``output`` lacks. Returns the table and their ids.
 
-    ``prepare`` turns lines into rows of the table, and keeps their batch column and the batches apart.
+    ``prepare`` turns lines into rows of the table, and keeps their batch column and the batches apart. All new
+    batches are read and prepared in one pass. Rows that keep their ``line`` go, with their ``quarantined`` columns, to
+    a table of their own in the subfolder ``quarantine``.
     """
     batch_ids = source.ids()
     if batch_ids == [""] and not source.is_table:
         raise InputError("Files need a YYYYMMDD-HHMMSS stamp in their path, so that new ones can be told from old.")
     existing = BatchTable.open(spark, output)
     pending = sorted(set(batch_ids) - set(existing.applied if existing else []))
-    rows = prepare(source.read(pending))
-    table = BatchTable(spark, output, kind, rows.schema)
-    table.apply({batch_id: rows.where(F.col(source.batch_column) == batch_id) for batch_id in pending})
+    rows, batch = prepare(source.read(pending)), F.col(source.batch_column)
+    table = BatchTable(spark, output, kind, rows.drop("status", "line").schema)
+    if quarantined:
+        parts = table.write_parts(rows, F.when(F.isnull("line"), batch).otherwise(_REJECTED), [*pending, _REJECTED])
+        rejected = spark.read.schema(rows.select(*quarantined).schema).parquet(f"{output}/{parts.pop(_REJECTED)}")
+        BatchTable(spark, f"{output}/quarantine", APPENDED, rejected.schema).apply(rejected, batch, pending)
+        table.commit_parts(parts)
+    else:
+        table.apply(rows, batch, pending)
     return table.read(), pending

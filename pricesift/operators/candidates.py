@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricesift.functions.evaluation import on_arrow_batches, once
+from pricesift.functions.json_decoding import make_decoder
 from pricesift.functions.numbers import flag
 from pricesift.functions.prices import parse_price
 from pricesift.functions.signals import has_euro_or_dollar
 from pricesift.functions.text import or_empty, text_length
-from pricesift.operators.markup import close_elements, digit_texts, with_roots
-from pricesift.operators.responses import price_leaves, strict_decoder
+from pricesift.operators.markup import digit_texts, with_roots
+from pricesift.operators.responses import price_leaves
 
 HTML = "html"
 XHRS = "xhrs"
@@ -26,11 +27,9 @@ _TEXT, _INT = pa.string(), pa.int32()
 _CANDIDATES = pa.list_(
     pa.struct({"value_raw": _TEXT, "tag": _TEXT, "css_class": _TEXT, "depth": _INT, "json_path": _TEXT})
 )
-_PARENT = pa.struct({"value_raw": _TEXT, "tag": _TEXT, "start": _INT, "end": _INT})
-_CLOSED_PAGE = pa.struct({"markup": pa.binary(), "parents": pa.list_(_PARENT)})
 
 
-def _texts(column: pa.Array) -> list[str]:
+def texts_of(column: pa.Array) -> list[str]:
     """A string column's values, with '' for null. Spark strings may hold invalid UTF-8, which is replaced."""
     return [value.decode(errors="replace") if value else "" for value in column.cast(pa.large_binary()).to_pylist()]
 
@@ -38,9 +37,9 @@ def _texts(column: pa.Array) -> list[str]:
 @on_arrow_batches(_CANDIDATES)
 def find_candidates(content_html: pa.Array, xhrs: pa.Array) -> pa.Array:
     """Each page's list of candidates: those of its markup, then those of its JSON responses."""
-    decoder = strict_decoder()
+    decoder = make_decoder()
     found, page_ends = [], [0]
-    for (markup, root), responses in zip(with_roots(_texts(content_html)), _texts(xhrs)):
+    for (markup, root), responses in zip(with_roots(texts_of(content_html)), texts_of(xhrs)):
         if markup:
             found += [(text, at.tag, at.css_class, at.depth, None) for text, at in digit_texts(markup, root)]
         if responses:
@@ -51,11 +50,6 @@ def find_candidates(content_html: pa.Array, xhrs: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(page_ends, pa.StructArray.from_arrays(columns, fields=fields))
 
 
-@on_arrow_batches(_CLOSED_PAGE)
-def _close_pages(content_html: pa.Array) -> pa.Array:
-    return pa.array([close_elements(markup, root) for markup, root in with_roots(_texts(content_html))], _CLOSED_PAGE)
-
-
 def source_of(candidate: Column) -> Column:
     """Where an entry of ``find_candidates`` was found: ``html`` or ``xhrs``."""
     return F.when(candidate["json_path"].isNull(), HTML).otherwise(XHRS)
@@ -109,18 +103,3 @@ def with_candidate_lists(pages: DataFrame, **alongside: Column) -> DataFrame:
     numbers = F.filter(candidates, lambda candidate: candidate["value_clean"].isNotNull())
     added = F.struct(numbers.alias("candidates"), *(column.alias(name) for name, column in alongside.items()))
     return pages.withColumn("_added", once(added)).select("*", "_added.*").drop("_added", "content_html", "xhrs")
-
-
-def candidate_markup(pages: DataFrame) -> DataFrame:
-    """One row per markup candidate, with ``outer_html``: its enclosing element, written out with all its end tags."""
-    kept = [name for name in pages.columns if name != "content_html"]
-    closed = pages.withColumn("_page", once(_close_pages("content_html")))
-    found = closed.select(*kept, "_page.markup", F.posexplode("_page.parents").alias("_index", "_parent"))
-    start, end = F.col("_parent.start"), F.col("_parent.end")
-    return found.select(
-        *kept,
-        (F.col("_index") + 1).alias("cand_ord"),
-        "_parent.value_raw",
-        "_parent.tag",
-        F.substring("markup", start + 1, end - start).cast("string").alias("outer_html"),
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricesift.functions.numbers import clip, flag, is_finite
 from pricesift.functions.prices import MATCH_RULES, price_match
-from pricesift.operators.ranking import PAGE, shortlists
+from pricesift.operators.ranking import PAGE, distinct_scores, shortlists
 from pricesift.operators.sampling import LABEL
 
 DECISION_THRESHOLD = 0.5
@@ -84,15 +84,14 @@ def challenge(rows: DataFrame, scores: DataFrame, champion: str) -> DataFrame:
 
     A tie keeps the champion. Without shared rows, a challenger is promoted only if there is no champion.
     """
-    distinct_scores = scores.select("row_id", "model_name", "proba").distinct()
     is_champion = F.col("model_name") == champion
     judged = (
-        distinct_scores.where(is_champion & is_finite("proba"))
+        distinct_scores(scores.where(is_champion & is_finite("proba")))
         .select("row_id", F.col("proba").alias("champion_proba"))
         .join(rows.select("row_id", LABEL), "row_id")
     )
     is_shared = is_finite("proba") & F.col("champion_proba").isNotNull()
-    pairs = distinct_scores.where(~is_champion).join(judged, "row_id", "left")
+    pairs = distinct_scores(scores.where(~is_champion)).join(judged, "row_id", "left")
     shared = pairs.withColumns({name: F.when(is_shared, F.col(name)) for name in ("proba", "champion_proba")})
 
     any_shared = F.count("proba") > 0

@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType
 from pricesift.session import materialize
 
 _RANGE = "_range"
+# Spark counts the rows of a partition in the lower 33 bits of its monotonic ids.
+_ROWS_PER_PARTITION = 2**33
 
 
 def _into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -34,10 +36,11 @@ def _earlier_ranges(ranged: DataFrame, summary: Column, combine: Callable) -> Co
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position, from 0, in the ascending ``order`` of columns that identify it."""
-    ranged = _into_ranges(rows, order)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    within = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    ranged = materialize(ordered.withColumns({_RANGE: F.spark_partition_id(), name: within}))
     before = F.coalesce(_earlier_ranges(ranged, F.count("*"), operator.add), F.lit(0))
-    within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*order))
-    return ranged.withColumn(name, before + within - 1).drop(_RANGE)
+    return ranged.withColumn(name, before + F.col(name)).drop(_RANGE)
 
 
 def with_earlier_max(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricesift.functions.evaluation import on_arrow_batches
+from pricesift.functions.json_decoding import make_decoder
 from pricesift.functions.numbers import flag
 from pricesift.functions.text import or_empty, text_length
-from pricesift.operators.candidates import model_inputs, with_candidate_lists
+from pricesift.operators.candidates import model_inputs, texts_of, with_candidate_lists
 from pricesift.operators.features import PRICE_FEATURES, with_price_text_features
-from pricesift.operators.json_text import with_parsed_json
+from pricesift.operators.responses import price_mentions
 
 PAGE_FEATURES = (
     "html_len",
@@ -48,11 +49,18 @@ def _count_currency_tokens(texts: pa.Array) -> pa.Array:
     return pc.add(pc.count_substring_regex(filled, "[€$]"), pa.array(codes, pa.int32())).cast(pa.int32())
 
 
+@on_arrow_batches(pa.int32())
+def _count_price_mentions(xhrs: pa.Array) -> pa.Array:
+    decoder = make_decoder()
+    return pa.array([price_mentions(responses, decoder) for responses in texts_of(xhrs)], pa.int32())
+
+
 def _pattern_counts() -> dict[str, Column]:
     return {
         "num_currency_tokens": _count_currency_tokens("content_html"),
         "num_price_patterns": _count_price_patterns("content_html"),
         "dom_price_patterns": _count_price_patterns("snapshot_dom"),
+        "xhrs_price_keys": _count_price_mentions("xhrs"),
     }
 
 
@@ -60,12 +68,10 @@ def _with_other_features(pages: DataFrame) -> DataFrame:
     features = {
         "html_len": F.least(text_length("content_html"), F.lit(LENGTH_LIMIT)),
         "dom_len": F.least(text_length("snapshot_dom"), F.lit(LENGTH_LIMIT)),
-        # Written out again, the JSON has no overridden keys and no escaped letters left.
-        "xhrs_price_keys": F.regexp_count(or_empty(F.to_json("_responses")), F.lit('(?i)price[^"]*')),
         "lang_de": flag(F.col("user_language").startswith("de")),
         "ua_mobile": flag(F.col("user_agent").rlike("(?i)mobile")),
     }
-    return with_parsed_json(pages, "xhrs", "_responses").withColumns(features).drop("_responses")
+    return pages.withColumns(features)
 
 
 def with_page_features(pages: DataFrame) -> DataFrame:

@@ -25,9 +25,11 @@ def keep_newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str], **
     return newest.selectExpr(*(f"_newest.{name}" if name in payload else name for name in rows.columns))
 
 
-def last_pages_per_export(pages: DataFrame) -> DataFrame:
-    """The last version of each page within each export, which counts as the page's ``first_export_id``."""
-    return keep_newest(pages, ["id", "export_id"], ["line_no"]).withColumn("first_export_id", F.col("export_id"))
+def last_pages_per_export(lines: DataFrame) -> DataFrame:
+    """Of parsed lines, those without a page and each page's last in each export, which is its ``first_export_id``."""
+    apart = lines.withColumn("_lone_line", F.when(F.isnull("id"), F.col("line_no")))
+    last = keep_newest(apart, ["id", "export_id", "_lone_line"], ["line_no"]).drop("_lone_line")
+    return last.withColumn("first_export_id", F.col("export_id"))
 
 
 def newest_pages(versions: DataFrame) -> DataFrame:

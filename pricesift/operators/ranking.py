@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricesift.functions.numbers import is_finite, round_exactly
 from pricesift.functions.prices import price_match
 from pricesift.operators.ordering import top_per_group
+from pricesift.operators.skew import join_hot_keys
 
 PAGE = ("raw_data_id",)
 MODEL_AND_PAGE = ("model_name", "raw_data_id")
@@ -16,9 +17,14 @@ SCORE_DECIMALS = 3
 PUBLISHED_CANDIDATES = 3
 
 
+def distinct_scores(scores: DataFrame) -> DataFrame:
+    """Each stored score once, shuffled by ``row_id`` alone so that a join on it needs no second shuffle."""
+    return scores.select("row_id", "model_name", "proba").repartition("row_id").distinct()
+
+
 def attach_scores(rows: DataFrame, scores: DataFrame, how: str = "inner") -> DataFrame:
     """Training rows with the ``model_name`` and ``proba`` of each of their stored scores; repeats count once."""
-    return rows.join(scores.select("row_id", "model_name", "proba").distinct(), "row_id", how)
+    return rows.join(distinct_scores(scores), "row_id", how)
 
 
 def counted_proba() -> Column:
@@ -77,6 +83,14 @@ def best_candidates(rows: DataFrame, eligible: Column, tie: str = "row_id") -> D
     )
 
 
+def mark_best(scored: DataFrame, tie: str = "row_id") -> DataFrame:
+    """Add ``is_best`` to every candidate. Winners are found by aggregation, so no page has to meet in one task."""
+    winners = best_candidates(scored, F.lit(True), tie)
+    sizes = winners.select(*PAGE, F.col("candidates").alias("count"))
+    joined = join_hot_keys(winners.select(*PAGE, F.col(tie).alias("_best")), scored, PAGE, "inner", sizes)
+    return joined.withColumn("is_best", F.col(tie) == F.col("_best")).drop("_best")
+
+
 def prediction_records(
     scored: DataFrame,
     page: Sequence[str],

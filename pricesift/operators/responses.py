@@ -3,48 +3,46 @@
 import json
 import re
 
+from pricesift.functions.json_decoding import decode_or_null
+
 # A string counts as a price if it is a number with two decimals and nothing else.
 _PRICE_STRING = re.compile(r"\d{1,4}([.,]\d{3})*[.,]\d{2}")
-
-
-class _Integer(str):
-    """The digits of a JSON integer, kept as text because there may be any number of them."""
-
-    __slots__ = ()
-
-
-def _reject(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def strict_decoder() -> json.JSONDecoder:
-    """The decoder for ``price_leaves``. Making one costs as much as a page, so pages should share it."""
-    return json.JSONDecoder(parse_int=_Integer, parse_constant=_reject)
+_PRICE_MENTION = re.compile('price[^"]*', re.ASCII | re.IGNORECASE)
 
 
 def price_leaves(responses: str, decoder: json.JSONDecoder) -> list[tuple[str, str]]:
     """The (text, path) of each number, boolean and price string in document order; none for invalid JSON."""
-    try:
-        root = decoder.decode(responses)
-    except (ValueError, RecursionError):
-        return []
-
+    root = decode_or_null(responses, decoder)
     leaves = []
-    # Per open container: what stands before and after a member's key in its path, and the members still to visit.
-    containers = [("", "", iter([("", root)]))]
+    # Per open container: what stands before and after a member's key in a path, and the members still to visit.
+    containers, steps = [("", "", iter([("", root)]))], [""]
     while containers:
         before, after, members = containers[-1]
         for key, value in members:
             kind = type(value)
-            if kind is dict:
-                containers.append((f"{before}{key}{after}.", "", iter(value.items())))
-                break
-            if kind is list:
-                containers.append((f"{before}{key}{after}[", "]", enumerate(value)))
+            if kind is dict or kind is list:
+                containers.append((".", "", iter(value.items())) if kind is dict else ("[", "]", enumerate(value)))
+                steps.append(f"{before}{key}{after}")
                 break
             if value is not None and (kind is not str or _PRICE_STRING.fullmatch(value)):
-                leaves.append(("0" if value == "-0" else str(value), f"{before}{key}{after}".removeprefix(".")))
+                path = f"{''.join(steps)}{before}{key}{after}".removeprefix(".")
+                leaves.append(("0" if value == "-0" else str(value), path))
         else:
-            containers.pop()
+            del containers[-1], steps[-1]
     # An escaped key may spell half of a surrogate pair, which no UTF-8 column can hold.
     return [(text, path.encode(errors="replace").decode()) for text, path in leaves] if "\\u" in responses else leaves
+
+
+def price_mentions(responses: str, decoder: json.JSONDecoder) -> int:
+    """How many pieces of keys and strings, cut at double quotes, hold 'price' in any case; 0 for invalid JSON."""
+    texts, pending = [], [decode_or_null(responses, decoder)]
+    for value in pending:
+        kind = type(value)
+        if kind is dict:
+            texts += value
+            pending += value.values()
+        elif kind is list:
+            pending += value
+        elif kind is str:
+            texts.append(value)
+    return len(_PRICE_MENTION.findall('"'.join(texts)))

@@ -1,32 +1,100 @@
-"""A model's ranking of a page, with everything that a person needs to see why it is right or wrong."""
+"""Candidates with the markup around them, so that a person can see why a ranking is right or wrong."""
 
+from collections import defaultdict
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricesift.functions.evaluation import on_arrow_batches
 from pricesift.functions.prices import price_match
-from pricesift.operators.candidates import candidate_markup
+from pricesift.operators.candidates import texts_of
 from pricesift.operators.labelling import with_user_price
+from pricesift.operators.markup import DOCUMENT, Place, close_elements, with_roots
 from pricesift.operators.ranking import PAGE, rank_candidates
 
+# A listed element up to this size is also spelled out within the one around it.
+INLINE_BYTES = 256
+
+_TEXT, _INT = pa.string(), pa.int32()
+_OWN_CANDIDATES = pa.list_(pa.struct({"html_ord": _INT, "value_raw": _TEXT}))
+_ELEMENTS = pa.list_(pa.struct({"element_no": _INT, "tag": _TEXT, "outer_html": _TEXT, "candidates": _OWN_CANDIDATES}))
+
+
+def _elements_of(markup: str, root: Place) -> list[tuple]:
+    closed, texts = close_elements(markup, root)
+    candidates = defaultdict(list)
+    for html_ord, (text, tag, start, end) in enumerate(texts, 1):
+        candidates[start, end, tag].append((html_ord, text))
+    elements = sorted(candidates, key=lambda element: (element[0], -element[1], element[2] != DOCUMENT))
+
+    references, enclosing = defaultdict(list), []
+    for number, (start, end, _) in enumerate(elements, 1):
+        while enclosing and enclosing[-1][1] <= start:
+            enclosing.pop()
+        if enclosing and end - start > INLINE_BYTES:
+            references[enclosing[-1][0]].append((number, start, end))
+        enclosing.append((number, end))
+
+    def written(number: int, start: int, end: int) -> bytes:
+        pieces = []
+        for inner, inner_start, inner_end in references[number]:
+            pieces += [closed[start:inner_start], b"<!--element %d-->" % inner]
+            start = inner_end
+        return b"".join([*pieces, closed[start:end]])
+
+    return [
+        (number, tag, written(number, start, end), candidates[start, end, tag])
+        for number, (start, end, tag) in enumerate(elements, 1)
+    ]
+
+
+@on_arrow_batches(_ELEMENTS)
+def _list_elements(content_html: pa.Array) -> pa.Array:
+    return pa.array([_elements_of(*page) for page in with_roots(texts_of(content_html))], _ELEMENTS)
+
+
+@on_arrow_batches(pa.list_(_TEXT))
+def _cut_elements(content_html: pa.Array, cand_ords: pa.Array) -> pa.Array:
+    """The whole element around each of a page's chosen candidates; null for those of its responses."""
+    found = []
+    for page, chosen in zip(with_roots(texts_of(content_html)), cand_ords.to_pylist()):
+        closed, texts = close_elements(*page)
+        found.append([closed[slice(*texts[number - 1][2:])] if number <= len(texts) else None for number in chosen])
+    return pa.array(found, pa.list_(_TEXT))
+
+
+def candidate_elements(pages: DataFrame) -> DataFrame:
+    """One row per element that directly holds markup ``candidates``, numbered in document order by ``element_no``.
+
+    ``outer_html`` is the element with all its end tags. A large element within it that has a row of its own stands as
+    ``<!--element N-->``. So nothing is cut off, and the output is linear in the page however its elements nest.
+    """
+    return pages.select(*PAGE, F.inline(_list_elements("content_html")))
+
 
 def review(pages: DataFrame, score: Callable[[DataFrame], DataFrame], places: int) -> DataFrame:
     """Each page's best candidates by ``score``, which turns pages into candidates with a ``proba``.
 
     A candidate comes with its enclosing element or JSON path, and ``is_match`` says whether it is the user's price.
+    The ranking is joined to its page first, so only the elements that are shown are ever cut out.
     """
     pages = with_user_price(pages).selectExpr("id AS raw_data_id", "url", "price_user_clean", "content_html", "xhrs")
+    entry = F.struct("place", "cand_ord", "value_clean", "proba", "value_raw", "json_path")
     ranked = rank_candidates(score(pages), PAGE, places, "cand_ord")
-    elements = candidate_markup(pages).select(*PAGE, "cand_ord", "outer_html")
-    return ranked.join(elements, [*PAGE, "cand_ord"], "left").select(
+    rankings = ranked.groupBy(*PAGE).agg(F.collect_list(entry).alias("best"))
+    # Pages compress so well that Spark might take them for small enough to broadcast.
+    joined = pages.join(rankings.hint("merge"), list(PAGE))
+    elements = _cut_elements("content_html", "best.cand_ord").alias("outer_html")
+    return joined.select(*PAGE, "url", "price_user_clean", F.inline(F.arrays_zip("best", elements))).select(
         *PAGE,
         "url",
-        "place",
-        "value_clean",
-        "proba",
-        price_match(F.col("value_clean"), F.col("price_user_clean")).alias("is_match"),
-        "value_raw",
+        "best.place",
+        "best.value_clean",
+        "best.proba",
+        price_match(F.col("best.value_clean"), F.col("price_user_clean")).alias("is_match"),
+        "best.value_raw",
         "outer_html",
-        "json_path",
+        "best.json_path",
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricesift.jobs import datasets
 from pricesift.operators import features
-from pricesift.operators.candidates import HTML, XHRS, candidate_markup, extract_candidates, parsed_candidates
+from pricesift.operators.candidates import HTML, XHRS, extract_candidates, parsed_candidates
 from pricesift.operators.labelling import PAGE_COLUMNS, coverage_by_shop
 from pricesift.operators.page_context import flatten_samples
+from pricesift.operators.review import candidate_elements
 from pricesift.plans.inputs import candidate_pages, pages, table, table_path
 from pricesift.session import work_folder
 
@@ -20,9 +21,8 @@ def html_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_candidate_markup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every markup candidate with its enclosing element written out, for reviewing predictions."""
-    found = candidate_markup(candidate_pages(spark, data_dir))
-    return found.selectExpr("raw_data_id", "cand_ord AS html_ord", "value_raw", "tag", "outer_html")
+    """Every element that encloses markup candidates, written out once beside them, for reviewing predictions."""
+    return candidate_elements(candidate_pages(spark, data_dir))
 
 
 def xhr_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets the JVM read JSON objects with a repeated key, which would otherwise take the slower way through Python.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

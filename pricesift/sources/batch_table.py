@@ -5,13 +5,14 @@ parts by key. To keep that cheap, parts of similar age are merged into one as th
 logarithmic number of times in all.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricesift.errors import InputError
-from pricesift.session import map_concurrently
+from pricesift.sources.files import Folder
 from pricesift.sources.ledger import Ledger, new_version
 from pricesift.sources.table_kinds import KINDS, TableKind
 
@@ -51,15 +52,26 @@ class BatchTable:
         """The table as of its last complete batch."""
         return self._kind.view(self._merged([part for generation in self._generations for part in generation]))
 
-    def apply(self, batches: Mapping[str, DataFrame]) -> list[str]:
-        """Apply those ``batches`` that the table does not hold yet, and return their ids.
-
-        They are written side by side but committed in order, so a stop leaves the table complete up to some batch.
-        """
-        pending = [batch_id for batch_id in batches if batch_id not in self.applied]
-        parts = map_concurrently(self._spark, self._write, [batches[batch_id] for batch_id in pending])
-        for batch_id, part in zip(pending, parts, strict=True):
+    def write_parts(self, rows: DataFrame, batch: Column, batch_ids: Sequence[str]) -> dict[str, str]:
+        """Write ``rows`` in one pass, as a part for each of the values ``batch_ids`` of ``batch``. None counts yet."""
+        version = new_version()
+        if batch_ids:
+            numbered = rows.withColumn("batch_no", F.array_position(F.lit(list(batch_ids)), batch))
+            numbered.write.parquet(f"{self._location}/{version}", partitionBy="batch_no")
+        parts = {batch_id: f"{version}/batch_no={number}" for number, batch_id in enumerate(batch_ids, 1)}
+        for part in parts.values():
+            Folder(self._spark, f"{self._location}/{part}").create()
+        return parts
+
+    def commit_parts(self, parts: Mapping[str, str]) -> None:
+        """Make written parts count one after the other, so that a stop leaves the table complete up to some batch."""
+        for batch_id, part in parts.items():
             self._commit(part, [*self.applied, batch_id])
+
+    def apply(self, rows: DataFrame, batch: Column, batch_ids: Sequence[str]) -> list[str]:
+        """Apply those of the batches in ``rows`` that the table does not hold yet, and return their ids."""
+        pending = [batch_id for batch_id in batch_ids if batch_id not in self.applied]
+        self.commit_parts(self.write_parts(rows.where(batch.isin(pending)), batch, pending))
         return pending
 
     def apply_micro_batch(self, rows: DataFrame, batch_id: int) -> None:

@@ -9,6 +9,7 @@ class Folder:
     """A location on the cluster's file system. It offers no way to delete anything."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self.location = str(location).rstrip("/")
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
@@ -30,13 +31,17 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def holds(self, suffix: str) -> bool:
-        """Whether the location is, or holds at any depth, a file whose name ends in ``suffix``."""
-        files = self._system.listFiles(self._path(), True)
-        while files.hasNext():
-            if files.next().getPath().getName().endswith(suffix):
-                return True
-        return False
+    def first_file(self) -> str:
+        """The name of the first visible file that turns up at any depth; '' if there is none."""
+        entries = self._system.listStatusIterator(self._path())
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if name.startswith((".", "_")):
+                continue
+            if found := name if entry.isFile() else Folder(self._spark, f"{self.location}/{name}").first_file():
+                return found
+        return ""
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -46,19 +51,30 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file, which appears whole or not at all. An existing file is never replaced."""
-        draft = f".draft-{uuid.uuid4().hex}"
-        self.set_text(draft, text)
-        self.rename(draft, name)
-
-    def set_text(self, name: str, text: str) -> None:
-        """Make ``text`` the content of a small UTF-8 file, in place."""
-        stream = self._system.create(self._path(name))
+    def _draft(self, system, text: str) -> str:
+        name = f".draft-{uuid.uuid4().hex}"
+        stream = system.create(self._path(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return name
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, which appears whole or not at all. An existing file is never replaced."""
+        self.rename(self._draft(self._system, text), name)
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Make ``text`` the content of a small UTF-8 file. Readers see the old content or the new one."""
+        # A local file has its checksum in a second file, and the two could not change at once.
+        system = self._system.getRawFileSystem() if self._system.getUri().getScheme() == "file" else self._system
+        draft = self._path(self._draft(system, text))
+        if not system.rename(draft, self._path(name)):
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            files = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            files.rename(draft, self._path(name), options)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""

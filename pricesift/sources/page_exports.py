@@ -1,28 +1,19 @@
 """The JSON Lines format in which pages are exported."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesift.functions.json_values import (
-    as_integer,
-    as_list,
-    as_number,
-    as_price,
-    as_text,
-    is_container,
-    is_number,
-    is_object,
-    member,
-)
-from pricesift.functions.numbers import plain_decimal
+from pricesift.functions.numbers import finite, plain_decimal
+from pricesift.functions.prices import parse_price
 from pricesift.functions.text import WHITE_SPACE
 from pricesift.functions.times import from_epoch_millis
-from pricesift.operators.json_text import with_parsed_json
+from pricesift.operators.json_text import Member, with_json_members
 from pricesift.operators.page_versions import EXPORT_LINE
 from pricesift.sources.tables import TABLES, as_ddl
 from pricesift.sources.text_lines import StampedLines
 
 ACCEPTED = "ok"
+QUARANTINED = (*EXPORT_LINE, "status", "line")
 # An exported page is a page with its parsed user price, and with its time in epoch milliseconds.
 EXPORTED_PAGE = TABLES["raw_data"] | {"created_at": "bigint", "price_user_clean": "double"}
 # Spark numbers part files with five digits. More files than this would not sort by name.
@@ -52,54 +43,39 @@ def open_exports(spark: SparkSession, location: str) -> StampedLines:
     return StampedLines(spark, location, "export_id")
 
 
-def _nested_responses() -> Column:
-    """The text of a line's nested ``xhrs``. A parsed object will not do, as it loses the order of its keys."""
-    text = F.from_json("line", "xhrs string")["xhrs"]
-    # Spark copies a number beyond the range of doubles as the string "Infinity", which would be no candidate.
-    restored = F.regexp_replace(text, '"(?<sign>-?)Infinity"', "${sign}1e999")
-    return F.when(F.col("line").contains("Infinity"), text).otherwise(restored)
-
-
-def _texts(value: Column, *names: str) -> Column:
-    """A JSON object as a struct of some of its string members."""
-    return F.when(is_object(value), F.struct(*(as_text(member(value, name)).alias(name) for name in names)))
-
-
-# How the fields of a page are read, unless they are plain text.
-_READERS = {
-    "id": as_integer,
-    "xhrs": lambda value: F.when(is_container(value), _nested_responses()).otherwise(as_text(value)),
-    "price_user": lambda value: F.when(is_number(value), plain_decimal(as_number(value))).otherwise(as_text(value)),
-    "created_at": lambda value: from_epoch_millis(as_integer(value)),
-    "product_options": lambda value: F.transform(as_list(value), lambda entry: _texts(entry, "name", "value")),
-    "price_element": lambda value: _texts(value, "text"),
+# Each field of a page as its declared type, and the other forms that three of them take in an export.
+_MEMBERS = {name: Member(name, kind) for name, kind in TABLES["raw_data"].items()} | {
+    "created_at": Member("created_at", "bigint"),
+    "price_number": Member("price_user", "double"),
+    "nested_xhrs": Member("xhrs", nested=True),
 }
 
 
-def _with_members(lines: DataFrame) -> tuple[DataFrame, Column]:
-    """The lines with their JSON members in ``_page``, and whether a line is a page."""
-    return with_parsed_json(lines, "line", "_page", TABLES["raw_data"]), as_integer(F.col("_page.id")).isNotNull()
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``status``: ``ok``, ``blank``, ``bad_json`` or ``bad_id``. Only the last three keep ``line``.
 
-
-def accepted_pages(lines: DataFrame) -> DataFrame:
-    """The page of each line that is one JSON object with an integer id. A missing or wrongly typed field is null.
-
-    ``price_user_clean`` is the user's price as a number, and ``xhrs_form`` says whether the responses came
-    ``nested`` or as ``text``.
+    A line is ok if it is one JSON object with an integer id, and then has its page's fields, null if missing or
+    wrongly typed. ``price_user_clean`` is the user's price as a number, and ``xhrs_form`` says whether the responses
+    came ``nested`` or as ``text``.
     """
-    parsed, is_page = _with_members(lines)
-    xhrs = F.col("_page.xhrs")
-    return parsed.where(is_page).select(
+    page, line = F.col("_page"), F.col("line")
+    is_page, number = page["id"].isNotNull(), finite(page["price_number"])
+    fields = {name: page[name] for name in TABLES["raw_data"]} | {
+        "xhrs": F.coalesce(page["nested_xhrs"], page["xhrs"]),
+        "price_user": F.coalesce(plain_decimal(number), page["price_user"]),
+        "created_at": from_epoch_millis(page["created_at"]),
+        "price_user_clean": F.coalesce(number, parse_price(page["price_user"])),
+        "xhrs_form": F.when(page["nested_xhrs"].isNotNull(), "nested").when(page["xhrs"].isNotNull(), "text"),
+    }
+    status = F.when(is_page, ACCEPTED).when(line.rlike(rf"^{WHITE_SPACE}*+\z"), "blank").when(page.isNull(), "bad_json")
+    return with_json_members(lines, "line", "_page", _MEMBERS).select(
         *EXPORT_LINE,
-        *(_READERS.get(name, as_text)(F.col(f"_page.{name}")).alias(name) for name in TABLES["raw_data"]),
-        as_price(F.col("_page.price_user")).alias("price_user_clean"),
-        F.when(is_container(xhrs), "nested").when(as_text(xhrs).isNotNull(), "text").alias("xhrs_form"),
+        *(F.when(is_page, value).alias(name) for name, value in fields.items()),
+        status.otherwise("bad_id").alias("status"),
+        F.when(~is_page, line).alias("line"),
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are no page, with their ``status``: ``blank``, ``bad_json`` or ``bad_id``."""
-    parsed, is_page = _with_members(lines)
-    is_blank = F.col("line").rlike(rf"^{WHITE_SPACE}*+\z")
-    status = F.when(is_blank, "blank").when(F.isnull("_page"), "bad_json").otherwise("bad_id")
-    return parsed.where(~is_page).select(*EXPORT_LINE, status.alias("status"), "line")
+def accepted_pages(lines: DataFrame) -> DataFrame:
+    """The pages of the lines that ``parse_lines`` finds ok."""
+    return parse_lines(lines).where(F.isnotnull("id")).drop("status", "line")

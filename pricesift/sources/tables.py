@@ -1,9 +1,9 @@
 """The input tables with their declared columns, and Parquet and CSV access."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricesift.errors import InputError
@@ -63,6 +63,8 @@ TABLES = {
     "price_history": {"tracker_id": "bigint", "price": "double", "checked_at": "timestamp"},
 }
 
+_ACCEPTED, _REJECTED = "accepted=true", "accepted=false"
+
 # CSV as in RFC 4180, with nothing trimmed or rounded. Empty text is quoted, which keeps it apart from null.
 _CSV_OPTIONS = {
     "header": True,
@@ -98,7 +100,8 @@ def read_table(spark: SparkSession, location: str, columns: Iterable[str] | None
     else:
         # An output that also has a CSV copy, a quarantine or a report keeps its table in a subfolder.
         folder = current_version(spark, location)
-        rows = spark.read.parquet(f"{folder}/parquet" if Folder(spark, folder).exists("parquet") else folder)
+        subfolder = next(filter(Folder(spark, folder).exists, ("parquet", _ACCEPTED)), "")
+        rows = spark.read.parquet(f"{folder}/{subfolder}")
     return rows if columns is None else require_columns(rows, columns, f"The table at {location}")
 
 
@@ -113,9 +116,22 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_with_quarantine(
+    lines: DataFrame, accepted: Column, folder: str, quarantined: Sequence[str], *partition_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write parsed lines in one pass. Returns the ``accepted`` ones, and the ``quarantined`` columns of the others."""
+
+    def stored(subfolder: str) -> DataFrame:
+        Folder(lines.sparkSession, f"{folder}/{subfolder}").create()
+        return lines.sparkSession.read.schema(lines.schema).parquet(f"{folder}/{subfolder}")
+
+    lines.withColumn("accepted", accepted).write.parquet(folder, partitionBy=["accepted", *partition_by])
+    return stored(_ACCEPTED), write_parquet(stored(_REJECTED).select(*quarantined), f"{folder}/quarantine")
+
+
+def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write ``rows`` to a new folder as CSV files with a header each."""
-    rows.write.options(**_CSV_OPTIONS).csv(folder)
+    rows.write.partitionBy(*partition_by).options(**_CSV_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, schema: StructType | str, *folders: str) -> DataFrame:

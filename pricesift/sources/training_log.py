@@ -1,9 +1,9 @@
 """The append-only CSV log of training runs."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesift.session import map_concurrently
+from pricesift.sources.files import Folder
 from pricesift.sources.ledger import Ledger, new_version
 from pricesift.sources.tables import TABLES, as_ddl, read_csv, require_columns, write_csv
 
@@ -39,24 +39,22 @@ class TrainingLog:
     def append(self, entries: DataFrame, batch: Column | None = None) -> list:
         """Add those ``entries`` whose unique ``entry_no`` is not logged yet, so that they may be handed in again.
 
-        Each value of ``batch`` is committed on its own, in ascending order. Returns those values.
+        All are written in one pass. Each value of ``batch`` is committed on its own, in ascending order, and returned.
         """
         entries = require_columns(entries, COLUMNS, "The batch of training runs")
         batch = F.lit("") if batch is None else batch
         batches = sorted(entries.groupBy(batch).agg(F.min("entry_no"), F.max("entry_no")).collect())
-        logged = self._parts
-
-        def write(batch_and_range: Row) -> dict[str, list[int]]:
-            value, first, last = batch_and_range
-            new = entries.where(batch == value)
-            if overlapping := [part for part, (low, high) in logged.items() if low <= last and first <= high]:
-                new = new.join(self._read(overlapping), "entry_no", "left_anti")
-                if new.isEmpty():
-                    return {}
-            part = new_version()
-            write_csv(new, f"{self._location}/{part}")
-            return {part: [first, last]}
-
-        for written in filter(None, map_concurrently(self._spark, write, batches)):
-            self._ledger.commit(parts=self._parts | written)
-        return [value for value, _, _ in batches]
+        if not batches:
+            return []
+        values, firsts, lasts = zip(*batches)
+        overlapping = [part for part, (low, high) in self._parts.items() if low <= max(lasts) and min(firsts) <= high]
+        new = entries.join(self._read(overlapping), "entry_no", "left_anti") if overlapping else entries
+
+        version = new_version()
+        numbered = new.withColumn("batch_no", F.array_position(F.lit(list(values)), batch))
+        write_csv(numbered, f"{self._location}/{version}", "batch_no")
+        written = Folder(self._spark, f"{self._location}/{version}").names()
+        for number, (_, first, last) in enumerate(batches, 1):
+            if f"batch_no={number}" in written:
+                self._ledger.commit(parts=self._parts | {f"{version}/batch_no={number}": [first, last]})
+        return list(values)

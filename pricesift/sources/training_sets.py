@@ -13,18 +13,12 @@ _CANDIDATE = ["raw_data_id", "cand_ord"]
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
-    """``rows`` with a unique ``row_id``: their own, else one that follows page and candidate, else the order read."""
+    """``rows`` with a unique ``row_id``: their own, else their rank by page and candidate, else the order read."""
     if "row_id" in rows.columns:
         return rows
     if "cand_ord" not in rows.columns:
         return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-    order = [name for name in (*_CANDIDATE, *EXPORT_LINE) if name in rows.columns]
-    if order == _CANDIDATE:
-        low, high, widest = rows.agg(F.min("raw_data_id"), F.max("raw_data_id"), F.max("cand_ord")).first()
-        if low is not None and (high - low + 1) * widest < 2**63:
-            return rows.withColumn("row_id", (F.col("raw_data_id") - low) * widest + F.col("cand_ord"))
-    # Page ids that fill all 64 bits, or pages that come on several export lines, leave no way around a sort.
-    return materialize(with_position(rows, order, "row_id"))
+    return with_position(rows, [name for name in (*_CANDIDATE, *EXPORT_LINE) if name in rows.columns], "row_id")
 
 
 def _as_training_set(rows: DataFrame, location: str) -> DataFrame:

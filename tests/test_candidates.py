@@ -57,9 +57,11 @@ def test_markup_candidates(spark, data, found):
 
 def test_markup_of_each_candidate_holds_it(spark, small_data):
     rows = candidates.html_candidate_markup(spark, small_data)
-    assert_same_rows(rows.drop("outer_html"), candidates.html_candidates(spark, small_data).drop("css_class", "depth"))
+    listed = rows.selectExpr("raw_data_id", "inline(candidates)", "tag")
+    assert_same_rows(listed, candidates.html_candidates(spark, small_data).drop("css_class", "depth"))
     for row in dicts(rows):
-        assert (row["value_raw"], row["tag"]) in [text[:2] for text in brute_force.html_texts(row["outer_html"])]
+        held = [text[:2] for text in brute_force.html_texts(row["outer_html"])]
+        assert all((candidate["value_raw"], row["tag"]) in held for candidate in row["candidates"])
 
 
 def test_response_candidates(spark, data, captured):

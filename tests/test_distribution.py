@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pricesift.operators import skew
 from pricesift.operators.ordering import with_earlier_max, with_position
 from pricesift.operators.quantiles import grouped_median, values_at_ranks
+from pricesift.operators.ranking import attach_scores
 from pricesift.plans import pages, scores, trackers, training_data, tuning
+from pricesift.plans.inputs import table
 from pricesift.plans.statements import statement
 from pricesift.session import small_table
 from tests.helpers import assert_same_rows, final_plan, run_sql
@@ -109,3 +111,8 @@ def test_results_hold_without_broadcasts_and_in_many_partitions(spark, data, mon
 def test_groups_are_cut_down_before_their_shuffle(spark, small_data, query):
     plan = final_plan(query(spark, small_data)).splitlines()
     assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in plan)
+
+
+def test_scores_are_shuffled_once_before_their_join(spark, small_data):
+    scored = attach_scores(table(spark, small_data, "training_rows"), table(spark, small_data, "candidate_scores"))
+    assert final_plan(scored).count("Exchange") == 2

@@ -12,7 +12,7 @@ from pricesift.errors import InputError
 from pricesift.jobs import pages as page_jobs
 from pricesift.plans import candidates, pages, predictions, tuning
 from pricesift.session import small_table
-from pricesift.sources import training_log
+from pricesift.sources import text_lines, training_log
 from pricesift.sources.tables import TABLES, read_table
 from pricesift.sources.text_lines import StampedLines, read_log_lines
 from tests import brute_force
@@ -79,7 +79,8 @@ def test_nested_and_quoted_responses_give_the_same_candidates(spark, tmp_path):
     [
         ("predicted_price", {"5": 5.0, '"-1.5e2"': -150.0, '"5 €"': None, '"NaN"': None, '"1."': None, "1e999": None}),
         ("price_user", {"0.1": 0.1, '"1.299,00 €"': 1299.0, "true": None, "[1]": None}),
-        ("score", {"1": 1.0, '"0.5"': None}),
+        ("score", {"1": 1.0, '"0.5"': None, "NaN": None, "-Infinity": None}),
+        ("top_candidates", {"[[NaN, 1], [2, Infinity]]": [{"value": None, "proba": 1}, {"value": 2, "proba": None}]}),
         (
             "top_candidates",
             {"[]": [], "[[1, 0.5]]": [{"value": 1.0, "proba": 0.5}]}
@@ -133,6 +134,20 @@ def test_files_belong_to_the_stamp_in_their_name(spark, tmp_path):
     assert runs.read(runs.ids()[-1:]).collect() == [("20240202-000000", 1, "b")]
 
 
+def test_many_files_cost_the_session_no_call_each_and_no_stored_copy(spark, tmp_path, monkeypatch):
+    for number in range(5000):
+        (tmp_path / f"part-{number:04}_20240101-000000.jsonl").write_text(f"line {number}\n")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send, store, stored_columns = client.send_command, text_lines.materialize, []
+    monkeypatch.setattr(client, "send_command", lambda *args, **more: calls.append(args[0][0]) or send(*args, **more))
+    monkeypatch.setattr(text_lines, "materialize", lambda rows: stored_columns.extend(rows.columns) or store(rows))
+
+    lines = StampedLines(spark, str(tmp_path), "export_id").read()
+    assert 0 < calls.count("c") < 1000
+    assert stored_columns and "line" not in stored_columns
+    assert lines.selectExpr("count(DISTINCT line_no)", "max(line_no)").first() == (5000, 5000)
+
+
 def test_missing_logs_are_a_clear_error(spark, tmp_path):
     with pytest.raises(InputError, match="Nothing exists"):
         read_log_lines(spark, f"{tmp_path}/absent.log")

@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricesift.operators import markup as markup_reader
+from pricesift.functions.json_decoding import make_decoder
 from pricesift.operators.markup import Place, close_elements
-from pricesift.operators.responses import price_leaves, strict_decoder
+from pricesift.operators.responses import price_leaves
 from tests import brute_force
 
 # Made-up pieces that combine into sloppy markup.
@@ -105,4 +106,4 @@ def test_a_parent_is_written_out_with_its_missing_end_tags():
     ids=lambda value: str(value)[:40],
 )
 def test_odd_responses(responses, expected):
-    assert price_leaves(responses, strict_decoder()) == expected
+    assert price_leaves(responses, make_decoder()) == expected

@@ -63,15 +63,17 @@ def totals(spark, location) -> BatchTable:
 
 def test_batches_count_once_through_stops_and_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "PARTS_PER_GENERATION", 2)
-    batches = {f"b{number}": spark.range(2).withColumn("n", F.lit(10**number).cast("bigint")) for number in range(5)}
+    rows = spark.range(10).selectExpr("id % 2 AS id", "bigint(pow(10, id DIV 2)) AS n", "concat('b', id DIV 2) AS b")
+    batches = F.col("b"), [f"b{number}" for number in range(5)]
     assert totals(spark, tmp_path).read().isEmpty()
 
+    totals(spark, tmp_path).apply(rows, F.col("b"), ["b0", "b1", "b2"])
     with pytest.raises(PySparkException, match="on purpose"):
-        totals(spark, tmp_path).apply(batches | {"b3": failing(batches["b3"])})
+        totals(spark, tmp_path).apply(failing(rows), *batches)
     assert dict(totals(spark, tmp_path).read().collect()) == {0: 111, 1: 111}
 
-    assert totals(spark, tmp_path).apply(batches) == ["b3", "b4"]
-    assert totals(spark, tmp_path).apply(batches) == []
+    assert totals(spark, tmp_path).apply(rows, *batches) == ["b3", "b4"]
+    assert totals(spark, tmp_path).apply(rows, *batches) == []
     result = totals(spark, tmp_path).read()
     assert dict(result.collect()) == {0: 11111, 1: 11111}
     assert len({Path(file).parent for file in result.inputFiles()}) == 2
@@ -162,6 +164,15 @@ def test_the_report_lists_every_row_in_order_and_escapes_urls(spark, tmp_path, m
         assert "<script>" not in text
 
 
+def test_the_latest_link_is_replaced_and_never_rewritten(spark, tmp_path):
+    html_report.link_latest(spark, str(tmp_path), f"{tmp_path}/first.html")
+    with open(tmp_path / "latest.html") as earlier_reader:
+        html_report.link_latest(spark, str(tmp_path), f"{tmp_path}/second.html")
+        assert "url=first.html" in earlier_reader.read()
+    [only_file] = tmp_path.iterdir()
+    assert "url=second.html" in only_file.read_text()
+
+
 def test_a_run_without_records_or_lists_is_still_evaluated(spark, tmp_path, caplog):
     record = '{"raw_data_id": 1, "price_user": 5, "predicted_price": 7}'
     runs = write_table(tmp_path, "prediction_lines", numbered_lines("run_id", {"a": [record]}))
