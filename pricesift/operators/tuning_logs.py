@@ -1,6 +1,6 @@
 """From the console lines of parameter searches to progress updates and typed results."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricesift.functions.evaluation import once
@@ -13,6 +13,7 @@ PROGRESS = r"(?d)Tuning (\w+):\s+(\d+)%\|.*?\|\s*(\d+)/(\d+)\s*\[(.+?)<(.+?),\s*
 RESULT_HEADER = r"(?d)✅ Model: (\w+), Params: (\{.*\})$"
 METRIC_LABELS = {"top3_accuracy": "▶ Top-3 Accuracy: ", "accuracy": "▶ Accuracy: ", "f1_score": "▶ F1 Score: "}
 METRICS = tuple(METRIC_LABELS)
+BLOCK_LINES = 1 + len(METRICS)
 
 # The plain values that a result's parameters may hold. Repeats are possessive, so that no length of line can make
 # the matcher backtrack or recurse.
@@ -144,6 +145,25 @@ def model_results(lines: DataFrame, model_name: str) -> DataFrame:
     return typed_results(result_blocks(lines).where(F.col("model_name") == model_name))
 
 
+def search_steps(lines: DataFrame) -> DataFrame:
+    """Each progress update, with the result that stands right before it and its log's ``best_top3`` up to there."""
+    results = result_blocks(lines).drop("model_name").withColumn("line_no", F.col("line_no") + BLOCK_LINES)
+    so_far = Window.partitionBy("log_id").orderBy("line_no")
+    steps = progress_updates(lines).join(results, list(LINE), "full")
+    return steps.withColumn("best_top3", F.max("top3_accuracy").over(so_far)).dropna(subset="match_no")
+
+
+def format_progress(model_name: str, step: int, steps: int, seconds: float) -> str:
+    """The line that ``progress_updates`` reads, for a search that took ``seconds`` up to ``step``."""
+
+    def clock(span: float) -> str:
+        return f"{span // 3600:.0f}:{span % 3600 // 60:02.0f}:{span % 60 // 1:02.0f}"
+
+    percent = (200 * step + steps) // (2 * steps)
+    outlook = f"{clock(seconds / step * (steps - step))}, {seconds / step:.2f}s/it" if step else "?, ?it/s"
+    return f"Tuning {model_name}: {percent:3}%|{'#' * (percent // 10):10}| {step}/{steps} [{clock(seconds)}<{outlook}]"
+
+
 def format_result(model_name: str, params: dict[str, object], metrics: dict[str, float]) -> str:
     """One result as the four lines that ``result_blocks`` reads."""
     metric_lines = (f"{label}{metrics[name]:.3f}" for name, label in METRIC_LABELS.items())

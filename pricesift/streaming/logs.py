@@ -1,24 +1,61 @@
 """The stream of console lines from running parameter searches."""
 
-from pyspark.sql import SparkSession
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import chain
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricesift.jobs.outcome import Outcome, finish
 from pricesift.operators.tuning_analysis import best_per_search
-from pricesift.operators.tuning_logs import LINE, assemble_blocks, block_pieces
+from pricesift.operators.tuning_logs import BLOCK_LINES, assemble_blocks, block_pieces
 from pricesift.sources.table_kinds import BEST_RESULTS
-from pricesift.sources.tables import TABLES
+from pricesift.sources.tables import TABLES, as_ddl
 from pricesift.streaming.runner import Pace, maintain, read_stream
 
+# State is kept per stretch of 1,024 lines of a log, so that no key grows with a log's length.
+_STRETCH_BITS = 10
+_PIECE = {"line_no": "bigint", "offset": "int", "header": "string", "metric": "double"}
+_STATE = f"finished binary, waiting array<struct<{as_ddl(_PIECE)}>>"
+
+
+def _release_blocks(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on the pieces of each block that is complete for the first time. All that stays of it is one bit."""
+    marks, waiting = state.get if state.exists else (b"", [])
+    finished, blocks, released = int.from_bytes(marks), defaultdict(dict), []
+    arriving = (piece for batch in batches for piece in zip(*(batch[name].tolist() for name in _PIECE)))
+    for piece in chain(map(tuple, waiting), arriving):
+        line_no, offset, *_ = piece
+        mark = 1 << line_no % 2**_STRETCH_BITS
+        if not finished & mark:
+            blocks[line_no][offset] = piece
+            if len(blocks[line_no]) == BLOCK_LINES:
+                finished |= mark
+                released += blocks.pop(line_no).values()
+    waiting = [piece for block in blocks.values() for piece in block.values()]
+    state.update((finished.to_bytes(2**_STRETCH_BITS // 8), waiting))
+    if released:
+        yield pd.DataFrame(released, columns=list(_PIECE)).assign(log_id=key[0])
+
+
+def _best_of_batch(pieces: DataFrame) -> DataFrame:
+    blocks = assemble_blocks(pieces).withColumnRenamed("line_no", "best_line_no")
+    return best_per_search(blocks.withColumn("results", F.lit(1)))
+
 
 def stream_tuning_best(spark: SparkSession, lines: str, output: str, pace: Pace = Pace()) -> Outcome:
     """Keep each search's best result so far while its log lines arrive in any order, and more than once.
 
-    Spark's state store drops repeated lines and holds the pieces of each result. A result is emitted by the batch
-    that completes it, and never again, because no new piece can follow.
+    Spark's state store holds the pieces of unfinished results, and one bit for each finished one. That bit turns away
+    a repeat however late it comes, so there is no watermark.
     """
-    pieces = block_pieces(read_stream(spark, lines, TABLES["tuning_log_lines"], pace))
-    blocks = assemble_blocks(pieces.dropDuplicates([*LINE, "offset"]))
-    completed = blocks.withColumnRenamed("line_no", "best_line_no").withColumn("results", F.lit(1))
-    table = maintain(completed, output, BEST_RESULTS, pace, best_per_search)
+    pieces = block_pieces(read_stream(spark, lines, TABLES["tuning_log_lines"], pace)).dropna(subset="line_no")
+    stretches = pieces.withColumn("stretch", F.shiftright("line_no", _STRETCH_BITS)).groupBy("log_id", "stretch")
+    released = stretches.applyInPandasWithState(
+        _release_blocks, f"{as_ddl(_PIECE)}, log_id bigint", _STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    table = maintain(released, output, BEST_RESULTS, pace, _best_of_batch)
     return finish("Streamed tuning results", table, output=output)

@@ -1,9 +1,11 @@
 """The stream of candidate scores."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricesift.jobs.outcome import Outcome, finish
 from pricesift.operators.ranking import attach_scores, leaders
+from pricesift.sources.ledger import current_version
+from pricesift.sources.row_lookup import RowLookup
 from pricesift.sources.table_kinds import LEADING_CANDIDATES
 from pricesift.sources.tables import TABLES, read_table
 from pricesift.streaming.runner import Pace, maintain, read_stream
@@ -15,8 +17,14 @@ def stream_top_candidates(
     """Keep each page's top three candidates per model current while scores arrive in any order.
 
     The top three of all scores are among the top three of some batch, so nothing else has to be remembered.
+    The training set is stored once by row id, and a batch reads only the part around its own ids.
     """
     rows = read_table(spark, training_set, ("row_id", "raw_data_id", "value_clean"))
+    lookup = RowLookup(rows, current_version(spark, training_set), f"{output}/lookup")
+
+    def leaders_of(batch: DataFrame) -> DataFrame:
+        return leaders(attach_scores(lookup.covering(batch), batch))
+
     arriving = read_stream(spark, scores, TABLES["candidate_scores"], pace)
-    table = maintain(arriving, output, LEADING_CANDIDATES, pace, lambda batch: leaders(attach_scores(rows, batch)))
+    table = maintain(arriving, output, LEADING_CANDIDATES, pace, leaders_of)
     return finish("Streamed top candidates", table, output=output)

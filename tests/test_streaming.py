@@ -9,16 +9,18 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricesift.operators.tuning_logs import METRICS, format_result
 from pricesift.plans import candidates, streams
 from pricesift.plans.inputs import table_path
 from pricesift.plans.statements import statement
+from pricesift.sources import row_lookup
 from pricesift.sources.batch_table import BatchTable
 from pricesift.sources.tables import read_table
 from pricesift.streaming.logs import stream_tuning_best
 from pricesift.streaming.pages import stream_coverage, stream_training_rows
 from pricesift.streaming.runner import Pace
 from pricesift.streaming.scores import stream_top_candidates
-from tests.helpers import assert_same_rows, run_sql, stored, write_table
+from tests.helpers import assert_same_rows, numbered_lines, run_sql, stored, write_table
 
 
 @pytest.fixture
@@ -74,6 +76,28 @@ def test_tuning_results_with_every_line_repeated(small_data, run_with_stops):
     assert_same_rows(found, run_sql(small_data, statement("stream_tuning_best")))
 
 
+def test_a_finished_result_keeps_no_text_in_state(spark, tmp_path):
+    finished, unfinished = (format_result(name, {}, dict.fromkeys(METRICS, 0.5)).split("\n") for name in "ab")
+    write_table(tmp_path / "in", "tuning_log_lines", numbered_lines("log_id", {1: finished * 200 + unfinished[:1]}))
+    assert stream_tuning_best(spark, f"{tmp_path}/in", f"{tmp_path}/out").rows.first().results == 200
+    [state] = spark.read.format("statestore").load(f"{tmp_path}/out/_checkpoint").select("value.groupState.*").collect()
+    assert int.from_bytes(state.finished).bit_count() == 200
+    assert [piece.header for piece in state.waiting] == unfinished[:1]
+
+
+def test_a_small_batch_reads_only_its_part_of_the_lookup(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(row_lookup, "ROWS_PER_BUCKET", 2000)
+    rows = spark.range(20_000).toDF("row_id")
+    wanted = rows.where("row_id IN (3, 19990)")
+    row_lookup.RowLookup(rows, "version 1", str(tmp_path))
+    # The second use finds the stored copy, and does not look at the rows again.
+    lookup = row_lookup.RowLookup(rows.limit(0), "version 1", str(tmp_path))
+    part = lookup.covering(wanted)
+    assert part.join(wanted, "row_id").count() == 2
+    assert part.selectExpr("input_file_name()").distinct().count() <= 2 < len(list(tmp_path.rglob("*.parquet")))
+    assert lookup.covering(wanted.limit(0)).isEmpty()
+
+
 def wait_until(condition, seconds: float = 60) -> None:
     deadline = time.monotonic() + seconds
     while not condition():
