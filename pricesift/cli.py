@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 
 from pricesift.errors import InputError
-from pricesift.jobs import datasets, logs, pages, prediction, search, training
+from pricesift.jobs import datasets, logs, pages, prediction, search, trackers, training
 from pricesift.jobs.outcome import Outcome, logger
 from pricesift.plans.catalogue import run_query
 from pricesift.session import build_session
@@ -22,6 +22,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     pages.load_exports,
     pages.merge_exports,
     pages.find_page,
+    trackers.export_trackers,
     datasets.build_training_set,
     datasets.build_training_set_from_exports,
     datasets.build_regression_dataset,
@@ -31,6 +32,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     datasets.encode_shops,
     training.train_knn,
     training.train_regressor,
+    training.evaluate_regressor,
     training.train_basic_network,
     training.train_extended_network,
     training.train_shop_network,
@@ -38,16 +40,21 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     training.train_and_promote,
     search.tune_boosted_trees,
     search.tune_networks,
+    search.tune_and_follow,
     search.cross_validate,
+    search.cross_validate_families,
     search.compare_families,
     search.train_from_pages,
     prediction.predict_pages,
+    prediction.score_pages,
+    prediction.predict_and_report,
     prediction.review_pages,
     prediction.evaluate_predictions,
     prediction.report_predictions,
     prediction.load_predictions,
     prediction.upsert_predictions,
     logs.analyze_tuning_logs,
+    logs.follow_search_logs,
     logs.append_training_log,
     stream_training_rows,
     stream_predictions,

@@ -3,43 +3,50 @@
 A tree fit is a long chain of small Spark jobs, which leaves room on the cluster for many fits at once.
 """
 
+import json
+from collections.abc import Iterator
 from dataclasses import asdict, astuple, fields
 from itertools import product
 from operator import attrgetter
 from statistics import fmean
-from threading import Lock
-from typing import Any
+from threading import Event, Lock
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.jobs.datasets import build_training_set
+from pricesift.jobs.logs import follow_search_logs
 from pricesift.jobs.outcome import Outcome, finish, logger
 from pricesift.jobs.training import held_out_pages, scored
 from pricesift.models.assessment import assess, assess_rows
 from pricesift.models.base import LAYOUT, Model
-from pricesift.models.grids import NetworkGrid, TreeGrid
+from pricesift.models.grids import FamilyGrids, NetworkGrid, TreeGrid
 from pricesift.models.network import Network, NetworkSettings
 from pricesift.models.store import BEST, LATEST, ModelStore, load_model
 from pricesift.models.trees import BoostedClassifier, Boosting, ForestClassifier, balanced_bundles
 from pricesift.operators import sampling
 from pricesift.operators.sampling import TEST, TRAIN, VALIDATION, part
-from pricesift.operators.tuning_logs import format_result
 from pricesift.session import CONCURRENT_JOBS, map_concurrently, run_concurrently, small_table
-from pricesift.sources.files import Folder
-from pricesift.sources.ledger import Ledger, current_version, new_version
+from pricesift.sources.ledger import Ledger, current_version
+from pricesift.sources.search_log import SearchLog
 from pricesift.sources.training_sets import fingerprint, read_training_set
 
 _RESULT = ("test_pages", "top3_accuracy", "accuracy", "f1_score")
 _RESULT_SCHEMA = "test_pages bigint, top3_accuracy double, accuracy double, f1_score double"
-_TREE_SETTINGS = "feature_share double, learning_rate double, max_depth int, trees int, row_share double"
-_NETWORK_SETTINGS = "hidden array<int>, activation string, solver string, alpha double, learning_rate double"
+_SETTINGS_SCHEMA = {
+    TreeGrid: "feature_share double, learning_rate double, max_depth int, trees int, row_share double",
+    NetworkGrid: (
+        "hidden array<int>, activation string, solver string, alpha double, learning_rate double, max_passes int"
+    ),
+}
+_FOLD_SCHEMA = "fold int, fold_rows bigint, f1_score double, mean_f1 double, is_best boolean"
 
 
 def _try_grid(
     rows: DataFrame, judged_on: str, grid: TreeGrid | NetworkGrid, models: str, origin: dict[str, str]
-) -> dict[Any, dict[str, Any]]:
-    """The metrics and saved version of each point. Points finished earlier on the same rows are not fitted again."""
+) -> Iterator[dict[str, Any]]:
+    """The metrics and saved version of each point in turn. Those finished earlier on the same rows are reused."""
     spark = rows.sparkSession
     store = ModelStore(spark, models)
     search_folder = f"{models}/searches/{origin['fingerprint']}-{judged_on}"
@@ -47,34 +54,36 @@ def _try_grid(
     pending = [settings for settings in grid.points() if repr(settings) not in finished.state]
     fit = grid.fitter(rows) if pending else None
 
-    def try_out(settings: Any) -> None:
-        model = fit(settings)
-        metrics = assess(scored(model, part(rows, judged_on)), "exact")
-        version = store.save(model, metrics=metrics, training_set=origin)
-        with committing:
-            logger.info("Finished a grid point\n%s", format_result(*grid.logged_as(settings), metrics))
-            finished.commit(**{repr(settings): metrics | {"version": version}})
+    def try_out(settings: Any) -> dict[str, Any]:
+        if settings in pending:
+            model = fit(settings)
+            metrics = assess(scored(model, part(rows, judged_on)), "exact")
+            version = store.save(model, metrics=metrics, training_set=origin)
+            with committing:
+                finished.commit(**{repr(settings): metrics | {"version": version}})
+            logger.info("Finished %s with a top-3 accuracy of %s", settings, metrics["top3_accuracy"])
+        return finished.state[repr(settings)]
 
-    list(map_concurrently(spark, try_out, pending))
-    return {settings: finished.state[repr(settings)] for settings in grid.points()}
+    return map_concurrently(spark, try_out, grid.points())
 
 
 def _tune(
-    spark: SparkSession, training_set: str, models: str, grid: TreeGrid | NetworkGrid, validate: bool, columns: str
+    spark: SparkSession, training_set: str, models: str, grid: TreeGrid | NetworkGrid, validate: bool, logs: str | None
 ) -> Outcome:
-    """Search ``grid``, and list each point with its settings named in the schema ``columns`` and its metrics."""
+    """Search ``grid``, and list each point with its settings and metrics. The log grows as the points finish."""
     source = read_training_set(spark, training_set)
     shares = sampling.HOLD_OUT_WITH_VALIDATION if validate else sampling.HOLD_OUT
     rows, content = run_concurrently(
         spark, lambda: sampling.split_pages(LAYOUT.derive(source), shares), lambda: fingerprint(source)
     )
     origin = {"location": current_version(spark, training_set), "fingerprint": content}
-    results = _try_grid(rows, VALIDATION if validate else TEST, grid, models, origin)
-
-    log_name = f"{new_version()}.log"
-    log = "".join(format_result(*grid.logged_as(each), metrics) + "\n" for each, metrics in results.items())
-    Folder(spark, f"{models}/tuning_logs").write_text(log_name, log)
+    log, results = SearchLog(spark, logs or f"{models}/tuning_logs", grid.model_name, len(grid.points())), {}
+    trials = _try_grid(rows, VALIDATION if validate else TEST, grid, models, origin)
+    for settings, metrics in zip(grid.points(), trials, strict=True):
+        results[settings] = metrics
+        log.add_result(grid.logged_as(settings), metrics)
     best = max(results, key=lambda settings: results[settings]["top3_accuracy"])
+    log.close(grid.logged_as(best), results[best])
     store = ModelStore(spark, models)
     store.point(results[best]["version"], LATEST, BEST)
 
@@ -82,31 +91,64 @@ def _tune(
     table = [(*listed(each), *map(metrics.get, _RESULT), each == best) for each, metrics in results.items()]
     return finish(
         "Searched the grid",
-        small_table(spark, table, f"{columns}, {_RESULT_SCHEMA}, is_best boolean"),
+        small_table(spark, table, f"{_SETTINGS_SCHEMA[type(grid)]}, {_RESULT_SCHEMA}, is_best boolean"),
         model=store.resolve(BEST),
         params=asdict(best),
         top3_accuracy=results[best]["top3_accuracy"],
         training_set=origin,
-        log=f"{models}/tuning_logs/{log_name}",
+        log=log.location,
     )
 
 
 def tune_boosted_trees(
-    spark: SparkSession, training_set: str, models: str, grid: TreeGrid = TreeGrid(), validate: bool = False
+    spark: SparkSession,
+    training_set: str,
+    models: str,
+    grid: TreeGrid = TreeGrid(),
+    validate: bool = False,
+    logs: str | None = None,
 ) -> Outcome:
     """Search a grid of boosted-tree settings for the best top-3 accuracy on held-out pages, and save the winner.
 
     With validate, the winner is chosen on a tenth of the train pages, so that the test pages stay unseen.
-    A restart on the same training set keeps the grid points that were finished.
+    A restart on the same training set keeps the grid points that were finished. Progress and results appear in a new
+    file in the folder logs, by default beside the models, while the search runs.
     """
-    return _tune(spark, training_set, models, grid, validate, _TREE_SETTINGS)
+    return _tune(spark, training_set, models, grid, validate, logs)
 
 
 def tune_networks(
-    spark: SparkSession, training_set: str, models: str, grid: NetworkGrid = NetworkGrid(), validate: bool = False
+    spark: SparkSession,
+    training_set: str,
+    models: str,
+    grid: NetworkGrid = NetworkGrid(),
+    validate: bool = False,
+    logs: str | None = None,
 ) -> Outcome:
     """Search a grid of network settings like the one for trees, and write the log that the log analysis compares."""
-    return _tune(spark, training_set, models, grid, validate, _NETWORK_SETTINGS)
+    return _tune(spark, training_set, models, grid, validate, logs)
+
+
+def tune_and_follow(
+    spark: SparkSession, training_set: str, logs: str, output: str, grid: TreeGrid = TreeGrid(), every_seconds: int = 5
+) -> Outcome:
+    """Search a grid of boosted trees, and meanwhile follow its log into tables of its progress and results."""
+    ended = Event()
+
+    def search() -> Outcome:
+        try:
+            return tune_boosted_trees(spark, training_set, f"{output}/models", grid, logs=logs)
+        finally:
+            ended.set()
+
+    def follow() -> Outcome:
+        while not ended.wait(every_seconds):
+            follow_search_logs(spark, logs, f"{output}/followed")
+        return follow_search_logs(spark, logs, f"{output}/followed")
+
+    searched, followed = run_concurrently(spark, search, follow)
+    steps = followed.rows.where(F.col("log") == searched.report["log"].rpartition("/")[2])
+    return finish("Searched and followed", steps, **searched.report, followed=followed.report["folder"])
 
 
 def train_from_pages(spark: SparkSession, pages: str, shops: str, output: str, grid: TreeGrid = TreeGrid()) -> Outcome:
@@ -130,20 +172,25 @@ def train_from_pages(spark: SparkSession, pages: str, shops: str, output: str, g
     return finish("Trained from pages", scored(model, rows), **counts, **tuned)
 
 
-def cross_validate(
-    spark: SparkSession, training_set: str, models: str, grid: TreeGrid = TreeGrid(), folds: int = 3
-) -> Outcome:
-    """Choose boosted-tree settings by their mean F1 over stratified folds, and refit the winner on all rows."""
-    rows = sampling.assign_folds(LAYOUT.derive(read_training_set(spark, training_set)), folds)
-    fold, points = F.col("fold"), grid.points()
+class _Validated(NamedTuple):
+    """The settings and the figures of ``_FOLD_SCHEMA`` for each trial, and what became of the winner."""
+
+    trials: list[tuple[Any, tuple]]
+    report: dict[str, Any]
+
+
+def _cross_validate(rows: DataFrame, folds: int, grid: TreeGrid | NetworkGrid, models: str) -> _Validated:
+    spark, points = rows.sparkSession, grid.points()
     # Leaving out the fold after the last one leaves all rows, which is what the refit needs.
     refit = folds
-    bundles = list(map_concurrently(spark, lambda left: balanced_bundles(rows.where(fold != left)), range(folds + 1)))
+    sides = [F.when(F.col("fold") == left_out, TEST).otherwise(TRAIN) for left_out in range(folds + 1)]
+    splits = [rows.withColumn("split", side) for side in sides]
+    fitters = list(map_concurrently(spark, grid.fitter, splits))
 
-    def try_out(trial: tuple[Boosting, int]) -> dict[str, float] | Model:
+    def try_out(trial: tuple[Any, int]) -> dict[str, float] | Model:
         settings, left_out = trial
-        model = BoostedClassifier.fit(bundles[left_out], settings)
-        return model if left_out == refit else assess_rows(scored(model, rows.where(fold == left_out)))
+        model = fitters[left_out](settings)
+        return model if left_out == refit else assess_rows(scored(model, part(splits[left_out], TEST)))
 
     # If all refits can run beside the trials, making them right away saves waiting for the winner's afterwards.
     has_room = len(points) * (folds + 1) <= CONCURRENT_JOBS
@@ -153,19 +200,46 @@ def cross_validate(
     best = max(means, key=means.get)
     winner = results[best, refit] if has_room else try_out((best, refit))
 
-    table = [
-        (*astuple(each), number, metrics["test_rows"], metrics["f1_score"], means[each], each == best)
+    figures = [
+        (each, (number, metrics["test_rows"], metrics["f1_score"], means[each], each == best))
         for (each, number), metrics in results.items()
         if number != refit
     ]
-    schema = f"{_TREE_SETTINGS}, fold int, fold_rows bigint, f1_score double, mean_f1 double, is_best boolean"
-    return finish(
-        "Cross-validated the grid",
-        small_table(spark, table, schema),
-        model=ModelStore(spark, models).publish(winner, metrics={"mean_f1": means[best]}),
-        params=asdict(best),
-        mean_f1=means[best],
-    )
+    folder = ModelStore(spark, models).publish(winner, metrics={"mean_f1": means[best]})
+    return _Validated(figures, {"model": folder, "params": asdict(best), "mean_f1": means[best]})
+
+
+def _in_folds(spark: SparkSession, training_set: str, folds: int) -> DataFrame:
+    return sampling.assign_folds(LAYOUT.derive(read_training_set(spark, training_set)), folds)
+
+
+def cross_validate(
+    spark: SparkSession, training_set: str, models: str, grid: TreeGrid = TreeGrid(), folds: int = 3
+) -> Outcome:
+    """Choose boosted-tree settings by their mean F1 over stratified folds, and refit the winner on all rows."""
+    trials, report = _cross_validate(_in_folds(spark, training_set, folds), folds, grid, models)
+    table = [(*astuple(settings), *figures) for settings, figures in trials]
+    schema = f"{_SETTINGS_SCHEMA[TreeGrid]}, {_FOLD_SCHEMA}"
+    return finish("Cross-validated the grid", small_table(spark, table, schema), **report)
+
+
+def cross_validate_families(
+    spark: SparkSession, training_set: str, models: str, grids: FamilyGrids = FamilyGrids(), folds: int = 3
+) -> Outcome:
+    """Cross-validate a grid for each family of models on the same folds, and refit and keep each family's winner."""
+    rows, families = _in_folds(spark, training_set, folds), grids.by_family()
+
+    def search(family: str) -> _Validated:
+        return _cross_validate(rows, folds, families[family], f"{models}/{family}")
+
+    searched = dict(zip(families, map_concurrently(spark, search, families), strict=True))
+    table = [
+        (family, json.dumps(asdict(settings)), settings.learning_rate, *figures)
+        for family, validated in searched.items()
+        for settings, figures in validated.trials
+    ]
+    trials = small_table(spark, table, f"family string, params string, learning_rate double, {_FOLD_SCHEMA}")
+    return finish("Cross-validated the families", trials, **{family: own.report for family, own in searched.items()})
 
 
 def compare_families(
@@ -182,7 +256,7 @@ def compare_families(
     bundles = balanced_bundles(part(rows, TRAIN))
     fits = {
         BoostedClassifier.kind: lambda: BoostedClassifier.fit(bundles, boosting),
-        Network.kind: lambda: Network.fit(rows, LAYOUT, network)[0],
+        Network.kind: lambda: Network.fit(rows, LAYOUT, network).network,
         ForestClassifier.kind: lambda: ForestClassifier.fit(bundles, forest_trees, forest_depth),
     }
 

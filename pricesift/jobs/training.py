@@ -4,14 +4,14 @@ Each returns every row that it used, with its side of the split and the model's
 """
 
 import json
+import time
 from datetime import UTC, datetime
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesift.errors import InputError
 from pricesift.functions.numbers import is_finite
 from pricesift.jobs.outcome import Outcome, finish, logger
 from pricesift.models.assessment import assess, assess_rows
@@ -19,26 +19,25 @@ from pricesift.models.base import BASIC, EXTENDED, FILLED_PRICE, LAYOUT, PRICE,
 from pricesift.models.neighbour_vote import NeighbourVote
 from pricesift.models.network import Network, NetworkSettings
 from pricesift.models.scoring import PageScorer
-from pricesift.models.store import BEST, LATEST, SHOP_ENCODING, ModelStore, load_model
+from pricesift.models.store import BEST, LATEST, SHOP_ENCODING, ModelStore, find_model, load_model
 from pricesift.models.trees import BoostedClassifier, BoostedRegressor, Boosting, balanced_bundles
 from pricesift.operators.metrics import DECISION_THRESHOLD, error_metrics, named
-from pricesift.operators.profiling import inconsistent_page_prices, label_counts
+from pricesift.operators.profiling import inconsistent_page_prices
 from pricesift.operators.sampling import HOLD_OUT_WITH_VALIDATION, TEST, TRAIN, part, split_pages, split_rows
 from pricesift.operators.shops import shop_encoding, with_shop_index
 from pricesift.session import materialize, run_concurrently, small_table, spread
 from pricesift.sources import training_log
-from pricesift.sources.ledger import new_version
-from pricesift.sources.tables import TABLES, read_table, write_csv, write_parquet
+from pricesift.sources.ledger import new_version, publishing
+from pricesift.sources.tables import TABLES, read_table, require_columns, write_csv, write_parquet
 from pricesift.sources.training_sets import read_regression_rows, read_training_set
 
 BASIC_NETWORK = NetworkSettings(hidden=(128, 64, 32))
 EXTENDED_NETWORK = NetworkSettings(hidden=(512, 256, 128, 64, 32), batch_size=512)
 SHOP_NETWORK = NetworkSettings(
-    hidden=(128, 64), shop_dimensions=16, max_passes=100, patience=5, tolerance=0.0, learning_rate=0.01
+    hidden=(128, 64), shop_dimensions=16, max_passes=100, patience=5, tolerance=0.0, rate_decay=1, learning_rate=0.01
 )
 REGRESSOR = Boosting(row_share=1.0)
 EXAMPLE_ROWS = 5
-PLOTTED_ROWS = 1000
 LOGGED_DECIMALS = 3
 
 
@@ -73,21 +72,32 @@ def train_regressor(spark: SparkSession, dataset: str, models: str, settings: Bo
         spark,
         lambda: part(predicted, TEST).agg(*named(errors, "mse", "rmse", "mae")).first().asDict(),
         lambda: predicted.agg(*named(errors, "rmse", "mae", "r2")).first().asDict(),
-        lambda: write_csv(predicted.orderBy("row_id").limit(PLOTTED_ROWS), f"{folder}/scatter_plot"),
+        lambda: write_csv(predicted, f"{folder}/scatter_plot"),
     )
     return finish("Trained the price regressor", predicted, model=folder, test=test, all_rows=overall)
 
 
+def evaluate_regressor(spark: SparkSession, model: str, dataset: str, output: str) -> Outcome:
+    """Evaluate a saved regressor on all rows of a regression dataset, and store each prediction beside its target."""
+    folder = find_model(spark, model)
+    regressor, rows = load_model(spark, folder), read_table(spark, dataset)
+    if not isinstance(regressor, BoostedRegressor):
+        raise InputError(f"The model at {folder} is a classifier and predicts no prices.")
+    require_columns(rows, ["target"], f"The dataset at {dataset}")
+    predicted = regressor.score(rows).drop(*regressor.features.columns)
+    with publishing(spark, output) as version:
+        stored = write_parquet(predicted, version)
+    errors = stored.agg(*named(error_metrics("predicted", "target"), "evaluated", "rmse", "mae", "r2")).first()
+    return finish("Evaluated the price regressor", stored, model=folder, **errors.asDict(), folder=version)
+
+
 def _train_network(
     spark: SparkSession, training_set: str, models: str, features: FeatureSet, settings: NetworkSettings
 ) -> Outcome:
     unprepared = held_out_pages(spark, training_set, UNSCALED)
     rows = features.derive(unprepared)
-    (network, curve), labels, contradictory_pages = run_concurrently(
-        spark,
-        lambda: Network.fit(rows, features, settings),
-        lambda: label_counts(rows),
-        inconsistent_page_prices(part(rows, TEST)).count,
+    (network, curve, labels), contradictory_pages = run_concurrently(
+        spark, lambda: Network.fit(rows, features, settings), inconsistent_page_prices(part(rows, TEST)).count
     )
     metrics = assess(network.score_candidates(spread(part(unprepared, TEST), "row_id")), "close")
     return finish(
@@ -95,6 +105,7 @@ def _train_network(
         scored(network, rows),
         model=ModelStore(spark, models).publish(network, metrics=metrics),
         passes=len(curve),
+        train_loss=min(each.train_loss for each in curve),
         label_counts=labels,
         test_pages_with_several_prices=contradictory_pages,
         **metrics,
@@ -129,7 +140,7 @@ def train_shop_network(
         lambda: write_parquet(shop_encoding(source, directory), f"{folder}/{SHOP_ENCODING}"),
     )
     rows = with_shop_index(spread(split, "row_id"), encoding)
-    network, curve = Network.fit(rows, FILLED_PRICE, settings)
+    network, curve, _ = Network.fit(rows, FILLED_PRICE, settings)
     metrics = assess_rows(network.score(part(rows, TEST)))
 
     network.save(spark, folder, metrics=metrics, learning_curve=[each._asdict() for each in curve])
@@ -142,20 +153,23 @@ def train_boosted_classifier(
 ) -> Outcome:
     """Train the boosted-tree classifier that prediction loads, and test it on a fifth of the pages."""
     rows = held_out_pages(spark, training_set, LAYOUT)
+    started = time.monotonic()
     model = BoostedClassifier.fit(balanced_bundles(part(rows, TRAIN)), settings)
+    fitted = time.monotonic()
     metrics = assess_rows(scored(model, part(rows, TEST)))
+    seconds = {"fit": round(fitted - started, 1), "scoring": round(time.monotonic() - fitted, 1)}
     folder = ModelStore(spark, models).publish(model, metrics=metrics)
-    return finish("Trained the boosted classifier", scored(model, rows), model=folder, **metrics)
+    return finish("Trained the boosted classifier", scored(model, rows), model=folder, **metrics, seconds=seconds)
 
 
 def _incumbent_f1(store: ModelStore, test_rows: DataFrame) -> float | None:
-    """The stored best model's F1 on unprepared training rows; None if there is none or it cannot be loaded."""
+    """The stored best model's F1 on unprepared training rows; None if it is missing or damaged."""
     folder = store.resolve(BEST)
     if folder is None:
         return None
     try:
         incumbent = PageScorer(test_rows.sparkSession, folder)
-    except (ValueError, PySparkException, Py4JJavaError) as problem:
+    except InputError as problem:
         logger.warning("The best model at %s cannot be loaded and will be replaced: %s", folder, problem)
         return None
     return assess_rows(incumbent.score_rows(spread(test_rows, "row_id")))["f1_score"]

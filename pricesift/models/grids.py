@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, astuple, dataclass, fields
 from itertools import product
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 
+from pricesift.errors import InputError
 from pricesift.models.base import LAYOUT, Model
 from pricesift.models.network import Network, NetworkSettings
 from pricesift.models.trees import BoostedClassifier, Boosting, balanced_bundles
@@ -16,6 +17,8 @@ from pricesift.operators.tuning_analysis import NETWORK
 
 def _combinations(grid: "TreeGrid | NetworkGrid", settings_type: type) -> list:
     names = [field.name for field in fields(grid)]
+    if not all(astuple(grid)):
+        raise InputError("A grid needs at least one value for each setting.")
     return sorted({settings_type(**dict(zip(names, values))) for values in product(*astuple(grid))})
 
 
@@ -23,6 +26,7 @@ def _combinations(grid: "TreeGrid | NetworkGrid", settings_type: type) -> list:
 class TreeGrid:
     """The values to try for each setting of ``Boosting``."""
 
+    model_name: ClassVar[str] = BoostedClassifier.kind
     feature_share: Sequence[float] = (0.8, 1.0)
     learning_rate: Sequence[float] = (0.001, 0.01, 0.1)
     max_depth: Sequence[int] = (5, 7, 10, 12, 15)
@@ -40,20 +44,22 @@ class TreeGrid:
         return lambda settings: BoostedClassifier.fit(bundles, settings)
 
     @staticmethod
-    def logged_as(settings: Boosting) -> tuple[str, dict[str, Any]]:
-        """A point's model name and parameters in the tuning log."""
-        return BoostedClassifier.kind, asdict(settings)
+    def logged_as(settings: Boosting) -> dict[str, Any]:
+        """A point's parameters in the tuning log."""
+        return asdict(settings)
 
 
 @dataclass(frozen=True)
 class NetworkGrid:
     """The values to try for some of the ``NetworkSettings``."""
 
+    model_name: ClassVar[str] = NETWORK
     hidden: Sequence[Sequence[int]] = ((64,), (64, 32), (128, 64), (128, 64, 32), (256, 128, 64))
     activation: Sequence[str] = ("logistic", "relu", "tanh")
     solver: Sequence[str] = ("adam", "sgd")
     alpha: Sequence[float] = (0.0001, 0.001, 0.01)
     learning_rate: Sequence[float] = (0.0001, 0.001)
+    max_passes: Sequence[int] = (1000,)
 
     def points(self) -> list[NetworkSettings]:
         """All combinations, lowest settings first."""
@@ -62,12 +68,12 @@ class NetworkGrid:
     @staticmethod
     def fitter(rows: DataFrame) -> Callable[[NetworkSettings], Model]:
         """A function that fits one point to the train side of ``rows``."""
-        return lambda settings: Network.fit(part(rows, TRAIN), LAYOUT, settings)[0]
+        return lambda settings: Network.fit(part(rows, TRAIN), LAYOUT, settings).network
 
     @staticmethod
-    def logged_as(settings: NetworkSettings) -> tuple[str, dict[str, Any]]:
-        """A point's model name and parameters, under the names that the log analysis compares."""
-        return NETWORK, {
+    def logged_as(settings: NetworkSettings) -> dict[str, Any]:
+        """A point's parameters, under the names that the log analysis compares."""
+        return {
             "activation": settings.activation,
             "alpha": settings.alpha,
             "hidden_layer_sizes": settings.hidden,
@@ -75,3 +81,17 @@ class NetworkGrid:
             "max_iter": settings.max_passes,
             "solver": settings.solver,
         }
+
+
+@dataclass(frozen=True)
+class FamilyGrids:
+    """A grid, or just its fields, for each family of models. A family without one is not searched."""
+
+    boosted_trees: TreeGrid | dict | None = TreeGrid()
+    network: NetworkGrid | dict | None = NetworkGrid()
+
+    def by_family(self) -> dict[str, TreeGrid | NetworkGrid]:
+        """The grids under their families' names."""
+        given = (BoostedClassifier.kind, TreeGrid, self.boosted_trees), (Network.kind, NetworkGrid, self.network)
+        grids = {name: kind(**grid) if isinstance(grid, dict) else grid for name, kind, grid in given}
+        return {name: grid for name, grid in grids.items() if grid}

@@ -1,43 +1,34 @@
 """Neural match classifiers, trained data-parallel.
 
-The rows are shuffled once into shards. In each pass every task runs mini-batch descent over its shard, starting
-from the same weights, and the resulting weights are averaged. A pass is thus one Spark job whose tasks can be retried
-on their own. Spark ML's own perceptron offers no class weights, shop vectors or validation loss.
+Spark ML's own perceptron offers no class weights, shop vectors or validation loss.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
 from pricesift.models.base import FeatureSet, Model
 from pricesift.models.perceptron import ACTIVATIONS, SOLVERS, Architecture
-from pricesift.operators.metrics import PROBA_LIMITS
-from pricesift.operators.sampling import LABEL, SEED, TEST, VALIDATION, draw
-from pricesift.session import materialize, task_count
+from pricesift.models.shard_passes import Descent, Shards, State
+from pricesift.operators.sampling import LABEL, SEED, TEST, TRAIN, VALIDATION, draw
+from pricesift.operators.skew import look_up
 
-SHARD_SIZES = (4_000, 500_000)
-# Shard results are averaged in groups of this many, so no process ever holds more.
-AVERAGED_AT_ONCE = 16
-# Bounds the weights that travel to each task at 16 MB. Beyond this many shops, several share a vector.
-SHOP_VECTOR_LIMIT = 250_000
-_ROWS_PER_FORWARD = 2048
-
-_OUTCOME = "shard int, rows bigint, state binary, losses array<double>"
+_SIDES = [TRAIN, VALIDATION, TEST]
 
 
 @dataclass(frozen=True, order=True)
 class NetworkSettings:
     """Shape and schedule of a network. ``alpha`` penalises the squares of the layers' weights.
 
-    Training ends once ``patience`` passes have failed to lower the loss by more than the share ``tolerance``.
+    Training ends once ``patience`` passes in a row have failed to lower the best loss by more than ``tolerance``.
+    After each such pass, the learning rate shrinks by the factor ``rate_decay``. Shards are averaged after every
+    ``shard_rows`` rows of their own, however large the training set is.
     """
 
     hidden: tuple[int, ...]
@@ -47,8 +38,10 @@ class NetworkSettings:
     learning_rate: float = 0.003
     batch_size: int = 256
     max_passes: int = 1000
-    patience: int = 2
-    tolerance: float = 0.04
+    patience: int = 10
+    tolerance: float = 1e-4
+    rate_decay: float = 0.5
+    shard_rows: int = 20_000
     shop_dimensions: int = 0
 
     def __post_init__(self) -> None:
@@ -75,85 +68,6 @@ def _compressed(features: FeatureSet) -> list[Column]:
     return [F.asinh(name) for name in features.columns]
 
 
-def _shop_slot(architecture: Architecture) -> Column:
-    """The row of the shop vectors to use. Row 0 serves networks without shops, and shops without an index."""
-    if not architecture.shop_dimensions:
-        return F.lit(0)
-    return F.zeroifnull(F.col("shop_index") % (architecture.shops - 1) + 1)
-
-
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    return np.asarray(lists.flatten()).reshape(-1, width)
-
-
-def _predict(architecture: Architecture, weights: np.ndarray, inputs: np.ndarray, shops: np.ndarray) -> np.ndarray:
-    result = np.empty(len(inputs))
-    for start in range(0, len(inputs), _ROWS_PER_FORWARD):
-        rows = slice(start, start + _ROWS_PER_FORWARD)
-        result[rows] = architecture.probabilities(weights, inputs[rows], shops[rows])
-    return result
-
-
-@dataclass
-class _ShardPass:
-    """One task's share of a pass: measure the loss of the incoming weights, then train them further."""
-
-    architecture: Architecture
-    settings: NetworkSettings
-    label_weights: np.ndarray
-    state: np.ndarray
-    steps_done: int = 0
-
-    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId()
-        random = np.random.default_rng([SEED, self.steps_done, shard])
-        state, step, fitted, losses = self.state.copy(), self.steps_done, 0, np.zeros(4)
-        for batch in batches:
-            inputs = _matrix(batch["inputs"], self.architecture.inputs)
-            shops, labels, held_out = (np.asarray(batch[name]) for name in ("shop", "label", "held_out"))
-
-            probabilities = _predict(self.architecture, self.state[0], inputs, shops).clip(*PROBA_LIMITS)
-            row_losses = -np.log(np.where(labels, probabilities, 1 - probabilities))
-            losses += np.bincount(2 * held_out + labels, row_losses, minlength=4)
-
-            columns = (inputs, shops, labels.astype(np.float32), self.label_weights[labels])
-            order = random.permutation(np.flatnonzero(held_out == 0))
-            for start in range(0, len(order), self.settings.batch_size):
-                rows = order[start : start + self.settings.batch_size]
-                step += 1
-                examples = (column[rows] for column in columns)
-                for positions, gradient in self.architecture.gradients(state[0], *examples, self.settings.alpha):
-                    SOLVERS[self.settings.solver](state, positions, gradient, step, self.settings.learning_rate)
-            fitted += len(order)
-        yield _outcome(shard, fitted, state, losses)
-
-
-def _outcome(shard: int, rows: int, state: np.ndarray, losses: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"shard": pa.array([shard], pa.int32()), "rows": [rows], "state": [state.tobytes()], "losses": [losses]}
-    )
-
-
-def _average(outcomes: pa.Table) -> pa.Table:
-    """The outcomes of neighbouring shards as one: states weighted by their rows, and losses summed."""
-    columns = outcomes.sort_by("shard").to_pydict()
-    states = [np.frombuffer(state, np.float32) for state in columns["state"]]
-    rows = sum(columns["rows"])
-    state = np.average(states, axis=0, weights=columns["rows"] if rows else None).astype(np.float32)
-    shard = columns["shard"][0] // AVERAGED_AT_ONCE
-    return pa.table(_outcome(shard, rows, state, np.sum(columns["losses"], axis=0)))
-
-
-def _run_pass(shards: DataFrame, shard_count: int, work: _ShardPass) -> tuple[np.ndarray, np.ndarray]:
-    """The state after the pass, and the loss sums of the state before it by side (train, validation) and label."""
-    outcomes = shards.mapInArrow(work.run, _OUTCOME)
-    while shard_count > AVERAGED_AT_ONCE:
-        outcomes = outcomes.groupBy(F.floor(F.col("shard") / AVERAGED_AT_ONCE)).applyInArrow(_average, _OUTCOME)
-        shard_count = math.ceil(shard_count / AVERAGED_AT_ONCE)
-    (outcome,) = _average(outcomes.toArrow()).to_pylist()
-    return np.frombuffer(outcome["state"], np.float32).reshape(3, -1), np.reshape(outcome["losses"], (2, 2))
-
-
 def _balanced_mean(sums: np.ndarray, counts: np.ndarray) -> float | None:
     return float(np.mean(sums[counts > 0] / counts[counts > 0])) if counts.any() else None
 
@@ -171,26 +85,36 @@ class Network(Model):
     @property
     def shop_vectors(self) -> np.ndarray:
         """The learned vector of each ``shop_index``."""
-        return self.architecture.unpack(self.weights)[1][1:]
+        return self.architecture.unpack(self.weights)[1]
+
+    def _layers(self) -> np.ndarray:
+        return self.weights[: self.weights.size - self.shop_vectors.size]
 
-    def _inputs(self) -> Column:
+    def _inputs(self, *more: Column) -> Column:
         scaled = zip(_compressed(self.features), self.centres, self.spreads)
-        return F.array(*((value - centre) / spread for value, centre, spread in scaled)).cast("array<float>")
+        return F.array(*((value - centre) / spread for value, centre, spread in scaled), *more).cast("array<float>")
 
     def _score(self, rows: DataFrame) -> DataFrame:
-        if self.architecture.shop_dimensions and "shop_index" not in rows.columns:
-            raise InputError("The network needs a feature that its input lacks: shop_index.")
-        architecture, weights = self.architecture, self.weights
+        """Shop vectors are looked up like any other table, so only the layers travel with the tasks."""
+        names = [f"_shop_{dimension}" for dimension in range(self.architecture.shop_dimensions)]
+        if names:
+            if "shop_index" not in rows.columns:
+                raise InputError("The network needs a feature that its input lacks: shop_index.")
+            indexes = np.arange(len(self.shop_vectors), dtype=np.int32)
+            vectors = pa.table([indexes, *self.shop_vectors.T.copy()], ["shop_index", *names])
+            rows = look_up(rows, rows.sparkSession.createDataFrame(vectors), ["shop_index"])
+        dense = replace(self.architecture, inputs=self.architecture.inputs + len(names), shops=1, shop_dimensions=0)
+        layers = self._layers().astype(np.float64)
 
         @F.arrow_udf("double")
-        def probability(inputs: pa.Array, shops: pa.Array) -> pa.Array:
+        def probability(inputs: pa.Array) -> pa.Array:
             # Matrix products round differently from row to row. Computing in double and rounding to single
             # precision removes that noise, so equal candidates tie exactly.
-            matrix = _matrix(inputs, architecture.inputs)
-            precise = _predict(architecture, weights.astype(np.float64), matrix, np.asarray(shops))
+            matrix = np.asarray(inputs.flatten()).reshape(-1, dense.inputs)
+            precise = dense.probabilities(layers, matrix, np.zeros(len(matrix), int))
             return pa.array(precise.astype(np.float32).astype(np.float64))
 
-        return rows.withColumn("proba", probability(self._inputs(), _shop_slot(architecture)))
+        return rows.withColumn("proba", probability(self._inputs(*map(F.zeroifnull, names)))).drop(*names)
 
     def _save_state(self, spark: SparkSession, folder: str) -> None:
         state = {
@@ -212,59 +136,70 @@ class Network(Model):
         cls, rows: DataFrame, features: FeatureSet, settings: NetworkSettings
     ) -> tuple["Network", np.ndarray]:
         """A network scaled to the rows that will be fitted, and the row counts by side and label."""
-        fitted = [F.when(F.col("held_out") == 0, value) for value in _compressed(features)]
-        cell = 2 * F.col("held_out") + F.col(LABEL)
+        fitted = [F.when(F.col("side") == 0, value) for value in _compressed(features)]
+        cell = 2 * F.col("side") + F.col(LABEL)
         counts, centres, spreads, shop_count = rows.agg(
-            F.array(*(F.count_if(cell == number) for number in range(4))),
+            F.array(*(F.count_if(cell == number) for number in range(6))),
             F.array(*map(F.avg, fitted)),
             F.array(*map(F.stddev_pop, fitted)),
-            F.max("shop_count") if settings.shop_dimensions else F.lit(0),
+            F.max("shop_count") if settings.shop_dimensions else F.lit(1),
         ).first()
         if not any(counts[:2]):
             raise InputError("There are no rows to train on.")
-        shape = settings.architecture(features, min(shop_count, SHOP_VECTOR_LIMIT) + 1)
+        shape = settings.architecture(features, shop_count)
         # A floor under the spread keeps constant and very rare features from being blown up.
         spreads = [max(spread, 0.25) for spread in spreads]
         weights = shape.initial_weights(np.random.default_rng(SEED))
-        return cls(features, asdict(settings), shape, centres, spreads, weights), np.reshape(counts, (2, 2))
+        return cls(features, asdict(settings), shape, centres, spreads, weights), np.reshape(counts, (3, 2))
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: FeatureSet, settings: NetworkSettings) -> tuple["Network", list[Pass]]:
+    def fit(cls, rows: DataFrame, features: FeatureSet, settings: NetworkSettings) -> "Fit":
         """Learn from the ``train`` rows of a split, with both labels given the same total weight.
 
         Training watches the loss of the ``validation`` rows, or of the train rows if there are none.
-        Returns the network of the pass with the lowest loss, and the learning curve.
         """
-        rows = rows.where(F.col("split") != TEST).withColumn("held_out", (F.col("split") == VALIDATION).cast("int"))
+        rows = rows.withColumn("side", (F.array_position(F.lit(_SIDES), F.col("split")) - 1).cast("int"))
         network, counts = cls._untrained(rows, features, settings)
-        fitted_rows = int(counts[0].sum())
-
-        shard_count = task_count(fitted_rows, SHARD_SIZES)
-        examples = rows.select(
+        examples = rows.where(F.col("split") != TEST).select(
             network._inputs().alias("inputs"),
-            _shop_slot(network.architecture).alias("shop"),
-            F.col(LABEL).alias("label"),
-            "held_out",
+            (F.col("shop_index") if settings.shop_dimensions else F.lit(0)).alias("shop"),
+            (2 * F.col("side") + F.col(LABEL)).alias("cell"),
             draw("row_id", "shard").alias("ticket"),
         )
-        shards = materialize(examples.repartition(shard_count, "ticket").sortWithinPartitions("ticket").drop("ticket"))
+        fitted_rows = int(counts[0].sum())
+        shard_count = math.ceil(fitted_rows / settings.shard_rows)
+        shards = Shards(examples, shard_count)
+        steps_per_pass = math.ceil(fitted_rows / shard_count / settings.batch_size)
 
         label_weights = (fitted_rows / 2 / np.maximum(counts[0], 1)).astype(np.float32)
-        state = np.stack([network.weights, np.zeros_like(network.weights), np.zeros_like(network.weights)])
-        work = _ShardPass(network.architecture, settings, label_weights, state)
-        steps_per_pass = math.ceil(fitted_rows / shard_count / settings.batch_size)
-        state, _ = _run_pass(shards, shard_count, work)
+        layers, vectors = network._layers()[None], network.shop_vectors[:, None]
+        state = State(np.pad(layers, ((0, 2), (0, 0))), np.pad(vectors, ((0, 0), (0, 2), (0, 0))))
+        schedule = settings.solver, settings.alpha, settings.batch_size, label_weights, settings.learning_rate
+        descent = Descent(network.architecture, *schedule, state)
+        state, _ = shards.run_pass(descent)
 
-        losses, best_pass, best_loss, last_progress, loss_to_beat = [], 0, math.inf, 0, math.inf
+        losses, best_pass, best_loss, last_progress = [], 0, math.inf, 0
         while len(losses) < min(settings.max_passes, last_progress + settings.patience):
             # The job that measures a pass already trains the next one, which halves the number of scans.
-            work = replace(work, state=state, steps_done=work.steps_done + steps_per_pass)
-            state, sums = _run_pass(shards, shard_count, work)
+            descent = replace(descent, state=state, steps_done=descent.steps_done + steps_per_pass)
+            state, sums = shards.run_pass(descent)
             train_loss, validation_loss = map(_balanced_mean, sums, counts)
             losses.append((train_loss, validation_loss))
             watched = train_loss if validation_loss is None else validation_loss
+            if watched < best_loss - settings.tolerance:
+                last_progress = len(losses)
+            else:
+                descent = replace(descent, rate=descent.rate * settings.rate_decay)
             if watched < best_loss:
-                best_pass, best_loss, network.weights = len(losses), watched, work.state[0]
-            if watched < loss_to_beat:
-                last_progress, loss_to_beat = len(losses), watched * (1 - settings.tolerance)
-        return network, [Pass(number, *pair, number == best_pass) for number, pair in enumerate(losses, 1)]
+                best_pass, best_loss = len(losses), watched
+                network.weights = np.append(descent.state.layers[0], descent.state.vectors[:, 0])
+        curve = [Pass(number, *pair, number == best_pass) for number, pair in enumerate(losses, 1)]
+        return Fit(network, curve, dict(enumerate(counts.sum(axis=0).tolist())))
+
+
+class Fit(NamedTuple):
+    """The network of the pass with the lowest loss, the learning curve, and the label counts of all sides."""
+
+    network: Network
+    curve: list[Pass]
+    label_counts: dict[int, int]

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 
+_ROWS_PER_FORWARD = 2048
 _MOMENTUM_DECAY = 0.9
 _VARIANCE_DECAY = 0.999
 # Added to squared gradients. It avoids dividing by 0, and keeps idle weights away from the slow subnormal floats.
@@ -64,7 +65,11 @@ class Architecture:
 
     def probabilities(self, weights: np.ndarray, inputs: np.ndarray, shops: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row."""
-        return self._activations(weights, inputs, shops)[-1][:, 0]
+        result = np.empty(len(inputs))
+        for start in range(0, len(inputs), _ROWS_PER_FORWARD):
+            rows = slice(start, start + _ROWS_PER_FORWARD)
+            result[rows] = self._activations(weights, inputs[rows], shops[rows])[-1][:, 0]
+        return result
 
     def gradients(
         self,

@@ -4,6 +4,8 @@ import json
 from dataclasses import replace
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from pricesift.errors import InputError
@@ -18,6 +20,8 @@ LATEST = "latest"
 BEST = "best"
 # The subfolder of a version that holds the shop encoding, for models that use one.
 SHOP_ENCODING = "shop_encoding"
+# How Spark reports files that are gone or corrupt, as opposed to storage that is failing just now.
+_DAMAGE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "is not a Parquet file", "ChecksumException", "JsonParse")
 _KINDS = {kind.kind: kind for kind in (BoostedClassifier, BoostedRegressor, ForestClassifier, NeighbourVote, Network)}
 
 
@@ -70,8 +74,18 @@ def describe_model(spark: SparkSession, location: str) -> dict[str, Any]:
 
 
 def load_model(spark: SparkSession, location: str) -> Model:
-    """The model that ``find_model`` finds, expecting the features that it was saved with."""
+    """The model that ``find_model`` finds, expecting the features that it was saved with.
+
+    A missing or damaged model is an ``InputError``. Any other failure is passed on as it is.
+    """
     folder = find_model(spark, location)
-    description = describe_model(spark, folder)
-    features = replace(FEATURE_SETS[description["feature_set"]], columns=tuple(description["features"]))
-    return _KINDS[description["kind"]].load_state(spark, f"{folder}/state", features, description["params"])
+    try:
+        description = describe_model(spark, folder)
+        features = replace(FEATURE_SETS[description["feature_set"]], columns=tuple(description["features"]))
+        return _KINDS[description["kind"]].load_state(spark, f"{folder}/state", features, description["params"])
+    except (json.JSONDecodeError, UnicodeDecodeError, KeyError) as problem:
+        raise InputError(f"The description of the model at {folder} is damaged: {problem!r}") from problem
+    except (PySparkException, Py4JJavaError) as problem:
+        if any(sign in str(problem) for sign in _DAMAGE):
+            raise InputError(f"The files of the model at {folder} are missing or damaged.") from problem
+        raise

@@ -1,8 +1,8 @@
 """Tree ensembles from Spark ML, fitted on pre-aggregated rows.
 
 Spark reads its input once per tree level, hundreds of times per model. Rows with equal features are therefore merged
-into weighted bundles first. The features take few distinct values, so all those passes run over thousands of
-bundles, and only the one aggregation runs over the training set.
+into weighted bundles first, so that only the one aggregation runs over the training set. Features keep their exact
+values, and Spark chooses its cuts from them.
 """
 
 from abc import abstractmethod
@@ -17,17 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
-from pricesift.functions.numbers import magnitude_bin
 from pricesift.models.base import LAYOUT, PRICE, FeatureSet, Model
-from pricesift.operators.sampling import LABEL, SEED, draw
+from pricesift.operators.sampling import LABEL, SEED
 from pricesift.session import materialize, task_count
 
-SPLIT_POINTS = 128
-# Equal rows are dealt at random into this many bundles, so that sampling bundles is close to sampling rows.
-BUNDLES_PER_VECTOR = 8
-BUNDLES_PER_TASK = (3_000, 200_000)
-# Trees only compare values, so they lose next to nothing by seeing a number as its 9% step on a logarithmic scale.
-VALUE_BINS_PER_DOUBLING = 8
+SPLIT_POINTS = 256
+# Trees sample bundles, not rows. So equal rows form as many bundles as it takes for none to hold more than this share
+# of all weight, down to one bundle per row.
+BUNDLE_SHARE = 2**-14
+BUNDLES_PER_TASK = (4_000, 200_000)
 
 
 @dataclass(frozen=True, order=True)
@@ -51,36 +49,29 @@ class Boosting:
         }
 
 
-def _inputs(features: FeatureSet) -> list[Column]:
-    return [
-        (magnitude_bin(F.col(name), VALUE_BINS_PER_DOUBLING) if name == "value_clean" else F.col(name)).alias(name)
-        for name in features.columns
-    ]
+def _as_vector(features: FeatureSet) -> Column:
+    return array_to_vector(F.array(*features.columns).cast("array<double>")).alias("features")
 
 
-def _as_vector(inputs: list[Column] | tuple[str, ...]) -> Column:
-    return array_to_vector(F.array(*inputs).cast("array<double>")).alias("features")
-
-
-def _for_fitting(bundles: DataFrame, count: int, features: FeatureSet, label: str, weight: Column) -> DataFrame:
-    """Bundles in few partitions and a fixed order, which makes Spark's seeded sampling repeatable."""
-    if not count:
+def _bundles(groups: DataFrame, features: FeatureSet, weight: Column) -> DataFrame:
+    """Cut groups of ``count`` equal rows into bundles, in a fixed order that makes Spark's sampling repeatable."""
+    vectors, rows, total = groups.agg(F.count("*"), F.sum("count"), F.round(F.sum(weight), 3)).first()
+    if not rows:
         raise InputError("There are no rows to train on.")
-    keys = [name for name in (*features.columns, LABEL, "bundle") if name in bundles.columns]
-    ordered = bundles.repartition(task_count(count, BUNDLES_PER_TASK), *keys).sortWithinPartitions(*keys)
-    return materialize(
-        ordered.select(_as_vector(features.columns), F.col(label).alias("label"), weight.alias("weight"))
-    )
+    parts = F.least(F.ceil(weight / (total * BUNDLE_SHARE)), "count")
+    bundles = groups.select("*", (weight / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts)).alias("part"))
+    keys, tasks = [*features.columns, "part"], task_count(min(rows, vectors + int(1 / BUNDLE_SHARE)), BUNDLES_PER_TASK)
+    ordered = bundles.repartition(tasks, *keys).sortWithinPartitions(*keys, "label")
+    return materialize(ordered.select(_as_vector(features), "label", "weight"))
 
 
 def balanced_bundles(rows: DataFrame, features: FeatureSet = LAYOUT) -> DataFrame:
     """Labelled rows as input for the classifiers, with both labels given the same total weight."""
-    bundle = F.pmod(draw("row_id", "bundle"), F.lit(BUNDLES_PER_VECTOR)).alias("bundle")
-    bundles = materialize(rows.groupBy(*_inputs(features), LABEL, bundle).count())
-    is_match = F.col(LABEL) == 1
-    count, total, matches = bundles.agg(F.count("*"), F.sum("count"), F.sum(F.when(is_match, F.col("count")))).first()
+    groups = materialize(rows.groupBy(*features.columns, F.col(LABEL).alias("label")).count())
+    is_match = F.col("label") == 1
+    total, matches = groups.agg(F.sum("count"), F.sum(F.when(is_match, F.col("count")))).first()
     label_total = F.when(is_match, F.lit(matches)).otherwise(F.lit(total) - (matches or 0))
-    return _for_fitting(bundles, count, features, LABEL, F.col("count") / label_total * F.lit(total) / 2)
+    return _bundles(groups, features, F.col("count") / label_total * F.lit(total) / 2)
 
 
 def _fit(estimator: type[Estimator], bundles: DataFrame, **params: Any) -> Transformer:
@@ -96,7 +87,7 @@ class _Ensemble(Model):
     def _output(self) -> Column: ...
 
     def _score(self, rows: DataFrame) -> DataFrame:
-        scored = self.ensemble.transform(rows.select("*", _as_vector(_inputs(self.features))))
+        scored = self.ensemble.transform(rows.select("*", _as_vector(self.features)))
         return scored.select(*rows.columns, self._output())
 
     def _save_state(self, spark: SparkSession, folder: str) -> None:
@@ -150,9 +141,8 @@ class BoostedRegressor(_Ensemble):
     @classmethod
     def fit(cls, rows: DataFrame, settings: Boosting, features: FeatureSet = PRICE) -> "BoostedRegressor":
         """Fit the squared error of ``target``, which is the same for equal rows as for their weighted mean."""
-        means = rows.groupBy(*_inputs(features)).agg(F.avg("target").alias("target"), F.count("*").alias("count"))
-        stored = materialize(means)
-        bundles = _for_fitting(stored, stored.count(), features, "target", F.col("count"))
+        means = rows.groupBy(*features.columns).agg(F.avg("target").alias("label"), F.count("*").alias("count"))
+        bundles = _bundles(materialize(means), features, F.col("count"))
         return cls(features, asdict(settings), _fit(GBTRegressor, bundles, **settings.spark_params()))
 
     def _output(self) -> Column:

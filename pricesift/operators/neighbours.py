@@ -43,21 +43,25 @@ def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 @dataclass
 class _Router:
-    """Sends training points and queries to the tasks that serve their cells."""
+    """Sends training points and queries to the tasks that serve their cells. Its arrays have an entry per cell."""
 
     cells: Boxes
     sample: Boxes
     k: int
-    stays_home: bool
+    stays_home: np.ndarray
     tasks_per_cell: np.ndarray
 
     def cells_to_search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query's position and a cell that has to be searched for it."""
-        if self.stays_home or not len(queries):
-            return np.arange(len(queries)), self.cells.homes(queries)
-        reach = self.sample.nearest(queries, self.k)[:, -1]
-        cells, rows = zip(*self.cells.within_reach(queries, reach))
-        return np.concatenate(rows), np.repeat(cells, [len(near) for near in rows])
+        homes = self.cells.homes(queries)
+        staying, leaving = np.flatnonzero(self.stays_home[homes]), np.flatnonzero(~self.stays_home[homes])
+        rows, cells = [staying], [homes[staying]]
+        if len(leaving):
+            reach = self.sample.nearest(queries[leaving], self.k)[:, -1]
+            for cell, near in self.cells.within_reach(queries[leaving], reach):
+                rows.append(leaving[near])
+                cells.append(np.full(len(near), cell))
+        return np.concatenate(rows), np.concatenate(cells)
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add ``task``. A point goes to every task of its cell, a query to one task of each cell to search."""
@@ -87,7 +91,8 @@ def _plan_routes(vectors: DataFrame, k: int, exact: bool) -> _Router:
 
     # Halving leaves between half and all of the leaf size in a leaf, so it is set above the average to aim for.
     cells = Boxes(_vectors(points), math.ceil(1.5 * len(points) / cell_count), fill_space=True)
-    stays_home = len(cells.leaves) == 1 or (not exact and min(map(len, cells.leaves)) >= k)
+    # In the approximate search, only the queries of a cell that may hold fewer than k points look beyond it.
+    stays_home = np.array([len(cells.leaves) == 1 or (not exact and len(leaf) >= k) for leaf in cells.leaves])
     router = _Router(cells, Boxes(_vectors(points)), k, stays_home, np.ones(len(cells.leaves), np.int64))
     _, searched = router.cells_to_search(_vectors(queries))
     load = np.bincount(searched, minlength=len(cells.leaves)) * (query_count / max(len(queries), 1))
@@ -136,7 +141,7 @@ def with_neighbours(queries: DataFrame, training: DataFrame, k: int = NEIGHBOURS
         .groupBy("task")
         .applyInArrow(lambda cell: _search_cell(cell, k), f"{vector_schema}, neighbours {_NEIGHBOURS_TYPE}")
     )
-    if not router.stays_home:
+    if not router.stays_home.all():
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
         answers = answers.groupBy(*BASIC_FEATURES).agg(nearest.alias("neighbours"))
     return join_hot_keys(answers, queries, BASIC_FEATURES, "inner", sizes=vectors.select(*BASIC_FEATURES, "count"))

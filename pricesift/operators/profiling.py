@@ -16,11 +16,6 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 SKETCH_ACCURACY = 1000
 
 
-def label_counts(rows: DataFrame) -> dict[int, int]:
-    """The number of rows of each label that occurs."""
-    return dict(sorted(rows.groupBy(LABEL).count().collect()))
-
-
 def class_balance(rows: DataFrame) -> DataFrame:
     """Rows, distinct pages and share of rows per label, beside the number of all pages."""
     per_page = rows.groupBy("raw_data_id").agg(F.count("*").alias("rows"), F.sum(LABEL).alias("matches"))

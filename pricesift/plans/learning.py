@@ -1,18 +1,27 @@
 """Queries that train, tune and compare models. Each starts with an empty model store."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricesift.jobs import search, training
+from pricesift.jobs import datasets, search, training
 from pricesift.jobs.outcome import Outcome
-from pricesift.models.grids import NetworkGrid, TreeGrid
+from pricesift.models.grids import FamilyGrids, NetworkGrid, TreeGrid
 from pricesift.models.trees import Boosting
 from pricesift.operators.sampling import LABEL, TRAIN, VALIDATION
+from pricesift.operators.tuning_logs import METRICS
 from pricesift.plans.inputs import table_path
-from pricesift.session import small_table, work_folder
+from pricesift.session import run_concurrently, small_table, work_folder
 
 QUICK_GRID = TreeGrid(feature_share=[1.0], learning_rate=[0.01, 0.1], max_depth=[5, 7], trees=[100], row_share=[0.6])
 RATE_GRID = TreeGrid(feature_share=[0.6], learning_rate=[0.001, 0.1], max_depth=[3], trees=[100], row_share=[0.6])
 SOLVER_GRID = NetworkGrid(hidden=[(64,), (128, 64)], activation=["tanh"], alpha=[0.001], learning_rate=[0.001])
+LIVE_GRID = replace(RATE_GRID, learning_rate=[0.001, 0.01, 0.1])
+FAMILY_GRIDS = FamilyGrids(
+    boosted_trees=replace(RATE_GRID, learning_rate=[0.001]),
+    network=NetworkGrid([(32,)], ["relu"], ["adam"], alpha=[0.0001], learning_rate=[0.001, 0.01], max_passes=[5000]),
+)
 
 _SCORED_ROW = ("row_id", "raw_data_id", LABEL, "split", "proba")
 
@@ -26,6 +35,19 @@ def train_price_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_regressor(spark, *_set_and_store(spark, data_dir)).rows
 
 
+def evaluate_saved_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exported candidate's price by a regressor of the stored training set, beside the errors over all of them."""
+    exports = table_path(data_dir, "export_lines")
+    model, dataset = run_concurrently(
+        spark,
+        lambda: training.train_regressor(spark, *_set_and_store(spark, data_dir)).report["model"],
+        lambda: datasets.build_regression_dataset(spark, exports, work_folder(spark, "dataset")).report["folder"],
+    )
+    rows, report = training.evaluate_regressor(spark, model, f"{dataset}/parquet", work_folder(spark, "evaluation"))
+    errors = (F.lit(report[name]).cast("double").alias(name) for name in ("rmse", "mae", "r2"))
+    return rows.select("export_id", "line_no", "cand_ord", "target", "predicted", *errors)
+
+
 def train_basic_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its match probability by a network on the four basic features."""
     return training.train_basic_network(spark, *_set_and_store(spark, data_dir)).rows.select(*_SCORED_ROW)
@@ -68,6 +90,14 @@ def tune_networks(spark: SparkSession, data_dir: str, grid: NetworkGrid = SOLVER
     return search.tune_networks(spark, *_set_and_store(spark, data_dir), grid).rows
 
 
+def search_with_live_log(spark: SparkSession, data_dir: str, grid: TreeGrid = LIVE_GRID) -> DataFrame:
+    """Each step of a search with its result and the best so far, as following its growing log has stored them."""
+    training_set, output = _set_and_store(spark, data_dir)
+    steps = search.tune_and_follow(spark, training_set, f"{output}/logs", output, grid).rows
+    rate = F.regexp_extract("params", r"'learning_rate': ([^,}]+)", 1).cast("double").alias("learning_rate")
+    return steps.select("current_step", "total_steps", "percent_done", rate, *METRICS, "best_top3")
+
+
 def train_from_raw_pages(spark: SparkSession, data_dir: str, grid: TreeGrid = QUICK_GRID) -> DataFrame:
     """The training set of the captured pages, scored by the best model of a search on it."""
     inputs = table_path(data_dir, "raw_data"), table_path(data_dir, "shops")
@@ -81,6 +111,11 @@ def cross_validated_search(spark: SparkSession, data_dir: str, grid: TreeGrid =
     return trials.select("learning_rate", "fold", "fold_rows", "f1_score", "mean_f1", "is_best")
 
 
+def cross_validate_model_families(spark: SparkSession, data_dir: str, grids: FamilyGrids = FAMILY_GRIDS) -> DataFrame:
+    """The F1 of networks and boosted trees on the same three folds, with each family's refitted rate marked."""
+    return search.cross_validate_families(spark, *_set_and_store(spark, data_dir), grids).rows.drop("params")
+
+
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees, a network and a random forest, ranked by top-3 accuracy on the same held-out pages."""
     return search.compare_families(spark, *_set_and_store(spark, data_dir)).rows

@@ -3,21 +3,24 @@
 import math
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
 from pricesift.jobs import datasets, logs, prediction, search, training
-from pricesift.models import network as network_module
-from pricesift.models.base import BASIC, LAYOUT
+from pricesift.models import shard_passes, trees
+from pricesift.models.base import BASIC, LAYOUT, PRICE
 from pricesift.models.grids import NetworkGrid, TreeGrid
 from pricesift.models.network import Network, NetworkSettings
 from pricesift.models.perceptron import ACTIVATIONS, Architecture
 from pricesift.models.scoring import PageScorer
 from pricesift.models.store import BEST, LATEST, ModelStore, describe_model, load_model
-from pricesift.models.trees import BoostedClassifier, Boosting, balanced_bundles
+from pricesift.models.trees import BoostedClassifier, BoostedRegressor, Boosting, balanced_bundles
+from pricesift.operators import skew
 from pricesift.operators.tuning_logs import model_results
 from pricesift.plans import learning
 from pricesift.plans.inputs import candidate_pages, table, table_path
@@ -80,6 +83,36 @@ def test_bundles_give_both_labels_the_same_weight_however_rows_are_stored(spark,
     assert balanced_bundles(rows.repartition(5)).collect() == bundles.collect()
 
 
+@pytest.mark.parametrize("count", [300, 1_000_000])
+def test_a_bundle_is_one_row_or_a_tiny_share(spark, count):
+    columns = dict.fromkeys(LAYOUT.columns, F.lit(0)) | {"match_with_user": (F.col("id") % 10 == 0).cast("int")}
+    bundles = balanced_bundles(spark.range(count).withColumns(columns))
+    heaviest, total, number = bundles.agg(F.max("weight"), F.sum("weight"), F.count("*")).first()
+    assert total == pytest.approx(count)
+    assert number == count or (heaviest <= count * trees.BUNDLE_SHARE and bundles.rdd.getNumPartitions() > 1)
+
+
+def test_pages_need_no_user_price_to_be_scored(spark, boosted, tmp_path):
+    pages = [(1, "https://a.test", "<b>5</b><b>5</b>", None), (2, None, "<b>sold out</b>", "{")]
+    spark.createDataFrame(pages, ["id", "url", "content_html", "xhrs"]).write.parquet(f"{tmp_path}/in")
+    rows, report = prediction.score_pages(spark, f"{tmp_path}/in", boosted.report["model"], f"{tmp_path}/out")
+    assert sorted(rows.drop("proba").collect()) == [(1, 1, "html", 5.0, True), (1, 2, "html", 5.0, False)]
+    assert report["pages_without_candidates"] == 1
+    assert spark.read.parquet(f"{report['folder']}/pages_without_candidates").collect() == [(2,)]
+
+
+def test_the_prediction_job_judges_its_own_run_and_keeps_earlier_ones(spark, boosted, tmp_path):
+    def run(stamp: str, user_price: str) -> dict:
+        page = {"id": 1, "content_html": "<b>5</b>", "price_user": user_price}
+        pages = write_table(tmp_path, "raw_data", [page], f"{user_price}.parquet")
+        return prediction.predict_and_report(spark, pages, boosted.report["model"], f"{tmp_path}/out", stamp).report
+
+    newer, backfilled = run("20250202-000000", "5"), run("20250101-000000", "8")
+    assert (newer["mae"], backfilled["mae"]) == (0, 3)
+    assert 'class="hit"' in Path(newer["first_page"]).read_text()
+    assert 'class="miss"' in Path(backfilled["first_page"]).read_text()
+
+
 def test_published_and_streamed_predictions_follow_the_scores(spark, data, boosted, tmp_path):
     pages, model = table_path(data, "raw_data"), boosted.report["model"]
     ranked = ranked_pages(dicts(PageScorer(spark, model).score(candidate_pages(spark, data, "url"))), "cand_ord")
@@ -160,17 +193,33 @@ def test_networks_rank_held_out_pages_and_tie_on_equal_features(spark, training_
     assert sum(report["label_counts"].values()) == len(rows)
 
 
-def test_averaging_in_several_levels_gives_the_same_network(spark, training_set, monkeypatch):
+def test_tasks_levels_and_joined_shop_vectors_do_not_change_the_network(spark, training_set, monkeypatch):
     rows = training.held_out_pages(spark, training_set, BASIC)
-    settings = NetworkSettings(hidden=(8,), max_passes=2)
-    monkeypatch.setattr(network_module, "SHARD_SIZES", (1000, 1500))
-    at_once, curve = Network.fit(rows, BASIC, settings)
-    monkeypatch.setattr(network_module, "AVERAGED_AT_ONCE", 2)
-    in_levels, same_curve = Network.fit(rows.repartition(3), BASIC, settings)
-    assert in_levels.weights == pytest.approx(at_once.weights, abs=1e-4)
+    # Shops whose indexes are far apart, up to the last of very many.
+    shops = {"shop_index": F.pmod("raw_data_id", F.lit(7)).cast("int") * 50_000, "shop_count": F.lit(300_001)}
+    settings = NetworkSettings(hidden=(8,), max_passes=2, shard_rows=2000, shop_dimensions=2)
+    at_once, curve, _ = Network.fit(rows.withColumns(shops), BASIC, settings)
+    assert len(np.unique(at_once.shop_vectors, axis=0)) == 7 + 1
+
+    monkeypatch.setattr(shard_passes, "AVERAGED_AT_ONCE", 2)
+    monkeypatch.setattr(shard_passes, "SHARDS_PER_TASK", (2, 3))
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 0)
+    in_levels, same_curve, _ = Network.fit(rows.repartition(3).withColumns(shops), BASIC, settings)
+    assert np.allclose(in_levels.weights, at_once.weights, atol=1e-4)
     assert [each.train_loss for each in same_curve] == pytest.approx([each.train_loss for each in curve], rel=1e-4)
 
 
+def test_training_over_many_shards_ends_on_a_plateau(spark, training_set):
+    rows = training.held_out_pages(spark, training_set, BASIC)
+    shard_rows = rows.where("split = 'train'").count() // 32
+    settings = NetworkSettings(hidden=(16,), shard_rows=shard_rows, batch_size=32, learning_rate=0.03, tolerance=1e-3)
+    network, curve, _ = Network.fit(rows, BASIC, settings)
+    losses = [each.train_loss for each in curve]
+    assert settings.patience < len(losses) < settings.max_passes
+    assert min(losses[: -settings.patience]) - min(losses) < 5 * settings.tolerance
+    check_classifier(dicts(network.score(rows)))
+
+
 def test_the_shop_network_scores_every_row(spark, data):
     rows = dicts(learning.train_shop_embedding_model(spark, data))
     assert len(rows) == len(stored(data, "training_rows"))
@@ -208,9 +257,36 @@ def test_the_regressor_beats_the_mean_on_either_kind_of_input(spark, small_data,
         rows = result.toPandas()
         squared_errors, train = (rows.predicted - rows.target) ** 2, rows.split == "train"
         assert (~train).sum() == math.ceil(len(rows) / 5)
-        assert squared_errors[train].mean() <= rows.target[train].var(ddof=0)
+        assert squared_errors[train].mean() < 0.99 * rows.target[train].var(ddof=0)
         assert report["test"]["mse"] == pytest.approx(squared_errors[~train].mean())
         assert report["all_rows"]["r2"] == pytest.approx(1 - squared_errors.mean() / rows.target.var(ddof=0))
+        assert spark.read.csv(f"{report['model']}/scatter_plot", header=True).count() == len(rows)
+
+
+def test_the_regressor_tells_close_prices_apart_and_is_evaluated_elsewhere(spark, boosted, tmp_path):
+    def dataset(offset: int):
+        price = 99.0 + F.col("id") % 2 * 8
+        constant = dict.fromkeys(PRICE.columns, F.lit(0))
+        return spark.range(20).withColumns(constant | {"value_clean": price, "target": price + offset})
+
+    def evaluate(location: str, rows) -> dict:
+        folder = f"{tmp_path}/{len(list(tmp_path.iterdir()))}"
+        rows.write.parquet(folder)
+        return training.evaluate_regressor(spark, location, folder, f"{tmp_path}/out").report
+
+    model = BoostedRegressor.fit(dataset(0), Boosting(trees=2, row_share=1.0))
+    assert {round(row.predicted, 6) for row in model.score(dataset(0)).collect()} == {99, 107}
+    saved = ModelStore(spark, f"{tmp_path}/models").publish(model)
+    expected = {"evaluated": 20, "rmse": 2, "mae": 2, "r2": 0.75}
+    assert pick(evaluate(saved, dataset(2)), *expected) == pytest.approx(expected)
+    for location, rows, problem in (
+        (saved, dataset(0).drop("depth"), "lacks: depth"),
+        (saved, dataset(0).drop("target"), "lacks target"),
+        (f"{tmp_path}/absent", dataset(0), "no saved model"),
+        (boosted.report["model"], dataset(0), "is a classifier"),
+    ):
+        with pytest.raises(InputError, match=problem):
+            evaluate(location, rows)
 
 
 def test_only_a_strictly_better_model_is_promoted(spark, training_set, tmp_path):
@@ -235,6 +311,25 @@ def test_only_a_strictly_better_model_is_promoted(spark, training_set, tmp_path)
     ) == {"incumbent_f1": None, "promoted": True}
 
 
+def test_a_storage_error_promotes_nothing_but_a_damaged_champion_is_replaced(spark, small_data, tmp_path, monkeypatch):
+    def run() -> dict:
+        location = table_path(small_data, "training_rows")
+        return training.train_and_promote(spark, location, str(tmp_path), Boosting(max_depth=1, trees=1)).report
+
+    def fail_to_read(*arguments):
+        raise Py4JJavaError("failed on purpose", spark._jvm.java.io.IOException("Connection reset"))
+
+    champion = run()["model"]
+    with monkeypatch.context() as patched, pytest.raises(Py4JJavaError):
+        patched.setattr(BoostedClassifier, "load_state", fail_to_read)
+        run()
+    assert ModelStore(spark, str(tmp_path)).resolve(BEST) == champion
+
+    for file in Path(champion).glob("state/data/*.parquet"):
+        file.write_text("corrupted on purpose")
+    assert pick(run(), "incumbent_f1", "promoted") == {"incumbent_f1": None, "promoted": True}
+
+
 def test_a_stopped_search_keeps_its_training_set_and_finished_points(spark, data, tmp_path, monkeypatch):
     fit, depths = BoostedClassifier.fit, []
 
