@@ -2,14 +2,14 @@
 
 A tree is the sorted array of its vectors' random-hyperplane hashes, so those that share a prefix are a range. A query
 descends to its longest matching prefix, then ascends in all trees at once, and scores exactly whatever the widening
-ranges add. It stops when a vector as near as its last neighbour is unlikely to be still unseen, so recall does not
+ranges add. It stops when even its last true neighbour is unlikely to be still unseen, so recall does not
 depend on the size or the shape of the data.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -23,6 +23,7 @@ from pricesift.operators.ordering import top_per_group
 from pricesift.session import materialize, task_count
 
 HASH_BITS = 48
+_SPARSE_MATCHES = 128
 _BIT_VALUES = 2.0 ** np.arange(HASH_BITS)
 
 
@@ -42,10 +43,12 @@ class ForestSearch:
 
 
 class PrefixForest:
-    """The trees over one shard, in one array: a key holds the number of its tree above its hash."""
+    """The trees over one of ``shards``, in one array: a key holds the number of its tree above its hash."""
 
-    def __init__(self, vectors: np.ndarray, settings: ForestSearch):
+    def __init__(self, vectors: np.ndarray, settings: ForestSearch, shards: int = 1):
         self.vectors, self.settings = vectors, settings
+        # The chance of each rank that a query's last true neighbour has here, when the others fall into any shard.
+        self._last_rank = reduce(np.convolve, [[1 - 1 / shards, 1 / shards]] * (settings.neighbours - 1), np.ones(1))
         shape = settings.trees, vectors.shape[1] + 1, HASH_BITS
         self._planes = np.random.default_rng(settings.seed).standard_normal(shape)
         # One more component brings all vectors to the same length, so that a larger inner product is a smaller angle.
@@ -70,30 +73,40 @@ class PrefixForest:
         self._tickets[members], self._issued = tickets, self._issued + len(members)
         return members[self._tickets[members] == tickets]
 
-    def _is_settled(self, cosine: float, depth: int) -> bool:
-        """Whether a vector at this angle is likely enough to share ``depth`` bits with the query in some tree."""
-        same_bit = 1 - math.acos(max(-1.0, min(1.0, cosine))) / math.pi
-        return (1 - same_bit**depth) ** self.settings.trees < 1 - self.settings.recall
+    def _trees_to_widen(self, cosines: np.ndarray, depth: int, wider_depth: int) -> int:
+        """How many trees must go from ``depth`` bits to ``wider_depth``; more than all if that is not enough."""
+        same_bit, trees = 1 - np.arccos(cosines.clip(-1, 1)) / np.pi, self.settings.trees
+        missed, missed_wider = np.log(1 - same_bit ** np.array([[depth], [wider_depth]]) + 1e-300)
+        chances = np.exp(trees * missed + np.arange(trees + 1)[:, None] * (missed_wider - missed))
+        return np.count_nonzero(chances @ self._last_rank >= 1 - self.settings.recall)
 
     def _ascend(self, query: np.ndarray, keys: np.ndarray, excluded: int) -> tuple[np.ndarray, np.ndarray]:
-        wanted, first_ticket, norm = self.settings.neighbours, self._issued, math.hypot(*query)
+        wanted, first_ticket, scale = self.settings.neighbours, self._issued, math.hypot(*query) * self._reach
         best, scores = np.empty(0, np.int32), np.empty(0)
         low = high = self._keys.searchsorted(keys)
-        while True:
+        trees, free_bits = len(keys) + 1, 0
+        while trees > len(keys):
             # The keys just outside the ranges have the longest prefix match that is still to be visited.
-            free_bits = int(np.minimum(self._keys[low - 1] ^ keys, self._keys[high] ^ keys).min()).bit_length()
-            depth = HASH_BITS - free_bits + 1
-            if depth <= 0 or (len(best) == wanted and self._is_settled(scores[-1] / self._reach / norm, depth)):
-                return best, scores
-            prefixes = keys >> free_bits << free_bits
+            next_match = int(np.minimum(self._keys[low - 1] ^ keys, self._keys[high] ^ keys).min()).bit_length()
+            if next_match > HASH_BITS:
+                break
+            free_bits = min(max(free_bits, next_match), HASH_BITS)
+            if len(best) == wanted:
+                trees = self._trees_to_widen(scores / scale, HASH_BITS - next_match + 1, HASH_BITS - free_bits)
+            prefixes = keys[:trees] >> free_bits << free_bits
             wider_low, wider_high = self._keys.searchsorted([prefixes, prefixes + (1 << free_bits)])
-            met = self._unseen(np.append(wider_low, high), np.append(low, wider_high), first_ticket)
+            starts, ends = np.concatenate([wider_low, high[:trees]]), np.concatenate([low[:trees], wider_high])
+            met = self._unseen(starts, ends, first_ticket)
             met, low, high = met[met != excluded], wider_low, wider_high
+
             products = np.einsum("ij,j->i", self.vectors.take(met, axis=0), query)
             rivals = products >= (scores[-1] if len(best) == wanted else -np.inf)
-            best, scores = np.append(best, met[rivals]), np.append(scores, products[rivals])
+            best, scores = np.concatenate([best, met[rivals]]), np.concatenate([scores, products[rivals]])
             nearest = np.lexsort((best, -scores))[:wanted]
             best, scores = best[nearest], scores[nearest]
+            # A level about doubles the matches, so the sparse levels are taken several at a time.
+            free_bits += (_SPARSE_MATCHES // max(1, self._issued - first_ticket)).bit_length()
+        return best, scores
 
     def search(self, queries: np.ndarray, excluded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the positions and scores of its neighbours, without its ``excluded`` position."""
@@ -110,13 +123,14 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray
             yield tuple(keys[start]), run["vec_id"].to_numpy(), vectors
 
 
-def _search_shards(settings: ForestSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(settings: ForestSearch, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index a shard's vectors, which come first, then let its queries stream past in blocks."""
     indexed = ids = forest = None
     for (*shard, is_query), runs in groupby(_runs(batches), itemgetter(0)):
         if not is_query:
             _, id_parts, vector_parts = zip(*runs)
-            indexed, ids, forest = shard, np.concatenate(id_parts), PrefixForest(np.vstack(vector_parts), settings)
+            indexed, ids = shard, np.concatenate(id_parts)
+            forest = PrefixForest(np.vstack(vector_parts), settings, shards)
         elif shard == indexed:
             for _, query_ids, queries in runs:
                 own = ids.searchsorted(query_ids) % len(ids)
@@ -151,6 +165,7 @@ def nearest_by_inner_product(
     asking = _usable(queries).selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard", "1 AS is_query")
     rows = dealt.unionByName(asking).withColumn("dimensions", F.size("embedding"))
     ordered = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "dimensions", "is_query", "vec_id")
-    found = ordered.mapInArrow(partial(_search_shards, settings), "query_id bigint, vec_id bigint, score double")
+    search = partial(_search_shards, settings, shards)
+    found = ordered.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], settings.neighbours)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
