@@ -1,9 +1,13 @@
-"""An exact Hamming-distance self-join of 64-bit fingerprints by a vantage-point tree.
+"""An exact Hamming-distance self-join of 64-bit fingerprints by vantage-point trees.
 
 A node parts fingerprints by their distance to its vantage point. By the triangle inequality, two fingerprints within
 ``radius`` of each other differ by at most ``radius`` in that distance, so only those near the boundary can have a
 partner beyond it. Spark evaluates the upper levels, whose leaves are shards that overlap along every boundary. Each
 task grows the lower levels for its own shard.
+
+Overlap multiplies from level to level, and shrinks with the radius. A pair is within half the radius in at least one
+half of its bits, so there are two upper trees, each of which measures distances in one half. The lower levels measure
+them in all bits.
 """
 
 from collections.abc import Iterator
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHARD_SIZE = 2**20
+_HALVES = (2**32 - 1, -(2**32))
 _FEWEST_LEVELS = 4
 _MOST_LEVELS = 32
 # A level whose larger side keeps more than this share would copy the fingerprints without parting them.
@@ -24,50 +29,61 @@ _PENDING_PAIRS = 2**20
 
 
 class _Level(NamedTuple):
-    """Distances up to ``boundary`` + radius go to the inner side, and those above ``boundary`` to the outer side."""
+    """Distances up to ``boundary`` + overlap go to the inner side, and those above ``boundary`` to the outer one."""
 
     vantage: int
     boundary: int
 
 
-def _distance(vantage: int) -> Column:
-    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(vantage).cast("bigint")))
+def _distance(vantage: int, half: int) -> Column:
+    return F.expr(f"bit_count((fingerprint ^ bigint('{vantage}')) & {half}L)")
+
 
+def _draw_vantages(prints: DataFrame) -> list[int]:
+    """Random fingerprints, their halves made even and odd in turn so that the same ones do not lie on every rim."""
+    drawn = [row.fingerprint for row in prints.orderBy(F.xxhash64("fingerprint")).take(_MOST_LEVELS)] or [0]
+    return [
+        vantage ^ sum(half & -half for half in _HALVES if ((vantage & half) % 2**64).bit_count() % 2 != level % 2)
+        for level, vantage in enumerate(drawn)
+    ]
 
-def _upper_levels(prints: DataFrame, radius: int, shard_size: int) -> list[_Level]:
-    """Draw one vantage point per level, and balance its sides by the distance histogram of all fingerprints."""
-    vantages = [row.fingerprint for row in prints.orderBy(F.xxhash64("fingerprint")).take(_MOST_LEVELS)]
-    if not vantages:
-        return []
-    histograms = np.zeros((len(vantages), 65 + radius))
-    distances = prints.select(F.posexplode(F.array(*map(_distance, vantages))))
-    for level, distance, count in distances.groupBy("pos", "col").count().collect():
-        histograms[level, distance] = count
 
-    levels, expected_size = [], histograms[0].sum()
+def _upper_levels(vantages: list[int], histograms: np.ndarray, overlap: int, shard_size: int) -> list[_Level]:
+    """One vantage point per level, its sides balanced by the histogram of all fingerprints' distances to it."""
+    levels, expected_size = [], histograms[:1].sum()
     for vantage, histogram in zip(vantages, histograms):
-        within = histogram.cumsum() / histogram.sum()
-        larger_side = np.maximum(within[radius:], 1 - within[:65])
+        within = histogram.cumsum() / max(histogram.sum(), 1)
+        larger_side = np.maximum(within[overlap:], 1 - within[: len(within) - overlap])
         if larger_side.min() <= _USEFUL_SHARE and (expected_size > shard_size or len(levels) < _FEWEST_LEVELS):
             levels.append(_Level(vantage, int(larger_side.argmin())))
             expected_size *= larger_side.min()
     return levels
 
 
-def _into_shards(prints: DataFrame, levels: list[_Level], radius: int) -> DataFrame:
-    """Each fingerprint once for every shard that it reaches. Any two within ``radius`` meet in at least one."""
-    routed = prints.withColumn("shard", F.lit(0).cast("bigint"))
+def _descend(prints: DataFrame, tree: int, levels: list[_Level], overlap: int) -> DataFrame:
+    routed = prints.withColumn("shard", F.lit(2 + tree).cast("bigint"))
     inner, outer = F.col("shard") * 2, F.col("shard") * 2 + 1
     for vantage, boundary in levels:
-        sides = (
-            F.when(_distance(vantage) <= boundary, F.array(inner))
-            .when(_distance(vantage) > boundary + radius, F.array(outer))
-            .otherwise(F.array(inner, outer))
-        )
-        routed = routed.withColumn("shard", F.explode(sides))
+        distance = _distance(vantage, _HALVES[tree])
+        sides = F.when(distance <= boundary, F.array(inner)).when(distance > boundary + overlap, F.array(outer))
+        routed = routed.withColumn("shard", F.explode(sides.otherwise(F.array(inner, outer))))
     return routed
 
 
+def _into_shards(prints: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Each fingerprint once for every shard that it reaches. Any two within ``radius`` meet in at least one."""
+    vantages = _draw_vantages(prints)
+    distances = F.array(*(_distance(vantage, half) for half in _HALVES for vantage in vantages))
+    histograms = np.zeros((len(_HALVES), len(vantages), 65))
+    for position, distance, count in prints.select(F.posexplode(distances)).groupBy("pos", "col").count().collect():
+        histograms[*divmod(position, len(vantages)), distance] = count
+    first, second = (
+        _descend(prints, tree, _upper_levels(vantages, own, radius // 2, shard_size), radius // 2)
+        for tree, own in enumerate(histograms)
+    )
+    return first.union(second)
+
+
 def _into_tiles(routed: DataFrame, shard_size: int) -> DataFrame:
     """No vantage point parts a dense cluster. Deal an overfull shard into lanes, and let each two lanes be a tile."""
     overfull = routed.groupBy("shard").count().where(F.col("count") > 2 * shard_size)
@@ -137,7 +153,7 @@ def near_links(prints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) ->
     fingerprints to about twice that number and does not affect what is connected.
     """
     prints = prints.select("fingerprint")
-    tiles = _into_tiles(_into_shards(prints, _upper_levels(prints, radius, shard_size), radius), shard_size)
+    tiles = _into_tiles(_into_shards(prints, radius, shard_size), shard_size)
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(np.sort(tile["fingerprint"].to_numpy()), radius)

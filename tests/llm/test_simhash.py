@@ -68,6 +68,12 @@ def test_shards_and_tiles_lose_no_link(spark, as_on_a_cluster, centres, shard_si
     assert found == groups_of(len(prints), all_close_pairs(prints, 3))
 
 
+def test_thousands_of_shards_need_few_copies(spark):
+    prints = spark.range(40_000).select(F.xxhash64("id").alias("fingerprint"))
+    copies, shards = vantage._into_shards(prints, 3, 40).agg(F.count("*") / 40_000, F.count_distinct("shard")).first()
+    assert shards > 4000 and copies < 12
+
+
 def test_a_dense_cluster_is_dealt_into_bounded_tiles(spark):
     routed = spark.range(1000).select(F.col("id").alias("fingerprint"), F.lit(0).alias("shard"))
     assert max(row["count"] for row in vantage._into_tiles(routed, 100).groupBy("tile").count().collect()) < 260
