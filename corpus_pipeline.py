@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before kept, and the
 rows with the columns that they were given, whatever those are called. No stage fails on an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from pricesift.llm.language import fit_language_model, identify_languages
 from pricesift.llm.packing import bucket_batches, with_word_tokens
 from pricesift.llm.quality import judge_quality
 from pricesift.llm.queries import documents
-from pricesift.llm.rows import stage
 from pricesift.llm.secret_scan import redact_secrets
 from pricesift.llm.simhash import SimHash, drop_near_duplicates
+from pricesift.session import build_session, work_folder
+from pricesift.sources.tables import write_parquet
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -59,9 +62,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each is written to the shared folder and read again by the next."""
-    docs = documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each is written to ``output`` or the shared folder, and reread."""
+    docs, output = documents(spark, sf_dir), output or work_folder(spark, "corpus")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        docs = write_parquet(apply(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line. The cleaned documents are kept beside the batches that refer to them."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder, which gets one table per stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
