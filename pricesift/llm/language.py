@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
 from pricesift.llm.rows import append_per_text, utf8
-from pricesift.operators.ordering import top_per_group
 from pricesift.session import materialize, small_table, task_count
 
 UNDETERMINED = "und"
@@ -34,18 +33,22 @@ _SNIPPET_WORDS = (2, 4, 8, 16, 32)
 _FULL_EVIDENCE = 800
 _SNIPPETS_PER_STEP = 128
 _LEARNING_RATE = 0.5
-_DOCS_PER_TASK = (250, 2000)
+_BYTES_PER_TASK = (2**20, 2**23)
 _EXHAUSTIVE_UP_TO = 6
 
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """The classifiers see a seeded sample of at most ``docs_per_language`` whole texts per label, ``passes`` times."""
+    """The classifiers see a seeded sample of about ``docs_per_language`` whole texts per label, ``passes`` times."""
 
     docs_per_language: int = 1000
     passes: int = 2
     seed: int = 42
 
+    def __post_init__(self):
+        if self.docs_per_language < 20 or self.passes < 1:
+            raise InputError("Training needs a sample of at least 20 texts per language, and a pass over it.")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -143,9 +146,9 @@ def _fit_classifiers(sample: DataFrame, codewords: np.ndarray, settings: Languag
 
     bits = [f"bit_{bit}" for bit in range(codewords.shape[1])]
     schema = ", ".join(["feature int", *(f"{bit} float" for bit in bits)])
-    shard = F.pmod(F.xxhash64("draw"), F.lit(task_count(sample.count(), _DOCS_PER_TASK)))
-    fitted = sample.withColumn("shard", shard).repartition(sample.sparkSession.sparkContext.defaultParallelism, "shard")
-    means = fitted.groupBy("shard").applyInArrow(fit, schema).groupBy("feature").avg(*bits)
+    shards = task_count(sample.agg(F.sum(F.length("text"))).first()[0], _BYTES_PER_TASK)
+    dealt = sample.withColumn("shard", F.expr(f"int(pmod(xxhash64(draw), {shards}))")).repartitionById(shards, "shard")
+    means = dealt.groupBy("shard").applyInArrow(fit, schema).groupBy("feature").avg(*bits)
     return np.column_stack(means.toArrow().sort_by("feature").columns[1:]).astype(np.float32)
 
 
@@ -179,11 +182,9 @@ def fit_language_model(docs: DataFrame, settings: LanguageTraining = LanguageTra
     if len(languages) < 2:
         return LanguageModel(languages, codewords, np.zeros((2**_FEATURE_BITS, 0), np.float32), codewords)
 
-    # Thinning to a little more than the sample comes first, so that the other texts are never shuffled.
-    rates = [(lang, label, (1.2 * settings.docs_per_language + 20) / n) for label, (lang, n) in enumerate(counts)]
+    rates = [(lang, label, settings.docs_per_language / count) for label, (lang, count) in enumerate(counts)]
     labels = F.broadcast(small_table(docs.sparkSession, rates, "lang string, label int, rate double"))
-    drawn = labelled.join(labels, "lang").where("draw < rate").select("label", "draw", "text").distinct()
-    sample = materialize(top_per_group(drawn, ["label"], ["draw"], settings.docs_per_language))
+    sample = materialize(labelled.join(labels, "lang").where("draw < rate").select("label", "draw", "text").distinct())
     weights = _fit_classifiers(sample, codewords, settings)
     return LanguageModel(languages, codewords, weights, _reliability(sample, codewords, weights))
 

@@ -50,7 +50,8 @@ def test_wrong_bits_are_corrected(languages, distance):
 def test_an_unreliable_bit_counts_less():
     codewords, margins = np.array([[1.0, 1.0], [-1.0, -1.0]]), np.array([1.0, -1.5])
     for reliability, winner in (([1.0, 1.0], 1), ([1.6, 0.4], 0)):
-        assert decode(LanguageModel((), codewords, np.empty(0), np.array([reliability] * 2)), margins).argmin() == winner
+        model = LanguageModel((), codewords, np.empty(0), np.array([reliability] * 2))
+        assert decode(model, margins).argmin() == winner
 
 
 def test_short_and_long_texts_are_recognised(spark, model):
@@ -78,9 +79,10 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert identify_languages(docs.limit(0), model).count() == 0
 
 
-@pytest.mark.parametrize(("rows", "verdict"), [([], ("und", 0.0, False, True)), (LABELLED[:1], ("ka", 1.0, False, True))])
-def test_fewer_than_two_languages(spark, rows, verdict):
-    assert identified(spark, fit_language_model(small_table(spark, rows, SCHEMA)), ["text"]) == [(0, *verdict)]
+@pytest.mark.parametrize(("rows", "guess"), [([], ("und", 0.0)), (LABELLED[:1], ("ka", 1.0))])
+def test_fewer_than_two_languages(spark, rows, guess):
+    model = fit_language_model(small_table(spark, rows, SCHEMA))
+    assert identified(spark, model, ["text"]) == [(0, *guess, False, True)]
 
 
 def test_many_close_languages_and_any_partitioning(spark):
