@@ -52,7 +52,9 @@ def test_the_prefilter_misses_and_adds_nothing(pieces):
     assert [span[:3] for span in Scanner(GENERIC_RULES).spans("".join(pieces))] == searched("".join(pieces))
 
 
-@pytest.mark.parametrize(("kind", "secret"), [("github", crc_token("ghp")), ("npm", crc_token("npm")), ("wallet", wallet_key())])
+@pytest.mark.parametrize(
+    ("kind", "secret"), [("github", crc_token("ghp")), ("npm", crc_token("npm")), ("wallet", wallet_key())]
+)
 def test_one_changed_character_fails_the_checksum(kind, secret):
     assert Scanner().spans(f"🚚 {secret}.") == [(kind, 2, 2 + len(secret), True)]
     assert Scanner().spans(secret[:20] + "q" + secret[21:]) == []

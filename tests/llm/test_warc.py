@@ -64,7 +64,7 @@ def test_each_record_is_a_gzip_member(spark, tmp_path, size):
 
 
 def test_segments_in_any_order_and_with_faults(spark, tmp_path):
-    whole, gap, headless, endless, short, torn = map(segments_of, ("whole", "gap", "headless", "endless", "short", "torn"))
+    whole, gap, headless, endless, short, torn = map(segments_of, "whole gap headless endless short torn".split())
     forged = segments_of("forged", **{"WARC-Payload-Digest": "sha1:AAAA"})
     short[-1] = short[-1].replace(b"Total-Length: 10", b"Total-Length: 11")
     others = [*gap[::2], *headless[1:], *endless[:2], *short, *torn, torn[1].replace(b"4567", b"7654"), *forged]
@@ -86,11 +86,14 @@ def test_segments_in_any_order_and_with_faults(spark, tmp_path):
 
 
 def test_chunks_with_extensions_and_trailers():
-    assert http_payload(CHUNKED + b"A;name=value\r\n0123\r\n6789\r\n1\r\n!\r\n000\r\nExpires: 0\r\n\r\n") == b"0123\r\n6789!"
+    body = b"A;name=value\r\n0123\r\n6789\r\n1\r\n!\r\n000\r\nExpires: 0\r\n\r\n"
+    assert http_payload(CHUNKED + body) == b"0123\r\n6789!"
     assert http_payload(b"HTTP/1.0 200 OK\n\nTransfer-Encoding: chunked") == b"Transfer-Encoding: chunked"
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nabc", b"2\r\nabc\r\n0\r\n\r\n", b"1\r\na\r\n", b"-1\r\n\r\n", b"f" * 40 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nabc", b"2\r\nabc\r\n0\r\n\r\n", b"1\r\na\r\n", b"-1\r\n\r\n", b"f" * 40 + b"\r\n"]
+)
 def test_broken_chunks_are_refused(body):
     with pytest.raises(Malformed, match="bad_chunks"):
         http_payload(CHUNKED + body)
