@@ -35,7 +35,14 @@ _HEADER_WORDS = frozenset("head header masthead".split())
 _STORY_WORDS = frozenset("article content entry main post story".split())
 # Class names that tell a page's state or topic rather than an element's purpose.
 _INCIDENTAL = ("has-", "is-", "no-", "with-", "tag-", "category-")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A word of a name, which letters between the digits of a generated name are not.
+_NAME_WORD = re.compile(r"(?:(?<![A-Za-z\d])[a-z]++|(?<![A-Z\d])[A-Z](?:[a-z]++|[A-Z]*+))(?!\d++[a-z])")
+_SERIAL = re.compile(r"(?<=[-_])\d+$|\d{4,}")
+# Captions that tell what the box that they open holds.
+_BOX_CAPTION = re.compile(
+    r"(\d+ |reader )?(comments|responses|replies|advertisement|sponsored|related (articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Deeper elements hang their text on their ancestor, and more siblings than this are the items of a list.
@@ -49,6 +56,7 @@ class _Element:
     label: str
     words: frozenset[str] = frozenset()
     is_landmark: bool = False
+    parent: "_Element | None" = None
     depth: int = 0
     children: list["_Element"] = field(default_factory=list)
     tags_within: set[str] = field(default_factory=set)
@@ -76,6 +84,9 @@ class _Reader(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             element = self._stack[-1].element
+            box = element.parent if element.tag in PARAGRAPHS else element
+            if not box.chars and not element.chars and element.tag != "h1" and _BOX_CAPTION.fullmatch(text):
+                box.is_landmark |= box.tag in ("div", "section")
             element.chars += len(text)
             self.blocks.append((element, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
@@ -109,17 +120,17 @@ class _Reader(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         # A heading's or paragraph's id is an anchor made from its text.
         names = f"{values.get('class', '')} {'' if tag in PARAGRAPHS else values.get('id', '')}".split()
-        named = [_NAME_WORD.findall(name) for name in names if not name.startswith(_INCIDENTAL)]
-        words = frozenset(word.lower() for name in named for word in name)
+        named = [name for name in names if not name.startswith(_INCIDENTAL)]
+        words = frozenset(word.lower() for name in named for word in _NAME_WORD.findall(name))
         unread = unread or tag in _UNREAD or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         if tag not in _BLOCKS:
             unread = unread or not words.isdisjoint(_FURNITURE_WORDS) and not self._open_at["pre"]
         elif not unread and element.depth < _DEEPEST:
             kind = "main" if values.get("role") == "main" else tag
             is_landmark = tag in _FURNITURE or values.get("role") in _FURNITURE_ROLES
-            label = f"{kind}.{'-'.join(named[0])}" if named else kind
-            element.children.append(_Element(tag, label, words, is_landmark, element.depth + 1, tags_within={kind}))
-            element = element.children[-1]
+            label = f"{kind}.{_SERIAL.sub('', named[0])}" if named else kind
+            element = _Element(tag, label, words, is_landmark, element, element.depth + 1, tags_within={kind})
+            element.parent.children.append(element)
         self._open_at[tag].append(len(self._stack))
         self._stack.append(_Open(tag, element, in_link or (tag == "a" and "href" in values), unread))
 

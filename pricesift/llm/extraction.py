@@ -21,6 +21,8 @@ from pricesift.operators.skew import MOST_BROADCAST_BYTES, join_hot_keys
 from pricesift.session import materialize
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+_MOST_LINK_SHARE = 0.7
+_PAGES_PER_FILLER = 4
 _PAGE = "outline string, blocks array<struct<node: int, text: string, link_chars: int>>"
 
 
@@ -65,7 +67,10 @@ def _aligned(layouts: DataFrame, settings: Induction) -> DataFrame:
 
 
 def _slot_figures(digests: DataFrame, settings: Induction) -> DataFrame:
-    """Per site and slot: the hashes of its ``constants``, its other characters per page, and its share of links."""
+    """Per site and slot: the hashes of its ``constants``, its other characters per page, and if it is filler.
+
+    Filler is mostly links, like a menu, or takes turns among a few texts, like an advert.
+    """
     blocks = digests.select("site", "site_pages", F.inline(F.expr("""
         transform(blocks, (block, at) -> struct(
             slots[block.node] AS slot, block.hash, block.chars, block.link_chars,
@@ -74,7 +79,7 @@ def _slot_figures(digests: DataFrame, settings: Induction) -> DataFrame:
     texts = by_text.agg(*map(F.expr, ("count(*) AS pages", "sum(opens_slot) AS opened", "max(link_chars) AS links")))
     texts = materialize(texts)
     totals = map(F.expr, ("sum(opened) AS slot_pages", "sum(chars) AS slot_chars", "sum(links) AS slot_links"))
-    slots = texts.groupBy("site", "slot").agg(*totals)
+    slots = texts.groupBy("site", "slot").agg(*totals, F.count("*").alias("texts"), F.max("site_pages").alias("total"))
 
     pages = F.col("pages")
     frequent = texts.where((pages >= settings.min_pages) & (pages >= settings.site_share * F.col("site_pages")))
@@ -87,7 +92,8 @@ def _slot_figures(digests: DataFrame, settings: Induction) -> DataFrame:
         "slot",
         "constants.hash AS constants",
         "(slot_chars - aggregate(constants, 0L, (total, text) -> total + text.chars)) / slot_pages AS varying",
-        "slot_links / slot_chars AS link_share",
+        f"slot_links > {_MOST_LINK_SHARE} * slot_chars"
+        f" OR slot_pages >= greatest({_PAGES_PER_FILLER} * texts, {settings.site_share} * total) AS is_filler",
     )
 
 
@@ -104,7 +110,7 @@ def _wrappers(parsed: DataFrame, settings: Induction) -> DataFrame:
     nodes = layouts.select("site", "layout", F.posexplode("slots").alias("node", "slot"))
     by_layout = join_hot_keys(figures, nodes, ["site", "slot"], "inner").groupBy("layout")
     described = by_layout.agg(
-        F.collect_list(F.struct("node", "varying", "link_share")).alias("figures"),
+        F.collect_list(F.struct("node", "varying", "is_filler")).alias("figures"),
         F.flatten(F.collect_list(F.transform("constants", lambda text: F.xxhash64("node", text)))).alias("constants"),
     )
     is_content = _per_row(content_nodes, pa.list_(pa.bool_()), "outline", "figures").alias("is_content")

@@ -1,7 +1,7 @@
 """Aligning page outlines by simple tree matching (Yang, 1991), and finding the content region in one."""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +9,6 @@ from xxhash import xxh64_intdigest
 
 from pricesift.llm.dom import HEADINGS, PARAGRAPHS
 
-_MOST_LINK_SHARE = 0.7
 # Of the varying text around them: what a headline's container needs to be the story, and what an unmarked one needs.
 _STORY_SHARE = 0.2
 _DOMINANT_SHARE = 0.6
@@ -96,48 +95,61 @@ def align(outline: str, template: str) -> list[int]:
     return [slots[node] for node in page.walk()]
 
 
-def _inner_region(region: Node, varying: Mapping[Node, float]) -> Node | None:
-    """The child that holds the whole story, if there is one."""
-
-    def weight(top: Node) -> float:
-        return sum(map(varying.get, top.walk()))
-
-    def claim(child: Node) -> tuple[bool, bool, float]:
-        tags = {node.tag for node in child.walk() if node.tag in ("h1", "article", "main") and weight(node)}
-        return "h1" in tags, bool(tags - {"h1"}), weight(child)
-
-    filled = [child for child in region.children if weight(child)]
-    if not filled or region.tag == "article":
-        return None
-    best = max(filled, key=claim)
-    has_headline, is_marked, own_weight = claim(best)
-    is_one_of_many = best.label not in ("div", "td") and sum(child.label == best.label for child in filled) > 1
-    if is_marked:
-        return best
-    if is_one_of_many or best.tag in PARAGRAPHS:
-        return None
-    if has_headline:
-        body = sum(varying[node] for node in best.walk() if node.tag not in HEADINGS)
-        return best if body >= _STORY_SHARE * weight(region) else None
-    has_own_prose = varying[region] or any(child.tag in PARAGRAPHS for child in filled)
-    return best if own_weight >= _DOMINANT_SHARE * weight(region) and not has_own_prose else None
+class _Regions:
+    """Finds the story in an outline, given each node's varying characters per page."""
+
+    def __init__(self, varying: Mapping[Node, float]):
+        self._varying = varying
+
+    def _weight(self, top: Node, without: Container[str] = ()) -> float:
+        return sum(self._varying[node] for node in top.walk() if node.tag not in without)
+
+    def _holding(self, parts: list[Node], *tags: str) -> list[Node]:
+        return [part for part in parts if any(node.tag in tags and self._weight(node) for node in part.walk())]
+
+    def _dominant(self, parts: list[Node]) -> Node | None:
+        """The container with most of the text, unless it is one of several alike."""
+        best = max(parts, key=self._weight)
+        has_twin = best.label not in ("div", "td") and sum(part.label == best.label for part in parts) > 1
+        is_dominant = self._weight(best) >= _DOMINANT_SHARE * sum(map(self._weight, parts))
+        return best if is_dominant and not has_twin and (best.children or best.label != "div") else None
+
+    def story(self, region: Node) -> set[Node]:
+        """Go down towards the marked article, else the headline with its body, else the bulk of the text."""
+        parts = [child for child in region.children if self._weight(child)]
+        if not parts or region.tag == "article":
+            return set(region.walk())
+        has_prose = self._varying[region] or any(part.tag in PARAGRAPHS - HEADINGS for part in parts)
+        titled = self._holding(parts, "h1")
+        if marked := self._holding(titled or parts, "article", "main"):
+            return self.story(max(marked, key=self._weight))
+
+        titled = titled or ([] if has_prose else self._holding(parts, "h2"))
+        is_chapter = titled and titled[0].tag == "section" and [part.label for part in parts].count(titled[0].label) > 1
+        has_body = titled and self._weight(titled[0], HEADINGS) >= _STORY_SHARE * self._weight(region)
+        if len(titled) == 1 and has_body and not is_chapter:
+            return self.story(titled[0])
+        body = None if has_prose else self._dominant(parts)
+        if body is None or body.tag in PARAGRAPHS:
+            return set(region.walk())
+        # What stands between a headline and the body, such as a lead, belongs to the story.
+        opening = parts[parts.index(titled[0]) : parts.index(body)] if titled and body not in titled else []
+        return self.story(body).union(*(part.walk() for part in opening))
 
 
 def content_nodes(outline: str, slots: Sequence[Mapping]) -> list[bool]:
-    """Whether each node is content, given the ``varying`` characters per page and ``link_share`` of each ``node``.
+    """Whether each node is content, given each ``node``'s ``varying`` characters per page and if it ``is_filler``.
 
-    The region is the innermost element that holds the varying story. Slots in it that are mostly links are menus.
+    Content is the story's region, less filler, and less boxes amid its paragraphs that a constant heading opens.
     """
     nodes = list(Node.parse(outline).walk())
-    varying, menus = dict.fromkeys(nodes, 0.0), set()
-    for slot in slots:
-        node = nodes[slot["node"]]
-        if slot["link_share"] > _MOST_LINK_SHARE and node.tag not in HEADINGS:
-            menus.add(node)
-        else:
-            varying[node] = slot["varying"]
-    region = nodes[0]
-    while inner := _inner_region(region, varying):
-        region = inner
-    content = set(region.walk()) - menus
+    figures = {nodes[slot["node"]]: slot for slot in slots}
+    template = {node for node, slot in figures.items() if slot["is_filler"] and node.tag not in HEADINGS}
+    for node in nodes:
+        if any(child.tag == "p" and figures.get(child, {}).get("varying") for child in node.children):
+            for box in (child for child in node.children if child.tag == "div" and child.children):
+                if box.children[0].tag in HEADINGS and figures.get(box.children[0], {}).get("varying") == 0:
+                    template.update(box.walk())
+    varying = {node: figures[node]["varying"] if node in figures and node not in template else 0.0 for node in nodes}
+    content = _Regions(varying).story(nodes[0]) - template
     return [node in content for node in nodes]
