@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pricesift.errors import InputError
 from pricesift.models.base import LAYOUT, Model
 from pricesift.models.network import Network, NetworkSettings
+from pricesift.models.perceptron import SOLVERS
 from pricesift.models.trees import BoostedClassifier, Boosting, balanced_bundles
 from pricesift.operators.sampling import TRAIN, part
 from pricesift.operators.tuning_analysis import NETWORK
@@ -51,14 +52,18 @@ class TreeGrid:
 
 @dataclass(frozen=True)
 class NetworkGrid:
-    """The values to try for some of the ``NetworkSettings``."""
+    """The values to try for some of the ``NetworkSettings``.
+
+    The defaults span what does well on the layout features. Single layers, logistic units, rates of 0.0003 and a
+    penalty of 0.3 all ended at a higher loss.
+    """
 
     model_name: ClassVar[str] = NETWORK
-    hidden: Sequence[Sequence[int]] = ((64,), (64, 32), (128, 64), (128, 64, 32), (256, 128, 64))
-    activation: Sequence[str] = ("logistic", "relu", "tanh")
-    solver: Sequence[str] = ("adam", "sgd")
-    alpha: Sequence[float] = (0.0001, 0.001, 0.01)
-    learning_rate: Sequence[float] = (0.0001, 0.001)
+    hidden: Sequence[Sequence[int]] = ((48, 24), (96, 48, 24))
+    activation: Sequence[str] = ("relu", "tanh")
+    solver: Sequence[str] = tuple(SOLVERS)
+    alpha: Sequence[float] = (0.0, 0.03)
+    learning_rate: Sequence[float] = (0.003, 0.01, 0.03)
     max_passes: Sequence[int] = (1000,)
 
     def points(self) -> list[NetworkSettings]:
