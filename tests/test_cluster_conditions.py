@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 
 from pricesift.errors import InputError
-from pricesift.models import network
+from pricesift.models import shard_passes
 from pricesift.operators import neighbours, sampling, skew
 from pricesift.operators.candidates import find_candidates
 from pricesift.operators.features import drop_invalid
@@ -40,7 +40,7 @@ def test_first_attempts_may_fail(spark, small_data, as_on_a_cluster, monkeypatch
 
 
 def test_workers_need_no_copy_of_the_package(tmp_path):
-    shipped = cloudpickle.dumps([find_candidates.__wrapped__, network._ShardPass, neighbours._Router])
+    shipped = cloudpickle.dumps([find_candidates.__wrapped__, shard_passes.Descent, neighbours._Router])
     worker = """
 import pickle, sys, pyarrow
 sys.modules["pricesift"] = None

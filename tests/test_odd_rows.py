@@ -15,7 +15,13 @@ from pricesift.sources.tables import TABLES
 from tests.helpers import assert_same_rows, dicts, numbered_lines, run_sql, write_table
 
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 2.675, 19.99, 20.0, 20.005, -5.0, 5e-05, 3e9]
-TRAIN_FIRST = (predictions.predict_all_pages, streams.stream_page_predictions, *vars(learning).values())
+TRAIN_FIRST = (
+    predictions.predict_all_pages,
+    predictions.predict_evaluate_report,
+    predictions.score_pages_with_saved_model,
+    streams.stream_page_predictions,
+    *vars(learning).values(),
+)
 QUERIES = [query for query in catalogue.QUERIES.values() if query not in TRAIN_FIRST]
 
 
