@@ -1,17 +1,19 @@
 """Quality rules: word and repetition counts, and bands for how well prose of each length compresses."""
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
 from pricesift.errors import InputError
-from pricesift.llm.rows import append_per_text
+from pricesift.llm.rows import append_per_text, stage
+from pricesift.operators.skew import look_up
 
 SYMBOLS = b"#*$%&|<>"
 _SPACE_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -19,6 +21,9 @@ _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "n_bytes bigint, ratio double, chunk_ratios array<double>"
 )
+_CLASSES_PER_DOUBLING = 4
+# The quartiles of n texts are unsure, so the margin below them is widened by this share over the root of n.
+_DOUBT = 3
 
 
 class Band(NamedTuple):
@@ -44,7 +49,10 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of ``judge_quality``. Bands rise in length from 0, and hold for the compression ``level``."""
+    """The limits of ``judge_quality``. Bands rise in length from 0, and hold for the compression ``level``.
+
+    A fitted limit lies below its peers' median by ``fence`` interquartile ranges, and by ``min_drop`` of it at least.
+    """
 
     min_words: int = 10
     window_words: int = 5
@@ -53,6 +61,8 @@ class QualityRules:
     bands: tuple[Band, ...] = PROSE_BANDS
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
+    fence: float = 3.0
+    min_drop: float = 0.05
 
     def __post_init__(self):
         starts = [band.least_bytes for band in self.bands]
@@ -60,6 +70,13 @@ class QualityRules:
             raise InputError("Bands must rise in length from 0, and chunks and windows must not be empty.")
 
 
+class FittedLimits(NamedTuple):
+    """A ``table`` with the ``fitted_low`` of each ``peer_group``, and the columns ``by`` which peers are alike."""
+
+    table: DataFrame
+    by: tuple[str, ...]
+
+
 def _repeated_words(words: list[bytes], width: int) -> int:
     """The number of words that lie in a window which the text has more than once."""
     shifted = [words[shift:] for shift in range(width)]
@@ -80,14 +97,15 @@ class _Gauge:
     def _compressor(self) -> ZstdCompressor:
         return ZstdCompressor(level=self.rules.level)
 
-    def _ratio(self, text: bytes) -> float | None:
+    def ratio(self, text: bytes) -> float | None:
+        """The compressed size over the plain one; none for an empty text."""
         return len(self._compressor.compress(text)) / len(text) if text else None
 
     def _chunk_ratios(self, text: bytes) -> list[float]:
         """The last chunk reaches back into the one before, so that all have one size and no byte is left out."""
         size = self.rules.chunk_bytes
         starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) >= size else []
-        return [self._ratio(text[start : start + size]) for start in starts]
+        return [self.ratio(text[start : start + size]) for start in starts]
 
     def __call__(self, text: bytes) -> tuple:
         words = text.split()
@@ -99,11 +117,51 @@ class _Gauge:
             len(lines) - len(set(lines)),
             _repeated_words(words, self.rules.window_words),
             len(text),
-            self._ratio(text),
+            self.ratio(text),
             self._chunk_ratios(text),
         )
 
 
+def _peers(by: Sequence[str]) -> tuple[Column, Column]:
+    """A text's ``kind`` and ``length_class``. Scripts with more bytes per letter compress better, so they are kinds."""
+    text = F.col("text").cast("string")
+    script_width = F.round(2 * F.try_divide(F.octet_length(text), F.length(text)))
+    length_class = F.floor(_CLASSES_PER_DOUBLING * F.log2(F.octet_length(text)))
+    return F.xxhash64(script_width, *by).alias("kind"), length_class.alias("length_class")
+
+
+def fit_limits(docs: DataFrame, by: Sequence[str] = (), rules: QualityRules = QualityRules()) -> FittedLimits:
+    """Learn from all of ``docs`` how well their prose compresses, to narrow bands that must suit any language.
+
+    Peers are texts of about one length, in one width of script, and equal in the columns ``by``, such as their
+    language; null is a value like any other. Only low limits are fitted: names, numbers and quotations make good
+    prose harder to compress, but not easier. No labels are needed while under a quarter of the peers are junk.
+
+    Repeated texts count once, and null or empty ones not at all. Near copies can fill a class of lengths, so each
+    takes the lowest limit of itself and its two neighbours, and gets none without both. An empty table gives no limit.
+    """
+    gauge = _Gauge(rules)
+    texts = docs.select("text", *_peers(by), F.xxhash64("text").alias("text_hash")).where("length_class IS NOT NULL")
+    ratios = append_per_text(texts, "text", "ratio double", lambda text: (gauge.ratio(text),)).drop("text").distinct()
+    # Rounding keeps the state of the exact quartiles to a small histogram, however many peers there are.
+    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75]).alias("quartiles")
+    classes = ratios.groupBy("kind", "length_class").agg(quartiles, F.count("*").alias("peers"))
+
+    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
+    margin = F.greatest(rules.fence * (upper - lower), rules.min_drop * median) * (1 + _DOUBT / F.sqrt("peers"))
+    around = Window.partitionBy("kind").orderBy("length_class").rangeBetween(-1, 1)
+    low = F.when(F.count("*").over(around) == 3, F.min(median - margin).over(around))
+    limits = classes.select(F.xxhash64("kind", "length_class").alias("peer_group"), low.alias("fitted_low"))
+    return FittedLimits(stage(limits.dropna(), "quality-limits"), tuple(by))
+
+
+def _with_fitted_low(docs: DataFrame, fitted: FittedLimits | None) -> DataFrame:
+    if fitted is None:
+        return docs.withColumn("fitted_low", F.lit(None).cast("double"))
+    grouped = docs.withColumn("peer_group", F.xxhash64(*_peers(fitted.by))).drop("fitted_low")
+    return look_up(grouped, fitted.table, ["peer_group"])
+
+
 def _limits(bands: tuple[Band, ...], n_bytes: Column) -> tuple[Column, Column]:
     starts, lows, highs = zip(*bands)
     index = sum((n_bytes >= start).cast("int") for start in starts) - 1
@@ -118,7 +176,7 @@ def _reason(rules: QualityRules) -> Column:
     return (
         F.when(F.col("n_words") < rules.min_words, "few_words")
         .when(100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"), "repeated_words")
-        .when(F.col("ratio") < low, "repetitive")
+        .when(F.col("ratio") < F.greatest(low, "fitted_low"), "repetitive")
         .when(F.col("ratio") > high, "incompressible")
         .when(
             repetitive + incompressible > rules.max_odd_chunk_share * F.size("chunk_ratios"),
@@ -127,7 +185,9 @@ def _reason(rules: QualityRules) -> Column:
     )
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), fitted: FittedLimits | None = None
+) -> DataFrame:
     """Append the measures of each whole ``text``, the ``reason`` to reject it, ``base_failed`` and ``kept``.
 
     Counts: ``n_words`` between ASCII white space, their code points ``word_chars``, ``n_symbols``, ``n_dup_lines``
@@ -137,10 +197,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Compression: ``ratio`` is the compressed size over ``n_bytes``, and must lie in the band of that length.
     ``chunk_ratios`` are those of fixed chunks. They expose filler or encoded data that the prose around it hides,
     and too large a share of them must not leave the band of the chunk length. A value on a limit passes.
+    With limits ``fitted`` under the same rules, ``ratio`` must also reach the ``fitted_low`` of the text's
+    ``peer_group``. Where that is null, the band alone decides.
 
-    A null text is an empty one: its counts are 0, its ratio is null and it fails. Each row is judged on its own,
-    whatever its other columns hold and however often it comes. An empty table gives an empty result.
+    A null text is an empty one: its counts are 0, its ratio is null and it fails. Repeated rows each get a row
+    and the same verdict, and no other column counts but those that name peers. An empty table gives an empty result.
     """
-    judged = append_per_text(docs, "text", _MEASURES, _Gauge(rules)).withColumn("reason", _reason(rules))
+    measured = append_per_text(_with_fitted_low(docs, fitted), "text", _MEASURES, _Gauge(rules))
+    judged = measured.withColumn("reason", _reason(rules))
     base_failed = F.coalesce(F.col("reason").isin("few_words", "repeated_words"), F.lit(False))
     return judged.withColumns({"base_failed": base_failed, "kept": F.isnull("reason")})

@@ -13,7 +13,7 @@ from pricesift.llm.language import fit_language_model, identify_languages
 from pricesift.llm.lm_scoring import score_documents
 from pricesift.llm.packing import bucket_batches, with_word_tokens
 from pricesift.llm.prefix_forest import nearest_by_inner_product
-from pricesift.llm.quality import judge_quality
+from pricesift.llm.quality import fit_limits, judge_quality
 from pricesift.llm.secret_scan import GENERIC_RULES, find_secrets
 from pricesift.llm.simhash import near_duplicate_groups
 from pricesift.llm.warc import read_archives, resolve_revisits, write_archives
@@ -48,9 +48,11 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, whether it is kept, and why not."""
+    """Each document's counts, whether it is kept, and why not. Limits are fitted to each language of the corpus."""
+    docs = documents(spark, data_dir)
+    judged = judge_quality(docs, fitted=fit_limits(docs, by=["lang"]))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_quality(documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio", "fitted_low")
 
 
 def forest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

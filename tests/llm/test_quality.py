@@ -10,8 +10,10 @@ import pytest
 
 from pricesift.errors import InputError
 from pricesift.llm import queries
-from pricesift.llm.quality import Band, QualityRules, judge_quality
-from tests.helpers import stored
+from pricesift.llm.quality import Band, QualityRules, fit_limits, judge_quality
+from pricesift.operators import skew
+from pricesift.session import small_table
+from tests.helpers import final_plan, stored
 from tests.llm.samples import ODD_DOCS, docs_of, in_order, prose, tuples, with_clashes
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -37,17 +39,35 @@ def filler(words: int) -> str:
     return " ".join(f"{'buy-now-' * 4}{number}" for number in range(words))
 
 
+def strewn(text: str) -> str:
+    """Too regular for prose, though well within the general bands."""
+    return " ".join(f"{word} #|#|#" for word in text.split())
+
+
+def peers(language: str, count: int = 500) -> list[str]:
+    return [prose(150 + 600 * seed // count, seed, language) for seed in range(count)]
+
+
+def rejected_among(spark, docs: list[tuple]) -> set[str]:
+    """The texts that fail under limits fitted to these pairs of text and language."""
+    table = small_table(spark, docs, "text string, lang string").repartition(3)
+    return {row.text for row in judge_quality(table, fitted=fit_limits(table, ["lang"])).where("NOT kept").collect()}
+
+
 def reasons(spark, texts: list[str], rules: QualityRules = QualityRules()) -> list[str | None]:
     judged = judge_quality(docs_of(spark, list(enumerate(texts))), rules).drop("text").collect()
     assert all(row.kept == (row.reason is None) for row in judged)
     return [row.reason for row in sorted(judged)]
 
 
-def test_odd_rows_and_clashing_columns(spark):
-    judged = judge_quality(with_clashes(docs_of(spark, ODD_DOCS), "n_words", "RATIO", "kept", "reason"))
+@pytest.mark.parametrize("fit", [lambda docs: None, fit_limits], ids=["general", "fitted"])
+def test_odd_rows_and_clashing_columns(spark, fit):
+    clashes = "n_words", "RATIO", "kept", "reason", "kind", "peer_group", "fitted_low"
+    docs, empty = with_clashes(docs_of(spark, ODD_DOCS), *clashes), docs_of(spark, [])
+    judged = judge_quality(docs, fitted=fit(docs))
     assert tuples(judged.select(*BASE)) == in_order(base_counts(*doc) for doc in ODD_DOCS)
     assert judged.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
-    assert judge_quality(docs_of(spark, [])).count() == 0
+    assert judge_quality(empty, fitted=fit(empty)).count() == 0
 
 
 def test_values_on_a_limit_pass(spark):
@@ -81,9 +101,38 @@ def test_limits_follow_the_length(spark):
         QualityRules(bands=rules.bands[::-1])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.MOST_BROADCAST_BYTES])
+def test_fitted_limits_catch_what_the_general_bands_let_through(spark, as_on_a_cluster, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", broadcast_bytes)
+    junk = [strewn(prose(words, -words)) for words in (130, 180, 250)]
+    assert reasons(spark, junk) == [None] * 3
+    assert rejected_among(spark, [(text, None) for text in peers("ka") + junk]) == set(junk)
+
+
+def test_rare_languages_and_scripts_are_not_held_to_the_limits_of_the_common_one(spark):
+    common = [(text, "ka") for text in peers("ka")]
+    rare = [" ".join(f"{word}-{word}" for word in text.split()) for text in peers("ka", 10)]
+    assert rejected_among(spark, common + [(text, "ka") for text in rare])
+    other_script = [(text, "ka") for text in peers("ость", 10)]
+    assert not rejected_among(spark, common + other_script + [(text, "ka-ka") for text in rare])
+
+
+def test_copies_and_near_copies_do_not_move_the_limits(spark):
+    junk, dense = strewn(prose(130, -1)), f"{prose(175, -2)} {prose(175, -3).upper()}"
+    texts = [*peers("ka"), *[junk] * 500, *(f"{dense} {number}" for number in range(500))]
+    assert rejected_among(spark, [(text, "ka") for text in texts]) == {junk}
+
+
+def test_judging_by_fitted_limits_shuffles_no_text(spark, small_data):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    assert "ShuffleQueryStage" not in final_plan(judge_quality(docs, fitted=fit_limits(docs)))
+
+
 def test_the_query_counts_exactly_and_keeps_good_documents(spark, data):
     judged = queries.compression_quality(spark, data)
     expected = in_order(base_counts(row["doc_id"], row["text"]) for row in stored(data, "documents"))
     assert tuples(judged.select(*BASE)) == expected
     good = [row["doc_id"] for row in stored(data, "labels") if row["quality"]]
     assert judged.where(judged.doc_id.isin(good)).where("NOT kept AND NOT base_failed").isEmpty()
+    with_symbols = [row.kept for row in judged.where("NOT base_failed AND n_symbols > 0.3 * n_words").collect()]
+    assert with_symbols.count(False) > 0.2 * len(with_symbols)
