@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricesift.llm.language import fit_language_model, identify_languages
 from pricesift.llm.packing import bucket_batches, with_word_tokens
-from pricesift.llm.quality import judge_quality
+from pricesift.llm.quality import fit_limits, judge_quality
 from pricesift.llm.queries import documents
 from pricesift.llm.secret_scan import redact_secrets
 from pricesift.llm.simhash import SimHash, drop_near_duplicates
@@ -30,8 +30,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, very short, repetitive or incompressible."""
-    return judge_quality(_wrapped(docs)).where("kept").select("doc.*")
+    """Drop texts that are null, very short, incompressible, or repetitive for their language and length."""
+    wrapped = _wrapped(docs)
+    return judge_quality(wrapped, fitted=fit_limits(wrapped, by=["doc.lang"])).where("kept").select("doc.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
