@@ -5,6 +5,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 
@@ -21,6 +23,9 @@ from pricesift.operators.skew import join_hot_keys
 from pricesift.session import materialize
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+WHOLE_FILE_BYTES = 2**27
+# Where a streamed file is cut into rows. That is inside a record's first line, so one that breaks off looks damaged.
+_CUT = b"ARC/1."
 _HEAD = (
     "file string, record_id string, record_type string, page_id bigint, url string, date string, refers_to string, "
     "content_type string, declared_digest string"
@@ -141,25 +146,46 @@ def _content(head: dict, block: bytes) -> dict:
     return {"payload": payload}
 
 
-def _whole_records(files: Iterable[dict]) -> Iterator[dict]:
-    for file in files:
+def _pieces(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
+    """The ``content`` of each ``file``: in one row, or in consecutive rows of one task while Spark unzips it."""
+    file = F.col("_metadata.file_path").alias("file")
+    is_streamed = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > whole_file_bytes)
+    whole = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(~is_streamed)
+    streamed = spark.read.text(folder, lineSep=_CUT.decode(), recursiveFileLookup=True).where(is_streamed)
+    return whole.select(file, "content").union(streamed.select(file, F.col("value").cast("binary")))
+
+
+def _files(pieces: Iterable[dict]) -> Iterator[tuple[str, Iterator[tuple[dict[str, str], bytes]]]]:
+    for file, own in groupby(pieces, itemgetter("file")):
+        restored = (_CUT + piece["content"] if index else piece["content"] for index, piece in enumerate(own))
+        yield file, warc_records.read_records(restored)
+
+
+def _origin(fields: dict[str, str]) -> str | None:
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+
+
+def _whole_records(pieces: Iterable[dict]) -> Iterator[dict]:
+    for file, records in _files(pieces):
         try:
-            for fields, block in warc_records.read_records(file["content"]):
+            for fields, block in records:
+                head = _head(file, fields)
                 if "warc-segment-number" not in fields:
-                    head = _head(file["path"], fields)
                     yield {**head, **_content(head, block), "segments": 1}
+                elif not _origin(fields):
+                    yield {**head, "problem": "no_origin", "segments": 1}
         except Malformed as problem:
-            yield {"file": file["path"], "problem": str(problem)}
+            yield {"file": file, "problem": str(problem)}
 
 
-def _segments(files: Iterable[dict]) -> Iterator[dict]:
-    for file in files:
+def _segments(pieces: Iterable[dict]) -> Iterator[dict]:
+    for file, records in _files(pieces):
         try:
-            for fields, block in warc_records.read_records(file["content"]):
-                if "warc-segment-number" in fields:
+            for fields, block in records:
+                if "warc-segment-number" in fields and _origin(fields):
                     yield {
-                        "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
-                        "head": _head(file["path"], fields),
+                        "origin": _origin(fields),
+                        "head": _head(file, fields),
                         "number": _number(fields["warc-segment-number"]),
                         "total_length": _number(fields.get("warc-segment-total-length")),
                         "block": block,
@@ -191,15 +217,19 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     return map_rows(checked, _joined, _RECORD)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """One row per logical record of the folder's WARC files, plain or gzipped, with its fields and ``payload``.
 
     Segments may lie in any files and order, and a repeated segment counts once. Only segments are shuffled. A record
     that is incomplete or corrupt has a null payload and a ``problem``. A damaged file gives the records before the
-    damage and one row that reports it. A task holds a file as it is stored, so files must fit in memory.
+    damage and one row that reports it.
+
+    A ``.gz`` file above ``whole_file_bytes``, as crawlers write them, is streamed record by record and may have any
+    size. If its compression is broken, the job fails unless ``spark.sql.files.ignoreCorruptFiles`` is set. A task holds
+    any other file as it is stored.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path", "content")
-    return map_rows(files, _whole_records, _RECORD).unionByName(_reassembled(map_rows(files, _segments, _SEGMENT)))
+    pieces = _pieces(spark, folder, whole_file_bytes)
+    return map_rows(pieces, _whole_records, _RECORD).unionByName(_reassembled(map_rows(pieces, _segments, _SEGMENT)))
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import uuid
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 _CHUNK_BYTES = 4096
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -99,10 +99,25 @@ def _read_record(stream: io.BufferedIOBase) -> tuple[dict[str, str], bytes]:
     return fields, block
 
 
-def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+class _PieceStream(io.RawIOBase):
+    """Consecutive pieces as one file. Each is fetched only when the one before is used up."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._current = iter(pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not (count := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(piece)
+        return count
+
+
+def read_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-case name, and the block of each record in a plain or gzipped file, up to any damage."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
+    stream = io.BufferedReader(_PieceStream(pieces))
+    if stream.peek().startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         while version := stream.readline():

@@ -1,6 +1,7 @@
 """Web archives: exact round trips, and reading files that the tests make up and damage on purpose."""
 
 import gzip
+import random
 import zlib
 from hashlib import sha256
 
@@ -48,7 +49,7 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, as_on_a_cluster, monkeypat
         (page_id, (html or "").encode(), "revisit" if original else "response", original, None)
         for (page_id, _, html), original in cases
     )
-    written = [fields for file in tmp_path.glob("out/part-*") for fields, _ in read_records(file.read_bytes())]
+    written = [fields for file in tmp_path.glob("out/part-*") for fields, _ in read_records([file.read_bytes()])]
     assert len({fields["warc-record-id"] for fields in written}) == len(written) > 600
     assert max(int(fields["content-length"]) for fields in written) == 300
 
@@ -63,7 +64,8 @@ def test_each_record_is_a_gzip_member(spark, tmp_path, size):
     assert first.count(b"WARC/1.1") == 1 and first.endswith(b"\r\n0\r\n\r\n\r\n\r\n")
 
 
-def test_segments_in_any_order_and_with_faults(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
+def test_segments_in_any_order_and_with_faults(spark, tmp_path, whole_file_bytes):
     whole, gap, headless, endless, short, torn = map(segments_of, "whole gap headless endless short torn".split())
     forged = segments_of("forged", **{"WARC-Payload-Digest": "sha1:AAAA"})
     short[-1] = short[-1].replace(b"Total-Length: 10", b"Total-Length: 11")
@@ -71,8 +73,10 @@ def test_segments_in_any_order_and_with_faults(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join([whole[2], whole[1], *others[::2]]))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, [whole[1], whole[0], *others[1::2]])))
     (tmp_path / "cut.warc").write_bytes(record({"warc-record-id": "\r\n\tfolded"}, b"ok") + whole[0][:-6])
+    (tmp_path / "strays.warc").write_bytes(b"".join(record({"WARC-Segment-Number": number}, b"x") for number in (1, 2)))
 
-    assert tuples(read_archives(spark, str(tmp_path)).select("record_id", "payload", "problem")) == in_order(
+    records = read_archives(spark, str(tmp_path), whole_file_bytes)
+    assert tuples(records.select("record_id", "payload", "problem")) == in_order(
         [
             ("whole", b"0123456789", None),
             ("folded", b"ok", None),
@@ -81,10 +85,27 @@ def test_segments_in_any_order_and_with_faults(spark, tmp_path):
             ("torn", None, "conflicting_segments"),
             ("forged", None, "wrong_digest"),
             (None, None, "damaged_file"),
+            *[(None, None, "no_origin")] * 2,
         ]
     )
 
 
+def test_large_files_are_streamed_byte_for_byte(spark, tmp_path, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    draw = random.Random(0)
+    payloads = {str(name): b"WARC/1.".join(draw.randbytes(size) for size in (name, 0, 3000)) for name in range(300)}
+    members = [gzip.compress(record({"WARC-Record-ID": name}, payload)) for name, payload in payloads.items()]
+    for index, own in enumerate((members[:100], members[100:])):
+        (tmp_path / f"{index}.warc.gz").write_bytes(b"".join(own))
+    found = read_archives(spark, str(tmp_path), 1000).select("record_id", "payload")
+    assert tuples(found) == in_order(payloads.items())
+
+    configure({"spark.sql.files.ignoreCorruptFiles": "true"})
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-100])
+    [(file, problem)] = read_archives(spark, str(tmp_path), 1000).select("file", "problem").dropna().collect()
+    assert file.endswith("/cut.warc.gz") and problem == "damaged_file"
+
+
 def test_chunks_with_extensions_and_trailers():
     body = b"A;name=value\r\n0123\r\n6789\r\n1\r\n!\r\n000\r\nExpires: 0\r\n\r\n"
     assert http_payload(CHUNKED + body) == b"0123\r\n6789!"
