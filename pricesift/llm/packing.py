@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
@@ -84,14 +84,36 @@ def _bucket_plan(histogram: Mapping[int, int], settings: Packing) -> list[tuple]
     return plan
 
 
+def _starts(total: Column, max_length: int) -> Column:
+    return F.sequence(F.lit(0), total - 1, F.lit(max_length))
+
+
 def _sequences(docs: DataFrame, max_length: int) -> DataFrame:
     totals = docs.select("doc_id", F.col("n_tokens").cast("bigint").alias("total")).where("total > 0")
-    starts = F.sequence(F.lit(0), F.col("total") - 1, F.lit(max_length))
-    cut = totals.select("*", F.posexplode(starts).alias("piece", "token_start"))
+    cut = totals.select("*", F.posexplode(_starts(F.col("total"), max_length)).alias("piece", "token_start"))
     length = F.least(F.col("total") - F.col("token_start"), F.lit(max_length)).cast("int")
     return cut.select("doc_id", "piece", "token_start", length.alias("n_tokens"))
 
 
+def _placed(sequences: DataFrame, settings: Packing) -> DataFrame:
+    """Append ``bucket``, ``padded_length``, ``batch_id`` and ``slot`` to sequences of ``n_tokens``."""
+    # The running number lets the range partitioning part even rows that are equal throughout.
+    numbered = materialize(sequences.withColumn("row", F.monotonically_increasing_id()))
+    histogram = dict(numbered.groupBy("n_tokens").count().collect())
+    plan = F.broadcast(small_table(sequences.sparkSession, _bucket_plan(histogram, settings), _PLAN))
+
+    drawn = numbered.join(plan.select("n_tokens", "bucket"), "n_tokens")
+    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id", "piece"))
+    placed = with_position(drawn, ["bucket", "draw", *sequences.columns, "row"], "position")
+    return placed.join(plan.drop("bucket"), "n_tokens").selectExpr(
+        *sequences.columns,
+        "bucket",
+        "padded_length",
+        "first_batch + (position - first_position) DIV capacity AS batch_id",
+        "int((position - first_position) % capacity) AS slot",
+    )
+
+
 def with_word_tokens(docs: DataFrame) -> DataFrame:
     """Append ``n_tokens``: the words between ASCII white space, and one end token. A null text has just that one."""
     return append_per_text(docs, "text", "n_tokens bigint", lambda text: (len(text.split()) + 1,))
@@ -108,21 +130,23 @@ def bucket_batches(docs: DataFrame, settings: Packing = Packing()) -> DataFrame:
     A document whose length is null or not positive has nothing to place. Null ids and repeated rows are placed like
     any other, each in a slot of its own. An empty table gives no batch, and other columns are ignored.
     """
-    # The running number lets the range partitioning part even rows that are equal throughout.
-    sequences = materialize(_sequences(docs, settings.max_length).withColumn("row", F.monotonically_increasing_id()))
-    histogram = dict(sequences.groupBy("n_tokens").count().collect())
-    plan = F.broadcast(small_table(docs.sparkSession, _bucket_plan(histogram, settings), _PLAN))
+    return _placed(_sequences(docs, settings.max_length), settings)
 
-    drawn = sequences.join(plan.select("n_tokens", "bucket"), "n_tokens")
-    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id", "piece"))
-    placed = with_position(drawn, ["bucket", "draw", "doc_id", "piece", "n_tokens", "row"], "position")
-    return placed.join(plan.drop("bucket"), "n_tokens").selectExpr(
-        "doc_id",
-        "piece",
-        "token_start",
-        "n_tokens",
-        "bucket",
-        "padded_length",
-        "first_batch + (position - first_position) DIV capacity AS batch_id",
-        "int((position - first_position) % capacity) AS slot",
-    )
+
+def token_batches(docs: DataFrame, pad_id: int, settings: Packing = Packing()) -> DataFrame:
+    """The batches of ``bucket_batches`` as a trainer reads them, from ``doc_id`` and the token ``ids`` of each text.
+
+    One row per batch: ``batch_id``, ``bucket``, ``padded_length`` and its ``sequences`` in slot order, each with its
+    ``doc_id``, ``piece``, ``n_tokens`` and ``ids``, which ``pad_id`` fills up. The budget bounds the size of a row.
+
+    A document whose ``ids`` are null or empty has nothing to place. All other cases are as in ``bucket_batches``.
+    """
+    starts = _starts(F.size("ids"), settings.max_length)
+    pieces = F.when(F.size("ids") > 0, F.transform(starts, lambda at: F.slice("ids", at + 1, settings.max_length)))
+    cut = docs.select("doc_id", F.posexplode(pieces).alias("piece", "ids"))
+    placed = _placed(cut.select("doc_id", "piece", F.size("ids").alias("n_tokens"), "ids"), settings)
+
+    padded = F.concat("ids", F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens")))
+    sequence = F.struct("doc_id", "piece", "n_tokens", padded.alias("ids")).alias("sequence")
+    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", sequence)))["sequence"]
+    return placed.groupBy("batch_id", "bucket", "padded_length").agg(in_slot_order.alias("sequences"))

@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 
 from pricesift.errors import InputError
 from pricesift.llm import queries
-from pricesift.llm.packing import Packing, bucket_batches, optimal_boundaries, with_word_tokens
+from pricesift.llm.packing import Packing, bucket_batches, optimal_boundaries, token_batches, with_word_tokens
 from pricesift.session import small_table
 from tests.helpers import stored
-from tests.llm.samples import ODD_DOCS, docs_of, tuples, with_clashes
+from tests.llm.samples import ODD_DOCS, docs_of, in_order, tuples, with_clashes
 
 SMALL = Packing(max_length=50, buckets=3, token_budget=200)
 
@@ -74,3 +74,21 @@ def test_an_empty_table_and_a_budget_below_one_sequence(spark):
 def test_the_query(spark, small_data):
     lengths = [(row["doc_id"], len(row["text"].encode().split()) + 1) for row in stored(small_data, "documents")]
     check_batches(queries.length_bucket_batches(spark, small_data), lengths, Packing())
+
+
+def test_token_batches_hold_every_id_where_the_placement_puts_it(spark, as_on_a_cluster):
+    settings, schema = Packing(max_length=16, buckets=3, token_budget=40), "doc_id bigint, ids array<int>"
+    docs = [(size, list(range(100 * size, 101 * size))) for size in (*range(30), 500)]
+    docs += [(40, None), (None, [7, 8]), (41, [1, 2, 3]), (41, [1, 2, 3]), (41, [4, 5, 6])]
+    table = with_clashes(small_table(spark, docs, schema), "piece", "n_tokens", "slot", "row").repartition(3)
+    batches = token_batches(table, -1, settings).collect()
+
+    slots = [(batch, slot, row) for batch in batches for slot, row in enumerate(batch.sequences)]
+    assert all(row.ids[row.n_tokens :] == [-1] * (batch.padded_length - row.n_tokens) for batch, _, row in slots)
+    assert in_order((row.doc_id, row.piece, row.ids[: row.n_tokens]) for _, _, row in slots) == in_order(
+        (doc_id, start // 16, ids[start : start + 16]) for doc_id, ids in docs for start in range(0, len(ids or []), 16)
+    )
+    placed = bucket_batches(table.selectExpr("doc_id", "size(ids) AS n_tokens"), settings)
+    found = in_order((batch.batch_id, slot, row.doc_id, row.piece) for batch, slot, row in slots)
+    assert found == tuples(placed.select("batch_id", "slot", "doc_id", "piece"))
+    assert token_batches(small_table(spark, [], schema), -1).count() == 0
