@@ -38,7 +38,7 @@ class MarkovTraining:
     """``state_words`` have their own emissions. ``common_words`` are looked up in the tasks and the rest by a join.
 
     Training restarts the chain every ``span`` tokens, which bounds the memory of the backward pass and drops no token.
-    Scoring never does.
+    Scoring never does. There are ``iterations`` passes, unless one gains under ``tolerance`` log10 per token.
     """
 
     states: int = 12
@@ -47,6 +47,7 @@ class MarkovTraining:
     common_words: int = 2**18
     span: int = 1024
     seed: int = 42
+    tolerance: float = 1e-5
 
     def __post_init__(self):
         if min(self.states, self.span) < 1 or not 1 <= self.state_words <= min(self.common_words, 64_000):
@@ -64,6 +65,18 @@ class _Lexicon(NamedTuple):
     distinct: int
 
 
+class CorpusModel(NamedTuple):
+    """The table of all word ``counts``, the part of it that tasks hold, and the ``chain`` that emits its symbols.
+
+    ``curve`` tells how far training got: the mean log10 probability of the training symbols before each pass.
+    """
+
+    counts: DataFrame
+    lexicon: _Lexicon
+    chain: Markov
+    curve: list[float]
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """The lower-cased words of each text, and then the empty word, which stands for its end."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
@@ -142,22 +155,23 @@ def _sequences(encoded: pa.Array) -> Sequences:
     return Sequences(np.frombuffer(b"".join(encoded.to_pylist()), np.uint16), lengths.cumsum() - lengths, lengths)
 
 
-def _expected_counts(training: DataFrame, model: Markov, span: int) -> Markov:
-    """Each task sums its texts' counts, and Spark sums the tasks' row by row. The result has the model's size."""
+def _expected_counts(training: DataFrame, model: Markov, span: int) -> tuple[Markov, float]:
+    """Each task sums its texts' counts, and Spark sums the tasks' row by row. One more row has their log likelihood."""
     states = [f"state_{state}" for state in range(len(model.start))]
+    shape = len(np.vstack(model)) + 1, len(states)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros_like(np.vstack(model))
+        own = np.zeros(shape)
         for batch in batches:
-            add_expected_counts(Markov.of_rows(own), model, _sequences(batch["symbols"]).cut(span))
+            own[-1, 0] += add_expected_counts(Markov.of_rows(own[:-1]), model, _sequences(batch["symbols"]).cut(span))
         used = np.flatnonzero(own.any(axis=1))
         yield pa.record_batch({"row": used, **dict(zip(states, own[used].T))})
 
     schema = ", ".join(["row bigint", *(f"{state} double" for state in states)])
     sums = training.mapInArrow(count, schema).groupBy("row").sum(*states).toArrow()
-    total = np.zeros_like(np.vstack(model))
+    total = np.zeros(shape)
     total[sums["row"].to_numpy()] = np.column_stack(sums.columns[1:])
-    return Markov.of_rows(total)
+    return Markov.of_rows(total[:-1]), float(total[-1, 0])
 
 
 def _estimate(counts: Markov, masses: np.ndarray) -> Markov:
@@ -177,11 +191,15 @@ def _first_guess(masses: np.ndarray, settings: MarkovTraining) -> Markov:
     return _estimate(Markov(np.ones(states), 1000 * moves, tastes), masses)
 
 
-def _train(training: DataFrame, masses: np.ndarray, settings: MarkovTraining) -> Markov:
-    model = _first_guess(masses, settings)
+def _train(training: DataFrame, lexicon: _Lexicon, settings: MarkovTraining) -> tuple[Markov, list[float]]:
+    model, curve = _first_guess(lexicon.masses, settings), []
     for _ in range(settings.iterations):
-        model = _estimate(_expected_counts(training, model, settings.span), masses)
-    return model
+        counts, likelihood = _expected_counts(training, model, settings.span)
+        model = _estimate(counts, lexicon.masses)
+        curve.append(likelihood / max(lexicon.tokens, 1))
+        if len(curve) > 1 and abs(curve[-1] - curve[-2]) < settings.tolerance:
+            break
+    return model, curve
 
 
 def _score(per_count: Markov, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,29 +218,30 @@ def _rare_totals(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     return known.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
 
 
-def score_documents(docs: DataFrame, held_out: Column, settings: MarkovTraining = MarkovTraining()) -> DataFrame:
-    """Score every whole ``text`` by a model of all texts for which ``held_out`` is not true.
+def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    return docs.select("doc_id", is_held_out, F.coalesce("text", F.lit("")).alias("text"))
 
-    Tokens are the words, with A to Z lower-cased, and one end. One row per input row: ``doc_id``, ``held_out``,
-    ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10 probability under
-    add-one word counts), ``score`` (under the hidden Markov model) and its ``perplexity`` per token.
 
-    A null or empty text is just its end. Null ids are scored like any other, and repeated rows all count in training
-    and each get a row. With nothing to learn from, all tokens are unknown and ``base_score`` is 0. An empty table
-    gives an empty result, and other columns are ignored.
-    """
-    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    texts = docs.select("doc_id", is_held_out, F.coalesce("text", F.lit("")).alias("text"))
+def _encoded(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    encoded = texts.mapInArrow(partial(_encode, lexicon), f"{texts.drop('text').schema.toDDL()}, {_ENCODED}")
+    return stage(encoded.withColumn("row", F.monotonically_increasing_id()), "symbols")
+
+
+def _fit(texts: DataFrame, settings: MarkovTraining) -> tuple[CorpusModel, DataFrame]:
+    """The model of the texts that are not held out, and all texts in its symbols."""
     seen = texts.where("NOT held_out").select("text").mapInArrow(_count_words, "word string, ending int, count bigint")
     counts = stage(seen.groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
     lexicon = _lexicon(counts, settings)
+    encoded = _encoded(texts, lexicon)
+    chain, curve = _train(encoded.where("NOT held_out").select("symbols"), lexicon, settings)
+    return CorpusModel(counts, lexicon, chain, curve), encoded
 
-    encoded = texts.mapInArrow(partial(_encode, lexicon), f"{texts.drop('text').schema.toDDL()}, {_ENCODED}")
-    encoded = stage(encoded.withColumn("row", F.monotonically_increasing_id()), "symbols")
-    model = _train(encoded.where("NOT held_out").select("symbols"), lexicon.masses, settings)
 
+def _scores(model: CorpusModel, encoded: DataFrame) -> DataFrame:
+    counts, lexicon, chain, _ = model
     # With each emission divided by its symbol's mass, a word's own factor is count + 1, as in the base score.
-    per_count = model._replace(emission=model.emission / np.maximum(lexicon.masses, 1)[:, None])
+    per_count = chain._replace(emission=chain.emission / np.maximum(lexicon.masses, 1)[:, None])
     schema = f"{encoded.drop('rare', 'symbols').schema.toDDL()}, n_tokens bigint, log_chain double"
     scored = encoded.drop("rare").mapInArrow(partial(_score, per_count), schema)
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0))
@@ -237,3 +256,28 @@ def score_documents(docs: DataFrame, held_out: Column, settings: MarkovTraining
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
+
+
+def score_documents(docs: DataFrame, held_out: Column, settings: MarkovTraining = MarkovTraining()) -> DataFrame:
+    """Score every whole ``text`` by a model of all texts for which ``held_out`` is not true.
+
+    Tokens are the words, with A to Z lower-cased, and one end. One row per input row: ``doc_id``, ``held_out``,
+    ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10 probability under
+    add-one word counts), ``score`` (under the hidden Markov model) and its ``perplexity`` per token.
+
+    A null or empty text is just its end. Null ids are scored like any other, and repeated rows all count in training
+    and each get a row. With nothing to learn from, all tokens are unknown and ``base_score`` is 0. An empty table
+    gives an empty result, and other columns are ignored.
+    """
+    return _scores(*_fit(_texts(docs, held_out), settings))
+
+
+def fit_corpus_model(docs: DataFrame, settings: MarkovTraining = MarkovTraining()) -> CorpusModel:
+    """Train on all of ``docs`` as ``score_documents`` does, such as on trusted texts that others are to resemble."""
+    model, _ = _fit(_texts(docs, F.lit(False)), settings)
+    return model
+
+
+def score_by_model(docs: DataFrame, model: CorpusModel) -> DataFrame:
+    """The rows of ``score_documents``, less ``held_out``, under a model that was trained before."""
+    return _scores(model, _encoded(_texts(docs, F.lit(True)), model.lexicon)).drop("held_out")

@@ -69,9 +69,12 @@ def log10_likelihoods(model: Markov, sequences: Sequences) -> np.ndarray:
     return totals
 
 
-def add_expected_counts(counts: Markov, model: Markov, sequences: Sequences) -> None:
-    """The expectation step of Baum-Welch: add how often each start, transition and emission is expected to occur."""
-    states = len(model.start)
+def add_expected_counts(counts: Markov, model: Markov, sequences: Sequences) -> float:
+    """The expectation step of Baum-Welch: add how often each start, transition and emission is expected to occur.
+
+    Returns the log10 likelihood of all the sequences.
+    """
+    states, likelihood = len(model.start), 0.0
     # One buffer serves all groups. Its rows are first the forward pass's beliefs and then the posteriors.
     room = _TOKENS_AT_ONCE + sequences.lengths.max()
     posteriors, emitted = np.empty((room, states)), np.empty(room, np.intp)
@@ -82,6 +85,7 @@ def add_expected_counts(counts: Markov, model: Markov, sequences: Sequences) ->
             rows = slice(filled, filled := filled + len(symbols))
             emitted[rows], posteriors[rows] = symbols, belief
             steps.append((rows, chance))
+        likelihood += np.log10(np.concatenate([chance for _, chance in steps])).sum()
         ahead = np.empty((0, states))
         for rows, chance in reversed(steps):
             going_on, future = posteriors[rows][: len(ahead)], ahead @ model.transition.T
@@ -94,3 +98,4 @@ def add_expected_counts(counts: Markov, model: Markov, sequences: Sequences) ->
         counts.start[:] += posteriors[: len(group)].sum(axis=0)
     counts.transition[:] += moves * model.transition
     counts.emission[:] += emissions.reshape(-1, states)
+    return likelihood

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricesift.llm import queries
-from pricesift.llm.lm_scoring import MarkovTraining, score_documents
+from pricesift.llm.lm_scoring import MarkovTraining, fit_corpus_model, score_by_model, score_documents
 from pricesift.llm.markov import Markov, Sequences, add_expected_counts, log10_likelihoods
 from pricesift.operators import skew
 from tests.helpers import assert_same_rows, dicts, stored
@@ -63,8 +63,8 @@ def test_likelihoods_and_counts_equal_the_sums_over_all_paths():
         expected += np.vstack(own) / likelihoods[-1]
 
     found = np.zeros_like(expected)
-    add_expected_counts(Markov.of_rows(found), model, as_sequences(lists))
-    assert found == pytest.approx(expected)
+    total = add_expected_counts(Markov.of_rows(found), model, as_sequences(lists))
+    assert found == pytest.approx(expected) and total == pytest.approx(np.log10(likelihoods).sum())
     assert log10_likelihoods(model, as_sequences(lists)) == pytest.approx(np.log10(likelihoods))
 
 
@@ -100,6 +100,22 @@ def test_scores_do_not_depend_on_which_words_are_joined(spark, as_on_a_cluster,
     assert_same_rows(joined, looked_up, 1e-9)
 
 
+def test_a_trained_model_scores_other_tables_as_if_they_had_been_held_out(spark):
+    trusted, others = [(doc_id, prose(80, doc_id)) for doc_id in range(100, 130)], ODD_DOCS[:-3]
+    model = fit_corpus_model(docs_of(spark, trusted), QUICK)
+    is_other = F.col("doc_id").isNull() | (F.col("doc_id") < 100)
+    together = score_documents(docs_of(spark, trusted + others), is_other, QUICK).where("held_out").drop("held_out")
+    assert_same_rows(score_by_model(with_clashes(docs_of(spark, others), "held_out", "row"), model), together, 1e-9)
+    assert score_by_model(docs_of(spark, []), model).count() == 0
+
+
+def test_the_likelihood_rises_until_a_pass_gains_too_little(spark):
+    docs = docs_of(spark, [(seed, prose(300, seed, language)) for seed, language in enumerate(["ka", "sch"] * 20)])
+    settings = MarkovTraining(states=3, iterations=30, tolerance=0.01)
+    gains = np.diff(fit_corpus_model(docs, settings).curve)
+    assert 2 <= len(gains) < 20 and min(gains[:-1]) >= settings.tolerance > gains[-1] > 0
+
+
 def test_word_order_is_learned(spark):
     draw = random.Random(0)
     roles = [["the", "a", "this"], ["cat", "dog", "bird", "fox"], ["runs", "sleeps", "eats"]]
