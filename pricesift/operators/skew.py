@@ -43,7 +43,7 @@ def join_hot_keys(
     same_key = [F.col(key).eqNullSafe(F.col(hot_key)) for key, hot_key in zip(keys, hot_keys)]
     sized = many.join(lanes.toDF(*hot_keys, "_lanes"), same_key, "left")
     # The partition separates rows that are equal throughout. Unlike a random number, it is the same on a retry.
-    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), lane_count)
+    lane = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), lane_count)
     dealt = sized.withColumn("_lane", lane).drop("_lanes", *hot_keys)
 
     joined = repeated.join(dealt.withColumn("_paired", F.lit(True)), [*keys, "_lane"], how)

@@ -116,3 +116,10 @@ def test_groups_are_cut_down_before_their_shuffle(spark, small_data, query):
 def test_scores_are_shuffled_once_before_their_join(spark, small_data):
     scored = attach_scores(table(spark, small_data, "training_rows"), table(spark, small_data, "candidate_scores"))
     assert final_plan(scored).count("Exchange") == 2
+
+
+def test_a_hot_key_joins_beside_a_column_whose_name_needs_quoting(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 10)
+    few, many = spark.range(1).selectExpr("id AS key"), spark.range(50).selectExpr("0L AS key", "id AS `odd.name`")
+    joined = skew.join_hot_keys(few, many, ["key"], "inner")
+    assert sorted(map(tuple, joined.collect())) == [(0, number) for number in range(50)]
