@@ -7,7 +7,9 @@ import numpy as np
 
 from pricesift.llm.rows import block_bounds
 
-_TOKENS_AT_ONCE = 2**18
+# Training keeps every step for the way back, so its groups are bounded in tokens. Scoring keeps only the latest.
+_TOKENS_AT_ONCE = 2**19
+_SEQUENCES_AT_ONCE = 2**10
 
 
 class Markov(NamedTuple):
@@ -38,30 +40,33 @@ class Sequences(NamedTuple):
         lengths = np.minimum(self.lengths.repeat(pieces) - skipped, span)
         return Sequences(self.symbols, self.starts.repeat(pieces) + skipped, lengths)
 
-    def groups(self) -> Iterator[np.ndarray]:
+    def groups(self, sizes: np.ndarray, group_size: int) -> Iterator[np.ndarray]:
         """The positions of sequences of similar length, longest first, which step through time together."""
         order = np.argsort(-self.lengths, kind="stable")
-        return (order[start:end] for start, end in block_bounds(self.lengths[order], _TOKENS_AT_ONCE))
+        return (order[start:end] for start, end in block_bounds(sizes[order], group_size))
 
 
 def _forward(model: Markov, sequences: Sequences, group: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per step, for the sequences that still run: symbol, state given the symbols so far, and the symbol's chance."""
+    """Per step, for the sequences that still run: symbol, state given the symbols so far, and the symbol's chance.
+
+    Beliefs have a row per state and a column per sequence, so that NumPy's inner loops are long.
+    """
     starts, lengths = sequences.starts[group], sequences.lengths[group]
-    ones, expected = np.ones(len(model.start)), model.start[None]
+    ones, expected = np.ones(len(model.start)), model.start[:, None]
     for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-        symbols = sequences.symbols[starts[:running] + step]
-        belief = model.emission.take(symbols, axis=0)
-        belief *= expected[:running]
-        chance = belief @ ones
-        belief /= chance[:, None]
-        expected = belief @ model.transition
+        symbols = sequences.symbols[step:].take(starts[:running])
+        belief = model.emission.take(symbols, axis=0).T.copy()
+        belief *= expected[:, :running]
+        chance = ones @ belief
+        belief *= 1 / chance
+        expected = model.transition.T @ belief
         yield symbols, belief, chance
 
 
 def log10_likelihoods(model: Markov, sequences: Sequences) -> np.ndarray:
     """The exact log-probability of each sequence, summed over all state paths."""
     totals = np.zeros(len(sequences.lengths))
-    for group in sequences.groups():
+    for group in sequences.groups(np.ones_like(sequences.lengths), _SEQUENCES_AT_ONCE):
         own = np.zeros(len(group))
         for _, _, chance in _forward(model, sequences, group):
             own[: len(chance)] += np.log10(chance)
@@ -69,33 +74,38 @@ def log10_likelihoods(model: Markov, sequences: Sequences) -> np.ndarray:
     return totals
 
 
+def _backward(model: Markov, steps: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """The expected number of each transition. In place, each step's belief comes to depend on later symbols too."""
+    moves, ahead = np.zeros_like(model.transition), np.empty((len(model.start), 0))
+    for symbols, belief, chance in reversed(steps):
+        going_on, future = ahead.shape[1], model.transition @ ahead
+        moves += belief[:, :going_on] @ ahead.T
+        belief[:, :going_on] *= future
+        ahead = model.emission.take(symbols, axis=0).T.copy()
+        ahead *= 1 / chance
+        ahead[:, :going_on] *= future
+    return moves * model.transition
+
+
 def add_expected_counts(counts: Markov, model: Markov, sequences: Sequences) -> float:
     """The expectation step of Baum-Welch: add how often each start, transition and emission is expected to occur.
 
     Returns the log10 likelihood of all the sequences.
     """
-    states, likelihood = len(model.start), 0.0
-    # One buffer serves all groups. Its rows are first the forward pass's beliefs and then the posteriors.
-    room = _TOKENS_AT_ONCE + sequences.lengths.max()
-    posteriors, emitted = np.empty((room, states)), np.empty(room, np.intp)
-    moves, emissions = np.zeros((states, states)), np.zeros(model.emission.size)
-    for group in sequences.groups():
+    # One buffer serves all groups, since fresh memory would cost as much as the arithmetic.
+    buffer, likelihood = np.empty((_TOKENS_AT_ONCE + sequences.lengths.max()) * len(model.start)), 0.0
+    for group in sequences.groups(sequences.lengths, _TOKENS_AT_ONCE):
         steps, filled = [], 0
         for symbols, belief, chance in _forward(model, sequences, group):
-            rows = slice(filled, filled := filled + len(symbols))
-            emitted[rows], posteriors[rows] = symbols, belief
-            steps.append((rows, chance))
-        likelihood += np.log10(np.concatenate([chance for _, chance in steps])).sum()
-        ahead = np.empty((0, states))
-        for rows, chance in reversed(steps):
-            going_on, future = posteriors[rows][: len(ahead)], ahead @ model.transition.T
-            moves += going_on.T @ ahead
-            going_on *= future
-            ahead = model.emission.take(emitted[rows], axis=0)
-            ahead /= chance[:, None]
-            ahead[: len(future)] *= future
-            np.add.at(emissions, (emitted[rows, None] * states + np.arange(states)).ravel(), posteriors[rows].ravel())
-        counts.start[:] += posteriors[: len(group)].sum(axis=0)
-    counts.transition[:] += moves * model.transition
-    counts.emission[:] += emissions.reshape(-1, states)
+            kept = buffer[filled : (filled := filled + belief.size)].reshape(belief.shape)
+            kept[:] = belief
+            steps.append((symbols, kept, chance))
+        counts.transition[:] += _backward(model, steps)
+
+        symbols, posteriors, chances = zip(*steps)
+        counts.start[:] += posteriors[0].sum(axis=1)
+        emitted = np.concatenate(symbols, dtype=np.intp)
+        for state, shares in enumerate(zip(*posteriors)):
+            counts.emission[:, state] += np.bincount(emitted, np.concatenate(shares), len(model.emission))
+        likelihood += np.log10(np.concatenate(chances)).sum()
     return likelihood
