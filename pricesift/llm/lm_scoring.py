@@ -38,20 +38,24 @@ class MarkovTraining:
     """``state_words`` have their own emissions. ``common_words`` are looked up in the tasks and the rest by a join.
 
     Training restarts the chain every ``span`` tokens, which bounds the memory of the backward pass and drops no token.
-    Scoring never does. There are ``iterations`` passes, unless one gains under ``tolerance`` log10 per token.
+    Scoring never does. Passes go on until one gains under ``tolerance`` log10 per token, by default about 1% of the
+    perplexity, or ``iterations`` are reached. Each step is ``stride`` times as long as a plain Baum-Welch step.
     """
 
     states: int = 12
-    iterations: int = 5
+    iterations: int = 30
     state_words: int = 2**14
     common_words: int = 2**18
     span: int = 1024
     seed: int = 42
-    tolerance: float = 1e-5
+    tolerance: float = 0.005
+    stride: float = 1.5
 
     def __post_init__(self):
         if min(self.states, self.span) < 1 or not 1 <= self.state_words <= min(self.common_words, 64_000):
             raise InputError("A model needs a state, a span, and 1 to 64,000 state words that are all common words.")
+        if not 1 <= self.stride <= 10:
+            raise InputError("The stride must lie between 1 and 10.")
 
 
 class _Lexicon(NamedTuple):
@@ -191,15 +195,33 @@ def _first_guess(masses: np.ndarray, settings: MarkovTraining) -> Markov:
     return _estimate(Markov(np.ones(states), 1000 * moves, tastes), masses)
 
 
+def _beyond(before: Markov, after: Markov, stride: float) -> Markov:
+    """The model that lies ``stride`` times as far from ``before`` as ``after`` does, in log-probabilities."""
+    transition, emission = (old * (new / old) ** stride for old, new in zip(before[1:], after[1:]))
+    return Markov(after.start, transition / transition.sum(axis=1)[:, None], emission / emission.sum(axis=0))
+
+
 def _train(training: DataFrame, lexicon: _Lexicon, settings: MarkovTraining) -> tuple[Markov, list[float]]:
-    model, curve = _first_guess(lexicon.masses, settings), []
+    """Over-relaxed Baum-Welch (Salakhutdinov and Roweis, 2003): each pass tries a model beyond the last estimate.
+
+    If that turns out less likely than the one before, the pass is discarded and only plain steps follow.
+    """
+    trial = estimate = _first_guess(lexicon.masses, settings)
+    curve, stride = [], settings.stride
     for _ in range(settings.iterations):
-        counts, likelihood = _expected_counts(training, model, settings.span)
-        model = _estimate(counts, lexicon.masses)
-        curve.append(likelihood / max(lexicon.tokens, 1))
-        if len(curve) > 1 and abs(curve[-1] - curve[-2]) < settings.tolerance:
+        counts, likelihood = _expected_counts(training, trial, settings.span)
+        per_token = likelihood / max(lexicon.tokens, 1)
+        gain = per_token - curve[-1] if curve else math.inf
+        if gain < 0 and trial is not estimate:
+            trial, stride = estimate, 1
+            continue
+        curve.append(per_token)
+        estimate = _estimate(counts, lexicon.masses)
+        if gain < settings.tolerance:
             break
-    return model, curve
+        # The first step mostly undoes the noise of the guess, which is no direction to follow further.
+        trial = _beyond(trial, estimate, stride) if stride > 1 and len(curve) > 1 else estimate
+    return estimate, curve
 
 
 def _score(per_count: Markov, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

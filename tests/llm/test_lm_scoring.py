@@ -116,6 +116,18 @@ def test_the_likelihood_rises_until_a_pass_gains_too_little(spark):
     assert 2 <= len(gains) < 20 and min(gains[:-1]) >= settings.tolerance > gains[-1] > 0
 
 
+def test_longer_steps_get_further_and_one_that_overshoots_is_taken_back(spark, small_data):
+    docs, four_passes = queries.documents(spark, small_data), MarkovTraining(iterations=4, tolerance=0)
+    plain, longer, reckless = (fit_corpus_model(docs, replace(four_passes, stride=size)).curve for size in (1, 1.5, 10))
+    assert longer[:2] == pytest.approx(plain[:2]) and longer[-1] > plain[-1]
+    assert reckless == pytest.approx(plain[:3])
+
+
+def test_default_training_ends_because_it_levels_off(spark, data):
+    curve, settings = fit_corpus_model(queries.documents(spark, data)).curve, MarkovTraining()
+    assert 5 < len(curve) < settings.iterations and 0 < curve[-1] - curve[-2] < settings.tolerance
+
+
 def test_word_order_is_learned(spark):
     draw = random.Random(0)
     roles = [["the", "a", "this"], ["cat", "dog", "bird", "fox"], ["runs", "sleeps", "eats"]]
