@@ -43,10 +43,14 @@ _BOX_CAPTION = re.compile(
     r"(\d+ |reader )?(comments|responses|replies|advertisement|sponsored|related (articles|posts|stories))[\W\d]*",
     re.IGNORECASE,
 )
+# The name under which a heading with such a caption stands in an outline.
+CAPTION = "<caption>"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Deeper elements hang their text on their ancestor, and more siblings than this are the items of a list.
+# Deeper elements hang their text on their ancestor. Those that may be furniture get further levels of their own.
 _DEEPEST = 64
+_DEEPEST_FURNITURE = 96
+# More siblings than this are the items of a list.
 _MOST_DISTINCT_SIBLINGS = 32
 
 
@@ -73,6 +77,10 @@ class _Open(NamedTuple):
     unread: bool
 
 
+def _is_named_furniture(tag: str, words: frozenset[str]) -> bool:
+    return tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -85,8 +93,10 @@ class _Reader(HTMLParser):
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             element = self._stack[-1].element
             box = element.parent if element.tag in PARAGRAPHS else element
-            if not box.chars and not element.chars and element.tag != "h1" and _BOX_CAPTION.fullmatch(text):
-                box.is_landmark |= box.tag in ("div", "section")
+            if not element.chars and element.tag != "h1" and _BOX_CAPTION.fullmatch(text):
+                box.is_landmark |= not box.chars and box.tag in ("div", "section")
+                if element.tag in HEADINGS:
+                    element.label = f"{element.tag}.{CAPTION}"
             element.chars += len(text)
             self.blocks.append((element, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
@@ -123,14 +133,17 @@ class _Reader(HTMLParser):
         named = [name for name in names if not name.startswith(_INCIDENTAL)]
         words = frozenset(word.lower() for name in named for word in _NAME_WORD.findall(name))
         unread = unread or tag in _UNREAD or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+        is_named = _is_named_furniture(tag, words)
         if tag not in _BLOCKS:
-            unread = unread or not words.isdisjoint(_FURNITURE_WORDS) and not self._open_at["pre"]
-        elif not unread and element.depth < _DEEPEST:
+            unread = unread or (is_named and not self._open_at["pre"])
+        elif not unread:
             kind = "main" if values.get("role") == "main" else tag
             is_landmark = tag in _FURNITURE or values.get("role") in _FURNITURE_ROLES
-            label = f"{kind}.{_SERIAL.sub('', named[0])}" if named else kind
-            element = _Element(tag, label, words, is_landmark, element, element.depth + 1, tags_within={kind})
-            element.parent.children.append(element)
+            if element.depth < (_DEEPEST_FURNITURE if is_landmark or is_named else _DEEPEST):
+                label = f"{kind}.{_SERIAL.sub('', named[0])}" if named else kind
+                element = _Element(tag, label, words, is_landmark, element, element.depth + 1)
+                element.parent.children.append(element)
+            element.tags_within.add(kind)
         self._open_at[tag].append(len(self._stack))
         self._stack.append(_Open(tag, element, in_link or (tag == "a" and "href" in values), unread))
 
@@ -162,7 +175,7 @@ def _is_header(element: _Element) -> bool:
 
 def _is_furniture(element: _Element, page: _Element, in_story: bool) -> bool:
     """Whether its markup says that an element is no part of the story. A wrapper around the story never is."""
-    is_named = element.tag == "form" or not element.words.isdisjoint(_FURNITURE_WORDS)
+    is_named = _is_named_furniture(element.tag, element.words)
     if not (is_named or element.is_landmark or (_is_header(element) and not in_story)):
         return False
     dominates = "h1" in element.tags_within and 2 * element.chars > page.chars

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricesift.functions.evaluation import on_arrow_batches
 from pricesift.llm.dom import read_page
 from pricesift.llm.rows import append_per_text, stage, utf8
-from pricesift.llm.templates import align, content_nodes, induce_template
+from pricesift.llm.templates import align, content_nodes, induce_template, repeated_slots
 from pricesift.operators.ordering import top_per_group
 from pricesift.operators.skew import MOST_BROADCAST_BYTES, join_hot_keys
 from pricesift.session import materialize
@@ -24,6 +24,7 @@ _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)
 _MOST_LINK_SHARE = 0.7
 _PAGES_PER_FILLER = 4
 _PAGE = "outline string, blocks array<struct<node: int, text: string, link_chars: int>>"
+_SLOTS = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class Induction:
     """A text is template if its slot has it on ``min_pages`` pages, and on these shares of the slot's and site's pages.
 
     A template merges ``template_outlines`` outlines. What rarer ones add gets slots by its place, and counts alike.
+    Repeated records and generated class names are recognised by comparing those outlines, which takes several.
     """
 
     min_pages: int = 3
@@ -56,14 +58,16 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 
 def _aligned(layouts: DataFrame, settings: Induction) -> DataFrame:
-    """Add ``slots``, one for each node of the layout, and the ``site_pages`` of all layouts of its site."""
+    """Add ``slots``, one for each node of the layout, those that are ``repeated``, and its site's ``site_pages``."""
     common = top_per_group(layouts, ["site"], [F.desc("count"), "layout"], settings.template_outlines)
     outlines = F.array_sort(F.collect_list(F.struct("place", "outline")))["outline"].alias("outlines")
     sizes = layouts.groupBy("site").agg(F.sum("count").alias("site_pages"))
     sites = common.groupBy("site").agg(outlines).join(sizes, "site")
     templates = sites.select("site", "site_pages", _per_row(induce_template, pa.string(), "outlines").alias("template"))
-    slots = _per_row(align, pa.list_(pa.int64()), "outline", "template")
-    return join_hot_keys(templates, layouts, ["site"], "inner").withColumn("slots", slots).drop("template")
+    templates = templates.withColumn("repeated", _per_row(repeated_slots, _SLOTS, "template"))
+    slots = _per_row(align, _SLOTS, "outline", "template")
+    aligned = join_hot_keys(templates, layouts, ["site"], "inner").withColumn("slots", slots)
+    return aligned.withColumn("repeated", F.array_intersect("repeated", "slots")).drop("template")
 
 
 def _slot_figures(digests: DataFrame, settings: Induction) -> DataFrame:
@@ -113,7 +117,8 @@ def _wrappers(parsed: DataFrame, settings: Induction) -> DataFrame:
         F.collect_list(F.struct("node", "varying", "is_filler")).alias("figures"),
         F.flatten(F.collect_list(F.transform("constants", lambda text: F.xxhash64("node", text)))).alias("constants"),
     )
-    is_content = _per_row(content_nodes, pa.list_(pa.bool_()), "outline", "figures").alias("is_content")
+    is_repeated = F.transform("slots", lambda slot: F.array_contains("repeated", slot))
+    is_content = _per_row(content_nodes, pa.list_(pa.bool_()), "outline", "figures", is_repeated).alias("is_content")
     return described.join(layouts, "layout").select("layout", is_content, "constants")
 
 
@@ -122,8 +127,9 @@ def extract_main_text(pages: DataFrame, settings: Induction = Induction()) -> Da
 
     The text is the blocks of the site's content region without its constant texts, one per line in page order, with
     references decoded and white space collapsed. A ``br`` ends a block. Elements whose tag, role or class marks them
-    as menus, adverts, comments and the like are never content, since those often differ on every page. A site with
-    fewer than ``min_pages`` different pages has no constants, and relies on those marks and its region.
+    as menus, adverts, comments and the like are never content, since those often differ on every page. Nor are
+    unmarked comments: records with a byline that the template repeats after the story, framed by constant texts. A site
+    with fewer than ``min_pages`` different pages has no constants, and relies on those marks and its region.
 
     Null or empty html gives an empty text. A page whose url is null or has no host is a site of its own. Null ids and
     repeated rows each get a row. An empty table gives an empty result, and other columns are ignored.

@@ -1,17 +1,23 @@
 """Aligning page outlines by simple tree matching (Yang, 1991), and finding the content region in one."""
 
 import json
+from collections import Counter
 from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate, compress
 
 from xxhash import xxh64_intdigest
 
-from pricesift.llm.dom import HEADINGS, PARAGRAPHS
+from pricesift.llm.dom import CAPTION, HEADINGS, PARAGRAPHS
 
 # Of the varying text around them: what a headline's container needs to be the story, and what an unmarked one needs.
 _STORY_SHARE = 0.2
 _DOMINANT_SHARE = 0.6
+# Names are generated anew for each page if this many outlines differ in nothing else. They all become the one name.
+_RENAMED_OUTLINES = 3
+_ANY_NAME = "*"
+_LONGEST_BYLINE = 80
 
 
 @dataclass(eq=False)
@@ -32,14 +38,29 @@ class Node:
 
     @property
     def tag(self) -> str:
-        """The element's name."""
+        """The kind of element."""
         return self.label.partition(".")[0]
 
+    @property
+    def name(self) -> str:
+        """The class name or id that tells it from other elements of its tag; empty if it has none."""
+        return self.label.partition(".")[2]
+
+    def as_json(self) -> str:
+        """The text that ``parse`` reads."""
+        return json.dumps(self, default=lambda node: [node.label, node.children])
+
+    def blanked(self, known: Container[str]) -> "Node":
+        """A copy in which all named labels but the ``known`` ones have the same name."""
+        label = f"{self.tag}.{_ANY_NAME}" if self.name and self.label not in known else self.label
+        return Node(label, [child.blanked(known) for child in self.children])
+
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in document order."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (node := pending.pop())
+            pending += reversed(node.children)
 
 
 def match(left: Node, right: Node) -> list[tuple[Node, Node]]:
@@ -80,14 +101,34 @@ def _absorb(template: Node, outline: Node) -> Node:
 
 
 def induce_template(outlines: Sequence[str]) -> str:
-    """One tree that holds each of a site's ``outlines``."""
-    return json.dumps(reduce(_absorb, map(Node.parse, outlines)), default=lambda node: [node.label, node.children])
+    """One tree that holds each of a site's ``outlines``, without names that are generated anew for each page."""
+    trees = [Node.parse(outline) for outline in outlines]
+    uses = Counter(label for tree in trees for label in {node.label for node in tree.walk()})
+    recurring = {label for label, count in uses.items() if count > 1}
+    blanked = [tree.blanked(recurring) for tree in trees]
+    is_renamed = max(Counter(tree.as_json() for tree in blanked).values()) >= _RENAMED_OUTLINES
+    return reduce(_absorb, blanked if is_renamed else trees).as_json()
+
+
+def repeated_slots(template: str) -> list[int]:
+    """The slots that are records of a list: containers with a sibling of the same make, and list items."""
+
+    def make(node: Node) -> tuple[str, ...]:
+        return node.label, *(child.label for child in node.children)
+
+    nodes, repeated = list(Node.parse(template).walk()), set()
+    for node in nodes:
+        makes = Counter(map(make, node.children))
+        repeated.update(child for child in node.children if child.tag == "li" or makes[make(child)] > 1)
+    return [number for number, node in enumerate(nodes) if node in repeated and node.children]
 
 
 def align(outline: str, template: str) -> list[int]:
     """The slot of each node of ``outline``: its partner in the template, or else one named by its place."""
     page, site = Node.parse(outline), Node.parse(template)
     numbers = {node: number for number, node in enumerate(site.walk())}
+    if any(node.name == _ANY_NAME for node in numbers):
+        page = page.blanked({node.label for node in numbers})
     slots = {node: numbers[partner] for node, partner in match(page, site)}
     for node in page.walk():
         for position, child in enumerate(node.children):
@@ -114,6 +155,15 @@ class _Regions:
         is_dominant = self._weight(best) >= _DOMINANT_SHARE * sum(map(self._weight, parts))
         return best if is_dominant and not has_twin and (best.children or best.label != "div") else None
 
+    def _top_heading(self, part: Node) -> str | None:
+        return min((node.tag for node in part.walk() if node.tag in HEADINGS and self._varying[node]), default=None)
+
+    def _is_teaser(self, marked: Node, parts: list[Node]) -> bool:
+        """Whether a marked article stands beside a longer text under a higher heading."""
+        own = self._top_heading(marked)
+        rivals = filter(None, (self._top_heading(part) for part in parts if self._weight(part) > self._weight(marked)))
+        return own is not None and not self._holding([marked], "main") and any(rival < own for rival in rivals)
+
     def story(self, region: Node) -> set[Node]:
         """Go down towards the marked article, else the headline with its body, else the bulk of the text."""
         parts = [child for child in region.children if self._weight(child)]
@@ -121,8 +171,9 @@ class _Regions:
             return set(region.walk())
         has_prose = self._varying[region] or any(part.tag in PARAGRAPHS - HEADINGS for part in parts)
         titled = self._holding(parts, "h1")
-        if marked := self._holding(titled or parts, "article", "main"):
-            return self.story(max(marked, key=self._weight))
+        marked = max(self._holding(titled or parts, "article", "main"), key=self._weight, default=None)
+        if marked and not self._is_teaser(marked, parts):
+            return self.story(marked)
 
         titled = titled or ([] if has_prose else self._holding(parts, "h2"))
         is_chapter = titled and titled[0].tag == "section" and [part.label for part in parts].count(titled[0].label) > 1
@@ -137,19 +188,65 @@ class _Regions:
         return self.story(body).union(*(part.walk() for part in opening))
 
 
-def content_nodes(outline: str, slots: Sequence[Mapping]) -> list[bool]:
-    """Whether each node is content, given each ``node``'s ``varying`` characters per page and if it ``is_filler``.
-
-    Content is the story's region, less filler, and less boxes amid its paragraphs that a constant heading opens.
+class _Boxes:
+    """Finds what varies like a story, but is framed by constant texts as something else."""
+
+    def __init__(self, varying: Mapping[Node, float], constant: Container[Node], repeated: Container[Node]):
+        self._varying, self._constant, self._repeated = varying, constant, repeated
+
+    def _is_inset(self, box: Node) -> bool:
+        opener = box.children[0] if box.children else box
+        return box.tag == "div" and opener.tag in HEADINGS and opener in self._constant
+
+    def _posts(self, top: Node) -> list[Node]:
+        """The records of a short byline and a text that ``top`` consists of; none if anything else in it varies."""
+        filled = [node for node in top.walk() if self._varying[node]]
+        if len(filled) < 2 or any(node.tag in HEADINGS for node in filled):
+            return []
+        if top in self._repeated and filled[0].tag in ("div", "li") and self._varying[filled[0]] <= _LONGEST_BYLINE:
+            return [top]
+        parts = [self._posts(child) for child in top.children if any(map(self._varying.get, child.walk()))]
+        return [post for part in parts for post in part] if all(parts) and not self._varying[top] else []
+
+    def _ends_in_constant(self, post: Node) -> bool:
+        return [node for node in post.walk() if self._varying[node] or node in self._constant][-1] in self._constant
+
+    def insets(self, nodes: list[Node]) -> Iterator[Node]:
+        """Boxes amid paragraphs that a constant heading opens."""
+        for node in nodes:
+            if any(child.tag == "p" and self._varying[child] for child in node.children):
+                yield from filter(self._is_inset, node.children)
+
+    def threads(self, nodes: list[Node]) -> Iterator[Node]:
+        """Readers' posts after some prose: under a constant heading or a caption, or each with a constant ending."""
+        prose = (self._varying[node] if node.tag == "p" else 0 for node in nodes)
+        prose_before = dict(zip(nodes, accumulate(prose)))
+        for node in nodes:
+            heading = None
+            for child in node.children:
+                posts = self._posts(child) if prose_before[child] > _LONGEST_BYLINE else []
+                if posts and heading:
+                    yield from (heading, child)
+                elif posts and all(map(self._ends_in_constant, posts)):
+                    yield child
+                elif child.tag in HEADINGS and (child in self._constant or child.name == CAPTION):
+                    heading = child
+                elif any(map(self._varying.get, child.walk())):
+                    heading = None
+
+
+def content_nodes(outline: str, slots: Sequence[Mapping], is_repeated: Sequence[bool]) -> list[bool]:
+    """Whether each node is content: the story's region, less filler, insets and threads of comments.
+
+    ``slots`` has, for each ``node`` with text on any page, its ``varying`` characters per page and if it ``is_filler``.
     """
     nodes = list(Node.parse(outline).walk())
     figures = {nodes[slot["node"]]: slot for slot in slots}
-    template = {node for node, slot in figures.items() if slot["is_filler"] and node.tag not in HEADINGS}
-    for node in nodes:
-        if any(child.tag == "p" and figures.get(child, {}).get("varying") for child in node.children):
-            for box in (child for child in node.children if child.tag == "div" and child.children):
-                if box.children[0].tag in HEADINGS and figures.get(box.children[0], {}).get("varying") == 0:
-                    template.update(box.walk())
-    varying = {node: figures[node]["varying"] if node in figures and node not in template else 0.0 for node in nodes}
-    content = _Regions(varying).story(nodes[0]) - template
+    filler = {node for node, slot in figures.items() if slot["is_filler"] and node.tag not in HEADINGS}
+    constant = filler | {node for node, slot in figures.items() if slot["varying"] == 0}
+    varying = dict.fromkeys(nodes, 0.0) | {node: figures[node]["varying"] for node in figures.keys() - constant}
+
+    boxes = _Boxes(varying, constant, set(compress(nodes, is_repeated)))
+    template = filler.union(*(box.walk() for box in (*boxes.insets(nodes), *boxes.threads(nodes))))
+    content = _Regions(varying | dict.fromkeys(template, 0.0)).story(nodes[0]) - template
     return [node in content for node in nodes]
