@@ -121,8 +121,12 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     return F.arrow_udf(decode_ids, "binary")(ids)
 
 
-def _edited(encoder: Encoder, tokens: list[bytes], ids: list[int], where: slice, replacement: str) -> list[int]:
-    text = b"".join(tokens).decode()
+def _edited(encoder: Encoder, by_id: Mapping[int, bytes], ids: list, where: slice, replacement: str) -> list | None:
+    try:
+        tokens = [by_id[token] for token in ids]
+        text = b"".join(tokens).decode()
+    except (KeyError, UnicodeDecodeError):
+        return None
     start, end, _ = where.indices(len(text))
     end = max(start, end)
     before, after = _PREVIOUS_CUT.search(text, 0, start), _NEXT_CUT.search(text, end + 1)
@@ -136,19 +140,19 @@ def edit(ids: Column, start: Column, end: Column, replacement: Column, ranks: Ma
     """The exact ids of a text that ``encode`` gave ``ids``, once its code points ``start:end`` are replaced.
 
     Only the words that the edit touches are encoded again. A null position is the text's end, so two of them append.
-    Null ids and a null replacement are empty.
+    Null ids and a null replacement are empty. The result is null if ``ids`` hold a null or unknown id, or do not
+    spell whole characters, as when they were cut short.
     """
-    decoder = Decoder(ranks)
 
     def edit_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, by_id = Encoder(ranks), decoder.tokens.to_pylist()
+        encoder, by_id = Encoder(ranks), {rank: token for token, rank in ranks.items()}
         for batch in batches:
             edited = []
             for row in batch:
                 old, *positions, new_text = row.as_py().values()
                 where = slice(*(2**31 if position is None else position for position in positions))
-                new = _edited(encoder, [by_id[token] for token in old or []], old or [], where, new_text or "")
-                edited.append(np.array(new, np.int32))
+                new = _edited(encoder, by_id, old or [], where, new_text or "")
+                edited.append(None if new is None else np.array(new, np.int32))
             yield pa.array(edited, pa.list_(pa.int32()))
 
     fields = ids.alias("ids"), start.alias("start"), end.alias("end"), replacement.alias("replacement")

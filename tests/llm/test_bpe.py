@@ -87,6 +87,12 @@ def test_edits_and_appends_equal_encoding_anew(spark, ranks, expected_ids):
         assert found == expected_ids(edited)
 
 
+def test_bad_ids_are_edited_to_null(spark, ranks):
+    lists = small_table(spark, list(zip([[1, None], [-1], [10**6], [ranks[b"\xc3"]], []])), "ids array<int>")
+    prefixed = bpe.edit(F.col("ids"), F.lit(0), F.lit(0), F.lit("a"), ranks)
+    assert [row[0] for row in lists.select(prefixed).collect()] == [None] * 4 + [[ranks[b"a"]]]
+
+
 def test_unusable_rank_files(tmp_path):
     (tmp_path / "few.tiktoken").write_text("YQ== 0\n")
     for name, problem in (("few.tiktoken", "lacks single bytes"), ("absent", "no rank file")):
