@@ -13,7 +13,7 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
@@ -35,6 +35,7 @@ _SNIPPETS_PER_STEP = 128
 _LEARNING_RATE = 0.5
 _BYTES_PER_TASK = (2**20, 2**23)
 _EXHAUSTIVE_UP_TO = 6
+_SAVED = "languages array<string>, bits int, codewords array<double>, weights array<float>, reliability array<double>"
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,19 @@ class LanguageModel:
     weights: np.ndarray
     reliability: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to the new ``folder``, as one row of Parquet with its matrices laid out row by row."""
+        matrices = (matrix.ravel() for matrix in (self.codewords, self.weights, self.reliability))
+        small_table(spark, [(self.languages, self.weights.shape[1], *matrices)], _SAVED).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that ``save`` wrote to ``folder``."""
+        languages, bits, codewords, weights, reliability = spark.read.parquet(folder).first()
+        by_language = partial(np.reshape, shape=(len(languages), bits))
+        by_feature = np.array(weights, np.float32).reshape(2**_FEATURE_BITS, bits)
+        return cls(tuple(languages), by_language(codewords), by_feature, by_language(reliability))
+
 
 def least_distance(codewords: np.ndarray) -> int:
     """The fewest bits in which two of the codewords differ."""

@@ -14,13 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
 from pricesift.llm.markov import Markov, Sequences, add_expected_counts, log10_likelihoods
 from pricesift.llm.rows import block_bounds, blocks, stage
 from pricesift.operators.skew import join_hot_keys
+from pricesift.session import small_table
 
 ENDING_CLASSES = 1021
 _ENDING_BYTES = 3
@@ -31,6 +32,7 @@ _SMOOTHING = 2.0
 # The chance, before training, of a move to any state at random.
 _FIRST_JUMP = 0.05
 _ENCODED = "symbols binary, log_counts double, n_common bigint, rare array<string>"
+_SAVED = "rows array<array<double>>, curve array<double>, state_words int, common_words int"
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,20 @@ class CorpusModel(NamedTuple):
     chain: Markov
     curve: list[float]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to the new ``folder`` as two Parquet tables, so that it outlives the scratch folder."""
+        self.counts.write.parquet(f"{folder}/counts")
+        sizes = len(self.lexicon.masses) - ENDING_CLASSES, len(self.lexicon.words)
+        chain = small_table(spark, [(list(np.vstack(self.chain)), self.curve, *sizes)], _SAVED)
+        chain.write.parquet(f"{folder}/chain")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CorpusModel":
+        """The model that ``save`` wrote to ``folder``. Its word counts stay there, and are read when it scores."""
+        rows, curve, *sizes = spark.read.parquet(f"{folder}/chain").first()
+        counts = spark.read.parquet(f"{folder}/counts")
+        return cls(counts, _lexicon(counts, *sizes), Markov.of_rows(np.array(rows)), curve)
+
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """The lower-cased words of each text, and then the empty word, which stands for its end."""
@@ -115,10 +131,10 @@ def _most_common(counts: DataFrame, size: int) -> pa.Table:
     return frequent.orderBy(F.col("word") != "", F.desc("count"), "word").limit(size).toArrow()
 
 
-def _lexicon(counts: DataFrame, settings: MarkovTraining) -> _Lexicon:
-    common = _most_common(counts, settings.common_words)
+def _lexicon(counts: DataFrame, state_words: int, common_words: int) -> _Lexicon:
+    common = _most_common(counts, common_words)
     symbols, frequency = common["ending"].to_numpy().copy(), common["count"].to_numpy()
-    own = frequency[: settings.state_words] + 1
+    own = frequency[:state_words] + 1
     by_class = np.zeros((ENDING_CLASSES, 2), np.int64)
     for ending, *figures in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         by_class[ending] = figures
@@ -254,7 +270,7 @@ def _fit(texts: DataFrame, settings: MarkovTraining) -> tuple[CorpusModel, DataF
     """The model of the texts that are not held out, and all texts in its symbols."""
     seen = texts.where("NOT held_out").select("text").mapInArrow(_count_words, "word string, ending int, count bigint")
     counts = stage(seen.groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
-    lexicon = _lexicon(counts, settings)
+    lexicon = _lexicon(counts, settings.state_words, settings.common_words)
     encoded = _encoded(texts, lexicon)
     chain, curve = _train(encoded.where("NOT held_out").select("symbols"), lexicon, settings)
     return CorpusModel(counts, lexicon, chain, curve), encoded

@@ -80,9 +80,17 @@ def test_odd_rows_and_clashing_columns(spark, model):
 
 
 @pytest.mark.parametrize(("rows", "guess"), [([], ("und", 0.0)), (LABELLED[:1], ("ka", 1.0))])
-def test_fewer_than_two_languages(spark, rows, guess):
+def test_fewer_than_two_languages(spark, tmp_path, rows, guess):
     model = fit_language_model(small_table(spark, rows, SCHEMA))
-    assert identified(spark, model, ["text"]) == [(0, *guess, False, True)]
+    model.save(spark, f"{tmp_path}/model")
+    for version in (model, LanguageModel.load(spark, f"{tmp_path}/model")):
+        assert identified(spark, version, ["text"]) == [(0, *guess, False, True)]
+
+
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, model):
+    model.save(spark, f"{tmp_path}/model")
+    loaded, texts = LanguageModel.load(spark, f"{tmp_path}/model"), [prose(2, 0, language) for language in SYLLABLES]
+    assert identified(spark, loaded, texts) == identified(spark, model, texts)
 
 
 def test_many_close_languages_and_any_partitioning(spark):

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricesift.llm import queries
-from pricesift.llm.lm_scoring import MarkovTraining, fit_corpus_model, score_by_model, score_documents
+from pricesift.llm.lm_scoring import CorpusModel, MarkovTraining, fit_corpus_model, score_by_model, score_documents
 from pricesift.llm.markov import Markov, Sequences, add_expected_counts, log10_likelihoods
 from pricesift.operators import skew
 from tests.helpers import assert_same_rows, dicts, stored
@@ -109,6 +109,16 @@ def test_a_trained_model_scores_other_tables_as_if_they_had_been_held_out(spark)
     assert score_by_model(docs_of(spark, []), model).count() == 0
 
 
+@pytest.mark.parametrize("texts", [0, 20])
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, texts):
+    trusted, others = docs_of(spark, [(seed, prose(80, seed)) for seed in range(texts)]), docs_of(spark, ODD_DOCS[:9])
+    model = fit_corpus_model(trusted, replace(QUICK, state_words=20, common_words=50))
+    model.save(spark, f"{tmp_path}/model")
+    loaded = CorpusModel.load(spark, f"{tmp_path}/model")
+    assert loaded.curve == model.curve
+    assert_same_rows(score_by_model(others, loaded), score_by_model(others, model), 1e-12)
+
+
 def test_the_likelihood_rises_until_a_pass_gains_too_little(spark):
     docs = docs_of(spark, [(seed, prose(300, seed, language)) for seed, language in enumerate(["ka", "sch"] * 20)])
     settings = MarkovTraining(states=3, iterations=30, tolerance=0.01)
