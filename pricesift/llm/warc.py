@@ -4,7 +4,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 from string import punctuation
@@ -13,6 +13,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh128_hexdigest
 
 from pricesift.errors import InputError
 from pricesift.llm import warc_records
@@ -31,7 +32,8 @@ _HEAD = (
     "content_type string, declared_digest string"
 )
 _RECORD = f"{_HEAD}, payload binary, segments int, problem string"
-_SEGMENT = f"origin string, head struct<{_HEAD}>, number bigint, total_length bigint, block binary"
+_SEGMENT = f"origin string, head struct<{_HEAD}>, number bigint, total_length bigint, block binary, version string"
+_REMEMBERED_SEGMENTS = 2**14
 
 
 @dataclass(frozen=True)
@@ -195,6 +197,17 @@ def _segments(pieces: Iterable[dict]) -> Iterator[dict]:
             continue
 
 
+def _telling_segments(pieces: Iterable[dict]) -> Iterator[dict]:
+    """The segments with their ``version``, less recent repeats. Two versions prove a conflict, so no third follows."""
+    versions = lru_cache(_REMEMBERED_SEGMENTS)(lambda origin, number: set())
+    for segment in _segments(pieces):
+        seen = versions(segment["origin"], segment["number"])
+        version = f"{segment['total_length']}/{xxh128_hexdigest(segment['block'])}"
+        if len(seen) < 2 and version not in seen:
+            seen.add(version)
+            yield {**segment, "version": version}
+
+
 def _joined(records: Iterable[dict]) -> Iterator[dict]:
     for record in records:
         head, blocks, problem = record["head"], record["blocks"], record["problem"]
@@ -203,13 +216,21 @@ def _joined(records: Iterable[dict]) -> Iterator[dict]:
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
-    """Group segments by origin, wherever they lie, and check their numbers and length. A group is one record."""
-    parts = F.array_sort(F.collect_set(F.struct("number", "total_length", "block"))).alias("parts")
-    groups = segments.groupBy("origin").agg(F.min(F.struct("number", "head"))["head"].alias("head"), parts)
+    """Group segments by origin, wherever they lie, and check their numbers and length.
+
+    A group holds one block per number, so it has the size of one record even if many records claim the same origin.
+    """
+    by_number = segments.repartition("origin").groupBy("origin", "number")
+    chosen = F.min(F.struct("version", "head", "total_length", "block")).alias("chosen")
+    groups = by_number.agg(chosen, F.max("version").alias("rival")).groupBy("origin").agg(
+        F.min(F.struct("number", "chosen.head"))["head"].alias("head"),
+        F.array_sort(F.collect_list(F.struct("number", "chosen.total_length", "chosen.block"))).alias("parts"),
+        F.bool_or(F.col("chosen.version") != F.col("rival")).alias("conflicting"),
+    )
     declared = F.element_at("parts", -1)["total_length"]
     length = F.aggregate("parts", F.lit(0).cast("bigint"), lambda total, part: total + F.length(part["block"]))
     problem = (
-        F.when(F.size(F.array_distinct("parts.number")) < F.size("parts"), "conflicting_segments")
+        F.when(F.col("conflicting"), "conflicting_segments")
         .when(declared.isNull() | (F.col("parts.number") != F.sequence(F.lit(1), F.size("parts"))), "missing_segment")
         .when(length != declared, "wrong_length")
     )
@@ -229,7 +250,8 @@ def read_archives(spark: SparkSession, folder: str, whole_file_bytes: int = WHOL
     any other file as it is stored.
     """
     pieces = _pieces(spark, folder, whole_file_bytes)
-    return map_rows(pieces, _whole_records, _RECORD).unionByName(_reassembled(map_rows(pieces, _segments, _SEGMENT)))
+    reassembled = _reassembled(map_rows(pieces, _telling_segments, _SEGMENT))
+    return map_rows(pieces, _whole_records, _RECORD).unionByName(reassembled)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:

@@ -4,6 +4,7 @@ import gzip
 import random
 import zlib
 from hashlib import sha256
+from itertools import chain
 
 import pytest
 
@@ -12,7 +13,7 @@ from pricesift.llm.warc import ArchiveLayout, read_archives, resolve_revisits, w
 from pricesift.llm.warc_records import Malformed, http_payload, read_records, record, segmented
 from pricesift.operators import skew
 from pricesift.session import small_table
-from tests.helpers import stored
+from tests.helpers import final_plan, stored
 from tests.llm.samples import in_order, prose, tuples, with_clashes
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -90,6 +91,17 @@ def test_segments_in_any_order_and_with_faults(spark, tmp_path, whole_file_bytes
     )
 
 
+def test_an_origin_that_most_segments_claim_gathers_one_block_per_number(spark, tmp_path):
+    for file in range(4):
+        rivals = (segments_of("claimed", b"%05d%05d" % (file, at)) for at in range(300))
+        own = [*segments_of("copied") * 300, *segments_of("one per file", b"%010d" % file), *chain(*rivals)]
+        (tmp_path / f"{file}.warc").write_bytes(b"".join(own))
+    records = read_archives(spark, str(tmp_path)).select("record_id", "payload", "segments", "problem")
+    conflicts = [(name, None, 3, "conflicting_segments") for name in ("claimed", "one per file")]
+    assert tuples(records) == in_order([("copied", b"0123456789", 3, None), *conflicts])
+    assert final_plan(records).count("Exchange hashpartitioning") == 1
+
+
 def test_large_files_are_streamed_byte_for_byte(spark, tmp_path, configure):
     configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
     draw = random.Random(0)
