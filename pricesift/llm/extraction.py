@@ -13,18 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricesift.functions.evaluation import on_arrow_batches
-from pricesift.llm.dom import read_page
 from pricesift.llm.rows import append_per_text, stage, utf8
-from pricesift.llm.templates import align, content_nodes, induce_template, repeated_slots
+from pricesift.llm.stories import read_story
+from pricesift.llm.templates import align, content_nodes, induce_template, repeated_slots, story_carriers
 from pricesift.operators.ordering import top_per_group
-from pricesift.operators.skew import MOST_BROADCAST_BYTES, join_hot_keys
+from pricesift.operators.skew import MOST_BROADCAST_BYTES, join_hot_keys, look_up
 from pricesift.session import materialize
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _MOST_LINK_SHARE = 0.7
 _PAGES_PER_FILLER = 4
-_PAGE = "outline string, blocks array<struct<node: int, text: string, link_chars: int>>"
+_BLOCK = "struct<node: int, text: string, link_chars: int, is_heading: boolean, filling: bigint>"
+_PAGE = f"outline string, story bigint, blocks array<{_BLOCK}>"
 _SLOTS = pa.list_(pa.int64())
+_NODES = pa.list_(pa.int32())
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,11 @@ def _per_row(function: Callable, result: pa.DataType, *columns: Column | str) ->
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """Each page's ``site``, ``outline`` and ``blocks``. Its ``layout`` stands for site and outline together."""
+    """Each page's ``row``, ``site``, ``outline``, ``story`` and ``blocks``. ``layout`` stands for site and outline."""
     host = F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit(""))
     placed = pages.select("page_id", "url", "html", F.coalesce(host, F.md5(utf8("html"))).alias("site"))
-    parsed = append_per_text(placed, "html", _PAGE, read_page).drop("html")
+    parsed = append_per_text(placed, "html", _PAGE, read_story).drop("html")
+    parsed = parsed.withColumn("row", F.monotonically_increasing_id())
     return stage(parsed.withColumn("layout", F.unhex(F.md5(F.concat_ws(" ", "site", "outline")))), "parsed-pages")
 
 
@@ -61,7 +64,7 @@ def _aligned(layouts: DataFrame, settings: Induction) -> DataFrame:
     """Add ``slots``, one for each node of the layout, those that are ``repeated``, and its site's ``site_pages``."""
     common = top_per_group(layouts, ["site"], [F.desc("count"), "layout"], settings.template_outlines)
     outlines = F.array_sort(F.collect_list(F.struct("place", "outline")))["outline"].alias("outlines")
-    sizes = layouts.groupBy("site").agg(F.sum("count").alias("site_pages"))
+    sizes = layouts.groupBy("site").agg(F.sum("pages").alias("site_pages"))
     sites = common.groupBy("site").agg(outlines).join(sizes, "site")
     templates = sites.select("site", "site_pages", _per_row(induce_template, pa.string(), "outlines").alias("template"))
     templates = templates.withColumn("repeated", _per_row(repeated_slots, _SLOTS, "template"))
@@ -70,56 +73,85 @@ def _aligned(layouts: DataFrame, settings: Induction) -> DataFrame:
     return aligned.withColumn("repeated", F.array_intersect("repeated", "slots")).drop("template")
 
 
-def _slot_figures(digests: DataFrame, settings: Induction) -> DataFrame:
-    """Per site and slot: the hashes of its ``constants``, its other characters per page, and if it is filler.
+def _slotted_blocks(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The different blocks of each page, with their ``slot``, and with ``hash`` and ``chars`` in place of the text."""
+    digests = parsed.selectExpr("row", "site", "layout", "story", """
+        array_distinct(transform(blocks, block -> struct(
+            block.node, xxhash64(block.text) AS hash, length(block.text) AS chars,
+            block.link_chars, block.is_heading, block.filling))) AS blocks""")
+    slots, sizes = layouts.select("layout", "site_pages", "slots"), layouts.select("layout", "count")
+    pages = stage(join_hot_keys(slots, digests, ["layout"], "inner", sizes).drop("layout"), "page-digests")
+    blocks = pages.withColumn("blocks", F.transform("blocks", lambda b: b.withField("slot", F.get("slots", b["node"]))))
+    return blocks.select("row", "site", "site_pages", "story", F.inline("blocks"))
+
+
+def _judged_texts(blocks: DataFrame, settings: Induction) -> DataFrame:
+    """Each different text of a slot, with its slot's counts and whether it ``is_constant`` or ``is_filler``.
 
-    Filler is mostly links, like a menu, or takes turns among a few texts, like an advert.
+    Pages with the same story count once. A constant stays whatever else fills its slot. Filler is any other frequent
+    text that takes up most of its slot, or takes turns there with a few others, like an advert.
     """
-    blocks = digests.select("site", "site_pages", F.inline(F.expr("""
-        transform(blocks, (block, at) -> struct(
-            slots[block.node] AS slot, block.hash, block.chars, block.link_chars,
-            int(NOT block.node <=> get(blocks, at - 1).node) AS opens_slot))""")))
-    by_text = blocks.groupBy("site", "site_pages", "slot", "hash", "chars")
-    texts = by_text.agg(*map(F.expr, ("count(*) AS pages", "sum(opens_slot) AS opened", "max(link_chars) AS links")))
-    texts = materialize(texts)
-    totals = map(F.expr, ("sum(opened) AS slot_pages", "sum(chars) AS slot_chars", "sum(links) AS slot_links"))
-    slots = texts.groupBy("site", "slot").agg(*totals, F.count("*").alias("texts"), F.max("site_pages").alias("total"))
-
-    pages = F.col("pages")
-    frequent = texts.where((pages >= settings.min_pages) & (pages >= settings.site_share * F.col("site_pages")))
-    # Texts that a fixed share of a site's pages have are at most a few times as many as the blocks of one page.
-    listed = frequent.groupBy("site", "slot").agg(F.collect_list(F.struct("hash", "chars", "pages")).alias("frequent"))
-    least_pages = settings.slot_share * F.col("slot_pages")
-    constants = F.filter(F.coalesce("frequent", F.array()), lambda text: text["pages"] >= least_pages)
-    return slots.join(listed, ["site", "slot"], "left").withColumn("constants", constants).selectExpr(
-        "site",
-        "slot",
-        "constants.hash AS constants",
-        "(slot_chars - aggregate(constants, 0L, (total, text) -> total + text.chars)) / slot_pages AS varying",
-        f"slot_links > {_MOST_LINK_SHARE} * slot_chars"
-        f" OR slot_pages >= greatest({_PAGES_PER_FILLER} * texts, {settings.site_share} * total) AS is_filler",
+    counts = F.countDistinct("story").alias("pages"), F.countDistinct("filling").alias("fillings")
+    texts = blocks.groupBy("site", "slot", "hash", "chars").agg(*counts, F.max("link_chars").alias("links"))
+    texts = stage(texts, "text-counts")
+    slots = blocks.groupBy("site", "slot", "is_heading").agg(*counts)
+    slots = slots.withColumnsRenamed({"pages": "slot_pages", "fillings": "slot_fillings"})
+    slots = slots.join(blocks.select("site", "site_pages").distinct(), "site")
+    slots = stage(slots.join(texts.groupBy("site", "slot").count(), ["site", "slot"]), "slot-counts")
+
+    pages, slot_pages = F.col("pages"), F.col("slot_pages")
+    is_frequent = (pages >= settings.min_pages) & (slot_pages >= settings.site_share * F.col("site_pages"))
+    prevails = pages >= settings.slot_share * slot_pages
+    rotates = ~F.col("is_heading") & (slot_pages >= _PAGES_PER_FILLER * F.col("count"))
+    is_constant = is_frequent & prevails & (F.col("fillings") >= settings.slot_share * F.col("slot_fillings"))
+    is_filler = is_frequent & (prevails | rotates) & ~is_constant
+    judged = join_hot_keys(slots, texts, ["site", "slot"], "inner", slots.select("site", "slot", "count"))
+    return judged.withColumns({"rotates": rotates, "is_constant": is_constant, "is_filler": is_filler})
+
+
+def _slot_figures(texts: DataFrame) -> DataFrame:
+    """Per site and slot: the hashes of its ``constants``, and the figures that ``content_nodes`` asks for."""
+    # Texts that a fixed share of a slot's fillings have are about as many as the blocks of one page.
+    totals = (
+        "collect_list(hash) FILTER (WHERE is_constant) AS constants",
+        "sum(if(is_constant, 0, chars)) AS distinct_chars",
+        "sum(if(is_constant, 0, chars)) / slot_fillings AS with_filler",
+        "sum(if(is_constant OR is_filler, 0, chars)) / greatest(slot_pages, slot_fillings) AS varying",
+        f"NOT is_heading AND sum(links) > {_MOST_LINK_SHARE} * sum(chars) AS is_menu",
     )
+    by_slot = texts.groupBy("site", "slot", "is_heading", "rotates", "slot_pages", "slot_fillings")
+    return by_slot.agg(*map(F.expr, totals))
 
 
-def _wrappers(parsed: DataFrame, settings: Induction) -> DataFrame:
-    """Per layout: whether each node ``is_content``, and the ``constants`` as hashes of node and text."""
-    digest = "struct(block.node, xxhash64(block.text) AS hash, length(block.text) AS chars, block.link_chars)"
-    blocks = F.expr(f"array_distinct(sort_array(transform(blocks, block -> {digest}))) AS blocks")
-    # Copies of a page count once, or else their story would look constant.
-    digests = materialize(parsed.select("site", "layout", "outline", blocks).distinct())
-    layouts = materialize(_aligned(materialize(digests.groupBy("site", "layout", "outline").count()), settings))
-    slots, sizes = layouts.select("layout", "site_pages", "slots"), layouts.select("layout", "count")
-    figures = _slot_figures(join_hot_keys(slots, digests.drop("outline"), ["layout"], "inner", sizes), settings)
-
+def _wrappers(layouts: DataFrame, figures: DataFrame) -> DataFrame:
+    """Per layout: if each node ``is_content``, the story's ``carriers``, and ``constants`` hashed with their node."""
     nodes = layouts.select("site", "layout", F.posexplode("slots").alias("node", "slot"))
     by_layout = join_hot_keys(figures, nodes, ["site", "slot"], "inner").groupBy("layout")
+    of_node = F.struct("node", "varying", "with_filler", "distinct_chars", "is_heading", "is_menu", "rotates")
     described = by_layout.agg(
-        F.collect_list(F.struct("node", "varying", "is_filler")).alias("figures"),
+        F.collect_list(of_node).alias("figures"),
         F.flatten(F.collect_list(F.transform("constants", lambda text: F.xxhash64("node", text)))).alias("constants"),
     )
-    is_repeated = F.transform("slots", lambda slot: F.array_contains("repeated", slot))
-    is_content = _per_row(content_nodes, pa.list_(pa.bool_()), "outline", "figures", is_repeated).alias("is_content")
-    return described.join(layouts, "layout").select("layout", is_content, "constants")
+    known = "outline", "figures", F.transform("slots", lambda slot: F.array_contains("repeated", slot))
+    described = described.join(layouts, "layout").withColumn("carriers", _per_row(story_carriers, _NODES, *known))
+    is_content = _per_row(content_nodes, pa.list_(pa.bool_()), *known, "carriers").alias("is_content")
+    return described.select("layout", is_content, "carriers", "constants")
+
+
+def _page_fillers(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per ``row`` that has any: its ``fillers``, hashed with their node. A slot's may be too many for one list."""
+    keys = ["site", "slot", "hash"]
+    fillers = stage(texts.where("is_filler").select(*keys, "is_filler"), "fillers")
+    found = look_up(blocks.select("row", "node", *keys), fillers, keys).where("is_filler")
+    return found.groupBy("row").agg(F.collect_list(F.xxhash64("node", "hash")).alias("fillers"))
+
+
+def _attach(pages: DataFrame, facts: DataFrame, key: str, row_bytes: Column, settings: Induction) -> DataFrame:
+    """Add the columns of ``facts``, null for an unknown ``key``. The pages stay in place while those are small."""
+    facts = materialize(facts)
+    if (facts.agg(F.sum(row_bytes)).first()[0] or 0) <= settings.broadcast_bytes:
+        return pages.join(F.broadcast(facts), key, "left")
+    return join_hot_keys(facts, pages, [key], "right")
 
 
 def extract_main_text(pages: DataFrame, settings: Induction = Induction()) -> DataFrame:
@@ -131,17 +163,24 @@ def extract_main_text(pages: DataFrame, settings: Induction = Induction()) -> Da
     unmarked comments: records with a byline that the template repeats after the story, framed by constant texts. A site
     with fewer than ``min_pages`` different pages has no constants, and relies on those marks and its region.
 
+    Texts that take turns in a slot, like adverts, go too, unless they are on fewer than ``min_pages`` pages or in the
+    slot of the headline or the body. Pages that differ only in headings, links and a few short lines count as one.
+
     Null or empty html gives an empty text. A page whose url is null or has no host is a site of its own. Null ids and
     repeated rows each get a row. An empty table gives an empty result, and other columns are ignored.
     """
     parsed = _parsed(pages)
-    wrappers = materialize(_wrappers(parsed, settings))
-    texts = parsed.select("page_id", "url", "layout", "blocks")
-    size = wrappers.agg(F.sum(128 + 2 * F.size("is_content") + 9 * F.size("constants"))).first()[0] or 0
-    if size <= settings.broadcast_bytes:
-        wrapped = texts.join(F.broadcast(wrappers), "layout", "left")
-    else:
-        wrapped = join_hot_keys(wrappers, texts, ["layout"], "right")
-    is_story = "is_content[block.node] AND NOT array_contains(constants, xxhash64(block.node, xxhash64(block.text)))"
+    counts = F.count("*").alias("count"), F.countDistinct("story").alias("pages")
+    layouts = materialize(_aligned(materialize(parsed.groupBy("site", "layout", "outline").agg(*counts)), settings))
+    blocks = _slotted_blocks(parsed, layouts)
+    texts = _judged_texts(blocks, settings)
+
+    wrapped = parsed.select("page_id", "url", "row", "layout", "blocks")
+    wrapped = _attach(wrapped, _page_fillers(blocks, texts), "row", 64 + 9 * F.size("fillers"), settings)
+    wrapper_bytes = 160 + 2 * F.size("is_content") + 9 * F.size("constants")
+    wrapped = _attach(wrapped, _wrappers(layouts, _slot_figures(texts)), "layout", wrapper_bytes, settings)
+    mark = "xxhash64(block.node, xxhash64(block.text))"
+    is_filler = f"array_contains(fillers, {mark}) IS TRUE AND NOT array_contains(carriers, block.node)"
+    is_story = f"is_content[block.node] AND NOT array_contains(constants, {mark}) AND NOT ({is_filler})"
     text = F.array_join(F.expr(f"filter(blocks, block -> {is_story}).text"), "\n")
     return wrapped.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))

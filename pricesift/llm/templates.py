@@ -17,7 +17,7 @@ _DOMINANT_SHARE = 0.6
 # Names are generated anew for each page if this many outlines differ in nothing else. They all become the one name.
 _RENAMED_OUTLINES = 3
 _ANY_NAME = "*"
-_LONGEST_BYLINE = 80
+LONGEST_BYLINE = 80
 
 
 @dataclass(eq=False)
@@ -203,7 +203,7 @@ class _Boxes:
         filled = [node for node in top.walk() if self._varying[node]]
         if len(filled) < 2 or any(node.tag in HEADINGS for node in filled):
             return []
-        if top in self._repeated and filled[0].tag in ("div", "li") and self._varying[filled[0]] <= _LONGEST_BYLINE:
+        if top in self._repeated and filled[0].tag in ("div", "li") and self._varying[filled[0]] <= LONGEST_BYLINE:
             return [top]
         parts = [self._posts(child) for child in top.children if any(map(self._varying.get, child.walk()))]
         return [post for part in parts for post in part] if all(parts) and not self._varying[top] else []
@@ -224,7 +224,7 @@ class _Boxes:
         for node in nodes:
             heading = None
             for child in node.children:
-                posts = self._posts(child) if prose_before[child] > _LONGEST_BYLINE else []
+                posts = self._posts(child) if prose_before[child] > LONGEST_BYLINE else []
                 if posts and heading:
                     yield from (heading, child)
                 elif posts and all(map(self._ends_in_constant, posts)):
@@ -235,18 +235,40 @@ class _Boxes:
                     heading = None
 
 
-def content_nodes(outline: str, slots: Sequence[Mapping], is_repeated: Sequence[bool]) -> list[bool]:
-    """Whether each node is content: the story's region, less filler, insets and threads of comments.
+def content_nodes(
+    outline: str, slots: Sequence[Mapping], is_repeated: Sequence[bool], carriers: Container[int]
+) -> list[bool]:
+    """Whether each node is content: the story's region, less menus, insets and threads of comments.
 
-    ``slots`` has, for each ``node`` with text on any page, its ``varying`` characters per page and if it ``is_filler``.
+    ``slots`` has, for each ``node`` with text on any page, its ``varying`` characters per page, the same
+    ``with_filler``, if it ``is_menu`` and if it ``rotates``. Nothing in the nodes ``carriers`` is taken for filler.
     """
     nodes = list(Node.parse(outline).walk())
-    figures = {nodes[slot["node"]]: slot for slot in slots}
-    filler = {node for node, slot in figures.items() if slot["is_filler"] and node.tag not in HEADINGS}
-    constant = filler | {node for node, slot in figures.items() if slot["varying"] == 0}
-    varying = dict.fromkeys(nodes, 0.0) | {node: figures[node]["varying"] for node in figures.keys() - constant}
-
-    boxes = _Boxes(varying, constant, set(compress(nodes, is_repeated)))
-    template = filler.union(*(box.walk() for box in (*boxes.insets(nodes), *boxes.threads(nodes))))
+    varying, menus, constant = dict.fromkeys(nodes, 0.0), set(), set()
+    for slot in slots:
+        node, carries = nodes[slot["node"]], slot["node"] in carriers
+        varying[node] = slot["with_filler" if carries else "varying"]
+        if slot["is_menu"]:
+            menus.add(node)
+        if slot["is_menu"] or not varying[node] or (slot["rotates"] and not carries):
+            constant.add(node)
+
+    boxes = _Boxes(varying | dict.fromkeys(constant, 0.0), constant, set(compress(nodes, is_repeated)))
+    template = menus.union(*(box.walk() for box in (*boxes.insets(nodes), *boxes.threads(nodes))))
     content = _Regions(varying | dict.fromkeys(template, 0.0)).story(nodes[0]) - template
     return [node in content for node in nodes]
+
+
+def story_carriers(outline: str, slots: Sequence[Mapping], is_repeated: Sequence[bool]) -> list[int]:
+    """The nodes of headline and body: of their kind in the story's region, those with most ``distinct_chars``.
+
+    Short lines such as counters are the body only if nothing is longer, however many different ones there are.
+    """
+
+    def rank(slot: Mapping) -> tuple:
+        return slot["with_filler"] > LONGEST_BYLINE, slot["distinct_chars"], -slot["node"]
+
+    is_content = content_nodes(outline, slots, is_repeated, range(len(is_repeated)))
+    filled = [slot for slot in slots if is_content[slot["node"]] and slot["distinct_chars"]]
+    kinds = ([slot for slot in filled if slot["is_heading"] == is_heading] for is_heading in (True, False))
+    return [max(kind, key=rank)["node"] for kind in kinds if kind]
