@@ -31,7 +31,7 @@ _NODES = pa.list_(pa.int32())
 
 @dataclass(frozen=True)
 class Induction:
-    """A text is template if its slot has it on ``min_pages`` pages, and on these shares of the slot's and site's pages.
+    """A text is template if its slot has it on ``min_pages`` pages, and on ``slot_share`` of the slot's own pages.
 
     A template merges ``template_outlines`` outlines. What rarer ones add gets slots by its place, and counts alike.
     Repeated records and generated class names are recognised by comparing those outlines, which takes several.
@@ -39,7 +39,6 @@ class Induction:
 
     min_pages: int = 3
     slot_share: float = 0.8
-    site_share: float = 0.25
     template_outlines: int = 16
     broadcast_bytes: int = MOST_BROADCAST_BYTES
 
@@ -61,12 +60,11 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 
 def _aligned(layouts: DataFrame, settings: Induction) -> DataFrame:
-    """Add ``slots``, one for each node of the layout, those that are ``repeated``, and its site's ``site_pages``."""
+    """Add ``slots``, one for each node of the layout, and those that are ``repeated``."""
     common = top_per_group(layouts, ["site"], [F.desc("count"), "layout"], settings.template_outlines)
     outlines = F.array_sort(F.collect_list(F.struct("place", "outline")))["outline"].alias("outlines")
-    sizes = layouts.groupBy("site").agg(F.sum("pages").alias("site_pages"))
-    sites = common.groupBy("site").agg(outlines).join(sizes, "site")
-    templates = sites.select("site", "site_pages", _per_row(induce_template, pa.string(), "outlines").alias("template"))
+    sites = common.groupBy("site").agg(outlines)
+    templates = sites.select("site", _per_row(induce_template, pa.string(), "outlines").alias("template"))
     templates = templates.withColumn("repeated", _per_row(repeated_slots, _SLOTS, "template"))
     slots = _per_row(align, _SLOTS, "outline", "template")
     aligned = join_hot_keys(templates, layouts, ["site"], "inner").withColumn("slots", slots)
@@ -79,10 +77,10 @@ def _slotted_blocks(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
         array_distinct(transform(blocks, block -> struct(
             block.node, xxhash64(block.text) AS hash, length(block.text) AS chars,
             block.link_chars, block.is_heading, block.filling))) AS blocks""")
-    slots, sizes = layouts.select("layout", "site_pages", "slots"), layouts.select("layout", "count")
+    slots, sizes = layouts.select("layout", "slots"), layouts.select("layout", "count")
     pages = stage(join_hot_keys(slots, digests, ["layout"], "inner", sizes).drop("layout"), "page-digests")
     blocks = pages.withColumn("blocks", F.transform("blocks", lambda b: b.withField("slot", F.get("slots", b["node"]))))
-    return blocks.select("row", "site", "site_pages", "story", F.inline("blocks"))
+    return blocks.select("row", "site", "story", F.inline("blocks"))
 
 
 def _judged_texts(blocks: DataFrame, settings: Induction) -> DataFrame:
@@ -96,11 +94,10 @@ def _judged_texts(blocks: DataFrame, settings: Induction) -> DataFrame:
     texts = stage(texts, "text-counts")
     slots = blocks.groupBy("site", "slot", "is_heading").agg(*counts)
     slots = slots.withColumnsRenamed({"pages": "slot_pages", "fillings": "slot_fillings"})
-    slots = slots.join(blocks.select("site", "site_pages").distinct(), "site")
     slots = stage(slots.join(texts.groupBy("site", "slot").count(), ["site", "slot"]), "slot-counts")
 
     pages, slot_pages = F.col("pages"), F.col("slot_pages")
-    is_frequent = (pages >= settings.min_pages) & (slot_pages >= settings.site_share * F.col("site_pages"))
+    is_frequent = pages >= settings.min_pages
     prevails = pages >= settings.slot_share * slot_pages
     rotates = ~F.col("is_heading") & (slot_pages >= _PAGES_PER_FILLER * F.col("count"))
     is_constant = is_frequent & prevails & (F.col("fillings") >= settings.slot_share * F.col("slot_fillings"))
