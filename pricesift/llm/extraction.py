@@ -1,10 +1,11 @@
 """The main text of web pages, by wrappers that are induced from all pages of their site.
 
-Each page is parsed once. The commonest outlines of a site are merged into its template, and every distinct outline is
+Each page is parsed once. All different outlines of a site are merged into its template, a few at a time, and each is
 aligned to that, which gives each block of text a slot. Counts over all of the site's pages then show which texts are
 constant and which slots vary. Only outlines and hashes are grouped by site, so no site's pages ever meet in a task.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,14 +16,23 @@ from pyspark.sql import functions as F
 from pricesift.functions.evaluation import on_arrow_batches
 from pricesift.llm.rows import append_per_text, stage, utf8
 from pricesift.llm.stories import read_story
-from pricesift.llm.templates import align, content_nodes, induce_template, repeated_slots, story_carriers
-from pricesift.operators.ordering import top_per_group
+from pricesift.llm.templates import (
+    align,
+    content_nodes,
+    induce_template,
+    named_labels,
+    repeated_slots,
+    story_carriers,
+    without_names,
+)
 from pricesift.operators.skew import MOST_BROADCAST_BYTES, join_hot_keys, look_up
 from pricesift.session import materialize
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _MOST_LINK_SHARE = 0.7
 _PAGES_PER_FILLER = 4
+# A site generates names anew for each page if this many outlines differ in nothing but rare names.
+_RENAMED_OUTLINES = 3
 _BLOCK = "struct<node: int, text: string, link_chars: int, is_heading: boolean, filling: bigint>"
 _PAGE = f"outline string, story bigint, blocks array<{_BLOCK}>"
 _SLOTS = pa.list_(pa.int64())
@@ -33,8 +43,7 @@ _NODES = pa.list_(pa.int32())
 class Induction:
     """A text is template if its slot has it on ``min_pages`` pages, and on ``slot_share`` of the slot's own pages.
 
-    A template merges ``template_outlines`` outlines. What rarer ones add gets slots by its place, and counts alike.
-    Repeated records and generated class names are recognised by comparing those outlines, which takes several.
+    A template holds all outlines of its site. One step merges about ``template_outlines`` of them, and at least two.
     """
 
     min_pages: int = 3
@@ -59,24 +68,56 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return stage(parsed.withColumn("layout", F.unhex(F.md5(F.concat_ws(" ", "site", "outline")))), "parsed-pages")
 
 
+def _shaped(layouts: DataFrame, settings: Induction) -> DataFrame:
+    """Add each layout's ``shape``: its outline, less the names that its site generates anew for each page."""
+    keys, labels = ["site", "label"], _per_row(named_labels, pa.list_(pa.string()), "outline")
+    uses = materialize(layouts.select("site", "layout", "pages", F.explode(labels).alias("label")))
+    totals = uses.groupBy(*keys).agg(F.count("*").alias("count"), F.sum("pages").alias("pages"))
+    rare = totals.where(F.col("pages") < settings.min_pages).select(*keys)
+    rare = join_hot_keys(rare, uses, keys, "inner", totals.drop("pages"))
+    named = layouts.join(rare.groupBy("layout").agg(F.collect_list("label").alias("rare")), "layout", "left")
+    blanked = named.withColumn("shape", _per_row(without_names, pa.string(), "outline", "rare"))
+    blanked = materialize(blanked.drop("rare"))
+
+    sites = blanked.groupBy("site", "shape").count().groupBy("site").agg(F.max("count").alias("alike"))
+    shape = F.when(F.col("alike") >= _RENAMED_OUTLINES, F.col("shape")).otherwise(F.col("outline"))
+    return join_hot_keys(sites, blanked, ["site"], "inner").withColumn("shape", shape).drop("alike")
+
+
+def _templates(shapes: DataFrame, settings: Induction) -> DataFrame:
+    """Each site's ``template``. Small groups of its shapes are merged, then groups of those, until one is left."""
+    width = max(settings.template_outlines, 2)
+    sizes = shapes.groupBy("site").count()
+    parts = join_hot_keys(sizes.withColumnRenamed("count", "parts"), shapes, ["site"], "inner", sizes)
+    parts = parts.selectExpr("site", "parts", "xxhash64(shape) AS part", "pages", "shape AS template")
+    commonest_first = F.sort_array(F.collect_list(F.struct("pages", "template")), asc=False)["template"]
+    most_parts = sizes.agg(F.max("count")).first()[0] or 0
+    while most_parts > 1:
+        fewer = parts.withColumn("parts", F.ceil(F.col("parts") / width)).withColumn("part", F.pmod("part", "parts"))
+        groups = fewer.groupBy("site", "parts", "part")
+        groups = groups.agg(F.sum("pages").alias("pages"), commonest_first.alias("template"))
+        parts = materialize(groups.withColumn("template", _per_row(induce_template, pa.string(), "template")))
+        most_parts = math.ceil(most_parts / width)
+    return parts.select("site", "template")
+
+
 def _aligned(layouts: DataFrame, settings: Induction) -> DataFrame:
-    """Add ``slots``, one for each node of the layout, and those that are ``repeated``."""
-    common = top_per_group(layouts, ["site"], [F.desc("count"), "layout"], settings.template_outlines)
-    outlines = F.array_sort(F.collect_list(F.struct("place", "outline")))["outline"].alias("outlines")
-    sites = common.groupBy("site").agg(outlines)
-    templates = sites.select("site", _per_row(induce_template, pa.string(), "outlines").alias("template"))
-    templates = templates.withColumn("repeated", _per_row(repeated_slots, _SLOTS, "template"))
-    slots = _per_row(align, _SLOTS, "outline", "template")
-    aligned = join_hot_keys(templates, layouts, ["site"], "inner").withColumn("slots", slots)
-    return aligned.withColumn("repeated", F.array_intersect("repeated", "slots")).drop("template")
+    """Add ``slots``, one for each node of the layout, and the nodes that are ``repeated`` in the layout itself."""
+    layouts = materialize(_shaped(layouts, settings))
+    keys = ["site", "shape"]
+    shapes = materialize(layouts.groupBy(*keys).agg(F.sum("pages").alias("pages")))
+    slots, repeated = _per_row(align, _SLOTS, "shape", "template"), _per_row(repeated_slots, _NODES, "shape")
+    aligned = join_hot_keys(_templates(shapes, settings), shapes, ["site"], "inner")
+    aligned = aligned.select(*keys, slots.alias("slots"), repeated.alias("repeated"))
+    return join_hot_keys(materialize(aligned), layouts, keys, "inner").drop("shape")
 
 
 def _slotted_blocks(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The different blocks of each page, with their ``slot``, and with ``hash`` and ``chars`` in place of the text."""
+    """The blocks of each page, with their ``slot``, and with ``hash`` and ``chars`` in place of the text."""
     digests = parsed.selectExpr("row", "site", "layout", "story", """
-        array_distinct(transform(blocks, block -> struct(
+        transform(blocks, block -> struct(
             block.node, xxhash64(block.text) AS hash, length(block.text) AS chars,
-            block.link_chars, block.is_heading, block.filling))) AS blocks""")
+            block.link_chars, block.is_heading, block.filling)) AS blocks""")
     slots, sizes = layouts.select("layout", "slots"), layouts.select("layout", "count")
     pages = stage(join_hot_keys(slots, digests, ["layout"], "inner", sizes).drop("layout"), "page-digests")
     blocks = pages.withColumn("blocks", F.transform("blocks", lambda b: b.withField("slot", F.get("slots", b["node"]))))
@@ -122,14 +163,18 @@ def _slot_figures(texts: DataFrame) -> DataFrame:
 
 def _wrappers(layouts: DataFrame, figures: DataFrame) -> DataFrame:
     """Per layout: if each node ``is_content``, the story's ``carriers``, and ``constants`` hashed with their node."""
-    nodes = layouts.select("site", "layout", F.posexplode("slots").alias("node", "slot"))
-    by_layout = join_hot_keys(figures, nodes, ["site", "slot"], "inner").groupBy("layout")
+    keys, nodes = ["site", "slot"], layouts.select("*", F.posexplode("slots").alias("node", "slot"))
+    nodes = nodes.select(*keys, "layout", "node", F.array_contains("repeated", F.col("node")).alias("is_repeated"))
+    # A record that any layout repeats is one on a page that has no second, too.
+    slots = nodes.groupBy(*keys).agg(F.bool_or("is_repeated").alias("is_repeated")).join(figures, keys, "left")
+    by_layout = join_hot_keys(slots, nodes.drop("is_repeated"), keys, "inner").groupBy("layout")
     of_node = F.struct("node", "varying", "with_filler", "distinct_chars", "is_heading", "is_menu", "rotates")
     described = by_layout.agg(
-        F.collect_list(of_node).alias("figures"),
+        F.collect_list(F.when(F.col("varying").isNotNull(), of_node)).alias("figures"),
+        F.sort_array(F.collect_list(F.struct("node", "is_repeated")))["is_repeated"].alias("is_repeated"),
         F.flatten(F.collect_list(F.transform("constants", lambda text: F.xxhash64("node", text)))).alias("constants"),
     )
-    known = "outline", "figures", F.transform("slots", lambda slot: F.array_contains("repeated", slot))
+    known = "outline", "figures", "is_repeated"
     described = described.join(layouts, "layout").withColumn("carriers", _per_row(story_carriers, _NODES, *known))
     is_content = _per_row(content_nodes, pa.list_(pa.bool_()), *known, "carriers").alias("is_content")
     return described.select("layout", is_content, "carriers", "constants")
@@ -140,7 +185,7 @@ def _page_fillers(blocks: DataFrame, texts: DataFrame) -> DataFrame:
     keys = ["site", "slot", "hash"]
     fillers = stage(texts.where("is_filler").select(*keys, "is_filler"), "fillers")
     found = look_up(blocks.select("row", "node", *keys), fillers, keys).where("is_filler")
-    return found.groupBy("row").agg(F.collect_list(F.xxhash64("node", "hash")).alias("fillers"))
+    return found.groupBy("row").agg(F.collect_set(F.xxhash64("node", "hash")).alias("fillers"))
 
 
 def _attach(pages: DataFrame, facts: DataFrame, key: str, row_bytes: Column, settings: Induction) -> DataFrame:

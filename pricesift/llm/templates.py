@@ -4,18 +4,15 @@ import json
 from collections import Counter
 from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import accumulate, compress
 
-from xxhash import xxh64_intdigest
-
 from pricesift.llm.dom import CAPTION, HEADINGS, PARAGRAPHS
 
 # Of the varying text around them: what a headline's container needs to be the story, and what an unmarked one needs.
 _STORY_SHARE = 0.2
 _DOMINANT_SHARE = 0.6
-# Names are generated anew for each page if this many outlines differ in nothing else. They all become the one name.
-_RENAMED_OUTLINES = 3
+# The one name that stands for all generated ones.
 _ANY_NAME = "*"
 LONGEST_BYLINE = 80
 
@@ -50,10 +47,10 @@ class Node:
         """The text that ``parse`` reads."""
         return json.dumps(self, default=lambda node: [node.label, node.children])
 
-    def blanked(self, known: Container[str]) -> "Node":
-        """A copy in which all named labels but the ``known`` ones have the same name."""
-        label = f"{self.tag}.{_ANY_NAME}" if self.name and self.label not in known else self.label
-        return Node(label, [child.blanked(known) for child in self.children])
+    def blanked(self, labels: Container[str]) -> "Node":
+        """A copy in which these ``labels`` all have the same name."""
+        label = f"{self.tag}.{_ANY_NAME}" if self.label in labels else self.label
+        return Node(label, [child.blanked(labels) for child in self.children])
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in document order."""
@@ -100,18 +97,23 @@ def _absorb(template: Node, outline: Node) -> Node:
     return template
 
 
+def named_labels(outline: str) -> list[str]:
+    """The different labels of ``outline`` that have a class name or id."""
+    return sorted({node.label for node in Node.parse(outline).walk() if node.name})
+
+
+def without_names(outline: str, labels: Sequence[str] | None) -> str:
+    """``outline`` with one and the same name in all these ``labels``."""
+    return Node.parse(outline).blanked(set(labels)).as_json() if labels else outline
+
+
 def induce_template(outlines: Sequence[str]) -> str:
-    """One tree that holds each of a site's ``outlines``, without names that are generated anew for each page."""
-    trees = [Node.parse(outline) for outline in outlines]
-    uses = Counter(label for tree in trees for label in {node.label for node in tree.walk()})
-    recurring = {label for label, count in uses.items() if count > 1}
-    blanked = [tree.blanked(recurring) for tree in trees]
-    is_renamed = max(Counter(tree.as_json() for tree in blanked).values()) >= _RENAMED_OUTLINES
-    return reduce(_absorb, blanked if is_renamed else trees).as_json()
+    """One tree that holds each of ``outlines``. They may be templates themselves, and it then holds all of theirs."""
+    return reduce(_absorb, map(Node.parse, outlines)).as_json()
 
 
 def repeated_slots(template: str) -> list[int]:
-    """The slots that are records of a list: containers with a sibling of the same make, and list items."""
+    """The nodes of a template or outline that are records: containers with a sibling of their make, and list items."""
 
     def make(node: Node) -> tuple[str, ...]:
         return node.label, *(child.label for child in node.children)
@@ -123,17 +125,17 @@ def repeated_slots(template: str) -> list[int]:
     return [number for number, node in enumerate(nodes) if node in repeated and node.children]
 
 
+@lru_cache(maxsize=4)
+def _numbered(template: str) -> tuple[Node, dict[Node, int]]:
+    root = Node.parse(template)
+    return root, {node: number for number, node in enumerate(root.walk())}
+
+
 def align(outline: str, template: str) -> list[int]:
-    """The slot of each node of ``outline``: its partner in the template, or else one named by its place."""
-    page, site = Node.parse(outline), Node.parse(template)
-    numbers = {node: number for number, node in enumerate(site.walk())}
-    if any(node.name == _ANY_NAME for node in numbers):
-        page = page.blanked({node.label for node in numbers})
-    slots = {node: numbers[partner] for node, partner in match(page, site)}
-    for node in page.walk():
-        for position, child in enumerate(node.children):
-            slots.setdefault(child, xxh64_intdigest(f"{slots[node]}/{position}/{child.label}".encode()) >> 1)
-    return [slots[node] for node in page.walk()]
+    """The slot of each node of ``outline``: its partner in a ``template`` that holds it."""
+    page, (site, numbers) = Node.parse(outline), _numbered(template)
+    partners = dict(match(page, site))
+    return [numbers[partners[node]] for node in page.walk()]
 
 
 class _Regions:
