@@ -2,7 +2,7 @@
 
 A state emits each frequent word with a probability of its own. Any other word belongs to a class by its ending: the
 state emits the class, and the class the word, by its exact add-one count. The vocabulary therefore has no limit. It
-stays a distributed table, and only a part of fixed size is sent to the tasks.
+stays a distributed table, and only the frequent words, whose number grows with the corpus, are sent to the tasks.
 """
 
 import math
@@ -32,12 +32,15 @@ _SMOOTHING = 2.0
 # The chance, before training, of a move to any state at random.
 _FIRST_JUMP = 0.05
 _ENCODED = "symbols binary, log_counts double, n_common bigint, rare array<string>"
-_SAVED = "rows array<array<double>>, curve array<double>, state_words int, common_words int"
+_SAVED = "rows array<array<double>>, curve array<double>, state_words int, common_words int, state_count double"
 
 
 @dataclass(frozen=True)
 class MarkovTraining:
-    """``state_words`` have their own emissions. ``common_words`` are looked up in the tasks and the rest by a join.
+    """Every word seen ``state_count`` times has its own emissions, and so have the ``state_words`` commonest anyway.
+
+    The default count is two sightings per state. Those words, and at least ``common_words``, are looked up in the
+    tasks, and the rest by a join.
 
     Training restarts the chain every ``span`` tokens, which bounds the memory of the backward pass and drops no token.
     Scoring never does. Passes go on until one gains under ``tolerance`` log10 per token, by default about 1% of the
@@ -52,10 +55,11 @@ class MarkovTraining:
     seed: int = 42
     tolerance: float = 0.005
     stride: float = 1.5
+    state_count: int = 24
 
     def __post_init__(self):
-        if min(self.states, self.span) < 1 or not 1 <= self.state_words <= min(self.common_words, 64_000):
-            raise InputError("A model needs a state, a span, and 1 to 64,000 state words that are all common words.")
+        if min(self.states, self.span, self.state_count) < 1 or not 1 <= self.state_words <= self.common_words:
+            raise InputError("A model needs a state, a span, a state count, and state words that are all common words.")
         if not 1 <= self.stride <= 10:
             raise InputError("The stride must lie between 1 and 10.")
 
@@ -69,6 +73,7 @@ class _Lexicon(NamedTuple):
     masses: np.ndarray
     tokens: int
     distinct: int
+    state_count: float
 
 
 class CorpusModel(NamedTuple):
@@ -85,7 +90,7 @@ class CorpusModel(NamedTuple):
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to the new ``folder`` as two Parquet tables, so that it outlives the scratch folder."""
         self.counts.write.parquet(f"{folder}/counts")
-        sizes = len(self.lexicon.masses) - ENDING_CLASSES, len(self.lexicon.words)
+        sizes = len(self.lexicon.masses) - ENDING_CLASSES, len(self.lexicon.words), self.lexicon.state_count
         chain = small_table(spark, [(list(np.vstack(self.chain)), self.curve, *sizes)], _SAVED)
         chain.write.parquet(f"{folder}/chain")
 
@@ -121,9 +126,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "ending": _endings(words), "count": counts})
 
 
-def _most_common(counts: DataFrame, size: int) -> pa.Table:
+def _most_common(counts: DataFrame, size: int, state_count: float) -> pa.Table:
     """The end first, then the most frequent words. A histogram of counts finds how rare the last of them is."""
-    eligible = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    eligible = counts.where((F.octet_length("word") <= _LONGEST_COMMON_WORD) | (F.col("count") >= state_count))
     histogram = eligible.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(size)
     reached = np.searchsorted(np.cumsum([words for _, words in histogram]), size)
     least = histogram[reached]["count"] if reached < len(histogram) else 0
@@ -131,8 +136,10 @@ def _most_common(counts: DataFrame, size: int) -> pa.Table:
     return frequent.orderBy(F.col("word") != "", F.desc("count"), "word").limit(size).toArrow()
 
 
-def _lexicon(counts: DataFrame, state_words: int, common_words: int) -> _Lexicon:
-    common = _most_common(counts, common_words)
+def _lexicon(counts: DataFrame, state_words: int, common_words: int, state_count: float = math.inf) -> _Lexicon:
+    """The lexicon of ``counts``. A model that was saved without a ``state_count`` has just its ``state_words``."""
+    state_words = max(state_words, counts.where((F.col("count") >= state_count) | (F.col("word") == "")).count())
+    common = _most_common(counts, max(common_words, state_words), state_count)
     symbols, frequency = common["ending"].to_numpy().copy(), common["count"].to_numpy()
     own = frequency[:state_words] + 1
     by_class = np.zeros((ENDING_CLASSES, 2), np.int64)
@@ -143,12 +150,13 @@ def _lexicon(counts: DataFrame, state_words: int, common_words: int) -> _Lexicon
     class_masses = unseen + by_class.sum(axis=1) - np.bincount(symbols[: len(own)], own, ENDING_CLASSES)
     symbols[: len(own)] = ENDING_CLASSES + np.arange(len(own))
     masses = np.append(class_masses, own)
-    return _Lexicon(common["word"].combine_chunks(), frequency, symbols, masses, *by_class.sum(axis=0).tolist())
+    tokens, distinct = by_class.sum(axis=0).tolist()
+    return _Lexicon(common["word"].combine_chunks(), frequency, symbols, masses, tokens, distinct, state_count)
 
 
 def _encode(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's symbols, its common words' summed log10(count + 1), and its other words."""
-    log_counts, symbol_of = np.append(np.log10(lexicon.counts + 1), 0), np.append(lexicon.symbols, 0).astype(np.uint16)
+    log_counts, symbol_of = np.append(np.log10(lexicon.counts + 1), 0), np.append(lexicon.symbols, 0).astype(np.uint32)
     for batch in batches:
         for start, end in block_bounds(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
             docs = batch[start:end]
@@ -171,8 +179,8 @@ def _encode(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _sequences(encoded: pa.Array) -> Sequences:
-    lengths = pc.binary_length(encoded).to_numpy().astype(np.int64) // 2
-    return Sequences(np.frombuffer(b"".join(encoded.to_pylist()), np.uint16), lengths.cumsum() - lengths, lengths)
+    lengths = pc.binary_length(encoded).to_numpy().astype(np.int64) // 4
+    return Sequences(np.frombuffer(b"".join(encoded.to_pylist()), np.uint32), lengths.cumsum() - lengths, lengths)
 
 
 def _expected_counts(training: DataFrame, model: Markov, span: int) -> tuple[Markov, float]:
@@ -188,7 +196,11 @@ def _expected_counts(training: DataFrame, model: Markov, span: int) -> tuple[Mar
         yield pa.record_batch({"row": used, **dict(zip(states, own[used].T))})
 
     schema = ", ".join(["row bigint", *(f"{state} double" for state in states)])
-    sums = training.mapInArrow(count, schema).groupBy("row").sum(*states).toArrow()
+    # Every task sends sums the size of the model, so each core gets one task, and no pass leaves its shuffle behind.
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    summed = training.coalesce(cores).mapInArrow(count, schema).groupBy("row").sum(*states)
+    sums = summed.toArrow()
+    summed._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     total = np.zeros(shape)
     total[sums["row"].to_numpy()] = np.column_stack(sums.columns[1:])
     return Markov.of_rows(total[:-1]), float(total[-1, 0])
@@ -270,7 +282,7 @@ def _fit(texts: DataFrame, settings: MarkovTraining) -> tuple[CorpusModel, DataF
     """The model of the texts that are not held out, and all texts in its symbols."""
     seen = texts.where("NOT held_out").select("text").mapInArrow(_count_words, "word string, ending int, count bigint")
     counts = stage(seen.groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
-    lexicon = _lexicon(counts, settings.state_words, settings.common_words)
+    lexicon = _lexicon(counts, settings.state_words, settings.common_words, settings.state_count)
     encoded = _encoded(texts, lexicon)
     chain, curve = _train(encoded.where("NOT held_out").select("symbols"), lexicon, settings)
     return CorpusModel(counts, lexicon, chain, curve), encoded

@@ -138,6 +138,19 @@ def test_default_training_ends_because_it_levels_off(spark, data):
     assert 5 < len(curve) < settings.iterations and 0 < curve[-1] - curve[-2] < settings.tolerance
 
 
+def test_every_frequent_word_has_emissions_of_its_own(spark, tmp_path):
+    words = [f"{number}ing" for number in range(66_000)] + ["long" * 20]
+    docs = docs_of(spark, [(at, " ".join(words[at % 100 :: 100])) for at in range(2400)] + [(-1, "once")])
+    model = fit_corpus_model(docs, replace(QUICK, common_words=QUICK.state_words))
+    symbols = dict(zip(model.lexicon.words.to_pylist(), model.lexicon.symbols))
+    assert len(set(symbols.values())) == len(words) + 1 and symbols.keys() == {*words, ""}
+
+    model.save(spark, f"{tmp_path}/model")
+    last, (start, transition, emission) = max(symbols, key=symbols.get), model.chain
+    [row] = score_by_model(docs_of(spark, [(1, last)]), CorpusModel.load(spark, f"{tmp_path}/model")).collect()
+    assert row.score == pytest.approx(math.log10(start * emission[symbols[last]] @ transition @ emission[symbols[""]]))
+
+
 def test_word_order_is_learned(spark):
     draw = random.Random(0)
     roles = [["the", "a", "this"], ["cat", "dog", "bird", "fox"], ["runs", "sleeps", "eats"]]
