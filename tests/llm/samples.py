@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +60,11 @@ def tuples(rows: DataFrame) -> list[tuple]:
 def in_order(rows) -> list:
     """The order of ``tuples``."""
     return sorted(rows, key=repr)
+
+
+def stated(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of DuckDB's SQL over the corpus tables of a data folder, in the order of ``tuples``."""
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings", "benchmark"):
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return in_order(database.sql(sql).fetchall())
