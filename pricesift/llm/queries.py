@@ -8,18 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.llm import bpe
+from pricesift.llm.alignment import align_tokenizers
+from pricesift.llm.block_max import build_block_index, highest_products, quantized
 from pricesift.llm.extraction import extract_main_text
 from pricesift.llm.language import fit_language_model, identify_languages
+from pricesift.llm.lexical_search import rank_documents
 from pricesift.llm.lm_scoring import score_documents
 from pricesift.llm.packing import bucket_batches, with_word_tokens
 from pricesift.llm.prefix_forest import nearest_by_inner_product
 from pricesift.llm.quality import fit_limits, judge_quality
 from pricesift.llm.secret_scan import GENERIC_RULES, find_secrets
 from pricesift.llm.simhash import near_duplicate_groups
+from pricesift.llm.token_groups import TokenizerPair
 from pricesift.llm.warc import read_archives, resolve_revisits, write_archives
 from pricesift.session import spread, work_folder
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +130,26 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).withColumn("held_out", _held_out(4))
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def highest_integer_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact twenty best of the quantized embeddings, for each one whose id is divisible by twenty."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", quantized("embedding").alias("weights"))
+    return highest_products(vectors.where("vec_id % 20 = 0"), build_block_index(vectors))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, with a digest of the groups."""
+
+    def digest(written: Column) -> Column:
+        return F.when(written == "", "").otherwise(F.sha2(written, 256))
+
+    tokenizers = TokenizerPair.read(*ALIGNED_TOKENIZERS, tokenizer_dir)
+    aligned = align_tokenizers(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizers, digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item, which shows where items have leaked."""
+    return rank_documents(spark.read.parquet(f"{data_dir}/benchmark.parquet"), documents(spark, data_dir))
