@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -28,3 +28,8 @@ def on_arrow_batches(result: pa.DataType) -> Callable[[Callable[..., pa.Array]],
         return wraps(function)(lambda *columns: F.arrow_udf(function, from_arrow_type(result))(*columns))
 
     return decorate
+
+
+def as_sql(rows: DataFrame, value: Column) -> str:
+    """``value``, an expression of built-in functions over the columns of ``rows``, as SQL text that outlives them."""
+    return rows.select(value.alias("value"))._jdf.queryExecution().analyzed().expressions().head().child().sql()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pricesift.operators.skew import join_hot_keys
 from pricesift.session import materialize
 
 _RANGE = "_range"
@@ -43,6 +44,19 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return ranged.withColumn(name, before + F.col(name)).drop(_RANGE)
 
 
+def with_group_position(rows: DataFrame, group: str, order: Sequence[str], name: str, **of_first: str) -> DataFrame:
+    """Add each row's position, from 1, within its ``group``, and under new names some columns ``of_first`` row there.
+
+    Unlike a window, it lets a group span many tasks. Null is a group like any other.
+    """
+    key = "_group"
+    placed = with_position(rows, [group, *order], name).withColumn(key, F.struct(group))
+    firsts = (F.min_by(column, name).alias(new_name) for new_name, column in of_first.items())
+    groups = placed.groupBy(key).agg(F.count("*").alias("count"), F.min(name).alias("_first"), *firsts)
+    joined = join_hot_keys(groups.drop("count"), placed, [key], "inner", groups.select(key, "count"))
+    return joined.withColumn(name, F.col(name) - F.col("_first") + 1).drop(key, "_first")
+
+
 def with_earlier_max(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the greatest ``value`` of all rows before each row in the ascending ``order``; null if they have none.
 

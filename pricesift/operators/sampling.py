@@ -18,7 +18,7 @@ from pricesift.operators.quantiles import values_at_ranks
 
 SEED = 42
 LABEL = "match_with_user"
-TRAIN, VALIDATION, TEST = "train", "validation", "test"
+TRAIN, VALIDATION, TEST, UNSEEN = "train", "validation", "test", "unseen"
 # Each share is taken from what the earlier ones leave, and rounded up.
 HOLD_OUT = {TEST: Fraction(1, 5)}
 HOLD_OUT_WITH_VALIDATION = {TEST: Fraction(1, 5), VALIDATION: Fraction(1, 10)}
@@ -56,6 +56,20 @@ def split_pages(rows: DataFrame, shares: Mapping[str, Fraction] = HOLD_OUT, seed
     return _split(rows, rows.select("raw_data_id").distinct(), "raw_data_id", shares, seed)
 
 
+def split_shops_and_pages(rows: DataFrame, unseen: Fraction = Fraction(1, 5), seed: int = SEED) -> DataFrame:
+    """Add ``split``: an exact random share of the domains is ``unseen``, and the other pages are split as usual.
+
+    A null ``domain`` is no shop, and so is never unseen.
+    """
+    has_shop = F.col("domain").isNotNull()
+    keyed = rows.withColumn("_shop", F.xxhash64("domain"))
+    by_shop = _split(keyed, keyed.where(has_shop).select("_shop").distinct(), "_shop", {UNSEEN: unseen}, seed)
+    marked = by_shop.withColumn("_shop", F.when(has_shop & (F.col("split") == UNSEEN), UNSEEN))
+    pages = marked.where("_shop IS NULL").select("raw_data_id").distinct()
+    by_page = _split(marked, pages, "raw_data_id", HOLD_OUT, seed)
+    return by_page.withColumn("split", F.coalesce("_shop", "split")).drop("_shop")
+
+
 def part(rows: DataFrame, split: str) -> DataFrame:
     """The rows of one side of a split."""
     return rows.where(F.col("split") == split)
@@ -84,7 +98,24 @@ def assign_folds(rows: DataFrame, folds: int = 3) -> DataFrame:
     return rows.withColumn("fold", sum(cuts_passed, F.lit(0)))
 
 
-def _repeat(rows: DataFrame, most_copies: int) -> DataFrame:
+def assign_page_folds(rows: DataFrame, folds: int = 3, seed: int = SEED) -> DataFrame:
+    """Add ``fold``: whole pages are dealt out at random, and the folds' numbers of pages differ by at most one."""
+
+    def first_ranks(pages: int) -> list[int]:
+        starts = (math.ceil(Fraction(pages * fold, folds)) for fold in range(1, folds))
+        return [start for start in starts if start < pages]
+
+    ticket = draw("raw_data_id", "fold", seed)
+    tickets = rows.select("raw_data_id").distinct().select(F.lit(0).alias("group"), ticket.alias("value"))
+    cuts_passed = (
+        flag(ticket >= ranked.at[rank])
+        for ranked in values_at_ranks(tickets, lambda group, sizes: first_ranks(sizes[group])).values()
+        for rank in first_ranks(ranked.count)
+    )
+    return rows.withColumn("fold", sum(cuts_passed, F.lit(0)))
+
+
+def repeat_rows(rows: DataFrame, most_copies: int) -> DataFrame:
     """Each row as often as ``copies`` says. Very many copies of few rows are made in bunches all over the cluster."""
     if most_copies <= COPIES_PER_BUNCH:
         return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
@@ -112,4 +143,4 @@ def oversample(rows: DataFrame, among: Column | None = None, seed: int = SEED) -
     for label, ranked in labels.items():
         own = sum((flag(ticket < cut) for cut in ranked.at.values()), max(sizes) // ranked.count)
         copies = F.when(among & (F.col(LABEL) == label), own).otherwise(copies)
-    return _repeat(rows.withColumn("copies", copies), math.ceil(max(sizes) / min(sizes)))
+    return repeat_rows(rows.withColumn("copies", copies), math.ceil(max(sizes) / min(sizes)))

@@ -25,6 +25,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets the JVM read JSON objects with a repeated key, which would otherwise take the slower way through Python.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.cteRecursionRowLimit": "-1",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -40,6 +41,16 @@ def build_session(app_name: str = "pricesift", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs from ``spark`` by ``settings``. No other query is affected by them."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors see: ``spark.checkpoint.dir``, which only local mode may leave unset."""
     context = spark.sparkContext
