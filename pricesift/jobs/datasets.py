@@ -9,6 +9,7 @@ from pricesift.operators import labelling, sampling
 from pricesift.operators.features import BASIC_FEATURES, with_basic_features
 from pricesift.operators.ordering import top_per_group
 from pricesift.operators.page_versions import EXPORT_LINE
+from pricesift.operators.resampling import oversample_by_draws
 from pricesift.operators.sampling import LABEL, TRAIN
 from pricesift.operators.shops import shop_encoding, with_shop_index
 from pricesift.session import materialize, run_concurrently, spread
@@ -82,10 +83,15 @@ def refresh_training_set(spark: SparkSession, exports: str, shops: str, output:
     return finish("Refreshed the training set", rows, exports_applied=applied)
 
 
-def oversample(spark: SparkSession, training_set: str, output: str, seed: int = sampling.SEED) -> Outcome:
-    """Write a training set in which copies of the rarer label's rows make both labels equally common."""
-    rows = read_training_set(spark, training_set)
-    balanced, written = counting(sampling.oversample(rows, seed=seed))
+def oversample(
+    spark: SparkSession, training_set: str, output: str, seed: int = sampling.SEED, independent: bool = False
+) -> Outcome:
+    """Write a training set in which copies of the rarer label's rows make both labels equally common.
+
+    Those rows get nearly the same number of copies. With independent, each copy is a random draw of its own instead.
+    """
+    balance = oversample_by_draws if independent else sampling.oversample
+    balanced, written = counting(balance(read_training_set(spark, training_set), seed=seed))
     with publishing(spark, output) as folder:
         stored = write_parquet(balanced, folder)
     return finish("Balanced the training set", stored, rows_written=written(), folder=folder)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.functions.numbers import is_finite, round_exactly
-from pricesift.operators import metrics, ranking
+from pricesift.operators import metrics, ranking, uncertainty
 from pricesift.operators.ranking import MODEL_AND_PAGE
+from pricesift.operators.resampling import Bootstrap
 from pricesift.plans.inputs import table
 
 CHAMPION = "best"
@@ -45,6 +46,16 @@ def top_k_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.top_k_accuracy(_scored_rows(spark, data_dir), ["model_name"])
 
 
+def bootstrap_top3_accuracy(spark: SparkSession, data_dir: str, settings: Bootstrap = Bootstrap()) -> DataFrame:
+    """Each model's top-3 accuracy, with the interval and the standard error that resampling its pages gives."""
+    return uncertainty.accuracy_intervals(uncertainty.page_hits(_scored_rows(spark, data_dir)), settings)
+
+
+def bootstrap_model_leads(spark: SparkSession, data_dir: str, champion: str = CHAMPION) -> DataFrame:
+    """By how much each other model's top-3 accuracy leads the champion's, and whether that is more than chance."""
+    return uncertainty.lead_intervals(uncertainty.page_hits(_scored_rows(spark, data_dir)), champion)
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts, accuracy, F1 and log loss."""
     scored = _scored_rows(spark, data_dir).where(is_finite("proba"))
