@@ -6,15 +6,18 @@ A tree fit is a long chain of small Spark jobs, which leaves room on the cluster
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, astuple, fields
+from functools import reduce
 from itertools import product
 from operator import attrgetter
 from statistics import fmean
 from threading import Event, Lock
 from typing import Any, NamedTuple
 
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesift.errors import InputError
 from pricesift.jobs.datasets import build_training_set
 from pricesift.jobs.logs import follow_search_logs
 from pricesift.jobs.outcome import Outcome, finish, logger
@@ -25,9 +28,10 @@ from pricesift.models.grids import FamilyGrids, NetworkGrid, TreeGrid
 from pricesift.models.network import Network, NetworkSettings
 from pricesift.models.store import BEST, LATEST, ModelStore, load_model
 from pricesift.models.trees import BoostedClassifier, Boosting, ForestClassifier, balanced_bundles
+from pricesift.models.validation import BalancedClassifier, TopKAccuracy
 from pricesift.operators import sampling
 from pricesift.operators.sampling import TEST, TRAIN, VALIDATION, part
-from pricesift.session import CONCURRENT_JOBS, map_concurrently, run_concurrently, small_table
+from pricesift.session import CONCURRENT_JOBS, map_concurrently, materialize, run_concurrently, small_table, spread
 from pricesift.sources.ledger import Ledger, current_version
 from pricesift.sources.search_log import SearchLog
 from pricesift.sources.training_sets import fingerprint, read_training_set
@@ -242,6 +246,48 @@ def cross_validate_families(
     return finish("Cross-validated the families", trials, **{family: own.report for family, own in searched.items()})
 
 
+def cross_validate_pages(
+    spark: SparkSession, training_set: str, models: str, grid: TreeGrid = TreeGrid(), folds: int = 3
+) -> Outcome:
+    """Choose settings by their mean top-3 accuracy over folds of whole pages, and refit the winner on all rows.
+
+    The result scores every row once for each point of the grid, by a model that never saw the row's page.
+    """
+    rows = sampling.assign_page_folds(LAYOUT.derive(read_training_set(spark, training_set)), folds)
+    if folds < 2 or rows.where(F.col("fold") == folds - 1).isEmpty():
+        raise InputError("Cross-validation needs at least two folds, and a page for each.")
+    ranked = ["row_id", "raw_data_id", "fold", "value_clean", "price_user"]
+    rows = spread(rows.select(*ranked, sampling.LABEL, *LAYOUT.columns), "row_id")
+    estimator, evaluator, points = BalancedClassifier(grid), TopKAccuracy(), grid.points()
+    validated = CrossValidator(
+        estimator=estimator,
+        estimatorParamMaps=estimator.param_maps(),
+        evaluator=evaluator,
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=CONCURRENT_JOBS,
+        collectSubModels=True,
+    ).fit(rows)
+    winner, means = validated.bestModel.model, [float(mean) for mean in validated.avgMetrics]
+    folder = ModelStore(spark, models).publish(winner, metrics={"mean_top3": max(means)})
+
+    def out_of_fold(index: int) -> DataFrame:
+        parts = (own[index].transform(rows.where(f"fold = {fold}")) for fold, own in enumerate(validated.subModels))
+        scores = materialize(reduce(DataFrame.union, parts).select(*ranked, "proba"))
+        by_fold = [accuracy for _, accuracy in sorted(evaluator.by_group(scores, "fold").collect())]
+        return scores.select(
+            F.lit(json.dumps(asdict(points[index]))).alias("params"),
+            F.lit(float(points[index].learning_rate)).alias("learning_rate"),
+            *("row_id", "raw_data_id", "fold", "proba"),
+            F.get(F.lit(by_fold), "fold").alias("fold_top3"),
+            F.lit(means[index]).alias("mean_top3"),
+            F.lit(index == means.index(max(means))).alias("is_best"),
+        )
+
+    scores = reduce(DataFrame.union, map_concurrently(spark, out_of_fold, range(len(points))))
+    return finish("Cross-validated by page", scores, model=folder, params=winner.params, mean_top3=max(means))
+
+
 def compare_families(
     spark: SparkSession,
     training_set: str,
