@@ -9,6 +9,7 @@ from abc import abstractmethod
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
+from pyspark import SparkContext
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -23,8 +24,9 @@ from pricesift.session import materialize, task_count
 
 SPLIT_POINTS = 256
 # Trees sample bundles, not rows. So equal rows form as many bundles as it takes for none to hold more than this share
-# of all weight, down to one bundle per row.
+# of all weight, down to one bundle per row. A session may set another share; with 0, trees sample single rows.
 BUNDLE_SHARE = 2**-14
+BUNDLE_SHARE_SETTING = "spark.pricesift.trees.bundleShare"
 BUNDLES_PER_TASK = (4_000, 200_000)
 
 
@@ -58,9 +60,11 @@ def _bundles(groups: DataFrame, features: FeatureSet, weight: Column) -> DataFra
     vectors, rows, total = groups.agg(F.count("*"), F.sum("count"), F.round(F.sum(weight), 3)).first()
     if not rows:
         raise InputError("There are no rows to train on.")
-    parts = F.least(F.ceil(weight / (total * BUNDLE_SHARE)), "count")
+    share = float(groups.sparkSession.conf.get(BUNDLE_SHARE_SETTING, str(BUNDLE_SHARE)))
+    parts = F.least(F.ceil(weight / (total * share)), "count") if share > 0 else F.col("count")
     bundles = groups.select("*", (weight / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts)).alias("part"))
-    keys, tasks = [*features.columns, "part"], task_count(min(rows, vectors + int(1 / BUNDLE_SHARE)), BUNDLES_PER_TASK)
+    most_bundles = min(rows, vectors + int(1 / share)) if share > 0 else rows
+    keys, tasks = [*features.columns, "part"], task_count(most_bundles, BUNDLES_PER_TASK)
     ordered = bundles.repartition(tasks, *keys).sortWithinPartitions(*keys, "label")
     return materialize(ordered.select(_as_vector(features), "label", "weight"))
 
@@ -109,6 +113,28 @@ class BoostedClassifier(_Ensemble):
         """Fit the trees to ``balanced_bundles``, which several fits may share."""
         return cls(features, asdict(settings), _fit(GBTClassifier, bundles, **settings.spark_params()))
 
+    @classmethod
+    def fit_while_improving(cls, bundles: DataFrame, validation: DataFrame, settings: Boosting) -> "BoostedClassifier":
+        """Fit trees to ``bundles``, and keep those before the first that raises the loss on ``validation``."""
+        marked = bundles.withColumn("held_out", F.lit(False)).union(validation.withColumn("held_out", F.lit(True)))
+        stop = {"validationIndicatorCol": "held_out", "validationTol": 0.0}
+        ensemble = _fit(GBTClassifier, marked, **stop, **settings.spark_params())
+        return cls(LAYOUT, asdict(settings) | {"trees": ensemble.getNumTrees}, ensemble)
+
+    def loss_by_tree(self, bundles: DataFrame) -> list[float]:
+        """The weighted log loss on ``bundles`` after each tree, from one pass. Spark reports twice that loss."""
+        return [loss / 2 for loss in self.ensemble.evaluateEachIteration(bundles)]
+
+    def first_trees(self, count: int) -> "BoostedClassifier":
+        """The classifier that consists of the first ``count`` trees of this one."""
+        whole, gateway = self.ensemble._java_obj, SparkContext._gateway
+        ml = gateway.jvm.org.apache.spark.ml
+        trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+        gateway.jvm.java.lang.System.arraycopy(whole.trees(), 0, trees, 0, count)
+        # This public constructor has no counterpart in Python.
+        shorter = ml.classification.GBTClassificationModel(whole.uid(), trees, whole.treeWeights()[:count])
+        return BoostedClassifier(self.features, self.params | {"trees": count}, GBTClassificationModel(shorter))
+
     def _output(self) -> Column:
         return vector_to_array(F.col("probability"))[1].alias("proba")
 
