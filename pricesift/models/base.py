@@ -37,7 +37,13 @@ PRICE = FeatureSet("price", features.PRICE_FEATURES, features.with_price_feature
 # The price features without the number itself, whose size says little across currencies.
 LAYOUT = FeatureSet("layout", features.PRICE_FEATURES[1:], features.with_price_features)
 FILLED_PRICE = FeatureSet("filled_price", features.PRICE_FEATURES, _with_filled_price_features)
-FEATURE_SETS = {each.name: each for each in (UNSCALED, BASIC, EXTENDED, PRICE, LAYOUT, FILLED_PRICE)}
+# The layout features with their signs read from the candidate's own text, which stored training rows do not keep.
+TEXT_SIGNS = FeatureSet("text_signs", LAYOUT.columns, features.with_price_text_features)
+# What a model needs that derives the layout features by itself.
+UNPREPARED = FeatureSet("unprepared", ("source", "value_clean", "depth", "tag", "css_len"), lambda rows: rows)
+FEATURE_SETS = {
+    each.name: each for each in (UNSCALED, BASIC, EXTENDED, PRICE, LAYOUT, FILLED_PRICE, TEXT_SIGNS, UNPREPARED)
+}
 
 
 @dataclass

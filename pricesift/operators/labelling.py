@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricesift.functions.evaluation import once
 from pricesift.functions.numbers import flag
 from pricesift.functions.prices import parse_price, price_match
+from pricesift.functions.text import url_domain
 from pricesift.functions.times import utc_date
 from pricesift.operators.candidates import HTML, model_inputs, parsed_candidates, source_of, with_candidate_lists
 from pricesift.operators.features import PRICE_FEATURES, with_price_text_features
@@ -98,6 +99,14 @@ def regression_dataset(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     return with_price_text_features(parsed_candidates(context)).select(*keep, "cand_ord", *PRICE_FEATURES, "target")
 
 
+def text_training_set(pages: DataFrame) -> DataFrame:
+    """The rows of the ``training_set`` with their page's ``domain``, and with the features of their own text."""
+    placed = priced_pages(pages).withColumn("domain", url_domain("url"))
+    context = placed.selectExpr("id AS raw_data_id", "domain", "price_user_clean AS price_user", "content_html", "xhrs")
+    described = with_price_text_features(parsed_candidates(context))
+    return described.select("raw_data_id", "cand_ord", _label(F.col("value_clean")), "domain", *PRICE_FEATURES)
+
+
 def coverage(pages: DataFrame, *group: Column) -> DataFrame:
     """Per ``group`` of pages, how many yield the user's price as a candidate at all. No model can do better."""
     price = F.col("price_user_clean")

@@ -52,7 +52,17 @@ def with_shop_index(rows: DataFrame, encoding: DataFrame) -> DataFrame:
     return look_up(rows.withColumns(key), encoding.withColumns(key).drop("shop_id"), list(key)).drop(*key)
 
 
-def with_shop_one_hot(rows: DataFrame, encoding: DataFrame) -> DataFrame:
-    """Add ``shop_one_hot``, a sparse vector of length ``shop_count``; it is all zeros for an unseen shop."""
+def domain_encoding(rows: DataFrame, min_rows: int = 1) -> DataFrame:
+    """Each ``domain`` that at least ``min_rows`` of ``rows`` have, with its ``shop_index`` in their order from 0."""
+    known = rows.where(F.isnotnull("domain")).groupBy("domain").count().where(F.col("count") >= min_rows)
+    return with_position(known, ["domain"], "shop_index").select("domain", F.col("shop_index").cast("int"))
+
+
+def with_shop_one_hot(rows: DataFrame, encoding: DataFrame, key: str = "shop_id") -> DataFrame:
+    """Add ``shop_one_hot``, a sparse vector with an entry per ``shop_index``; it is all zeros for an unseen shop.
+
+    The ``key`` is ``shop_id`` for a stored ``shop_encoding``, and ``domain`` for a stored ``domain_encoding``.
+    """
     encoder = OneHotEncoder(inputCol="shop_index", outputCol="shop_one_hot", handleInvalid="keep").fit(encoding)
-    return encoder.transform(with_shop_index(rows, encoding).fillna({"shop_index": -1}))
+    indexed = with_shop_index(rows, encoding) if key == "shop_id" else look_up(rows, encoding, [key])
+    return encoder.transform(indexed.fillna({"shop_index": -1}))
