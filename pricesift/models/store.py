@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 from pricesift.errors import InputError
 from pricesift.models.base import DESCRIPTION_FILE, FEATURE_SETS, Model
+from pricesift.models.interactions import ShopInteractions
 from pricesift.models.neighbour_vote import NeighbourVote
 from pricesift.models.network import Network
+from pricesift.models.packaged import PackagedClassifier
 from pricesift.models.trees import BoostedClassifier, BoostedRegressor, ForestClassifier
 from pricesift.sources.files import Folder
 from pricesift.sources.ledger import Ledger, new_version
@@ -22,7 +24,8 @@ BEST = "best"
 SHOP_ENCODING = "shop_encoding"
 # How Spark reports files that are gone or corrupt, as opposed to storage that is failing just now.
 _DAMAGE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "is not a Parquet file", "ChecksumException", "JsonParse")
-_KINDS = {kind.kind: kind for kind in (BoostedClassifier, BoostedRegressor, ForestClassifier, NeighbourVote, Network)}
+_TREES = (BoostedClassifier, BoostedRegressor, ForestClassifier, PackagedClassifier)
+_KINDS = {kind.kind: kind for kind in (*_TREES, NeighbourVote, Network, ShopInteractions)}
 
 
 class ModelStore:

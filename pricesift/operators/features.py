@@ -1,6 +1,6 @@
 """The feature sets that describe one candidate to a model."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -71,8 +71,8 @@ def with_extended_features(rows: DataFrame) -> DataFrame:
     return drop_invalid(rows).withColumns(shapes | _clipped(BASIC_LIMITS))
 
 
-def _price_signs(text: Column) -> dict[str, Column]:
-    tag = F.lower("tag")
+def _price_signs(text: Column, tag: Column | str = "tag") -> dict[str, Column]:
+    tag = F.lower(tag)
     return {
         "contains_comma": flag(text.contains(",")),
         "contains_dot": flag(text.contains(".")),
@@ -82,14 +82,19 @@ def _price_signs(text: Column) -> dict[str, Column]:
     }
 
 
+def stored_price_features(field: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """The ``PRICE_FEATURES`` besides the value, of a stored row whose columns ``field`` looks up."""
+    plain = {"depth": F.zeroifnull(field("depth")), "css_len": F.zeroifnull(field("css_len")), "has_currency": F.lit(0)}
+    return plain | _price_signs(field("source"), field("tag"))
+
+
 def with_price_features(rows: DataFrame) -> DataFrame:
     """The stored training rows with a finite value, with their ``PRICE_FEATURES``.
 
     Stored rows keep no candidate text. The text signs are therefore read from ``source``, and ``has_currency`` from
     the bare number, which never has one. Prediction uses this function too, so that it sees what training saw.
     """
-    plain = {"depth": F.zeroifnull("depth"), "css_len": F.zeroifnull("css_len"), "has_currency": F.lit(0)}
-    return drop_invalid(rows, ["value_clean"]).withColumns(plain | _price_signs(F.col("source")))
+    return drop_invalid(rows, ["value_clean"]).withColumns(stored_price_features())
 
 
 def with_price_text_features(candidates: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricesift.functions.numbers import is_finite, round_exactly
+from pricesift.functions.numbers import INFINITY, is_finite, round_exactly
 from pricesift.functions.prices import price_match
-from pricesift.operators.ordering import top_per_group
+from pricesift.operators.ordering import top_per_group, with_group_position
 from pricesift.operators.skew import join_hot_keys
 
 PAGE = ("raw_data_id",)
@@ -91,6 +91,17 @@ def mark_best(scored: DataFrame, tie: str = "row_id") -> DataFrame:
     return joined.withColumn("is_best", F.col(tie) == F.col("_best")).drop("_best")
 
 
+def place_all(scored: DataFrame, tie: str = "row_id") -> DataFrame:
+    """Add each candidate's ``place`` in its page, and the value at the page's first place as ``predicted_price``.
+
+    Candidates without a ``proba`` stay, and have no place. A page that has only such ones has no price.
+    """
+    is_scored = F.col("proba").isNotNull()
+    keys = {"_rank": F.coalesce(-F.col("proba"), F.lit(INFINITY)), "_price": F.when(is_scored, F.col("value_clean"))}
+    placed = with_group_position(scored.withColumns(keys), *PAGE, ["_rank", tie], "place", predicted_price="_price")
+    return placed.withColumn("place", F.when(is_scored, F.col("place").cast("int"))).drop(*keys)
+
+
 def prediction_records(
     scored: DataFrame,
     page: Sequence[str],
