@@ -16,19 +16,33 @@ from pricesift.functions.numbers import is_finite
 from pricesift.jobs.outcome import Outcome, finish, logger
 from pricesift.models.assessment import assess, assess_rows
 from pricesift.models.base import BASIC, EXTENDED, FILLED_PRICE, LAYOUT, PRICE, UNSCALED, FeatureSet, Model
+from pricesift.models.interactions import Factorisation, ShopInteractions
 from pricesift.models.neighbour_vote import NeighbourVote
 from pricesift.models.network import Network, NetworkSettings
+from pricesift.models.packaged import PackagedClassifier
 from pricesift.models.scoring import PageScorer
 from pricesift.models.store import BEST, LATEST, SHOP_ENCODING, ModelStore, find_model, load_model
+from pricesift.models.tree_count import fit_until_stalled
 from pricesift.models.trees import BoostedClassifier, BoostedRegressor, Boosting, balanced_bundles
+from pricesift.operators.labelling import PAGE_COLUMNS, text_training_set
 from pricesift.operators.metrics import DECISION_THRESHOLD, error_metrics, named
 from pricesift.operators.profiling import inconsistent_page_prices
-from pricesift.operators.sampling import HOLD_OUT_WITH_VALIDATION, TEST, TRAIN, part, split_pages, split_rows
+from pricesift.operators.sampling import (
+    HOLD_OUT_WITH_VALIDATION,
+    TEST,
+    TRAIN,
+    UNSEEN,
+    VALIDATION,
+    part,
+    split_pages,
+    split_rows,
+    split_shops_and_pages,
+)
 from pricesift.operators.shops import shop_encoding, with_shop_index
-from pricesift.session import materialize, run_concurrently, small_table, spread
+from pricesift.session import map_concurrently, materialize, run_concurrently, small_table, spread
 from pricesift.sources import training_log
 from pricesift.sources.ledger import new_version, publishing
-from pricesift.sources.tables import TABLES, read_table, require_columns, write_csv, write_parquet
+from pricesift.sources.tables import TABLES, read_pages, read_table, require_columns, write_csv, write_parquet
 from pricesift.sources.training_sets import read_regression_rows, read_training_set
 
 BASIC_NETWORK = NetworkSettings(hidden=(128, 64, 32))
@@ -37,6 +51,7 @@ SHOP_NETWORK = NetworkSettings(
     hidden=(128, 64), shop_dimensions=16, max_passes=100, patience=5, tolerance=0.0, rate_decay=1, learning_rate=0.01
 )
 REGRESSOR = Boosting(row_share=1.0)
+MOST_TREES = Boosting(trees=250)
 EXAMPLE_ROWS = 5
 LOGGED_DECIMALS = 3
 
@@ -162,6 +177,60 @@ def train_boosted_classifier(
     return finish("Trained the boosted classifier", scored(model, rows), model=folder, **metrics, seconds=seconds)
 
 
+def choose_tree_count(
+    spark: SparkSession, training_set: str, models: str, settings: Boosting = MOST_TREES, patience: int = 5
+) -> Outcome:
+    """Add boosted trees until the loss on a tenth of the train pages stalls, and save just the best number of them.
+
+    The search ends after patience trees in a row without a new lowest loss, or at the trees of the settings.
+    """
+    rows = split_pages(LAYOUT.derive(read_training_set(spark, training_set)), HOLD_OUT_WITH_VALIDATION)
+    train, validation, pages = run_concurrently(
+        spark,
+        lambda: balanced_bundles(part(rows, TRAIN)),
+        lambda: balanced_bundles(part(rows, VALIDATION)),
+        part(rows, VALIDATION).select("raw_data_id").distinct().count,
+    )
+    model, curve = fit_until_stalled(train, validation, settings, patience)
+    metrics = assess_rows(scored(model, part(rows, TEST)))
+    folder = ModelStore(spark, models).publish(model, metrics=metrics, learning_curve=[s._asdict() for s in curve])
+    figures = {"trees": model.params["trees"], "validation_pages": pages, **metrics}
+    return finish("Chose the number of trees", scored(model, rows), model=folder, **figures, curve=curve)
+
+
+def train_shop_interactions(
+    spark: SparkSession, pages: str, models: str, settings: Factorisation = Factorisation()
+) -> Outcome:
+    """Train on captured pages a classifier in which each shop interacts with a candidate's text and markup signs.
+
+    It is tested on a fifth of the shops, which it never sees, and on a fifth of the other shops' pages. What each sign
+    means in each shop is stored beside the model, as the table shop_effects.
+    """
+    labelled = text_training_set(read_pages(spark, pages, *PAGE_COLUMNS)).drop("value_clean")
+    rows = split_shops_and_pages(materialize(labelled))
+    train = part(rows, TRAIN).withColumn("row_id", F.xxhash64("raw_data_id", "cand_ord"))
+    model = ShopInteractions.fit(train, settings)
+    test, unseen = map_concurrently(spark, lambda side: assess_rows(model.score(part(rows, side))), (TEST, UNSEEN))
+
+    store = ModelStore(spark, models)
+    version = store.save(model, metrics={TEST: test, UNSEEN: unseen})
+    write_parquet(model.shop_effects(), f"{store.folder(version)}/shop_effects")
+    store.point(version, LATEST)
+    return finish("Trained shop interactions", model.score(rows), model=store.folder(version), test=test, unseen=unseen)
+
+
+def package_classifier(spark: SparkSession, model: str, models: str) -> Outcome:
+    """Save boosted trees again together with their feature preparation, as a pipeline that plain Spark can load."""
+    source = find_model(spark, model)
+    trees = load_model(spark, source)
+    if not isinstance(trees, BoostedClassifier):
+        raise InputError(f"Only a boosted classifier can be packaged, and the model at {source} is {trees.kind}.")
+    packaged = PackagedClassifier.of(spark, trees)
+    folder = ModelStore(spark, models).publish(packaged, packaged_from=source)
+    stages = small_table(spark, [[type(stage).__name__] for stage in packaged.pipeline.stages], "stage string")
+    return finish("Packaged the classifier", stages, model=folder, pipeline=f"{folder}/state")
+
+
 def _incumbent_f1(store: ModelStore, test_rows: DataFrame) -> float | None:
     """The stored best model's F1 on unprepared training rows; None if it is missing or damaged."""
     folder = store.resolve(BEST)

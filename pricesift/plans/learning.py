@@ -63,6 +63,24 @@ def train_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_boosted_classifier(spark, *_set_and_store(spark, data_dir)).rows.select(*_SCORED_ROW)
 
 
+def choose_tree_count(
+    spark: SparkSession, data_dir: str, settings: Boosting = training.MOST_TREES, patience: int = 5
+) -> DataFrame:
+    """The train and validation loss after each boosted tree until the latter stalls, with the saved number marked."""
+    report = training.choose_tree_count(spark, *_set_and_store(spark, data_dir), settings, patience).report
+    return small_table(
+        spark,
+        [(trees, report["validation_pages"], *figures) for trees, *figures in report["curve"]],
+        "trees int, validation_pages bigint, train_loss double, validation_loss double, is_best boolean",
+    )
+
+
+def train_shop_interaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate of the priced pages with its match probability by the model of shop interactions."""
+    rows = training.train_shop_interactions(spark, table_path(data_dir, "raw_data"), work_folder(spark, "models")).rows
+    return rows.select("raw_data_id", "cand_ord", LABEL, "domain", "split", "proba")
+
+
 def _train_shop_network(spark: SparkSession, data_dir: str) -> Outcome:
     training_set, models = _set_and_store(spark, data_dir)
     return training.train_shop_network(spark, training_set, table_path(data_dir, "shops"), models)
@@ -111,6 +129,11 @@ def cross_validated_search(spark: SparkSession, data_dir: str, grid: TreeGrid =
     return trials.select("learning_rate", "fold", "fold_rows", "f1_score", "mean_f1", "is_best")
 
 
+def cross_validate_page_ranking(spark: SparkSession, data_dir: str, grid: TreeGrid = RATE_GRID) -> DataFrame:
+    """Every row's score by each learning rate on the other folds of pages, with the top-3 accuracy that gives."""
+    return search.cross_validate_pages(spark, *_set_and_store(spark, data_dir), grid).rows.drop("params")
+
+
 def cross_validate_model_families(spark: SparkSession, data_dir: str, grids: FamilyGrids = FAMILY_GRIDS) -> DataFrame:
     """The F1 of networks and boosted trees on the same three folds, with each family's refitted rate marked."""
     return search.cross_validate_families(spark, *_set_and_store(spark, data_dir), grids).rows.drop("params")

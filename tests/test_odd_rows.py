@@ -10,7 +10,7 @@ import pytest
 from pricesift.operators.shops import shop_encoding, with_shop_one_hot
 from pricesift.operators.tuning_logs import format_result
 from pricesift.plans import catalogue, learning, pages, predictions, scores, streams, trackers, training_data, tuning
-from pricesift.plans.statements import statement
+from pricesift.plans.statements import stated_queries, statement
 from pricesift.sources.tables import TABLES
 from tests.helpers import assert_same_rows, dicts, numbered_lines, run_sql, write_table
 
@@ -19,10 +19,12 @@ TRAIN_FIRST = (
     predictions.predict_all_pages,
     predictions.predict_evaluate_report,
     predictions.score_pages_with_saved_model,
+    predictions.score_supplied_candidates,
     streams.stream_page_predictions,
     *vars(learning).values(),
 )
 QUERIES = [query for query in catalogue.QUERIES.values() if query not in TRAIN_FIRST]
+STATED = [query for query in QUERIES if query.__name__ in stated_queries()]
 
 
 def result_lines(top3: float = 0.5, model: str = "mlp", **params) -> list[str]:
@@ -97,7 +99,7 @@ def no_data(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "query",
     [
-        *(query for query in QUERIES if query.__module__ in (scores.__name__, trackers.__name__)),
+        *(query for query in STATED if query.__module__ in (scores.__name__, trackers.__name__)),
         predictions.accuracy_by_shop,
         predictions.evaluate_latest_predictions,
         predictions.prediction_report,
