@@ -1,4 +1,4 @@
-"""Running a ready-made query by its name."""
+"""Running a ready-made query by its name, or a statement of one's own."""
 
 import inspect
 
@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from pricesift.errors import InputError
 from pricesift.jobs.outcome import Outcome, counting, finish
+from pricesift.operators.sql_functions import register_functions
 from pricesift.plans import (
     candidates,
     learning,
@@ -18,8 +19,10 @@ from pricesift.plans import (
     training_data,
     tuning,
 )
+from pricesift.plans.inputs import table
+from pricesift.sources.files import Folder
 from pricesift.sources.ledger import publishing
-from pricesift.sources.tables import write_parquet
+from pricesift.sources.tables import TABLES, write_parquet
 
 _MODULES = (candidates, learning, neighbours, pages, predictions, scores, streams, trackers, training_data, tuning)
 QUERIES = {
@@ -38,3 +41,18 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> Out
     with publishing(spark, output) as folder:
         stored = write_parquet(rows, folder)
     return finish(f"Ran {name}", stored, rows_written=written(), folder=folder)
+
+
+def run_sql(spark: SparkSession, sql: str, data_dir: str, output: str) -> Outcome:
+    """Run Spark SQL over the tables of a data folder, and store its result as Parquet.
+
+    It may call parse_price, price_match, url_domain and the table function price_candidates(content_html, xhrs).
+    """
+    register_functions(spark)
+    for name in TABLES:
+        if Folder(spark, data_dir).exists(f"{name}.parquet"):
+            table(spark, data_dir, name).createOrReplaceTempView(name)
+    rows, written = counting(spark.sql(sql))
+    with publishing(spark, output) as folder:
+        stored = write_parquet(rows, folder)
+    return finish("Ran the statement", stored, rows_written=written(), folder=folder)

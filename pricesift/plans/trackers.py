@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricesift.operators.trackers import flatten_history, summarise_prices
+from pricesift.operators.trackers import flatten_history, markup_prices, summarise_prices
 from pricesift.plans.inputs import table
 
 
@@ -18,3 +18,8 @@ def tracker_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracker_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracker's price checks in summary, and whether its newest price meets the target."""
     return summarise_prices(*_tracker_tables(spark, data_dir))
+
+
+def tracker_markup_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices in each tracked url's stored element, compared with the tracker's newest price check."""
+    return markup_prices(*_tracker_tables(spark, data_dir))
