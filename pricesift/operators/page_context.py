@@ -7,7 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricesift.functions.evaluation import on_arrow_batches
+from pricesift.errors import InputError
+from pricesift.functions.evaluation import on_arrow_batches, once
 from pricesift.functions.json_decoding import make_decoder
 from pricesift.functions.numbers import flag
 from pricesift.functions.text import or_empty, text_length
@@ -26,6 +27,7 @@ PAGE_FEATURES = (
     "ua_mobile",
 )
 OPTION_PREFIX = "option_"
+MOST_OPTION_COLUMNS = 10_000
 
 # The length features stop growing at this value. The counts always cover the whole text.
 LENGTH_LIMIT = 1_000_000
@@ -102,6 +104,32 @@ def option_columns(pages: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def discovered_option_columns(pages: DataFrame, most_columns: int = MOST_OPTION_COLUMNS) -> DataFrame:
+    """Each page's ``id``, and an ``option_<name>`` column for every name that any page has, in code point order.
+
+    The names become a schema, so they have to be few. With more than ``most_columns`` it fails instead of dropping any.
+    """
+    options = pages.select("id", once(_options()).alias("options"))
+    found = options.select(F.explode(F.map_keys("options"))).distinct().take(most_columns + 1)
+    if len(found) > most_columns:
+        raise InputError(f"The pages have over {most_columns} option names. Allow more columns, or declare some.")
+    return options.select("id", *(F.col("options")[name].alias(OPTION_PREFIX + name) for (name,) in sorted(found)))
+
+
+def option_cells(wide: DataFrame) -> DataFrame:
+    """One row per filled cell of an ``id`` and its option columns. A page without any has one with ``column_no`` 0."""
+    names = wide.columns[1:]
+    # Taken by position, the columns may have any characters in their names.
+    plain = wide.toDF("id", *(f"cell_{number}" for number in range(len(names))))
+    cells = F.arrays_zip(
+        F.lit(list(range(1, len(names) + 1))).cast("array<int>").alias("column_no"),
+        F.lit(names).cast("array<string>").alias("column_name"),
+        F.array(*plain.columns[1:]).cast("array<string>").alias("option_value"),
+    )
+    filled = F.filter(cells, lambda cell: cell["option_value"].isNotNull())
+    return plain.select("id", F.inline_outer(filled)).fillna({"column_no": 0})
+
+
 def flatten_samples(pages: DataFrame) -> DataFrame:
     """One sample per numeric candidate: its own features, those of its page, and the page's product options.
 

@@ -43,6 +43,17 @@ def product_option_columns(
     return page_context.option_columns(table(spark, data_dir, "raw_data"), names)
 
 
+def export_discovered_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the product options under the column names that the pages give them, and list the cells as read back."""
+    wide = jobs.export_options(spark, table_path(data_dir, "raw_data"), work_folder(spark, "options")).rows
+    return page_context.option_cells(wide)
+
+
+def xhr_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths and value types in each shop's captured JSON, and on how many pages each is the user's price."""
+    return jobs.profile_responses(spark, table_path(data_dir, "raw_data"), work_folder(spark, "response-paths")).rows
+
+
 def export_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the priced pages as JSON Lines, and list them as read back."""
     exported = jobs.export_pages(spark, table_path(data_dir, "raw_data"), work_folder(spark, "export")).rows
