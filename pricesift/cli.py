@@ -10,7 +10,7 @@ from dataclasses import asdict, is_dataclass, replace
 from pricesift.errors import InputError
 from pricesift.jobs import datasets, logs, pages, prediction, search, trackers, training
 from pricesift.jobs.outcome import Outcome, logger
-from pricesift.plans.catalogue import run_query
+from pricesift.plans.catalogue import run_query, run_sql
 from pricesift.session import build_session
 from pricesift.streaming.logs import stream_tuning_best
 from pricesift.streaming.pages import stream_coverage, stream_predictions, stream_training_rows
@@ -22,6 +22,8 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     pages.load_exports,
     pages.merge_exports,
     pages.find_page,
+    pages.export_options,
+    pages.profile_responses,
     trackers.export_trackers,
     datasets.build_training_set,
     datasets.build_training_set_from_exports,
@@ -37,16 +39,21 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     training.train_extended_network,
     training.train_shop_network,
     training.train_boosted_classifier,
+    training.choose_tree_count,
+    training.train_shop_interactions,
+    training.package_classifier,
     training.train_and_promote,
     search.tune_boosted_trees,
     search.tune_networks,
     search.tune_and_follow,
     search.cross_validate,
+    search.cross_validate_pages,
     search.cross_validate_families,
     search.compare_families,
     search.train_from_pages,
     prediction.predict_pages,
     prediction.score_pages,
+    prediction.score_candidates,
     prediction.predict_and_report,
     prediction.review_pages,
     prediction.evaluate_predictions,
@@ -54,6 +61,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     prediction.load_predictions,
     prediction.upsert_predictions,
     logs.analyze_tuning_logs,
+    logs.read_wrapped_logs,
     logs.follow_search_logs,
     logs.append_training_log,
     stream_training_rows,
@@ -62,6 +70,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     stream_top_candidates,
     stream_tuning_best,
     run_query,
+    run_sql,
 )
 
 
