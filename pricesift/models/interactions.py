@@ -66,8 +66,8 @@ class ShopInteractions(Model):
         examples = oversample(rows.select("row_id", "domain", LABEL, *TEXT_SIGNS.columns))
         if not (count := examples.count()):
             raise InputError("There are no rows to train on.")
-        encoding = domain_encoding(rows, settings.min_domain_rows)
-        domains = write_parquet(encoding, work_folder(rows.sparkSession, "domains"))
+        spark, folder = rows.sparkSession, work_folder(rows.sparkSession, "interactions")
+        domains = write_parquet(domain_encoding(rows, settings.min_domain_rows), f"{folder}/domains")
         if 8 * (settings.factors + 1) * (size := domains.count()) > MOST_PARAMETER_BYTES:
             raise InputError(f"The factors of {size} domains are too large to broadcast; raise min_domain_rows.")
 
@@ -82,7 +82,9 @@ class ShopInteractions(Model):
             miniBatchFraction=settings.row_share,
             seed=SEED,
         )
-        return cls(TEXT_SIGNS, asdict(settings), machine.fit(_with_inputs(ordered, domains, TEXT_SIGNS)), domains)
+        # A fresh model's training summary holds the session, which cannot be sent to tasks. A loaded one has none.
+        machine.fit(_with_inputs(ordered, domains, TEXT_SIGNS)).write().session(spark).save(f"{folder}/machine")
+        return cls.load_state(spark, folder, TEXT_SIGNS, asdict(settings))
 
     def shop_effects(self) -> DataFrame:
         """Per ``domain`` and ``sign``: the ``effect`` of one unit of that input on the log odds, in that shop alone."""

@@ -9,6 +9,7 @@ import pytest
 
 from pricesift.errors import InputError
 from pricesift.jobs import training
+from pricesift.jobs.outcome import counting
 from pricesift.models import interactions
 from pricesift.models.interactions import Factorisation
 from pricesift.models.scoring import PageScorer
@@ -69,7 +70,8 @@ def test_the_saved_model_gives_the_sum_over_all_pairs_of_inputs(spark, trained):
         assert row["proba"] == pytest.approx(1 / (1 + math.exp(-model.machine.intercept - weights @ inputs - pairs)))
 
 
-def test_pages_without_any_domain(spark, tmp_path):
+def test_pages_without_any_domain_in_a_session_that_has_observed_rows(spark, tmp_path):
+    counting(spark.range(1))[0].collect()
     pages = opposite_shops(tmp_path, "no url {}")
     rows, report = training.train_shop_interactions(spark, pages, tmp_path / "models", Factorisation(passes=2))
     check_shop_split(pd.DataFrame(dicts(rows)))
