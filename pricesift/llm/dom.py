@@ -5,16 +5,15 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import count
 from typing import NamedTuple
 
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
-_PROSE = PARAGRAPHS | frozenset("ul ol li dl dt dd table thead tbody tfoot tr caption figure figcaption".split())
+PROSE = PARAGRAPHS | frozenset("ul ol li dl dt dd table thead tbody tfoot tr caption figure figcaption".split())
 _FURNITURE = frozenset("nav aside footer dialog menu search".split())
 _BLOCKS = (
-    _PROSE
+    PROSE
     | _FURNITURE
     | frozenset("div section article main header hgroup form fieldset td th address center details summary".split())
 )
@@ -47,11 +46,8 @@ _BOX_CAPTION = re.compile(
 CAPTION = "<caption>"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Deeper elements hang their text on their ancestor. Those that may be furniture get further levels of their own.
-_DEEPEST = 64
-_DEEPEST_FURNITURE = 96
-# More siblings than this are the items of a list.
-_MOST_DISTINCT_SIBLINGS = 32
+# The marks of an outline's nodes. They are evidence only: what varies over the site's pages has the last word.
+PLAIN, SUSPECT, IN_HEADER = range(3)
 
 
 @dataclass(eq=False, slots=True)
@@ -60,8 +56,8 @@ class _Element:
     label: str
     words: frozenset[str] = frozenset()
     is_landmark: bool = False
+    is_named: bool = False
     parent: "_Element | None" = None
-    depth: int = 0
     children: list["_Element"] = field(default_factory=list)
     tags_within: set[str] = field(default_factory=set)
     chars: int = 0
@@ -69,16 +65,13 @@ class _Element:
 
 
 class _Open(NamedTuple):
-    """An open tag, with the block element that its text belongs to."""
+    """An open tag, its text's block element, and the label of an inline element there that is named like furniture."""
 
     tag: str
     element: _Element
     in_link: bool
     unread: bool
-
-
-def _is_named_furniture(tag: str, words: frozenset[str]) -> bool:
-    return tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+    named_inline: str = ""
 
 
 class _Reader(HTMLParser):
@@ -87,7 +80,7 @@ class _Reader(HTMLParser):
         self.root = _Element("body", "body")
         self.blocks: list[tuple[_Element, str, int]] = []
         self._stack, self._open_at = [_Open("", self.root, False, False)], defaultdict(list)
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._named_inlines = [], 0, set()
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -98,12 +91,16 @@ class _Reader(HTMLParser):
                 if element.tag in HEADINGS:
                     element.label = f"{element.tag}.{CAPTION}"
             element.chars += len(text)
+            # Named words within a sentence are part of it. A block of nothing else is a suspect of its own.
+            if all(self._named_inlines) and element.tag not in ("h1", "td", "th"):
+                element = _Element("p", min(self._named_inlines), is_named=True, parent=element)
+                element.parent.children.append(element)
             self.blocks.append((element, text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._named_inlines = [], 0, set()
 
     def _close_from(self, position: int) -> None:
         while len(self._stack) > position:
-            tag, element, _, unread = self._stack[-1]
+            tag, element, _, unread, _ = self._stack[-1]
             if tag in _BLOCKS and not unread:
                 self._end_block()
             self._stack.pop()
@@ -126,26 +123,26 @@ class _Reader(HTMLParser):
                 self._end_block()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        _, element, in_link, unread = self._stack[-1]
+        _, element, in_link, unread, named_inline = self._stack[-1]
         values = {name: value or "" for name, value in attrs}
         # A heading's or paragraph's id is an anchor made from its text.
         names = f"{values.get('class', '')} {'' if tag in PARAGRAPHS else values.get('id', '')}".split()
         named = [name for name in names if not name.startswith(_INCIDENTAL)]
         words = frozenset(word.lower() for name in named for word in _NAME_WORD.findall(name))
         unread = unread or tag in _UNREAD or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-        is_named = _is_named_furniture(tag, words)
+        is_named = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+        kind = "main" if values.get("role") == "main" else tag
+        label = f"{kind}.{_SERIAL.sub('', named[0])}" if named else kind
         if tag not in _BLOCKS:
-            unread = unread or (is_named and not self._open_at["pre"])
+            named_inline = label if is_named and not self._open_at["pre"] else named_inline
         elif not unread:
-            kind = "main" if values.get("role") == "main" else tag
             is_landmark = tag in _FURNITURE or values.get("role") in _FURNITURE_ROLES
-            if element.depth < (_DEEPEST_FURNITURE if is_landmark or is_named else _DEEPEST):
-                label = f"{kind}.{_SERIAL.sub('', named[0])}" if named else kind
-                element = _Element(tag, label, words, is_landmark, element, element.depth + 1)
-                element.parent.children.append(element)
+            element = _Element(tag, label, words, is_landmark, is_named or bool(named_inline), element)
+            named_inline = ""
+            element.parent.children.append(element)
             element.tags_within.add(kind)
         self._open_at[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, element, in_link or (tag == "a" and "href" in values), unread))
+        self._stack.append(_Open(tag, element, in_link or (tag == "a" and "href" in values), unread, named_inline))
 
     def handle_endtag(self, tag):
         if positions := self._open_at[tag]:
@@ -155,10 +152,12 @@ class _Reader(HTMLParser):
                 self._close_from(positions[-1])
 
     def handle_data(self, data):
-        _, _, in_link, unread = self._stack[-1]
+        _, _, in_link, unread, named_inline = self._stack[-1]
         if not unread:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if in_link else 0
+            if not data.isspace():
+                self._named_inlines.add(named_inline)
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)
@@ -169,42 +168,37 @@ class _Reader(HTMLParser):
         self._end_block()
 
 
-def _is_header(element: _Element) -> bool:
-    return element.tag == "header" or not element.words.isdisjoint(_HEADER_WORDS)
+def _is_landmark(element: _Element, page: _Element) -> bool:
+    """Whether its tag, role or caption states that an element is no part of the story, and it is no wrapper of that."""
+    wraps_article = {"h1", "article"} <= element.tags_within and 2 * element.chars > page.chars
+    return element.is_landmark and not ("main" in element.tags_within or wraps_article)
 
 
-def _is_furniture(element: _Element, page: _Element, in_story: bool) -> bool:
-    """Whether its markup says that an element is no part of the story. A wrapper around the story never is."""
-    is_named = _is_named_furniture(element.tag, element.words)
-    if not (is_named or element.is_landmark or (_is_header(element) and not in_story)):
-        return False
-    dominates = "h1" in element.tags_within and 2 * element.chars > page.chars
-    return not ("main" in element.tags_within or (dominates and (is_named or "article" in element.tags_within)))
-
-
-def _outline(page: _Element) -> list:
-    """Nested pairs of label and children, numbered in document order. Elements whose text counts learn their node.
+def _outline(page: _Element) -> list[tuple[int, str, int]]:
+    """The depth, label and mark of each node in document order. Elements whose text counts learn their node.
 
     Paragraphs, lists and the like of one label share a node, so an outline does not grow with the story's length.
-    Furniture is a leaf: it anchors the alignment, but its text is never content, even if it differs on every page.
+    A landmark is a leaf: it anchors the alignment, but its text is never content, even if it differs on every page.
     """
-    numbers = count()
-
-    def describe(elements: list[_Element], in_story: bool, in_header: bool) -> list:
-        node, label = next(numbers), elements[0].label
-        elements = [element for element in elements if not _is_furniture(element, page, in_story)]
-        children = [child for element in elements for child in element.children]
+    nodes, pending = [], [([page], 0, False, False)]
+    while pending:
+        elements, depth, in_story, in_header = pending.pop()
+        first, groups = elements[0], defaultdict(list)
+        is_header = first.tag == "header" or not first.words.isdisjoint(_HEADER_WORDS)
+        in_header = (in_header or is_header) and first.tag not in ("article", "main")
+        if first.is_named or (is_header and not in_story):
+            mark = SUSPECT
+        else:
+            mark = IN_HEADER if in_header and first.tag not in HEADINGS else PLAIN
         for element in elements:
-            in_header = (in_header or _is_header(element)) and element.tag not in ("article", "main")
-            in_story = in_story or element.tag in _STORY_WORDS or not element.words.isdisjoint(_STORY_WORDS)
-            if not in_header or element.tag in HEADINGS:
-                element.node = node
-        groups, is_list = defaultdict(list), len(children) > _MOST_DISTINCT_SIBLINGS
-        for position, child in enumerate(children):
-            groups[child.label if is_list or child.tag in _PROSE else position].append(child)
-        return [label, [describe(group, in_story, in_header) for group in groups.values()]]
-
-    return describe([page], False, False)
+            if not _is_landmark(element, page):
+                element.node = len(nodes)
+                for child in element.children:
+                    groups[(child.label, child.is_named) if child.tag in PROSE else child].append(child)
+        nodes.append((depth, first.label, mark))
+        in_story = in_story or first.tag in _STORY_WORDS or not first.words.isdisjoint(_STORY_WORDS)
+        pending += [(group, depth + 1, in_story, in_header) for group in reversed(groups.values())]
+    return nodes
 
 
 def read_page(html: bytes) -> tuple[str, list[tuple[int, str, int]]]:

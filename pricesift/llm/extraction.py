@@ -1,7 +1,7 @@
 """The main text of web pages, by wrappers that are induced from all pages of their site.
 
-Each page is parsed once. All different outlines of a site are merged into its template, a few at a time, and each is
-aligned to that, which gives each block of text a slot. Counts over all of the site's pages then show which texts are
+Each page is parsed once. All different outlines of a site are aligned and merged into its template, a few at a time,
+which gives each block of text a slot in that template. Counts over all of the site's pages then show which texts are
 constant and which slots vary. Only outlines and hashes are grouped by site, so no site's pages ever meet in a task.
 """
 
@@ -13,18 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricesift.functions.evaluation import on_arrow_batches
+from pricesift.functions.evaluation import on_arrow_batches, once
+from pricesift.llm.regions import content_nodes, story_carriers, table_nodes
 from pricesift.llm.rows import append_per_text, stage, utf8
 from pricesift.llm.stories import read_story
-from pricesift.llm.templates import (
-    align,
-    content_nodes,
-    induce_template,
-    named_labels,
-    repeated_slots,
-    story_carriers,
-    without_names,
-)
+from pricesift.llm.templates import merge, named_labels, repeated_slots, without_names
 from pricesift.operators.skew import MOST_BROADCAST_BYTES, join_hot_keys, look_up
 from pricesift.session import materialize
 
@@ -35,8 +28,9 @@ _PAGES_PER_FILLER = 4
 _RENAMED_OUTLINES = 3
 _BLOCK = "struct<node: int, text: string, link_chars: int, is_heading: boolean, filling: bigint>"
 _PAGE = f"outline string, story bigint, blocks array<{_BLOCK}>"
-_SLOTS = pa.list_(pa.int64())
 _NODES = pa.list_(pa.int32())
+_FLAGS = pa.list_(pa.bool_())
+_MERGED = pa.struct({"template": pa.string(), "places": pa.list_(_NODES)})
 
 
 @dataclass(frozen=True)
@@ -84,32 +78,37 @@ def _shaped(layouts: DataFrame, settings: Induction) -> DataFrame:
     return join_hot_keys(sites, blanked, ["site"], "inner").withColumn("shape", shape).drop("alike")
 
 
-def _templates(shapes: DataFrame, settings: Induction) -> DataFrame:
-    """Each site's ``template``. Small groups of its shapes are merged, then groups of those, until one is left."""
-    width = max(settings.template_outlines, 2)
-    sizes = shapes.groupBy("site").count()
-    parts = join_hot_keys(sizes.withColumnRenamed("count", "parts"), shapes, ["site"], "inner", sizes)
-    parts = parts.selectExpr("site", "parts", "xxhash64(shape) AS part", "pages", "shape AS template")
-    commonest_first = F.sort_array(F.collect_list(F.struct("pages", "template")), asc=False)["template"]
-    most_parts = sizes.agg(F.max("count")).first()[0] or 0
-    while most_parts > 1:
-        fewer = parts.withColumn("parts", F.ceil(F.col("parts") / width)).withColumn("part", F.pmod("part", "parts"))
-        groups = fewer.groupBy("site", "parts", "part")
-        groups = groups.agg(F.sum("pages").alias("pages"), commonest_first.alias("template"))
-        parts = materialize(groups.withColumn("template", _per_row(induce_template, pa.string(), "template")))
-        most_parts = math.ceil(most_parts / width)
-    return parts.select("site", "template")
+def _slots(parts: DataFrame, most_parts: int, width: int) -> DataFrame:
+    """The ``slots`` that the nodes of each ``part``'s ``template`` have in the template of its whole site.
+
+    Small groups of a site's ``parts`` are merged, then groups of those, until one is left. Each group remembers where
+    its members' nodes went, and the slots are handed back down that way. So no template is ever copied to its outlines.
+    """
+    if most_parts <= 1:
+        return parts.selectExpr("site", "part", "sequence(0, json_array_length(template) - 1) AS slots")
+    commonest_first = F.sort_array(F.collect_list(F.struct("pages", "template", "part")), asc=False).alias("members")
+    fewer = parts.withColumn("parts", F.ceil(F.col("parts") / width))
+    groups = fewer.groupBy("site", "parts", F.pmod("part", "parts").alias("group"))
+    merged = groups.agg(F.sum("pages").alias("pages"), commonest_first).select(
+        *("site", "parts", "pages", F.col("group").alias("part"), F.col("members.part").alias("members")),
+        F.inline(F.array(_per_row(merge, _MERGED, "members.template"))),
+    )
+    merged = stage(merged, "templates")
+    placed = merged.drop("template").join(_slots(merged, math.ceil(most_parts / width), width), ["site", "part"])
+    own_slots = F.expr("transform(places, nodes -> transform(nodes, node -> slots[node]))")
+    return placed.select("site", F.inline(F.arrays_zip("members", own_slots))).toDF("site", "part", "slots")
 
 
 def _aligned(layouts: DataFrame, settings: Induction) -> DataFrame:
     """Add ``slots``, one for each node of the layout, and the nodes that are ``repeated`` in the layout itself."""
-    layouts = materialize(_shaped(layouts, settings))
-    keys = ["site", "shape"]
-    shapes = materialize(layouts.groupBy(*keys).agg(F.sum("pages").alias("pages")))
-    slots, repeated = _per_row(align, _SLOTS, "shape", "template"), _per_row(repeated_slots, _NODES, "shape")
-    aligned = join_hot_keys(_templates(shapes, settings), shapes, ["site"], "inner")
-    aligned = aligned.select(*keys, slots.alias("slots"), repeated.alias("repeated"))
-    return join_hot_keys(materialize(aligned), layouts, keys, "inner").drop("shape")
+    layouts = materialize(_shaped(layouts, settings).withColumn("part", F.xxhash64("shape")))
+    shapes = layouts.groupBy("site", "part", F.col("shape").alias("template")).agg(F.sum("pages").alias("pages"))
+    shapes = materialize(shapes)
+    sizes = shapes.groupBy("site").count()
+    parts = join_hot_keys(sizes.withColumnRenamed("count", "parts"), shapes, ["site"], "inner", sizes)
+    slots = _slots(parts, sizes.agg(F.max("count")).first()[0] or 0, max(settings.template_outlines, 2))
+    aligned = join_hot_keys(slots, layouts, ["site", "part"], "inner")
+    return aligned.withColumn("repeated", _per_row(repeated_slots, _NODES, "shape")).drop("shape", "part")
 
 
 def _slotted_blocks(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -130,21 +129,27 @@ def _judged_texts(blocks: DataFrame, settings: Induction) -> DataFrame:
     Pages with the same story count once. A constant stays whatever else fills its slot. Filler is any other frequent
     text that takes up most of its slot, or takes turns there with a few others, like an advert.
     """
-    counts = F.countDistinct("story").alias("pages"), F.countDistinct("filling").alias("fillings")
-    texts = blocks.groupBy("site", "slot", "hash", "chars").agg(*counts, F.max("link_chars").alias("links"))
-    texts = stage(texts, "text-counts")
-    slots = blocks.groupBy("site", "slot", "is_heading").agg(*counts)
+    keys, slot_keys = ["site", "slot", "hash"], ["site", "slot"]
+    page_count, filling_count = F.countDistinct("story").alias("pages"), F.countDistinct("filling").alias("fillings")
+    texts = stage(blocks.groupBy(*keys, "chars").agg(page_count, F.max("link_chars").alias("links")), "text-counts")
+    slots = blocks.groupBy(*slot_keys, "is_heading").agg(page_count, filling_count)
     slots = slots.withColumnsRenamed({"pages": "slot_pages", "fillings": "slot_fillings"})
-    slots = stage(slots.join(texts.groupBy("site", "slot").count(), ["site", "slot"]), "slot-counts")
+    slots = stage(slots.join(texts.groupBy(*slot_keys).count(), slot_keys), "slot-counts")
+    judged = join_hot_keys(slots, texts, slot_keys, "inner", slots.select(*slot_keys, "count"))
 
     pages, slot_pages = F.col("pages"), F.col("slot_pages")
     is_frequent = pages >= settings.min_pages
     prevails = pages >= settings.slot_share * slot_pages
+    # Only the few texts that prevail in their slot need their fillings counted.
+    prevailing = stage(judged.where(is_frequent & prevails).select(*keys, "slot_fillings"), "prevailing-texts")
+    found = look_up(blocks.select(*keys, "filling"), prevailing, keys).dropna().groupBy(*prevailing.columns)
+    is_steady = F.col("fillings") >= settings.slot_share * F.col("slot_fillings")
+    steady = stage(found.agg(filling_count).select(*keys, is_steady.alias("is_constant")), "constants")
+
     rotates = ~F.col("is_heading") & (slot_pages >= _PAGES_PER_FILLER * F.col("count"))
-    is_constant = is_frequent & prevails & (F.col("fillings") >= settings.slot_share * F.col("slot_fillings"))
-    is_filler = is_frequent & (prevails | rotates) & ~is_constant
-    judged = join_hot_keys(slots, texts, ["site", "slot"], "inner", slots.select("site", "slot", "count"))
-    return judged.withColumns({"rotates": rotates, "is_constant": is_constant, "is_filler": is_filler})
+    is_filler = is_frequent & (prevails | rotates) & ~F.col("is_constant")
+    judged = look_up(judged, steady, keys).fillna({"is_constant": False})
+    return judged.withColumns({"rotates": rotates, "is_filler": is_filler})
 
 
 def _slot_figures(texts: DataFrame) -> DataFrame:
@@ -156,28 +161,30 @@ def _slot_figures(texts: DataFrame) -> DataFrame:
         "sum(if(is_constant, 0, chars)) / slot_fillings AS with_filler",
         "sum(if(is_constant OR is_filler, 0, chars)) / greatest(slot_pages, slot_fillings) AS varying",
         f"NOT is_heading AND sum(links) > {_MOST_LINK_SHARE} * sum(chars) AS is_menu",
+        "slot_fillings > 1 AS differs",
     )
     by_slot = texts.groupBy("site", "slot", "is_heading", "rotates", "slot_pages", "slot_fillings")
     return by_slot.agg(*map(F.expr, totals))
 
 
 def _wrappers(layouts: DataFrame, figures: DataFrame) -> DataFrame:
-    """Per layout: if each node ``is_content``, the story's ``carriers``, and ``constants`` hashed with their node."""
+    """Per layout: if each node ``is_content`` or ``is_cell``, the story's ``carriers``, and hashed ``constants``."""
     keys, nodes = ["site", "slot"], layouts.select("*", F.posexplode("slots").alias("node", "slot"))
     nodes = nodes.select(*keys, "layout", "node", F.array_contains("repeated", F.col("node")).alias("is_repeated"))
     # A record that any layout repeats is one on a page that has no second, too.
     slots = nodes.groupBy(*keys).agg(F.bool_or("is_repeated").alias("is_repeated")).join(figures, keys, "left")
     by_layout = join_hot_keys(slots, nodes.drop("is_repeated"), keys, "inner").groupBy("layout")
-    of_node = F.struct("node", "varying", "with_filler", "distinct_chars", "is_heading", "is_menu", "rotates")
+    facts = F.struct("node", "varying", "with_filler", "distinct_chars", "is_heading", "is_menu", "rotates", "differs")
     described = by_layout.agg(
-        F.collect_list(F.when(F.col("varying").isNotNull(), of_node)).alias("figures"),
+        F.collect_list(F.when(F.col("varying").isNotNull(), facts)).alias("figures"),
         F.sort_array(F.collect_list(F.struct("node", "is_repeated")))["is_repeated"].alias("is_repeated"),
         F.flatten(F.collect_list(F.transform("constants", lambda text: F.xxhash64("node", text)))).alias("constants"),
     )
     known = "outline", "figures", "is_repeated"
     described = described.join(layouts, "layout").withColumn("carriers", _per_row(story_carriers, _NODES, *known))
-    is_content = _per_row(content_nodes, pa.list_(pa.bool_()), *known, "carriers").alias("is_content")
-    return described.select("layout", is_content, "carriers", "constants")
+    described = described.withColumn("is_content", once(_per_row(content_nodes, _FLAGS, *known, "carriers")))
+    is_cell = _per_row(table_nodes, _FLAGS, "outline", "figures", "is_content").alias("is_cell")
+    return described.select("layout", "is_content", is_cell, "carriers", "constants")
 
 
 def _page_fillers(blocks: DataFrame, texts: DataFrame) -> DataFrame:
@@ -200,13 +207,19 @@ def extract_main_text(pages: DataFrame, settings: Induction = Induction()) -> Da
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages``, from its whole ``html``.
 
     The text is the blocks of the site's content region without its constant texts, one per line in page order, with
-    references decoded and white space collapsed. A ``br`` ends a block. Elements whose tag, role or class marks them
-    as menus, adverts, comments and the like are never content, since those often differ on every page. Nor are
-    unmarked comments: records with a byline that the template repeats after the story, framed by constant texts. A site
-    with fewer than ``min_pages`` different pages has no constants, and relies on those marks and its region.
+    references decoded and white space collapsed. A ``br`` ends a block. What its tag or role declares a menu, sidebar
+    or footer is never content, since that often differs on every page. A class name such as ``ad`` or ``comments``, a
+    form and a page's header are only suspects: they are aligned like all else, and stay if the site's headlines or the
+    bulk of its varying prose lie there. Named words within a sentence always stay. Unmarked comments go: records with
+    a byline that the template repeats after the story, framed by constant texts. A site with fewer than ``min_pages``
+    different pages has no constants, and relies on those marks and its region.
+
+    Texts that take turns in a slot, like adverts, go too, unless they are on fewer than ``min_pages`` pages, in the
+    slot of the headline or the body, or in a table of the story that differs between pages. Pages that differ only in
+    headings, links and a few short lines count as one.
 
-    Texts that take turns in a slot, like adverts, go too, unless they are on fewer than ``min_pages`` pages or in the
-    slot of the headline or the body. Pages that differ only in headings, links and a few short lines count as one.
+    Pages may have any length, depth and number of siblings. Matching two lists of siblings takes time in proportion to
+    the product of their lengths, from the first place at which their structures differ.
 
     Null or empty html gives an empty text. A page whose url is null or has no host is a site of its own. Null ids and
     repeated rows each get a row. An empty table gives an empty result, and other columns are ignored.
@@ -219,10 +232,11 @@ def extract_main_text(pages: DataFrame, settings: Induction = Induction()) -> Da
 
     wrapped = parsed.select("page_id", "url", "row", "layout", "blocks")
     wrapped = _attach(wrapped, _page_fillers(blocks, texts), "row", 64 + 9 * F.size("fillers"), settings)
-    wrapper_bytes = 160 + 2 * F.size("is_content") + 9 * F.size("constants")
+    wrapper_bytes = 160 + 4 * F.size("is_content") + 9 * F.size("constants")
     wrapped = _attach(wrapped, _wrappers(layouts, _slot_figures(texts)), "layout", wrapper_bytes, settings)
     mark = "xxhash64(block.node, xxhash64(block.text))"
     is_filler = f"array_contains(fillers, {mark}) IS TRUE AND NOT array_contains(carriers, block.node)"
-    is_story = f"is_content[block.node] AND NOT array_contains(constants, {mark}) AND NOT ({is_filler})"
+    is_template = f"(array_contains(constants, {mark}) OR {is_filler}) AND NOT is_cell[block.node]"
+    is_story = f"is_content[block.node] AND NOT ({is_template})"
     text = F.array_join(F.expr(f"filter(blocks, block -> {is_story}).text"), "\n")
     return wrapped.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -7,7 +7,8 @@ from itertools import accumulate
 from xxhash import xxh64_intdigest
 
 from pricesift.llm.dom import HEADINGS, read_page
-from pricesift.llm.templates import LONGEST_BYLINE, Node
+from pricesift.llm.regions import LONGEST_BYLINE, furniture
+from pricesift.llm.templates import Node
 
 # The share of a page's text that dates, counters and other short lines may take up without making it another story.
 _MINOR_SHARE = 0.2
@@ -24,16 +25,18 @@ def _without_minor_lines(texts: set[str]) -> list[str]:
 
 
 def read_story(html: bytes) -> tuple[str, int, list[tuple[int, str, int, bool, int]]]:
-    """A page's outline, a hash of its story that ignores headings, links and minor lines, and its blocks.
+    """A page's outline, a hash of its story that ignores furniture, headings, links and minor lines, and its blocks.
 
     Each block of ``read_page`` also tells if it is a heading, and its filling: a hash of all texts of its node.
     """
     outline, blocks = read_page(html)
-    is_heading = [node.tag in HEADINGS for node in Node.parse(outline).walk()]
-    texts = defaultdict(set)
-    for node, text, _ in blocks:
+    nodes = list(Node.parse(outline).walk())
+    is_heading, texts, chars = [node.tag in HEADINGS for node in nodes], defaultdict(set), dict.fromkeys(nodes, 0)
+    for node, text, link_chars in blocks:
         texts[node].add(text)
-    fillings = {node: _digest(own) for node, own in texts.items()}
-    body = {text for node, text, link_chars in blocks if not is_heading[node] and 2 * link_chars <= len(text)}
+        chars[nodes[node]] += len(text) if is_heading[node] else len(text) - link_chars
+    fillings, aside = {node: _digest(own) for node, own in texts.items()}, furniture(nodes, chars)
+    prose = [block for block in blocks if not is_heading[block[0]] and nodes[block[0]] not in aside]
+    body = {text for _, text, link_chars in prose if 2 * link_chars <= len(text)}
     story = _digest(_without_minor_lines(body) or set().union(*texts.values()))
     return outline, story, [(node, *block, is_heading[node], fillings[node]) for node, *block in blocks]

@@ -1,37 +1,29 @@
-"""Aligning page outlines by simple tree matching (Yang, 1991), and finding the content region in one."""
+"""Aligning page outlines by simple tree matching (Yang, 1991). Nothing recurses, so trees may have any depth."""
 
 import json
 from collections import Counter
-from collections.abc import Container, Iterator, Mapping, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, compress
 
-from pricesift.llm.dom import CAPTION, HEADINGS, PARAGRAPHS
 
-# Of the varying text around them: what a headline's container needs to be the story, and what an unmarked one needs.
-_STORY_SHARE = 0.2
-_DOMINANT_SHARE = 0.6
-# The one name that stands for all generated ones.
-_ANY_NAME = "*"
-LONGEST_BYLINE = 80
-
-
-@dataclass(eq=False)
+@dataclass(eq=False, repr=False)
 class Node:
-    """An element of an outline or template. Only nodes with the same ``label`` can match."""
+    """An element of an outline or template. Only nodes with the same ``label`` can match, whatever their ``mark``."""
 
     label: str
     children: list["Node"]
+    mark: int = 0
 
     @classmethod
     def parse(cls, text: str) -> "Node":
-        """The tree of JSON pairs of label and children."""
-
-        def build(label: str, children: list) -> Node:
-            return cls(label, [build(*child) for child in children])
-
-        return build(*json.loads(text))
+        """The tree of a JSON list that has each node's depth, label and mark in document order."""
+        path = []
+        for depth, label, mark in json.loads(text):
+            path[depth:] = [cls(label, [], mark)]
+            if depth:
+                path[-2].children.append(path[-1])
+        return path[0]
 
     @property
     def tag(self) -> str:
@@ -45,12 +37,10 @@ class Node:
 
     def as_json(self) -> str:
         """The text that ``parse`` reads."""
-        return json.dumps(self, default=lambda node: [node.label, node.children])
-
-    def blanked(self, labels: Container[str]) -> "Node":
-        """A copy in which these ``labels`` all have the same name."""
-        label = f"{self.tag}.{_ANY_NAME}" if self.label in labels else self.label
-        return Node(label, [child.blanked(labels) for child in self.children])
+        depths = {self: 0}
+        for node in self.walk():
+            depths.update(dict.fromkeys(node.children, depths[node] + 1))
+        return json.dumps([(depths[node], node.label, node.mark) for node in self.walk()], separators=(",", ":"))
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in document order."""
@@ -60,26 +50,64 @@ class Node:
             pending += reversed(node.children)
 
 
+def _structures(*trees: Node) -> dict[Node, int]:
+    """A number for each node, which two share if their subtrees are equal."""
+    numbers, known = {}, {}
+    for node in reversed([node for tree in trees for node in tree.walk()]):
+        numbers[node] = known.setdefault((node.label, *map(numbers.get, node.children)), len(known))
+    return numbers
+
+
+def _match_children(left: Node, right: Node, structure: dict[Node, int]) -> Generator[tuple, int, tuple]:
+    """The size of the best matching of two nodes, and the positions of its pairs of children as a linked list.
+
+    It yields each pair of children whose own size it needs, and is sent that size.
+    """
+    shared = {child.label for child in left.children} & {child.label for child in right.children}
+    lefts, rights = ([(at, c) for at, c in enumerate(side.children) if c.label in shared] for side in (left, right))
+    # Equal subtrees at the front match each other in some best matching, so a long list of them needs no table.
+    size, chain, equal = 1, None, 0
+    for (row, one), (column, other) in zip(lefts, rights):
+        if structure[one] != structure[other]:
+            break
+        size, chain, equal = size + (yield one, other), (row, column, chain), equal + 1
+
+    above = [(size, chain)] * (len(rights) - equal + 1)
+    for row, one in lefts[equal:]:
+        cells = above[:1]
+        for (column, other), (size, chain), upper in zip(rights[equal:], above, above[1:]):
+            best = cells[-1] if cells[-1][0] > upper[0] else upper
+            size += (yield one, other) if one.label == other.label else 0
+            cells.append((size, (row, column, chain)) if size > best[0] else best)
+        above = cells
+    return above[-1]
+
+
 def match(left: Node, right: Node) -> list[tuple[Node, Node]]:
-    """A largest set of pairs of nodes that keeps labels, parents and the order of siblings. Earlier nodes win ties."""
+    """A largest set of pairs of nodes that keeps labels, parents and the order of siblings. Earlier nodes win ties.
+
+    Each pair of structures is solved once, however many records of a list repeat it.
+    """
     if left.label != right.label:
         return []
-    shared = {child.label for child in left.children} & {child.label for child in right.children}
-    lefts, rights = ([child for child in side.children if child.label in shared] for side in (left, right))
-    # Each cell has the best size for two prefixes of the children, and the matches behind it as a linked list.
-    above = [(0, None)] * (len(rights) + 1)
-    for one in lefts:
-        row = [(0, None)]
-        for column, other in enumerate(rights):
-            best = row[-1] if row[-1][0] > above[column + 1][0] else above[column + 1]
-            size, earlier = above[column]
-            below = match(one, other)
-            row.append((size + len(below), (below, earlier)) if size + len(below) > best[0] else best)
-        above = row
-    pairs, chain = [(left, right)], above[-1][1]
-    while chain:
-        below, chain = chain
-        pairs += below
+    structure, solved, size = _structures(left, right), {}, None
+    waiting = [((structure[left], structure[right]), _match_children(left, right, structure))]
+    while waiting:
+        try:
+            one, other = waiting[-1][1].send(size)
+            key = structure[one], structure[other]
+            if key not in solved:
+                waiting.append((key, _match_children(one, other, structure)))
+        except StopIteration as finished:
+            solved[key := waiting.pop()[0]] = finished.value
+        size = solved[key][0] if key in solved else None
+
+    pairs = [(left, right)]
+    for one, other in pairs:
+        _, chain = solved[structure[one], structure[other]]
+        while chain:
+            row, column, chain = chain
+            pairs.append((one.children[row], other.children[column]))
     return pairs
 
 
@@ -104,7 +132,11 @@ def named_labels(outline: str) -> list[str]:
 
 def without_names(outline: str, labels: Sequence[str] | None) -> str:
     """``outline`` with one and the same name in all these ``labels``."""
-    return Node.parse(outline).blanked(set(labels)).as_json() if labels else outline
+    tree, generated = Node.parse(outline), set(labels or ())
+    for node in tree.walk():
+        if node.label in generated:
+            node.label = f"{node.tag}.*"
+    return tree.as_json()
 
 
 def induce_template(outlines: Sequence[str]) -> str:
@@ -133,139 +165,7 @@ def align(outline: str, template: str) -> list[int]:
     return [numbers[partners[node]] for node in page.walk()]
 
 
-class _Regions:
-    """Finds the story in an outline, given each node's varying characters per page."""
-
-    def __init__(self, varying: Mapping[Node, float]):
-        self._varying = varying
-
-    def _weight(self, top: Node, without: Container[str] = ()) -> float:
-        return sum(self._varying[node] for node in top.walk() if node.tag not in without)
-
-    def _holding(self, parts: list[Node], *tags: str) -> list[Node]:
-        return [part for part in parts if any(node.tag in tags and self._weight(node) for node in part.walk())]
-
-    def _dominant(self, parts: list[Node]) -> Node | None:
-        """The container with most of the text, unless it is one of several alike."""
-        best = max(parts, key=self._weight)
-        has_twin = best.label not in ("div", "td") and sum(part.label == best.label for part in parts) > 1
-        is_dominant = self._weight(best) >= _DOMINANT_SHARE * sum(map(self._weight, parts))
-        return best if is_dominant and not has_twin and (best.children or best.label != "div") else None
-
-    def _top_heading(self, part: Node) -> str | None:
-        return min((node.tag for node in part.walk() if node.tag in HEADINGS and self._varying[node]), default=None)
-
-    def _is_teaser(self, marked: Node, parts: list[Node]) -> bool:
-        """Whether a marked article stands beside a longer text under a higher heading."""
-        own = self._top_heading(marked)
-        rivals = filter(None, (self._top_heading(part) for part in parts if self._weight(part) > self._weight(marked)))
-        return own is not None and not self._holding([marked], "main") and any(rival < own for rival in rivals)
-
-    def story(self, region: Node) -> set[Node]:
-        """Go down towards the marked article, else the headline with its body, else the bulk of the text."""
-        parts = [child for child in region.children if self._weight(child)]
-        if not parts or region.tag == "article":
-            return set(region.walk())
-        has_prose = self._varying[region] or any(part.tag in PARAGRAPHS - HEADINGS for part in parts)
-        titled = self._holding(parts, "h1")
-        marked = max(self._holding(titled or parts, "article", "main"), key=self._weight, default=None)
-        if marked and not self._is_teaser(marked, parts):
-            return self.story(marked)
-
-        titled = titled or ([] if has_prose else self._holding(parts, "h2"))
-        is_chapter = titled and titled[0].tag == "section" and [part.label for part in parts].count(titled[0].label) > 1
-        has_body = titled and self._weight(titled[0], HEADINGS) >= _STORY_SHARE * self._weight(region)
-        if len(titled) == 1 and has_body and not is_chapter:
-            return self.story(titled[0])
-        body = None if has_prose else self._dominant(parts)
-        if body is None or body.tag in PARAGRAPHS:
-            return set(region.walk())
-        # What stands between a headline and the body, such as a lead, belongs to the story.
-        opening = parts[parts.index(titled[0]) : parts.index(body)] if titled and body not in titled else []
-        return self.story(body).union(*(part.walk() for part in opening))
-
-
-class _Boxes:
-    """Finds what varies like a story, but is framed by constant texts as something else."""
-
-    def __init__(self, varying: Mapping[Node, float], constant: Container[Node], repeated: Container[Node]):
-        self._varying, self._constant, self._repeated = varying, constant, repeated
-
-    def _is_inset(self, box: Node) -> bool:
-        opener = box.children[0] if box.children else box
-        return box.tag == "div" and opener.tag in HEADINGS and opener in self._constant
-
-    def _posts(self, top: Node) -> list[Node]:
-        """The records of a short byline and a text that ``top`` consists of; none if anything else in it varies."""
-        filled = [node for node in top.walk() if self._varying[node]]
-        if len(filled) < 2 or any(node.tag in HEADINGS for node in filled):
-            return []
-        if top in self._repeated and filled[0].tag in ("div", "li") and self._varying[filled[0]] <= LONGEST_BYLINE:
-            return [top]
-        parts = [self._posts(child) for child in top.children if any(map(self._varying.get, child.walk()))]
-        return [post for part in parts for post in part] if all(parts) and not self._varying[top] else []
-
-    def _ends_in_constant(self, post: Node) -> bool:
-        return [node for node in post.walk() if self._varying[node] or node in self._constant][-1] in self._constant
-
-    def insets(self, nodes: list[Node]) -> Iterator[Node]:
-        """Boxes amid paragraphs that a constant heading opens."""
-        for node in nodes:
-            if any(child.tag == "p" and self._varying[child] for child in node.children):
-                yield from filter(self._is_inset, node.children)
-
-    def threads(self, nodes: list[Node]) -> Iterator[Node]:
-        """Readers' posts after some prose: under a constant heading or a caption, or each with a constant ending."""
-        prose = (self._varying[node] if node.tag == "p" else 0 for node in nodes)
-        prose_before = dict(zip(nodes, accumulate(prose)))
-        for node in nodes:
-            heading = None
-            for child in node.children:
-                posts = self._posts(child) if prose_before[child] > LONGEST_BYLINE else []
-                if posts and heading:
-                    yield from (heading, child)
-                elif posts and all(map(self._ends_in_constant, posts)):
-                    yield child
-                elif child.tag in HEADINGS and (child in self._constant or child.name == CAPTION):
-                    heading = child
-                elif any(map(self._varying.get, child.walk())):
-                    heading = None
-
-
-def content_nodes(
-    outline: str, slots: Sequence[Mapping], is_repeated: Sequence[bool], carriers: Container[int]
-) -> list[bool]:
-    """Whether each node is content: the story's region, less menus, insets and threads of comments.
-
-    ``slots`` has, for each ``node`` with text on any page, its ``varying`` characters per page, the same
-    ``with_filler``, if it ``is_menu`` and if it ``rotates``. Nothing in the nodes ``carriers`` is taken for filler.
-    """
-    nodes = list(Node.parse(outline).walk())
-    varying, menus, constant = dict.fromkeys(nodes, 0.0), set(), set()
-    for slot in slots:
-        node, carries = nodes[slot["node"]], slot["node"] in carriers
-        varying[node] = slot["with_filler" if carries else "varying"]
-        if slot["is_menu"]:
-            menus.add(node)
-        if slot["is_menu"] or not varying[node] or (slot["rotates"] and not carries):
-            constant.add(node)
-
-    boxes = _Boxes(varying | dict.fromkeys(constant, 0.0), constant, set(compress(nodes, is_repeated)))
-    template = menus.union(*(box.walk() for box in (*boxes.insets(nodes), *boxes.threads(nodes))))
-    content = _Regions(varying | dict.fromkeys(template, 0.0)).story(nodes[0]) - template
-    return [node in content for node in nodes]
-
-
-def story_carriers(outline: str, slots: Sequence[Mapping], is_repeated: Sequence[bool]) -> list[int]:
-    """The nodes of headline and body: of their kind in the story's region, those with most ``distinct_chars``.
-
-    Short lines such as counters are the body only if nothing is longer, however many different ones there are.
-    """
-
-    def rank(slot: Mapping) -> tuple:
-        return slot["with_filler"] > LONGEST_BYLINE, slot["distinct_chars"], -slot["node"]
-
-    is_content = content_nodes(outline, slots, is_repeated, range(len(is_repeated)))
-    filled = [slot for slot in slots if is_content[slot["node"]] and slot["distinct_chars"]]
-    kinds = ([slot for slot in filled if slot["is_heading"] == is_heading] for is_heading in (True, False))
-    return [max(kind, key=rank)["node"] for kind in kinds if kind]
+def merge(outlines: Sequence[str]) -> tuple[str, list[list[int]]]:
+    """The template of a few outlines, and the slots that the nodes of each have in it."""
+    template = induce_template(outlines)
+    return template, [align(outline, template) for outline in outlines]
