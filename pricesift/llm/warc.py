@@ -149,12 +149,20 @@ def _content(head: dict, block: bytes) -> dict:
 
 
 def _pieces(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
-    """The ``content`` of each ``file``: in one row, or in consecutive rows of one task while Spark unzips it."""
+    """The ``content`` of each ``file``: in one row, or in consecutive rows of one task while Spark unzips it.
+
+    A stream ends where its compression breaks. A file that yields nothing at all gets a piece that shows the damage.
+    """
     file = F.col("_metadata.file_path").alias("file")
     is_streamed = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > whole_file_bytes)
-    whole = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(~is_streamed)
-    streamed = spark.read.text(folder, lineSep=_CUT.decode(), recursiveFileLookup=True).where(is_streamed)
-    return whole.select(file, "content").union(streamed.select(file, F.col("value").cast("binary")))
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    whole, large = listed.where(~is_streamed).select(file, "content"), listed.where(is_streamed).select(file)
+    if large.isEmpty():
+        return whole
+    text = spark.read.option("ignoreCorruptFiles", True).text(folder, lineSep=_CUT.decode(), recursiveFileLookup=True)
+    streamed = text.where(is_streamed).select(file, F.col("value").cast("binary"))
+    unreadable = materialize(large.join(streamed.select("file").distinct(), "file", "left_anti"))
+    return whole.union(streamed).union(unreadable.withColumn("content", F.lit(_CUT)))
 
 
 def _files(pieces: Iterable[dict]) -> Iterator[tuple[str, Iterator[tuple[dict[str, str], bytes]]]]:
@@ -246,8 +254,8 @@ def read_archives(spark: SparkSession, folder: str, whole_file_bytes: int = WHOL
     damage and one row that reports it.
 
     A ``.gz`` file above ``whole_file_bytes``, as crawlers write them, is streamed record by record and may have any
-    size. If its compression is broken, the job fails unless ``spark.sql.files.ignoreCorruptFiles`` is set. A task holds
-    any other file as it is stored.
+    size. Damage is reported alike, but a streamed record counts only once the next has begun or the file has ended
+    well. A task holds any other file as it is stored.
     """
     pieces = _pieces(spark, folder, whole_file_bytes)
     reassembled = _reassembled(map_rows(pieces, _telling_segments, _SEGMENT))

@@ -112,12 +112,22 @@ def test_large_files_are_streamed_byte_for_byte(spark, tmp_path, configure):
     found = read_archives(spark, str(tmp_path), 1000).select("record_id", "payload")
     assert tuples(found) == in_order(payloads.items())
 
-    configure({"spark.sql.files.ignoreCorruptFiles": "true"})
     (tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-100])
     [(file, problem)] = read_archives(spark, str(tmp_path), 1000).select("file", "problem").dropna().collect()
     assert file.endswith("/cut.warc.gz") and problem == "damaged_file"
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
+def test_cut_archives_give_the_same_rows_whether_streamed_or_not(spark, tmp_path, whole_file_bytes):
+    payloads = {str(name): random.Random(name).randbytes(3000) for name in range(5)}
+    archive = b"".join(gzip.compress(record({"WARC-Record-ID": name}, payload)) for name, payload in payloads.items())
+    (tmp_path / "late.warc.gz").write_bytes(archive[:-100])
+    (tmp_path / "early.warc.gz").write_bytes(archive[:11])
+    found = read_archives(spark, str(tmp_path), whole_file_bytes).select("record_id", "payload", "problem")
+    whole = [(name, payload, None) for name, payload in payloads.items()][:-1]
+    assert tuples(found) == in_order([*whole, *[(None, None, "damaged_file")] * 2])
+
+
 def test_chunks_with_extensions_and_trailers():
     body = b"A;name=value\r\n0123\r\n6789\r\n1\r\n!\r\n000\r\nExpires: 0\r\n\r\n"
     assert http_payload(CHUNKED + body) == b"0123\r\n6789!"
