@@ -2,11 +2,12 @@
 
 A state emits each frequent word with a probability of its own. Any other word belongs to a class by its ending: the
 state emits the class, and the class the word, by its exact add-one count. The vocabulary therefore has no limit. It
-stays a distributed table, and only the frequent words, whose number grows with the corpus, are sent to the tasks.
+stays a distributed table. A bounded head of the frequent words is sent to the tasks with its emissions, and those of
+all further frequent words are an ``EmissionTable`` that is trained and applied by joins.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
+from pricesift.llm.emission_table import UNRESOLVED, EmissionTable, Encoded, extended
 from pricesift.llm.markov import Markov, Sequences, add_expected_counts, log10_likelihoods
 from pricesift.llm.rows import block_bounds, blocks, stage
 from pricesift.operators.skew import join_hot_keys
@@ -26,12 +28,18 @@ from pricesift.session import small_table
 ENDING_CLASSES = 1021
 _ENDING_BYTES = 3
 _LONGEST_COMMON_WORD = 48
+_LONGEST_HEAD_WORD = 128
 _TEXT_BYTES_AT_ONCE = 2**22
+TEXT_BYTES_PER_BLOCK = 2**25
+# Every task sends sums the size of the head, so it should have many tokens. A lost one should cost only seconds.
+_TOKENS_PER_TASK = 2**24
+# Long texts are few, and wait until they have so many tokens that each step in time serves many of them.
+_WAITING_TOKENS = 2**22
 # Each symbol counts as seen this many more times, spread over the states by their size.
 _SMOOTHING = 2.0
 # The chance, before training, of a move to any state at random.
 _FIRST_JUMP = 0.05
-_ENCODED = "symbols binary, log_counts double, n_common bigint, rare array<string>"
+_ENCODED = "symbols binary, log_counts double, n_common bigint, rare array<string>, block bigint"
 _SAVED = "rows array<array<double>>, curve array<double>, state_words int, common_words int, state_count double"
 
 
@@ -39,12 +47,12 @@ _SAVED = "rows array<array<double>>, curve array<double>, state_words int, commo
 class MarkovTraining:
     """Every word seen ``state_count`` times has its own emissions, and so have the ``state_words`` commonest anyway.
 
-    The default count is two sightings per state. Those words, and at least ``common_words``, are looked up in the
-    tasks, and the rest by a join.
+    The default count is two sightings per state. Passes go on until one gains under ``tolerance`` log10 per token, by
+    default about 1% of the perplexity, or ``iterations`` are reached. Each step is ``stride`` times as long as a plain
+    Baum-Welch step.
 
-    Training restarts the chain every ``span`` tokens, which bounds the memory of the backward pass and drops no token.
-    Scoring never does. Passes go on until one gains under ``tolerance`` log10 per token, by default about 1% of the
-    perplexity, or ``iterations`` are reached. Each step is ``stride`` times as long as a plain Baum-Welch step.
+    Three settings bound memory and change no result. Tasks hold the emissions of at most ``head_words``, 25 MB by
+    default, and the counts of those or of ``common_words``; the rest is joined. The backward pass keeps ``span`` steps.
     """
 
     states: int = 12
@@ -56,10 +64,13 @@ class MarkovTraining:
     tolerance: float = 0.005
     stride: float = 1.5
     state_count: int = 24
+    head_words: int = 2**18
 
     def __post_init__(self):
         if min(self.states, self.span, self.state_count) < 1 or not 1 <= self.state_words <= self.common_words:
             raise InputError("A model needs a state, a span, a state count, and state words that are all common words.")
+        if self.head_words < self.state_words:
+            raise InputError("The head must hold at least the state words.")
         if not 1 <= self.stride <= 10:
             raise InputError("The stride must lie between 1 and 10.")
 
@@ -77,7 +88,7 @@ class _Lexicon(NamedTuple):
 
 
 class CorpusModel(NamedTuple):
-    """The table of all word ``counts``, the part of it that tasks hold, and the ``chain`` that emits its symbols.
+    """All word ``counts``, the part that tasks hold, the ``chain`` that emits its symbols, and the ``tail``'s words.
 
     ``curve`` tells how far training got: the mean log10 probability of the training symbols before each pass.
     """
@@ -86,12 +97,15 @@ class CorpusModel(NamedTuple):
     lexicon: _Lexicon
     chain: Markov
     curve: list[float]
+    tail: EmissionTable
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to the new ``folder`` as two Parquet tables, so that it outlives the scratch folder."""
+        """Write the model to the new ``folder`` as Parquet tables, so that it outlives the scratch folder."""
         self.counts.write.parquet(f"{folder}/counts")
         sizes = len(self.lexicon.masses) - ENDING_CLASSES, len(self.lexicon.words), self.lexicon.state_count
         chain = small_table(spark, [(list(np.vstack(self.chain)), self.curve, *sizes)], _SAVED)
+        if self.tail.rows is not None:
+            self.tail.rows.drop("before").write.parquet(f"{folder}/tail")
         chain.write.parquet(f"{folder}/chain")
 
     @classmethod
@@ -99,7 +113,9 @@ class CorpusModel(NamedTuple):
         """The model that ``save`` wrote to ``folder``. Its word counts stay there, and are read when it scores."""
         rows, curve, *sizes = spark.read.parquet(f"{folder}/chain").first()
         counts = spark.read.parquet(f"{folder}/counts")
-        return cls(counts, _lexicon(counts, *sizes), Markov.of_rows(np.array(rows)), curve)
+        lexicon, tail_words = _lexicon(counts, *sizes, head_words=sizes[0])
+        tail = EmissionTable(None if tail_words is None else spark.read.parquet(f"{folder}/tail"))
+        return cls(counts, lexicon, Markov.of_rows(np.array(rows)), curve, tail)
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -128,7 +144,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _most_common(counts: DataFrame, size: int, state_count: float) -> pa.Table:
     """The end first, then the most frequent words. A histogram of counts finds how rare the last of them is."""
-    eligible = counts.where((F.octet_length("word") <= _LONGEST_COMMON_WORD) | (F.col("count") >= state_count))
+    longest = F.when(F.col("count") >= state_count, _LONGEST_HEAD_WORD).otherwise(_LONGEST_COMMON_WORD)
+    eligible = counts.where(F.octet_length("word") <= longest)
     histogram = eligible.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(size)
     reached = np.searchsorted(np.cumsum([words for _, words in histogram]), size)
     least = histogram[reached]["count"] if reached < len(histogram) else 0
@@ -136,26 +153,40 @@ def _most_common(counts: DataFrame, size: int, state_count: float) -> pa.Table:
     return frequent.orderBy(F.col("word") != "", F.desc("count"), "word").limit(size).toArrow()
 
 
-def _lexicon(counts: DataFrame, state_words: int, common_words: int, state_count: float = math.inf) -> _Lexicon:
-    """The lexicon of ``counts``. A model that was saved without a ``state_count`` has just its ``state_words``."""
-    state_words = max(state_words, counts.where((F.col("count") >= state_count) | (F.col("word") == "")).count())
-    common = _most_common(counts, max(common_words, state_words), state_count)
+def _lexicon(
+    counts: DataFrame, state_words: int, common_words: int, state_count: float = math.inf, *, head_words: int
+) -> tuple[_Lexicon, DataFrame | None]:
+    """The lexicon of ``counts``, and the frequent words that find no room in its head, if there are any.
+
+    A model that was saved without a ``state_count`` has just its ``state_words``.
+    """
+    frequent = counts.where((F.col("count") >= state_count) | (F.col("word") == ""))
+    in_all, fitting = frequent.agg(F.count("*"), F.count_if(F.octet_length("word") <= _LONGEST_HEAD_WORD)).first()
+    head = min(head_words, max(state_words, fitting))
+    common = _most_common(counts, head if fitting > head else max(common_words, head), state_count)
     symbols, frequency = common["ending"].to_numpy().copy(), common["count"].to_numpy()
-    own = frequency[:state_words] + 1
+    own = frequency[:head] + 1
     by_class = np.zeros((ENDING_CLASSES, 2), np.int64)
     for ending, *figures in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         by_class[ending] = figures
     # Unseen words count once in each class that training has met, and once for all other classes together.
     unseen = np.where(by_class.any(axis=1), 1, 1 / ENDING_CLASSES)
     class_masses = unseen + by_class.sum(axis=1) - np.bincount(symbols[: len(own)], own, ENDING_CLASSES)
+    tail = None
+    if in_all > min(fitting, head):
+        in_head = counts.sparkSession.createDataFrame(common.select(["word"])[:head])
+        tail = frequent.join(in_head, "word", "left_anti").selectExpr("word", "ending", "count + 1 AS mass")
+        for ending, mass in tail.groupBy("ending").sum("mass").collect():
+            class_masses[ending] -= mass
     symbols[: len(own)] = ENDING_CLASSES + np.arange(len(own))
     masses = np.append(class_masses, own)
     tokens, distinct = by_class.sum(axis=0).tolist()
-    return _Lexicon(common["word"].combine_chunks(), frequency, symbols, masses, tokens, distinct, state_count)
+    return _Lexicon(common["word"].combine_chunks(), frequency, symbols, masses, tokens, distinct, state_count), tail
 
 
-def _encode(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's symbols, its common words' summed log10(count + 1), and its other words."""
+def _encode(lexicon: _Lexicon, has_tail: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's symbols, its common words' summed log10(count + 1), its other words, and its block in the task."""
+    bytes_done = 0
     log_counts, symbol_of = np.append(np.log10(lexicon.counts + 1), 0), np.append(lexicon.symbols, 0).astype(np.uint32)
     for batch in batches:
         for start, end in block_bounds(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
@@ -165,7 +196,8 @@ def _encode(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             entries = pc.index_in(words, lexicon.words).fill_null(-1).to_numpy()
             symbols, missing = symbol_of[entries], np.flatnonzero(entries < 0)
             rare = words.take(missing)
-            symbols[missing] = _endings(rare)
+            symbols[missing] = _endings(rare) + UNRESOLVED * has_tail
+            bytes_done += docs.nbytes
             yield pa.record_batch(
                 {
                     "doc_id": docs["doc_id"],
@@ -174,6 +206,7 @@ def _encode(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                     "log_counts": np.add.reduceat(log_counts[entries], bounds[:-1]),
                     "n_common": np.add.reduceat(entries >= 0, bounds[:-1], dtype=np.int64),
                     "rare": pa.ListArray.from_arrays(missing.searchsorted(bounds), rare),
+                    "block": np.full(len(docs), bytes_done // TEXT_BYTES_PER_BLOCK),
                 }
             )
 
@@ -183,58 +216,109 @@ def _sequences(encoded: pa.Array) -> Sequences:
     return Sequences(np.frombuffer(b"".join(encoded.to_pylist()), np.uint32), lengths.cumsum() - lengths, lengths)
 
 
-def _expected_counts(training: DataFrame, model: Markov, span: int) -> tuple[Markov, float]:
-    """Each task sums its texts' counts, and Spark sums the tasks' row by row. One more row has their log likelihood."""
-    states = [f"state_{state}" for state in range(len(model.start))]
-    shape = len(np.vstack(model)) + 1, len(states)
+def _by_length(batches: Iterable[pa.RecordBatch], long_tokens: int) -> Iterator[Sequences]:
+    """The short texts of each batch, and the long ones of many batches together."""
+    waiting = []
+    for batch in batches:
+        is_long = pc.binary_length(batch["symbols"]).to_numpy() > 4 * long_tokens
+        if not is_long.all():
+            yield _sequences(batch["symbols"].filter(~is_long))
+        if is_long.any():
+            waiting.append(batch["symbols"].filter(is_long))
+        if sum(texts.nbytes for texts in waiting) > 4 * _WAITING_TOKENS:
+            yield _sequences(pa.concat_arrays(waiting))
+            waiting = []
+    if waiting:
+        yield _sequences(pa.concat_arrays(waiting))
+
+
+class _Model(NamedTuple):
+    """Probabilities or counts: all that tasks hold as ``head``, and the emissions of further words as ``tail``."""
+
+    head: Markov
+    tail: EmissionTable
+
+
+def _expected_counts(training: Encoded, model: _Model, span: int) -> tuple[_Model, float]:
+    """Each task sums its texts' counts, and Spark sums the tasks' by ``row`` of the head or ``word`` of the tail.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(shape)
-        for batch in batches:
-            own[-1, 0] += add_expected_counts(Markov.of_rows(own[:-1]), model, _sequences(batch["symbols"]).cut(span))
+    The first row has the texts' log likelihood.
+    """
+    head, states = model.head, [f"state_{state}" for state in range(len(model.head.start))]
+    size = 1 + len(np.vstack(head))
+
+    def count(batches: Iterable[pa.RecordBatch], words: pa.Table) -> Iterator[pa.RecordBatch]:
+        own, chain = np.zeros((size + len(words), len(states))), head._replace(emission=extended(head.emission, words))
+        for sequences in _by_length(batches, 2 * span):
+            own[0, 0] += add_expected_counts(Markov.of_rows(own[1:]), chain, sequences, span)
         used = np.flatnonzero(own.any(axis=1))
-        yield pa.record_batch({"row": used, **dict(zip(states, own[used].T))})
-
-    schema = ", ".join(["row bigint", *(f"{state} double" for state in states)])
-    # Every task sends sums the size of the model, so each core gets one task, and no pass leaves its shuffle behind.
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    summed = training.coalesce(cores).mapInArrow(count, schema).groupBy("row").sum(*states)
-    sums = summed.toArrow()
-    summed._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    total = np.zeros(shape)
+        keys = {"row": pa.array(used, mask=used >= size), "word": pa.array(used - size, mask=used < size)}
+        keys["word"] = words["word"].combine_chunks().take(keys["word"])
+        yield pa.record_batch(keys | dict(zip(states, own[used].T)))
+
+    schema = ", ".join(["row bigint, word string", *(f"{state} double" for state in states)])
+    summed = model.tail.over_blocks(training, count, schema).groupBy("row", "word").sum(*states)
+    summed, tail = summed.toDF("row", "word", *states), model.tail
+    if tail.rows is not None:
+        summed = stage(summed, "expected-counts")
+        tail = tail.counted(summed.select("word", F.array(*states).alias("by_state")))
+    of_head = summed.where("row IS NOT NULL").drop("word")
+    sums = of_head.toArrow()
+    # Spark would keep the shuffles of all passes until its driver happens to collect garbage.
+    of_head._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    total = np.zeros((size, len(states)))
     total[sums["row"].to_numpy()] = np.column_stack(sums.columns[1:])
-    return Markov.of_rows(total[:-1]), float(total[-1, 0])
+    return _Model(Markov.of_rows(total[1:]), tail), float(total[0, 0])
+
+
+def _normalised(start: np.ndarray, transition: np.ndarray, emission: np.ndarray, tail: EmissionTable) -> _Model:
+    tail = tail.stored()
+    totals = emission.sum(axis=0) + tail.totals(len(start))
+    head = Markov(start / start.sum(), transition / transition.sum(axis=1)[:, None], emission / totals)
+    return _Model(head, tail.divided(totals))
 
 
-def _estimate(counts: Markov, masses: np.ndarray) -> Markov:
+def _estimate(counts: _Model, masses: np.ndarray) -> _Model:
     """The maximisation step, smoothed so that no text is impossible."""
-    start, transition, sizes = counts.start + 0.1, counts.transition + 0.1, counts.emission.sum(axis=0) + 1
-    by_state = counts.emission + _SMOOTHING * sizes / sizes.sum()
+    start, transition, emitted = counts.head
+    sizes = emitted.sum(axis=0) + counts.tail.totals(len(start)) + 1
+    prior = _SMOOTHING * sizes / sizes.sum()
+    by_state = emitted + prior
     emission = masses[:, None] * by_state / by_state.sum(axis=1, keepdims=True)
-    return Markov(start / start.sum(), transition / transition.sum(axis=1)[:, None], emission / emission.sum(axis=0))
+    return _normalised(start + 0.1, transition + 0.1, emission, counts.tail.shared_out(prior))
 
 
-def _first_guess(masses: np.ndarray, settings: MarkovTraining) -> Markov:
-    """Half of the states tend to stay, and pick up languages and styles. The others move on, and pick up word order."""
+def _first_guess(lexicon: _Lexicon, tail_words: DataFrame | None, settings: MarkovTraining) -> _Model:
+    """Half of the states tend to stay, and pick up languages and styles. The others move on, and pick up word order.
+
+    Classes and state words favour states at random. Every further word begins like its class, wherever it is held.
+    """
     random, states, quick = np.random.default_rng(settings.seed), settings.states, settings.states // 2
-    tastes, moves = random.gamma(1.0, 100.0, (len(masses), states)), np.eye(states)
+    drawn = min(len(lexicon.masses), ENDING_CLASSES + settings.state_words)
+    tastes, moves = random.gamma(1.0, 100.0, (drawn, states)), np.eye(states)
     moves[:quick, :quick] = random.dirichlet(np.full(quick, 0.3), quick) * (1 - np.eye(quick)) + 0.02
     moves = (1 - _FIRST_JUMP) * moves / moves.sum(axis=1, keepdims=True) + _FIRST_JUMP / states
-    return _estimate(Markov(np.ones(states), 1000 * moves, tastes), masses)
+    if len(further := lexicon.words[settings.state_words : len(lexicon.masses) - ENDING_CLASSES]):
+        tastes = np.vstack([tastes, tastes[_endings(further)]])
+    if tail_words is not None:
+        by_class = list(enumerate(tastes[:ENDING_CLASSES]))
+        classes = small_table(tail_words.sparkSession, by_class, "ending int, by_state array<double>")
+        tail_words = tail_words.join(F.broadcast(classes), "ending").drop("ending")
+    return _estimate(_Model(Markov(np.ones(states), 1000 * moves, tastes), EmissionTable(tail_words)), lexicon.masses)
 
 
-def _beyond(before: Markov, after: Markov, stride: float) -> Markov:
+def _beyond(before: _Model, after: _Model, stride: float) -> _Model:
     """The model that lies ``stride`` times as far from ``before`` as ``after`` does, in log-probabilities."""
-    transition, emission = (old * (new / old) ** stride for old, new in zip(before[1:], after[1:]))
-    return Markov(after.start, transition / transition.sum(axis=1)[:, None], emission / emission.sum(axis=0))
+    transition, emission = (old * (new / old) ** stride for old, new in zip(before.head[1:], after.head[1:]))
+    return _normalised(after.head.start, transition, emission, after.tail.beyond(stride))
 
 
-def _train(training: DataFrame, lexicon: _Lexicon, settings: MarkovTraining) -> tuple[Markov, list[float]]:
+def _train(training: Encoded, guess: _Model, lexicon: _Lexicon, settings: MarkovTraining) -> tuple[_Model, list[float]]:
     """Over-relaxed Baum-Welch (Salakhutdinov and Roweis, 2003): each pass tries a model beyond the last estimate.
 
     If that turns out less likely than the one before, the pass is discarded and only plain steps follow.
     """
-    trial = estimate = _first_guess(lexicon.masses, settings)
+    trial = estimate = guess
     curve, stride = [], settings.stride
     for _ in range(settings.iterations):
         counts, likelihood = _expected_counts(training, trial, settings.span)
@@ -252,11 +336,12 @@ def _train(training: DataFrame, lexicon: _Lexicon, settings: MarkovTraining) ->
     return estimate, curve
 
 
-def _score(per_count: Markov, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(per_count: Markov, batches: Iterable[pa.RecordBatch], words: pa.Table) -> Iterator[pa.RecordBatch]:
+    chain = per_count._replace(emission=extended(per_count.emission, words))
     for batch in batches:
         sequences = _sequences(batch["symbols"])
         sized = batch.drop_columns("symbols").append_column("n_tokens", pa.array(sequences.lengths))
-        yield sized.append_column("log_chain", pa.array(log10_likelihoods(per_count, sequences)))
+        yield sized.append_column("log_chain", pa.array(log10_likelihoods(chain, sequences)))
 
 
 def _rare_totals(encoded: DataFrame, counts: DataFrame) -> DataFrame:
@@ -273,27 +358,36 @@ def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
     return docs.select("doc_id", is_held_out, F.coalesce("text", F.lit("")).alias("text"))
 
 
-def _encoded(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
-    encoded = texts.mapInArrow(partial(_encode, lexicon), f"{texts.drop('text').schema.toDDL()}, {_ENCODED}")
-    return stage(encoded.withColumn("row", F.monotonically_increasing_id()), "symbols")
+def _encoded(texts: DataFrame, lexicon: _Lexicon, tail: EmissionTable) -> Encoded:
+    encode = partial(_encode, lexicon, tail.rows is not None)
+    encoded = texts.mapInArrow(encode, f"{texts.drop('text').schema.toDDL()}, {_ENCODED}")
+    numbers = {"row": F.monotonically_increasing_id(), "block": F.col("block") * 2**32 + F.spark_partition_id()}
+    return tail.localised(stage(encoded.withColumns(numbers), "symbols"), len(lexicon.masses))
 
 
-def _fit(texts: DataFrame, settings: MarkovTraining) -> tuple[CorpusModel, DataFrame]:
+def _fit(texts: DataFrame, settings: MarkovTraining) -> tuple[CorpusModel, Encoded]:
     """The model of the texts that are not held out, and all texts in its symbols."""
     seen = texts.where("NOT held_out").select("text").mapInArrow(_count_words, "word string, ending int, count bigint")
     counts = stage(seen.groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
-    lexicon = _lexicon(counts, settings.state_words, settings.common_words, settings.state_count)
-    encoded = _encoded(texts, lexicon)
-    chain, curve = _train(encoded.where("NOT held_out").select("symbols"), lexicon, settings)
-    return CorpusModel(counts, lexicon, chain, curve), encoded
+    sizes = settings.state_words, settings.common_words, settings.state_count
+    lexicon, tail_words = _lexicon(counts, *sizes, head_words=settings.head_words)
+    guess = _first_guess(lexicon, tail_words, settings)
+    encoded = _encoded(texts, lexicon, guess.tail)
+
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    waves = max(1, round(lexicon.tokens / _TOKENS_PER_TASK / cores))
+    training = encoded.texts.where("NOT held_out").select("block", "symbols").coalesce(waves * cores)
+    (chain, tail), curve = _train(encoded._replace(texts=training), guess, lexicon, settings)
+    return CorpusModel(counts, lexicon, chain, curve, tail), encoded
 
 
-def _scores(model: CorpusModel, encoded: DataFrame) -> DataFrame:
-    counts, lexicon, chain, _ = model
+def _scores(model: CorpusModel, in_symbols: Encoded) -> DataFrame:
+    (counts, lexicon, chain, _, tail), encoded = model, in_symbols.texts
     # With each emission divided by its symbol's mass, a word's own factor is count + 1, as in the base score.
     per_count = chain._replace(emission=chain.emission / np.maximum(lexicon.masses, 1)[:, None])
     schema = f"{encoded.drop('rare', 'symbols').schema.toDDL()}, n_tokens bigint, log_chain double"
-    scored = encoded.drop("rare").mapInArrow(partial(_score, per_count), schema)
+    symbols = in_symbols._replace(texts=encoded.drop("rare"))
+    scored = tail.per_mass().over_blocks(symbols, partial(_score, per_count), schema)
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0))
     score = log_counts + F.col("log_chain")
     return scored.join(_rare_totals(encoded, counts), "row", "left").select(
@@ -317,7 +411,7 @@ def score_documents(docs: DataFrame, held_out: Column, settings: MarkovTraining
 
     A null or empty text is just its end. Null ids are scored like any other, and repeated rows all count in training
     and each get a row. With nothing to learn from, all tokens are unknown and ``base_score`` is 0. An empty table
-    gives an empty result, and other columns are ignored.
+    gives an empty result, and other columns are ignored. A text of any length is one unbroken chain, in training too.
     """
     return _scores(*_fit(_texts(docs, held_out), settings))
 
@@ -330,4 +424,4 @@ def fit_corpus_model(docs: DataFrame, settings: MarkovTraining = MarkovTraining(
 
 def score_by_model(docs: DataFrame, model: CorpusModel) -> DataFrame:
     """The rows of ``score_documents``, less ``held_out``, under a model that was trained before."""
-    return _scores(model, _encoded(_texts(docs, F.lit(True)), model.lexicon)).drop("held_out")
+    return _scores(model, _encoded(_texts(docs, F.lit(True)), model.lexicon, model.tail)).drop("held_out")

@@ -1,5 +1,6 @@
 """The scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989), over many sequences at once."""
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,12 +34,10 @@ class Sequences(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
 
-    def cut(self, span: int) -> "Sequences":
-        """The same symbols as sequences of at most ``span``."""
-        pieces = (self.lengths + span - 1) // span
-        skipped = span * (np.arange(pieces.sum()) - np.repeat(pieces.cumsum() - pieces, pieces))
-        lengths = np.minimum(self.lengths.repeat(pieces) - skipped, span)
-        return Sequences(self.symbols, self.starts.repeat(pieces) + skipped, lengths)
+    def stretch(self, skipped: int, span: int) -> "Sequences":
+        """Up to ``span`` symbols after the first ``skipped``, of the sequences that have any there."""
+        reaches = self.lengths > skipped
+        return Sequences(self.symbols, self.starts[reaches] + skipped, (self.lengths[reaches] - skipped).clip(max=span))
 
     def groups(self, sizes: np.ndarray, group_size: int) -> Iterator[np.ndarray]:
         """The positions of sequences of similar length, longest first, which step through time together."""
@@ -46,13 +45,16 @@ class Sequences(NamedTuple):
         return (order[start:end] for start, end in block_bounds(sizes[order], group_size))
 
 
-def _forward(model: Markov, sequences: Sequences, group: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _forward(
+    model: Markov, sequences: Sequences, group: np.ndarray | slice, expected: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Per step, for the sequences that still run: symbol, state given the symbols so far, and the symbol's chance.
 
-    Beliefs have a row per state and a column per sequence, so that NumPy's inner loops are long.
+    Beliefs have a row per state and a column per sequence, so that NumPy's inner loops are long. The state of the first
+    step is ``expected`` as given.
     """
     starts, lengths = sequences.starts[group], sequences.lengths[group]
-    ones, expected = np.ones(len(model.start)), model.start[:, None]
+    ones = np.ones(len(model.start))
     for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
         symbols = sequences.symbols[step:].take(starts[:running])
         belief = model.emission.take(symbols, axis=0).T.copy()
@@ -68,15 +70,18 @@ def log10_likelihoods(model: Markov, sequences: Sequences) -> np.ndarray:
     totals = np.zeros(len(sequences.lengths))
     for group in sequences.groups(np.ones_like(sequences.lengths), _SEQUENCES_AT_ONCE):
         own = np.zeros(len(group))
-        for _, _, chance in _forward(model, sequences, group):
+        for _, _, chance in _forward(model, sequences, group, model.start[:, None]):
             own[: len(chance)] += np.log10(chance)
         totals[group] = own
     return totals
 
 
-def _backward(model: Markov, steps: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """The expected number of each transition. In place, each step's belief comes to depend on later symbols too."""
-    moves, ahead = np.zeros_like(model.transition), np.empty((len(model.start), 0))
+def _backward(model: Markov, steps: list[tuple[np.ndarray, ...]], ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The expected number of each transition, and what lies ``ahead`` of the first step, given that of the last.
+
+    In place, each step's belief comes to depend on later symbols too.
+    """
+    moves = np.zeros_like(model.transition)
     for symbols, belief, chance in reversed(steps):
         going_on, future = ahead.shape[1], model.transition @ ahead
         moves += belief[:, :going_on] @ ahead.T
@@ -84,28 +89,42 @@ def _backward(model: Markov, steps: list[tuple[np.ndarray, ...]]) -> np.ndarray:
         ahead = model.emission.take(symbols, axis=0).T.copy()
         ahead *= 1 / chance
         ahead[:, :going_on] *= future
-    return moves * model.transition
+    return moves * model.transition, ahead
 
 
-def add_expected_counts(counts: Markov, model: Markov, sequences: Sequences) -> float:
+def add_expected_counts(counts: Markov, model: Markov, sequences: Sequences, span: int = 1024) -> float:
     """The expectation step of Baum-Welch: add how often each start, transition and emission is expected to occur.
 
-    Returns the log10 likelihood of all the sequences.
+    Only the belief after every ``span`` symbols is kept, and the steps between are made again on the way back. That
+    bounds the memory for sequences of any length, and changes no count. Returns the log10 likelihood of all sequences.
     """
+    longest_first = np.argsort(-sequences.lengths, kind="stable")
+    ordered = sequences._replace(starts=sequences.starts[longest_first], lengths=sequences.lengths[longest_first])
+    stretches = [ordered.stretch(skipped, span) for skipped in range(0, ordered.lengths[0], span)]
+    entering = [model.start[:, None].repeat(len(longest_first), axis=1)]
+    for stretch, following in zip(stretches, stretches[1:]):
+        [(_, belief, _)] = deque(_forward(model, stretch, slice(len(following.lengths)), entering[-1]), maxlen=1)
+        entering.append(model.transition.T @ belief)
+
     # One buffer serves all groups, since fresh memory would cost as much as the arithmetic.
-    buffer, likelihood = np.empty((_TOKENS_AT_ONCE + sequences.lengths.max()) * len(model.start)), 0.0
-    for group in sequences.groups(sequences.lengths, _TOKENS_AT_ONCE):
-        steps, filled = [], 0
-        for symbols, belief, chance in _forward(model, sequences, group):
-            kept = buffer[filled : (filled := filled + belief.size)].reshape(belief.shape)
-            kept[:] = belief
-            steps.append((symbols, kept, chance))
-        counts.transition[:] += _backward(model, steps)
-
-        symbols, posteriors, chances = zip(*steps)
-        counts.start[:] += posteriors[0].sum(axis=1)
-        emitted = np.concatenate(symbols, dtype=np.intp)
-        for state, shares in enumerate(zip(*posteriors)):
-            counts.emission[:, state] += np.bincount(emitted, np.concatenate(shares), len(model.emission))
-        likelihood += np.log10(np.concatenate(chances)).sum()
+    buffer = np.empty((_TOKENS_AT_ONCE + stretches[0].lengths[0]) * len(model.start))
+    likelihood, ahead = 0.0, np.empty((len(model.start), 0))
+    for stretch, expected in zip(reversed(stretches), reversed(entering)):
+        later, ahead = ahead, np.empty_like(expected)
+        for group in (slice(*bounds) for bounds in block_bounds(stretch.lengths, _TOKENS_AT_ONCE)):
+            steps, filled = [], 0
+            for symbols, belief, chance in _forward(model, stretch, group, expected[:, group]):
+                kept = buffer[filled : (filled := filled + belief.size)].reshape(belief.shape)
+                kept[:] = belief
+                steps.append((symbols, kept, chance))
+            moves, ahead[:, group] = _backward(model, steps, later[:, group])
+            counts.transition[:] += moves
+
+            symbols, posteriors, chances = zip(*steps)
+            if stretch is stretches[0]:
+                counts.start[:] += posteriors[0].sum(axis=1)
+            emitted = np.concatenate(symbols, dtype=np.intp)
+            for state, shares in enumerate(zip(*posteriors)):
+                np.add.at(counts.emission[:, state], emitted, np.concatenate(shares))
+            likelihood += np.log10(np.concatenate(chances)).sum()
     return likelihood

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricesift.llm import queries
+from pricesift.llm import lm_scoring, queries
 from pricesift.llm.lm_scoring import CorpusModel, MarkovTraining, fit_corpus_model, score_by_model, score_documents
 from pricesift.llm.markov import Markov, Sequences, add_expected_counts, log10_likelihoods
 from pricesift.operators import skew
@@ -46,7 +46,8 @@ def base_rows(docs: list[tuple], is_held_out) -> list[dict]:
     return rows
 
 
-def test_likelihoods_and_counts_equal_the_sums_over_all_paths():
+@pytest.mark.parametrize("span", [1, 2, 1024])
+def test_likelihoods_and_counts_equal_the_sums_over_all_paths(span):
     model, lists = random_model(3, 4), [[2], [0, 1, 3, 3, 2], [1, 1], [3, 0, 2, 1, 0]]
     expected, likelihoods = np.zeros_like(np.vstack(model)), []
     for symbols in lists:
@@ -63,7 +64,7 @@ def test_likelihoods_and_counts_equal_the_sums_over_all_paths():
         expected += np.vstack(own) / likelihoods[-1]
 
     found = np.zeros_like(expected)
-    total = add_expected_counts(Markov.of_rows(found), model, as_sequences(lists))
+    total = add_expected_counts(Markov.of_rows(found), model, as_sequences(lists), span)
     assert found == pytest.approx(expected) and total == pytest.approx(np.log10(likelihoods).sum())
     assert log10_likelihoods(model, as_sequences(lists)) == pytest.approx(np.log10(likelihoods))
 
@@ -73,7 +74,8 @@ def test_long_sequences_do_not_underflow_and_spans_drop_nothing():
     sequences = as_sequences([[0, 1, 2, 3, 1] * 2001, [2]])
     assert log10_likelihoods(model, sequences) == pytest.approx(sequences.lengths * math.log10(0.25))
     counts = Markov.of_rows(np.zeros((8, 3)))
-    add_expected_counts(counts, model, sequences.cut(64))
+    add_expected_counts(counts, model, sequences, 64)
+    assert counts.start.sum() == pytest.approx(2)
     assert counts.emission.sum(axis=1) == pytest.approx(np.bincount(sequences.symbols))
 
 
@@ -100,6 +102,42 @@ def test_scores_do_not_depend_on_which_words_are_joined(spark, as_on_a_cluster,
     assert_same_rows(joined, looked_up, 1e-9)
 
 
+def plain_score(model: CorpusModel, counts: Counter, state_count: int, text: str) -> float:
+    """One forward pass, word by word, under a model whose tasks hold all emissions."""
+
+    def ending(word: str) -> int:
+        return int.from_bytes(word.encode()[-3:].rjust(3, b"\0"), "little") % lm_scoring.ENDING_CLASSES
+
+    symbols = dict(zip(model.lexicon.words.to_pylist(), model.lexicon.symbols))
+    belief, transition, emission = model.chain
+    for word in [*text.lower().split(), ""]:
+        if counts[word] >= state_count:
+            chances = emission[symbols[word]]
+        else:
+            peers = (n + 1 for other, n in counts.items() if n < state_count and ending(other) == ending(word))
+            chances = emission[ending(word)] * (counts[word] + 1) / (1 + sum(peers))
+        belief = (belief * chances) @ transition
+    return math.log10(belief.sum())
+
+
+def test_scores_are_a_plain_forward_pass_however_few_emissions_the_tasks_hold(spark, tmp_path):
+    trusted = [(seed, prose(150, seed)) for seed in range(30)]
+    others = [*trusted[:2], (50, ""), (51, "Unseen wordka " + prose(40, 51))]
+    others = [(doc_id, " ".join(text.split()[:40])) for doc_id, text in others]
+    settings = MarkovTraining(states=3, iterations=3, state_words=5, state_count=3, tolerance=0)
+    held = fit_corpus_model(docs_of(spark, trusted), settings)
+    joined = fit_corpus_model(docs_of(spark, trusted), replace(settings, head_words=9, span=7))
+    assert len(joined.lexicon.words) == 9 and joined.tail.rows.count() > 100 and held.tail.rows is None
+    assert joined.curve == pytest.approx(held.curve, rel=1e-9)
+
+    joined.save(spark, f"{tmp_path}/model")
+    counts = Counter(word for _, text in trusted for word in [*text.split(), ""])
+    expected = {doc_id: plain_score(held, counts, settings.state_count, text) for doc_id, text in others}
+    for model in (held, CorpusModel.load(spark, f"{tmp_path}/model")):
+        found = score_by_model(docs_of(spark, others), model).select("doc_id", "score")
+        assert dict(found.collect()) == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_trained_model_scores_other_tables_as_if_they_had_been_held_out(spark):
     trusted, others = [(doc_id, prose(80, doc_id)) for doc_id in range(100, 130)], ODD_DOCS[:-3]
     model = fit_corpus_model(docs_of(spark, trusted), QUICK)
