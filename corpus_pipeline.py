@@ -1,7 +1,8 @@
 """From raw documents to training batches: language, quality, near duplicates, secrets and packing.
 
 Every stage takes the session, the documents that the stage before kept, and the data folder. All but the last return
-rows with the columns that they were given, whatever those are called. No stage fails on an empty table.
+rows with the columns that they were given, whatever those are called. No stage fails on an empty table, and each
+reads whole texts of any length. Repeated rows are treated alike, until the stage for near duplicates keeps one of them.
 """
 
 import argparse
@@ -9,10 +10,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesift.llm.language import fit_language_model, identify_languages
-from pricesift.llm.packing import bucket_batches, with_word_tokens
+from pricesift.functions.evaluation import once
+from pricesift.llm import bpe
+from pricesift.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from pricesift.llm.packing import bucket_batches
 from pricesift.llm.quality import fit_limits, judge_quality
-from pricesift.llm.queries import documents
+from pricesift.llm.queries import VOCABULARY, documents
 from pricesift.llm.secret_scan import redact_secrets
 from pricesift.llm.simhash import SimHash, drop_near_duplicates
 from pricesift.session import build_session, work_folder
@@ -25,23 +28,35 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents; drop texts that are null, have no letter or are ambiguous."""
-    return identify_languages(_wrapped(docs), fit_language_model(docs)).where("accepted").select("doc.*")
+    """Learn the languages from the labelled documents; drop texts that are null, empty, without a letter or ambiguous.
+
+    A document without a label gets the predicted one, so that the next stage judges it among its own language.
+    """
+    accepted = identify_languages(_wrapped(docs), fit_language_model(docs)).where("accepted")
+    predicted = F.nullif("lang_pred", F.lit(UNDETERMINED)).try_cast(docs.schema["lang"].dataType)
+    labelled = F.col("doc").withField("lang", F.coalesce("doc.lang", predicted))
+    return accepted.select(labelled.alias("doc")).select("doc.*")
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, very short, incompressible, or repetitive for their language and length."""
+    """Drop texts that are null, empty, very short, incompressible, or repetitive for their language and length."""
     wrapped = _wrapped(docs)
     return judge_quality(wrapped, fitted=fit_limits(wrapped, by=["doc.lang"])).where("kept").select("doc.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints link, repeated rows included, keep the one with the smallest id."""
+    """Of documents whose fingerprints link, repeated rows included, keep the one with the smallest id.
+
+    Null and empty texts have the fingerprint zero, and so form one group.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=3))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker, and correct ``n_chars`` of the texts that changed. Every document stays."""
+    """Replace secrets by a marker, and correct ``n_chars`` of the texts that changed.
+
+    Every document stays, and a null or empty text stays as it is.
+    """
     changed = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -50,8 +65,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each document's words and end token in length-bucketed batches, one row per sequence."""
-    return bucket_batches(with_word_tokens(docs))
+    """Place each document's byte-level BPE tokens and an end token in length-bucketed batches, one row per sequence.
+
+    A null or empty text has just the end token, and a long one is cut into pieces.
+    """
+    ids = bpe.encode("text", bpe.read_ranks(VOCABULARY))
+    return bucket_batches(docs.select("doc_id", once(F.size(ids) + 1).alias("n_tokens")))
 
 
 STAGES = [
