@@ -1,8 +1,10 @@
 """Language identification: codes, decoding, and accuracy on held-out texts of invented languages."""
 
+import math
 import random
 import string
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -112,3 +114,33 @@ def test_the_query(spark, data):
     rows = queries.language_predictions(spark, data).collect()
     assert sorted(row[:2] for row in rows) == [(key, zlib.crc32(str(key).encode()) % 4 == 2) for key in sorted(truth)]
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.99
+
+
+def plain_shares(model: LanguageModel, text: str) -> list[float]:
+    """Each language's share, from one n-gram and one bit at a time."""
+    letters = "".join(each if each.isalpha() or not each.isascii() else " " for each in text.lower())
+    spaced, features = b" " + b" ".join(letters.encode().split()) + b" ", []
+    for start in range(len(spaced)):
+        mixed = 0
+        for byte in spaced[start : start + 4]:
+            mixed = (mixed ^ byte) * 0x9E3779B1 % 2**32
+            features.append(mixed >> 16)
+    margins = sum(model.weights[features].astype(float)) * math.sqrt(min(len(features), 800)) / len(features)
+    odds = []
+    for bits, weights in zip(model.codewords, model.reliability):
+        loss = sum(weight * math.log1p(math.exp(-bit * margin)) for bit, weight, margin in zip(bits, weights, margins))
+        odds.append(math.exp(-loss / least_distance(model.codewords)))
+    return [own / sum(odds) for own in odds]
+
+
+def test_predictions_and_scores_equal_plain_decoding(spark, model):
+    texts = [prose(words, 7, language) for words in (1, 3, 40) for language in SYLLABLES]
+    texts += ["x", "Ka, 12 SCH!", prose(9, 1) + prose(7, 1, "sch"), prose(7000, 2)]
+    for text, row in zip(texts, identified(spark, model, texts), strict=True):
+        shares = plain_shares(model, text)
+        assert (row.lang_pred, row.score) == (model.languages[np.argmax(shares)], pytest.approx(max(shares), rel=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language_and_is_ambiguous(spark, model):
+    [row] = identified(spark, replace(model, weights=model.weights * 0, reliability=model.reliability**0), ["any"])
+    assert (row.lang_pred, row.score, row.ambiguous) == (min(SYLLABLES), pytest.approx(1 / 3), True)

@@ -74,7 +74,7 @@ TFS = st.dictionaries(st.sampled_from("abcde"), st.integers(1, 4), min_size=1)
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(25, 29), TFS), min_size=1, max_size=30), TFS, st.integers(1, 4), st.integers(1, 4))
+@given(st.lists(st.tuples(st.integers(25, 29), TFS), min_size=1), TFS, st.integers(1, 4), st.integers(1, 4))
 def test_strata_give_the_best_of_all_documents(docs, asked, stratum_documents, results):
     shard = shard_of(docs, stratum_documents)
     weights = np.array([asked.get(term, 0) for term in shard.terms.to_pylist()])

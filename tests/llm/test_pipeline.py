@@ -2,11 +2,15 @@
 
 import subprocess
 import sys
+from importlib import import_module
+from pkgutil import iter_modules
 
 import pytest
+import tiktoken
 from pyspark import TaskContext, cloudpickle
 
 import corpus_pipeline
+from pricesift import llm
 from pricesift.llm import bpe, dom, language, lm_scoring, prefix_forest, quality, secret_scan, templates, vantage, warc
 from pricesift.llm.rows import stage
 from pricesift.session import small_table
@@ -25,10 +29,17 @@ PLANTED = [
     (104, f"{prose(150, 104)} password=made-up-for-the-test", None),
     (None, prose(150, 105), "ka"),
 ]
+EXTREMES = [(200, None, "ka"), (201, "", "ka"), (202, prose(70_000, 202), "ka"), *[(203, prose(150, 203), "ka")] * 2]
+
+
+def count_tokens(texts: list[str | None]) -> int:
+    ranks = bpe.read_ranks(corpus_pipeline.VOCABULARY)
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return sum(len(encoding.encode_ordinary(text or "")) + 1 for text in texts)
 
 
 def corpus(spark, rows: list[tuple]):
-    return small_table(spark, [(*row, None, row[1] and len(row[1])) for row in rows], SCHEMA)
+    return small_table(spark, [(*row, None, None if row[1] is None else len(row[1])) for row in rows], SCHEMA)
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark):
@@ -40,9 +51,31 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark):
         assert docs.dtypes == columns
     assert sizes == [35, 34, 32, 32]
 
-    kept = corpus(spark, [*CLEAN, (104, f"{prose(150, 104)} [REDACTED]", None), PLANTED[-1]])
+    kept = corpus(spark, [*CLEAN, (104, f"{prose(150, 104)} [REDACTED]", "ka"), PLANTED[-1]])
     assert tuples(docs.select(*kept.columns)) == tuples(kept)
-    assert sum(row.n_tokens for row in corpus_pipeline.pack(spark, docs, "").collect()) == 32 * 151 + 1
+    packed = corpus_pipeline.pack(spark, docs, "").collect()
+    assert sum(row.n_tokens for row in packed) == count_tokens([row.text for row in kept.collect()])
+
+
+@pytest.mark.parametrize(
+    "name, staying",
+    [
+        ("language_id", [202, 203, 203]),
+        ("quality_rules", [202, 203, 203]),
+        ("near_duplicates", [200, 202, 203]),
+        ("secret_scan", [200, 201, 202, 203, 203]),
+    ],
+)
+def test_a_stage_on_null_empty_very_long_and_repeated_texts(spark, name, staying):
+    found = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, CLEAN + EXTREMES), "").where("doc_id >= 200")
+    assert tuples(found) == tuples(corpus(spark, [EXTREMES[doc_id - 200] for doc_id in staying]))
+
+
+def test_packing_null_empty_very_long_and_repeated_texts(spark):
+    packed = corpus_pipeline.pack(spark, corpus(spark, EXTREMES), "").collect()
+    assert sum(row.n_tokens for row in packed) == count_tokens([text for _, text, _ in EXTREMES])
+    assert [row.n_tokens for row in packed if row.doc_id < 202] == [1, 1]
+    assert len({(row.batch_id, row.slot) for row in packed}) == len(packed) > 20
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
@@ -71,6 +104,14 @@ assert read_page(b"<p>text")[1] and gauge(b"two words")[0] == 2 and scanner.span
     subprocess.run([sys.executable, "-c", worker], input=shipped, cwd=tmp_path, check=True)
 
 
+def test_no_function_of_the_package_needs_it_on_a_worker(tmp_path):
+    modules = [import_module(module.name) for module in iter_modules(llm.__path__, f"{llm.__name__}.")]
+    own = [each for module in modules for each in vars(module).values() if callable(each)]
+    shipped = cloudpickle.dumps([each for each in own if each.__module__.startswith(llm.__name__)])
+    worker = "import pickle, sys; sys.modules['pricesift'] = None; assert len(pickle.load(sys.stdin.buffer)) > 100"
+    subprocess.run([sys.executable, "-c", worker], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_the_whole_run(spark, small_data):
     texts = {row["doc_id"]: row["text"] for row in stored(small_data, "documents")}
     packed = [row.doc_id for row in corpus_pipeline.run(spark, small_data).where("piece = 0").collect()]

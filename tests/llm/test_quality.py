@@ -1,19 +1,23 @@
 """Quality counts against a plain restatement, and what each compression rule catches."""
 
 import base64
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from pydoc_data.topics import topics
 
+import numpy as np
 import pytest
+import zstandard
 
 from pricesift.errors import InputError
 from pricesift.llm import queries
 from pricesift.llm.quality import Band, QualityRules, fit_limits, judge_quality
 from pricesift.operators import skew
 from pricesift.session import small_table
-from tests.helpers import final_plan, stored
+from tests.helpers import assert_same_rows, final_plan, stored
 from tests.llm.samples import ODD_DOCS, docs_of, in_order, prose, tuples, with_clashes
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -136,3 +140,32 @@ def test_the_query_counts_exactly_and_keeps_good_documents(spark, data):
     assert judged.where(judged.doc_id.isin(good)).where("NOT kept AND NOT base_failed").isEmpty()
     with_symbols = [row.kept for row in judged.where("NOT base_failed AND n_symbols > 0.3 * n_words").collect()]
     assert with_symbols.count(False) > 0.2 * len(with_symbols)
+
+
+def test_ratios_limits_and_verdicts_equal_a_plain_restatement(spark, data):
+    def ratio(raw: bytes) -> float:
+        return len(zstandard.compress(raw, 3)) / len(raw)
+
+    def in_band(raw: bytes) -> bool:
+        _, low, high = max(band for band in QualityRules().bands if band.least_bytes <= len(raw))
+        return low <= ratio(raw) <= high
+
+    def peer_group(row: dict, step: int = 0) -> tuple:
+        size = len(row["text"].encode())
+        return row["lang"], math.floor(2 * size / len(row["text"]) + 0.5), math.floor(4 * math.log2(size)) + step
+
+    docs, peers, limits, expected = stored(data, "documents"), defaultdict(set), {}, []
+    for row in docs:
+        peers[peer_group(row)].add(row["text"].encode())
+    for group, texts in peers.items():
+        rounded = [float(Decimal(str(ratio(raw))).quantize(Decimal("0.001"), ROUND_HALF_UP)) for raw in texts]
+        lower, median, upper = np.quantile(rounded, [0.25, 0.5, 0.75])
+        limits[group] = median - max(3 * (upper - lower), 0.05 * median) * (1 + 3 / math.sqrt(len(texts)))
+    for row in docs:
+        raw, around = row["text"].encode(), [limits.get(peer_group(row, step)) for step in (-1, 0, 1)]
+        low = None if None in around else min(around)
+        chunks = [raw[: start + 1024][-1024:] for start in range(0, len(raw), 1024) if len(raw) >= 1024]
+        passes = in_band(raw) and ratio(raw) >= (low or 0) and sum(not in_band(c) for c in chunks) <= 0.3 * len(chunks)
+        kept = passes and not base_counts(None, row["text"])[-1]
+        expected.append({"doc_id": row["doc_id"], "kept": bool(kept), "ratio": ratio(raw), "fitted_low": low})
+    assert_same_rows(queries.compression_quality(spark, data).select(*expected[0]), expected, 1e-9)
