@@ -25,7 +25,9 @@ from pricesift.operators.skew import join_hot_keys
 # At 17 bytes each, this many pairs make a broadcast of 9 MB.
 FREQUENT_PAIRS = 2**19
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-_BYTES_AT_ONCE = 2**24
+# The more texts share one list of their different words, the fewer words are tokenised.
+_TEXT_BYTES_AT_ONCE = 2**24
+_LINK_BYTES_AT_ONCE = 2**21
 _ALIGNED = (
     "digest binary, count bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links binary"
 )
@@ -48,15 +50,15 @@ def parsed_groups(written: Column) -> Column:
     return F.transform(groups, lambda group: F.struct(ids(group, 1).alias("a"), ids(group, -1).alias("b")))
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+def _in_blocks(batches: Iterator[pa.RecordBatch], name: str, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end in block_bounds(pc.binary_length(batch[name]).to_numpy(), _BYTES_AT_ONCE):
+        for start, end in block_bounds(pc.binary_length(batch[name]).to_numpy(), size):
             yield batch[start:end]
 
 
 def _align(tokenizers: TokenizerPair, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     aligner = Aligner(tokenizers)
-    for texts in _in_blocks(batches, "text"):
+    for texts in _in_blocks(batches, "text", _TEXT_BYTES_AT_ONCE):
         yield from aligner.align(texts)
 
 
@@ -68,7 +70,7 @@ def _links(texts: pa.RecordBatch, codes: PairCodes) -> tuple[np.ndarray, np.ndar
 
 
 def _count_pairs(codes: PairCodes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in _in_blocks(batches, "links"):
+    for texts in _in_blocks(batches, "links", _LINK_BYTES_AT_ONCE):
         pairs, links, cuts = _links(texts, codes)
         counts = np.zeros(len(pairs), np.int64)
         np.add.at(counts, links, texts["count"].to_numpy().repeat(np.diff(cuts)))
@@ -76,11 +78,13 @@ def _count_pairs(codes: PairCodes, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _weigh_links(codes: PairCodes, frequent: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's totals over its links of ``frequent`` pairs, and the pairs of its other links."""
+    """Each text's totals over its links of the sorted ``frequent`` pairs, and the pairs of its other links."""
     figures = {"n_best": np.append(frequent["is_best"], False), "count_sum": np.append(frequent["count"], 0)}
-    for texts in _in_blocks(batches, "links"):
+    known = np.append(frequent["pair"], -1)
+    for texts in _in_blocks(batches, "links", _LINK_BYTES_AT_ONCE):
         pairs, links, cuts = _links(texts, codes)
-        entries = pc.index_in(pairs, frequent["pair"].combine_chunks()).fill_null(-1).to_numpy()
+        entries = known[:-1].searchsorted(pairs)
+        entries[known[entries] != pairs] = -1
         totals = {name: sums_between(by_entry[entries][links], cuts) for name, by_entry in figures.items()}
         missing = np.flatnonzero((entries < 0)[links])
         rare = pa.ListArray.from_arrays(missing.searchsorted(cuts), pairs[links[missing]])
@@ -89,7 +93,7 @@ def _weigh_links(codes: PairCodes, frequent: pa.Table, batches: Iterator[pa.Reco
 
 def _link_totals(aligned: DataFrame, pairs: DataFrame, codes: PairCodes, frequent_pairs: int) -> DataFrame:
     """``n_best`` and ``count_sum`` of each text. The commonest pairs go to the texts, so none can skew the join."""
-    frequent = pairs.orderBy(F.desc("count"), "pair").limit(frequent_pairs).toArrow()
+    frequent = pairs.orderBy(F.desc("count"), "pair").limit(frequent_pairs).toArrow().sort_by("pair")
     schema = "digest binary, n_best bigint, count_sum bigint, rare array<bigint>"
     weighed = aligned.select("digest", "links").mapInArrow(partial(_weigh_links, codes, frequent), schema)
     weighed = stage(weighed, "weighed-links")

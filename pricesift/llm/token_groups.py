@@ -23,7 +23,10 @@ _VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE,
 _STAND_INS = dict(enumerate(sorted(set(range(256)) - _VISIBLE_BYTES), 0x100))
 # What follows an id in the written groups: another of its side, the other side, or the next group.
 _SEPARATORS = ",|;"
-_WORDS_PER_CALL = 256
+# Small steps keep the intermediate arrays in the processor's cache, and spare the allocator fresh memory.
+_WORDS_PER_CALL = 2**6
+_WORDS_AT_ONCE = 2**11
+_TEXT_BYTES_AT_ONCE = 2**17
 
 
 class TokenizerPair(NamedTuple):
@@ -138,7 +141,7 @@ class Aligner:
         groups = np.concatenate([a_closes.cumsum() - a_closes, b_closes.cumsum() - b_closes])
         return self._labels.take(labels[groups.argsort(kind="stable")])
 
-    def _align_words(self, words: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray], dict[str, pa.Array]]:
+    def _align_words(self, words: pa.Array) -> pa.RecordBatch:
         """Whether both tokenizers spell each word exactly, and the counts, groups and links of those where they do."""
         sides = list(zip(self._tokenise(words), self._spellings))
         spelled = (pc.equal(_joined(spelling.take(own.ids), _cuts(own.each)), words) for own, spelling in sides)
@@ -156,24 +159,34 @@ class Aligner:
         linked_a, linked_b = (own.ids[at.cumsum() - at] for own, at in ((a, ends_a[ends]), (b, ends_b[ends])))
         links = (linked_a * self._codes.base + linked_b).astype(self._codes.kind)
         link_cuts = ends.searchsorted(word_cuts, "right")
-        groups = sums_between(ends_b[a_ends], _cuts(a.each))
         written = self._written(a.ids, b.ids, ends_b[a_ends], ends_a[b_ends])
-        return (
-            is_exact,
-            {"n_a": a.each, "n_b": b.each, "n_groups": groups, "n_links": np.diff(link_cuts)},
-            {"groups": _joined(written, _cuts(a.each + b.each)), "links": _sliced(links, links.itemsize * link_cuts)},
+        return pa.record_batch(
+            {
+                "is_exact": is_exact,
+                "n_a": a.each,
+                "n_b": b.each,
+                "n_groups": sums_between(ends_b[a_ends], _cuts(a.each)),
+                "n_links": np.diff(link_cuts),
+                "groups": _joined(written, _cuts(a.each + b.each)),
+                "links": _sliced(links, links.itemsize * link_cuts),
+            }
         )
 
     def align(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """``docs`` with counts, written ``groups`` and the bytes of its ``links``' codes in place of each ``text``."""
-        words, text_cuts = self._words(docs["text"])
-        coded = words.dictionary_encode()
-        is_exact, counts, parts = self._align_words(coded.dictionary)
-        for start, end in block_bounds(pc.binary_length(docs["text"]).to_numpy()):
-            own, cuts = coded.indices[text_cuts[start] : text_cuts[end]].to_numpy(), text_cuts[start : end + 1]
-            has_tokens = sums_between(~is_exact[own], cuts - cuts[0]) == 0
+        bounds = block_bounds(pc.binary_length(docs["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE)
+        parts = [docs[start:end] for start, end in bounds]
+        words, text_cuts = zip(*(self._words(part["text"]) for part in parts))
+        coded = pa.concat_arrays(words).dictionary_encode()
+        steps = range(0, len(coded.dictionary) + 1, _WORDS_AT_ONCE)
+        by_word = pa.concat_batches([self._align_words(coded.dictionary.slice(at, _WORDS_AT_ONCE)) for at in steps])
+        is_exact = by_word["is_exact"].to_numpy(zero_copy_only=False)
+
+        for part, cuts, own in zip(parts, text_cuts, np.split(coded.indices.to_numpy(), _cuts([*map(len, words)])[1:])):
+            has_tokens = sums_between(~is_exact[own], cuts) == 0
             own, cuts = own[has_tokens.repeat(np.diff(cuts))], _cuts(np.diff(cuts) * has_tokens)
-            columns = {name: docs[name][start:end] for name in docs.schema.names if name != "text"}
-            columns |= {name: sums_between(by_word[own], cuts) for name, by_word in counts.items()}
-            columns |= {name: _joined(by_word.take(own), cuts) for name, by_word in parts.items()}
-            yield pa.record_batch(columns | {"groups": pc.ascii_rtrim(columns["groups"].view(pa.string()), ";")})
+            columns = {name: part[name] for name in part.schema.names if name != "text"}
+            for name in ("n_a", "n_b", "n_groups", "n_links"):
+                columns[name] = sums_between(by_word[name].to_numpy()[own], cuts)
+            groups, links = (_joined(by_word[name].take(own), cuts) for name in ("groups", "links"))
+            yield pa.record_batch(columns | {"groups": pc.ascii_rtrim(groups.view(pa.string()), ";"), "links": links})
