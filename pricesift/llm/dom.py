@@ -44,6 +44,7 @@ _BOX_CAPTION = re.compile(
 )
 # The name under which a heading with such a caption stands in an outline.
 CAPTION = "<caption>"
+_TELLING_ATTRIBUTES = frozenset("class id role hidden style".split())
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The marks of an outline's nodes. They are evidence only: what varies over the site's pages has the last word.
@@ -74,6 +75,24 @@ class _Open(NamedTuple):
     named_inline: str = ""
 
 
+def _meaning(tag: str, attrs: list[tuple[str, str | None]]) -> tuple:
+    """A start tag's kind, label and words, and whether it is named like furniture, a landmark, unread and a link."""
+    values = {name: value or "" for name, value in attrs}
+    is_link = tag == "a" and "href" in values
+    if _TELLING_ATTRIBUTES.isdisjoint(values):
+        return tag, tag, frozenset(), tag == "form", tag in _FURNITURE, tag in _UNREAD, is_link
+    # A heading's or paragraph's id is an anchor made from its text.
+    names = f"{values.get('class', '')} {'' if tag in PARAGRAPHS else values.get('id', '')}".split()
+    named = [name for name in names if not name.startswith(_INCIDENTAL)]
+    words = frozenset(word.lower() for name in named for word in _NAME_WORD.findall(name))
+    kind = "main" if values.get("role") == "main" else tag
+    label = f"{kind}.{_SERIAL.sub('', named[0])}" if named else kind
+    is_named = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+    is_landmark = tag in _FURNITURE or values.get("role") in _FURNITURE_ROLES
+    is_unread = tag in _UNREAD or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    return kind, label, words, is_named, is_landmark, is_unread, is_link
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -124,25 +143,17 @@ class _Reader(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         _, element, in_link, unread, named_inline = self._stack[-1]
-        values = {name: value or "" for name, value in attrs}
-        # A heading's or paragraph's id is an anchor made from its text.
-        names = f"{values.get('class', '')} {'' if tag in PARAGRAPHS else values.get('id', '')}".split()
-        named = [name for name in names if not name.startswith(_INCIDENTAL)]
-        words = frozenset(word.lower() for name in named for word in _NAME_WORD.findall(name))
-        unread = unread or tag in _UNREAD or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-        is_named = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        kind = "main" if values.get("role") == "main" else tag
-        label = f"{kind}.{_SERIAL.sub('', named[0])}" if named else kind
+        kind, label, words, is_named, is_landmark, is_unread, is_link = _meaning(tag, attrs)
+        unread = unread or is_unread
         if tag not in _BLOCKS:
             named_inline = label if is_named and not self._open_at["pre"] else named_inline
         elif not unread:
-            is_landmark = tag in _FURNITURE or values.get("role") in _FURNITURE_ROLES
             element = _Element(tag, label, words, is_landmark, is_named or bool(named_inline), element)
             named_inline = ""
             element.parent.children.append(element)
             element.tags_within.add(kind)
         self._open_at[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, element, in_link or (tag == "a" and "href" in values), unread, named_inline))
+        self._stack.append(_Open(tag, element, in_link or is_link, unread, named_inline))
 
     def handle_endtag(self, tag):
         if positions := self._open_at[tag]:

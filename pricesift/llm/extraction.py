@@ -184,20 +184,21 @@ def _wrappers(layouts: DataFrame, figures: DataFrame) -> DataFrame:
     described = described.join(layouts, "layout").withColumn("carriers", _per_row(story_carriers, _NODES, *known))
     described = described.withColumn("is_content", once(_per_row(content_nodes, _FLAGS, *known, "carriers")))
     is_cell = _per_row(table_nodes, _FLAGS, "outline", "figures", "is_content").alias("is_cell")
-    return described.select("layout", "is_content", is_cell, "carriers", "constants")
+    return materialize(described.select("site", "slots", "layout", "is_content", is_cell, "carriers", "constants"))
 
 
-def _page_fillers(blocks: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per ``row`` that has any: its ``fillers``, hashed with their node. A slot's may be too many for one list."""
+def _page_fillers(blocks: DataFrame, texts: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Per ``row`` with any amid its content: its ``fillers``, hashed with their node. A slot's may be very many."""
     keys = ["site", "slot", "hash"]
-    fillers = stage(texts.where("is_filler").select(*keys, "is_filler"), "fillers")
+    content = wrappers.selectExpr("site", "explode(filter(slots, (slot, node) -> is_content[node])) AS slot").distinct()
+    fillers = texts.where("is_filler").join(content, ["site", "slot"], "left_semi")
+    fillers = stage(fillers.select(*keys, "is_filler"), "fillers")
     found = look_up(blocks.select("row", "node", *keys), fillers, keys).where("is_filler")
     return found.groupBy("row").agg(F.collect_set(F.xxhash64("node", "hash")).alias("fillers"))
 
 
 def _attach(pages: DataFrame, facts: DataFrame, key: str, row_bytes: Column, settings: Induction) -> DataFrame:
-    """Add the columns of ``facts``, null for an unknown ``key``. The pages stay in place while those are small."""
-    facts = materialize(facts)
+    """Add the columns of stored ``facts``, null for an unknown ``key``. The pages stay put while those are small."""
     if (facts.agg(F.sum(row_bytes)).first()[0] or 0) <= settings.broadcast_bytes:
         return pages.join(F.broadcast(facts), key, "left")
     return join_hot_keys(facts, pages, [key], "right")
@@ -229,11 +230,13 @@ def extract_main_text(pages: DataFrame, settings: Induction = Induction()) -> Da
     layouts = materialize(_aligned(materialize(parsed.groupBy("site", "layout", "outline").agg(*counts)), settings))
     blocks = _slotted_blocks(parsed, layouts)
     texts = _judged_texts(blocks, settings)
+    wrappers = _wrappers(layouts, _slot_figures(texts))
+    fillers = materialize(_page_fillers(blocks, texts, wrappers))
 
     wrapped = parsed.select("page_id", "url", "row", "layout", "blocks")
-    wrapped = _attach(wrapped, _page_fillers(blocks, texts), "row", 64 + 9 * F.size("fillers"), settings)
+    wrapped = _attach(wrapped, fillers, "row", 64 + 9 * F.size("fillers"), settings)
     wrapper_bytes = 160 + 4 * F.size("is_content") + 9 * F.size("constants")
-    wrapped = _attach(wrapped, _wrappers(layouts, _slot_figures(texts)), "layout", wrapper_bytes, settings)
+    wrapped = _attach(wrapped, wrappers.drop("site", "slots"), "layout", wrapper_bytes, settings)
     mark = "xxhash64(block.node, xxhash64(block.text))"
     is_filler = f"array_contains(fillers, {mark}) IS TRUE AND NOT array_contains(carriers, block.node)"
     is_template = f"(array_contains(constants, {mark}) OR {is_filler}) AND NOT is_cell[block.node]"
