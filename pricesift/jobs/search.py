@@ -34,6 +34,7 @@ from pricesift.operators.sampling import TEST, TRAIN, VALIDATION, part
 from pricesift.session import CONCURRENT_JOBS, map_concurrently, materialize, run_concurrently, small_table, spread
 from pricesift.sources.ledger import Ledger, current_version
 from pricesift.sources.search_log import SearchLog
+from pricesift.sources.tables import read_table
 from pricesift.sources.training_sets import fingerprint, read_training_set
 
 _RESULT = ("test_pages", "top3_accuracy", "accuracy", "f1_score")
@@ -169,11 +170,13 @@ def train_from_pages(spark: SparkSession, pages: str, shops: str, output: str, g
 
     tuned = tune_boosted_trees(spark, built["folder"], f"{output}/models", grid).report
     progress.commit(unfinished=None)
+    # Only the search needs row ids, so the set is not sorted and numbered a second time.
+    stored = LAYOUT.derive(read_table(spark, built["folder"]))
     model, rows = run_concurrently(
-        spark, lambda: load_model(spark, tuned["model"]), lambda: held_out_pages(spark, built["folder"], LAYOUT)
+        spark, lambda: load_model(spark, tuned["model"]), lambda: sampling.split_pages(stored)
     )
     counts = {name: built[name] for name in ("pages_read", "rows_written")}
-    return finish("Trained from pages", scored(model, rows), **counts, **tuned)
+    return finish("Trained from pages", model.score(spread(rows, "raw_data_id")), **counts, **tuned)
 
 
 class _Validated(NamedTuple):
