@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
 from pricesift.llm.emission_table import UNRESOLVED, EmissionTable, Encoded, extended
-from pricesift.llm.markov import Markov, Sequences, add_expected_counts, log10_likelihoods
+from pricesift.llm.markov import Expectation, Markov, Sequences, log10_likelihoods
 from pricesift.llm.rows import block_bounds, blocks, stage
 from pricesift.operators.skew import join_hot_keys
 from pricesift.session import small_table
@@ -245,20 +245,21 @@ def _expected_counts(training: Encoded, model: _Model, span: int) -> tuple[_Mode
     The first row has the texts' log likelihood.
     """
     head, states = model.head, [f"state_{state}" for state in range(len(model.head.start))]
-    size = 1 + len(np.vstack(head))
+    size = 2 + len(head.transition) + len(head.emission)
 
     def count(batches: Iterable[pa.RecordBatch], words: pa.Table) -> Iterator[pa.RecordBatch]:
-        own, chain = np.zeros((size + len(words), len(states))), head._replace(emission=extended(head.emission, words))
-        for sequences in _by_length(batches, 2 * span):
-            own[0, 0] += add_expected_counts(Markov.of_rows(own[1:]), chain, sequences, span)
+        # Emissions are counted state by state, so each state's counts lie together.
+        own = np.zeros((size + len(words), len(states)), order="F")
+        expectation = Expectation(Markov.of_rows(own[1:]), head._replace(emission=extended(head.emission, words)), span)
+        own[0, 0] = sum(map(expectation.add, _by_length(batches, 2 * span)))
         used = np.flatnonzero(own.any(axis=1))
         keys = {"row": pa.array(used, mask=used >= size), "word": pa.array(used - size, mask=used < size)}
         keys["word"] = words["word"].combine_chunks().take(keys["word"])
-        yield pa.record_batch(keys | dict(zip(states, own[used].T)))
+        yield pa.record_batch(keys | {state: sums[used] for state, sums in zip(states, own.T)})
 
     schema = ", ".join(["row bigint, word string", *(f"{state} double" for state in states)])
-    summed = model.tail.over_blocks(training, count, schema).groupBy("row", "word").sum(*states)
-    summed, tail = summed.toDF("row", "word", *states), model.tail
+    tail, key = model.tail, ["row"] if model.tail.rows is None else ["row", "word"]
+    summed = tail.over_blocks(training, count, schema).groupBy(*key).sum(*states).toDF(*key, *states)
     if tail.rows is not None:
         summed = stage(summed, "expected-counts")
         tail = tail.counted(summed.select("word", F.array(*states).alias("by_state")))

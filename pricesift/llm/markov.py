@@ -1,7 +1,8 @@
 """The scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989), over many sequences at once."""
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,22 +47,23 @@ class Sequences(NamedTuple):
 
 
 def _forward(
-    model: Markov, sequences: Sequences, group: np.ndarray | slice, expected: np.ndarray
+    model: Markov, sequences: Sequences, group: np.ndarray | slice, expected: np.ndarray, kept: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Per step, for the sequences that still run: symbol, state given the symbols so far, and the symbol's chance.
 
     Beliefs have a row per state and a column per sequence, so that NumPy's inner loops are long. The state of the first
-    step is ``expected`` as given.
+    step is ``expected`` as given. If they are to be ``kept``, they are laid into that buffer one after another.
     """
     starts, lengths = sequences.starts[group], sequences.lengths[group]
-    ones = np.ones(len(model.start))
-    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-        symbols = sequences.symbols[step:].take(starts[:running])
-        belief = model.emission.take(symbols, axis=0).T.copy()
+    ones, moves, filled = np.ones(len(model.start)), model.transition.T.copy(), 0
+    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
+        symbols, size = sequences.symbols[step:].take(starts[:running]), len(ones) * running
+        belief = (np.empty(size) if kept is None else kept[filled : (filled := filled + size)]).reshape(-1, running)
+        belief[:] = model.emission.take(symbols, axis=0).T
         belief *= expected[:, :running]
         chance = ones @ belief
         belief *= 1 / chance
-        expected = model.transition.T @ belief
+        expected = moves @ belief
         yield symbols, belief, chance
 
 
@@ -76,55 +78,62 @@ def log10_likelihoods(model: Markov, sequences: Sequences) -> np.ndarray:
     return totals
 
 
-def _backward(model: Markov, steps: list[tuple[np.ndarray, ...]], ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The expected number of each transition, and what lies ``ahead`` of the first step, given that of the last.
+def _backward(model: Markov, beliefs: Sequence[np.ndarray], later: np.ndarray) -> np.ndarray:
+    """The expected number of each transition. In place, each step's belief comes to depend on later symbols too.
 
-    In place, each step's belief comes to depend on later symbols too.
+    ``later`` has such beliefs for the step after the last. How far they differ from what a step expected of them is all
+    that the later symbols can tell it, so no emission is looked up again.
     """
-    moves = np.zeros_like(model.transition)
-    for symbols, belief, chance in reversed(steps):
-        going_on, future = ahead.shape[1], model.transition @ ahead
-        moves += belief[:, :going_on] @ ahead.T
-        belief[:, :going_on] *= future
-        ahead = model.emission.take(symbols, axis=0).T.copy()
-        ahead *= 1 / chance
-        ahead[:, :going_on] *= future
-    return moves * model.transition, ahead
+    moves, onward = np.zeros_like(model.transition), model.transition.T.copy()
+    for belief in reversed(beliefs):
+        going_on = belief[:, : later.shape[1]]
+        surprise = later / (onward @ going_on)
+        moves += going_on @ surprise.T
+        going_on *= model.transition @ surprise
+        later = belief
+    return moves * model.transition
 
 
-def add_expected_counts(counts: Markov, model: Markov, sequences: Sequences, span: int = 1024) -> float:
-    """The expectation step of Baum-Welch: add how often each start, transition and emission is expected to occur.
+class Expectation:
+    """The expectation step of Baum-Welch, which adds how often each start, transition and emission occurs on average.
 
     Only the belief after every ``span`` symbols is kept, and the steps between are made again on the way back. That
-    bounds the memory for sequences of any length, and changes no count. Returns the log10 likelihood of all sequences.
+    bounds the memory for sequences of any length, and changes none of the ``counts``.
     """
-    longest_first = np.argsort(-sequences.lengths, kind="stable")
-    ordered = sequences._replace(starts=sequences.starts[longest_first], lengths=sequences.lengths[longest_first])
-    stretches = [ordered.stretch(skipped, span) for skipped in range(0, ordered.lengths[0], span)]
-    entering = [model.start[:, None].repeat(len(longest_first), axis=1)]
-    for stretch, following in zip(stretches, stretches[1:]):
-        [(_, belief, _)] = deque(_forward(model, stretch, slice(len(following.lengths)), entering[-1]), maxlen=1)
-        entering.append(model.transition.T @ belief)
-
-    # One buffer serves all groups, since fresh memory would cost as much as the arithmetic.
-    buffer = np.empty((_TOKENS_AT_ONCE + stretches[0].lengths[0]) * len(model.start))
-    likelihood, ahead = 0.0, np.empty((len(model.start), 0))
-    for stretch, expected in zip(reversed(stretches), reversed(entering)):
-        later, ahead = ahead, np.empty_like(expected)
-        for group in (slice(*bounds) for bounds in block_bounds(stretch.lengths, _TOKENS_AT_ONCE)):
-            steps, filled = [], 0
-            for symbols, belief, chance in _forward(model, stretch, group, expected[:, group]):
-                kept = buffer[filled : (filled := filled + belief.size)].reshape(belief.shape)
-                kept[:] = belief
-                steps.append((symbols, kept, chance))
-            moves, ahead[:, group] = _backward(model, steps, later[:, group])
-            counts.transition[:] += moves
-
-            symbols, posteriors, chances = zip(*steps)
-            if stretch is stretches[0]:
-                counts.start[:] += posteriors[0].sum(axis=1)
-            emitted = np.concatenate(symbols, dtype=np.intp)
-            for state, shares in enumerate(zip(*posteriors)):
-                np.add.at(counts.emission[:, state], emitted, np.concatenate(shares))
-            likelihood += np.log10(np.concatenate(chances)).sum()
-    return likelihood
+
+    def __init__(self, counts: Markov, model: Markov, span: int):
+        self._counts, self._model, self._span = counts, model, min(span, _TOKENS_AT_ONCE)
+        # The same buffers serve all groups, since fresh memory would cost as much as the arithmetic.
+        tokens = _TOKENS_AT_ONCE + self._span
+        self._beliefs, self._figures = np.empty(tokens * len(model.start)), np.empty(tokens)
+        self._symbols = np.empty(tokens, np.intp)
+
+    def _add_group(self, steps: Iterator[tuple[np.ndarray, ...]], later: np.ndarray) -> tuple[np.ndarray, float]:
+        """Count a group's steps. Returns the final beliefs of its first step, and its log10 likelihood."""
+        symbols, beliefs, chances = zip(*steps)
+        self._counts.transition[:] += _backward(self._model, beliefs, later)
+        tokens = sum(map(len, symbols))
+        emitted, figures = np.concatenate(symbols, out=self._symbols[:tokens]), self._figures[:tokens]
+        for state, shares in enumerate(zip(*beliefs)):
+            np.add.at(self._counts.emission[:, state], emitted, np.concatenate(shares, out=figures))
+        return beliefs[0], np.log10(np.concatenate(chances, out=figures), out=figures).sum()
+
+    def add(self, sequences: Sequences) -> float:
+        """Count ``sequences``, and return their log10 likelihood."""
+        model, order = self._model, np.argsort(-sequences.lengths, kind="stable")
+        ordered = sequences._replace(starts=sequences.starts[order], lengths=sequences.lengths[order])
+        stretches = [ordered.stretch(skipped, self._span) for skipped in range(0, ordered.lengths[0], self._span)]
+        entering = [model.start[:, None].repeat(len(order), axis=1)]
+        for stretch, following in pairwise(stretches):
+            [(_, belief, _)] = deque(_forward(model, stretch, slice(len(following.lengths)), entering[-1]), maxlen=1)
+            entering.append(model.transition.T @ belief)
+
+        likelihood, firsts = 0.0, np.empty((len(model.start), 0))
+        for stretch, expected in zip(reversed(stretches), reversed(entering)):
+            later, firsts = firsts, np.empty_like(expected)
+            for group in (slice(*bounds) for bounds in block_bounds(stretch.lengths, _TOKENS_AT_ONCE)):
+                steps = _forward(model, stretch, group, expected[:, group], self._beliefs)
+                firsts[:, group], own = self._add_group(steps, later[:, group])
+                likelihood += own
+        self._counts.start[:] += firsts.sum(axis=1)
+        return likelihood

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricesift.llm import lm_scoring, queries
 from pricesift.llm.lm_scoring import CorpusModel, MarkovTraining, fit_corpus_model, score_by_model, score_documents
-from pricesift.llm.markov import Markov, Sequences, add_expected_counts, log10_likelihoods
+from pricesift.llm.markov import Expectation, Markov, Sequences, log10_likelihoods
 from pricesift.operators import skew
 from tests.helpers import assert_same_rows, dicts, stored
 from tests.llm.samples import ODD_DOCS, docs_of, prose, with_clashes
@@ -64,7 +64,7 @@ def test_likelihoods_and_counts_equal_the_sums_over_all_paths(span):
         expected += np.vstack(own) / likelihoods[-1]
 
     found = np.zeros_like(expected)
-    total = add_expected_counts(Markov.of_rows(found), model, as_sequences(lists), span)
+    total = Expectation(Markov.of_rows(found), model, span).add(as_sequences(lists))
     assert found == pytest.approx(expected) and total == pytest.approx(np.log10(likelihoods).sum())
     assert log10_likelihoods(model, as_sequences(lists)) == pytest.approx(np.log10(likelihoods))
 
@@ -74,7 +74,7 @@ def test_long_sequences_do_not_underflow_and_spans_drop_nothing():
     sequences = as_sequences([[0, 1, 2, 3, 1] * 2001, [2]])
     assert log10_likelihoods(model, sequences) == pytest.approx(sequences.lengths * math.log10(0.25))
     counts = Markov.of_rows(np.zeros((8, 3)))
-    add_expected_counts(counts, model, sequences, 64)
+    Expectation(counts, model, 64).add(sequences)
     assert counts.start.sum() == pytest.approx(2)
     assert counts.emission.sum(axis=1) == pytest.approx(np.bincount(sequences.symbols))
 
