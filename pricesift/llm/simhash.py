@@ -74,7 +74,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     The component's id is the smallest ``doc_id`` that links reach. Equal fingerprints are searched once, however many
     rows share them. Texts that are null or have no word share fingerprint zero and link like any other. Repeated rows
     each get a row and all count. A null id takes part, but names no component unless all its ids are null. An empty
-    table gives an empty result, and other columns are ignored.
+    table gives an empty result, and other columns are ignored. Every shingle of a text votes, however long it is.
     """
     linked = materialize(_linked(docs, settings).select("identity.doc_id", "fingerprint", "root"))
     groups = materialize(linked.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("count")))
