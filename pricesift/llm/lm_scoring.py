@@ -35,6 +35,7 @@ TEXT_BYTES_PER_BLOCK = 2**25
 _TOKENS_PER_TASK = 2**24
 # Long texts are few, and wait until they have so many tokens that each step in time serves many of them.
 _WAITING_TOKENS = 2**22
+_SUMS_AT_ONCE = 2**13
 # Each symbol counts as seen this many more times, spread over the states by their size.
 _SMOOTHING = 2.0
 # The chance, before training, of a move to any state at random.
@@ -212,17 +213,20 @@ def _encode(lexicon: _Lexicon, has_tail: bool, batches: Iterator[pa.RecordBatch]
 
 
 def _sequences(encoded: pa.Array) -> Sequences:
-    lengths = pc.binary_length(encoded).to_numpy().astype(np.int64) // 4
-    return Sequences(np.frombuffer(b"".join(encoded.to_pylist()), np.uint32), lengths.cumsum() - lengths, lengths)
+    """A view of the symbols where Arrow holds them."""
+    _, offsets, data = encoded.buffers()
+    bounds = np.frombuffer(offsets, np.int32, encoded.offset + len(encoded) + 1)[encoded.offset :].astype(np.int64) // 4
+    return Sequences(np.frombuffer(data, np.uint32, bounds[-1]), bounds[:-1], np.diff(bounds))
 
 
 def _by_length(batches: Iterable[pa.RecordBatch], long_tokens: int) -> Iterator[Sequences]:
     """The short texts of each batch, and the long ones of many batches together."""
     waiting = []
     for batch in batches:
-        is_long = pc.binary_length(batch["symbols"]).to_numpy() > 4 * long_tokens
+        symbols, starts, lengths = _sequences(batch["symbols"])
+        is_long = lengths > long_tokens
         if not is_long.all():
-            yield _sequences(batch["symbols"].filter(~is_long))
+            yield Sequences(symbols, starts[~is_long], lengths[~is_long])
         if is_long.any():
             waiting.append(batch["symbols"].filter(is_long))
         if sum(texts.nbytes for texts in waiting) > 4 * _WAITING_TOKENS:
@@ -252,10 +256,12 @@ def _expected_counts(training: Encoded, model: _Model, span: int) -> tuple[_Mode
         own = np.zeros((size + len(words), len(states)), order="F")
         expectation = Expectation(Markov.of_rows(own[1:]), head._replace(emission=extended(head.emission, words)), span)
         own[0, 0] = sum(map(expectation.add, _by_length(batches, 2 * span)))
-        used = np.flatnonzero(own.any(axis=1))
-        keys = {"row": pa.array(used, mask=used >= size), "word": pa.array(used - size, mask=used < size)}
-        keys["word"] = words["word"].combine_chunks().take(keys["word"])
-        yield pa.record_batch(keys | {state: sums[used] for state, sums in zip(states, own.T)})
+        names = words["word"].combine_chunks()
+        for first in range(0, len(own), _SUMS_AT_ONCE):
+            used = first + np.flatnonzero(own[first : first + _SUMS_AT_ONCE].any(axis=1))
+            in_tail = used >= size
+            keys = {"row": pa.array(used, mask=in_tail), "word": names.take(pa.array(used - size, mask=~in_tail))}
+            yield pa.record_batch(keys | {state: sums[used] for state, sums in zip(states, own.T)})
 
     schema = ", ".join(["row bigint, word string", *(f"{state} double" for state in states)])
     tail, key = model.tail, ["row"] if model.tail.rows is None else ["row", "word"]
