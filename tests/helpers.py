@@ -45,9 +45,8 @@ def run_sql(data_dir, sql: str) -> list[dict]:
     """The result of DuckDB's SQL over the tables of a data folder."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            if Path(data_dir, f"{name}.parquet").exists():
-                database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table().to_pylist()
 
 
