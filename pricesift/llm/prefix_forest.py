@@ -4,11 +4,14 @@ A tree is the sorted array of its vectors' random-hyperplane hashes, so those th
 descends to its longest matching prefix, then ascends in all trees at once, and scores exactly whatever the widening
 ranges add. It stops when even its last true neighbour is unlikely to be still unseen, so recall does not
 depend on the size or the shape of the data.
+
+The vectors lie in shards by one more hash prefix, each with a forest of its own. A query begins under its own prefix,
+and widens to others only as far as its results so far demand.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -19,12 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
+from pricesift.llm.prefix_routing import PrefixRouter, lifted, norm
+from pricesift.llm.rows import stage
 from pricesift.operators.ordering import top_per_group
+from pricesift.operators.skew import look_up
 from pricesift.session import materialize, task_count
 
 HASH_BITS = 48
 _SPARSE_MATCHES = 128
 _BIT_VALUES = 2.0 ** np.arange(HASH_BITS)
+_PREFIX = ["dimensions", "prefix"]
+_RUN = [*_PREFIX, "part", "parts", "is_query"]
+# An odd step through a power of two of tasks, so that no two parts of a prefix meet in one.
+_PART_STRIDE = 2_654_435_761
 
 
 @dataclass(frozen=True)
@@ -51,10 +61,8 @@ class PrefixForest:
         self._last_rank = reduce(np.convolve, [[1 - 1 / shards, 1 / shards]] * (settings.neighbours - 1), np.ones(1))
         shape = settings.trees, vectors.shape[1] + 1, HASH_BITS
         self._planes = np.random.default_rng(settings.seed).standard_normal(shape)
-        # One more component brings all vectors to the same length, so that a larger inner product is a smaller angle.
-        norms = np.hypot.reduce(vectors, axis=1, initial=0)
-        self._reach = norms.max()
-        keys = self._hash(np.column_stack([vectors / self._reach, np.sqrt(1 - (norms / self._reach) ** 2)]))
+        self._reach = np.hypot.reduce(vectors, axis=1, initial=0).max()
+        keys = self._hash(lifted(vectors, self._reach))
         self._members = np.pad(keys.argsort(axis=1).astype(np.int32).ravel(), 1)
         keys.sort(axis=1)
         self._keys = np.pad(keys.ravel(), 1, constant_values=(0, settings.trees + 1 << HASH_BITS))
@@ -76,11 +84,13 @@ class PrefixForest:
     def _trees_to_widen(self, cosines: np.ndarray, depth: int, wider_depth: int) -> int:
         """How many trees must go from ``depth`` bits to ``wider_depth``; more than all if that is not enough."""
         same_bit, trees = 1 - np.arccos(cosines.clip(-1, 1)) / np.pi, self.settings.trees
-        missed, missed_wider = np.log(1 - same_bit ** np.array([[depth], [wider_depth]]) + 1e-300)
+        # Before whole hashes have been matched, no neighbour has had any chance.
+        depths = np.array([[depth], [wider_depth]])
+        missed, missed_wider = np.log(1 - same_bit**depths * (depths <= HASH_BITS) + 1e-300)
         chances = np.exp(trees * missed + np.arange(trees + 1)[:, None] * (missed_wider - missed))
         return np.count_nonzero(chances @ self._last_rank >= 1 - self.settings.recall)
 
-    def _ascend(self, query: np.ndarray, keys: np.ndarray, excluded: int) -> tuple[np.ndarray, np.ndarray]:
+    def _ascend(self, query: np.ndarray, keys: np.ndarray, excluded: int, floor: float) -> tuple[np.ndarray, ...]:
         wanted, first_ticket, scale = self.settings.neighbours, self._issued, math.hypot(*query) * self._reach
         best, scores = np.empty(0, np.int32), np.empty(0)
         low = high = self._keys.searchsorted(keys)
@@ -91,8 +101,9 @@ class PrefixForest:
             if next_match > HASH_BITS:
                 break
             free_bits = min(max(free_bits, next_match), HASH_BITS)
-            if len(best) == wanted:
-                trees = self._trees_to_widen(scores / scale, HASH_BITS - next_match + 1, HASH_BITS - free_bits)
+            if floor > -np.inf:
+                cosines = np.append(scores, [floor] * (wanted - len(best))) / scale
+                trees = self._trees_to_widen(cosines, HASH_BITS - next_match + 1, HASH_BITS - free_bits)
             prefixes = keys[:trees] >> free_bits << free_bits
             wider_low, wider_high = self._keys.searchsorted([prefixes, prefixes + (1 << free_bits)])
             starts, ends = np.concatenate([wider_low, high[:trees]]), np.concatenate([low[:trees], wider_high])
@@ -100,50 +111,63 @@ class PrefixForest:
             met, low, high = met[met != excluded], wider_low, wider_high
 
             products = np.einsum("ij,j->i", self.vectors.take(met, axis=0), query)
-            rivals = products >= (scores[-1] if len(best) == wanted else -np.inf)
+            rivals = products >= floor
             best, scores = np.concatenate([best, met[rivals]]), np.concatenate([scores, products[rivals]])
             nearest = np.lexsort((best, -scores))[:wanted]
             best, scores = best[nearest], scores[nearest]
+            floor = scores[-1] if len(best) == wanted else floor
             # A level about doubles the matches, so the sparse levels are taken several at a time.
             free_bits += (_SPARSE_MATCHES // max(1, self._issued - first_ticket)).bit_length()
         return best, scores
 
-    def search(self, queries: np.ndarray, excluded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the positions and scores of its neighbours, without its ``excluded`` position."""
-        return map(self._ascend, queries, self._hash(np.pad(queries, ((0, 0), (0, 1)))).T, excluded)
+    def search(
+        self, queries: np.ndarray, excluded: np.ndarray, floors: np.ndarray | float = -np.inf
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each query, the positions and scores of its neighbours from its floor up, but for the ``excluded``."""
+        keys = self._hash(np.pad(queries, ((0, 0), (0, 1)))).T
+        return map(self._ascend, queries, keys, excluded, np.broadcast_to(floors, len(queries)))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
-    """Key, ids and vectors of each run of rows that agree in shard, dimensions and role."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray, np.ndarray]]:
+    """Key, ids, vectors and floors of each run of rows that agree in shard and role."""
     for batch in batches:
-        keys = np.column_stack([batch[name].to_numpy() for name in ("shard", "dimensions", "is_query")])
+        keys = np.column_stack([batch[name].to_numpy() for name in _RUN])
         for start, end in pairwise([0, *np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1, len(batch)]):
             run = batch[start:end]
             vectors = run["embedding"].flatten().to_numpy().reshape(len(run), -1)
-            yield tuple(keys[start]), run["vec_id"].to_numpy(), vectors
+            yield tuple(keys[start]), run["vec_id"].to_numpy(), vectors, run["floor"].to_numpy()
 
 
-def _search_shards(settings: ForestSearch, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index a shard's vectors, which come first, then let its queries stream past in blocks."""
-    indexed = ids = forest = None
-    for (*shard, is_query), runs in groupby(_runs(batches), itemgetter(0)):
+def _search_shards(settings: ForestSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's vectors come first. If it has queries, it is indexed, and they stream past in blocks."""
+    held = id_parts = vector_parts = None
+    for (*shard, parts, is_query), runs in groupby(_runs(batches), itemgetter(0)):
         if not is_query:
-            _, id_parts, vector_parts = zip(*runs)
-            indexed, ids = shard, np.concatenate(id_parts)
-            forest = PrefixForest(np.vstack(vector_parts), settings, shards)
-        elif shard == indexed:
-            for _, query_ids, queries in runs:
+            held, (_, id_parts, vector_parts, _) = shard, zip(*runs)
+        elif shard == held:
+            ids, forest = np.concatenate(id_parts), PrefixForest(np.vstack(vector_parts), settings, parts)
+            for _, query_ids, queries, floors in runs:
                 own = ids.searchsorted(query_ids) % len(ids)
-                positions, scores = zip(*forest.search(queries, np.where(ids[own] == query_ids, own, -1)))
+                positions, scores = zip(*forest.search(queries, np.where(ids[own] == query_ids, own, -1), floors))
                 asked, found = query_ids.repeat([len(part) for part in positions]), ids[np.concatenate(positions)]
                 yield pa.record_batch({"query_id": asked, "vec_id": found, "score": np.concatenate(scores)})
 
 
+def _visit(shards: DataFrame, visits: DataFrame, tasks: int, settings: ForestSearch) -> DataFrame:
+    """What each of the ``visits`` finds in its shard."""
+    members = shards.withColumns({"floor": F.lit(-math.inf), "is_query": F.lit(0)})
+    rows = members.unionByName(visits.withColumn("is_query", F.lit(1)))
+    task = F.pmod(F.col("prefix") + F.col("part") * _PART_STRIDE, F.lit(tasks)).cast("int")
+    ordered = rows.repartitionById(tasks, task).sortWithinPartitions(*_RUN, "vec_id")
+    return ordered.mapInArrow(partial(_search_shards, settings), "query_id bigint, vec_id bigint, score double")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     valid = typed.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    return valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    distinct = valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return distinct.withColumn("dimensions", F.size("embedding"))
 
 
 def nearest_by_inner_product(
@@ -151,21 +175,39 @@ def nearest_by_inner_product(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's nearest ``vectors`` of another id.
 
-    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. All vectors are dealt into shards by id,
-    so equal ones never pile up, and every shard answers every query. Ties go to the smaller id. A query with fewer
-    candidates than wanted gets them all, and an empty table gives an empty result.
+    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A prefix with too many vectors for one
+    shard is dealt into parts by id, so equal ones never pile up. Queries go out in three waves: to their own prefix,
+    to those one bit away, and to as many further ones as they still need. Ties go to the smaller id. A query with
+    fewer candidates than wanted gets them all, and an empty table gives an empty result.
 
     Rows take no part if their id is null, or their vector is null, zero or has a null or non-finite component. A
     repeated id counts once, with its smallest vector. Only vectors of the same dimensions are compared.
     """
-    indexed = materialize(_usable(vectors))
-    size = indexed.agg(F.sum(8 * F.size("embedding") + 12 * settings.trees)).first()[0] or 0
-    shards = task_count(size, (settings.shard_bytes // 16, settings.shard_bytes))
-    dealt = indexed.selectExpr("*", f"int(pmod(xxhash64(vec_id), {shards})) AS shard", "0 AS is_query")
-    asking = _usable(queries).selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard", "1 AS is_query")
-    rows = dealt.unionByName(asking).withColumn("dimensions", F.size("embedding"))
-    ordered = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "dimensions", "is_query", "vec_id")
-    search = partial(_search_shards, settings, shards)
-    found = ordered.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], settings.neighbours)
+    indexed, footprint = materialize(_usable(vectors)), F.sum(8 * F.col("dimensions") + 12 * settings.trees)
+    size, reach = indexed.agg(F.coalesce(footprint, F.lit(1)), F.coalesce(F.max(norm("embedding")), F.lit(1.0))).first()
+    bits = (task_count(size, (settings.shard_bytes // 16, settings.shard_bytes)) - 1).bit_length()
+    # A neighbour is found if its shard is visited and the forest there meets it, which are independent chances.
+    settings = replace(settings, recall=math.sqrt(settings.recall))
+    router = PrefixRouter(bits, reach, settings.recall, settings.seed)
+
+    placed = indexed.withColumn("prefix", router.prefix(is_query=False))
+    parts = F.ceil(footprint / min(settings.shard_bytes, 2 * size / 2**bits)).alias("parts")
+    directory = stage(placed.groupBy(_PREFIX).agg(parts), "prefixes")
+    shards = look_up(placed, directory, _PREFIX).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    asking = materialize(_usable(queries).withColumn("prefix", router.prefix(is_query=True)))
+
+    def wave(floored: DataFrame, nearest: int, farthest: int) -> DataFrame:
+        probes = look_up(router.probes(floored, nearest, farthest), directory, _PREFIX)
+        visits = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        return _visit(shards, visits, 2**bits, settings)
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], settings.neighbours)
+
+    best = ranked(wave(asking.withColumn("floor", F.lit(-math.inf)), 0, 0))
+    for distances in [(1, 1), (2, bits)][:bits]:
+        best = materialize(best)
+        floors = best.where(F.col("place") == settings.neighbours).selectExpr("query_id AS vec_id", "score AS floor")
+        further = wave(asking.join(floors, "vec_id", "left").fillna({"floor": -math.inf}), *distances)
+        best = ranked(best.drop("place").unionByName(further))
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

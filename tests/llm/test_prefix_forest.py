@@ -6,8 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from pricesift.llm import queries
+from pricesift.llm import prefix_forest, queries
 from pricesift.llm.prefix_forest import ForestSearch, PrefixForest, nearest_by_inner_product
+from pricesift.llm.prefix_routing import PrefixRouter
 from pricesift.session import small_table
 from tests.helpers import stored
 from tests.llm.samples import with_clashes
@@ -55,6 +56,36 @@ def test_clustered_vectors_need_few_candidates():
     assert hits / 2000 >= ForestSearch().recall
 
 
+def test_a_query_probes_just_the_prefixes_that_its_floor_calls_for(spark):
+    floors = [1.0, 0.99, 0.9, 0.5, 0.0, -1.0, -math.inf]
+    rows = [(vec_id, [0.6, 0.8], 0b10110, floor) for vec_id, floor in enumerate(floors)]
+    asking, router = small_table(spark, rows, f"{SCHEMA}, prefix bigint, floor double"), PrefixRouter(6, 1.0, 0.97, 1)
+    found = [row for wave in ((0, 0), (1, 1), (2, 6)) for row in router.probes(asking, *wave).collect()]
+    for vec_id, floor in enumerate(floors):
+        flip = math.acos(max(floor, -1)) / math.pi
+        covered = np.cumsum([math.comb(6, bits) * flip**bits * (1 - flip) ** (6 - bits) for bits in range(7)])
+        expected = [prefix for prefix in range(64) if (prefix ^ 0b10110).bit_count() <= covered.searchsorted(0.97)]
+        assert sorted(row.prefix for row in found if row.vec_id == vec_id) == expected
+
+
+def test_visits_grow_far_more_slowly_than_the_shards_of_clustered_vectors(spark, monkeypatch):
+    visit, counted = prefix_forest._visit, defaultdict(int)
+
+    def counting(shards, visits, tasks, settings):
+        counted[tasks] += visits.count()
+        return visit(shards, visits, 8, settings)
+
+    monkeypatch.setattr(prefix_forest, "_visit", counting)
+    random, settings = np.random.default_rng(4), ForestSearch(trees=16, shard_bytes=2**16)
+    for clusters in (20, 320):
+        vectors = random.normal(size=(clusters, 32)).repeat(100, axis=0) + random.normal(0, 0.08, (100 * clusters, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = small_table(spark, list(enumerate(vectors.tolist())), SCHEMA)
+        found = nearest_by_inner_product(table.where(f"vec_id % {clusters} = 0"), table, settings)
+        assert recall(found, vectors, range(0, len(vectors), clusters)) >= 0.95
+    assert list(counted) == [16, 256] and counted[256] < 8 * counted[16]
+
+
 def test_odd_vectors_and_ties(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-2.0, 0.0]), (2, [0.0, 5.0]), (3, [3.0, 1.0]), (4, [3.0, -1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
