@@ -252,8 +252,7 @@ def _expected_counts(training: Encoded, model: _Model, span: int) -> tuple[_Mode
     size = 2 + len(head.transition) + len(head.emission)
 
     def count(batches: Iterable[pa.RecordBatch], words: pa.Table) -> Iterator[pa.RecordBatch]:
-        # Emissions are counted state by state, so each state's counts lie together.
-        own = np.zeros((size + len(words), len(states)), order="F")
+        own = np.zeros((size + len(words), len(states)))
         expectation = Expectation(Markov.of_rows(own[1:]), head._replace(emission=extended(head.emission, words)), span)
         own[0, 0] = sum(map(expectation.add, _by_length(batches, 2 * span)))
         names = words["word"].combine_chunks()
@@ -261,7 +260,7 @@ def _expected_counts(training: Encoded, model: _Model, span: int) -> tuple[_Mode
             used = first + np.flatnonzero(own[first : first + _SUMS_AT_ONCE].any(axis=1))
             in_tail = used >= size
             keys = {"row": pa.array(used, mask=in_tail), "word": names.take(pa.array(used - size, mask=~in_tail))}
-            yield pa.record_batch(keys | {state: sums[used] for state, sums in zip(states, own.T)})
+            yield pa.record_batch(keys | dict(zip(states, own[used].T)))
 
     schema = ", ".join(["row bigint, word string", *(f"{state} double" for state in states)])
     tail, key = model.tail, ["row"] if model.tail.rows is None else ["row", "word"]

@@ -1,7 +1,7 @@
 """The scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989), over many sequences at once."""
 
-from collections import deque
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +12,10 @@ from pricesift.llm.rows import block_bounds
 # Training keeps every step for the way back, so its groups are bounded in tokens. Scoring keeps only the latest.
 _TOKENS_AT_ONCE = 2**19
 _SEQUENCES_AT_ONCE = 2**10
+# Beliefs are added to the counts in runs of this many tokens, while the processor's cache still holds them.
+_TOKENS_COUNTED_AT_ONCE = 2**11
+# By how many powers of ten a belief may shrink before it is scaled back. Doubles end at 308.
+_DIGITS_OF_ROOM = 200
 
 
 class Markov(NamedTuple):
@@ -46,94 +50,129 @@ class Sequences(NamedTuple):
         return (order[start:end] for start, end in block_bounds(sizes[order], group_size))
 
 
-def _forward(
-    model: Markov, sequences: Sequences, group: np.ndarray | slice, expected: np.ndarray, kept: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per step, for the sequences that still run: symbol, state given the symbols so far, and the symbol's chance.
+class _Sweep(NamedTuple):
+    """How many sequences were ``running`` in each step, their log10 ``likelihoods``, and the last step's ``belief``."""
 
-    Beliefs have a row per state and a column per sequence, so that NumPy's inner loops are long. The state of the first
-    step is ``expected`` as given. If they are to be ``kept``, they are laid into that buffer one after another.
+    running: list[int]
+    likelihoods: np.ndarray
+    belief: np.ndarray
+
+
+class _Forward:
+    """The forward recursion. A belief has one row per sequence that still runs, so emissions are copied as they lie.
+
+    No step shrinks a belief by more than the least likely move times the least likely symbol. So beliefs are scaled
+    to a sum of one only as often as that bound demands, and where their sequence ends.
     """
-    starts, lengths = sequences.starts[group], sequences.lengths[group]
-    ones, moves, filled = np.ones(len(model.start)), model.transition.T.copy(), 0
-    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
-        symbols, size = sequences.symbols[step:].take(starts[:running]), len(ones) * running
-        belief = (np.empty(size) if kept is None else kept[filled : (filled := filled + size)]).reshape(-1, running)
-        belief[:] = model.emission.take(symbols, axis=0).T
-        belief *= expected[:, :running]
-        chance = ones @ belief
-        belief *= 1 / chance
-        expected = moves @ belief
-        yield symbols, belief, chance
+
+    def __init__(self, model: Markov):
+        self._model, self._ones = model, np.ones(len(model.start))
+        least = model.transition.min() * (model.emission @ self._ones).min()
+        self._scaling_interval = max(1, int(_DIGITS_OF_ROOM / max(1, -math.log10(least)))) if least > 0 else 1
+
+    def sweep(
+        self,
+        sequences: Sequences,
+        group: np.ndarray | slice,
+        expected: np.ndarray,
+        kept: tuple[np.ndarray, np.ndarray] | None = None,
+    ) -> _Sweep:
+        """Run a group, longest first, from the states ``expected`` of its first step.
+
+        If the symbols and beliefs are to be ``kept``, they are laid into those two buffers step after step.
+        """
+        (_, transition, emission), starts, lengths = self._model, sequences.starts[group], sequences.lengths[group]
+        running, likelihoods = np.searchsorted(-lengths, -np.arange(lengths[0])).tolist(), np.zeros(len(lengths))
+        place, filled = None, 0
+        for step, (present, going_on) in enumerate(pairwise([*running, 0])):
+            symbols = sequences.symbols[step:].take(starts[:present])
+            if kept:
+                own = slice(filled, filled := filled + present)
+                kept[0][own], place = symbols, kept[1][own]
+            # In its default mode, NumPy would fill a copy of the buffer first.
+            belief = emission.take(symbols, axis=0, out=place, mode="clip")
+            belief *= expected[:present]
+            if (first := going_on if step % self._scaling_interval else 0) < present:
+                chance = belief[first:] @ self._ones
+                belief[first:] *= 1 / chance[:, None]
+                likelihoods[first:present] += np.log10(chance)
+            expected = belief @ transition
+        return _Sweep(running, likelihoods, belief)
 
 
 def log10_likelihoods(model: Markov, sequences: Sequences) -> np.ndarray:
     """The exact log-probability of each sequence, summed over all state paths."""
-    totals = np.zeros(len(sequences.lengths))
+    forward, totals = _Forward(model), np.zeros(len(sequences.lengths))
     for group in sequences.groups(np.ones_like(sequences.lengths), _SEQUENCES_AT_ONCE):
-        own = np.zeros(len(group))
-        for _, _, chance in _forward(model, sequences, group, model.start[:, None]):
-            own[: len(chance)] += np.log10(chance)
-        totals[group] = own
+        totals[group] = forward.sweep(sequences, group, model.start[None]).likelihoods
     return totals
 
 
-def _backward(model: Markov, beliefs: Sequence[np.ndarray], later: np.ndarray) -> np.ndarray:
-    """The expected number of each transition. In place, each step's belief comes to depend on later symbols too.
-
-    ``later`` has such beliefs for the step after the last. How far they differ from what a step expected of them is all
-    that the later symbols can tell it, so no emission is looked up again.
-    """
-    moves, onward = np.zeros_like(model.transition), model.transition.T.copy()
-    for belief in reversed(beliefs):
-        going_on = belief[:, : later.shape[1]]
-        surprise = later / (onward @ going_on)
-        moves += going_on @ surprise.T
-        going_on *= model.transition @ surprise
-        later = belief
-    return moves * model.transition
-
-
 class Expectation:
     """The expectation step of Baum-Welch, which adds how often each start, transition and emission occurs on average.
 
     Only the belief after every ``span`` symbols is kept, and the steps between are made again on the way back. That
-    bounds the memory for sequences of any length, and changes none of the ``counts``.
+    bounds the memory for sequences of any length, and changes none of the ``counts``, whose rows must be contiguous.
     """
 
     def __init__(self, counts: Markov, model: Markov, span: int):
+        if not counts.emission.flags.c_contiguous:
+            raise ValueError("The counts of a symbol must lie side by side.")
         self._counts, self._model, self._span = counts, model, min(span, _TOKENS_AT_ONCE)
+        self._forward, states = _Forward(model), len(model.start)
         # The same buffers serve all groups, since fresh memory would cost as much as the arithmetic.
         tokens = _TOKENS_AT_ONCE + self._span
-        self._beliefs, self._figures = np.empty(tokens * len(model.start)), np.empty(tokens)
-        self._symbols = np.empty(tokens, np.intp)
-
-    def _add_group(self, steps: Iterator[tuple[np.ndarray, ...]], later: np.ndarray) -> tuple[np.ndarray, float]:
-        """Count a group's steps. Returns the final beliefs of its first step, and its log10 likelihood."""
-        symbols, beliefs, chances = zip(*steps)
-        self._counts.transition[:] += _backward(self._model, beliefs, later)
-        tokens = sum(map(len, symbols))
-        emitted, figures = np.concatenate(symbols, out=self._symbols[:tokens]), self._figures[:tokens]
-        for state, shares in enumerate(zip(*beliefs)):
-            np.add.at(self._counts.emission[:, state], emitted, np.concatenate(shares, out=figures))
-        return beliefs[0], np.log10(np.concatenate(chances, out=figures), out=figures).sum()
+        self._symbols, self._beliefs = np.empty(tokens, np.intp), np.empty((tokens, states))
+        # Scattered sums cost by the number of cells, and a complex cell holds two states.
+        cells = counts.emission.view(np.float64 if states % 2 else np.complex128)
+        self._cells, self._width = cells.reshape(-1), cells.shape[1]
+        self._columns = np.tile(np.arange(self._width), _TOKENS_COUNTED_AT_ONCE)
+
+    def _count_emissions(self, tokens: slice) -> None:
+        cells = (self._symbols[tokens] * self._width).repeat(self._width)
+        cells += self._columns[: len(cells)]
+        np.add.at(self._cells, cells, self._beliefs[tokens].view(self._cells.dtype).reshape(-1))
+
+    def _backward(self, running: list[int], later: np.ndarray) -> np.ndarray:
+        """Count the steps that were kept last, and return the first one's beliefs given all symbols.
+
+        ``later`` has such beliefs for the step after the last. How far they differ from what a step expected of them
+        is all that the later symbols can tell it. So no emission is looked up again, and a belief's scale cancels out.
+        """
+        transition = self._model.transition
+        moves, back = np.zeros_like(transition), transition.T.copy()
+        end = uncounted = sum(running)
+        for present in reversed(running):
+            belief, end = self._beliefs[end - present : end], end - present
+            going_on = belief[: len(later)]
+            surprise = going_on @ transition
+            np.divide(later, surprise, out=surprise)
+            moves += going_on.T @ surprise
+            going_on *= surprise @ back
+            later = belief
+            while uncounted - end >= _TOKENS_COUNTED_AT_ONCE:
+                self._count_emissions(slice(uncounted - _TOKENS_COUNTED_AT_ONCE, uncounted))
+                uncounted -= _TOKENS_COUNTED_AT_ONCE
+        self._count_emissions(slice(uncounted))
+        self._counts.transition[:] += moves * transition
+        return later
 
     def add(self, sequences: Sequences) -> float:
         """Count ``sequences``, and return their log10 likelihood."""
         model, order = self._model, np.argsort(-sequences.lengths, kind="stable")
         ordered = sequences._replace(starts=sequences.starts[order], lengths=sequences.lengths[order])
         stretches = [ordered.stretch(skipped, self._span) for skipped in range(0, ordered.lengths[0], self._span)]
-        entering = [model.start[:, None].repeat(len(order), axis=1)]
+        entering = [model.start[None].repeat(len(order), axis=0)]
         for stretch, following in pairwise(stretches):
-            [(_, belief, _)] = deque(_forward(model, stretch, slice(len(following.lengths)), entering[-1]), maxlen=1)
-            entering.append(model.transition.T @ belief)
+            sweep = self._forward.sweep(stretch, slice(len(following.lengths)), entering[-1])
+            entering.append(sweep.belief @ model.transition)
 
-        likelihood, firsts = 0.0, np.empty((len(model.start), 0))
+        likelihood, firsts = 0.0, np.empty((0, len(model.start)))
         for stretch, expected in zip(reversed(stretches), reversed(entering)):
             later, firsts = firsts, np.empty_like(expected)
             for group in (slice(*bounds) for bounds in block_bounds(stretch.lengths, _TOKENS_AT_ONCE)):
-                steps = _forward(model, stretch, group, expected[:, group], self._beliefs)
-                firsts[:, group], own = self._add_group(steps, later[:, group])
-                likelihood += own
-        self._counts.start[:] += firsts.sum(axis=1)
+                sweep = self._forward.sweep(stretch, group, expected[group], (self._symbols, self._beliefs))
+                firsts[group] = self._backward(sweep.running, later[group])
+                likelihood += sweep.likelihoods.sum()
+        self._counts.start[:] += firsts.sum(axis=0)
         return likelihood

@@ -79,6 +79,34 @@ def test_long_sequences_do_not_underflow_and_spans_drop_nothing():
     assert counts.emission.sum(axis=1) == pytest.approx(np.bincount(sequences.symbols))
 
 
+@pytest.mark.parametrize("states", [1, 4, 5])
+@pytest.mark.parametrize("rarity", [1.0, 1e-40, 1e-250])
+def test_counts_equal_the_textbook_recursions_however_rare_a_symbol_is(states, rarity):
+    start, transition, emission = model = random_model(states, 6)
+    emission[0] *= rarity
+    lists = [np.random.default_rng(length).integers(0, 6, length).tolist() for length in (1, 40, 5000)] + [[0] * 300]
+    expected, likelihoods = Markov.of_rows(np.zeros_like(np.vstack(model))), []
+    for symbols in lists:
+        forward, scales, backward = [], [], np.ones(states)
+        for symbol in symbols:
+            joint = (forward[-1] @ transition if forward else start) * emission[symbol]
+            scales.append(joint.sum())
+            forward.append(joint / joint.sum())
+        for at in reversed(range(len(symbols))):
+            expected.emission[symbols[at]] += forward[at] * backward
+            if at:
+                arriving = backward * emission[symbols[at]] / scales[at]
+                expected.transition[:] += np.outer(forward[at - 1], arriving) * transition
+                backward = transition @ arriving
+        expected.start[:] += forward[0] * backward
+        likelihoods.append(np.log10(scales).sum())
+
+    found = np.zeros_like(np.vstack(model))
+    total = Expectation(Markov.of_rows(found), model, 1024).add(as_sequences(lists))
+    assert found == pytest.approx(np.vstack(expected), rel=1e-9) and total == pytest.approx(sum(likelihoods), rel=1e-12)
+    assert log10_likelihoods(model, as_sequences(lists)) == pytest.approx(likelihoods, rel=1e-12)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = [*ODD_DOCS, (10, "w" * 500), (5, "w" * 500)]
     table = with_clashes(docs_of(spark, docs), "row", "word", "score", "held_out", "count")
