@@ -5,18 +5,21 @@ from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from pricesift.errors import InputError
 from pricesift.llm.components import connected_components
-from pricesift.llm.rows import append_per_text
+from pricesift.llm.rows import append_per_text, stage
 from pricesift.llm.vantage import SHARD_SIZE, near_links
+from pricesift.operators.ordering import top_per_group
 from pricesift.operators.skew import join_hot_keys
 from pricesift.session import materialize
 
 _SHINGLES_AT_ONCE = 2**15
+# About 30 MB as a hash table.
+MOST_BROADCAST_IDENTITIES = 2**18
 
 
 @dataclass(frozen=True)
@@ -82,13 +85,27 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     return named.select("doc_id", "fingerprint", "component_id", F.col("count").alias("component_size"))
 
 
+def _one_per_identity(rows: DataFrame) -> DataFrame:
+    return top_per_group(rows, ["identity"], ["identity"], 1).drop("place")
+
+
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each component of ``near_duplicate_groups``, with all its columns.
 
     The row with the smallest ``doc_id`` stays, null ids coming last. Of rows equal in id and text, any one stays.
-    Texts are shuffled once, and repeated rows are merged before that.
+    While the identities to drop are few enough to broadcast, only the texts of repeated rows are shuffled. Beyond
+    that all are, once, and repeated rows are merged before.
     """
-    keepers = _linked(docs, settings).groupBy("root").agg(F.min("identity").alias("identity"))
+    identities = materialize(_linked(docs, settings).groupBy("root", "identity").count())
+    keepers = identities.groupBy("root").agg(F.min("identity").alias("identity"), F.lit(True).alias("stays"))
+    judged = identities.join(keepers, ["root", "identity"], "left")
+    contested = stage(judged.where("stays IS NULL OR count > 1").select("identity", "stays"), "duplicates")
     wrapped = docs.select(_identity().alias("identity"), F.struct("*").alias("doc"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    return wrapped.withColumn("copy", copy).where("copy = 1").join(keepers, "identity", "left_semi").select("doc.*")
+    in_all, repeated = contested.agg(F.count("*"), F.count("stays")).first()
+    if in_all > MOST_BROADCAST_IDENTITIES:
+        return _one_per_identity(wrapped).join(keepers, "identity", "left_semi").select("doc.*")
+    kept = wrapped.join(F.broadcast(contested), "identity", "left_anti")
+    if repeated:
+        copies = wrapped.join(F.broadcast(contested.where("stays")), "identity", "left_semi")
+        kept = kept.union(_one_per_identity(copies))
+    return kept.select("doc.*")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from pricesift.llm import queries, vantage
+from pricesift.llm import queries, simhash, vantage
 from pricesift.llm.components import connected_components
 from pricesift.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
 from pricesift.operators import skew
@@ -96,6 +96,18 @@ def test_odd_rows_and_clashing_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 5, 6, 7, None, -(2**63), 2**63 - 1, 8, 9])
 
 
+def test_the_same_rows_stay_whether_or_not_the_dropped_ones_are_broadcast(spark, as_on_a_cluster, monkeypatch):
+    distinct = [(doc_id, prose(60, doc_id % 7)) for doc_id in range(20)]
+    kept = drop_near_duplicates(docs_of(spark, distinct))
+    assert tuples(kept.select("doc_id", "text")) == in_order(distinct[:7])
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+    docs = docs_of(spark, ODD_DOCS + distinct[:2] * 3)
+    by_broadcast = tuples(drop_near_duplicates(docs))
+    monkeypatch.setattr(simhash, "MOST_BROADCAST_IDENTITIES", 0)
+    assert tuples(drop_near_duplicates(docs)) == by_broadcast
+
+
 def test_near_copies_link_through_each_other(spark):
     words = prose(3000, 5).split()
     docs = [(step, " ".join(["changed"] * 4 * step + words[4 * step :])) for step in range(12)] + [(99, prose(3000, 6))]
