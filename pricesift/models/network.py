@@ -168,8 +168,7 @@ class Network(Model):
         )
         fitted_rows = int(counts[0].sum())
         shard_count = math.ceil(fitted_rows / settings.shard_rows)
-        shards = Shards(examples, shard_count)
-        steps_per_pass = math.ceil(fitted_rows / shard_count / settings.batch_size)
+        shards = Shards(examples, shard_count, math.ceil(fitted_rows / shard_count / settings.batch_size))
 
         label_weights = (fitted_rows / 2 / np.maximum(counts[0], 1)).astype(np.float32)
         layers, vectors = network._layers()[None], network.shop_vectors[:, None]
@@ -181,7 +180,7 @@ class Network(Model):
         losses, best_pass, best_loss, last_progress = [], 0, math.inf, 0
         while len(losses) < min(settings.max_passes, last_progress + settings.patience):
             # The job that measures a pass already trains the next one, which halves the number of scans.
-            descent = replace(descent, state=state, steps_done=descent.steps_done + steps_per_pass)
+            descent = replace(descent, state=state, steps_done=descent.steps_done + shards.steps_per_pass)
             state, sums = shards.run_pass(descent)
             train_loss, validation_loss = map(_balanced_mean, sums, counts)
             losses.append((train_loss, validation_loss))

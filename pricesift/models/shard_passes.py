@@ -3,6 +3,9 @@
 The rows lie in random shards of one size. Every shard runs mini-batch descent from the same state, and the results
 are averaged: the layers over all shards, and a shop's vector over the shards that have the shop. A task takes several
 shards in turn, so the number of tasks does not affect the outcome, and a task can be retried on its own.
+
+A pass takes the shards in waves of bounded size, and each wave starts from the average of the one before. So more
+rows give a pass more steps in a row, instead of only a wider average.
 """
 
 import math
@@ -17,13 +20,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricesift.errors import InputError
 from pricesift.models.perceptron import SOLVERS, Architecture
 from pricesift.operators import skew
 from pricesift.operators.metrics import PROBA_LIMITS
 from pricesift.operators.sampling import SEED
-from pricesift.session import materialize, task_count
+from pricesift.session import materialize, task_count, work_folder
 
 SHARDS_PER_TASK = (1, 64)
+# Enough for about a thousand full tasks. A session on a larger or smaller cluster may set another number.
+SHARDS_PER_WAVE = 2**16
+SHARDS_PER_WAVE_SETTING = "spark.pricesift.networks.shardsPerWave"
 # Task results are averaged in groups of this many, so no process ever holds more.
 AVERAGED_AT_ONCE = 16
 
@@ -71,7 +78,10 @@ _SUMS = ", ".join(["task bigint", *(f"{name} binary" for name in _KINDS)])
 
 @dataclass(frozen=True)
 class Descent:
-    """What each shard does in a pass: measure the loss of the incoming ``state``, then train it further."""
+    """What each shard does in a pass: measure the loss of the pass's first weights, then train ``state`` further.
+
+    In the tasks, those first weights are a fourth row of the state.
+    """
 
     architecture: Architecture
     solver: str
@@ -88,10 +98,10 @@ class Descent:
         shops, slots = np.unique(row_shops, return_inverse=True)
         network = replace(self.architecture, shops=len(shops))
         vectors = shard["vectors"].values.to_numpy() if self.state.vectors is None else self.state.vectors[shops]
-        by_row = vectors.reshape(len(shops), 3, network.shop_dimensions).swapaxes(0, 1)
-        state = np.hstack([self.state.layers, by_row.reshape(3, by_row.size // 3)])
+        by_row = vectors.reshape(len(shops), 4, network.shop_dimensions).swapaxes(0, 1)
+        state, [measured] = np.vsplit(np.hstack([self.state.layers, by_row.reshape(4, by_row.size // 4)]), [3])
 
-        probabilities = network.probabilities(state[0], inputs, slots).clip(*PROBA_LIMITS)
+        probabilities = network.probabilities(measured, inputs, slots).clip(*PROBA_LIMITS)
         losses = np.bincount(cells, -np.log(np.where(labels, probabilities, 1 - probabilities)), minlength=4)
 
         columns = (inputs, slots, labels.astype(np.float32), self.label_weights[labels])
@@ -103,7 +113,7 @@ class Descent:
                 SOLVERS[self.solver](state, positions, gradient, step, self.rate)
 
         layers, vectors = np.hsplit(state * len(order), [self.state.layers.shape[1]])
-        by_shop = vectors.reshape(by_row.shape).swapaxes(0, 1)
+        by_shop = vectors.reshape(by_row[:3].shape).swapaxes(0, 1)
         return _Sums(np.array([len(order)]), losses, layers.ravel(), shops, np.full(len(shops), len(order)), by_shop)
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,45 +123,71 @@ class Descent:
             yield reduce(_Sums.plus, outcomes, first).as_row(TaskContext.get().partitionId())
 
 
+def _stored_by_wave(shards: DataFrame, waves: int, tasks: int) -> list[DataFrame]:
+    """The shards, dealt into ``waves`` in turn and stored so that each wave reads only its own."""
+    if waves == 1:
+        return [materialize(shards)]
+    spark, folder = shards.sparkSession, work_folder(shards.sparkSession, "shards")
+    shards.withColumn("wave", F.col("shard") % waves).write.partitionBy("wave").parquet(folder)
+    return [spark.read.schema(shards.schema).parquet(f"{folder}/wave={wave}").coalesce(tasks) for wave in range(waves)]
+
+
 class Shards:
     """Examples with ``inputs``, ``shop``, ``cell`` (2 × held out + label) and a random ``ticket``, a row per shard."""
 
-    def __init__(self, examples: DataFrame, count: int):
-        self._tasks = task_count(count, SHARDS_PER_TASK)
+    def __init__(self, examples: DataFrame, count: int, steps_per_shard: int):
+        spark = examples.sparkSession
+        if (per_wave := int(spark.conf.get(SHARDS_PER_WAVE_SETTING, str(SHARDS_PER_WAVE)))) < 1:
+            raise InputError(f"{SHARDS_PER_WAVE_SETTING} must be at least 1.")
+        waves = math.ceil(count / per_wave)
+        self._tasks, self._steps_per_wave = task_count(math.ceil(count / waves), SHARDS_PER_TASK), steps_per_shard
+        self.steps_per_pass = waves * steps_per_shard
+
         dealt = examples.withColumn("shard", F.pmod("ticket", F.lit(count)).cast("int"))
         rows = F.sort_array(F.collect_list(F.struct("ticket", "inputs", "shop", "cell"))).alias("rows")
-        shards = dealt.repartitionById(self._tasks, "shard").groupBy("shard").agg(rows)
-        self._stored = materialize(
-            shards.selectExpr("shard", "flatten(rows.inputs) AS inputs", "rows.cell AS cells", "rows.shop AS shops")
-        )
+        shards = dealt.repartitionById(waves * self._tasks, "shard").groupBy("shard").agg(rows)
+        flat = shards.selectExpr("shard", "flatten(rows.inputs) AS inputs", "rows.cell AS cells", "rows.shop AS shops")
+        self._waves = _stored_by_wave(flat, waves, self._tasks)
 
-    def _with_own_vectors(self, vectors: np.ndarray) -> DataFrame:
+    def _with_own_vectors(self, wave: DataFrame, vectors: np.ndarray) -> DataFrame:
         """Each shard with the vectors of just its own shops."""
         states = pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * vectors[0].size, vectors.ravel())
         table = pa.table({"shop": np.arange(len(vectors), dtype=np.int32), "state": states})
-        members = self._stored.select("shard", F.explode(F.array_distinct("shops")).alias("shop"))
-        joined = skew.join_hot_keys(self._stored.sparkSession.createDataFrame(table), members, ["shop"], "inner")
+        members = wave.select("shard", F.explode(F.array_distinct("shops")).alias("shop"))
+        joined = skew.join_hot_keys(wave.sparkSession.createDataFrame(table), members, ["shop"], "inner")
         own = F.flatten(F.sort_array(F.collect_list(F.struct("shop", "state")))["state"]).alias("vectors")
-        return self._stored.join(joined.groupBy("shard").agg(own), "shard").repartitionById(self._tasks, "shard")
+        return wave.join(joined.groupBy("shard").agg(own), "shard").repartitionById(self._tasks, "shard")
 
     def run_pass(self, descent: Descent) -> tuple[State, np.ndarray]:
-        """The state after a pass, and the loss sums of the state before it by side (train, validation) and label.
-
-        The shop vectors travel with the tasks while they are small enough to broadcast, and are joined beyond that.
-        """
+        """The state after a pass, and the loss sums of the state before it by side (train, validation) and label."""
+        first, state, losses = descent.state, descent.state, np.zeros((2, 2))
+        for number, wave in enumerate(self._waves):
+            sent = State(np.vstack([state.layers, first.layers[:1]]), np.hstack([state.vectors, first.vectors[:, :1]]))
+            steps_done = descent.steps_done + number * self._steps_per_wave
+            state, own = self._run_wave(wave, replace(descent, state=sent, steps_done=steps_done))
+            losses += own
+        return state, losses
+
+    def _run_wave(self, shards: DataFrame, descent: Descent) -> tuple[State, np.ndarray]:
+        """The shop vectors travel with the tasks while they are small enough to broadcast, and are joined beyond."""
 
         def add_up(group: pa.Table) -> pa.Table:
             return pa.table(_Sums.of_rows(group).as_row(group["task"][0].as_py() // AVERAGED_AT_ONCE))
 
-        shards, (layers, vectors), tasks = self._stored, descent.state, self._tasks
+        (layers, vectors), tasks = descent.state, self._tasks
         if vectors.nbytes > skew.MOST_BROADCAST_BYTES:
-            shards, descent = self._with_own_vectors(vectors), replace(descent, state=State(layers, None))
+            shards, descent = self._with_own_vectors(shards, vectors), replace(descent, state=State(layers, None))
         outcomes = shards.mapInArrow(descent.run, _SUMS)
         while tasks > AVERAGED_AT_ONCE:
             outcomes = outcomes.groupBy(F.floor(F.col("task") / AVERAGED_AT_ONCE)).applyInArrow(add_up, _SUMS)
             tasks = math.ceil(tasks / AVERAGED_AT_ONCE)
 
-        sums, vectors = _Sums.of_rows(outcomes.toArrow()), vectors.copy()
+        layers, vectors = layers[:3], vectors[:, :3].copy()
+        if not len(results := outcomes.toArrow()):
+            return State(layers, vectors), np.zeros((2, 2))
+        sums = _Sums.of_rows(results)
+        if sums.rows.any():
+            layers = (sums.layers / sums.rows).astype(np.float32).reshape(3, -1)
         fitted, totals = sums.shop_rows > 0, sums.vectors.reshape(len(sums.shops), *vectors.shape[1:])
         vectors[sums.shops[fitted]] = totals[fitted] / sums.shop_rows[fitted, None, None]
-        return State((sums.layers / sums.rows).astype(np.float32).reshape(3, -1), vectors), sums.losses.reshape(2, 2)
+        return State(layers, vectors), sums.losses.reshape(2, 2)
