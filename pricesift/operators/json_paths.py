@@ -96,18 +96,24 @@ def json_leaves(rows: DataFrame, name: str) -> DataFrame:
     return spark.sql(statement, roots=_roots(rows, name))
 
 
+def priced_leaves(pages: DataFrame) -> DataFrame:
+    """The ``json_leaves`` of the responses, each with its ``number`` and its page's ``id``, ``domain`` and ``price``."""
+    price = once(parse_price("price_user")).alias("price")
+    leaves = json_leaves(pages.select("id", domain_or_empty(), price, "xhrs"), "xhrs")
+    kind, value = F.col("value_type"), F.col("value")
+    number = F.when(kind == "number", value.cast("double")).when(kind == "string", parse_price(value))
+    return leaves.withColumn("number", once(number))
+
+
 def path_profile(pages: DataFrame) -> DataFrame:
     """Per ``domain``, ``json_path`` and ``value_type`` in the pages' responses: its leaves and the pages that have one.
 
     ``matched_pages`` are those on which such a leaf is the user's price, as a number or as price text. A path that
     matches on nearly all of a shop's pages gives that shop's price without any model.
     """
-    price = once(parse_price("price_user")).alias("price")
-    leaves = json_leaves(pages.select("id", domain_or_empty(), price, "xhrs"), "xhrs")
-    kind, value, key = F.col("value_type"), F.col("value"), ("domain", "json_path", "value_type")
-    number = F.when(kind == "number", value.cast("double")).when(kind == "string", parse_price(value))
-    matched = F.bool_or(price_match(number, F.col("price"))).alias("matched")
-    by_page = leaves.groupBy(*key, "id").agg(F.count("*").alias("leaves"), matched)
+    key = "domain", "json_path", "value_type"
+    matched = F.bool_or(price_match(F.col("number"), F.col("price"))).alias("matched")
+    by_page = priced_leaves(pages).groupBy(*key, "id").agg(F.count("*").alias("leaves"), matched)
     return by_page.groupBy(*key).agg(
         F.sum("leaves").alias("leaf_count"),
         F.count("*").alias("page_count"),

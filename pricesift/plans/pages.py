@@ -54,6 +54,11 @@ def xhr_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.profile_responses(spark, table_path(data_dir, "raw_data"), work_folder(spark, "response-paths")).rows
 
 
+def prices_by_json_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's price as its JSON has it, at the path that was right most surely on its shop's other pages."""
+    return jobs.read_prices_by_path(spark, table_path(data_dir, "raw_data"), work_folder(spark, "path-prices")).rows
+
+
 def export_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the priced pages as JSON Lines, and list them as read back."""
     exported = jobs.export_pages(spark, table_path(data_dir, "raw_data"), work_folder(spark, "export")).rows
