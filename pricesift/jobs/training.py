@@ -16,7 +16,7 @@ from pricesift.functions.numbers import is_finite
 from pricesift.jobs.outcome import Outcome, finish, logger
 from pricesift.models.assessment import assess, assess_rows
 from pricesift.models.base import BASIC, EXTENDED, FILLED_PRICE, LAYOUT, PRICE, UNSCALED, FeatureSet, Model
-from pricesift.models.interactions import Factorisation, ShopInteractions
+from pricesift.models.interactions import Factorisation, PenaltyGrid, ShopInteractions
 from pricesift.models.neighbour_vote import NeighbourVote
 from pricesift.models.network import Network, NetworkSettings
 from pricesift.models.packaged import PackagedClassifier
@@ -198,6 +198,14 @@ def choose_tree_count(
     return finish("Chose the number of trees", scored(model, rows), model=folder, **figures, curve=curve)
 
 
+def _publish_interactions(spark: SparkSession, models: str, model: ShopInteractions, **notes: Any) -> str:
+    store = ModelStore(spark, models)
+    version = store.save(model, **notes)
+    write_parquet(model.shop_effects(), f"{store.folder(version)}/shop_effects")
+    store.point(version, LATEST)
+    return store.folder(version)
+
+
 def train_shop_interactions(
     spark: SparkSession, pages: str, models: str, settings: Factorisation = Factorisation()
 ) -> Outcome:
@@ -211,12 +219,32 @@ def train_shop_interactions(
     train = part(rows, TRAIN).withColumn("row_id", F.xxhash64("raw_data_id", "cand_ord"))
     model = ShopInteractions.fit(train, settings)
     test, unseen = map_concurrently(spark, lambda side: assess_rows(model.score(part(rows, side))), (TEST, UNSEEN))
+    folder = _publish_interactions(spark, models, model, metrics={TEST: test, UNSEEN: unseen})
+    return finish("Trained shop interactions", model.score(rows), model=folder, test=test, unseen=unseen)
 
-    store = ModelStore(spark, models)
-    version = store.save(model, metrics={TEST: test, UNSEEN: unseen})
-    write_parquet(model.shop_effects(), f"{store.folder(version)}/shop_effects")
-    store.point(version, LATEST)
-    return finish("Trained shop interactions", model.score(rows), model=store.folder(version), test=test, unseen=unseen)
+
+def add_shops(spark: SparkSession, model: str, pages: str, models: str, grid: PenaltyGrid = PenaltyGrid()) -> Outcome:
+    """Teach a saved model of shop interactions the shops that it was not trained on, without training it again.
+
+    Each new shop is learned from its own confirmed pages, and no other shop's scores change. A fifth of the new shops'
+    pages is held out, and judged both before and after. A tenth of the others chooses how far a shop may depart from
+    the general rule, since one or two pages are easily overfitted.
+    """
+    source = find_model(spark, model)
+    before = load_model(spark, source)
+    if not isinstance(before, ShopInteractions):
+        raise InputError(f"Shops can be added only to a model of shop interactions, and {source} is {before.kind}.")
+    labelled = text_training_set(read_pages(spark, pages, *PAGE_COLUMNS)).drop("value_clean")
+    rows = split_pages(materialize(before.beyond_machine(labelled)), HOLD_OUT_WITH_VALIDATION)
+    after = before.with_validated_shops(part(rows, TRAIN), part(rows, VALIDATION), grid)
+    both = materialize(after.score(before.score(rows).withColumnRenamed("proba", "proba_before")))
+
+    held_out = part(both, TEST)
+    judged = map_concurrently(spark, assess_rows, [held_out.withColumn("proba", F.col("proba_before")), held_out])
+    metrics = dict(zip(("before", "after"), judged, strict=True))
+    folder = _publish_interactions(spark, models, after, metrics=metrics, extends=source)
+    figures = {"added_shops": after.added.count(), "penalty": after.params["shop_penalty"], **metrics}
+    return finish("Added shops", both, model=folder, **figures)
 
 
 def package_classifier(spark: SparkSession, model: str, models: str) -> Outcome:

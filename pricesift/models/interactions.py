@@ -3,9 +3,14 @@
 Each input has a weight and a short vector of factors, and every two inputs interact by the dot product of their
 factors. So the model can learn that one shop prints its price in an ``ins`` and another at great depth, without a
 parameter for each pair. A row is sparse, with at most one domain, and an unknown domain adds nothing.
+
+Once the signs have their factors, what is left to learn of a shop is a logistic regression on its own rows alone. So
+further shops are added as rows of a table that stays distributed: new ones, and any that Spark's machine cannot hold.
 """
 
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -13,19 +18,26 @@ import pyarrow as pa
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
+from pricesift.functions.evaluation import once
 from pricesift.models.base import TEXT_SIGNS, FeatureSet, Model
+from pricesift.models.grouped_logistic import fit_by_group
+from pricesift.operators.metrics import classification_metrics, named
 from pricesift.operators.sampling import LABEL, SEED, oversample
 from pricesift.operators.shops import domain_encoding, with_shop_one_hot
-from pricesift.session import materialize, task_count, work_folder
+from pricesift.operators.skew import look_up
+from pricesift.session import map_concurrently, materialize, task_count, work_folder
+from pricesift.sources.files import Folder
 from pricesift.sources.tables import write_parquet
 
 ROWS_PER_TASK = (10_000, 2_000_000)
 # Spark sends all parameters to every executor in each pass. With 16 factors, this allows for a million domains.
 MOST_PARAMETER_BYTES = 2**27
+# How firmly an added shop is held to the general rule. The more rows it has, the less that counts.
+SHOP_PENALTY = 10.0
 
 
 @dataclass(frozen=True)
@@ -43,10 +55,34 @@ class Factorisation:
     min_domain_rows: int = 1
 
 
-def _with_inputs(rows: DataFrame, domains: DataFrame, features: FeatureSet) -> DataFrame:
-    """Add the sparse vector ``features``. Logarithms bring depth and class length to the size of the flags."""
+@dataclass(frozen=True)
+class PenaltyGrid:
+    """The penalties to try for added shops. Under the strongest, a shop with a few pages scores almost as before."""
+
+    penalty: Sequence[float] = (SHOP_PENALTY, 300.0, 10_000.0)
+
+    def __post_init__(self):
+        if not self.penalty:
+            raise InputError("There must be a penalty to try.")
+
+
+def _signs(features: FeatureSet) -> list[Column]:
+    """The inputs other than the domain. Logarithms bring depth and class length to the size of the flags."""
     scaled = {"depth": F.log1p(F.greatest(F.col("depth") + 1, F.lit(0))) / 2, "css_len": F.log1p("css_len") / 3}
-    signs = {f"_input_{name}": scaled.get(name, F.col(name)) for name in features.columns}
+    return [scaled.get(name, F.col(name)) for name in features.columns]
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda one, other: one * other), F.lit(0.0), lambda total, x: total + x)
+
+
+def _times(matrix: Iterable[np.ndarray], vector: Column) -> Column:
+    return F.transform(F.array(*map(F.lit, matrix)), lambda row: _dot(row, vector))
+
+
+def _with_inputs(rows: DataFrame, domains: DataFrame, features: FeatureSet) -> DataFrame:
+    """Add the sparse vector ``features``."""
+    signs = {f"_input_{name}": sign for name, sign in zip(features.columns, _signs(features))}
     assembler = VectorAssembler(inputCols=[*signs, "shop_one_hot"], outputCol="features")
     encoded = with_shop_one_hot(rows.withColumns(signs), domains, "domain")
     return assembler.transform(encoded).drop(*signs, "shop_index", "shop_one_hot")
@@ -54,22 +90,28 @@ def _with_inputs(rows: DataFrame, domains: DataFrame, features: FeatureSet) -> D
 
 @dataclass
 class ShopInteractions(Model):
-    """The ``machine``'s inputs are the features in order, and then the ``domains`` by their ``shop_index``."""
+    """The ``machine``'s inputs are the features in order, and then the ``domains`` by their ``shop_index``.
+
+    Each further ``domain`` is ``added`` with its ``weight``, its ``factors``, and their ``effects`` on each sign.
+    """
 
     kind = "shop_interactions"
     machine: FMClassificationModel
     domains: DataFrame
+    added: DataFrame | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: Factorisation = Factorisation()) -> "ShopInteractions":
-        """Fit labelled rows with a ``row_id``. Spark's machine ignores weights, so copies make the labels level."""
+        """Fit labelled rows with a ``row_id``. Spark's machine ignores weights, so copies make the labels level.
+
+        The machine takes as many of the largest domains as can be broadcast, and all others are added afterwards.
+        """
         examples = oversample(rows.select("row_id", "domain", LABEL, *TEXT_SIGNS.columns))
         if not (count := examples.count()):
             raise InputError("There are no rows to train on.")
         spark, folder = rows.sparkSession, work_folder(rows.sparkSession, "interactions")
-        domains = write_parquet(domain_encoding(rows, settings.min_domain_rows), f"{folder}/domains")
-        if 8 * (settings.factors + 1) * (size := domains.count()) > MOST_PARAMETER_BYTES:
-            raise InputError(f"The factors of {size} domains are too large to broadcast; raise min_domain_rows.")
+        room = MOST_PARAMETER_BYTES // (8 * (settings.factors + 1))
+        domains = write_parquet(domain_encoding(rows, settings.min_domain_rows, room), f"{folder}/domains")
 
         ordered = examples.repartition(task_count(count, ROWS_PER_TASK), "row_id", "copy_no")
         ordered = materialize(ordered.sortWithinPartitions("row_id", "copy_no"))
@@ -84,26 +126,89 @@ class ShopInteractions(Model):
         )
         # A fresh model's training summary holds the session, which cannot be sent to tasks. A loaded one has none.
         machine.fit(_with_inputs(ordered, domains, TEXT_SIGNS)).write().session(spark).save(f"{folder}/machine")
-        return cls.load_state(spark, folder, TEXT_SIGNS, asdict(settings))
+        model = cls.load_state(spark, folder, TEXT_SIGNS, asdict(settings))
+        return model.with_shops(rows) if domains.count() == room else model
+
+    def beyond_machine(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a domain, but none that is an input of the machine."""
+        indexed = look_up(rows.where(F.isnotnull("domain")), self.domains, ["domain"])
+        return indexed.where("shop_index IS NULL").select(*rows.columns)
+
+    def with_shops(self, rows: DataFrame, penalty: float = SHOP_PENALTY) -> "ShopInteractions":
+        """This model with the domains of labelled ``rows`` that its machine lacks, each fitted to its own rows.
+
+        Both labels get the same total weight in ``rows``. A domain that was added before is fitted anew if it has rows
+        here. The scores of all other domains stay as they are.
+        """
+        cells = materialize(rows.groupBy("domain", LABEL, *self.features.columns).count())
+        totals = dict(cells.groupBy(LABEL).sum("count").collect())
+        by_label = [max(totals.values()) / totals[label] if label in totals else 0.0 for label in (0, 1)]
+        signs = self.machine.factors.toArray()[: len(self.features.columns)]
+        examples = self._with_odds(self.beyond_machine(cells)).select(
+            F.col("domain").alias("group"),
+            (F.col("count") * F.get(F.lit(by_label), LABEL)).alias("weight"),
+            F.col(LABEL).alias("label"),
+            F.col("_odds").alias("offset"),
+            once(F.array_prepend(_times(signs.T, F.array(*_signs(self.features))), 1.0)).alias("inputs"),
+        )
+        fitted = fit_by_group(examples, 1 + signs.shape[1], penalty).selectExpr(
+            "`group` AS domain", "coefficients[0] AS weight", f"slice(coefficients, 2, {signs.shape[1]}) AS factors"
+        )
+        sizes = cells.groupBy("domain").agg(F.sum("count").alias("count"))
+        enough = sizes.where(F.col("count") >= self.params["min_domain_rows"])
+        added = fitted.join(enough, "domain", "left_semi").withColumn("effects", _times(signs, F.col("factors")))
+        if self.added is not None:
+            added = added.union(self.added.join(enough, "domain", "left_anti"))
+        return replace(self, added=write_parquet(added, work_folder(rows.sparkSession, "added-shops")))
+
+    def with_validated_shops(
+        self, train: DataFrame, validation: DataFrame, grid: PenaltyGrid = PenaltyGrid()
+    ) -> "ShopInteractions":
+        """``with_shops`` of ``train``, under the penalty with the least loss on ``validation``, the stronger on ties.
+
+        Both labels weigh the same in that loss. The choice is kept in ``params`` as ``shop_penalty``.
+        """
+
+        def try_out(penalty: float) -> tuple[float, ShopInteractions]:
+            model = replace(self, params=self.params | {"shop_penalty": penalty}).with_shops(train, penalty)
+            by_label = model.score(validation).groupBy(LABEL).agg(*named(classification_metrics(), "log_loss"))
+            return by_label.agg(F.zeroifnull(F.avg("log_loss"))).first()[0], model
+
+        tried = map_concurrently(train.sparkSession, try_out, sorted(grid.penalty, reverse=True))
+        return min(tried, key=itemgetter(0))[1]
 
     def shop_effects(self) -> DataFrame:
         """Per ``domain`` and ``sign``: the ``effect`` of one unit of that input on the log odds, in that shop alone."""
         signs, shops = np.split(self.machine.factors.toArray(), [len(self.features.columns)])
         effects = pa.table({"shop_index": np.arange(len(shops)), **dict(zip(self.features.columns, signs @ shops.T))})
         by_domain = self.domains.join(self.domains.sparkSession.createDataFrame(effects), "shop_index")
+        if self.added is not None:
+            by_sign = (F.col("effects")[at].alias(name) for at, name in enumerate(self.features.columns))
+            by_domain = by_domain.drop("shop_index").unionByName(self.added.select("domain", *by_sign))
         return by_domain.unpivot("domain", list(self.features.columns), "sign", "effect")
 
+    def _with_odds(self, rows: DataFrame) -> DataFrame:
+        scored = self.machine.transform(_with_inputs(rows, self.domains, self.features))
+        return scored.select(*rows.columns, vector_to_array(F.col("rawPrediction"))[1].alias("_odds"))
+
     def _score(self, rows: DataFrame) -> DataFrame:
         if "domain" not in rows.columns:
             raise InputError(f"The {self.kind} model needs features that its input lacks: domain.")
-        scored = self.machine.transform(_with_inputs(rows, self.domains, self.features))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("proba"))
+        scored, odds = self._with_odds(rows), F.col("_odds")
+        if self.added is not None:
+            scored = look_up(scored, self.added.selectExpr("domain", "(weight, effects) AS _added"), ["domain"])
+            own = F.col("_added.weight") + _dot(F.col("_added.effects"), F.array(*_signs(self.features)))
+            odds += F.zeroifnull(own)
+        return scored.select(*rows.columns, (1 / (1 + F.exp(-odds))).alias("proba"))
 
     def _save_state(self, spark: SparkSession, folder: str) -> None:
         self.machine.write().session(spark).save(f"{folder}/machine")
         self.domains.write.parquet(f"{folder}/domains")
+        if self.added is not None:
+            self.added.write.parquet(f"{folder}/added")
 
     @classmethod
     def load_state(cls, spark: SparkSession, folder: str, features: FeatureSet, params: dict[str, Any]) -> Model:
         machine = FMClassificationModel.read().session(spark).load(f"{folder}/machine")
-        return cls(features, params, machine, spark.read.parquet(f"{folder}/domains"))
+        added = spark.read.parquet(f"{folder}/added") if Folder(spark, folder).exists("added") else None
+        return cls(features, params, machine, spark.read.parquet(f"{folder}/domains"), added)

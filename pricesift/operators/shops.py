@@ -52,9 +52,15 @@ def with_shop_index(rows: DataFrame, encoding: DataFrame) -> DataFrame:
     return look_up(rows.withColumns(key), encoding.withColumns(key).drop("shop_id"), list(key)).drop(*key)
 
 
-def domain_encoding(rows: DataFrame, min_rows: int = 1) -> DataFrame:
-    """Each ``domain`` that at least ``min_rows`` of ``rows`` have, with its ``shop_index`` in their order from 0."""
+def domain_encoding(rows: DataFrame, min_rows: int = 1, most: int | None = None) -> DataFrame:
+    """Each ``domain`` that at least ``min_rows`` of ``rows`` have, with its ``shop_index`` in their order from 0.
+
+    With ``most``, only so many of them are numbered: those with most rows, and among equals those that sort first.
+    """
     known = rows.where(F.isnotnull("domain")).groupBy("domain").count().where(F.col("count") >= min_rows)
+    if most is not None and known.count() > most:
+        by_size = with_position(known.withColumn("count", -F.col("count")), ["count", "domain"], "place")
+        known = by_size.where(F.col("place") < most)
     return with_position(known, ["domain"], "shop_index").select("domain", F.col("shop_index").cast("int"))
 
 

@@ -81,6 +81,14 @@ def train_shop_interaction_model(spark: SparkSession, data_dir: str) -> DataFram
     return rows.select("raw_data_id", "cand_ord", LABEL, "domain", "split", "proba")
 
 
+def add_new_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate of the shops that the model of interactions never saw, scored before and after they are added."""
+    pages, models = table_path(data_dir, "raw_data"), work_folder(spark, "models")
+    trained = training.train_shop_interactions(spark, pages, models).report["model"]
+    rows = training.add_shops(spark, trained, pages, models).rows
+    return rows.select("raw_data_id", "cand_ord", LABEL, "domain", "split", "proba_before", "proba")
+
+
 def _train_shop_network(spark: SparkSession, data_dir: str) -> Outcome:
     training_set, models = _set_and_store(spark, data_dir)
     return training.train_shop_network(spark, training_set, table_path(data_dir, "shops"), models)

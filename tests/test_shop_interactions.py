@@ -11,7 +11,7 @@ from pricesift.errors import InputError
 from pricesift.jobs import training
 from pricesift.jobs.outcome import counting
 from pricesift.models import interactions
-from pricesift.models.interactions import Factorisation
+from pricesift.models.interactions import Factorisation, PenaltyGrid
 from pricesift.models.scoring import PageScorer
 from pricesift.models.store import load_model
 from tests.helpers import dicts, write_table
@@ -33,6 +33,13 @@ def opposite_shops(folder, url: str = "https://shop{}.example/") -> str:
     return write_table(folder, "raw_data", pages)
 
 
+def by_all_pairs(model, row: dict, one_hot: list, weights: np.ndarray, factors: np.ndarray) -> float:
+    signs = row | {"depth": math.log(row["depth"] + 2) / 2, "css_len": math.log(row["css_len"] + 1) / 3}
+    inputs = np.array([*map(signs.get, model.features.columns), *one_hot])
+    pairs = sum(one @ other for one, other in combinations(factors * inputs[:, None], 2))
+    return 1 / (1 + math.exp(-model.machine.intercept - weights @ inputs - pairs))
+
+
 @pytest.fixture(scope="module")
 def trained(spark, tmp_path_factory) -> tuple[pd.DataFrame, dict]:
     folder = tmp_path_factory.mktemp("interactions")
@@ -64,10 +71,8 @@ def test_the_saved_model_gives_the_sum_over_all_pairs_of_inputs(spark, trained):
 
     pages = spark.read.parquet(report["pages"]).withColumnRenamed("id", "raw_data_id").where("raw_data_id > 95")
     for row in dicts(PageScorer(spark, report["model"]).score(pages)):
-        row |= {"depth": math.log(row["depth"] + 2) / 2, "css_len": math.log(row["css_len"] + 1) / 3}
-        inputs = np.array([*map(row.get, model.features.columns), *(row["domain"] == each for each in domains)])
-        pairs = sum(one @ other for one, other in combinations(factors * inputs[:, None], 2))
-        assert row["proba"] == pytest.approx(1 / (1 + math.exp(-model.machine.intercept - weights @ inputs - pairs)))
+        one_hot = [row["domain"] == each for each in domains]
+        assert row["proba"] == pytest.approx(by_all_pairs(model, row, one_hot, weights, factors))
 
 
 def test_pages_without_any_domain_in_a_session_that_has_observed_rows(spark, tmp_path):
@@ -78,9 +83,38 @@ def test_pages_without_any_domain_in_a_session_that_has_observed_rows(spark, tmp
     assert report["unseen"]["test_rows"] == 0
 
 
-def test_no_pages_and_too_many_domains(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(interactions, "MOST_PARAMETER_BYTES", 1000)
-    with pytest.raises(InputError, match="min_domain_rows"):
-        training.train_shop_interactions(spark, opposite_shops(tmp_path), tmp_path / "models")
+def test_added_shops_are_told_apart_and_no_other_score_changes(spark, trained, tmp_path):
+    (earlier, first), grid = trained, PenaltyGrid([1.0, 10_000.0])
+    scored, report = training.add_shops(spark, first["model"], first["pages"], tmp_path / "models", grid)
+    rows, known = pd.DataFrame(dicts(scored)), set(earlier.domain[earlier.split == "train"].dropna())
+    assert set(rows.domain) == set(earlier.domain.dropna()) - known and report["added_shops"] == rows.domain.nunique()
+    assert ((rows.proba > 0.5) == rows.match_with_user).all() and (rows.split == "test").any()
+    assert report["after"]["log_loss"] < report["before"]["log_loss"] / 2 and report["penalty"] == 1.0
+    effects = spark.read.parquet(f"{report['model']}/shop_effects").where("sign = 'tag_is_span'").collect()
+    assert {row.domain for row in effects} == set(earlier.domain.dropna())
+
+    model, before = load_model(spark, report["model"]), earlier.set_index(["raw_data_id", "cand_ord"]).proba
+    added = {shop.domain: shop for shop in model.added.collect()}
+    weights, factors = model.machine.linear.toArray()[:11], model.machine.factors.toArray()[:11]
+    pages = spark.read.parquet(first["pages"]).withColumnRenamed("id", "raw_data_id")
+    for row in dicts(PageScorer(spark, report["model"]).score(pages)):
+        if shop := added.get(row["domain"]):
+            own = np.append(weights, shop.weight), np.vstack([factors, shop.factors])
+            assert row["proba"] == pytest.approx(by_all_pairs(model, row, [1], *own))
+        else:
+            assert row["proba"] == before[row["raw_data_id"], row["cand_ord"]]
+
+
+def test_domains_beyond_the_broadcast_bound_are_learned_as_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(interactions, "MOST_PARAMETER_BYTES", 6 * 17 * 8)
+    pages, settings = opposite_shops(tmp_path), Factorisation(passes=30)
+    scored, report = training.train_shop_interactions(spark, pages, tmp_path / "models", settings)
+    rows, model = pd.DataFrame(dicts(scored)), load_model(spark, report["model"])
+    known = set(rows.domain[rows.split == "train"].dropna())
+    assert (model.machine.numFeatures, model.added.count()) == (11 + 6, len(known) - 6) and len(known) > 6
+    assert ((rows.proba > 0.5) == rows.match_with_user)[rows.domain.isin(known)].all()
+
+
+def test_no_pages(spark, tmp_path):
     with pytest.raises(InputError, match="no rows"):
-        training.train_shop_interactions(spark, write_table(tmp_path / "none", "raw_data", []), tmp_path / "models")
+        training.train_shop_interactions(spark, write_table(tmp_path, "raw_data", []), tmp_path / "models")
