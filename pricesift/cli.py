@@ -24,6 +24,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     pages.find_page,
     pages.export_options,
     pages.profile_responses,
+    pages.read_prices_by_path,
     trackers.export_trackers,
     datasets.build_training_set,
     datasets.build_training_set_from_exports,
@@ -41,6 +42,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     training.train_boosted_classifier,
     training.choose_tree_count,
     training.train_shop_interactions,
+    training.add_shops,
     training.package_classifier,
     training.train_and_promote,
     search.tune_boosted_trees,
