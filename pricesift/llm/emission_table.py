@@ -38,7 +38,8 @@ def _by_block(texts: DataFrame, words: DataFrame, work: BlockWork, schema: str)
 def extended(emission: np.ndarray, words: pa.Table) -> np.ndarray:
     """The matrix that every task holds, followed by the rows of a block's ``words``."""
     further = words["by_state"].combine_chunks().flatten().to_numpy().reshape(-1, emission.shape[1])
-    return np.vstack([emission, further]) if len(further) else emission
+    # The copy pays even without further rows: NumPy asks for huge memory pages, which an unpickled array lacks.
+    return np.vstack([emission, further])
 
 
 class Encoded(NamedTuple):

@@ -29,12 +29,13 @@ ENDING_CLASSES = 1021
 _ENDING_BYTES = 3
 _LONGEST_COMMON_WORD = 48
 _LONGEST_HEAD_WORD = 128
-_TEXT_BYTES_AT_ONCE = 2**22
+# Arrow hashes the lexicon anew for every look-up, so each should cover many more words than that has.
+_TEXT_BYTES_AT_ONCE = 2**24
 TEXT_BYTES_PER_BLOCK = 2**25
 # Every task sends sums the size of the head, so it should have many tokens. A lost one should cost only seconds.
 _TOKENS_PER_TASK = 2**24
 # Long texts are few, and wait until they have so many tokens that each step in time serves many of them.
-_WAITING_TOKENS = 2**22
+_WAITING_TOKENS = 2**23
 _SUMS_AT_ONCE = 2**13
 # Each symbol counts as seen this many more times, spread over the states by their size.
 _SMOOTHING = 2.0
@@ -138,7 +139,7 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in blocks((batch["text"] for batch in batches), 4 * _TEXT_BYTES_AT_ONCE):
+    for texts in blocks((batch["text"] for batch in batches), _TEXT_BYTES_AT_ONCE):
         words, counts = _tokens(texts).flatten().value_counts().flatten()
         yield pa.record_batch({"word": words, "ending": _endings(words), "count": counts})
 
@@ -264,14 +265,15 @@ def _expected_counts(training: Encoded, model: _Model, span: int) -> tuple[_Mode
 
     schema = ", ".join(["row bigint, word string", *(f"{state} double" for state in states)])
     tail, key = model.tail, ["row"] if model.tail.rows is None else ["row", "word"]
-    summed = tail.over_blocks(training, count, schema).groupBy(*key).sum(*states).toDF(*key, *states)
+    # A block has each key once, so an aggregation ahead of the shuffle would find nothing to add up.
+    summed = tail.over_blocks(training, count, schema).repartition(*key).groupBy(*key).sum(*states).toDF(*key, *states)
     if tail.rows is not None:
         summed = stage(summed, "expected-counts")
         tail = tail.counted(summed.select("word", F.array(*states).alias("by_state")))
     of_head = summed.where("row IS NOT NULL").drop("word")
     sums = of_head.toArrow()
     # Spark would keep the shuffles of all passes until its driver happens to collect garbage.
-    of_head._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    of_head.rdd.cleanShuffleDependencies(blocking=True)
     total = np.zeros((size, len(states)))
     total[sums["row"].to_numpy()] = np.column_stack(sums.columns[1:])
     return _Model(Markov.of_rows(total[1:]), tail), float(total[0, 0])

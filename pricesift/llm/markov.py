@@ -12,8 +12,8 @@ from pricesift.llm.rows import block_bounds
 # Training keeps every step for the way back, so its groups are bounded in tokens. Scoring keeps only the latest.
 _TOKENS_AT_ONCE = 2**19
 _SEQUENCES_AT_ONCE = 2**10
-# Beliefs are added to the counts in runs of this many tokens, while the processor's cache still holds them.
-_TOKENS_COUNTED_AT_ONCE = 2**11
+# Steps are prepared and counted in runs of this many tokens, whose beliefs the processor's cache can hold.
+_TOKENS_PER_RUN = 2**12
 # By how many powers of ten a belief may shrink before it is scaled back. Doubles end at 308.
 _DIGITS_OF_ROOM = 200
 
@@ -50,16 +50,25 @@ class Sequences(NamedTuple):
         return (order[start:end] for start, end in block_bounds(sizes[order], group_size))
 
 
+class _Run(NamedTuple):
+    """Steps from ``first`` on, by step and sequence. One that ends among them is padded with its last symbol."""
+
+    first: int
+    symbols: np.ndarray
+    beliefs: np.ndarray
+
+
 class _Sweep(NamedTuple):
-    """How many sequences were ``running`` in each step, their log10 ``likelihoods``, and the last step's ``belief``."""
+    """How many sequences were ``running`` in each step, and each one's log10 likelihood and ``last`` belief."""
 
     running: list[int]
     likelihoods: np.ndarray
-    belief: np.ndarray
+    last: np.ndarray
+    runs: list[_Run]
 
 
 class _Forward:
-    """The forward recursion. A belief has one row per sequence that still runs, so emissions are copied as they lie.
+    """The forward recursion. All that does not depend on the step before is done for a whole run of steps at once.
 
     No step shrinks a belief by more than the least likely move times the least likely symbol. So beliefs are scaled
     to a sum of one only as often as that bound demands, and where their sequence ends.
@@ -71,40 +80,44 @@ class _Forward:
         self._scaling_interval = max(1, int(_DIGITS_OF_ROOM / max(1, -math.log10(least)))) if least > 0 else 1
 
     def sweep(
-        self,
-        sequences: Sequences,
-        group: np.ndarray | slice,
-        expected: np.ndarray,
-        kept: tuple[np.ndarray, np.ndarray] | None = None,
+        self, sequences: Sequences, group: np.ndarray | slice, entering: np.ndarray, kept: np.ndarray | None = None
     ) -> _Sweep:
-        """Run a group, longest first, from the states ``expected`` of its first step.
+        """Run a group, longest first, whose first states have the chances ``entering``.
 
-        If the symbols and beliefs are to be ``kept``, they are laid into those two buffers step after step.
+        The runs are returned only if there is a buffer in which their beliefs are to be ``kept``.
         """
         (_, transition, emission), starts, lengths = self._model, sequences.starts[group], sequences.lengths[group]
-        running, likelihoods = np.searchsorted(-lengths, -np.arange(lengths[0])).tolist(), np.zeros(len(lengths))
-        place, filled = None, 0
-        for step, (present, going_on) in enumerate(pairwise([*running, 0])):
-            symbols = sequences.symbols[step:].take(starts[:present])
-            if kept:
-                own = slice(filled, filled := filled + present)
-                kept[0][own], place = symbols, kept[1][own]
+        steps, lanes, ends = np.arange(lengths[0]), np.arange(len(lengths)), starts + lengths - 1
+        running, likelihoods = [*np.searchsorted(-lengths, -steps).tolist(), 0], np.zeros(len(lanes))
+        expected = np.broadcast_to(entering, (len(lanes), len(transition))).copy()
+        last, runs, first, filled = np.empty_like(expected), [], 0, 0
+        while width := running[first]:
+            own = steps[first : first + max(1, _TOKENS_PER_RUN // width), None]
+            symbols, expected = sequences.symbols.take(np.minimum(starts[:width] + own, ends[:width])), expected[:width]
+            place = None if kept is None else kept[filled : (filled := filled + symbols.size)]
             # In its default mode, NumPy would fill a copy of the buffer first.
-            belief = emission.take(symbols, axis=0, out=place, mode="clip")
-            belief *= expected[:present]
-            if (first := going_on if step % self._scaling_interval else 0) < present:
-                chance = belief[first:] @ self._ones
-                belief[first:] *= 1 / chance[:, None]
-                likelihoods[first:present] += np.log10(chance)
-            expected = belief @ transition
-        return _Sweep(running, likelihoods, belief)
+            beliefs = emission.take(symbols.ravel(), axis=0, out=place, mode="clip").reshape(*symbols.shape, -1)
+            for step, belief in enumerate(beliefs, first):
+                belief *= expected
+                if not step % self._scaling_interval:
+                    chance = belief @ self._ones
+                    belief *= 1 / chance[:, None]
+                    likelihoods[: running[step]] += np.log10(chance[: running[step]])
+                belief.dot(transition, expected)
+            if (going_on := running[first + len(own)]) < width:
+                last[going_on:width] = beliefs[lengths[going_on:width] - (first + 1), lanes[going_on:width]]
+            if kept is not None:
+                runs.append(_Run(first, symbols, beliefs))
+            first += len(own)
+        chance = last @ self._ones
+        return _Sweep(running, likelihoods + np.log10(chance), last / chance[:, None], runs)
 
 
 def log10_likelihoods(model: Markov, sequences: Sequences) -> np.ndarray:
     """The exact log-probability of each sequence, summed over all state paths."""
     forward, totals = _Forward(model), np.zeros(len(sequences.lengths))
     for group in sequences.groups(np.ones_like(sequences.lengths), _SEQUENCES_AT_ONCE):
-        totals[group] = forward.sweep(sequences, group, model.start[None]).likelihoods
+        totals[group] = forward.sweep(sequences, group, model.start).likelihoods
     return totals
 
 
@@ -120,42 +133,44 @@ class Expectation:
             raise ValueError("The counts of a symbol must lie side by side.")
         self._counts, self._model, self._span = counts, model, min(span, _TOKENS_AT_ONCE)
         self._forward, states = _Forward(model), len(model.start)
+        # The n-th longest sequence pads at most an n-th of a run, so all padding stays within a harmonic sum of runs.
+        padding = _TOKENS_PER_RUN * _TOKENS_PER_RUN.bit_length()
         # The same buffers serve all groups, since fresh memory would cost as much as the arithmetic.
-        tokens = _TOKENS_AT_ONCE + self._span
-        self._symbols, self._beliefs = np.empty(tokens, np.intp), np.empty((tokens, states))
+        self._beliefs = np.empty((_TOKENS_AT_ONCE + self._span + padding, states))
+        self._surprises, self._smoothed = np.empty((2, _TOKENS_PER_RUN, states))
         # Scattered sums cost by the number of cells, and a complex cell holds two states.
-        cells = counts.emission.view(np.float64 if states % 2 else np.complex128)
-        self._cells, self._width = cells.reshape(-1), cells.shape[1]
-        self._columns = np.tile(np.arange(self._width), _TOKENS_COUNTED_AT_ONCE)
-
-    def _count_emissions(self, tokens: slice) -> None:
-        cells = (self._symbols[tokens] * self._width).repeat(self._width)
-        cells += self._columns[: len(cells)]
-        np.add.at(self._cells, cells, self._beliefs[tokens].view(self._cells.dtype).reshape(-1))
+        self._cell = np.float64 if states % 2 else np.complex128
+        self._columns = list(counts.emission.view(self._cell).T)
 
-    def _backward(self, running: list[int], later: np.ndarray) -> np.ndarray:
-        """Count the steps that were kept last, and return the first one's beliefs given all symbols.
+    def _backward(self, sweep: _Sweep, after: np.ndarray) -> np.ndarray:
+        """Count the steps of a ``sweep``, and return the first one's beliefs given all symbols.
 
-        ``later`` has such beliefs for the step after the last. How far they differ from what a step expected of them
+        ``after`` has such beliefs for the step after the last. How far they differ from what a step expected of them
         is all that the later symbols can tell it. So no emission is looked up again, and a belief's scale cancels out.
+        Padding begins with beliefs of zero and keeps them, so it adds nothing.
         """
-        transition = self._model.transition
-        moves, back = np.zeros_like(transition), transition.T.copy()
-        end = uncounted = sum(running)
-        for present in reversed(running):
-            belief, end = self._beliefs[end - present : end], end - present
-            going_on = belief[: len(later)]
-            surprise = going_on @ transition
-            np.divide(later, surprise, out=surprise)
-            moves += going_on.T @ surprise
-            going_on *= surprise @ back
-            later = belief
-            while uncounted - end >= _TOKENS_COUNTED_AT_ONCE:
-                self._count_emissions(slice(uncounted - _TOKENS_COUNTED_AT_ONCE, uncounted))
-                uncounted -= _TOKENS_COUNTED_AT_ONCE
-        self._count_emissions(slice(uncounted))
+        (running, _, last, runs), transition = sweep, self._model.transition
+        back, going_on = transition.T.copy(), last[: len(after)]
+        surprise = after / (going_on @ transition)
+        moves, beyond = going_on.T @ surprise, np.zeros_like(last)
+        going_on *= surprise @ back
+        for first, symbols, beliefs in reversed(runs):
+            flat, later = beliefs.reshape(symbols.size, -1), beyond[: running[first]]
+            surprises, smoothed = flat.dot(transition, self._surprises[: len(flat)]), self._smoothed[: len(flat)]
+            by_step = (part.reshape(beliefs.shape)[::-1] for part in (flat, surprises, smoothed))
+            for step, belief, surprise, given_all in zip(reversed(range(first, first + len(beliefs))), *by_step):
+                later = np.divide(later, surprise, surprise).dot(back, given_all)
+                later *= belief
+                if running[step + 1] < running[step]:
+                    ending = slice(running[step + 1], running[step])
+                    later[ending] = last[ending]
+            beyond[: len(later)] = later
+            moves += flat.T.dot(surprises)
+            rows = symbols.ravel().astype(np.intp)
+            for column, added in zip(self._columns, smoothed.view(self._cell).T):
+                np.add.at(column, rows, added)
         self._counts.transition[:] += moves * transition
-        return later
+        return beyond
 
     def add(self, sequences: Sequences) -> float:
         """Count ``sequences``, and return their log10 likelihood."""
@@ -164,15 +179,17 @@ class Expectation:
         stretches = [ordered.stretch(skipped, self._span) for skipped in range(0, ordered.lengths[0], self._span)]
         entering = [model.start[None].repeat(len(order), axis=0)]
         for stretch, following in pairwise(stretches):
-            sweep = self._forward.sweep(stretch, slice(len(following.lengths)), entering[-1])
-            entering.append(sweep.belief @ model.transition)
+            going_on = slice(len(following.lengths))
+            entering.append(self._forward.sweep(stretch, going_on, entering[-1][going_on]).last @ model.transition)
 
         likelihood, firsts = 0.0, np.empty((0, len(model.start)))
         for stretch, expected in zip(reversed(stretches), reversed(entering)):
             later, firsts = firsts, np.empty_like(expected)
-            for group in (slice(*bounds) for bounds in block_bounds(stretch.lengths, _TOKENS_AT_ONCE)):
-                sweep = self._forward.sweep(stretch, group, expected[group], (self._symbols, self._beliefs))
-                firsts[group] = self._backward(sweep.running, later[group])
+            # Very short sequences count as longer, so that one step of a group always fits in a run.
+            sizes = stretch.lengths.clip(min=_TOKENS_AT_ONCE // _TOKENS_PER_RUN)
+            for group in (slice(*bounds) for bounds in block_bounds(sizes, _TOKENS_AT_ONCE)):
+                sweep = self._forward.sweep(stretch, group, expected[group], self._beliefs)
+                firsts[group] = self._backward(sweep, later[group])
                 likelihood += sweep.likelihoods.sum()
         self._counts.start[:] += firsts.sum(axis=0)
         return likelihood

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricesift.llm import lm_scoring, queries
+from pricesift.llm import lm_scoring, markov, queries
 from pricesift.llm.lm_scoring import CorpusModel, MarkovTraining, fit_corpus_model, score_by_model, score_documents
 from pricesift.llm.markov import Expectation, Markov, Sequences, log10_likelihoods
 from pricesift.operators import skew
@@ -107,6 +107,21 @@ def test_counts_equal_the_textbook_recursions_however_rare_a_symbol_is(states, r
     assert log10_likelihoods(model, as_sequences(lists)) == pytest.approx(likelihoods, rel=1e-12)
 
 
+@pytest.mark.parametrize(("tokens_per_run", "tokens_at_once"), [(1, 8), (16, 64), (64, 64), (2**12, 2**19)])
+def test_sequences_count_together_as_they_do_alone(monkeypatch, tokens_per_run, tokens_at_once):
+    model, draw = random_model(4, 6), np.random.default_rng(1)
+    lists = [draw.integers(0, 6, length).tolist() for length in [*(64 // n + 1 for n in range(1, 99)), 150, 149, 100]]
+    alone, together = np.zeros((2, *np.vstack(model).shape))
+    one_by_one = Expectation(Markov.of_rows(alone), model, 1024)
+    likelihoods = [one_by_one.add(as_sequences([symbols])) for symbols in lists]
+
+    monkeypatch.setattr(markov, "_TOKENS_PER_RUN", tokens_per_run)
+    monkeypatch.setattr(markov, "_TOKENS_AT_ONCE", tokens_at_once)
+    total = Expectation(Markov.of_rows(together), model, 50).add(as_sequences(lists))
+    assert together == pytest.approx(alone, rel=1e-12) and total == pytest.approx(sum(likelihoods), rel=1e-12)
+    assert log10_likelihoods(model, as_sequences(lists)) == pytest.approx(likelihoods, rel=1e-12)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = [*ODD_DOCS, (10, "w" * 500), (5, "w" * 500)]
     table = with_clashes(docs_of(spark, docs), "row", "word", "score", "held_out", "count")
