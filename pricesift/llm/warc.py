@@ -21,12 +21,20 @@ from pricesift.llm.rows import map_rows, utf8
 from pricesift.llm.warc_records import Malformed, record_id
 from pricesift.operators.ordering import top_per_group
 from pricesift.operators.skew import join_hot_keys
-from pricesift.session import materialize
+from pricesift.session import materialize, sibling_session, small_table
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-WHOLE_FILE_BYTES = 2**27
-# Where a streamed file is cut into rows. That is inside a record's first line, so one that breaks off looks damaged.
-_CUT = b"ARC/1."
+# Where a file is cut into rows. Every plain record has these bytes, and gzipped data has them about every 64 KiB.
+_CUT = b"\r\n"
+# Hadoop's codec that claims an extension and then changes nothing, so that damage shows alike under any file name.
+_AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # The same setting, as the shaded Hadoop client that comes with Spark names it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
+# Only a record's length tells where the next begins, so a file cannot be split.
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "8t", "spark.sql.files.openCostInBytes": "8t"}
 _HEAD = (
     "file string, record_id string, record_type string, page_id bigint, url string, date string, refers_to string, "
     "content_type string, declared_digest string"
@@ -148,27 +156,29 @@ def _content(head: dict, block: bytes) -> dict:
     return {"payload": payload}
 
 
-def _pieces(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
-    """The ``content`` of each ``file``: in one row, or in consecutive rows of one task while Spark unzips it.
+def _pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bytes of each ``file`` of some ``size``, as the ``content`` of consecutive rows of one task."""
+    reader = sibling_session(spark, _ONE_TASK_PER_FILE).read.options(**_AS_STORED)
+    lines = reader.text(folder, lineSep=_CUT.decode(), recursiveFileLookup=True)
+    pieces = lines.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+    # A union belongs to the session of its first part, while the scan keeps the settings of its own.
+    return small_table(spark, [], "file string, size bigint, content binary").union(pieces)
 
-    A stream ends where its compression breaks. A file that yields nothing at all gets a piece that shows the damage.
-    """
-    file = F.col("_metadata.file_path").alias("file")
-    is_streamed = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > whole_file_bytes)
-    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    whole, large = listed.where(~is_streamed).select(file, "content"), listed.where(is_streamed).select(file)
-    if large.isEmpty():
-        return whole
-    text = spark.read.option("ignoreCorruptFiles", True).text(folder, lineSep=_CUT.decode(), recursiveFileLookup=True)
-    streamed = text.where(is_streamed).select(file, F.col("value").cast("binary"))
-    unreadable = materialize(large.join(streamed.select("file").distinct(), "file", "left_anti"))
-    return whole.union(streamed).union(unreadable.withColumn("content", F.lit(_CUT)))
+
+def _uncut(pieces: Iterable[dict]) -> Iterator[bytes]:
+    """A file's bytes. Only its size tells whether it ended at a cut."""
+    restored = 0
+    for index, piece in enumerate(pieces):
+        content = _CUT + piece["content"] if index else piece["content"]
+        restored += len(content)
+        yield content
+    if restored != piece["size"]:
+        yield _CUT
 
 
 def _files(pieces: Iterable[dict]) -> Iterator[tuple[str, Iterator[tuple[dict[str, str], bytes]]]]:
     for file, own in groupby(pieces, itemgetter("file")):
-        restored = (_CUT + piece["content"] if index else piece["content"] for index, piece in enumerate(own))
-        yield file, warc_records.read_records(restored)
+        yield file, warc_records.read_records(_uncut(own))
 
 
 def _origin(fields: dict[str, str]) -> str | None:
@@ -246,18 +256,17 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     return map_rows(checked, _joined, _RECORD)
 
 
-def read_archives(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per logical record of the folder's WARC files, plain or gzipped, with its fields and ``payload``.
 
     Segments may lie in any files and order, and a repeated segment counts once. Only segments are shuffled. A record
     that is incomplete or corrupt has a null payload and a ``problem``. A damaged file gives the records before the
     damage and one row that reports it.
 
-    A ``.gz`` file above ``whole_file_bytes``, as crawlers write them, is streamed record by record and may have any
-    size. Damage is reported alike, but a streamed record counts only once the next has begun or the file has ended
-    well. A task holds any other file as it is stored.
+    Every file is streamed through a task of its own, record by record and in the same way at any size. Its first bytes
+    tell whether it is gzipped, not its name.
     """
-    pieces = _pieces(spark, folder, whole_file_bytes)
+    pieces = _pieces(spark, folder)
     reassembled = _reassembled(map_rows(pieces, _telling_segments, _SEGMENT))
     return map_rows(pieces, _whole_records, _RECORD).unionByName(reassembled)
 

@@ -65,8 +65,7 @@ def test_each_record_is_a_gzip_member(spark, tmp_path, size):
     assert first.count(b"WARC/1.1") == 1 and first.endswith(b"\r\n0\r\n\r\n\r\n\r\n")
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
-def test_segments_in_any_order_and_with_faults(spark, tmp_path, whole_file_bytes):
+def test_segments_in_any_order_and_with_faults(spark, tmp_path):
     whole, gap, headless, endless, short, torn = map(segments_of, "whole gap headless endless short torn".split())
     forged = segments_of("forged", **{"WARC-Payload-Digest": "sha1:AAAA"})
     short[-1] = short[-1].replace(b"Total-Length: 10", b"Total-Length: 11")
@@ -76,7 +75,7 @@ def test_segments_in_any_order_and_with_faults(spark, tmp_path, whole_file_bytes
     (tmp_path / "cut.warc").write_bytes(record({"warc-record-id": "\r\n\tfolded"}, b"ok") + whole[0][:-6])
     (tmp_path / "strays.warc").write_bytes(b"".join(record({"WARC-Segment-Number": number}, b"x") for number in (1, 2)))
 
-    records = read_archives(spark, str(tmp_path), whole_file_bytes)
+    records = read_archives(spark, str(tmp_path))
     assert tuples(records.select("record_id", "payload", "problem")) == in_order(
         [
             ("whole", b"0123456789", None),
@@ -102,30 +101,34 @@ def test_an_origin_that_most_segments_claim_gathers_one_block_per_number(spark,
     assert final_plan(records).count("Exchange hashpartitioning") == 1
 
 
-def test_large_files_are_streamed_byte_for_byte(spark, tmp_path, configure):
-    configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
+def test_files_of_any_name_are_streamed_byte_for_byte_and_never_split(spark, tmp_path, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "50000"})
     draw = random.Random(0)
     payloads = {str(name): b"WARC/1.".join(draw.randbytes(size) for size in (name, 0, 3000)) for name in range(300)}
-    members = [gzip.compress(record({"WARC-Record-ID": name}, payload)) for name, payload in payloads.items()]
-    for index, own in enumerate((members[:100], members[100:])):
-        (tmp_path / f"{index}.warc.gz").write_bytes(b"".join(own))
-    found = read_archives(spark, str(tmp_path), 1000).select("record_id", "payload")
-    assert tuples(found) == in_order(payloads.items())
-
-    (tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-100])
-    [(file, problem)] = read_archives(spark, str(tmp_path), 1000).select("file", "problem").dropna().collect()
+    payloads |= {f"line ends {name}": bytes(draw.choices(b"\r\r\r\nx", k=200_000)) for name in range(4)}
+    records = [record({"WARC-Record-ID": name}, payload) for name, payload in payloads.items()]
+    forms = {"a.warc.gz": gzip.compress, "zipped.txt": gzip.compress, "b.warc": bytes, "plain.gz": bytes}
+    for index, (name, form) in enumerate(forms.items()):
+        (tmp_path / name).write_bytes(b"".join(map(form, records[index::4])))
+    found = read_archives(spark, str(tmp_path)).select("record_id", "payload")
+    assert tuples(found) == in_order(payloads.items()) and found.sparkSession is spark
+
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records))[:-100])
+    [(file, problem)] = read_archives(spark, str(tmp_path)).select("file", "problem").dropna().collect()
     assert file.endswith("/cut.warc.gz") and problem == "damaged_file"
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
-def test_cut_archives_give_the_same_rows_whether_streamed_or_not(spark, tmp_path, whole_file_bytes):
-    payloads = {str(name): random.Random(name).randbytes(3000) for name in range(5)}
-    archive = b"".join(gzip.compress(record({"WARC-Record-ID": name}, payload)) for name, payload in payloads.items())
-    (tmp_path / "late.warc.gz").write_bytes(archive[:-100])
-    (tmp_path / "early.warc.gz").write_bytes(archive[:11])
-    found = read_archives(spark, str(tmp_path), whole_file_bytes).select("record_id", "payload", "problem")
-    whole = [(name, payload, None) for name, payload in payloads.items()][:-1]
-    assert tuples(found) == in_order([*whole, *[(None, None, "damaged_file")] * 2])
+@pytest.mark.parametrize(("extension", "size"), [("warc.gz", 3000), ("txt", 3000), ("warc.gz", 2**21)])
+def test_cut_archives_give_the_same_rows_at_any_size_and_name(spark, tmp_path, extension, size):
+    payloads = {str(name): random.Random(name).randbytes(size) for name in range(5)}
+    members = [gzip.compress(record({"WARC-Record-ID": name}, payload), 1) for name, payload in payloads.items()]
+    (tmp_path / f"late.{extension}").write_bytes(b"".join(members)[:-100])
+    (tmp_path / f"early.{extension}").write_bytes(members[0][:11])
+    (tmp_path / f"between.{extension}").write_bytes(members[4] + members[0][:11])
+    (tmp_path / f"unended.{extension}").write_bytes(record({"WARC-Record-ID": "unended"}, b"")[:-2])
+    found = read_archives(spark, str(tmp_path)).select("record_id", "payload", "problem")
+    whole = [(name, payload, None) for name, payload in payloads.items()]
+    assert tuples(found) == in_order([*whole, *[(None, None, "damaged_file")] * 4])
 
 
 def test_chunks_with_extensions_and_trailers():
