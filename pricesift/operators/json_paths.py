@@ -97,7 +97,7 @@ def json_leaves(rows: DataFrame, name: str) -> DataFrame:
 
 
 def priced_leaves(pages: DataFrame) -> DataFrame:
-    """The ``json_leaves`` of the responses, each with its ``number`` and its page's ``id``, ``domain`` and ``price``."""
+    """The responses' ``json_leaves``, each with its ``number`` and its page's ``id``, ``domain`` and ``price``."""
     price = once(parse_price("price_user")).alias("price")
     leaves = json_leaves(pages.select("id", domain_or_empty(), price, "xhrs"), "xhrs")
     kind, value = F.col("value_type"), F.col("value")
