@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from pricesift.errors import InputError
 from pricesift.models.base import LAYOUT, Model
-from pricesift.models.network import Network, NetworkSettings
+from pricesift.models.network import Examples, Network, NetworkSettings
 from pricesift.models.perceptron import SOLVERS
 from pricesift.models.trees import BoostedClassifier, Boosting, balanced_bundles
 from pricesift.operators.sampling import TRAIN, part
@@ -73,7 +73,8 @@ class NetworkGrid:
     @staticmethod
     def fitter(rows: DataFrame) -> Callable[[NetworkSettings], Model]:
         """A function that fits one point to the train side of ``rows``."""
-        return lambda settings: Network.fit(part(rows, TRAIN), LAYOUT, settings).network
+        examples = Examples.of(part(rows, TRAIN), LAYOUT)
+        return lambda settings: Network.fit_examples(examples, settings).network
 
     @staticmethod
     def logged_as(settings: NetworkSettings) -> dict[str, Any]:

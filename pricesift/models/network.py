@@ -1,6 +1,9 @@
 """Neural match classifiers, trained data-parallel.
 
 Spark ML's own perceptron offers no class weights, shop vectors or validation loss.
+
+Training reads its input once per pass. Equal rows are therefore merged into weighted bundles first, which have the
+same loss and gradient as the rows that they stand for.
 """
 
 import math
@@ -18,7 +21,11 @@ from pricesift.models.perceptron import ACTIVATIONS, SOLVERS, Architecture
 from pricesift.models.shard_passes import Descent, Shards, State
 from pricesift.operators.sampling import LABEL, SEED, TEST, TRAIN, VALIDATION, draw
 from pricesift.operators.skew import look_up
+from pricesift.session import work_folder
+from pricesift.sources.tables import write_parquet
 
+# A bundle holds at most this share of the fitted rows, rounded up, so common rows still turn up in many mini-batches.
+BUNDLE_SHARE = 2**-18
 _SIDES = [TRAIN, VALIDATION, TEST]
 
 
@@ -28,7 +35,7 @@ class NetworkSettings:
 
     Training ends once ``patience`` passes in a row have failed to lower the best loss by more than ``tolerance``.
     After each such pass, the learning rate shrinks by the factor ``rate_decay``. Shards are averaged after every
-    ``shard_rows`` rows of their own, however large the training set is.
+    ``shard_rows`` rows of their own, however large the training set is. A bundle of equal rows counts as one.
     """
 
     hidden: tuple[int, ...]
@@ -72,6 +79,68 @@ def _balanced_mean(sums: np.ndarray, counts: np.ndarray) -> float | None:
     return float(np.mean(sums[counts > 0] / counts[counts > 0])) if counts.any() else None
 
 
+def _standardised(features: FeatureSet, centres: list[float], spreads: list[float], *more: Column) -> Column:
+    scaled = zip(_compressed(features), centres, spreads)
+    return F.array(*((value - centre) / spread for value, centre, spread in scaled), *more).cast("array<float>")
+
+
+def _bundles(groups: DataFrame, keys: list[str], largest: int) -> tuple[DataFrame, int]:
+    """Groups of ``count`` equal rows as bundles with a ``size`` and a random ``ticket``, and how many are fitted."""
+    groups = groups.withColumn("parts", F.ceil(F.col("count") / largest))
+    bundles = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        *keys, F.expr("(count + part) DIV parts").alias("size"), F.xxhash64(F.lit(SEED), *keys, "part").alias("ticket")
+    )
+    return bundles, groups.where("cell < 2").agg(F.sum("parts")).first()[0]
+
+
+@dataclass(frozen=True)
+class Examples:
+    """A split as networks read it, which several fits may share.
+
+    Of the ``bundles`` of train and validation rows, ``fitted`` are learned from. ``counts`` has the rows of each side
+    by label.
+    """
+
+    features: FeatureSet
+    bundles: DataFrame
+    fitted: int
+    counts: np.ndarray
+    centres: list[float]
+    spreads: list[float]
+    shops: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: FeatureSet, with_shops: bool = False) -> "Examples":
+        """Bundle the rows of a split, and scale their features to its train side."""
+        side = (F.array_position(F.lit(_SIDES), F.col("split")) - 1).cast("int")
+        shop, shops = (F.col("shop_index"), F.max("shop_count")) if with_shops else (F.lit(0), F.lit(1))
+        rows = rows.withColumns({"shop": shop, "cell": 2 * side + F.col(LABEL)})
+        keys, cell = [*features.columns, "shop", "cell"], F.col("cell")
+        groups = rows.groupBy(*keys).agg(F.count("*").alias("count"), shops.alias("shops"))
+        groups = write_parquet(groups, work_folder(rows.sparkSession, "equal-rows"))
+
+        weight = F.when(cell < 2, F.col("count"))
+        counts, sums, squares, shop_count = groups.agg(
+            F.array(*(F.zeroifnull(F.sum(F.when(cell == number, F.col("count")))) for number in range(6))),
+            F.array(*(F.sum(weight * value) for value in _compressed(features))),
+            F.array(*(F.sum(weight * value * value) for value in _compressed(features))),
+            F.max("shops"),
+        ).first()
+        if not (total := sum(counts[:2])):
+            raise InputError("There are no rows to train on.")
+        centres = [each / total for each in sums]
+        # A floor under the spread keeps constant and very rare features from being blown up.
+        spreads = [math.sqrt(max(square / total - centre**2, 0.25**2)) for square, centre in zip(squares, centres)]
+
+        if (largest := math.ceil(total * BUNDLE_SHARE)) > 1:
+            bundles, fitted = _bundles(groups, keys, largest)
+        else:
+            bundles, fitted = rows.withColumns({"size": F.lit(1), "ticket": draw("row_id", "shard")}), total
+        inputs = _standardised(features, centres, spreads).alias("inputs")
+        bundles = bundles.where(cell < 4).select(inputs, "shop", "cell", "size", "ticket")
+        return cls(features, bundles, fitted, np.reshape(counts, (3, 2)), centres, spreads, shop_count)
+
+
 @dataclass
 class Network(Model):
     """A fitted network. ``centres`` and ``spreads`` standardise its compressed features."""
@@ -90,10 +159,6 @@ class Network(Model):
     def _layers(self) -> np.ndarray:
         return self.weights[: self.weights.size - self.shop_vectors.size]
 
-    def _inputs(self, *more: Column) -> Column:
-        scaled = zip(_compressed(self.features), self.centres, self.spreads)
-        return F.array(*((value - centre) / spread for value, centre, spread in scaled), *more).cast("array<float>")
-
     def _score(self, rows: DataFrame) -> DataFrame:
         """Shop vectors are looked up like any other table, so only the layers travel with the tasks."""
         names = [f"_shop_{dimension}" for dimension in range(self.architecture.shop_dimensions)]
@@ -114,7 +179,8 @@ class Network(Model):
             precise = dense.probabilities(layers, matrix, np.zeros(len(matrix), int))
             return pa.array(precise.astype(np.float32).astype(np.float64))
 
-        return rows.withColumn("proba", probability(self._inputs(*map(F.zeroifnull, names)))).drop(*names)
+        inputs = _standardised(self.features, self.centres, self.spreads, *map(F.zeroifnull, names))
+        return rows.withColumn("proba", probability(inputs)).drop(*names)
 
     def _save_state(self, spark: SparkSession, folder: str) -> None:
         state = {
@@ -131,46 +197,25 @@ class Network(Model):
         shape = NetworkSettings(**params).architecture(features, state.shops)
         return cls(features, params, shape, state.centres, state.spreads, np.frombuffer(state.weights, np.float32))
 
-    @classmethod
-    def _untrained(
-        cls, rows: DataFrame, features: FeatureSet, settings: NetworkSettings
-    ) -> tuple["Network", np.ndarray]:
-        """A network scaled to the rows that will be fitted, and the row counts by side and label."""
-        fitted = [F.when(F.col("side") == 0, value) for value in _compressed(features)]
-        cell = 2 * F.col("side") + F.col(LABEL)
-        counts, centres, spreads, shop_count = rows.agg(
-            F.array(*(F.count_if(cell == number) for number in range(6))),
-            F.array(*map(F.avg, fitted)),
-            F.array(*map(F.stddev_pop, fitted)),
-            F.max("shop_count") if settings.shop_dimensions else F.lit(1),
-        ).first()
-        if not any(counts[:2]):
-            raise InputError("There are no rows to train on.")
-        shape = settings.architecture(features, shop_count)
-        # A floor under the spread keeps constant and very rare features from being blown up.
-        spreads = [max(spread, 0.25) for spread in spreads]
-        weights = shape.initial_weights(np.random.default_rng(SEED))
-        return cls(features, asdict(settings), shape, centres, spreads, weights), np.reshape(counts, (3, 2))
-
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet, settings: NetworkSettings) -> "Fit":
         """Learn from the ``train`` rows of a split, with both labels given the same total weight.
 
         Training watches the loss of the ``validation`` rows, or of the train rows if there are none.
         """
-        rows = rows.withColumn("side", (F.array_position(F.lit(_SIDES), F.col("split")) - 1).cast("int"))
-        network, counts = cls._untrained(rows, features, settings)
-        examples = rows.where(F.col("split") != TEST).select(
-            network._inputs().alias("inputs"),
-            (F.col("shop_index") if settings.shop_dimensions else F.lit(0)).alias("shop"),
-            (2 * F.col("side") + F.col(LABEL)).alias("cell"),
-            draw("row_id", "shard").alias("ticket"),
-        )
-        fitted_rows = int(counts[0].sum())
-        shard_count = math.ceil(fitted_rows / settings.shard_rows)
-        shards = Shards(examples, shard_count, math.ceil(fitted_rows / shard_count / settings.batch_size))
-
-        label_weights = (fitted_rows / 2 / np.maximum(counts[0], 1)).astype(np.float32)
+        return cls.fit_examples(Examples.of(rows, features, settings.shop_dimensions > 0), settings)
+
+    @classmethod
+    def fit_examples(cls, examples: Examples, settings: NetworkSettings) -> "Fit":
+        """``fit``, on rows that are already prepared."""
+        shape = settings.architecture(examples.features, examples.shops)
+        weights = shape.initial_weights(np.random.default_rng(SEED))
+        network = cls(examples.features, asdict(settings), shape, examples.centres, examples.spreads, weights)
+        fitted, counts = examples.fitted, examples.counts
+        shard_count = math.ceil(fitted / settings.shard_rows)
+        shards = Shards(examples.bundles, shard_count, math.ceil(fitted / shard_count / settings.batch_size))
+
+        label_weights = (fitted / 2 / np.maximum(counts[0], 1)).astype(np.float32)
         layers, vectors = network._layers()[None], network.shop_vectors[:, None]
         state = State(np.pad(layers, ((0, 2), (0, 0))), np.pad(vectors, ((0, 0), (0, 2), (0, 0))))
         schedule = settings.solver, settings.alpha, settings.batch_size, label_weights, settings.learning_rate
