@@ -16,10 +16,15 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-# Each activation, and its slope in terms of its own output.
+def _tanh_slope(output: np.ndarray) -> np.ndarray:
+    squares = np.square(output)
+    return np.subtract(1, squares, out=squares)
+
+
+# Each activation, which may overwrite its input, and its slope in terms of its own output.
 ACTIVATIONS = {
-    "tanh": (np.tanh, lambda output: 1 - np.square(output)),
-    "relu": (lambda values: np.maximum(values, 0), lambda output: output > 0),
+    "tanh": (lambda values: np.tanh(values, out=values), _tanh_slope),
+    "relu": (lambda values: np.maximum(values, 0, out=values), lambda output: output > 0),
     "logistic": (_logistic, lambda output: output * (1 - output)),
 }
 
@@ -51,16 +56,20 @@ class Architecture:
 
     def unpack(self, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Views of each layer's matrix, whose last row is its bias, and of the shop vectors."""
-        *layers, vectors = np.split(weights, np.cumsum([(rows + 1) * columns for rows, columns in self._shapes]))
-        matrices = [layer.reshape(-1, columns) for layer, (_, columns) in zip(layers, self._shapes)]
-        return matrices, vectors.reshape(self.shops, self.shop_dimensions)
+        matrices, start = [], 0
+        for rows, columns in self._shapes:
+            matrices.append(weights[start : start + (rows + 1) * columns].reshape(-1, columns))
+            start += matrices[-1].size
+        return matrices, weights[start:].reshape(self.shops, self.shop_dimensions)
 
     def _activations(self, weights: np.ndarray, inputs: np.ndarray, shops: np.ndarray) -> list[np.ndarray]:
         (*hidden, output), vectors = self.unpack(weights)
-        activations = [np.hstack([inputs, vectors[shops]])]
+        activations = [np.hstack([inputs, vectors[shops]]) if self.shop_dimensions else inputs]
         activate, _ = ACTIVATIONS[self.activation]
         for layer in hidden:
-            activations.append(activate(activations[-1] @ layer[:-1] + layer[-1]))
+            sums = activations[-1] @ layer[:-1]
+            sums += layer[-1]
+            activations.append(activate(sums))
         return [*activations, _logistic(activations[-1] @ output[:-1] + output[-1])]
 
     def probabilities(self, weights: np.ndarray, inputs: np.ndarray, shops: np.ndarray) -> np.ndarray:
@@ -88,26 +97,38 @@ class Architecture:
         pieces = []
         for depth in reversed(range(len(layers))):
             pieces[:0] = [(activations[depth].T @ error).ravel(), error.sum(axis=0)]
-            error = error @ layers[depth][:-1].T
+            if depth or self.shop_dimensions:
+                # A matrix product over a single column is several times slower than the same plain product.
+                error = (np.multiply if error.shape[1] == 1 else np.matmul)(error, layers[depth][:-1].T)
             if depth:
                 error *= slope(activations[depth])
 
-        present, row_shop = np.unique(shops, return_inverse=True)
-        per_shop = np.zeros((len(present), self.shop_dimensions), weights.dtype)
-        np.add.at(per_shop, row_shop, error[:, self.inputs :])
         first_vector = weights.size - vectors.size
-        positions = first_vector + np.add.outer(present * self.shop_dimensions, np.arange(self.shop_dimensions))
-        per_layer = np.concatenate(pieces) + alpha / len(labels) * weights[:first_vector]
-        return [(slice(first_vector), per_layer), (positions.ravel(), per_shop.ravel())]
+        per_layer = np.concatenate(pieces)
+        if alpha:
+            per_layer += alpha / len(labels) * weights[:first_vector]
+        if not self.shop_dimensions:
+            return [(slice(first_vector), per_layer)]
+
+        def entries(numbers: np.ndarray) -> np.ndarray:
+            return np.add.outer(numbers * self.shop_dimensions, np.arange(self.shop_dimensions)).ravel()
+
+        present, row_shop = np.unique(shops, return_inverse=True)
+        per_shop = np.zeros(len(present) * self.shop_dimensions, weights.dtype)
+        np.add.at(per_shop, entries(row_shop), error[:, self.inputs :].ravel())
+        return [(slice(first_vector), per_layer), (first_vector + entries(present), per_shop)]
 
 
 def _adam(state: np.ndarray, positions: slice | np.ndarray, gradient: np.ndarray, step: int, rate: float) -> None:
     """Update the rows of ``state``, which are weights, momentum and variance, after Kingma and Ba (2015)."""
-    weights, momentum, variance = state
-    momentum[positions] += (1 - _MOMENTUM_DECAY) * (gradient - momentum[positions])
-    variance[positions] += (1 - _VARIANCE_DECAY) * (np.square(gradient) + _VARIANCE_FLOOR - variance[positions])
+    weights, momentum, variance = own = [row[positions] for row in state]
+    momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
+    variance += (1 - _VARIANCE_DECAY) * (np.square(gradient) + _VARIANCE_FLOOR - variance)
     unbiased_rate = rate * (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM_DECAY**step)
-    weights[positions] -= unbiased_rate * momentum[positions] / np.sqrt(variance[positions])
+    weights -= unbiased_rate * momentum / np.sqrt(variance)
+    if not isinstance(positions, slice):
+        for row, values in zip(state, own):
+            row[positions] = values
 
 
 def _sgd(state: np.ndarray, positions: slice | np.ndarray, gradient: np.ndarray, step: int, rate: float) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pricesift.models import network as networks
 from pricesift.models.base import LAYOUT
+from pricesift.models.grids import NetworkGrid
 from pricesift.models.network import Network, NetworkSettings
 from pricesift.models.shard_passes import Shards
 
@@ -52,6 +53,20 @@ def test_a_pass_over_few_layouts_is_bounded_and_measures_every_row(spark, dealt)
     assert train.groupby("depth").proba.first().tolist() == pytest.approx(ideal.tolist(), abs=0.03)
 
 
+def test_all_points_of_a_grid_share_one_scan_of_the_rows(spark, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(networks, "BUNDLE_SHARE", 2**-8)
+    rows, read = layouts(spark, 5000).where("split = 'train'"), spark.sparkContext.accumulator(0)
+    grid = NetworkGrid(hidden=[(4,)], activation=["tanh"], alpha=[0.0], learning_rate=[0.01], max_passes=[1])
+    fit = grid.fitter(rows.mapInArrow(counted, rows.schema))
+    assert [fit(settings).params["solver"] for settings in grid.points()] == ["adam", "sgd"]
+    assert read.value == rows.count()
+
+
 def test_bundles_do_not_depend_on_how_rows_are_stored(spark, monkeypatch):
     monkeypatch.setattr(networks, "BUNDLE_SHARE", 2**-8)
     rows, settings = layouts(spark, 5000), NetworkSettings(hidden=(4,), max_passes=1, shard_rows=100)
