@@ -32,6 +32,14 @@ def test_a_pass_in_waves_gets_further_and_reports_the_loss_of_its_own_network(ei
     assert in_three_waves.train_loss == pytest.approx(losses.groupby(scored.match_with_user).mean().mean(), rel=1e-4)
 
 
+def test_more_shards_take_a_pass_further_without_any_setting(eight_shards):
+    rows, features, settings = eight_shards
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(3))))
+    _, [of_one_copy], _ = Network.fit(rows, features, settings)
+    _, [of_four_copies], _ = Network.fit(copies.withColumn("row_id", F.expr("4 * row_id + copy")), features, settings)
+    assert of_four_copies.train_loss < of_one_copy.train_loss - 0.01
+
+
 def test_joined_shop_vectors_give_the_same_waves(eight_shards, configure, monkeypatch):
     configure({SHARDS_PER_WAVE_SETTING: "4"})
     sent, [sent_pass], _ = Network.fit(*eight_shards)
