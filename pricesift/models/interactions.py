@@ -18,22 +18,23 @@ import pyarrow as pa
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
 from pricesift.functions.evaluation import once
 from pricesift.models.base import TEXT_SIGNS, FeatureSet, Model
+from pricesift.models.factor_passes import Blocks, Parameters
 from pricesift.models.grouped_logistic import fit_by_group
 from pricesift.operators.metrics import classification_metrics, named
 from pricesift.operators.sampling import LABEL, SEED, oversample
 from pricesift.operators.shops import domain_encoding, with_shop_one_hot
 from pricesift.operators.skew import look_up
-from pricesift.session import map_concurrently, materialize, task_count, work_folder
+from pricesift.session import map_concurrently, materialize, work_folder
 from pricesift.sources.files import Folder
 from pricesift.sources.tables import write_parquet
 
-ROWS_PER_TASK = (10_000, 2_000_000)
 # Spark sends all parameters to every executor in each pass. With 16 factors, this allows for a million domains.
 MOST_PARAMETER_BYTES = 2**27
 # How firmly an added shop is held to the general rule. The more rows it has, the less that counts.
@@ -88,6 +89,36 @@ def _with_inputs(rows: DataFrame, domains: DataFrame, features: FeatureSet) -> D
     return assembler.transform(encoded).drop(*signs, "shop_index", "shop_one_hot")
 
 
+def _fit_machine(cells: DataFrame, domains: DataFrame, settings: Factorisation) -> FMClassificationModel:
+    """The machine that Spark ML would fit to ``count`` copies of each of ``cells``."""
+    # Without a pass, Spark only checks the settings and draws the starting factors.
+    untrained = FMClassifier(
+        labelCol=LABEL,
+        factorSize=settings.factors,
+        maxIter=0,
+        stepSize=settings.learning_rate,
+        regParam=settings.penalty,
+        miniBatchFraction=settings.row_share,
+        seed=SEED,
+    ).fit(_with_inputs(cells.limit(1), domains, TEXT_SIGNS))
+    start = Parameters(untrained.intercept, np.column_stack([untrained.linear.toArray(), untrained.factors.toArray()]))
+
+    examples = look_up(cells, domains, ["domain"]).select(
+        F.coalesce("shop_index", F.lit(-1)).alias("shop"),
+        F.col(LABEL).alias("label"),
+        F.col("count").alias("copies"),
+        *(sign.alias(name) for name, sign in zip(TEXT_SIGNS.columns, _signs(TEXT_SIGNS))),
+    )
+    schedule = settings.passes, settings.learning_rate, settings.penalty, settings.row_share
+    intercept, by_input = Blocks(examples, list(TEXT_SIGNS.columns)).descend(start, *schedule)
+
+    factors = DenseMatrix(len(by_input), settings.factors, by_input[:, 1:].ravel(), isTransposed=True)
+    # This constructor has no counterpart in Python.
+    kind = "org.apache.spark.ml.classification.FMClassificationModel"
+    fitted = untrained._new_java_obj(kind, untrained.uid, intercept, DenseVector(by_input[:, 0]), factors)
+    return untrained._copyValues(FMClassificationModel(fitted), {untrained.maxIter: settings.passes})
+
+
 @dataclass
 class ShopInteractions(Model):
     """The ``machine``'s inputs are the features in order, and then the ``domains`` by their ``shop_index``.
@@ -102,30 +133,19 @@ class ShopInteractions(Model):
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: Factorisation = Factorisation()) -> "ShopInteractions":
-        """Fit labelled rows with a ``row_id``. Spark's machine ignores weights, so copies make the labels level.
+        """Fit labelled rows with a ``row_id``. Copies make the labels level, and count as weights.
 
         The machine takes as many of the largest domains as can be broadcast, and all others are added afterwards.
         """
         examples = oversample(rows.select("row_id", "domain", LABEL, *TEXT_SIGNS.columns))
-        if not (count := examples.count()):
+        cells = materialize(examples.groupBy("domain", LABEL, *TEXT_SIGNS.columns).count())
+        if cells.isEmpty():
             raise InputError("There are no rows to train on.")
         spark, folder = rows.sparkSession, work_folder(rows.sparkSession, "interactions")
         room = MOST_PARAMETER_BYTES // (8 * (settings.factors + 1))
         domains = write_parquet(domain_encoding(rows, settings.min_domain_rows, room), f"{folder}/domains")
 
-        ordered = examples.repartition(task_count(count, ROWS_PER_TASK), "row_id", "copy_no")
-        ordered = materialize(ordered.sortWithinPartitions("row_id", "copy_no"))
-        machine = FMClassifier(
-            labelCol=LABEL,
-            factorSize=settings.factors,
-            maxIter=settings.passes,
-            stepSize=settings.learning_rate,
-            regParam=settings.penalty,
-            miniBatchFraction=settings.row_share,
-            seed=SEED,
-        )
-        # A fresh model's training summary holds the session, which cannot be sent to tasks. A loaded one has none.
-        machine.fit(_with_inputs(ordered, domains, TEXT_SIGNS)).write().session(spark).save(f"{folder}/machine")
+        _fit_machine(cells, domains, settings).write().session(spark).save(f"{folder}/machine")
         model = cls.load_state(spark, folder, TEXT_SIGNS, asdict(settings))
         return model.with_shops(rows) if domains.count() == room else model
 
