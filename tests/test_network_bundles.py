@@ -9,6 +9,7 @@ from pricesift.models.base import LAYOUT
 from pricesift.models.grids import NetworkGrid
 from pricesift.models.network import Network, NetworkSettings
 from pricesift.models.shard_passes import Shards
+from pricesift.operators.features import FLAGGED_TAGS
 
 
 def layouts(spark, count: int):
@@ -17,6 +18,8 @@ def layouts(spark, count: int):
     columns = dict.fromkeys(LAYOUT.columns, F.lit(0)) | {
         "row_id": F.col("id"),
         "depth": depth,
+        # A tag for each depth lets even a tiny network give every layout its own probability.
+        **{f"tag_is_{tag}": (depth == number).cast("int") for number, tag in enumerate(FLAGGED_TAGS, 1)},
         "match_with_user": (F.col("id") % 10 <= depth).cast("int"),
         "split": F.when(F.col("id") % 7 == 0, "validation").otherwise("train"),
     }
