@@ -4,7 +4,7 @@ Walking a page's markup and JSON runs in Python, over Arrow batches. It shuffles
 texts cross into the worker: the page's other columns stay in the JVM and pass through.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,6 +22,8 @@ from pricesift.operators.responses import price_leaves
 
 HTML = "html"
 XHRS = "xhrs"
+# As Python objects, candidates take many times their size in Arrow, so they are packed whenever this many wait.
+CANDIDATES_PER_PACK = 4096
 
 _TEXT, _INT = pa.string(), pa.int32()
 _CANDIDATES = pa.list_(
@@ -29,25 +31,32 @@ _CANDIDATES = pa.list_(
 )
 
 
-def texts_of(column: pa.Array) -> list[str]:
-    """A string column's values, with '' for null. Spark strings may hold invalid UTF-8, which is replaced."""
-    return [value.decode(errors="replace") if value else "" for value in column.cast(pa.large_binary()).to_pylist()]
+def texts_of(column: pa.Array) -> Iterator[str]:
+    """A string column's values one at a time, with '' for null. Invalid UTF-8, which Spark allows, is replaced."""
+    return ((value.as_py() or b"").decode(errors="replace") for value in column.cast(pa.large_binary()))
+
+
+def _packed(found: list[tuple], page_ends: list[int]) -> pa.Array:
+    fields = list(_CANDIDATES.value_type)
+    columns = [pa.array(list(map(itemgetter(index), found)), field.type) for index, field in enumerate(fields)]
+    return pa.ListArray.from_arrays(page_ends, pa.StructArray.from_arrays(columns, fields=fields))
 
 
 @on_arrow_batches(_CANDIDATES)
 def find_candidates(content_html: pa.Array, xhrs: pa.Array) -> pa.Array:
     """Each page's list of candidates: those of its markup, then those of its JSON responses."""
     decoder = make_decoder()
-    found, page_ends = [], [0]
+    packs, found, page_ends = [], [], [0]
     for (markup, root), responses in zip(with_roots(texts_of(content_html)), texts_of(xhrs)):
         if markup:
             found += [(text, at.tag, at.css_class, at.depth, None) for text, at in digit_texts(markup, root)]
         if responses:
             found += [(text, None, None, None, path) for text, path in price_leaves(responses, decoder)]
         page_ends.append(len(found))
-    fields = list(_CANDIDATES.value_type)
-    columns = [pa.array(list(map(itemgetter(index), found)), field.type) for index, field in enumerate(fields)]
-    return pa.ListArray.from_arrays(page_ends, pa.StructArray.from_arrays(columns, fields=fields))
+        if len(found) >= CANDIDATES_PER_PACK:
+            packs.append(_packed(found, page_ends))
+            found, page_ends = [], [0]
+    return pa.concat_arrays([*packs, _packed(found, page_ends)])
 
 
 def source_of(candidate: Column) -> Column:
