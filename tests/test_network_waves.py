@@ -1,5 +1,7 @@
 """Training in waves of shards: what a pass gains by them, and what they leave unchanged."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from pricesift.errors import InputError
 from pricesift.jobs import training
 from pricesift.models.base import BASIC
-from pricesift.models.network import Network, NetworkSettings
+from pricesift.models.network import Examples, Network, NetworkSettings
 from pricesift.models.shard_passes import SHARDS_PER_WAVE_SETTING
 from pricesift.operators import skew
 from pricesift.session import materialize
@@ -49,6 +51,21 @@ def test_joined_shop_vectors_give_the_same_waves(eight_shards, configure, monkey
     assert joined_pass.train_loss == pytest.approx(sent_pass.train_loss, rel=1e-5)
 
 
+def test_further_passes_plan_no_further_queries(spark, eight_shards, configure):
+    def queries_so_far() -> int:
+        return spark.range(1)._jdf.queryExecution().id()
+
+    def queries_of(passes: int) -> int:
+        before = queries_so_far()
+        assert len(Network.fit_examples(examples, replace(settings, max_passes=passes)).curve) == passes
+        return queries_so_far() - before
+
+    rows, features, settings = eight_shards
+    configure({SHARDS_PER_WAVE_SETTING: "4"})
+    examples = Examples.of(rows, features, with_shops=True)
+    assert queries_of(1) == queries_of(3)
+
+
 def test_a_wave_needs_a_shard(eight_shards, configure):
     configure({SHARDS_PER_WAVE_SETTING: "0"})
     with pytest.raises(InputError, match="at least 1"):
