@@ -39,7 +39,7 @@ from pricesift.operators.sampling import (
     split_shops_and_pages,
 )
 from pricesift.operators.shops import shop_encoding, with_shop_index
-from pricesift.session import map_concurrently, materialize, run_concurrently, small_table, spread
+from pricesift.session import map_concurrently, materialize, run_concurrently, small_table, spread, work_folder
 from pricesift.sources import training_log
 from pricesift.sources.ledger import new_version, publishing
 from pricesift.sources.tables import TABLES, read_pages, read_table, require_columns, write_csv, write_parquet
@@ -215,7 +215,8 @@ def train_shop_interactions(
     means in each shop is stored beside the model, as the table shop_effects.
     """
     labelled = text_training_set(read_pages(spark, pages, *PAGE_COLUMNS)).drop("value_clean")
-    rows = split_shops_and_pages(materialize(labelled))
+    # Splitting and balancing scan the rows a dozen times for a column or two, which Parquet can read on their own.
+    rows = split_shops_and_pages(write_parquet(labelled, work_folder(spark, "labelled")))
     train = part(rows, TRAIN).withColumn("row_id", F.xxhash64("raw_data_id", "cand_ord"))
     model = ShopInteractions.fit(train, settings)
     test, unseen = map_concurrently(spark, lambda side: assess_rows(model.score(part(rows, side))), (TEST, UNSEEN))
@@ -235,7 +236,8 @@ def add_shops(spark: SparkSession, model: str, pages: str, models: str, grid: Pe
     if not isinstance(before, ShopInteractions):
         raise InputError(f"Shops can be added only to a model of shop interactions, and {source} is {before.kind}.")
     labelled = text_training_set(read_pages(spark, pages, *PAGE_COLUMNS)).drop("value_clean")
-    rows = split_pages(materialize(before.beyond_machine(labelled)), HOLD_OUT_WITH_VALIDATION)
+    of_new_shops = write_parquet(before.beyond_machine(labelled), work_folder(spark, "labelled"))
+    rows = split_pages(of_new_shops, HOLD_OUT_WITH_VALIDATION)
     after = before.with_validated_shops(part(rows, TRAIN), part(rows, VALIDATION), grid)
     both = materialize(after.score(before.score(rows).withColumnRenamed("proba", "proba_before")))
 

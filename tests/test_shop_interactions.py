@@ -14,6 +14,7 @@ from pricesift.models import interactions
 from pricesift.models.interactions import Factorisation, PenaltyGrid
 from pricesift.models.scoring import PageScorer
 from pricesift.models.store import load_model
+from pricesift.operators.sampling import split_shops_and_pages
 from tests.helpers import dicts, write_table
 
 
@@ -61,6 +62,16 @@ def test_known_shops_are_told_apart_and_all_others_score_alike(spark, trained):
     assert {row.domain: row.effect > 0 for row in effects} == {d: int(d[4:-8]) % 2 == 0 for d in rows.domain[is_known]}
 
 
+def test_splitting_reads_only_the_columns_that_it_needs(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.select("domain").explain()
+        return split_shops_and_pages(rows)
+
+    monkeypatch.setattr(training, "split_shops_and_pages", explained)
+    training.train_shop_interactions(spark, opposite_shops(tmp_path), tmp_path / "models", Factorisation(passes=1))
+    assert "ReadSchema: struct<domain:string>" in capsys.readouterr().out
+
+
 def test_the_saved_model_gives_the_sum_over_all_pairs_of_inputs(spark, trained):
     rows, report = trained
     model = load_model(spark, report["model"])
