@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricesift.functions.evaluation import on_arrow_batches, once
+from pricesift.functions.evaluation import on_arrow_batches, once, release_freed_memory
 from pricesift.functions.json_decoding import make_decoder
 from pricesift.functions.numbers import flag
 from pricesift.functions.prices import parse_price
@@ -45,6 +45,7 @@ def _packed(found: list[tuple], page_ends: list[int]) -> pa.Array:
 @on_arrow_batches(_CANDIDATES)
 def find_candidates(content_html: pa.Array, xhrs: pa.Array) -> pa.Array:
     """Each page's list of candidates: those of its markup, then those of its JSON responses."""
+    release_freed_memory()
     decoder = make_decoder()
     packs, found, page_ends = [], [], [0]
     for (markup, root), responses in zip(with_roots(texts_of(content_html)), texts_of(xhrs)):
