@@ -11,14 +11,16 @@ The sample only steers where the work is done. The result does not depend on it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricesift.functions.evaluation import release_freed_memory
 from pricesift.operators.boxes import Boxes
 from pricesift.operators.features import BASIC_FEATURES
 from pricesift.operators.ordering import top_per_group
@@ -30,6 +32,7 @@ NEIGHBOURS = 3
 # The fewest and the most training points that a cell aims for, and likewise the queries of a task.
 CELL_SIZES = (8_000, 250_000)
 QUERIES_PER_TASK = (8_000, 250_000)
+QUERIES_PER_SEARCH = 30_000
 SAMPLE_PER_CELL = 256
 # No more than about this many vectors of each side are collected. Those of the points, 32 MB, go to every task.
 SAMPLE_LIMIT = 1_000_000
@@ -101,19 +104,50 @@ def _plan_routes(vectors: DataFrame, k: int, exact: bool) -> _Router:
     return router
 
 
-def _search_cell(cell: pa.Table, k: int) -> pa.Table:
-    """The queries among a task's rows, each with its ``neighbours`` among the task's points."""
-    queries = cell.filter(cell["row_id"].is_null()).select(BASIC_FEATURES)
-    points = cell.filter(cell["row_id"].is_valid()).sort_by("row_id")
+def _in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, about ``QUERIES_PER_SEARCH`` at a time."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (rows := rows + len(batch)) >= QUERIES_PER_SEARCH:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.concat_batches(waiting)
+
+
+def _answered(queries: pa.RecordBatch, boxes: Boxes, points: pa.RecordBatch, k: int) -> pa.RecordBatch:
     found = min(k, len(points))
-    matches = Boxes(_vectors(points)).nearest(_vectors(queries), k)[:, :found].ravel()
+    matches = boxes.nearest(_vectors(queries), k)[:, :found].ravel()
     matched = points.take(matches.imag.astype(np.int64))
     entries = pa.StructArray.from_arrays(
-        [pa.array(matches.real), matched["row_id"].combine_chunks(), matched[LABEL].combine_chunks()],
-        ["squared_distance", "row_id", "label"],
+        [pa.array(matches.real), matched["row_id"], matched[LABEL]], ["squared_distance", "row_id", "label"]
     )
     offsets = pa.array(np.arange(len(queries) + 1) * found, pa.int32())
-    return queries.append_column("neighbours", pa.ListArray.from_arrays(offsets, entries))
+    return queries.select(BASIC_FEATURES).append_column("neighbours", pa.ListArray.from_arrays(offsets, entries))
+
+
+def _search_cell(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """A task's queries with their ``neighbours`` among its points, which come first and in ``row_id`` order.
+
+    Only the points are kept. The queries pass through in portions.
+    """
+    vectors, points = [], []
+    for batch in batches:
+        own = batch[: len(batch) - batch["row_id"].null_count]
+        vectors.append(_vectors(own))
+        # A copy, so that the batch's other columns are freed.
+        points.append(own.select(["row_id", LABEL]).take(np.arange(len(own))))
+        if len(own) < len(batch):
+            break
+    else:
+        return
+    vectors, points = np.concatenate(vectors), pa.concat_batches(points)
+    release_freed_memory()
+    boxes = Boxes(vectors)
+    for queries in _in_portions(chain([batch[len(own) :]], batches)):
+        release_freed_memory()
+        yield _answered(queries, boxes, points, k)
 
 
 def eligible_points(rows: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -136,10 +170,12 @@ def with_neighbours(queries: DataFrame, training: DataFrame, k: int = NEIGHBOURS
     router = _plan_routes(vectors, k, exact)
     routed = vectors.mapInArrow(router.route, f"{vectors.schema.toDDL()}, task int")
     vector_schema = queries.select(*BASIC_FEATURES).schema.toDDL()
+    # Sorted queries lie close together, so a portion of them visits only a part of the cell.
     answers = (
         routed.repartitionById(int(router.tasks_per_cell.sum()), "task")
-        .groupBy("task")
-        .applyInArrow(lambda cell: _search_cell(cell, k), f"{vector_schema}, neighbours {_NEIGHBOURS_TYPE}")
+        .select(*BASIC_FEATURES, "row_id", LABEL)
+        .sortWithinPartitions(F.asc_nulls_last("row_id"), *BASIC_FEATURES)
+        .mapInArrow(lambda cell: _search_cell(cell, k), f"{vector_schema}, neighbours {_NEIGHBOURS_TYPE}")
     )
     if not router.stays_home.all():
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)

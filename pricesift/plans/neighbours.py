@@ -13,7 +13,7 @@ from pricesift.operators.ranking import PAGE, PRICE_DECIMALS, rank_candidates
 from pricesift.operators.review import review
 from pricesift.operators.sampling import LABEL
 from pricesift.plans.inputs import candidate_pages, table, table_path
-from pricesift.session import work_folder
+from pricesift.session import SMALL_BATCHES, sibling_session, work_folder
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best_by_vote(spark: SparkSession, data_dir: str, places: int, *details: str) -> DataFrame:
-    candidates = parsed_candidates(candidate_pages(spark, data_dir))
+    candidates = parsed_candidates(candidate_pages(sibling_session(spark, SMALL_BATCHES), data_dir))
     model = NeighbourVote.fit(table(spark, data_dir, "training_rows"))
     voted = model.score(candidates.select(*PAGE, "cand_ord", *BASIC_FEATURES, *details))
     return rank_candidates(voted.dropna(subset="proba"), PAGE, places, "cand_ord")

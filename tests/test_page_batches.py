@@ -10,6 +10,7 @@ from pricesift.models.neighbour_vote import NeighbourVote
 from pricesift.models.store import ModelStore
 from pricesift.operators import candidates
 from pricesift.operators.features import BASIC_FEATURES
+from pricesift.plans import neighbours
 from pricesift.plans.inputs import table
 from pricesift.sources.tables import TABLES
 
@@ -44,3 +45,10 @@ def test_a_saved_model_scores_pages_in_small_batches(spark, large_pages):
     sizes = [row.value_clean for row in rows.collect()]
     assert len(sizes) == 300 and max(sizes) < 2**22 and report["pages_without_candidates"] == 0
     assert rows.sparkSession is spark and spark.conf.get(BATCH_BYTES) == "64m"
+
+
+def test_the_neighbour_vote_reads_pages_in_small_batches(spark, large_pages):
+    rows = neighbours.knn_predict_prices(spark, large_pages)
+    sizes = [row.predicted_price for row in rows.collect()]
+    assert len(sizes) == 300 and max(sizes) < 2**22
+    assert rows.sparkSession is spark and spark.conf.get(BATCH_BYTES) == "64m"
