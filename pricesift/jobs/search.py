@@ -31,10 +31,19 @@ from pricesift.models.trees import BoostedClassifier, Boosting, ForestClassifier
 from pricesift.models.validation import BalancedClassifier, TopKAccuracy
 from pricesift.operators import sampling
 from pricesift.operators.sampling import TEST, TRAIN, VALIDATION, part
-from pricesift.session import CONCURRENT_JOBS, map_concurrently, materialize, run_concurrently, small_table, spread
+from pricesift.operators.skew import look_up
+from pricesift.session import (
+    CONCURRENT_JOBS,
+    map_concurrently,
+    materialize,
+    run_concurrently,
+    small_table,
+    spread,
+    work_folder,
+)
 from pricesift.sources.ledger import Ledger, current_version
 from pricesift.sources.search_log import SearchLog
-from pricesift.sources.tables import read_table
+from pricesift.sources.tables import read_table, write_parquet
 from pricesift.sources.training_sets import fingerprint, read_training_set
 
 _RESULT = ("test_pages", "top3_accuracy", "accuracy", "f1_score")
@@ -300,9 +309,17 @@ def compare_families(
     forest_trees: int = 500,
     forest_depth: int = 7,
 ) -> Outcome:
-    """Train boosted trees, a network and a random forest on one split, and rank them by top-3 accuracy."""
+    """Train boosted trees, a network and a random forest on one split, and rank them by top-3 accuracy.
+
+    Held-out rows with equal features get equal scores, so each family scores every distinct layout only once.
+    """
     rows = held_out_pages(spark, training_set, LAYOUT)
-    bundles = balanced_bundles(part(rows, TRAIN))
+    test = part(rows, TEST)
+    bundles, layouts = run_concurrently(
+        spark,
+        lambda: balanced_bundles(part(rows, TRAIN)),
+        lambda: write_parquet(test.select(*LAYOUT.columns).distinct(), work_folder(spark, "layouts")),
+    )
     fits = {
         BoostedClassifier.kind: lambda: BoostedClassifier.fit(bundles, boosting),
         Network.kind: lambda: Network.fit(rows, LAYOUT, network).network,
@@ -311,7 +328,8 @@ def compare_families(
 
     def try_out(family: str) -> dict[str, Any]:
         model = fits[family]()
-        metrics = assess(scored(model, part(rows, TEST)), "exact")
+        scores = write_parquet(model.score(spread(layouts, *LAYOUT.columns)), work_folder(spark, "layout-scores"))
+        metrics = assess(look_up(test, scores, LAYOUT.columns), "exact")
         return metrics | {"model": ModelStore(spark, f"{models}/{family}").publish(model, metrics=metrics)}
 
     results = dict(zip(fits, map_concurrently(spark, try_out, fits), strict=True))
