@@ -7,6 +7,7 @@ same loss and gradient as the rows that they stand for.
 """
 
 import math
+from contextlib import closing
 from dataclasses import asdict, dataclass, replace
 from typing import Any, NamedTuple
 
@@ -213,30 +214,31 @@ class Network(Model):
         network = cls(examples.features, asdict(settings), shape, examples.centres, examples.spreads, weights)
         fitted, counts = examples.fitted, examples.counts
         shard_count = math.ceil(fitted / settings.shard_rows)
-        shards = Shards(examples.bundles, shard_count, math.ceil(fitted / shard_count / settings.batch_size))
+        steps_per_shard = math.ceil(fitted / shard_count / settings.batch_size)
 
         label_weights = (fitted / 2 / np.maximum(counts[0], 1)).astype(np.float32)
         layers, vectors = network._layers()[None], network.shop_vectors[:, None]
         state = State(np.pad(layers, ((0, 2), (0, 0))), np.pad(vectors, ((0, 0), (0, 2), (0, 0))))
         schedule = settings.solver, settings.alpha, settings.batch_size, label_weights, settings.learning_rate
         descent = Descent(network.architecture, *schedule, state)
-        state, _ = shards.run_pass(descent)
-
-        losses, best_pass, best_loss, last_progress = [], 0, math.inf, 0
-        while len(losses) < min(settings.max_passes, last_progress + settings.patience):
-            # The job that measures a pass already trains the next one, which halves the number of scans.
-            descent = replace(descent, state=state, steps_done=descent.steps_done + shards.steps_per_pass)
-            state, sums = shards.run_pass(descent)
-            train_loss, validation_loss = map(_balanced_mean, sums, counts)
-            losses.append((train_loss, validation_loss))
-            watched = train_loss if validation_loss is None else validation_loss
-            if watched < best_loss - settings.tolerance:
-                last_progress = len(losses)
-            else:
-                descent = replace(descent, rate=descent.rate * settings.rate_decay)
-            if watched < best_loss:
-                best_pass, best_loss = len(losses), watched
-                network.weights = np.append(descent.state.layers[0], descent.state.vectors[:, 0])
+        with closing(Shards(examples.bundles, shard_count, steps_per_shard)) as shards:
+            state, _ = shards.run_pass(descent)
+
+            losses, best_pass, best_loss, last_progress = [], 0, math.inf, 0
+            while len(losses) < min(settings.max_passes, last_progress + settings.patience):
+                # The job that measures a pass already trains the next one, which halves the number of scans.
+                descent = replace(descent, state=state, steps_done=descent.steps_done + shards.steps_per_pass)
+                state, sums = shards.run_pass(descent)
+                train_loss, validation_loss = map(_balanced_mean, sums, counts)
+                losses.append((train_loss, validation_loss))
+                watched = train_loss if validation_loss is None else validation_loss
+                if watched < best_loss - settings.tolerance:
+                    last_progress = len(losses)
+                else:
+                    descent = replace(descent, rate=descent.rate * settings.rate_decay)
+                if watched < best_loss:
+                    best_pass, best_loss = len(losses), watched
+                    network.weights = np.append(descent.state.layers[0], descent.state.vectors[:, 0])
         curve = [Pass(number, *pair, number == best_pass) for number, pair in enumerate(losses, 1)]
         return Fit(network, curve, dict(enumerate(counts.sum(axis=0).tolist())))
 

@@ -1,5 +1,6 @@
 """Training in waves of shards: what a pass gains by them, and what they leave unchanged."""
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pricesift.errors import InputError
 from pricesift.jobs import training
+from pricesift.models import shard_passes
 from pricesift.models.base import BASIC
 from pricesift.models.network import Examples, Network, NetworkSettings
-from pricesift.models.shard_passes import SHARDS_PER_WAVE_SETTING
+from pricesift.models.shard_passes import SHARDS_PER_WAVE_SETTING, Shards
 from pricesift.operators import skew
 from pricesift.session import materialize
 
@@ -66,6 +68,34 @@ def test_further_passes_plan_no_further_queries(spark, eight_shards, configure):
     assert queries_of(1) == queries_of(3)
 
 
+def test_each_shard_of_a_narrow_wave_has_its_own_task(spark, configure):
+    configure({"spark.sql.files.minPartitionNum": "2"})
+    examples = spark.range(200).selectExpr("array(1F) AS inputs", "0 AS shop", "0 AS cell", "1 AS size", "id AS ticket")
+    with closing(Shards(examples, 20, 1)) as shards:
+        joined = shards._with_own_vectors(shards._waves[0], np.zeros((1, 4, 2), np.float32))
+        for wave in (*shards._planned, joined.rdd):
+            assert wave.glom().map(len).collect() == [1] * 10
+
+
+def test_a_fit_decodes_its_shards_once_and_frees_them_at_its_end(spark, eight_shards, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            decoded.add(len(batch))
+            yield batch
+
+    def counted_waves(*arguments):
+        return [wave.mapInArrow(counted, wave.schema) for wave in stored_by_wave(*arguments)]
+
+    def kept() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    rows, features, settings = eight_shards
+    decoded, stored_by_wave, before = spark.sparkContext.accumulator(0), shard_passes._stored_by_wave, kept()
+    monkeypatch.setattr(shard_passes, "_stored_by_wave", counted_waves)
+    assert len(Network.fit(rows, features, replace(settings, max_passes=3)).curve) == 3
+    assert decoded.value == 8 and kept() <= before
+
+
 def test_a_wave_needs_a_shard(eight_shards, configure):
     configure({SHARDS_PER_WAVE_SETTING: "0"})
     with pytest.raises(InputError, match="at least 1"):
