@@ -1,6 +1,7 @@
 """The NumPy step of network training: what a task does with one mini-batch of its shard."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -46,6 +47,11 @@ class Architecture:
     def _shapes(self) -> list[tuple[int, int]]:
         return list(pairwise([self.inputs + self.shop_dimensions, *self.hidden, 1]))
 
+    @cached_property
+    def _vector_entries(self) -> np.ndarray:
+        """Where the numbers of each shop lie among the shop vectors."""
+        return np.arange(self.shops * self.shop_dimensions).reshape(self.shops, self.shop_dimensions)
+
     def initial_weights(self, random: np.random.Generator) -> np.ndarray:
         """Layers as proposed by Glorot and Bengio (2010). Shop vectors start at 0, where unseen shops stay."""
         layers = [
@@ -64,7 +70,7 @@ class Architecture:
 
     def _activations(self, weights: np.ndarray, inputs: np.ndarray, shops: np.ndarray) -> list[np.ndarray]:
         (*hidden, output), vectors = self.unpack(weights)
-        activations = [np.hstack([inputs, vectors[shops]]) if self.shop_dimensions else inputs]
+        activations = [np.hstack([inputs, vectors.take(shops, axis=0)]) if self.shop_dimensions else inputs]
         activate, _ = ACTIVATIONS[self.activation]
         for layer in hidden:
             sums = activations[-1] @ layer[:-1]
@@ -111,11 +117,11 @@ class Architecture:
             return [(slice(first_vector), per_layer)]
 
         def entries(numbers: np.ndarray) -> np.ndarray:
-            return np.add.outer(numbers * self.shop_dimensions, np.arange(self.shop_dimensions)).ravel()
+            return self._vector_entries.take(numbers, axis=0).ravel()
 
-        present, row_shop = np.unique(shops, return_inverse=True)
+        present = np.flatnonzero(np.bincount(shops) > 0)
         per_shop = np.zeros(len(present) * self.shop_dimensions, weights.dtype)
-        np.add.at(per_shop, entries(row_shop), error[:, self.inputs :].ravel())
+        np.add.at(per_shop, entries(present.searchsorted(shops)), error[:, self.inputs :].ravel())
         return [(slice(first_vector), per_layer), (first_vector + entries(present), per_shop)]
 
 

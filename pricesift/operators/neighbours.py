@@ -54,17 +54,24 @@ class _Router:
     stays_home: np.ndarray
     tasks_per_cell: np.ndarray
 
-    def cells_to_search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's position and a cell that has to be searched for it."""
+    def cells_to_search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query's position and a cell that has to be searched for it, in portions.
+
+        A query far from all points goes to every cell, so the pairs of one batch can grow with the training set.
+        """
         homes = self.cells.homes(queries)
         staying, leaving = np.flatnonzero(self.stays_home[homes]), np.flatnonzero(~self.stays_home[homes])
-        rows, cells = [staying], [homes[staying]]
+        rows, cells, waiting = [staying], [homes[staying]], len(staying)
         if len(leaving):
             reach = self.sample.nearest(queries[leaving], self.k)[:, -1]
             for cell, near in self.cells.within_reach(queries[leaving], reach):
+                if waiting >= QUERIES_PER_SEARCH:
+                    yield np.concatenate(rows), np.concatenate(cells)
+                    rows, cells, waiting = [], [], 0
                 rows.append(leaving[near])
                 cells.append(np.full(len(near), cell))
-        return np.concatenate(rows), np.concatenate(cells)
+                waiting += len(near)
+        yield np.concatenate(rows), np.concatenate(cells)
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add ``task``. A point goes to every task of its cell, a query to one task of each cell to search."""
@@ -72,9 +79,9 @@ class _Router:
         for batch in batches:
             queries, points = batch.filter(batch["row_id"].is_null()), batch.filter(batch["row_id"].is_valid())
 
-            rows, cells = self.cells_to_search(_vectors(queries))
-            tasks = first_task[cells] + np.asarray(queries["ticket"])[rows] % self.tasks_per_cell[cells]
-            yield queries.take(rows).append_column("task", pa.array(tasks, pa.int32()))
+            for rows, cells in self.cells_to_search(_vectors(queries)):
+                tasks = first_task[cells] + np.asarray(queries["ticket"])[rows] % self.tasks_per_cell[cells]
+                yield queries.take(rows).append_column("task", pa.array(tasks, pa.int32()))
 
             homes = self.cells.homes(_vectors(points))
             for lane in range(self.tasks_per_cell[homes].max(initial=0)):
@@ -97,8 +104,8 @@ def _plan_routes(vectors: DataFrame, k: int, exact: bool) -> _Router:
     # In the approximate search, only the queries of a cell that may hold fewer than k points look beyond it.
     stays_home = np.array([len(cells.leaves) == 1 or (not exact and len(leaf) >= k) for leaf in cells.leaves])
     router = _Router(cells, Boxes(_vectors(points)), k, stays_home, np.ones(len(cells.leaves), np.int64))
-    _, searched = router.cells_to_search(_vectors(queries))
-    load = np.bincount(searched, minlength=len(cells.leaves)) * (query_count / max(len(queries), 1))
+    visits = (np.bincount(each, minlength=len(cells.leaves)) for _, each in router.cells_to_search(_vectors(queries)))
+    load = sum(visits) * (query_count / max(len(queries), 1))
     fair_load = max(query_count, 1) / task_count(query_count, QUERIES_PER_TASK)
     router.tasks_per_cell += (load // (2 * fair_load)).astype(np.int64)
     return router
